@@ -64,11 +64,11 @@ def upsert_directory(
             "failed_fetches": answers.where(~is_good()).drop("items", "total_count"),
             "rejected_items": items.where("overlong != ''").withColumn("reason", reason).drop("overlong"),
         }
-        left = publish_release(spark, set_aside, leftovers)
+        left = publish_release(spark, set_aside, leftovers, label)
         merged = merge_directory(stored, items.where("overlong = ''"))
         written = table.replace(merged, label, loaded=F.count("response_id"))
 
-    if left["failed_fetches"]:
+    if left.get("failed_fetches"):
         log.warning("%d directory fetches failed; see %s", left["failed_fetches"], set_aside)
     return {"fetched": fetched or 0, "loaded": written["loaded"], "entries": written["rows"], **left}
 

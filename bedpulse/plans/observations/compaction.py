@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedpulse.functions.text import non_empty, or_empty
-from bedpulse.plans.observations.table import observation_table
+from bedpulse.plans.observations.table import dated, observation_table
 from bedpulse.scratch import scratch_folder
 from bedpulse.sinks.parquet import Report
 from bedpulse.sources.tables import load
@@ -18,10 +18,16 @@ _ORIGIN = ("id", "topic_partition", "topic_offset", "logged_at")
 
 
 def without_copies(observations: DataFrame) -> DataFrame:
-    """Of the rows that hold the same observation, the one with the lowest id, and their `copies`."""
+    """Of the rows that hold the same observation, the one with the lowest id.
+
+    `merged` is the number of those rows, and `copies` includes what earlier compactions dropped.
+    """
     origin = [name for name in _ORIGIN if name in observations.columns]
-    return observations.groupBy(observations.drop(*origin).columns).agg(
-        *[F.min_by(name, "id").alias(name) for name in origin], F.count("*").alias("copies")
+    copies = "coalesce(copies, 1)" if "copies" in observations.columns else "1"
+    return observations.groupBy(observations.drop(*origin, "copies").columns).agg(
+        *[F.min_by(name, "id").alias(name) for name in origin],
+        F.count("*").alias("merged"),
+        F.sum(F.expr(copies)).alias("copies"),
     )
 
 
@@ -31,11 +37,11 @@ def compact_observations(observations: DataFrame, target: str, set_aside: str) -
     Rows without a hospital are appended to the table at `set_aside` first.
     """
     spark = observations.sparkSession
-    dated = observations.withColumn("created_date", F.to_date("created_at"))
-    unnamed = observation_table(spark, set_aside).append(dated.where(or_empty("hpid") == ""))
+    rows = dated(observations)
+    unnamed = observation_table(spark, set_aside).append(rows.where(or_empty("hpid") == ""))
     # In time order, a file's row groups and pages can be skipped by the hourly job.
-    kept = without_copies(dated.where(non_empty("hpid"))).sortWithinPartitions("created_date", "created_at")
-    written = observation_table(spark, target).replace(kept, named=F.zeroifnull(F.sum("copies")))
+    kept = without_copies(rows.where(non_empty("hpid"))).sortWithinPartitions("created_date", "created_at")
+    written = observation_table(spark, target).replace(kept, named=F.zeroifnull(F.sum("merged")))
     report = {
         "read": written["named"] + unnamed["rows"],
         "set_aside": unnamed["rows"],

@@ -31,6 +31,11 @@ def observation_table(spark: SparkSession, location: str) -> Table:
     return Table(spark, location, OBSERVATIONS, partition_by=["created_date"])
 
 
+def dated(observations: DataFrame) -> DataFrame:
+    """Add the `created_date` by which the table is partitioned."""
+    return observations.withColumn("created_date", F.to_date("created_at"))
+
+
 def append_observations(table: Table, events: DataFrame, label: str = "") -> Report:
     """Append decoded events that have a `created_at`, under ids above all earlier ones.
 
@@ -43,8 +48,7 @@ def append_observations(table: Table, events: DataFrame, label: str = "") -> Rep
             break
     row_no = F.monotonically_increasing_id() % (1 << _ROW_BITS)
     turn = row_no * events.rdd.getNumPartitions() + F.spark_partition_id()
-    columns = {"id": turn + (highest or 0) + 1, "created_date": F.to_date("created_at")}
-    return table.append(events.withColumns(columns), label)
+    return table.append(dated(events).withColumn("id", turn + (highest or 0) + 1), label)
 
 
 def loaded_between(observations: DataFrame, start: datetime, end: datetime) -> DataFrame:

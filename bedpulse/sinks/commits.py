@@ -69,6 +69,8 @@ class CommitFolder:
         """Yield a new folder to write to, and commit it if the block ends without an error."""
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label takes only letters, digits, '-' and '_': {label!r}")
+        if not self.in_use() and self._folder.glob("[^_.]*"):
+            raise FileExistsError(f"A commit would hide the plain files in {self.location}")
         number = self._commits[-1].number + 1 if self._commits else 1
         kind = "full" if full else "part"
         name = f"{COMMIT_COLUMN}={number:010d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"

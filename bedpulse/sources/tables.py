@@ -13,24 +13,24 @@ def table_location(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read the table `name` from plain Parquet files or from where a job has committed it."""
-    committed = Table(spark, location, TABLES[name])
+def read_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """Read plain Parquet files, or the table that jobs have committed at `location`."""
+    committed = Table(spark, location, schema)
     if committed.commits.in_use():
         return committed.read()
-    return spark.read.schema(committed.schema).parquet(location)
+    return spark.read.schema(schema).parquet(location)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the table `name` from a folder that holds each table as `<name>.parquet`."""
-    return read_table(spark, table_location(data_dir, name), name)
+    return read_table(spark, table_location(data_dir, name), TABLES[name])
 
 
 def stream_table(
-    spark: SparkSession, location: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the files at `location`, and those that land there later, as a stream."""
-    reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
@@ -41,4 +41,4 @@ def stream_table(
 
 
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_table(spark, table_location(data_dir, name), name)
+    return stream_table(spark, table_location(data_dir, name), TABLES[name])

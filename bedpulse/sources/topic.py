@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bedpulse.functions.clock import instant_to_utc
+from bedpulse.schemas import BED_TOPIC
 from bedpulse.sinks.parquet import Report
 from bedpulse.sinks.tables import Table
 from bedpulse.sources.tables import stream_table
@@ -69,7 +70,7 @@ class FolderTopic:
         return Table(spark, self.location, "source_id bigint, logged_at timestamp_ntz, payload binary")
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_table(spark, self.location, "bed_topic")
+        return stream_table(spark, self.location, BED_TOPIC)
 
     def publish(self, records: DataFrame, label: str = "") -> Report:
         """Add all records or none, and none if `label` was published before."""

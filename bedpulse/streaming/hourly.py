@@ -30,7 +30,7 @@ from bedpulse.plans.mart.rollup import (
     mart_table,
     region_hours,
 )
-from bedpulse.schemas import HOURLY_FIGURES
+from bedpulse.schemas import ER_HOSPITALS, HOURLY_FIGURES
 from bedpulse.scratch import cached
 from bedpulse.sinks.parquet import Report
 from bedpulse.sinks.tables import Table
@@ -58,7 +58,7 @@ def start_hourly_status(
     mart = live_mart(records.sparkSession, target)
 
     def write(batch: DataFrame, label: str) -> None:
-        listed = read_table(batch.sparkSession, directory, "er_hospitals")
+        listed = read_table(batch.sparkSession, directory, ER_HOSPITALS)
         arrived = region_hours(hospital_hours(batch, "event_time"), listed)
         tallies = arrived.union(mart.read().select(arrived.columns)).groupBy(*MART_KEY).agg(*merged_tally())
         mart.replace(tallies.select("*", *mart_figures()), label)
@@ -92,7 +92,7 @@ def start_closed_hours(
     )
 
     def write(batch: DataFrame, label: str) -> Report:
-        listed = read_table(batch.sparkSession, directory, "er_hospitals")
+        listed = read_table(batch.sparkSession, directory, ER_HOSPITALS)
         with cached(batch):
             if not batch.count():
                 return {"rows": 0}

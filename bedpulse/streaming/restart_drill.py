@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from bedpulse.functions.clock import hour_start
 from bedpulse.plans.observations.table import observation_table
+from bedpulse.schemas import BED_TOPIC
 from bedpulse.scratch import scratch_folder
 from bedpulse.sources.tables import load, stream_table
 from bedpulse.streaming.ingest import observation_writer, start_ingest, to_observations
@@ -31,7 +32,7 @@ def run_restart_drill(records: DataFrame, folder: str) -> DataFrame:
     def land(wave: int, topic: str) -> DataFrame:
         part = records.where(F.pmod(F.xxhash64("topic_offset"), F.lit(_WAVES)) == wave)
         part.write.mode("append").parquet(f"{folder}/{topic}")
-        return stream_table(spark, f"{folder}/{topic}", "bed_topic")
+        return stream_table(spark, f"{folder}/{topic}", BED_TOPIC)
 
     def store_then_crash(batch: DataFrame, label: str) -> None:
         observation_writer(spark, target)(batch, label)
