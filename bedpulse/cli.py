@@ -33,14 +33,20 @@ def _option_settings(parameter: inspect.Parameter) -> dict:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("bedpulse", description="Emergency-room bed availability jobs.")
+    parser = argparse.ArgumentParser(
+        "bedpulse", description="Emergency-room bed availability jobs."
+    )
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
         description = inspect.getdoc(command)
-        options = subparsers.add_parser(name, help=description.splitlines()[0], description=description)
+        options = subparsers.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         _spark, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:
-            options.add_argument(f"--{parameter.name.replace('_', '-')}", **_option_settings(parameter))
+            options.add_argument(
+                f"--{parameter.name.replace('_', '-')}", **_option_settings(parameter)
+            )
     return parser
 
 

@@ -93,7 +93,9 @@ def load_notices(spark: SparkSession, messages: str, target: str, label: str = "
 
 @command
 def gate_responses(
-    spark: SparkSession, feed: Literal[*audit.EXPECTED_TAGS], source: str, target: str, label: str = ""
+    spark: SparkSession, feed: Literal[*audit.EXPECTED_TAGS], source: str, target: str, label: str = (
+        ""
+    )
 ) -> Report:
     """Judge the envelopes of a feed's landed answers and quarantine the failed ones."""
     answers = audit.all_answers({feed: read_table(spark, source, RESPONSES)})
@@ -102,13 +104,18 @@ def gate_responses(
 
 @command
 def upsert_directory(
-    spark: SparkSession, source: str, target: str, set_aside: str, label: str = "", strict: bool = False
+    spark: SparkSession, source: str, target: str, set_aside: str, label: str = "", strict: bool = (
+        False
+    )
 ) -> Report:
     """Apply landed directory answers to the directory at the target.
 
     With --strict, a failed fetch fails the job.
     """
-    responses, stored = read_table(spark, source, RESPONSES), upsert.directory_table(spark, target).read()
+    responses, stored = (
+        read_table(spark, source, RESPONSES),
+        upsert.directory_table(spark, target).read(),
+    )
     return upsert.upsert_directory(responses, stored, target, set_aside, label, strict)
 
 
@@ -121,7 +128,12 @@ def directory_history(spark: SparkSession, source: str, directory: str, target:
 
 @command
 def replay_feeds(
-    spark: SparkSession, polls: str, messages: str, directory_fetches: str, directory: str, target: str
+    spark: SparkSession,
+    polls: str,
+    messages: str,
+    directory_fetches: str,
+    directory: str,
+    target: str,
 ) -> Report:
     """Run the whole chain from landed answers to the mart; run it again to resume."""
     return replay.replay_feeds(
@@ -234,7 +246,10 @@ def load_hours(
     label: str = "",
 ) -> Report:
     """Aggregate one interval, given in UTC or with an offset, into the hourly mart."""
-    tables = read_table(spark, observations, ER_REALTIME), read_table(spark, directory, ER_HOSPITALS)
+    tables = (
+        read_table(spark, observations, ER_REALTIME),
+        read_table(spark, directory, ER_HOSPITALS),
+    )
     run = runs.single_run(spark, start, end, run_id)
     return MART_LOADS[mode](run, *tables, rollup.mart_table(spark, target), label)
 
@@ -250,7 +265,10 @@ def load_runs(
     label: str = "",
 ) -> Report:
     """Aggregate the intervals of a whole table of runs into the hourly mart, in one pass."""
-    tables = read_table(spark, observations, ER_REALTIME), read_table(spark, directory, ER_HOSPITALS)
+    tables = (
+        read_table(spark, observations, ER_REALTIME),
+        read_table(spark, directory, ER_HOSPITALS),
+    )
     requested = read_table(spark, source, HOURLY_RUNS)
     return MART_LOADS[mode](requested, *tables, rollup.mart_table(spark, target), label)
 
@@ -258,7 +276,10 @@ def load_runs(
 @command
 def backfill_mart(spark: SparkSession, observations: str, directory: str, target: str) -> Report:
     """Rebuild the hourly mart from the whole history."""
-    tables = read_table(spark, observations, ER_REALTIME), read_table(spark, directory, ER_HOSPITALS)
+    tables = (
+        read_table(spark, observations, ER_REALTIME),
+        read_table(spark, directory, ER_HOSPITALS),
+    )
     return rollup.backfill_mart(*tables, target)
 
 
@@ -277,26 +298,39 @@ def repair_mart(spark: SparkSession, source: str, target: str) -> Report:
 @command
 def compact(spark: SparkSession, source: str, target: str, set_aside: str) -> Report:
     """Rewrite the observation table without copies and rows that name no hospital."""
-    return compaction.compact_observations(read_table(spark, source, OBSERVATIONS), target, set_aside)
+    return compaction.compact_observations(
+        read_table(spark, source, OBSERVATIONS), target, set_aside
+    )
 
 
 @command
 def export_events(spark: SparkSession, observations: str, topic: str, label: str = "") -> Report:
     """Republish stored observations as JSON events."""
-    return export.export_events(read_table(spark, observations, ER_REALTIME), topic_at(topic), label)
+    return export.export_events(
+        read_table(spark, observations, ER_REALTIME), topic_at(topic), label
+    )
 
 
 @command
-def refresh_dashboard(spark: SparkSession, observations: str, directory: str, target: str) -> Report:
+def refresh_dashboard(
+    spark: SparkSession, observations: str, directory: str, target: str
+) -> Report:
     """Publish the dashboard's data sets as one release."""
-    tables = read_table(spark, observations, ER_REALTIME), read_table(spark, directory, ER_HOSPITALS)
+    tables = (
+        read_table(spark, observations, ER_REALTIME),
+        read_table(spark, directory, ER_HOSPITALS),
+    )
     return refresh.refresh_dashboard(*tables, target)
 
 
 @command
-def sketch_hospitals(spark: SparkSession, observations: str, target: str, label: str = "") -> Report:
+def sketch_hospitals(
+    spark: SparkSession, observations: str, target: str, label: str = ""
+) -> Report:
     """Add sketches of the reporting hospitals per region and date."""
-    return estimates.store_hospital_sketches(read_table(spark, observations, ER_REALTIME), target, label)
+    return estimates.store_hospital_sketches(
+        read_table(spark, observations, ER_REALTIME), target, label
+    )
 
 
 @command
@@ -312,17 +346,23 @@ def predict(
 ) -> Report:
     """Predict the coming hour with a saved model, into a new folder."""
     rows = read_table(spark, observations, ER_REALTIME)
-    return write_parquet(hour_ahead.predict_next_hour(MODELS[model].load(spark, saved), rows), target)
+    return write_parquet(
+        hour_ahead.predict_next_hour(MODELS[model].load(spark, saved), rows), target
+    )
 
 
 @command
 def cluster(spark: SparkSession, observations: str, target: str, clusters: int = 4) -> Report:
     """Group hospitals by the shape of their day."""
-    return profiles.cluster_hospitals(read_table(spark, observations, ER_REALTIME), target, clusters)
+    return profiles.cluster_hospitals(
+        read_table(spark, observations, ER_REALTIME), target, clusters
+    )
 
 
 @command
-def query(spark: SparkSession, name: Literal[*QUERIES], data_dir: str, target: str = "") -> Report | None:
+def query(
+    spark: SparkSession, name: Literal[*QUERIES], data_dir: str, target: str = ""
+) -> Report | None:
     """Run a query on a folder of tables; write its result to a new folder, or show its first rows."""
     result = QUERIES[name](spark, data_dir)
     return write_parquet(result, target) if target else result.show()
@@ -330,7 +370,9 @@ def query(spark: SparkSession, name: Literal[*QUERIES], data_dir: str, target: s
 
 @command
 def import_table(
-    spark: SparkSession, name: Literal[*STORED_TABLES], source: str, target: str, jdbc_options: str = ""
+    spark: SparkSession, name: Literal[*STORED_TABLES], source: str, target: str, jdbc_options: str = (
+        ""
+    )
 ) -> Report:
     """Take a table over from plain Parquet files, or from the database at a jdbc: URL."""
     if source.startswith("jdbc:"):
@@ -338,15 +380,21 @@ def import_table(
         rows = _database(source, jdbc_options).read(spark, name, split_by)
     else:
         rows = read_table(spark, source, TABLES[name])
-    return STORED_TABLES[name](spark, target).replace(dated(rows) if name == "er_realtime" else rows)
+    return STORED_TABLES[name](spark, target).replace(
+        dated(rows) if name == "er_realtime" else rows
+    )
 
 
 @command
 def export_table(
-    spark: SparkSession, name: Literal[*STORED_TABLES], source: str, url: str, jdbc_options: str = ""
+    spark: SparkSession, name: Literal[*STORED_TABLES], source: str, url: str, jdbc_options: str = (
+        ""
+    )
 ) -> None:
     """Append a table's rows to the table of that name in a relational database."""
-    _database(url, jdbc_options).append(read_table(spark, source, TABLES[name]).drop("created_date"), name)
+    _database(url, jdbc_options).append(
+        read_table(spark, source, TABLES[name]).drop("created_date"), name
+    )
 
 
 @command

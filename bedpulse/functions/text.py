@@ -38,6 +38,16 @@ def ascii_digits(text: Column | str) -> Column:
     return F.regexp_replace(text, "[^0-9]+", "")
 
 
+def loose_id(text: Column | str) -> Column:
+    """What the spellings of one id have in common: no padding and no ASCII case."""
+    return ascii_lower(strip(text))
+
+
+def bytes_from_first(text: Column, marker: str) -> Column:
+    """How many bytes `text` has from its first `marker` to its end; 0 if it has no marker."""
+    return F.octet_length(text) - F.octet_length(F.substring_index(text, marker, 1))
+
+
 def yes_no_flag(text: Column | str) -> Column:
     """'Y' or 'N' if the stripped text is exactly that, otherwise ''."""
     flag = strip(text)

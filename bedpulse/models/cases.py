@@ -36,7 +36,9 @@ def hourly_values(observations: DataFrame) -> DataFrame:
     return (
         observations.where(non_empty("hpid") & F.isnotnull("hvec"))
         .groupBy("hpid", hour_start("created_at").alias("stat_hour"))
-        .agg(F.max_by("hvec", F.struct("created_at", "id")).alias("hvec"), unchanged.alias("frozen"))
+        .agg(
+            F.max_by("hvec", F.struct("created_at", "id")).alias("hvec"), unchanged.alias("frozen")
+        )
     )
 
 
@@ -46,7 +48,9 @@ def cases(values: DataFrame) -> DataFrame:
     `actual_hvec` is that hour's value, and null if it has none or is yet to come.
     """
     # One row per hour: even the busiest hospital adds under 9,000 rows a year to its window.
-    following = F.lead(F.struct("stat_hour", "hvec")).over(Window.partitionBy("hpid").orderBy("stat_hour"))
+    following = F.lead(F.struct("stat_hour", "hvec")).over(
+        Window.partitionBy("hpid").orderBy("stat_hour")
+    )
     target_hour = F.col("stat_hour") + interval(HOUR)
     return values.select(
         "hpid",
@@ -72,7 +76,9 @@ def learn_rhythms(training_cases: DataFrame) -> DataFrame:
     waves = _waves(F.hour("target_hour") - 1)
     return (
         training_cases.withColumn("deciles", deciles)
-        .selectExpr("*", "deciles[1] AS typical", "greatest((deciles[2] - deciles[0]) / 2, 1) AS spread")
+        .selectExpr(
+            "*", "deciles[1] AS typical", "greatest((deciles[2] - deciles[0]) / 2, 1) AS spread"
+        )
         .groupBy("hpid", "typical", "spread")
         .agg(
             (F.sum(level) / hours).alias("offset"),
@@ -93,7 +99,9 @@ def with_features(cases: DataFrame, rhythms: DataFrame) -> DataFrame:
     """
 
     def usual_beds(hour_of_day: Column) -> Column:
-        level = sum((F.col(name) * wave for name, wave in _waves(hour_of_day).items()), F.col("offset"))
+        level = sum(
+            (F.col(name) * wave for name, wave in _waves(hour_of_day).items()), F.col("offset")
+        )
         return F.coalesce(F.col("typical") + level * F.col("spread"), "previous_hvec")
 
     def wild(count: str) -> str:

@@ -64,7 +64,9 @@ class HourAheadModel(ABC):
             weights = cls.UNTRAINED
             if varies:
                 fitted = cls.estimator().fit(examples)
-                weights = dict(zip(features, fitted.coefficients.tolist()), intercept=fitted.intercept)
+                weights = dict(
+                    zip(features, fitted.coefficients.tolist()), intercept=fitted.intercept
+                )
         parameters = {**weights, "label_mean": mean or 0.0}
         one_row = spark.range(1, numPartitions=1).select(
             [F.lit(value).alias(name) for name, value in parameters.items()]
@@ -81,7 +83,9 @@ class HourAheadModel(ABC):
 
     def predict(self, outsets: DataFrame) -> DataFrame:
         """One prediction per case, also for hospitals that the model has not seen."""
-        terms = (F.col(name) * self.parameters[name] for name in self.UNTRAINED if name != "intercept")
+        terms = (
+            F.col(name) * self.parameters[name] for name in self.UNTRAINED if name != "intercept"
+        )
         score = sum(terms, F.lit(self.parameters["intercept"]))
         featured = with_features(outsets, self.rhythms)
         return featured.select("hpid", "target_hour", "previous_hvec", *self.outputs(score))
@@ -129,7 +133,10 @@ class SaturationWarning(HourAheadModel):
         return LogisticRegression(regParam=1e-4, tol=1e-3)
 
     def outputs(self, score: Column) -> list[Column | str]:
-        return [is_full("actual_hvec").alias("saturated"), (1 / (1 + F.exp(-score))).alias("probability")]
+        return [
+            is_full("actual_hvec").alias("saturated"),
+            (1 / (1 + F.exp(-score))).alias("probability"),
+        ]
 
     def errors(self) -> dict[str, Column]:
         guesses = {
@@ -137,7 +144,10 @@ class SaturationWarning(HourAheadModel):
             "squared_error_of_constant_share": F.lit(self.parameters["label_mean"]),
             "squared_error_of_no_change": is_full("previous_hvec").cast("double"),
         }
-        return {name: (guess - F.col("saturated").cast("double")) ** 2 for name, guess in guesses.items()}
+        return {
+            name: (guess - F.col("saturated").cast("double")) ** 2
+            for name, guess in guesses.items()
+        }
 
 
 def _latest_hour(observations: DataFrame) -> datetime:

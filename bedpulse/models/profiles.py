@@ -50,8 +50,12 @@ def _assign_clusters(profiles: Counted, k: int) -> DataFrame:
     if min(k, profiles.size) < 2:
         return profiles.rows.withColumn("cluster_no", F.lit(0))
     vectors = profiles.rows.withColumn("features", array_to_vector("profile"))
-    starts = (KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_no") for seed in _SEEDS)
-    best = min((start.fit(vectors) for start in starts), key=lambda model: model.summary.trainingCost)
+    starts = (
+        KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_no") for seed in _SEEDS
+    )
+    best = min(
+        (start.fit(vectors) for start in starts), key=lambda model: model.summary.trainingCost
+    )
     return best.transform(vectors).drop("features")
 
 
@@ -60,12 +64,17 @@ def cluster_hospitals(observations: DataFrame, target: str, k: int = 4) -> Repor
     members = _assign_clusters(materialize(daily_profiles(observations), "profiles"), k)
     mean_profile = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(_HOURS))})")
     clusters = materialize(
-        members.groupBy("cluster_no").agg(F.count("*").alias("size"), mean_profile.alias("mean_profile")),
+        members.groupBy("cluster_no").agg(
+            F.count("*").alias("size"), mean_profile.alias("mean_profile")
+        ),
         "clusters",
     )
     squares = "zip_with(profile, mean_profile, (x, mean) -> pow(x - mean, 2))"
     hospitals = lookup_join(members, clusters, ["cluster_no"]).selectExpr(
-        "hpid", "tightest_hour", "cluster_no", f"sqrt(reduce({squares}, 0D, (sum, x) -> sum + x)) AS distance"
+        "hpid",
+        "tightest_hour",
+        "cluster_no",
+        f"sqrt(reduce({squares}, 0D, (sum, x) -> sum + x)) AS distance",
     )
     datasets = {"clusters": clusters.rows, "hospitals": hospitals}
     return publish_release(observations.sparkSession, target, datasets)

@@ -15,38 +15,50 @@ def connected_components(edges: DataFrame) -> Counted:
     A component is named after an arbitrary one of its nodes. Each pass moves every node to the
     one among itself and its neighbours with the least hash, which shrinks the graph by a constant
     factor whatever its shape (Bögeholz, Brand and Todor: In-database connected component
-    analysis, 2020). `edges` is read twice, so it should be stored or cheap.
+    analysis, 2020). `edges` is read twice, so it should be stored.
     """
     moves = []
     for seed in count():
-        ends = edges.selectExpr("explode(array(a, b)) AS node", "a", "b")
-        least_end = f"least((xxhash64({seed}, a) AS hash, a AS id), (xxhash64({seed}, b) AS hash, b AS id))"
-        move = materialize(
-            ends.groupBy("node").agg(F.expr(f"min({least_end}).id").alias("component")), "moves"
-        )
-        moves.append(move)
-        moved = lookup_join(edges, move.renamed("a", "moved_a"), ["a"], rescan=True)
-        moved = lookup_join(moved, move.renamed("b", "moved_b"), ["b"])
-        remaining = materialize(
-            moved.where("moved_a != moved_b")
-            .selectExpr("least(moved_a, moved_b) AS a", "greatest(moved_a, moved_b) AS b")
-            .distinct(),
-            "edges",
-        )
+        moves.append(materialize(_moves(edges, seed), "moves"))
+        remaining = materialize(_moved_edges(edges, moves[-1]), "edges")
         if not remaining.size:
             break
         edges = remaining.rows
 
+    # Going backwards through the passes, each node inherits where its destination ended up.
     labels = moves.pop()
     for move in reversed(moves):
         onward = labels.renamed("component", "onward")
         joined = lookup_join(move.rows, onward, ["component"], "left", rescan=True)
-        labels = Counted(
-            joined.selectExpr("node", "coalesce(onward, component) AS component"), move.size
-        )
+        inherited = F.coalesce("onward", "component").alias("component")
+        labels = Counted(joined.select("node", inherited), move.size)
     return labels
 
 
+def _moves(edges: DataFrame, seed: int) -> DataFrame:
+    """Each `node` with the `component` that it moves to under this seed."""
+    ends = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
+        for end in ("a", "b")
+    ]
+    return (
+        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("least"))
+        .groupBy("node")
+        .agg(F.min("least").id.alias("component"))
+    )
+
+
+def _moved_edges(edges: DataFrame, moves: Counted) -> DataFrame:
+    """The distinct edges whose ends are still apart after the moves."""
+    moved = lookup_join(edges, moves.renamed("a", "moved_a"), ["a"], rescan=True)
+    return (
+        lookup_join(moved, moves.renamed("b", "moved_b"), ["b"])
+        .where("moved_a != moved_b")
+        .selectExpr("least(moved_a, moved_b) AS a", "greatest(moved_a, moved_b) AS b")
+        .distinct()
+    )
+
+
 def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
     """Every `node` on the chains that lead on from `starts`, with the `step` that reaches it.
 

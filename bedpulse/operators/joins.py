@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedpulse.scratch import Counted, materialize
@@ -25,7 +25,7 @@ def lookup_join(
     """Inner or left join to a lookup with narrow rows, and few of them per key.
 
     The lookup is broadcast if its counted size allows, and otherwise joined with `salted_join`.
-    That reads `rows` twice, so they are written out first unless `rescan` says that they come
+    That needs stored `rows`, so they are written out first unless `rescan` says that they come
     straight from storage.
     """
     if lookup.size <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, "200000")):
@@ -36,9 +36,9 @@ def lookup_join(
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Inner or left shuffle join that splits each busy key of `rows` over several tasks.
+    """Inner or left shuffle join that splits each busy key of stored `rows` over several tasks.
 
-    Only the lookup rows of those keys are repeated, once for each task.
+    A first pass finds the busy keys. Only their lookup rows are repeated, once for each task.
     """
     on = list(on)
     rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, "250000"))
@@ -53,10 +53,11 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     if not busy.size:
         return rows.join(lookup, on, how)
 
-    def with_salt(side: DataFrame, salt) -> DataFrame:
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(F.broadcast(busy.rows), on, "left").withColumn("salt", salt).drop("salts")
 
     salts = F.coalesce("salts", F.lit(1))
-    scattered = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    # A row's input split tells even exact copies apart, and is the same when a task is retried.
+    scattered = with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts))
     repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.join(repeated, [*on, "salt"], how).drop("salt")

@@ -13,5 +13,5 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     very many rows never meets in one place.
     """
     others = [name for name in rows.columns if name not in keys]
-    latest = F.max_by(F.struct(*others), F.struct(*order))
-    return rows.groupBy(*keys).agg(latest.alias("latest")).select(*keys, "latest.*").select(rows.columns)
+    latest = F.max_by(F.struct(*others), F.struct(*order)).alias("latest")
+    return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*").select(rows.columns)

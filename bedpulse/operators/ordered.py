@@ -1,11 +1,11 @@
-"""Operators over the ordered rows of each key: neighbours, running aggregates and runs.
+"""Operators over the ordered rows of each key: neighbours and running aggregates.
 
 A window partitioned by the key alone would sort a busy key's whole history in one task. These
 operators cut every sequence into *segments*, work on the segments in parallel, and bring together
 at most two rows per segment to mend the cuts. Results never depend on the segment length.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -16,7 +16,9 @@ from bedpulse.functions.clock import interval, time_window
 
 Aggregate = Callable[[Column | str], Column]
 
-_SEGMENT = "_segment"
+# Working columns: a row's segment, and whether it is the first or last one there.
+SEGMENT = "_segment"
+AT_CUT = "_at_cut"
 
 
 @dataclass(frozen=True)
@@ -32,16 +34,16 @@ class Ordering:
 
     def segmented(self, rows: DataFrame) -> DataFrame:
         if isinstance(self.segment_length, timedelta):
-            return rows.withColumn(_SEGMENT, time_window(self.position, self.segment_length).start)
-        return rows.withColumn(_SEGMENT, F.expr(f"{self.position} div {self.segment_length}"))
+            return rows.withColumn(SEGMENT, time_window(self.position, self.segment_length).start)
+        return rows.withColumn(SEGMENT, F.expr(f"{self.position} div {self.segment_length}"))
 
     def within_segment(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _SEGMENT).orderBy(self.position)
+        return Window.partitionBy(*self.keys, SEGMENT).orderBy(self.position)
 
-    def across_cuts(self, position: str) -> WindowSpec:
-        """A key's rows that are marked `_at_cut`, in order; every other row is on its own."""
-        alone = F.when(~F.col("_at_cut"), F.col(position))
-        return Window.partitionBy(*self.keys, alone).orderBy(position)
+    def across_cuts(self) -> WindowSpec:
+        """A key's rows that are at a cut, in order; every other row is on its own."""
+        alone = F.when(~F.col(AT_CUT), F.col(self.position))
+        return Window.partitionBy(*self.keys, alone).orderBy(self.position)
 
 
 def compare_with_previous(
@@ -70,12 +72,12 @@ def _with_neighbour(
     at_other_end = F.lead(ordering.position, back).over(inside).isNull()
     candidates = (
         ordering.segmented(rows)
-        .withColumns({name: neighbour.over(inside), "_at_cut": at_other_end})
-        .withColumn("_at_cut", F.col("_at_cut") | F.isnull(name))
-        .where(F.col("_at_cut") | keep)
+        .withColumns({name: neighbour.over(inside), AT_CUT: at_other_end})
+        .withColumn(AT_CUT, F.col(AT_CUT) | F.isnull(name))
+        .where(F.col(AT_CUT) | keep)
     )
-    mended = F.coalesce(name, neighbour.over(ordering.across_cuts(ordering.position)))
-    return candidates.withColumn(name, mended).where(keep).drop(_SEGMENT, "_at_cut")
+    mended = F.coalesce(name, neighbour.over(ordering.across_cuts()))
+    return candidates.withColumn(name, mended).where(keep).drop(SEGMENT, AT_CUT)
 
 
 def with_next_within(
@@ -88,14 +90,14 @@ def with_next_within(
     """
     if horizon > ordering.segment_length:
         raise ValueError("The horizon must not be longer than a segment")
-    time, home = F.col(ordering.position), F.col(_SEGMENT)
-    lent_to = home - interval(ordering.segment_length)
-    segments = F.when(time - home < interval(horizon), F.array(home, lent_to)).otherwise(F.array(home))
+    time, home = F.col(ordering.position), F.col(SEGMENT)
+    also_before = F.array(home, home - interval(ordering.segment_length))
+    segments = F.when(time - home < interval(horizon), also_before).otherwise(F.array(home))
     following = F.lead(F.struct(ordering.position, *columns)).over(ordering.within_segment())
     soon = F.col("next")[ordering.position] - time <= interval(horizon)
     return (
         ordering.segmented(rows)
-        .select(*rows.columns, F.posexplode(segments).alias("_lent", _SEGMENT))
+        .select(*rows.columns, F.posexplode(segments).alias("_lent", SEGMENT))
         .withColumn("next", following)
         .where("_lent = 0")
         .select(*rows.columns, F.when(soon, F.col("next")).alias("next"))
@@ -112,72 +114,26 @@ def running(
     segments before it. `rows` is read twice.
     """
     direction = F.desc_nulls_first if backwards else F.asc_nulls_first
-    segments = Window.partitionBy(*ordering.keys).orderBy(direction(_SEGMENT))
-    inside = Window.partitionBy(*ordering.keys, _SEGMENT).orderBy(direction(ordering.position))
+    inside = Window.partitionBy(*ordering.keys, SEGMENT).orderBy(direction(ordering.position))
+    earlier_segments = (
+        Window.partitionBy(*ordering.keys)
+        .orderBy(direction(SEGMENT))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     segmented = ordering.segmented(rows)
     openers = (
-        segmented.groupBy(*ordering.keys, _SEGMENT)
+        segmented.groupBy(*ordering.keys, SEGMENT)
         .agg(aggregate(column).alias(column))
-        .withColumn(column, aggregate(column).over(segments.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn(column, aggregate(column).over(earlier_segments))
     )
     return (
         segmented.unionByName(openers, allowMissingColumns=True)
         .withColumn(column, aggregate(column).over(inside))
         .where(F.isnotnull(ordering.position))
-        .drop(_SEGMENT)
+        .drop(SEGMENT)
     )
 
 
-def collapse_runs(
-    rows: DataFrame,
-    ordering: Ordering,
-    same: Sequence[str],
-    measures: Mapping[str, Aggregate],
-    keep: Column,
-    max_gap: timedelta | None = None,
-) -> DataFrame:
-    """One row per maximal run of consecutive rows that agree in `same`, filtered by `keep`.
-
-    A pause longer than `max_gap` also ends a run. Times must be unique within a key. A run has
-    the keys, `same`, `first_at`, `last_at`, `next_at` (the time of the key's next row) and each
-    column of `measures` under its aggregate, which must be `F.sum`, `F.min` or `F.max`.
-    """
-
-    def collapse(parts: DataFrame, group: Sequence[str], order: WindowSpec, adjacent: Column):
-        values = F.struct(*same)
-        continues = adjacent & values.eqNullSafe(F.lag(values).over(order))
-        if max_gap is not None:
-            continues &= F.col("first_at") - F.lag("last_at").over(order) <= interval(max_gap)
-        marked = parts.withColumns(
-            {
-                "_opens": F.when(continues, 0).otherwise(1),
-                "_leads": F.lag("first_at").over(order).isNull(),
-                "next_at": F.coalesce("next_at", F.lead("first_at").over(order)),
-            }
-        )
-        so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return (
-            marked.withColumn("_run", F.sum("_opens").over(so_far))
-            .groupBy(*ordering.keys, *group, "_run", *same)
-            .agg(
-                F.min("first_at").alias("first_at"),
-                F.max("last_at").alias("last_at"),
-                F.max_by("next_at", "last_at").alias("next_at"),
-                F.bool_or(F.col("_leads") | F.isnull("next_at")).alias("_at_cut"),
-                *[aggregate(name).alias(name) for name, aggregate in measures.items()],
-            )
-        )
-
-    time = F.col(ordering.position)
-    single_rows = ordering.segmented(rows).withColumns(
-        {"first_at": time, "last_at": time, "next_at": F.lit(None).cast("timestamp_ntz")}
-    )
-    pieces = collapse(single_rows, [_SEGMENT], ordering.within_segment(), F.lit(True))
-    pieces = pieces.where(F.col("_at_cut") | keep).withColumn(
-        "_alone", F.when(~F.col("_at_cut"), F.col("first_at"))
-    )
-    across = Window.partitionBy(*ordering.keys, "_alone").orderBy("first_at")
-    # The first and last piece of one segment may be next to each other here, but are two runs.
-    over_a_cut = F.lag(_SEGMENT).over(across) != F.col(_SEGMENT)
-    runs = collapse(pieces, ["_alone"], across, over_a_cut)
-    return runs.where(keep).drop("_alone", "_run", "_at_cut")
+def numbered(rows: DataFrame, ordering: Ordering, column: str) -> DataFrame:
+    """Add a `column` that counts each key's rows from 1. Positions must be unique within a key."""
+    return running(rows.withColumn(column, F.lit(1)), ordering, column, F.sum)

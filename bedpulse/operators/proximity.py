@@ -62,7 +62,11 @@ def _pyramid(points: DataFrame, levels: Sequence[int]) -> list[_Layer]:
     cells = materialize(
         points.withColumn("level", F.explode(F.lit(list(levels))))
         .groupBy("level", _cell("point", "level").alias("cell"))
-        .agg(F.min(F.struct("id", "point")).alias("anchor"), box.alias("box"), F.count("*").alias("n")),
+        .agg(
+            F.min(F.struct("id", "point")).alias("anchor"),
+            box.alias("box"),
+            F.count("*").alias("n"),
+        ),
         "pyramid",
     ).rows
     per_level = cells.groupBy("level").agg(F.count("*"), F.max("n")).collect()
@@ -83,7 +87,9 @@ def nearest(seekers: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     by_id = Window.partitionBy("point").orderBy("id")
     # Among targets at the very same place, only those with the k least ids can ever be chosen.
     eligible = materialize(
-        targets.withColumn("place", F.row_number().over(by_id)).where(f"place <= {k}").drop("place"),
+        targets.withColumn("place", F.row_number().over(by_id)).where(f"place <= {k}").drop(
+            "place"
+        ),
         "targets",
     )
     layers = _pyramid(eligible.rows, range(_GLOBE, -1, -_LEVEL_STEP))
@@ -97,7 +103,9 @@ def nearest(seekers: DataFrame, targets: DataFrame, k: int) -> DataFrame:
             frontier = _promising_cells(lookup_join(frontier, layer.under(level), ["parent"]), k)
             level = layer.level
 
-    members = eligible.rows.select(_cell("point", level).alias("parent"), F.struct("*").alias("target"))
+    members = eligible.rows.select(
+        _cell("point", level).alias("parent"), F.struct("*").alias("target")
+    )
     by_distance = Window.partitionBy("point").orderBy("metres", "target.id")
     found = (
         lookup_join(frontier, Counted(members, eligible.size), ["parent"])
@@ -106,7 +114,9 @@ def nearest(seekers: DataFrame, targets: DataFrame, k: int) -> DataFrame:
         .where(f"place <= {k}")
     )
     found = materialize(found.drop("parent"), "nearest")
-    return lookup_join(seekers, found, ["point"], rescan=True).select("id", "place", "metres", "target")
+    return lookup_join(seekers, found, ["point"], rescan=True).select(
+        "id", "place", "metres", "target"
+    )
 
 
 def _promising_cells(candidates: DataFrame, k: int) -> DataFrame:
@@ -168,7 +178,10 @@ def _linked_tiles(layers: Sequence[_Layer], offsets: Sequence[int], metres: int)
     pairs = (
         tiles.withColumn("b", nearby)
         .selectExpr("cell AS a", "b", "cell AS cell_a", "anchor AS anchor_a", "box AS box_a")
-        .join(tiles.selectExpr("cell AS b", "cell AS cell_b", "anchor AS anchor_b", "box AS box_b"), "b")
+        .join(
+            tiles.selectExpr("cell AS b", "cell AS cell_b", "anchor AS anchor_b", "box AS box_b"),
+            "b",
+        )
     )
     possible = least_metres_between(F.col("box_a"), F.col("box_b")) <= metres
     certain = metres_between(F.col("anchor_a.point"), F.col("anchor_b.point")) <= metres
@@ -176,7 +189,9 @@ def _linked_tiles(layers: Sequence[_Layer], offsets: Sequence[int], metres: int)
 
     links = []
     for layer, finer in pairwise([*layers, None]):
-        judged = materialize(pairs.where(possible).select("a", "b", undecided).distinct(), "pairs").rows
+        judged = materialize(
+            pairs.where(possible).select("a", "b", undecided).distinct(), "pairs"
+        ).rows
         links.append(judged.where("undecided IS NULL").select("a", "b"))
         pairs = judged.join(links[-1], ["a", "b"], "left_anti").selectExpr(
             "a", "b", "undecided.cell_a AS parent_a", "undecided.cell_b AS parent_b"

@@ -14,7 +14,9 @@ _NOT_SATURATED = (AVAILABLE, NEAR_SATURATION, NO_BAND)
 
 def count_transitions(observations: DataFrame) -> DataFrame:
     """Per phone region, how often a reading in one band is followed in time by one in another."""
-    pairs = with_next_within(readings(observations, "region"), HOSPITAL_TIMELINE, ["hvec"], STALE_AFTER)
+    pairs = with_next_within(
+        readings(observations, "region"), HOSPITAL_TIMELINE, ["hvec"], STALE_AFTER
+    )
     counts = (
         pairs.where(F.isnotnull("next"))
         .groupBy("region", band().alias("from_band"), band("next.hvec").alias("to_band"))
@@ -33,7 +35,9 @@ def saturation_outlook(transitions: DataFrame, polls: int = 12) -> DataFrame:
     chains = transitions.groupBy("region").agg(
         F.collect_set("from_band").alias("from_bands"),
         *[
-            F.expr(f"sum(if(from_band = '{a}' AND to_band = '{b}', probability, 0))").alias(f"{a}_to_{b}")
+            F.expr(
+                f"sum(if(from_band = '{a}' AND to_band = '{b}', probability, 0))"
+            ).alias(f"{a}_to_{b}")
             for a in _NOT_SATURATED
             for b in (*_NOT_SATURATED, SATURATED)
         ],
@@ -45,7 +49,9 @@ def saturation_outlook(transitions: DataFrame, polls: int = 12) -> DataFrame:
 
     no_chance = ", ".join(f"'{a}', 0D" for a in _NOT_SATURATED)
     one_more_step = ", ".join(f"'{a}', {chance_from(a)}" for a in _NOT_SATURATED)
-    chances = f"reduce(sequence(1, polls_ahead), map({no_chance}), (chance, _) -> map({one_more_step}))"
+    chances = (
+        f"reduce(sequence(1, polls_ahead), map({no_chance}), (chance, _) -> map({one_more_step}))"
+    )
     return (
         chains.withColumn("polls_ahead", F.expr(f"explode(sequence(1, {polls}))"))
         .selectExpr("*", f"explode({chances}) AS (from_band, probability)")

@@ -15,7 +15,9 @@ def find_episodes(observations: DataFrame) -> DataFrame:
     """Unbroken runs of readings without a free bed. One that ends in silence has no `recovered_at`."""
     series = readings(observations).withColumns({"full": is_full(), "readings": F.lit(1)})
     measures = {"readings": F.sum, "hvec": F.min}
-    episodes = collapse_runs(series, HOSPITAL_TIMELINE, ["full"], measures, F.col("full"), STALE_AFTER)
+    episodes = collapse_runs(
+        series, HOSPITAL_TIMELINE, ["full"], measures, F.col("full"), STALE_AFTER
+    )
     recovered = F.col("next_at") - F.col("last_at") <= interval(STALE_AFTER)
     return episodes.select(
         "hpid",
@@ -33,7 +35,9 @@ def find_notice_spells(observations: DataFrame) -> DataFrame:
         {"observations": F.lit(1), "saturated": F.when(is_full(), 1).otherwise(0)}
     )
     measures = {"observations": F.sum, "saturated": F.sum}
-    spells = collapse_runs(series, HOSPITAL_TIMELINE, ["notice_msg"], measures, non_empty("notice_msg"))
+    spells = collapse_runs(
+        series, HOSPITAL_TIMELINE, ["notice_msg"], measures, non_empty("notice_msg")
+    )
     return spells.selectExpr(
         "hpid", "first_at AS first_seen", "last_at AS last_seen", "notice_msg", *measures
     )

@@ -19,17 +19,23 @@ _MICROS_PER_SECOND = 1_000_000
 
 def held_readings(observations: DataFrame, *more_columns: str) -> DataFrame:
     """Readings that each hold from `created_at` up to but excluding `held_until`."""
-    series = with_next_within(readings(observations, *more_columns), HOSPITAL_TIMELINE, [], STALE_AFTER)
+    series = with_next_within(
+        readings(observations, *more_columns), HOSPITAL_TIMELINE, [], STALE_AFTER
+    )
     stale_at = F.col("created_at") + interval(STALE_AFTER)
     return series.withColumn("held_until", F.coalesce("next.created_at", stale_at)).drop("next")
 
 
 def score_days(observations: DataFrame) -> DataFrame:
     """Per hospital and date: the time covered, the time full and the time-weighted free beds."""
-    held = held_readings(observations).withColumn("day", time_window("created_at", timedelta(days=1)))
+    held = held_readings(observations).withColumn(
+        "day", time_window("created_at", timedelta(days=1))
+    )
     before_midnight = "(day.start AS day, least(held_until, day.end) - created_at AS held)"
     after_midnight = "(day.end AS day, held_until - day.end AS held)"
-    pieces = f"if(held_until > day.end, array({before_midnight}, {after_midnight}), array({before_midnight}))"
+    pieces = (
+        f"if(held_until > day.end, array({before_midnight}, {after_midnight}), array({before_midnight}))"
+    )
     micros = F.col("micros")
     # Summed in two parts, each of which stays exact and within 64 bits for any count.
     bed_micros = F.expr("sum(hvec * (micros div 1000)) * 1000D + sum(hvec * (micros % 1000))")
@@ -39,7 +45,9 @@ def score_days(observations: DataFrame) -> DataFrame:
         .groupBy("hpid", "day")
         .agg(
             (F.sum(micros) / _MICROS_PER_SECOND).alias("covered_seconds"),
-            (F.sum(F.when(is_full(), micros).otherwise(0)) / _MICROS_PER_SECOND).alias("saturated_seconds"),
+            (F.sum(F.when(is_full(), micros).otherwise(0)) / _MICROS_PER_SECOND).alias(
+                "saturated_seconds"
+            ),
             (bed_micros / F.sum(micros)).alias("avg_beds"),
             F.min("hvec").alias("min_hvec"),
             F.max("hvec").alias("max_hvec"),
@@ -53,7 +61,9 @@ def free_beds_timeline(observations: DataFrame) -> DataFrame:
     """At every five-minute mark, the readings that hold then, summed up by phone region."""
     just_before = F.col("created_at") - interval(timedelta(microseconds=1))
     later_ticks = [
-        F.col("first_tick") + interval(n * POLL_INTERVAL) for n in range(STALE_AFTER // POLL_INTERVAL)
+        F.col("first_tick") + interval(n * POLL_INTERVAL) for n in range(
+            STALE_AFTER // POLL_INTERVAL
+        )
     ]
     return (
         held_readings(observations, "region")

@@ -27,7 +27,9 @@ def daily_equipment(observations: DataFrame) -> DataFrame:
         .count()
     )
     return (
-        combinations.unpivot([*group, "has_bed", "count"], list(EQUIPMENT_FLAGS), "equipment", "flag")
+        combinations.unpivot(
+            [*group, "has_bed", "count"], list(EQUIPMENT_FLAGS), "equipment", "flag"
+        )
         .groupBy(*group, "equipment")
         .agg(
             F.expr("sum(if(flag = 'Y', count, 0))").alias("yes_count"),
@@ -58,7 +60,11 @@ def hourly_capabilities(observations: DataFrame, directory: DataFrame) -> DataFr
     return (
         closing_counts.join(capable, "hpid")
         .groupBy("stat_hour", "offer")
-        .agg(F.count("*").alias("reporting"), F.expr("count_if(hvec > 0)").alias("with_beds"), free_beds())
+        .agg(
+            F.count("*").alias("reporting"),
+            F.expr("count_if(hvec > 0)").alias("with_beds"),
+            free_beds(),
+        )
         .join(listed, "offer")
         .select("stat_hour", "offer.*", "listed", "reporting", "with_beds", "free_beds")
     )

@@ -35,7 +35,9 @@ def store_hospital_sketches(observations: DataFrame, target: str, label: str = "
         .agg(
             F.sum("observations").alias("observations"),
             F.hll_sketch_agg("hpid", _REGISTER_BITS).alias("hospitals"),
-            F.hll_sketch_agg(F.expr("if(was_full, hpid, NULL)"), _REGISTER_BITS).alias("saturated_hospitals"),
+            F.hll_sketch_agg(F.expr("if(was_full, hpid, NULL)"), _REGISTER_BITS).alias(
+                "saturated_hospitals"
+            ),
         )
     )
     return Table(observations.sparkSession, target, HOSPITAL_SKETCHES).append(sketches, label)
@@ -50,7 +52,9 @@ def estimate_hospitals(sketches: DataFrame) -> DataFrame:
         return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(name)
 
     return sketches.groupingSets([["region", "stat_date"], ["region"]], "region", "stat_date").agg(
-        F.sum("observations").alias("observations"), estimate("hospitals"), estimate("saturated_hospitals")
+        F.sum("observations").alias("observations"), estimate("hospitals"), estimate(
+            "saturated_hospitals"
+        )
     )
 
 
@@ -61,7 +65,9 @@ def estimate_bed_quantiles(observations: DataFrame) -> DataFrame:
         observations.where(F.isnotnull("hvec"))
         .groupBy("region", F.hour("created_at").alias("hour_of_day"))
         .agg(F.count("*").alias("observations"), quantiles.alias("q"))
-        .selectExpr("region", "hour_of_day", "observations", "q[0] AS p10", "q[1] AS p50", "q[2] AS p90")
+        .selectExpr(
+            "region", "hour_of_day", "observations", "q[0] AS p10", "q[1] AS p50", "q[2] AS p90"
+        )
     )
 
 
@@ -72,7 +78,9 @@ def sample_regions(observations: DataFrame, draws: int = DRAWS_PER_REGION) -> Da
     low enough to stand a chance are shuffled: a few times `draws` per region, whatever its size.
     """
     # A struct, so that the null region finds its size in the join too.
-    rows = observations.select(F.struct("region").alias("stratum"), "id", "hpid", "hvec", "created_at")
+    rows = observations.select(
+        F.struct("region").alias("stratum"), "id", "hpid", "hvec", "created_at"
+    )
     sizes = materialize(rows.groupBy("stratum").agg(F.count("*").alias("size")), "strata")
     lot = F.xxhash64("id") / 2.0**64 + 0.5
     # With this many expected, the chance of fewer than `draws` is far below one in 10**40.

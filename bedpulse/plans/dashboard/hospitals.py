@@ -1,22 +1,21 @@
 """Dashboard panels about single hospitals: the live map, the worst cases and the detail table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bedpulse.functions.beds import band, is_full
+from bedpulse.functions.clock import clock_literal
 from bedpulse.functions.numbers import decimals_as_doubles
 from bedpulse.functions.text import non_empty
+from bedpulse.operators.ranking import top_rows
 from bedpulse.plans.observations.table import latest_observations
 from bedpulse.sources.tables import load
 
 # The most rows that the dashboard shows in one chart or table.
 ROW_LIMIT = 5000
 
-
-def _top(rows: DataFrame, n: int, *order: Column | str) -> DataFrame:
-    """The first `n` rows with their `place`. Each task keeps its own best `n`; nothing is sorted whole."""
-    place = F.row_number().over(Window.orderBy(*order)).alias("place")
-    return rows.orderBy(*order).limit(n).select(place, "*")
+# Ids are unique, so those that agree in all but this many low bits are at most 4096.
+_ID_BLOCK_BITS = 12
 
 
 def status_map(observations: DataFrame, directory: DataFrame) -> DataFrame:
@@ -35,15 +34,36 @@ def lowest_counts(observations: DataFrame, n: int = 10) -> DataFrame:
         observations.where(non_empty("hpid") & F.isnotnull("hvec"))
         .groupBy("hpid")
         .agg(F.min(F.struct("hvec", "created_at", "id", "hpname", "region")).alias("low"))
-        .selectExpr("hpid", "low.hpname", "low.region", "low.hvec AS min_hvec", "low.created_at AS worst_at")
+        .selectExpr(
+            "hpid", "low.hpname", "low.region", "low.hvec AS min_hvec", "low.created_at AS worst_at"
+        )
     )
-    return _top(low_points, n, "min_hvec", "hpid")
+    return top_rows(low_points, n, "min_hvec", "hpid")
 
 
 def newest_full(observations: DataFrame, n: int = ROW_LIMIT) -> DataFrame:
-    """The `n` newest observations that found no free bed."""
-    shown = ("id", "hpid", "hpname", "region", "hvec", "notice_msg", "created_at")
-    return _top(observations.where(is_full()).select(*shown), n, F.desc("created_at"), F.desc("id"))
+    """The `n` newest observations that found no free bed.
+
+    A plain top-n would read every text and send `n` rows of each input split to one task. Counts
+    over three narrow columns first tell how far back the rows reach; older files are then skipped.
+    """
+    full = observations.where(is_full())
+    newest_first = (F.desc("created_at"), F.desc("id"))
+    blocks = full.groupBy("created_at", F.shiftright("id", _ID_BLOCK_BITS)).agg(
+        F.min("id").alias("id"), F.count("*").alias("size")
+    )
+    oldest = (
+        top_rows(blocks, n, *newest_first)
+        .withColumn("newer", F.sum("size").over(Window.orderBy(*newest_first)) - F.col("size"))
+        .where(F.col("newer") < n)
+        .agg(F.min(F.struct("created_at", "id")))
+        .first()[0]
+    )
+    if oldest:
+        time, since = F.col("created_at"), clock_literal(oldest.created_at)
+        full = full.where((time > since) | ((time == since) & (F.col("id") >= oldest.id)))
+    shown = full.select("id", "hpid", "hpname", "region", "hvec", "notice_msg", "created_at")
+    return top_rows(shown, n, *newest_first)
 
 
 def latest_status_map(spark: SparkSession, data_dir: str) -> DataFrame:

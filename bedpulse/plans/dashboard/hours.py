@@ -13,7 +13,9 @@ _HOURS_PER_WEEK = 7 * 24
 
 def _by_hour_of_day(observations: DataFrame, *keys: str) -> DataFrame:
     tallies = observations.groupBy(*keys, F.hour("created_at").alias("hour_of_day")).agg(*tally())
-    return tallies.select(*keys, "hour_of_day", "observations", "saturated", saturation_pct(), avg_beds())
+    return tallies.select(
+        *keys, "hour_of_day", "observations", "saturated", saturation_pct(), avg_beds()
+    )
 
 
 def _peak_hour() -> Column:

@@ -55,7 +55,9 @@ def refresh_dashboard(observations: DataFrame, directory: DataFrame, target: str
             spark.read.schema(panels[name].schema).parquet(f"{folder}/{name}")
             for name in ("latest_status_map", "district_er_counts")
         )
-        report |= write_datasets(spark, folder, {"headline": headline(observations, latest, districts)})
+        report |= write_datasets(
+            spark, folder, {"headline": headline(observations, latest, districts)}
+        )
     log.info("Refreshed the dashboard at %s: %s", folder, report)
     return report
 
@@ -63,5 +65,7 @@ def refresh_dashboard(observations: DataFrame, directory: DataFrame, target: str
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the dashboard's data sets from one state of the tables; return its headline figures."""
     target = scratch_folder(spark, "dashboard")
-    refresh_dashboard(load(spark, data_dir, "er_realtime"), load(spark, data_dir, "er_hospitals"), target)
+    refresh_dashboard(
+        load(spark, data_dir, "er_realtime"), load(spark, data_dir, "er_hospitals"), target
+    )
     return spark.read.parquet(f"{current_release(spark, target)}/headline")

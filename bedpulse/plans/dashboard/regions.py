@@ -13,7 +13,9 @@ from bedpulse.sources.tables import load
 
 def count_bands(observations: DataFrame) -> DataFrame:
     """Observations per phone region and band, and their share of the region."""
-    counts = observations.groupBy("region", band().alias("band")).agg(F.count("*").alias("observations"))
+    counts = observations.groupBy("region", band().alias("band")).agg(
+        F.count("*").alias("observations")
+    )
     in_region = F.sum("observations").over(Window.partitionBy("region"))
     return counts.withColumn("share_pct", percentage("observations", in_region))
 
@@ -29,7 +31,9 @@ def rank_regions(observations: DataFrame) -> DataFrame:
         .select("region", "observations", "saturated", "hospitals", share.alias("saturation_pct"))
     )
     # There is one row per area code, so ranking them in one partition is harmless.
-    return regions.withColumn("saturation_rank", F.rank().over(Window.orderBy(F.desc("saturation_pct"))))
+    return regions.withColumn(
+        "saturation_rank", F.rank().over(Window.orderBy(F.desc("saturation_pct")))
+    )
 
 
 def drill_down(observations: DataFrame, directory: DataFrame) -> DataFrame:
@@ -50,7 +54,9 @@ def drill_down(observations: DataFrame, directory: DataFrame) -> DataFrame:
         .join(operators, "hpid")
         .rollup(*levels)
         .agg(grain.alias("grain"), *merged_tally(), F.count("*").alias("hospitals"))
-        .select("grain", *levels, "observations", "saturated", "hospitals", saturation_pct(), avg_beds())
+        .select(
+            "grain", *levels, "observations", "saturated", "hospitals", saturation_pct(), avg_beds()
+        )
     )
 
 

@@ -18,7 +18,9 @@ def operates_er() -> Column:
     return F.col("duty_eryn") == "1"
 
 
-def with_districts(directory: DataFrame, without_province: str = NEIGHBOURING_PROVINCE) -> DataFrame:
+def with_districts(
+    directory: DataFrame, without_province: str = NEIGHBOURING_PROVINCE
+) -> DataFrame:
     """The entries that have an address outside a province, each with its `district`."""
     outside = directory.where(~F.col("duty_addr").startswith(without_province))
     return outside.withColumn("district", address_district("duty_addr"))

@@ -45,11 +45,14 @@ def group_duplicates(directory: DataFrame) -> DataFrame:
     )
     grouped = lookup_join(members, materialize(groups, "groups"), ["component"], rescan=True)
     alone = entries.where(F.isnull("a")).selectExpr(
-        "hpid", "hpid AS group_hpid", "1L AS group_size", "if(operates_er, 1L, 0L) AS group_operators"
+        "hpid",
+        "hpid AS group_hpid",
+        "1L AS group_size",
+        "if(operates_er, 1L, 0L) AS group_operators",
     )
     return grouped.select(alone.columns).union(alone)
 
 
 def directory_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the entries that are one institution under several ids, which inflates district counts."""
+    """Group the entries that are one institution under several ids and inflate district counts."""
     return group_duplicates(load(spark, data_dir, "er_hospitals"))

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedpulse.functions.clock import clock_literal
+from bedpulse.functions.limits import fits_limits
 from bedpulse.operators.latest import latest_rows
-from bedpulse.operators.ordered import Ordering, compare_with_next, compare_with_previous, running
+from bedpulse.operators.ordered import Ordering, compare_with_next, compare_with_previous, numbered
 from bedpulse.plans.directory.items import (
     DIRECTORY_COLUMNS,
     ITEM_ORDER,
-    overlong_columns,
     parse_directory_responses,
     stage_directory_items,
 )
-from bedpulse.schemas import ER_HOSPITALS
+from bedpulse.schemas import DIRECTORY_LIMITS, ER_HOSPITALS
 from bedpulse.scratch import materialize, scratch_folder
 from bedpulse.sinks.parquet import Report
 from bedpulse.sinks.tables import Table
@@ -32,24 +32,30 @@ _TRACKED = sorted(set(DIRECTORY_COLUMNS) - {"hpid"})
 _ENTRY_TIMELINE = Ordering(("hpid",), "sequenced_at", timedelta(milliseconds=100))
 
 
-def directory_versions(stored: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per state of an entry that differs from the one before, with its period."""
+def _entry_states(stored: DataFrame, items: DataFrame) -> DataFrame:
+    """Each entry's stored row and its last item of every fetch time, in `sequenced_at` order."""
     fetched = latest_rows(items, ["hpid", "fetched_at"], ITEM_ORDER).selectExpr(
         *DIRECTORY_COLUMNS, "fetched_at AS updated_at", "fetched_at AS sequenced_at"
     )
     # The stored row comes first even if its time is later than that of a fetch.
-    states = stored.withColumn("sequenced_at", clock_literal(datetime.min)).unionByName(fetched)
-
-    names = ", ".join(f"if({name} <=> previous.{name}, NULL, '{name}')" for name in _TRACKED)
-    changes = F.expr(f"if(previous IS NULL, '', concat_ws(',', {names}))")
-    opening = compare_with_previous(states, _ENTRY_TIMELINE, _TRACKED, F.isnull("previous") | (changes != ""))
-    versions = materialize(
-        opening.withColumns({"changed_columns": changes, "version_no": F.lit(1)}).drop("previous"),
-        "versions",
-    ).rows
-    numbered = running(versions, _ENTRY_TIMELINE, "version_no", F.sum)
+    return stored.withColumn("sequenced_at", clock_literal(datetime.min)).unionByName(fetched)
+
+
+def _changed_states(states: DataFrame) -> DataFrame:
+    """The states that are an entry's first, or that have `changed_columns`."""
+    is_first = F.isnull("previous")
+    names = [F.when(~F.col(name).eqNullSafe(F.col("previous")[name]), name) for name in _TRACKED]
+    changes = F.when(is_first, "").otherwise(F.concat_ws(",", *names))
+    changed = compare_with_previous(states, _ENTRY_TIMELINE, _TRACKED, is_first | (changes != ""))
+    return changed.withColumn("changed_columns", changes).drop("previous")
+
+
+def directory_versions(stored: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per state of an entry that differs from the one before, with its period."""
+    versions = materialize(_changed_states(_entry_states(stored, items)), "versions").rows
     return (
-        compare_with_next(numbered, _ENTRY_TIMELINE, ["updated_at"], F.lit(True))
+        numbered(versions, _ENTRY_TIMELINE, "version_no")
+        .transform(compare_with_next, _ENTRY_TIMELINE, ["updated_at"], F.lit(True))
         .withColumns({"valid_from": F.col("updated_at"), "valid_to": F.col("next.updated_at")})
         .drop("next", "sequenced_at")
     )
@@ -58,7 +64,7 @@ def directory_versions(stored: DataFrame, items: DataFrame) -> DataFrame:
 def write_history(responses: DataFrame, stored: DataFrame, target: str, label: str = "") -> Report:
     """Replace the history at `target` by that of `stored` and the items that the upsert accepts."""
     items = stage_directory_items(parse_directory_responses(responses))
-    versions = directory_versions(stored, items.where(overlong_columns() == ""))
+    versions = directory_versions(stored, items.where(fits_limits(DIRECTORY_LIMITS)))
     return Table(stored.sparkSession, target, HISTORY).replace(versions, label)
 
 

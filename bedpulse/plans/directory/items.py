@@ -66,27 +66,28 @@ def stage_directory_items(parsed: DataFrame) -> DataFrame:
     return _item_texts(parsed).withColumns({**numbers, "region": address_region("duty_addr")})
 
 
-def overlong_columns() -> Column:
-    """The names of an item's columns whose text exceeds its limit, with commas; '' if it fits."""
-    checks = [f"if(length({name}) > {limit}, '{name}', NULL)" for name, limit in DIRECTORY_LIMITS.items()]
-    return F.expr(f"concat_ws(',', {', '.join(checks)})")
+def _problem(name: str) -> Column:
+    """What is wrong with the stripped text of a column; null if nothing is."""
+    text = F.col(name)
+    if name not in _NUMBERS:
+        return F.when(F.length(text) > DIRECTORY_LIMITS[name], "too_long")
+    pattern, read = _NUMBERS[name]
+    unreadable = F.when(text.rlike(pattern), "out_of_range").otherwise("not_number")
+    return F.when((text != "") & read(text).isNull(), unreadable)
 
 
 def find_unfit_values(parsed: DataFrame) -> DataFrame:
     """One row per item and column whose text is too long, not a number or out of range."""
-
-    def finding(name: str) -> Column:
-        text = F.col(name)
-        if name in _NUMBERS:
-            pattern, read = _NUMBERS[name]
-            unreadable = F.when(text.rlike(pattern), "out_of_range").otherwise("not_number")
-            problem = F.when((text != "") & read(text).isNull(), unreadable)
-        else:
-            problem = F.when(F.length(text) > DIRECTORY_LIMITS[name], "too_long")
-        return F.struct(F.lit(name).alias("column_name"), problem.alias("problem"), text.alias("bad_value"))
-
-    findings = F.inline(F.array(*map(finding, DIRECTORY_TAGS)))
-    return _item_texts(parsed).select("response_id", "item_no", findings).where(F.isnotnull("problem"))
+    findings = [
+        F.struct(_problem(name).alias("problem"), F.col(name).alias("bad_value")).alias(name)
+        for name in DIRECTORY_TAGS
+    ]
+    return (
+        _item_texts(parsed)
+        .unpivot(["response_id", "item_no"], findings, "column_name", "finding")
+        .select("response_id", "item_no", "column_name", "finding.*")
+        .where(F.isnotnull("problem"))
+    )
 
 
 def directory_feed_items(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -97,4 +98,5 @@ def directory_feed_items(spark: SparkSession, data_dir: str, strict: bool = Fals
 
 def directory_limit_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory values that would not fit the stored table or would silently turn into null."""
-    return find_unfit_values(parse_directory_responses(load(spark, data_dir, "directory_responses")))
+    responses = load(spark, data_dir, "directory_responses")
+    return find_unfit_values(parse_directory_responses(responses))

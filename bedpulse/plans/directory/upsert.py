@@ -5,16 +5,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bedpulse.functions.limits import fits_limits, overlong_columns
 from bedpulse.functions.numbers import decimals_as_doubles
 from bedpulse.operators.latest import latest_rows
 from bedpulse.plans.directory.items import (
     DIRECTORY_COLUMNS,
     ITEM_ORDER,
-    overlong_columns,
     parse_directory_responses,
     stage_directory_items,
 )
-from bedpulse.schemas import ER_HOSPITALS
+from bedpulse.schemas import DIRECTORY_LIMITS, ER_HOSPITALS
 from bedpulse.scratch import cached, scratch_folder
 from bedpulse.sinks.parquet import Report
 from bedpulse.sinks.releases import publish_release
@@ -30,12 +30,21 @@ def directory_table(spark: SparkSession, location: str) -> Table:
 
 
 def merge_directory(stored: DataFrame, items: DataFrame) -> DataFrame:
-    """Per hpid its newest item, whole and whatever the stored `updated_at`, or else its stored row."""
+    """Per hpid its newest item as a whole, however new the stored row is, or else that row."""
     fetched = items.select(*DIRECTORY_COLUMNS, *ITEM_ORDER, F.col("fetched_at").alias("updated_at"))
     # A stored row has nulls in the order columns and so sorts before every item.
     return latest_rows(stored.unionByName(fetched, allowMissingColumns=True), ["hpid"], ITEM_ORDER)
 
 
+def _leftovers(answers: DataFrame, items: DataFrame) -> dict[str, DataFrame]:
+    """What the job cannot apply, with the `outcome` or `reason` that says why."""
+    reason = F.concat(F.lit("too_long: "), overlong_columns(DIRECTORY_LIMITS))
+    return {
+        "failed_fetches": answers.where(~is_good()).drop("items", "total_count"),
+        "rejected_items": items.where(~fits_limits(DIRECTORY_LIMITS)).withColumn("reason", reason),
+    }
+
+
 def upsert_directory(
     responses: DataFrame,
     stored: DataFrame,
@@ -55,22 +64,16 @@ def upsert_directory(
     if table.commits.holds(label):
         return {}
 
-    answers = landed_once(parse_directory_responses(responses, strict).drop("body"))
-    with cached(answers):
-        (fetched,) = answers.agg(F.sum(F.size("items"))).first()
-        items = stage_directory_items(answers).withColumn("overlong", overlong_columns())
-        reason = F.concat(F.lit("too_long: "), "overlong")
-        leftovers = {
-            "failed_fetches": answers.where(~is_good()).drop("items", "total_count"),
-            "rejected_items": items.where("overlong != ''").withColumn("reason", reason).drop("overlong"),
-        }
-        left = publish_release(spark, set_aside, leftovers, label)
-        merged = merge_directory(stored, items.where("overlong = ''"))
+    with cached(landed_once(parse_directory_responses(responses, strict).drop("body"))) as answers:
+        (fetched,) = answers.agg(F.zeroifnull(F.sum(F.size("items")))).first()
+        items = stage_directory_items(answers)
+        left = publish_release(spark, set_aside, _leftovers(answers, items), label)
+        merged = merge_directory(stored, items.where(fits_limits(DIRECTORY_LIMITS)))
         written = table.replace(merged, label, loaded=F.count("response_id"))
 
     if left.get("failed_fetches"):
         log.warning("%d directory fetches failed; see %s", left["failed_fetches"], set_aside)
-    return {"fetched": fetched or 0, "loaded": written["loaded"], "entries": written["rows"], **left}
+    return {"fetched": fetched, "loaded": written["loaded"], "entries": written["rows"], **left}
 
 
 def directory_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,9 @@ def publish_bed_feed(
 ) -> Report:
     """Publish the polls' events as JSON, and add each poll's number of events to `poll_log`."""
     events = bed_events(bed_responses, message_responses)
-    encoded = events.select(F.col("response_id").alias("source_id"), encode_event().alias("payload"))
+    encoded = events.select(
+        F.col("response_id").alias("source_id"), encode_event().alias("payload")
+    )
     with cached(encoded) as records:
         published = topic.publish(records, label)
         per_poll = records.groupBy("source_id").count().toDF("response_id", "events")

@@ -80,7 +80,9 @@ def measure_cache_age(bed_responses: DataFrame, message_responses: DataFrame) ->
     """For each good poll, the age and completeness of the snapshot that it drew on."""
     good_polls = landed_once(parse_responses(bed_responses).where(is_good()).select("response_id"))
     sizes = materialize(snapshot_sizes(notice_snapshots(message_responses)), "snapshots")
-    in_force = lookup_join(snapshots_in_force(bed_responses, message_responses), sizes, SNAPSHOT, "left")
+    in_force = lookup_join(
+        snapshots_in_force(bed_responses, message_responses), sizes, SNAPSHOT, "left"
+    )
     age = F.col("fetched_at") - F.col("refreshed_at")
     return good_polls.join(in_force, "response_id").select(
         "response_id",
@@ -142,7 +144,8 @@ def _next_refreshes(polls: DataFrame) -> DataFrame:
         running(timeline, _COLLECTOR_TIMELINE, "next_at", F.min, backwards=True)
         .where("fetched_at IS NOT NULL AND next_at IS NOT NULL")
         .selectExpr(
-            "(collector_id, fetched_at) AS node", "(collector_id, next_at AS fetched_at) AS successor"
+            "(collector_id, fetched_at) AS node",
+            "(collector_id, next_at AS fetched_at) AS successor",
         )
     )
 

@@ -23,7 +23,9 @@ def located_operators(observations: DataFrame, directory: DataFrame) -> DataFram
     """The emergency-room operators with a plausible position, and their latest `hvec` if any."""
     plausible = F.col("wgs84_lat").between(*LATITUDES) & F.col("wgs84_lon").between(*LONGITUDES)
     operators = directory.where(operates_er() & plausible).select("hpid", "wgs84_lat", "wgs84_lon")
-    return operators.join(latest_observations(observations, ["hvec"]).drop("created_at"), "hpid", "left")
+    return operators.join(
+        latest_observations(observations, ["hvec"]).drop("created_at"), "hpid", "left"
+    )
 
 
 def _stored_points(operators: DataFrame) -> DataFrame:
@@ -34,8 +36,14 @@ def _stored_points(operators: DataFrame) -> DataFrame:
 def grid_status(operators: DataFrame) -> DataFrame:
     """`located_operators` summed up in cells of a tenth of a degree."""
     axes = ("lat", "lon")
-    cell = [F.floor(F.col(f"wgs84_{axis}") * CELLS_PER_DEGREE).cast("int").alias(f"cell_{axis}") for axis in axes]
-    centre = [(F.sum(f"wgs84_{axis}").cast("double") / F.count("*")).alias(f"centre_{axis}") for axis in axes]
+    cell = [
+        F.floor(F.col(f"wgs84_{axis}") * CELLS_PER_DEGREE).cast("int").alias(f"cell_{axis}")
+        for axis in axes
+    ]
+    centre = [
+        (F.sum(f"wgs84_{axis}").cast("double") / F.count("*")).alias(f"centre_{axis}")
+        for axis in axes
+    ]
     return operators.groupBy(*cell).agg(
         F.count("*").alias("er_operators"),
         F.count("hvec").alias("reporting"),
@@ -60,7 +68,9 @@ def find_alternatives(operators: DataFrame, n: int = 3) -> DataFrame:
 def find_hotspots(operators: DataFrame, metres: int = NEIGHBOUR_METRES) -> DataFrame:
     """Group the full ones of the `located_operators` that chains of neighbours connect."""
     points = _stored_points(operators.where(is_full()))
-    members = materialize(chained_groups(points, metres, max(LATITUDES)).drop("point"), "members").rows
+    members = materialize(
+        chained_groups(points, metres, max(LATITUDES)).drop("point"), "members"
+    ).rows
     hotspots = members.groupBy("group").agg(
         F.min("id").alias("hotspot_hpid"),
         F.count("*").alias("hotspot_size"),
@@ -71,7 +81,9 @@ def find_hotspots(operators: DataFrame, metres: int = NEIGHBOUR_METRES) -> DataF
 
 
 def _load_operators(spark: SparkSession, data_dir: str) -> DataFrame:
-    return located_operators(load(spark, data_dir, "er_realtime"), load(spark, data_dir, "er_hospitals"))
+    return located_operators(
+        load(spark, data_dir, "er_realtime"), load(spark, data_dir, "er_hospitals")
+    )
 
 
 def map_grid_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,9 @@ def build_nationwide_mart(observations: DataFrame, target: str, label: str = "")
 def hourly_status_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the hourly regional mart for the whole stored history in one run."""
     target = scratch_folder(spark, "mart")
-    backfill_mart(load(spark, data_dir, "er_realtime"), load(spark, data_dir, "er_hospitals"), target)
+    backfill_mart(
+        load(spark, data_dir, "er_realtime"), load(spark, data_dir, "er_hospitals"), target
+    )
     return decimals_as_doubles(mart_table(spark, target).read().select(*MART_KEY, *FIGURES))
 
 

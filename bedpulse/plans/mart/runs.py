@@ -109,8 +109,12 @@ def insert_missing(
     )
     stored = mart.read().selectExpr("stat_hour AS stored_hour", "region AS stored_region")
     already_stored = F.expr("stat_hour = stored_hour AND region <=> stored_region")
-    with cached(_status_in_reach(runs, observations, directory).join(first_runs, "stat_hour")) as fresh:
-        inserted = mart.append(fresh.join(stored, already_stored, "left_anti"), label).get("rows", 0)
+    with cached(
+        _status_in_reach(runs, observations, directory).join(first_runs, "stat_hour")
+    ) as fresh:
+        inserted = mart.append(
+            fresh.join(stored, already_stored, "left_anti"), label
+        ).get("rows", 0)
         report = {"inserted": inserted, "skipped": fresh.count() - inserted}
     log.info("Loaded the missing hours: %s", report)
     return report
@@ -133,7 +137,9 @@ def audit_run_coverage(runs: DataFrame, observations: DataFrame) -> DataFrame:
             F.max_by("run_id", F.struct("created_at", "run_id")).alias("last_run_id"),
         )
     )
-    status = F.when(F.isnull("runs"), "missed").when(F.col("runs") == 1, "once").otherwise("repeated")
+    status = (
+        F.when(F.isnull("runs"), "missed").when(F.col("runs") == 1, "once").otherwise("repeated")
+    )
     return (
         calendar.join(observed, "stat_hour", "left")
         .join(covered, "stat_hour", "left")
@@ -181,4 +187,6 @@ def hourly_status_insert_missing(spark: SparkSession, data_dir: str) -> DataFram
 
 def hourly_run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours that the scheduler skips or runs twice, and how many observations they hold."""
-    return audit_run_coverage(load(spark, data_dir, "hourly_runs"), load(spark, data_dir, "er_realtime"))
+    return audit_run_coverage(
+        load(spark, data_dir, "hourly_runs"), load(spark, data_dir, "er_realtime")
+    )

@@ -79,7 +79,9 @@ def daily_status(mart: DataFrame) -> DataFrame:
             F.sum("total_hospitals").alias("total_hospitals"),
             percentage(F.sum("zero_count"), F.sum("total_hospitals")).alias("saturation_pct"),
             F.try_divide(weighted_beds, weight).alias("avg_beds"),
-            F.min_by("stat_hour", F.struct(-F.col("saturation_pct"), "stat_hour")).alias("peak_hour"),
+            F.min_by(
+                "stat_hour", F.struct(-F.col("saturation_pct"), "stat_hour")
+            ).alias("peak_hour"),
         )
     )
 

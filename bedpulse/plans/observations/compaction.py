@@ -9,6 +9,7 @@ from bedpulse.functions.text import non_empty, or_empty
 from bedpulse.plans.observations.table import dated, observation_table
 from bedpulse.scratch import scratch_folder
 from bedpulse.sinks.parquet import Report
+from bedpulse.sinks.tables import Table
 from bedpulse.sources.tables import load
 
 log = logging.getLogger(__name__)
@@ -31,30 +32,32 @@ def without_copies(observations: DataFrame) -> DataFrame:
     )
 
 
-def compact_observations(observations: DataFrame, target: str, set_aside: str) -> Report:
-    """Commit the compacted table at `target`, which may be where it was read from.
+def compact_observations(observations: DataFrame, target: Table, set_aside: str) -> Report:
+    """Replace the content of `target` by the compacted `observations`, which may be read from it.
 
-    Rows without a hospital are appended to the table at `set_aside` first.
+    A stream can go on appending to the table meanwhile. Rows without a hospital are appended to
+    the table at `set_aside` first.
     """
-    spark = observations.sparkSession
     rows = dated(observations)
-    unnamed = observation_table(spark, set_aside).append(rows.where(or_empty("hpid") == ""))
+    aside = observation_table(observations.sparkSession, set_aside)
+    unnamed = aside.append(rows.where(or_empty("hpid") == ""))
+    kept = without_copies(rows.where(non_empty("hpid")))
     # In time order, a file's row groups and pages can be skipped by the hourly job.
-    kept = without_copies(rows.where(non_empty("hpid"))).sortWithinPartitions("created_date", "created_at")
-    written = observation_table(spark, target).replace(kept, named=F.zeroifnull(F.sum("merged")))
+    in_order = kept.sortWithinPartitions("created_date", "created_at")
+    written = target.replace(in_order, named=F.zeroifnull(F.sum("merged")))
     report = {
         "read": written["named"] + unnamed["rows"],
         "set_aside": unnamed["rows"],
         "copies_dropped": written["named"] - written["rows"],
         "kept": written["rows"],
     }
-    log.info("Compacted %s: %s", target, report)
+    log.info("Compacted %s: %s", target.commits.location, report)
     return report
 
 
 def realtime_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the observations and return the kept rows, each with the number it stands for."""
     folder = scratch_folder(spark, "compaction")
-    compact_observations(load(spark, data_dir, "er_realtime"), f"{folder}/kept", f"{folder}/unnamed")
-    kept = observation_table(spark, f"{folder}/kept").read()
-    return kept.select("id", "hpid", "created_at", "created_date", "hvec", "copies")
+    kept = observation_table(spark, f"{folder}/kept")
+    compact_observations(load(spark, data_dir, "er_realtime"), kept, f"{folder}/unnamed")
+    return kept.read().select("id", "hpid", "created_at", "created_date", "hvec", "copies")

@@ -25,5 +25,10 @@ def realtime_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(scratch_folder(spark, "export"))
     export_events(load(spark, data_dir, "er_realtime"), topic)
     return decode_events(topic.published(spark)).selectExpr(
-        "source_id AS id", "CAST(payload AS string) AS payload", "hpid", "hvec", "notice_msg", "event_time"
+        "source_id AS id",
+        "CAST(payload AS string) AS payload",
+        "hpid",
+        "hvec",
+        "notice_msg",
+        "event_time",
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from bedpulse.functions.clock import clock_literal
 from bedpulse.functions.text import non_empty
 from bedpulse.operators.latest import latest_rows
+from bedpulse.operators.numbering import with_ids_above
 from bedpulse.operators.ordered import Ordering
 from bedpulse.schemas import ER_REALTIME
 from bedpulse.sinks.parquet import Report
@@ -21,12 +22,8 @@ OBSERVATIONS = f"""
     topic_partition bigint, topic_offset bigint, logged_at timestamp_ntz, created_date date
 """
 
+# After `last_per_load`, two hours hold no more of a hospital's rows than there were loads.
 HOSPITAL_TIMELINE = Ordering(("hpid",), "created_at", timedelta(hours=2))
-
-# `monotonically_increasing_id` counts a task's rows in this many low bits.
-_ROW_BITS = 33
-
-
 def observation_table(spark: SparkSession, location: str) -> Table:
     return Table(spark, location, OBSERVATIONS, partition_by=["created_date"])
 
@@ -37,18 +34,17 @@ def dated(observations: DataFrame) -> DataFrame:
 
 
 def append_observations(table: Table, events: DataFrame, label: str = "") -> Report:
-    """Append decoded events that have a `created_at`, under ids above all earlier ones.
+    """Append decoded events that have a `created_at`, under ids above all earlier ones."""
+    return table.append(with_ids_above(dated(events), _highest_id(table)), label)
 
-    The tasks take the ids in turn, which leaves gaps but needs neither a shuffle nor a count.
-    """
-    highest = None
+
+def _highest_id(table: Table) -> int:
+    """Ids rise with every commit, so only the newest one that has rows needs to be read."""
     for commit in reversed(table.commits.current()):
         (highest,) = table.read_commits([commit]).agg(F.max("id")).first()
         if highest is not None:
-            break
-    row_no = F.monotonically_increasing_id() % (1 << _ROW_BITS)
-    turn = row_no * events.rdd.getNumPartitions() + F.spark_partition_id()
-    return table.append(dated(events).withColumn("id", turn + (highest or 0) + 1), label)
+            return highest
+    return 0
 
 
 def loaded_between(observations: DataFrame, start: datetime, end: datetime) -> DataFrame:

@@ -71,7 +71,11 @@ def cross_region_codings(observations: DataFrame, directory: DataFrame) -> DataF
     cells = (
         observations.groupBy(F.col("region").alias("phone_region"), "hpid")
         .count()
-        .join(directory.selectExpr("hpid", "region AS directory_region", "true AS entry"), "hpid", "left")
+        .join(
+            directory.selectExpr("hpid", "region AS directory_region", "true AS entry"),
+            "hpid",
+            "left",
+        )
         .groupBy("phone_region", F.isnotnull("entry").alias("listed"), "directory_region")
         .agg(F.sum("count").alias("observations"), F.count_if(non_empty("hpid")).alias("hospitals"))
     )
@@ -81,7 +85,9 @@ def cross_region_codings(observations: DataFrame, directory: DataFrame) -> DataF
 
 def directory_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reporting hospitals that the directory lacks, whose observations the mart silently loses."""
-    return find_unlisted(load(spark, data_dir, "er_realtime"), load(spark, data_dir, "er_hospitals"))
+    return find_unlisted(
+        load(spark, data_dir, "er_realtime"), load(spark, data_dir, "er_hospitals")
+    )
 
 
 def silent_er_operators(spark: SparkSession, data_dir: str) -> DataFrame:

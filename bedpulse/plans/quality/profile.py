@@ -29,8 +29,13 @@ def profile_columns(observations: DataFrame) -> DataFrame:
     columns = [name for group in _COLUMN_GROUPS for name in group]
     combinations = (
         observations.withColumn("created_date", F.to_date("created_at"))
-        .groupingSets([["created_date", *group] for group in _COLUMN_GROUPS], "created_date", *columns)
-        .agg(F.count("*").alias("n"), F.expr(f"array({', '.join(map(cell, columns))})").alias("cells"))
+        .groupingSets(
+            [["created_date", *group] for group in _COLUMN_GROUPS], "created_date", *columns
+        )
+        .agg(
+            F.count("*").alias("n"),
+            F.expr(f"array({', '.join(map(cell, columns))})").alias("cells"),
+        )
     )
     return (
         combinations.select("created_date", "n", F.inline("cells"))

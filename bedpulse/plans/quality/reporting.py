@@ -32,15 +32,23 @@ def find_gaps(observations: DataFrame) -> DataFrame:
     pause = F.col("next.first_at") - F.col("gap_start")
     ordering = Ordering(("hpid",), "first_at", timedelta(days=7))
     gaps = compare_with_next(stretches, ordering, ["first_at"], pause > interval(STALE_AFTER)).select(
-        "hpid", "gap_start", F.col("next.first_at").alias("gap_end"), seconds(pause).alias("gap_seconds")
+        "hpid", "gap_start", F.col("next.first_at").alias("gap_end"), seconds(pause).alias(
+            "gap_seconds"
+        )
     )
 
     load_times = observations.select("created_at").distinct().withColumn("load_no", F.lit(1))
-    loads = materialize(running(load_times, Ordering((), "created_at", HOUR), "load_no", F.sum), "loads")
+    loads = materialize(
+        running(load_times, Ordering((), "created_at", HOUR), "load_no", F.sum), "loads"
+    )
     gaps = lookup_join(gaps, loads.renamed("gap_start", "load_before"), ["gap_start"])
     gaps = lookup_join(gaps, loads.renamed("gap_end", "load_after"), ["gap_end"])
     return gaps.selectExpr(
-        "hpid", "gap_start", "gap_end", "gap_seconds", "load_after - load_before - 1 AS loads_missed"
+        "hpid",
+        "gap_start",
+        "gap_end",
+        "gap_seconds",
+        "load_after - load_before - 1 AS loads_missed",
     )
 
 
@@ -51,7 +59,9 @@ def find_frozen(observations: DataFrame) -> DataFrame:
     runs = collapse_runs(
         series, HOSPITAL_TIMELINE, BED_COUNTS, {"readings": F.sum}, long_enough, STALE_AFTER
     )
-    return runs.selectExpr("hpid", "first_at AS started_at", "last_at AS ended_at", "readings", *BED_COUNTS)
+    return runs.selectExpr(
+        "hpid", "first_at AS started_at", "last_at AS ended_at", "readings", *BED_COUNTS
+    )
 
 
 def find_outliers(observations: DataFrame) -> DataFrame:
@@ -66,7 +76,9 @@ def find_outliers(observations: DataFrame) -> DataFrame:
         counted.groupBy("hpid", "hvec")
         .count()
         .withColumn("median_hvec", F.expr("percentile(hvec, 0.5, count)").over(hospital))
-        .withColumn("deviation", F.expr("percentile(abs(hvec - median_hvec), 0.5, count)").over(hospital))
+        .withColumn(
+            "deviation", F.expr("percentile(abs(hvec - median_hvec), 0.5, count)").over(hospital)
+        )
         .selectExpr("hpid", "hvec", "median_hvec", "greatest(deviation, 1) AS spread")
         .withColumn("score", F.expr("(hvec - median_hvec) / spread"))
         .where(F.abs("score") > OUTLIER_SCORE)

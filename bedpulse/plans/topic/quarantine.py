@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bedpulse.functions.limits import fits_limits
+from bedpulse.functions.text import or_empty
 from bedpulse.operators.parsing import spread
 from bedpulse.schemas import BED_TOPIC, OBSERVATION_LIMITS
 from bedpulse.scratch import scratch_folder
@@ -11,25 +13,26 @@ from bedpulse.sinks.tables import Table
 from bedpulse.sources.events import REPORTED_SCHEMA, decode_events
 from bedpulse.sources.tables import load
 
-# The faults of a decoded record. The first that applies is its reason.
-FAULTS = {
-    "not_json": "NOT readable",
-    "no_id": "coalesce(hpid, '') = ''",
-    "bad_count": "NOT counts_fit",
-    "bad_time": "event_time IS NULL",
-    "too_long": " OR ".join(f"length({name}) > {limit}" for name, limit in OBSERVATION_LIMITS.items()),
-}
-
 _VALIDATED = f"""
     {BED_TOPIC}, {REPORTED_SCHEMA}, event_time timestamp_ntz, region string,
     reason string, quarantined boolean
 """
 
 
+def faults() -> dict[str, Column]:
+    """What can be wrong with a decoded record, gravest first."""
+    return {
+        "not_json": ~F.col("readable"),
+        "no_id": or_empty("hpid") == "",
+        "bad_count": ~F.col("counts_fit"),
+        "bad_time": F.isnull("event_time"),
+        "too_long": ~fits_limits(OBSERVATION_LIMITS),
+    }
+
+
 def rejection_reason() -> Column:
-    """Why a decoded record is rejected; null if it is accepted."""
-    cases = " ".join(f"WHEN {fault} THEN '{reason}'" for reason, fault in FAULTS.items())
-    return F.expr(f"CASE {cases} END")
+    """The gravest fault of a decoded record; null if it is accepted."""
+    return F.coalesce(*[F.when(applies, reason) for reason, applies in faults().items()])
 
 
 def _validated_table(spark: SparkSession, location: str) -> Table:
@@ -47,7 +50,7 @@ def validate_records(records: DataFrame, target: str, label: str = "") -> Report
         .withColumn("reason", rejection_reason())
         .withColumns({"quarantined": rejected, "payload": F.when(rejected, F.col("payload"))})
     )
-    per_reason = {reason: F.count_if(F.col("reason") == reason) for reason in FAULTS}
+    per_reason = {reason: F.count_if(F.col("reason") == reason) for reason in faults()}
     return _validated_table(records.sparkSession, target).append(validated, label, **per_reason)
 
 

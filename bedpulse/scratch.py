@@ -14,7 +14,10 @@ from bedpulse.sinks.parquet import write_parquet
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder below the shared `spark.checkpoint.dir` that lasts as long as the application."""
+    """A new folder below the shared `spark.checkpoint.dir`, kept until the application ends.
+
+    Only a session on a single machine may leave that setting out; it gets a temporary folder.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -27,7 +30,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @dataclass(frozen=True)
 class Counted:
-    """Rows whose exact number is known."""
+    """Rows whose exact number is known, so that a join can tell whether to broadcast them."""
 
     rows: DataFrame
     size: int

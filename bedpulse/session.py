@@ -20,9 +20,13 @@ TUNING = {
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a tuned session. `settings` and the cluster's own configuration take precedence."""
+    """Start a session for an unattended job.
+
+    `settings` override everything here, and the cluster's own configuration overrides `TUNING`.
+    """
     spark = (
         SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
         # Recording a Python call site for every column expression makes plans slow to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
@@ -36,4 +40,10 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether all tasks see the same local disk."""
     return spark.sparkContext.master.startswith("local")
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks see the same memory, which those of a `local-cluster` do not."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

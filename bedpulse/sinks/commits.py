@@ -1,13 +1,14 @@
 """All-or-nothing writes on plain folders.
 
-Every write goes to a new numbered subfolder and counts only once a marker file is in it:
+Every write goes to a new subfolder and counts only once a marker file is in it:
 
-    commit=0000000001.full.nightly.5f2c9a1e/_COMMITTED
-    commit=0000000002.part.run-17.0b7d44c3/_COMMITTED
+    commit=0000000001.0000000000.run-16.5f2c9a1e/_COMMITTED     the first append
+    commit=0000000001.0000000001.nightly.91d07be2/_COMMITTED    a rewrite of everything up to it
+    commit=0000000002.0000000000.run-17.0b7d44c3/_COMMITTED     the second append
 
-A `full` commit supersedes everything before it and a `part` commit adds to it. Nothing is renamed,
-overwritten or removed, so this works on object stores, and running readers are never disturbed.
-One job at a time may write to a location.
+A rewrite sorts directly behind the last commit that its job saw, so whatever is appended while it
+runs stays current. A location can therefore have one appending and one rewriting job at a time.
+Nothing is overwritten or removed, so running readers are never disturbed.
 """
 
 import re
@@ -26,10 +27,12 @@ _MARKER = "_COMMITTED"
 _LABEL = re.compile(r"[A-Za-z0-9_-]*")
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class Commit:
+    """Append `number` or, if `rewrite` is not 0, a rewrite of everything up to that append."""
+
     number: int
-    full: bool
+    rewrite: int
     label: str
     path: str
 
@@ -44,17 +47,22 @@ class CommitFolder:
         self._commits = [self._parse(marker.split("/")[0]) for marker in markers]
 
     def _parse(self, name: str) -> Commit:
-        number, kind, label, _attempt = name.removeprefix(f"{COMMIT_COLUMN}=").split(".")
-        return Commit(int(number), kind == "full", label, self._folder.path(name))
+        number, rewrite, label, _attempt = name.removeprefix(f"{COMMIT_COLUMN}=").split(".")
+        return Commit(int(number), int(rewrite), label, self._folder.path(name))
+
+    def _next_name(self, full: bool, label: str) -> str:
+        last = self._commits[-1] if self._commits else Commit(0, 0, "", "")
+        number, rewrite = (last.number, last.rewrite + 1) if full else (last.number + 1, 0)
+        return f"{COMMIT_COLUMN}={number:010d}.{rewrite:010d}.{label}.{uuid.uuid4().hex[:8]}"
 
     def in_use(self) -> bool:
         """Whether a commit was ever begun here, finished or not."""
         return bool(self._commits or self._folder.glob(f"{COMMIT_COLUMN}=*"))
 
     def current(self) -> list[Commit]:
-        """The newest full commit and everything added since, oldest first."""
-        fulls = [index for index, commit in enumerate(self._commits) if commit.full]
-        return self._commits[max(fulls, default=0) :]
+        """The newest rewrite and everything appended since, oldest first."""
+        rewrites = [index for index, commit in enumerate(self._commits) if commit.rewrite]
+        return self._commits[max(rewrites, default=0) :]
 
     def superseded(self) -> list[Commit]:
         """Commits that no new reader looks at, and that a retention policy may therefore expire."""
@@ -66,14 +74,15 @@ class CommitFolder:
 
     @contextmanager
     def committing(self, full: bool, label: str = "") -> Iterator[str]:
-        """Yield a new folder to write to, and commit it if the block ends without an error."""
+        """Yield a new folder to write to, and commit it if the block ends without an error.
+
+        A `full` commit is a rewrite, any other an append.
+        """
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label takes only letters, digits, '-' and '_': {label!r}")
         if not self.in_use() and self._folder.glob("[^_.]*"):
             raise FileExistsError(f"A commit would hide the plain files in {self.location}")
-        number = self._commits[-1].number + 1 if self._commits else 1
-        kind = "full" if full else "part"
-        name = f"{COMMIT_COLUMN}={number:010d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
+        name = self._next_name(full, label)
         yield self._folder.path(name)
         self._folder.touch(f"{name}/{_MARKER}")
         self._commits.append(self._parse(name))

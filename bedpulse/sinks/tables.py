@@ -21,7 +21,7 @@ WITHDRAWN = "withdrawn"
 
 
 class Table:
-    """A table whose content is all rows of its current commits."""
+    """A table whose content is all rows of its current commits, as of when it was opened."""
 
     def __init__(
         self, spark: SparkSession, location: str, schema: str, partition_by: Sequence[str] = ()
@@ -47,7 +47,7 @@ class Table:
         return self._write(rows, False, label, figures)
 
     def replace(self, rows: DataFrame, label: str = "", **figures: Column) -> Report:
-        """Make `rows`, which may be computed from this table, its whole content."""
+        """Put `rows` in the place of what `read` gives; they may be computed from that."""
         return self._write(rows, True, label, figures)
 
     def _write(self, rows: DataFrame, full: bool, label: str, figures: dict[str, Column]) -> Report:
@@ -86,9 +86,6 @@ class KeyedTable:
             rows = latest_rows(rows, self._key, [COMMIT_COLUMN])
         return rows.where(~F.col(WITHDRAWN)).drop(WITHDRAWN, COMMIT_COLUMN)
 
-    def is_new(self) -> bool:
-        return not self._versions.commits.current()
-
     def upsert(self, changes: DataFrame, label: str = "") -> Report:
         """Store `changes`, one row per key. A true `withdrawn` column removes the row's key."""
         if WITHDRAWN not in changes.columns:
@@ -96,6 +93,8 @@ class KeyedTable:
         if len(self._versions.commits.current()) < self._fold_after:
             return self._versions.append(changes, label)
         stored = self.read().withColumns({WITHDRAWN: F.lit(False), "changed": F.lit(False)})
-        versions = stored.unionByName(changes.withColumn("changed", F.lit(True)).select(stored.columns))
+        versions = stored.unionByName(
+            changes.withColumn("changed", F.lit(True)).select(stored.columns)
+        )
         folded = latest_rows(versions, self._key, ["changed"]).where(~F.col(WITHDRAWN))
         return self._versions.replace(folded, label)

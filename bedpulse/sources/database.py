@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from bedpulse.session import runs_on_one_machine
+from bedpulse.session import runs_in_one_process
 
 TRIAL_URL_SETTING = "spark.bedpulse.trialDatabase.url"
 
@@ -59,7 +59,7 @@ def trial_database(spark: SparkSession) -> Database:
     """
     if url := spark.conf.get(TRIAL_URL_SETTING, None):
         return Database(url)
-    if not runs_on_one_machine(spark):
+    if not runs_in_one_process(spark):
         raise RuntimeError(f"Set {TRIAL_URL_SETTING} to a database that all executors can reach")
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")

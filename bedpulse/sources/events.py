@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bedpulse.functions.clock import parse_iso_time, utc_to_korea
 from bedpulse.functions.regions import phone_region
-from bedpulse.functions.text import non_empty
+from bedpulse.functions.text import bytes_from_first, non_empty
 from bedpulse.operators.parsing import evaluated_once
 from bedpulse.schemas import BED_COUNTS, EQUIPMENT_FLAGS
 
@@ -38,17 +38,17 @@ def encode_event() -> Column:
 
 
 def _is_one_object(text: Column, fits_schema: Column) -> Column:
-    """Whether `text` is one JSON object and nothing more.
+    """Whether `text` is one UTF-8 JSON object and nothing more.
 
     The parser stops at the end of the first value, and it flags a mistyped field just as it does
     broken syntax. Nearly all payloads fit the schema and end at their only closing brace. The
     others are parsed once more, as the head of an array whose tail has to be reached.
     """
-    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    plainly_sound = fits_schema & (bytes_from_first(text, "}") == 1)
     wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
     values = F.from_json(wrapped, "array<struct<unread: string>>", _STRICT_JSON)
     object_then_null = F.transform(values, lambda value: value.isNotNull()) == F.lit([True, False])
-    return F.coalesce((fits_schema & ends_at_first_brace) | object_then_null, F.lit(False))
+    return F.coalesce(F.is_valid_utf8(text) & (plainly_sound | object_then_null), F.lit(False))
 
 
 def parse_events(records: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def parse_events(records: DataFrame) -> DataFrame:
     `readable` is false, and every field null, unless the payload is one UTF-8 JSON object. A count
     that is not a 32-bit JSON integer is null on its own and makes `counts_fit` false.
     """
-    text = F.try_validate_utf8(F.col("payload").cast("string"))
+    text = F.col("payload").cast("string")
     parsed = F.from_json(text, f"{EVENT_SCHEMA}, _unfit string", _STRICT_JSON)
     fits_schema = F.isnotnull("parsed") & F.isnull("parsed._unfit")
     return (

@@ -1,15 +1,14 @@
-"""Landed API answers: the verdict on their envelope and the items in their XML.
-
-Spark's XML parser does the reading. It is more forgiving than the API's format in two ways, and
-both are made up for here: it ignores the case of tags, and whatever follows the root element.
-"""
+"""Landed API answers: the verdict on their envelope and the items in their XML."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bedpulse.functions.clock import instant_to_utc
 from bedpulse.functions.numbers import lenient_int
+from bedpulse.functions.text import or_empty
+from bedpulse.functions.xml import ends_with_root, hide_miscased_tags, label_other_tags
 from bedpulse.operators.parsing import evaluated_once, spread
 
 GOOD = "good"
@@ -17,32 +16,42 @@ GOOD = "good"
 # The result codes with which the API reports success.
 SUCCESS_CODES = ("00", "0000")
 
-ENVELOPE_TAGS = ("response", "header", "resultCode", "body", "items", "item", "totalCount")
+ROOT_TAG = "response"
+ENVELOPE_TAGS = (ROOT_TAG, "header", "resultCode", "body", "items", "item", "totalCount")
 
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "broken"}
 
-_CDATA = r"!\[CDATA\[.*?\]\]>"
-_FILLER = r"(?>\s+|<!--.*?-->|<\?.*?\?>)*+"
-_PROLOG = rf"\A\uFEFF?{_FILLER}(?><!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>{_FILLER})?"
-_ROOT_TAG = r"""<([^\s/>]++)(?>[^"'/>]+|"[^"]*"|'[^']*')*+"""
-_OTHER_CONTENT = rf"(?>[^<]+|<(?![!?]|/?\1[\s>])|<{_CDATA}|<!--.*?-->|<\?.*?\?>)*+"
-# The root ends at the first closing tag of its name or, if the name is nested, at the last.
-_ONE_ROOT = rf"(?s){_PROLOG}{_ROOT_TAG}(?:/>|>{_OTHER_CONTENT}(?:<\1.*)?</\1\s*>){_FILLER}\z"
 
+def read_answer_files(spark: SparkSession, location: str, collector_id: int) -> DataFrame:
+    """Files that each hold the body of one answer, as a collector's landed answers.
+
+    An answer is identified by its file's path and was fetched when the file was last written.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
+    return files.select(
+        F.xxhash64("path").alias("response_id"),
+        F.lit(collector_id).cast("bigint").alias("collector_id"),
+        instant_to_utc(F.col("modificationTime")).alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.col("content").cast("string").alias("body"),
+    )
 
-def _hide_miscased_tags(body: Column, tags: Sequence[str]) -> Column:
-    """Double the names that match one of `tags` in all but case, which makes them unknown tags."""
-    names = "|".join(tags)
-    miscased = rf"(?!(?:{names})[\s/>])((?i:{names}))(?=[\s/>])"
-    renamed = F.regexp_replace(body, rf"(?s)<(?:({_CDATA})|(/?+){miscased})", "<$1$2$3$3")
-    return F.when(body.rlike(f"<(?!/){miscased}"), renamed).otherwise(body)
 
+def parse_responses(responses: DataFrame, tags: Sequence[str] = ("hpid",)) -> DataFrame:
+    """Add `outcome`, `result_code`, `total_count` and `items` to landed answers, batch or stream.
 
-def _label_all_tags(body: Column) -> Column:
-    """Turn each `<name>` outside the envelope into `<name:child tag="name">`."""
-    name = rf"(?!(?:{'|'.join(ENVELOPE_TAGS)})[\s/>])([\p{{L}}_][\p{{L}}\p{{N}}_.-]*+)(?<!--)(?=[\s/>])"
-    opened = F.regexp_replace(body, f"<{name}", '<$1:child tag="$1"')
-    return F.regexp_replace(opened, f"</{name}", "</$1:child")
+    Each item holds, for each of `tags`, the texts of all its children with that tag; see
+    `item_text`. An answer that is not good has no items. No body makes this fail.
+    """
+    body = hide_miscased_tags(F.col("body"), [*tags, *ENVELOPE_TAGS])
+    return _read_documents(responses, body, ", ".join(f"{tag}: array<string>" for tag in tags))
+
+
+def parse_responses_with_any_tags(responses: DataFrame) -> DataFrame:
+    """Like `parse_responses`, but each item lists every `child` with its `_tag` and `_VALUE`."""
+    body = label_other_tags(F.col("body"), ENVELOPE_TAGS)
+    item = "child: array<struct<_tag: string, _VALUE: array<string>>>"
+    return _read_documents(responses, body, item, ignoreNamespace="true")
 
 
 def _read_documents(responses: DataFrame, body: Column, item: str, **options: str) -> DataFrame:
@@ -58,7 +67,7 @@ def _read_documents(responses: DataFrame, body: Column, item: str, **options: st
         F.when(F.isnull("http_status"), "no_response")
         .when(F.col("http_status") >= 400, "http_error")
         .when(F.isnull("body") | F.isnotnull("document.broken"), "malformed")
-        .when(~F.col("body").rlike(_ONE_ROOT), "malformed")
+        .when(~ends_with_root(F.col("body"), ROOT_TAG), "malformed")
         .when(code.isNull() | (code == ""), "no_code")
         .when(code.isin(*SUCCESS_CODES), GOOD)
         .otherwise("api_error")
@@ -77,23 +86,8 @@ def _read_documents(responses: DataFrame, body: Column, item: str, **options: st
     )
 
 
-def parse_responses(responses: DataFrame, tags: Sequence[str] = ("hpid",)) -> DataFrame:
-    """Add `outcome`, `result_code`, `total_count` and `items` to landed answers, batch or stream.
-
-    Each item holds, for each of `tags`, the texts of all its children with that tag; see
-    `item_text`. An answer that is not good has no items. No body makes this fail.
-    """
-    body = _hide_miscased_tags(F.col("body"), [*tags, *ENVELOPE_TAGS])
-    return _read_documents(responses, body, ", ".join(f"{tag}: array<string>" for tag in tags))
-
-
-def parse_responses_with_any_tags(responses: DataFrame) -> DataFrame:
-    """Like `parse_responses`, but each item lists every `child` with its `_tag` and `_VALUE`."""
-    item = "child: array<struct<_tag: string, _VALUE: array<string>>>"
-    return _read_documents(responses, _label_all_tags(F.col("body")), item, ignoreNamespace="true")
-
-
 def is_good() -> Column:
+    """Whether a parsed answer arrived, is well-formed and reports success."""
     return F.col("outcome") == GOOD
 
 
@@ -112,9 +106,10 @@ def numbered_items(parsed: DataFrame) -> DataFrame:
 
 def item_text(tag: str) -> Column:
     """The untrimmed text of the `item`'s first child with this tag; '' if it has none."""
-    return F.expr(f"coalesce(get(item.{tag}, 0), '')")
+    return or_empty(F.get(f"item.{tag}", 0))
 
 
 def hospitals_listed() -> Column:
     """How many different non-empty `hpid` an answer's items hold."""
-    return F.expr("size(array_except(transform(items, item -> get(item.hpid, 0)), array('', NULL)))")
+    ids = F.transform("items", lambda item: F.get(item.hpid, 0))
+    return F.size(F.array_except(ids, F.lit(["", None])))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bedpulse.functions.clock import instant_to_utc
+from bedpulse.operators.numbering import position_in_task
 from bedpulse.schemas import BED_TOPIC
 from bedpulse.sinks.parquet import Report
 from bedpulse.sinks.tables import Table
@@ -67,17 +68,28 @@ class FolderTopic:
     location: str
 
     def _table(self, spark: SparkSession) -> Table:
-        return Table(spark, self.location, "source_id bigint, logged_at timestamp_ntz, payload binary")
+        return Table(spark, self.location, f"{BED_TOPIC}, source_id bigint")
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        """The records of every file that lands. As on a broker, a failed publisher may resend."""
         return stream_table(spark, self.location, BED_TOPIC)
 
     def publish(self, records: DataFrame, label: str = "") -> Report:
-        """Add all records or none, and none if `label` was published before."""
-        stamped = records.withColumn("logged_at", instant_to_utc(F.current_timestamp()))
-        return self._table(records.sparkSession).append(stamped, label)
+        """Add all records or none, and none if `label` was published before.
+
+        Every task of every publication fills a topic partition of its own, from offset 0.
+        """
+        table = self._table(records.sparkSession)
+        publications = max((commit.number for commit in table.commits.current()), default=0)
+        logged = {
+            "topic_partition": F.spark_partition_id() + (publications << 32),
+            "topic_offset": position_in_task(),
+            "logged_at": instant_to_utc(F.current_timestamp()),
+        }
+        return table.append(records.withColumns(logged), label)
 
     def published(self, spark: SparkSession) -> DataFrame:
+        """The records of the finished publications."""
         return self._table(spark).read()
 
 

@@ -39,7 +39,9 @@ def alert_table(spark: SparkSession, location: str) -> KeyedTable:
 def _alert(count: str, previous: str) -> Column:
     """'raised', 'cleared' or null. A hospital starts out as not full."""
     was_full = F.coalesce(F.col(previous) <= 0, F.lit(False))
-    return F.when((F.col(count) <= 0) & ~was_full, "raised").when((F.col(count) > 0) & was_full, "cleared")
+    return F.when((F.col(count) <= 0) & ~was_full, "raised").when(
+        (F.col(count) > 0) & was_full, "cleared"
+    )
 
 
 def revise_readings(arrived: DataFrame, overtaken: DataFrame, newest: DataFrame) -> DataFrame:
@@ -75,7 +77,9 @@ class AlertWriter:
 
     def __init__(self, spark: SparkSession, location: str):
         self.alerts = alert_table(spark, location)
-        self.readings = KeyedTable(spark, f"{location}/readings", f"{_READING}, previous_hvec int", _KEY)
+        self.readings = KeyedTable(
+            spark, f"{location}/readings", f"{_READING}, previous_hvec int", _KEY
+        )
         self.newest = KeyedTable(spark, f"{location}/newest", _READING, ["hpid"])
 
     def __call__(self, events: DataFrame, label: str) -> None:

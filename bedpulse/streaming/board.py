@@ -35,7 +35,9 @@ def start_live_board(records: DataFrame, target: str, schedule: Schedule) -> Str
     shown = ["hpid", "hpname", "hvec", "hvctayn", "hvventiayn", "notice_msg", "region"]
     current = latest_rows(usable_events(records).select(*shown, *order), ["hpid"], order)
     board = board_table(records.sparkSession, target)
-    return start_stateful_stream(current.withColumn("band", band()), board.upsert, schedule, "update")
+    return start_stateful_stream(
+        current.withColumn("band", band()), board.upsert, schedule, "update"
+    )
 
 
 def start_region_load(records: DataFrame, target: str, schedule: Schedule) -> StreamingQuery:
@@ -65,5 +67,7 @@ def stream_live_board(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_region_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A moving one-hour view of each phone region's load, advancing with every five-minute poll."""
     target, schedule = scratch_run(spark, "region-load")
-    start_region_load(load_stream(spark, data_dir, "bed_topic"), target, schedule).awaitTermination()
+    start_region_load(
+        load_stream(spark, data_dir, "bed_topic"), target, schedule
+    ).awaitTermination()
     return region_load_table(spark, target).read()

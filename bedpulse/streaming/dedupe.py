@@ -43,5 +43,7 @@ def start_event_dedupe(records: DataFrame, target: str, schedule: Schedule) -> S
 def stream_event_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's events without the copies from the publisher's retries, which inflate counts."""
     target, schedule = scratch_run(spark, "dedupe")
-    start_event_dedupe(load_stream(spark, data_dir, "bed_topic"), target, schedule).awaitTermination()
+    start_event_dedupe(
+        load_stream(spark, data_dir, "bed_topic"), target, schedule
+    ).awaitTermination()
     return distinct_event_table(spark, target).read()

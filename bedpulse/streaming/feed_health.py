@@ -53,7 +53,9 @@ def start_feed_health(responses: DataFrame, target: str, schedule: Schedule) ->
             (earliest,) = arrived.agg(F.min("poll_hour")).first()
             if earliest is not None:
                 recent = health.read().where(F.col("poll_hour") >= clock_literal(earliest))
-                health.upsert(_add_up(recent.join(arrived, _KEY, "left_semi").union(arrived)), label)
+                health.upsert(
+                    _add_up(recent.join(arrived, _KEY, "left_semi").union(arrived)), label
+                )
 
     return start_stream(first_arrivals(polls), write, schedule, "update")
 
@@ -61,5 +63,7 @@ def start_feed_health(responses: DataFrame, target: str, schedule: Schedule) ->
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per collector and hour, the landed bed polls that failed, were empty or were productive."""
     target, schedule = scratch_run(spark, "feed-health")
-    start_feed_health(load_stream(spark, data_dir, "bed_responses"), target, schedule).awaitTermination()
+    start_feed_health(
+        load_stream(spark, data_dir, "bed_responses"), target, schedule
+    ).awaitTermination()
     return feed_health_table(spark, target).read()

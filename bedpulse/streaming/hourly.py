@@ -60,10 +60,16 @@ def start_hourly_status(
     def write(batch: DataFrame, label: str) -> None:
         listed = read_table(batch.sparkSession, directory, ER_HOSPITALS)
         arrived = region_hours(hospital_hours(batch, "event_time"), listed)
-        tallies = arrived.union(mart.read().select(arrived.columns)).groupBy(*MART_KEY).agg(*merged_tally())
+        tallies = (
+            arrived.union(mart.read().select(arrived.columns))
+            .groupBy(*MART_KEY)
+            .agg(*merged_tally())
+        )
         mart.replace(tallies.select("*", *mart_figures()), label)
 
-    return start_stream(usable_events(records).select("hpid", "event_time", "hvec"), write, schedule)
+    return start_stream(
+        usable_events(records).select("hpid", "event_time", "hvec"), write, schedule
+    )
 
 
 def start_closed_hours(
@@ -105,7 +111,10 @@ def start_closed_hours(
 def stream_hourly_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly regional mart as the stream leaves it, by poll time and with all late events."""
     target, schedule = scratch_run(spark, "live-mart")
-    records, directory = load_stream(spark, data_dir, "bed_topic"), table_location(data_dir, "er_hospitals")
+    records, directory = (
+        load_stream(spark, data_dir, "bed_topic"),
+        table_location(data_dir, "er_hospitals"),
+    )
     start_hourly_status(records, directory, target, schedule).awaitTermination()
     return decimals_as_doubles(live_mart(spark, target).read().select(*MART_KEY, *FIGURES))
 
@@ -113,6 +122,9 @@ def stream_hourly_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours that the stream has closed and appended to the mart; the newest are still open."""
     target, schedule = scratch_run(spark, "closed-hours")
-    records, directory = load_stream(spark, data_dir, "bed_topic"), table_location(data_dir, "er_hospitals")
+    records, directory = (
+        load_stream(spark, data_dir, "bed_topic"),
+        table_location(data_dir, "er_hospitals"),
+    )
     start_closed_hours(records, directory, target, schedule).awaitTermination()
     return decimals_as_doubles(mart_table(spark, target).read().select(*MART_KEY, *FIGURES))

@@ -43,7 +43,9 @@ def _short_sessions(events: DataFrame) -> DataFrame:
 
 def merge_sessions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The changes that new pieces make to stored sessions: grown, new and `withdrawn` ones."""
-    reach = arrived.groupBy("hpid").agg((F.min("first_event") - interval(STALE_AFTER)).alias("reach"))
+    reach = arrived.groupBy("hpid").agg(
+        (F.min("first_event") - interval(STALE_AFTER)).alias("reach")
+    )
     in_reach = stored.join(reach, "hpid").where("last_event >= reach").drop("reach")
     pieces = in_reach.withColumn("stored", F.lit(True)).unionByName(
         arrived.withColumn("stored", F.lit(False))
@@ -62,7 +64,9 @@ def merge_sessions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
             F.max("last_event").alias("last_event"),
             F.sum("event_count").alias("event_count"),
             F.sum("without_count").alias("without_count"),
-            F.expr("collect_set(first_event) FILTER (WHERE stored OR first_event = start)").alias("keys"),
+            F.expr(
+                "collect_set(first_event) FILTER (WHERE stored OR first_event = start)"
+            ).alias("keys"),
             F.bool_and("stored").alias("unchanged"),
         )
     )
@@ -83,7 +87,9 @@ def start_reporting_sessions(records: DataFrame, target: str, schedule: Schedule
         with cached(_short_sessions(batch)) as arrived:
             sessions.upsert(merge_sessions(sessions.read(), arrived), label)
 
-    return start_stream(usable_events(records).select("hpid", "event_time", "hvec"), write, schedule)
+    return start_stream(
+        usable_events(records).select("hpid", "event_time", "hvec"), write, schedule
+    )
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

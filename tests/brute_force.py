@@ -100,7 +100,9 @@ def _judged(row: dict) -> dict:
 def answers(data_dir: str, feed: str) -> list[dict]:
     """A feed's distinct answers, oldest first."""
     distinct = {row["response_id"]: row for row in read_rows(data_dir, f"{feed}_responses")}
-    return sorted(map(_judged, distinct.values()), key=lambda a: (a["fetched_at"], a["response_id"]))
+    return sorted(
+        map(_judged, distinct.values()), key=lambda a: (a["fetched_at"], a["response_id"])
+    )
 
 
 def hospitals_in(answer: dict) -> int:
@@ -110,7 +112,9 @@ def hospitals_in(answer: dict) -> int:
 def response_gate(data_dir):
     for feed in KNOWN_TAGS:
         for answer in answers(data_dir, feed):
-            shown = pick(answer, "response_id", "collector_id", "fetched_at", "outcome", "result_code")
+            shown = pick(
+                answer, "response_id", "collector_id", "fetched_at", "outcome", "result_code"
+            )
             yield {"feed": feed, **shown}
 
 
@@ -163,7 +167,9 @@ def bed_feed_items(data_dir):
 
 
 def notice_feed_load(data_dir):
-    last = {(a["collector_id"], a["refreshed_at"], a["hpid"]): a for a in answers(data_dir, "message")}
+    last = {
+        (a["collector_id"], a["refreshed_at"], a["hpid"]): a for a in answers(data_dir, "message")
+    }
     for answer in last.values():
         notices = (item["symBlkMsg"] for item in answer["items"] if "symBlkMsg" in item)
         yield {
@@ -175,7 +181,11 @@ def notice_feed_load(data_dir):
 
 @cache
 def snapshot_at(data_dir: str, collector: int, time: datetime) -> list[dict]:
-    earlier = [n for n in notice_feed_load(data_dir) if n["collector_id"] == collector and n["refreshed_at"] <= time]
+    earlier = [
+        n
+        for n in notice_feed_load(data_dir)
+        if n["collector_id"] == collector and n["refreshed_at"] <= time
+    ]
     newest = max((notice["refreshed_at"] for notice in earlier), default=None)
     return [notice for notice in earlier if notice["refreshed_at"] == newest]
 
@@ -186,7 +196,9 @@ def bed_feed_publish(data_dir):
         if item["disposition"] == "kept":
             yield {
                 **pick(item, "response_id", "hpid", "hpname", *COUNTS, *FLAGS, "duty_tel"),
-                "notice_msg": "".join(n["notice_msg"] for n in snapshot if n["hpid"] == item["hpid"]),
+                "notice_msg": "".join(
+                    n["notice_msg"] for n in snapshot if n["hpid"] == item["hpid"]
+                ),
                 "data_type": "er_realtime",
                 "created_at": item["fetched_at"].isoformat(),
             }
@@ -225,7 +237,9 @@ def notice_refresh_schedule(data_dir):
 
 
 def stream_feed_health(data_dir):
-    by_hour = grouped(answers(data_dir, "bed"), lambda a: (a["collector_id"], floor_hour(a["fetched_at"])))
+    by_hour = grouped(
+        answers(data_dir, "bed"), lambda a: (a["collector_id"], floor_hour(a["fetched_at"]))
+    )
     for (collector, hour), polls in by_hour.items():
         yield {
             "collector_id": collector,
@@ -253,7 +267,9 @@ def _directory_items(data_dir):
 
 
 def _entry(cells: dict) -> dict:
-    return {name: value for name, (_, value, _) in cells.items()} | {"region": cells["duty_addr"][0][:2]}
+    return {name: value for name, (_, value, _) in cells.items()} | {
+        "region": cells["duty_addr"][0][:2]
+    }
 
 
 def _accepted_entries(data_dir):
@@ -264,7 +280,10 @@ def _accepted_entries(data_dir):
 
 def _stored_entries(data_dir):
     for row in read_rows(data_dir, "er_hospitals"):
-        yield {name: float(value) if isinstance(value, Decimal) else value for name, value in row.items()}
+        yield {
+            name: float(value) if isinstance(value, Decimal) else value
+            for name, value in row.items()
+        }
 
 
 def directory_feed_items(data_dir):
@@ -280,15 +299,21 @@ def directory_limit_check(data_dir):
 
 
 def directory_daily_upsert(data_dir):
-    return {e["hpid"]: e for e in [*_stored_entries(data_dir), *_accepted_entries(data_dir)]}.values()
+    return {
+        e["hpid"]: e for e in [*_stored_entries(data_dir), *_accepted_entries(data_dir)]
+    }.values()
 
 
 def directory_history(data_dir):
     fetched = {(entry["hpid"], entry["updated_at"]): entry for entry in _accepted_entries(data_dir)}
-    for states in grouped([*_stored_entries(data_dir), *fetched.values()], lambda e: e["hpid"]).values():
+    for states in grouped(
+        [*_stored_entries(data_dir), *fetched.values()], lambda e: e["hpid"]
+    ).values():
         versions = []
         for before, state in zip([states[0], *states], states):
-            changed = sorted(name for name in state if name != "updated_at" and state[name] != before[name])
+            changed = sorted(
+                name for name in state if name != "updated_at" and state[name] != before[name]
+            )
             if versions and not changed:
                 continue
             if versions:
@@ -307,8 +332,12 @@ def directory_history(data_dir):
 
 def feeds_to_hourly_status(data_dir):
     regions = {entry["hpid"]: entry["region"] for entry in directory_daily_upsert(data_dir)}
-    listed = [i for i in bed_feed_items(data_dir) if i["disposition"] == "kept" and i["hpid"] in regions]
-    by_hour = grouped(listed, lambda item: (floor_hour(item["fetched_at"] + KOREA), regions[item["hpid"]]))
+    listed = [
+        i for i in bed_feed_items(data_dir) if i["disposition"] == "kept" and i["hpid"] in regions
+    ]
+    by_hour = grouped(
+        listed, lambda item: (floor_hour(item["fetched_at"] + KOREA), regions[item["hpid"]])
+    )
     for (hour, region), items in by_hour.items():
         counts = [item["hvec"] for item in items if item["hvec"] is not None]
         full = sum(count <= 0 for count in counts)

@@ -50,9 +50,16 @@ def xml_item(**texts: object) -> str:
     return "".join(f"<{tag}>{escape(str(text))}</{tag}>" for tag, text in texts.items())
 
 
-def record(offset: int, hpid: str, minute: float, hvec: int | None, logged: float | None = None) -> dict:
+def record(
+    offset: int, hpid: str, minute: float, hvec: int | None, logged: float | None = None
+) -> dict:
     """A sound topic record that was polled `minute` minutes after the start."""
-    event = {"hpid": hpid, "hvec": hvec, "duty_tel": "02", "created_at": minutes(minute).isoformat()}
+    event = {
+        "hpid": hpid,
+        "hvec": hvec,
+        "duty_tel": "02",
+        "created_at": minutes(minute).isoformat(),
+    }
     return {
         "topic_partition": 0,
         "topic_offset": offset,
@@ -75,7 +82,9 @@ def _counts(rng: random.Random, n: int, stickiness: float) -> list[int | None]:
     for _ in range(n):
         if rng.random() > stickiness:
             count = rng.choice([-3, -1, 0, 0, 1, 2, 5, 9, 10, 11, 12])
-        counts.append(count if rng.random() < 0.98 else rng.choice([None, None, 400, INT_MAX, -INT_MAX - 1]))
+        counts.append(
+            count if rng.random() < 0.98 else rng.choice([None, None, 400, INT_MAX, -INT_MAX - 1])
+        )
     return counts
 
 
@@ -118,17 +127,41 @@ def _observations(rng: random.Random) -> list[dict]:
 def _hospitals(rng: random.Random) -> list[dict]:
     def position() -> tuple:
         spread = rng.choice([0, 3, 400_000, 1_500_000, 14_000_000])
-        near = [Decimal(units + rng.randint(-spread, spread)) / 10**7 for units in (375 * 10**6, 127 * 10**7)]
+        near = [
+            Decimal(units + rng.randint(-spread, spread)) / 10**7
+            for units in (375 * 10**6, 127 * 10**7)
+        ]
         odd = [(None, None), (0, 0), (127, 37), (33, 124), (39, 132)]
         return near if rng.random() < 0.85 else rng.choice(odd)
 
-    addresses = ["서울특별시 중구 1", "서울특별시  중구", "서울특별시 종로구", "부산 중구", "경기도 수원시", "경기 수원시", "서울", "", None]
+    addresses = [
+        "서울특별시 중구 1",
+        "서울특별시  중구",
+        "서울특별시 종로구",
+        "부산 중구",
+        "경기도 수원시",
+        "경기 수원시",
+        "서울",
+        "",
+        None,
+    ]
     return [
         {
             "hpid": hpid,
-            "hpname": rng.choice([f"Clinic {rng.randrange(6)}", f"CLINIC\u3000{rng.randrange(6)}", "Ä", "ä", " ", None]),
+            "hpname": rng.choice(
+                [
+                    f"Clinic {rng.randrange(6)}",
+                    f"CLINIC\u3000{rng.randrange(6)}",
+                    "Ä",
+                    "ä",
+                    " ",
+                    None,
+                ]
+            ),
             "duty_addr": (address := rng.choice(addresses)),
-            "duty_tel": rng.choice([f"02-{rng.randrange(45)}", f"(02) {rng.randrange(45)}", "없음", "٣", None]),
+            "duty_tel": rng.choice(
+                [f"02-{rng.randrange(45)}", f"(02) {rng.randrange(45)}", "없음", "٣", None]
+            ),
             "duty_eryn": rng.choice(["1"] * 12 + ["2", " 1", None]),
             **dict(zip(("wgs84_lat", "wgs84_lon"), position())),
             **{f"mk_{name}": rng.choice(FLAGS) for name in ("stroke", "cardiac", "trauma")},
@@ -169,7 +202,9 @@ def _runs(rng: random.Random) -> list[dict]:
     ]
 
 
-def _payload(rng: random.Random, hpid: str | None, time: datetime, count: int | None) -> bytes | None:
+def _payload(
+    rng: random.Random, hpid: str | None, time: datetime, count: int | None
+) -> bytes | None:
     event = {
         "hpid": hpid,
         "hpname": rng.choice(["한 병원", "{a} b"]),
@@ -181,9 +216,19 @@ def _payload(rng: random.Random, hpid: str | None, time: datetime, count: int |
         "created_at": time.isoformat(),
     }
     faults = [
-        *[{name: value} for name in ("hvec", "hvgc") for value in ("7", "", 3.0, True, 2**31, [1], {"a": 1})],
-        *[{"created_at": text} for text in ("2026-02-30T01:00:00", "2026-03-07 21:00:00", "2026-03-07T24:00:00")],
-        *[{"created_at": f"2026-03-07T21:00:{end}"} for end in ("00Z", "00.1234567", "00.5", "60", "00\n")],
+        *[
+            {name: value}
+            for name in ("hvec", "hvgc")
+            for value in ("7", "", 3.0, True, 2**31, [1], {"a": 1})
+        ],
+        *[
+            {"created_at": text}
+            for text in ("2026-02-30T01:00:00", "2026-03-07 21:00:00", "2026-03-07T24:00:00")
+        ],
+        *[
+            {"created_at": f"2026-03-07T21:00:{end}"}
+            for end in ("00Z", "00.1234567", "00.5", "60", "00\n")
+        ],
         {"created_at": None},
         {"created_at": "1969-12-31T14:59:59.5"},
         {"hpid": 42},
@@ -208,7 +253,9 @@ def _payload(rng: random.Random, hpid: str | None, time: datetime, count: int |
 def _topic(rng: random.Random) -> list[dict]:
     sent = [
         (time, _payload(rng, hpid, time, count))
-        for hpid, n in [(BUSY, 60)] * 5 + [(hpid, 60) for hpid in LISTED[1:9]] + [(each, 8) for each in ODD_IDS]
+        for hpid, n in [(BUSY, 60)] * 5 + [(hpid, 60) for hpid in LISTED[1:9]] + [
+            (each, 8) for each in ODD_IDS
+        ]
         for time, count in zip(_times(rng, n), _counts(rng, n, 0.4))
     ]
     sent += rng.sample(sent, 60)
@@ -217,9 +264,16 @@ def _topic(rng: random.Random) -> list[dict]:
     for time, payload in sent:
         partition = rng.choice([0, *offsets])
         offsets[partition] += rng.choice([1] * 30 + [2, 4096, 10_000])
-        lag = timedelta(seconds=rng.choice([-20, 0, 300, 300.000001, 7000, rng.random(), rng.random()]))
+        lag = timedelta(
+            seconds=rng.choice([-20, 0, 300, 300.000001, 7000, rng.random(), rng.random()])
+        )
         records.append(
-            {"topic_partition": partition, "topic_offset": offsets[partition], "logged_at": time + lag, "payload": payload}
+            {
+                "topic_partition": partition,
+                "topic_offset": offsets[partition],
+                "logged_at": time + lag,
+                "payload": payload,
+            }
         )
     return records
 
@@ -248,9 +302,29 @@ def _item(rng: random.Random, choices: dict[str, list]) -> str:
 def _answer(rng: random.Random, items: list[str]) -> dict:
     good = xml_answer(*items, total=rng.choice([len(items), 9, " +12\n", -INT_MAX, "x", "", None]))
     bodies = [
-        *(None, "", " ", "busy", good[:-1], good[:-11], good[:90], f" {good}", f"{good}x", f"{good}<a/>"),
-        *(f"{good}\n<!-- end -->\n", f"\ufeff{good}", good + good[38:], good.replace("OK", "A & B")),
-        *("<html><body><p>down</p></body></html>", "<!DOCTYPE html><html a='>'/>", "<p><p/><p></p></p>"),
+        *(
+            None,
+            "",
+            " ",
+            "busy",
+            good[:-1],
+            good[:-11],
+            good[:90],
+            f" {good}",
+            f"{good}x",
+            f"{good}<a/>",
+        ),
+        *(
+            f"{good}\n<!-- end -->\n",
+            f"\ufeff{good}",
+            good + good[38:],
+            good.replace("OK", "A & B"),
+        ),
+        *(
+            "<html><body><p>down</p></body></html>",
+            "<!DOCTYPE html><html a='>'/>",
+            "<p><p/><p></p></p>",
+        ),
         *(good.replace("resultCode", "resultcode"), good.replace("<item>", "\n  <item>")),
         *[xml_answer(*items, code=code) for code in ("0000", "0", "000", " 00", "", " ", "22")],
     ]
@@ -264,7 +338,23 @@ def _landed(rng: random.Random, answers: list[dict]) -> list[dict]:
     return rows + rng.sample(rows, 15) + rows[:1] * 20
 
 
-_NUMBER_TEXTS = ["3", "-2", "0", " 12 ", "+5", "007", "\u30004\n", "3.5", "1,200", "1_0", "٣", "", "-", str(INT_MAX), str(2**31)]
+_NUMBER_TEXTS = [
+    "3",
+    "-2",
+    "0",
+    " 12 ",
+    "+5",
+    "007",
+    "\u30004\n",
+    "3.5",
+    "1,200",
+    "1_0",
+    "٣",
+    "",
+    "-",
+    str(INT_MAX),
+    str(2**31),
+]
 
 
 def _bed_responses(rng: random.Random) -> list[dict]:
@@ -307,7 +397,17 @@ def _message_responses(rng: random.Random) -> list[dict]:
 
 
 def _directory_responses(rng: random.Random) -> list[dict]:
-    degrees = ["37.5", " 37.12345675 ", "-0.00000005", "3.75e1", ".5", "5.", "1e3", "999.99999995", "999.99999994"]
+    degrees = [
+        "37.5",
+        " 37.12345675 ",
+        "-0.00000005",
+        "3.75e1",
+        ".5",
+        "5.",
+        "1e3",
+        "999.99999995",
+        "999.99999994",
+    ]
     degrees += ["nan", "Infinity", "37,5", "1d", "0x1p3", "", "0e99", "1e-999999999", "1e999999999"]
     choices = {
         "hpid": [*LISTED[:5], " A01\xa0", "new", "", "x" * 20, "x" * 21],
@@ -326,7 +426,10 @@ def _directory_responses(rng: random.Random) -> list[dict]:
         return [steady, *[_item(rng, choices) for _ in range(rng.randrange(7))]]
 
     fetches = [
-        {"collector_id": n, "fetched_at": minutes(rng.randrange(4) * 1440 + rng.randrange(6) / 2000)}
+        {
+            "collector_id": n,
+            "fetched_at": minutes(rng.randrange(4) * 1440 + rng.randrange(6) / 2000),
+        }
         | _answer(rng, items())
         for n in range(90)
     ]

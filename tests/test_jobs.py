@@ -63,14 +63,18 @@ def test_published_events_are_plain_json_and_counted_per_poll(spark, run, tmp_pa
     assert run("publish-beds", **options) == {"polls": 0, "events": 0}
 
     records = FolderTopic(str(tmp_path / "topic")).published(spark).collect()
-    assert_same_rows([{"response_id": r.source_id, **json.loads(r.payload)} for r in records], expected)
+    assert_same_rows(
+        [{"response_id": r.source_id, **json.loads(r.payload)} for r in records], expected
+    )
     assert any("한 병원".encode() in record.payload for record in records)
     assert dict(read_table(spark, str(tmp_path / "polls"), POLL_LOG).collect()) == per_poll
 
 
 def test_notice_load_reports_hospitals_per_refresh(spark, run, tmp_path, odd_dir):
     run("load-notices", messages="@message_responses", target=tmp_path)
-    expected = Counter((n["collector_id"], n["refreshed_at"]) for n in brute_force.notice_feed_load(odd_dir))
+    expected = Counter(
+        (n["collector_id"], n["refreshed_at"]) for n in brute_force.notice_feed_load(odd_dir)
+    )
     refreshes = released(spark, tmp_path, "refreshes").collect()
     assert {(r.collector_id, r.refreshed_at): r.snapshot_hospitals for r in refreshes} == expected
 
@@ -78,12 +82,18 @@ def test_notice_load_reports_hospitals_per_refresh(spark, run, tmp_path, odd_dir
 def test_failed_answers_are_quarantined_with_their_bodies(spark, run, tmp_path, odd_dir):
     report = run("gate-responses", feed="bed", source="@bed_responses", target=tmp_path)
     columns = ("response_id", "outcome", "body")
-    failed = [brute_force.pick(a, *columns) for a in brute_force.answers(odd_dir, "bed") if not a["good"]]
+    failed = [
+        brute_force.pick(a, *columns) for a in brute_force.answers(odd_dir, "bed") if not a["good"]
+    ]
     assert report["quarantined"] == len(failed)
-    assert_same_rows(verdict_table(spark, str(tmp_path)).read().where("quarantined").select(*columns), failed)
+    assert_same_rows(
+        verdict_table(spark, str(tmp_path)).read().where("quarantined").select(*columns), failed
+    )
 
 
-def test_directory_upsert_in_place_is_repeatable_and_sets_faults_aside(spark, run, tmp_path, odd_dir):
+def test_directory_upsert_in_place_is_repeatable_and_sets_faults_aside(
+    spark, run, tmp_path, odd_dir
+):
     target = tmp_path / "directory"
     run("import-table", name="er_hospitals", source="@er_hospitals", target=target)
     options = {"source": "@directory_responses", "target": target, "set_aside": tmp_path / "aside"}
@@ -125,16 +135,23 @@ def test_replay_resumes_after_a_crash_at_every_stage(spark, run, tmp_path, odd_d
             crash_after_commits(patch, 1)
             run("replay-feeds", **options)
     assert run("replay-feeds", **options)["mart"] == {}
-    assert_same_rows(stored_mart(spark, tmp_path / "mart"), brute_force.feeds_to_hourly_status(odd_dir))
+    assert_same_rows(
+        stored_mart(spark, tmp_path / "mart"), brute_force.feeds_to_hourly_status(odd_dir)
+    )
     stored = observation_table(spark, str(tmp_path / "observations")).read().collect()
     assert len({row.id for row in stored}) == len(stored)
     published = brute_force.bed_feed_publish(odd_dir)
-    assert Counter(row.notice_msg for row in stored) == Counter(event["notice_msg"] for event in published)
+    assert Counter(row.notice_msg for row in stored) == Counter(
+        event["notice_msg"] for event in published
+    )
 
 
 def test_accepted_and_rejected_records_together_are_the_input(spark, run, tmp_path, odd_dir):
     report = run("validate-events", source="@bed_topic", target=tmp_path)
-    records = {(r["topic_partition"], r["topic_offset"]): r["payload"] for r in read_rows(odd_dir, "bed_topic")}
+    records = {
+        (r["topic_partition"], r["topic_offset"]): r["payload"]
+        for r in read_rows(odd_dir, "bed_topic")
+    }
     reasons = Counter(row["reason"] for row in stated_result("bed_event_quarantine", odd_dir))
     assert report == {"rows": len(records), **reasons}
 
@@ -142,7 +159,9 @@ def test_accepted_and_rejected_records_together_are_the_input(spark, run, tmp_pa
     accepted = accepted_events(spark, str(tmp_path)).collect()
     assert all(row.payload == records[row.topic_partition, row.topic_offset] for row in rejected)
     assert all(row.hpid and row.event_time for row in accepted)
-    assert sorted((row.topic_partition, row.topic_offset) for row in rejected + accepted) == sorted(records)
+    assert sorted(
+        (row.topic_partition, row.topic_offset) for row in rejected + accepted
+    ) == sorted(records)
 
 
 @pytest.mark.parametrize("mode, copies", [("replace", 1), ("insert-missing", 1), ("append", 2)])
@@ -150,7 +169,14 @@ def test_running_an_interval_twice(spark, run, tmp_path, odd_dir, caplog, mode,
     caplog.set_level(logging.INFO, "bedpulse")
     interval = {"start": "2026-03-07T16:59:59", "end": "2026-03-08T03:30+09:00"}
     for _ in range(2):
-        run("load-hours", **interval, observations="@er_realtime", directory="@er_hospitals", target=tmp_path, mode=mode)
+        run(
+            "load-hours",
+            **interval,
+            observations="@er_realtime",
+            directory="@er_hospitals",
+            target=tmp_path,
+            mode=mode,
+        )
     assert "covers 2026-03-08 01:00:00 to 2026-03-08 03:00:00" in caplog.text
     whole = stated_result("hourly_status_backfill", odd_dir)
     expected = [row for row in whole if minutes(300) <= row["stat_hour"] < minutes(420)]
@@ -159,15 +185,23 @@ def test_running_an_interval_twice(spark, run, tmp_path, odd_dir, caplog, mode,
 
 def test_a_second_pass_inserts_nothing(run, tmp_path, odd_dir):
     run("import-table", name="er_hourly_status", source="@er_hourly_status", target=tmp_path)
-    options = {"source": "@hourly_runs", "observations": "@er_realtime", "directory": "@er_hospitals"}
-    first, second = (run("load-runs", **options, target=tmp_path, mode="insert-missing") for _ in range(2))
+    options = {
+        "source": "@hourly_runs",
+        "observations": "@er_realtime",
+        "directory": "@er_hospitals",
+    }
+    first, second = (
+        run("load-runs", **options, target=tmp_path, mode="insert-missing") for _ in range(2)
+    )
     assert first["inserted"] == len(stated_result("hourly_status_insert_missing", odd_dir))
     assert second == {"inserted": 0, "skipped": first["inserted"] + first["skipped"]}
 
 
 def test_a_second_backfill_leaves_the_same_mart(spark, run, tmp_path, odd_dir):
     for _ in range(2):
-        run("backfill-mart", observations="@er_realtime", directory="@er_hospitals", target=tmp_path)
+        run(
+            "backfill-mart", observations="@er_realtime", directory="@er_hospitals", target=tmp_path
+        )
     assert_same_rows(stored_mart(spark, tmp_path), stated_result("hourly_status_backfill", odd_dir))
     assert [len(paths) for paths in run("list-commits", location=tmp_path).values()] == [1, 1]
 
@@ -175,10 +209,15 @@ def test_a_second_backfill_leaves_the_same_mart(spark, run, tmp_path, odd_dir):
 def test_repairing_a_repaired_mart_removes_nothing(run, tmp_path, odd_dir):
     first = run("repair-mart", source="@er_hourly_status", target=tmp_path)
     assert first["rows"] + first["removed"] == len(read_rows(odd_dir, "er_hourly_status"))
-    assert run("repair-mart", source=tmp_path, target=tmp_path) == {"rows": first["rows"], "removed": 0}
+    assert run("repair-mart", source=tmp_path, target=tmp_path) == {
+        "rows": first["rows"],
+        "removed": 0,
+    }
 
 
-def test_compaction_accounts_for_every_row_and_lets_one_date_be_read_alone(spark, run, tmp_path, odd_dir):
+def test_compaction_accounts_for_every_row_and_lets_one_date_be_read_alone(
+    spark, run, tmp_path, odd_dir
+):
     places = {"target": tmp_path / "kept", "set_aside": tmp_path / "aside"}
     rows = read_rows(odd_dir, "er_realtime")
     kept_ids = {row["id"] for row in stated_result("realtime_compaction", odd_dir)}
@@ -207,7 +246,9 @@ def test_exported_events_lose_nothing(spark, request, tables):
     for exported in as_dicts(realtime_event_export(spark, data_dir)):
         row = stored.pop(exported["id"])
         event = {**row, "created_at": (row["created_at"] - timedelta(hours=9)).isoformat()}
-        assert list(json.loads(exported["payload"]).items()) == [(name, event[name]) for name in EVENT_FIELDS]
+        assert list(json.loads(exported["payload"]).items()) == [
+            (name, event[name]) for name in EVENT_FIELDS
+        ]
         assert "\n" not in exported["payload"] and (row["hpname"] or "") in exported["payload"]
         decoded = [exported[name] for name in ("hpid", "hvec", "notice_msg", "event_time")]
         assert decoded == [row[name] for name in ("hpid", "hvec", "notice_msg", "created_at")]
@@ -215,7 +256,9 @@ def test_exported_events_lose_nothing(spark, request, tables):
 
 
 def test_a_dashboard_refresh_publishes_all_panels(spark, run, tmp_path, odd_dir):
-    report = run("refresh-dashboard", observations="@er_realtime", directory="@er_hospitals", target=tmp_path)
+    report = run(
+        "refresh-dashboard", observations="@er_realtime", directory="@er_hospitals", target=tmp_path
+    )
     assert report.pop("headline") == 1 and len(report) == 5
     for name in report:
         assert_same_rows(released(spark, tmp_path, name), stated_result(name, odd_dir))
@@ -234,4 +277,7 @@ def test_a_table_survives_a_trip_through_a_database(spark, run, tmp_path, odd_di
     url = trial_database(spark).url
     run("export-table", name=name, source=f"@{name}", url=url)
     run("import-table", name=name, source=url, target=tmp_path)
-    assert_same_rows(read_table(spark, str(tmp_path), TABLES[name]).drop("created_date"), read_rows(odd_dir, name))
+    assert_same_rows(
+        read_table(spark, str(tmp_path), TABLES[name]).drop("created_date"),
+        read_rows(odd_dir, name),
+    )

@@ -9,7 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from bedpulse.functions.clock import clock_literal
-from bedpulse.models.hour_ahead import BedForecast, SaturationWarning, predict_next_hour, train_and_test
+from bedpulse.models.hour_ahead import (
+    BedForecast,
+    SaturationWarning,
+    predict_next_hour,
+    train_and_test,
+)
 from bedpulse.models.profiles import cluster_hospitals
 from bedpulse.sinks.releases import current_release
 from bedpulse.sources.tables import load
@@ -22,8 +27,14 @@ HOUR = timedelta(hours=1)
 
 def split_cases(data_dir: str) -> tuple[dict, dict]:
     """The training and the test cases, each as {(hpid, target hour): (previous, actual)}."""
-    rows = sorted(read_rows(data_dir, "er_realtime"), key=lambda row: (row["created_at"], row["id"]))
-    values = {(r["hpid"], floor_hour(r["created_at"])): r["hvec"] for r in rows if r["hpid"] and r["hvec"] is not None}
+    rows = sorted(
+        read_rows(data_dir, "er_realtime"), key=lambda row: (row["created_at"], row["id"])
+    )
+    values = {
+        (r["hpid"], floor_hour(r["created_at"])): r["hvec"]
+        for r in rows
+        if r["hpid"] and r["hvec"] is not None
+    }
     training, test = {}, {}
     for (hpid, hour), actual in values.items():
         if (hpid, hour - HOUR) in values:
@@ -35,7 +46,9 @@ def split_cases(data_dir: str) -> tuple[dict, dict]:
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 def test_bed_forecast(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
-    predictions, report = train_and_test(BedForecast, load(spark, data_dir, "er_realtime"), str(tmp_path))
+    predictions, report = train_and_test(
+        BedForecast, load(spark, data_dir, "er_realtime"), str(tmp_path)
+    )
     rows, (_, test) = predictions.collect(), split_cases(data_dir)
     assert {(r.hpid, r.target_hour): (r.previous_hvec, r.actual_hvec) for r in rows} == test
     assert all(math.isfinite(row.forecast) for row in rows)
@@ -50,7 +63,9 @@ def test_bed_forecast(spark, request, tmp_path, tables):
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 def test_saturation_warning(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
-    predictions, report = train_and_test(SaturationWarning, load(spark, data_dir, "er_realtime"), str(tmp_path))
+    predictions, report = train_and_test(
+        SaturationWarning, load(spark, data_dir, "er_realtime"), str(tmp_path)
+    )
     rows, (training, test) = predictions.collect(), split_cases(data_dir)
     truth = {case: (previous, actual <= 0) for case, (previous, actual) in test.items()}
     assert {(r.hpid, r.target_hour): (r.previous_hvec, r.saturated) for r in rows} == truth
@@ -65,19 +80,27 @@ def test_saturation_warning(spark, request, tmp_path, tables):
         assert error < 0.65 * constant and error < 0.9 * no_change
 
 
-@pytest.mark.parametrize("kind, truth", [(BedForecast, "actual_hvec"), (SaturationWarning, "saturated")])
-def test_a_saved_model_needs_only_the_past_to_repeat_its_predictions(spark, tmp_path, sample_dir, kind, truth):
+@pytest.mark.parametrize(
+    "kind, truth", [(BedForecast, "actual_hvec"), (SaturationWarning, "saturated")]
+)
+def test_a_saved_model_needs_only_the_past_to_repeat_its_predictions(
+    spark, tmp_path, sample_dir, kind, truth
+):
     observations = load(spark, sample_dir, "er_realtime")
     first_test_hour = clock_literal(min(hour for _, hour in split_cases(sample_dir)[1]))
     past = F.col("created_at") < first_test_hour
     train_and_test(kind, observations, str(tmp_path / "real"))
-    from_the_past = predict_next_hour(kind.load(spark, str(tmp_path / "real")), observations.where(past))
+    from_the_past = predict_next_hour(
+        kind.load(spark, str(tmp_path / "real")), observations.where(past)
+    )
 
     other_future = observations.withColumn("hvec", F.when(past, F.col("hvec")).otherwise(-7))
     predictions, _ = train_and_test(kind, other_future, str(tmp_path / "other"))
     expected = predictions.where(F.col("target_hour") == first_test_hour).drop(truth)
     assert expected.count() > 10
-    assert_same_rows(from_the_past.join(expected, "hpid", "left_semi").drop(truth), as_dicts(expected))
+    assert_same_rows(
+        from_the_past.join(expected, "hpid", "left_semi").drop(truth), as_dicts(expected)
+    )
 
 
 @pytest.mark.parametrize("kind", [BedForecast, SaturationWarning])
@@ -89,11 +112,15 @@ def test_a_hospital_without_history_gets_a_prediction(spark, tmp_path, kind):
 
 
 def brute_force_profiles(data_dir: str) -> dict[str, np.ndarray]:
-    counted = [row for row in read_rows(data_dir, "er_realtime") if row["hpid"] and row["hvec"] is not None]
+    counted = [
+        row for row in read_rows(data_dir, "er_realtime") if row["hpid"] and row["hvec"] is not None
+    ]
     profiles = {}
     for hpid, rows in grouped(counted, lambda row: row["hpid"]).items():
         hours = grouped(rows, lambda row: row["created_at"].hour)
-        medians = np.array([statistics.median(row["hvec"] for row in hours[hour]) for hour in sorted(hours)])
+        medians = np.array(
+            [statistics.median(row["hvec"] for row in hours[hour]) for hour in sorted(hours)]
+        )
         if len(medians) == 24 and medians.min() < medians.max():
             profiles[hpid] = (medians - medians.mean()) / np.linalg.norm(medians - medians.mean())
     return profiles
@@ -102,7 +129,9 @@ def brute_force_profiles(data_dir: str) -> dict[str, np.ndarray]:
 @pytest.fixture
 def twins_dir(tmp_path):
     """Two hospitals of different size with the same shape of day, and one that never changes."""
-    counts = [(hpid, hour, factor * (hour % 5)) for factor, hpid in enumerate("ABC") for hour in range(24)]
+    counts = [
+        (hpid, hour, factor * (hour % 5)) for factor, hpid in enumerate("ABC") for hour in range(24)
+    ]
     rows = [
         {"id": n, "hpid": hpid, "created_at": minutes(60 * hour), "hvec": count}
         for n, (hpid, hour, count) in enumerate(counts)
@@ -115,7 +144,10 @@ def test_profile_clusters(spark, request, tmp_path, tables):
     data_dir, target = request.getfixturevalue(tables), str(tmp_path / "clusters")
     cluster_hospitals(load(spark, data_dir, "er_realtime"), target)
     hospitals, clusters = (
-        spark.read.parquet(f"{current_release(spark, target)}/{name}").collect() for name in ("hospitals", "clusters")
+        spark.read.parquet(f"{current_release(spark, target)}/{name}").collect() for name in (
+            "hospitals",
+            "clusters",
+        )
     )
     profiles = brute_force_profiles(data_dir)
     assert sorted(row.hpid for row in hospitals) == sorted(profiles)
@@ -127,10 +159,14 @@ def test_profile_clusters(spark, request, tmp_path, tables):
         assert cluster.size == len(members)
         assert means[cluster.cluster_no] == pytest.approx(np.mean(members, axis=0))
     for row in hospitals:
-        distances = {number: np.linalg.norm(profiles[row.hpid] - mean) for number, mean in means.items()}
+        distances = {
+            number: np.linalg.norm(profiles[row.hpid] - mean) for number, mean in means.items()
+        }
         assert row.tightest_hour == profiles[row.hpid].argmin()
         assert row.distance == pytest.approx(distances[row.cluster_no], abs=1e-9)
         assert row.distance <= min(distances.values()) + 0.05
     if tables == "sample_dir":
         everyone = np.array(list(profiles.values()))
-        assert sum(row.distance**2 for row in hospitals) < 0.6 * ((everyone - everyone.mean(axis=0)) ** 2).sum()
+        assert sum(row.distance**2 for row in hospitals) < 0.6 * (
+            (everyone - everyone.mean(axis=0)) ** 2
+        ).sum()

@@ -3,7 +3,6 @@
 import pytest
 
 from bedpulse.catalog import QUERIES
-from bedpulse.statements import statement_names
 from tests.brute_force import WORKED_OUT
 from tests.support import assert_same_rows, stated_result
 

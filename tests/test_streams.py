@@ -55,7 +55,9 @@ class Rig:
         """Land the batches, start the job from its checkpoint and let it catch up."""
         self.land(*batches)
         stream = stream_table(self.spark, str(self.landing), TABLES[self.table], files_per_batch=1)
-        self.start(stream, target=self.target, schedule=self.schedule, **self.arguments).awaitTermination()
+        self.start(
+            stream, target=self.target, schedule=self.schedule, **self.arguments
+        ).awaitTermination()
 
 
 def rig_for(spark, folder, name, data_dir):
@@ -91,14 +93,18 @@ def test_batch_cuts_and_crashes_change_nothing(spark, tmp_path, odd_dir, name):
     rig.land(rows[1::4])
     tables_written = 3 if name == "stream_saturation_alerts" else 1
     for allowed in [0] + [1] * tables_written:
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="crashed"
+        ):
             crash_after_commits(patch, allowed)
             rig.run()
     rig.run(rows[2::4], [], rows[3::4])
     assert_final_result(rig, name, odd_dir)
 
 
-def test_alerts_in_time_order_when_nothing_can_be_broadcast(spark, nothing_is_small, tmp_path, odd_dir):
+def test_alerts_in_time_order_when_nothing_can_be_broadcast(
+    spark, nothing_is_small, tmp_path, odd_dir
+):
     rig = rig_for(spark, tmp_path, "stream_saturation_alerts", odd_dir)
     rows = sorted(read_rows(odd_dir, "bed_topic"), key=lambda row: row["logged_at"])
     rig.run(rows[:300], rows[300:600], rows[600:])
@@ -135,7 +141,14 @@ def test_an_hour_is_closed_once_and_then_ignores_late_events(spark, tmp_path):
     rig = Rig(spark, tmp_path, hourly.start_closed_hours, directory=directory)
 
     def closed():
-        return sorted(map(tuple, mart_table(spark, rig.target).read().select("stat_hour", "total_hospitals").collect()))
+        return sorted(
+            map(
+                tuple,
+                mart_table(spark, rig.target).read().select(
+                    "stat_hour", "total_hospitals"
+                ).collect(),
+            )
+        )
 
     rig.run([record(1, "A", 10, 1), record(2, "A", 100, 1), record(3, "A", 999_999, 1, logged=100)])
     assert closed() == []
@@ -187,11 +200,15 @@ def test_a_running_stream_picks_up_what_lands(spark, tmp_path):
 
 
 def test_a_database_batch_that_was_cut_short_is_completed_not_doubled(spark, tmp_path):
-    source = write_rows(tmp_path / "topic.parquet", "bed_topic", [record(n, "A", n, 1) for n in range(6)])
+    source = write_rows(
+        tmp_path / "topic.parquet", "bed_topic", [record(n, "A", n, 1) for n in range(6)]
+    )
     batch, database = to_observations(read_table(spark, source, BED_TOPIC)), trial_database(spark)
     for delivered in (batch.where(F.col("topic_offset") < 2), batch, batch):
         database_load.database_writer(database, "loaded")(delivered, "stream-0")
-    assert sorted(row["topic_offset"] for row in as_dicts(database.read(spark, "loaded"))) == list(range(6))
+    assert sorted(
+        row["topic_offset"] for row in as_dicts(database.read(spark, "loaded"))
+    ) == list(range(6))
 
 
 def test_topic_locations():

@@ -15,7 +15,9 @@ def ids(rows) -> list[int]:
 
 def failing(spark):
     """Rows of which most are written before one fails."""
-    return spark.range(0, 100, numPartitions=4).where(F.assert_true(F.col("id") < 99, "broken").isNull())
+    return spark.range(0, 100, numPartitions=4).where(
+        F.assert_true(F.col("id") < 99, "broken").isNull()
+    )
 
 
 def test_appends_add_up_and_a_replacement_supersedes_them(spark, tmp_path):
@@ -60,7 +62,9 @@ def test_a_failed_write_leaves_the_table_as_it_was_and_can_be_retried(spark, tmp
 
 
 def test_files_of_a_job_that_stopped_before_its_commit_are_invisible(spark, tmp_path):
-    with pytest.raises(KeyboardInterrupt), CommitFolder(spark, str(tmp_path)).committing(True) as path:
+    with pytest.raises(KeyboardInterrupt), CommitFolder(spark, str(tmp_path)).committing(
+        True
+    ) as path:
         spark.range(2).write.parquet(path)
         raise KeyboardInterrupt
     assert ids(read_table(spark, str(tmp_path), "id bigint")) == []
@@ -93,7 +97,9 @@ def test_a_release_appears_as_a_whole_or_not_at_all(spark, tmp_path):
     location = str(tmp_path)
     with pytest.raises(FileNotFoundError):
         current_release(spark, location)
-    assert publish_release(spark, location, {"a": spark.range(1), "b": spark.range(2)}) == {"a": 1, "b": 2}
+    assert publish_release(
+        spark, location, {"a": spark.range(1), "b": spark.range(2)}
+    ) == {"a": 1, "b": 2}
     with pytest.raises(Exception, match="broken"):
         publish_release(spark, location, {"a": spark.range(5), "b": failing(spark)})
     assert ids(spark.read.parquet(f"{current_release(spark, location)}/a")) == [0]
