@@ -298,9 +298,9 @@ def repair_mart(spark: SparkSession, source: str, target: str) -> Report:
 @command
 def compact(spark: SparkSession, source: str, target: str, set_aside: str) -> Report:
     """Rewrite the observation table without copies and rows that name no hospital."""
-    return compaction.compact_observations(
-        read_table(spark, source, OBSERVATIONS), target, set_aside
-    )
+    table = observation_table(spark, target)
+    rows = table.read() if source == target else read_table(spark, source, OBSERVATIONS)
+    return compaction.compact_observations(rows, table, set_aside)
 
 
 @command

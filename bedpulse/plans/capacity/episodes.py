@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bedpulse.functions.beds import is_full
 from bedpulse.functions.clock import STALE_AFTER, interval
 from bedpulse.functions.text import non_empty
-from bedpulse.operators.ordered import collapse_runs
+from bedpulse.operators.runs import collapse_runs
 from bedpulse.plans.observations.table import HOSPITAL_TIMELINE, last_per_load, readings
 from bedpulse.sources.tables import load
 

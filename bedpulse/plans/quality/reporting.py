@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from bedpulse.functions.clock import HOUR, STALE_AFTER, interval, seconds, time_window
 from bedpulse.functions.text import non_empty
 from bedpulse.operators.joins import lookup_join
-from bedpulse.operators.ordered import Ordering, collapse_runs, compare_with_next, running
+from bedpulse.operators.ordered import Ordering, compare_with_next, running
+from bedpulse.operators.runs import collapse_runs
 from bedpulse.plans.observations.table import HOSPITAL_TIMELINE, readings
 from bedpulse.schemas import BED_COUNTS
 from bedpulse.scratch import materialize
