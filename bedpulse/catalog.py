@@ -7,16 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from bedpulse.models import hour_ahead, profiles
 from bedpulse.plans.capacity import bands, episodes, holding, resources
 from bedpulse.plans.dashboard import estimates, hospitals, hours, refresh, regions
-from bedpulse.plans.directory import districts, duplicates, history, items, upsert
-from bedpulse.plans.feeds import audit, beds, notices, replay
+from bedpulse.plans.directory import (
+    delistings,
+    districts,
+    duplicates,
+    history,
+    items,
+    locations,
+    upsert,
+)
+from bedpulse.plans.feeds import audit, beds, notices, outages, replay
 from bedpulse.plans.geo import live_map
-from bedpulse.plans.mart import rollup, runs, upkeep
-from bedpulse.plans.observations import compaction, export
-from bedpulse.plans.quality import coverage, profile, reporting
+from bedpulse.plans.mart import provinces, rollup, runs, upkeep
+from bedpulse.plans.observations import compaction, export, loads
+from bedpulse.plans.quality import coverage, identity, profile, reporting
 from bedpulse.plans.topic import delivery, quarantine
 from bedpulse.streaming import (
     alerts,
     board,
+    collection,
     database_load,
     dedupe,
     feed_health,
@@ -39,13 +48,16 @@ QUERIES: dict[str, Query] = {
         notices.notice_cache_age,
         notices.notice_feed_load,
         notices.notice_refresh_schedule,
+        outages.collector_outages,
         replay.feeds_to_hourly_status,
+        delistings.directory_delistings,
         districts.clean_directory,
         districts.district_er_counts,
         duplicates.directory_duplicate_groups,
         history.directory_history,
         items.directory_feed_items,
         items.directory_limit_check,
+        locations.directory_location_repair,
         upsert.directory_daily_upsert,
         delivery.delivery_lag,
         delivery.topic_offset_audit,
@@ -53,6 +65,7 @@ QUERIES: dict[str, Query] = {
         alerts.stream_saturation_alerts,
         board.stream_live_board,
         board.stream_sliding_region_load,
+        collection.stream_bed_feed_publish,
         database_load.live_broker_to_database,
         dedupe.stream_event_dedupe,
         feed_health.stream_feed_health,
@@ -63,6 +76,8 @@ QUERIES: dict[str, Query] = {
         sessions.stream_reporting_sessions,
         compaction.realtime_compaction,
         export.realtime_event_export,
+        loads.load_batch_audit,
+        provinces.hourly_status_by_province,
         rollup.hourly_status_backfill,
         rollup.hourly_status_nationwide,
         runs.hourly_run_coverage,
@@ -89,6 +104,8 @@ QUERIES: dict[str, Query] = {
         coverage.directory_misses,
         coverage.region_coding_crosscheck,
         coverage.silent_er_operators,
+        identity.hospital_id_spellings,
+        identity.hospital_identity_periods,
         profile.realtime_column_profile,
         reporting.bed_count_outliers,
         reporting.frozen_bed_counts,
@@ -101,6 +118,7 @@ QUERIES: dict[str, Query] = {
         holding.region_free_beds_timeline,
         resources.capability_availability,
         resources.equipment_availability,
+        resources.equipment_outages,
         live_map.map_grid_status,
         live_map.nearest_available_er,
         live_map.saturation_hotspots,

@@ -1,4 +1,4 @@
-"""The command line. Each function in `bedpulse.commands` is a command, its parameters the options."""
+"""The command line: each function in `bedpulse.commands`, with its parameters as options."""
 
 import argparse
 import inspect
@@ -8,8 +8,12 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import Literal, get_args, get_origin
 
+from pyspark.sql.streaming import StreamingQuery
+
+import bedpulse
 from bedpulse.commands import COMMANDS
 from bedpulse.session import build_session
+from bedpulse.streaming.runner import DEFAULT_INTERVAL, Schedule
 
 
 def utc_time(text: str) -> datetime:
@@ -32,21 +36,29 @@ def _option_settings(parameter: inspect.Parameter) -> dict:
     return {**settings, "default": parameter.default, "help": shown}
 
 
+def _add_options(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.annotation is Schedule:
+        parser.add_argument("--checkpoint", required=True, help="shared folder for the progress")
+        parser.add_argument("--interval", default=DEFAULT_INTERVAL, help="default: %(default)s")
+        parser.add_argument("--once", action="store_true", help="catch up, then stop")
+    else:
+        parser.add_argument(f"--{parameter.name.replace('_', '-')}", **_option_settings(parameter))
+
+
+def _take_schedule(options: dict) -> Schedule:
+    checkpoint, interval, once = (options.pop(name) for name in ("checkpoint", "interval", "once"))
+    return Schedule(checkpoint, None if once else interval)
+
+
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        "bedpulse", description="Emergency-room bed availability jobs."
-    )
+    parser = argparse.ArgumentParser("bedpulse", description=bedpulse.__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
-        description = inspect.getdoc(command)
-        options = subparsers.add_parser(
-            name, help=description.splitlines()[0], description=description
-        )
+        purpose = inspect.getdoc(command)
+        options = subparsers.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         _spark, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:
-            options.add_argument(
-                f"--{parameter.name.replace('_', '-')}", **_option_settings(parameter)
-            )
+            _add_options(options, parameter)
     return parser
 
 
@@ -54,8 +66,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and print its report as a line of JSON."""
     options = vars(build_parser().parse_args(arguments))
     name = options.pop("command")
+    if "checkpoint" in options:
+        options["schedule"] = _take_schedule(options)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("bedpulse").setLevel(logging.INFO)
-    report = COMMANDS[name](build_session(f"bedpulse {name}"), **options)
-    if report is not None:
-        print(json.dumps(report, ensure_ascii=False, default=str))
+
+    outcome = COMMANDS[name](build_session(f"bedpulse {name}"), **options)
+    if isinstance(outcome, StreamingQuery):
+        outcome.awaitTermination()
+    elif outcome is not None:
+        print(json.dumps(outcome, ensure_ascii=False, default=str))

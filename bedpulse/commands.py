@@ -1,7 +1,8 @@
 """The jobs as a scheduler starts them: with locations and plain values as arguments.
 
 A `topic` is `kafka://host:port/name` or a folder of records. A `label`, such as the scheduler's
-run id, makes a job safe to retry: whatever was committed under it is not written again.
+run id, makes a job safe to retry: whatever was committed under it is not written again. A command
+that takes a `schedule` is a stream, and runs until it is stopped or, if told so, has caught up.
 """
 
 import json
@@ -10,7 +11,8 @@ from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Literal
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from bedpulse.catalog import QUERIES
 from bedpulse.models import hour_ahead, profiles
@@ -33,12 +35,17 @@ from bedpulse.schemas import (
 )
 from bedpulse.sinks.commits import CommitFolder
 from bedpulse.sinks.parquet import Report, write_parquet
+from bedpulse.sinks.tables import Table
 from bedpulse.sources.database import Database
+from bedpulse.sources.responses import read_answer_files
 from bedpulse.sources.tables import read_table, stream_table
 from bedpulse.sources.topic import topic_at
-from bedpulse.streaming import alerts, board, database_load, dedupe, feed_health, hourly, sessions
+from bedpulse.streaming import alerts, board, dedupe, hourly, sessions
+from bedpulse.streaming.collection import start_collection
+from bedpulse.streaming.database_load import start_database_load
+from bedpulse.streaming.feed_health import start_feed_health
 from bedpulse.streaming.ingest import start_ingest
-from bedpulse.streaming.runner import DEFAULT_INTERVAL, Schedule
+from bedpulse.streaming.runner import Schedule
 
 COMMANDS: dict[str, Callable] = {}
 
@@ -61,28 +68,45 @@ STORED_TABLES = {
     "er_hourly_status": rollup.mart_table,
 }
 
+Feed = Literal[*audit.EXPECTED_TAGS]
+LiveView = Literal[*LIVE_VIEWS]
+MartLoad = Literal[*MART_LOADS]
+Model = Literal[*MODELS]
+QueryName = Literal[*QUERIES]
+StoredTable = Literal[*STORED_TABLES]
+
 
 def command(function: Callable) -> Callable:
     COMMANDS[function.__name__.replace("_", "-")] = function
     return function
 
 
-def _schedule(checkpoint: str, interval: str, once: bool) -> Schedule:
-    return Schedule(checkpoint, None if once else interval)
-
-
 def _database(url: str, options_file: str) -> Database:
     """Options come from a JSON file, which keeps passwords off the command line."""
     return Database(url, json.loads(Path(options_file).read_text()) if options_file else {})
 
 
+def _facts_and_directory(spark: SparkSession, observations: str, directory: str) -> list[DataFrame]:
+    facts = read_table(spark, observations, ER_REALTIME)
+    return [facts, read_table(spark, directory, ER_HOSPITALS)]
+
+
 @command
-def publish_beds(
-    spark: SparkSession, polls: str, messages: str, topic: str, poll_log: str, label: str = ""
+def land_answers(
+    spark: SparkSession, source: str, collector_id: int, target: str, label: str = ""
 ) -> Report:
-    """Publish landed bed polls, with their notices, as JSON events."""
-    answers = read_table(spark, polls, RESPONSES), read_table(spark, messages, MESSAGE_RESPONSES)
-    return beds.publish_bed_feed(*answers, topic_at(topic), poll_log, label)
+    """Add a folder of XML files, each one bed or directory answer, to a table of answers."""
+    answers = read_answer_files(spark, source, collector_id)
+    return Table(spark, target, RESPONSES).append(answers, label)
+
+
+@command
+def gate_responses(
+    spark: SparkSession, feed: Feed, source: str, target: str, label: str = ""
+) -> Report:
+    """Judge the envelopes of a feed's landed answers and quarantine the failed ones."""
+    answers = audit.all_answers({feed: read_table(spark, source, RESPONSES)})
+    return audit.gate_responses(answers, target, label)
 
 
 @command
@@ -92,30 +116,47 @@ def load_notices(spark: SparkSession, messages: str, target: str, label: str = "
 
 
 @command
-def gate_responses(
-    spark: SparkSession, feed: Literal[*audit.EXPECTED_TAGS], source: str, target: str, label: str = (
-        ""
-    )
+def publish_beds(
+    spark: SparkSession, polls: str, snapshots: str, topic: str, poll_log: str, label: str = ""
 ) -> Report:
-    """Judge the envelopes of a feed's landed answers and quarantine the failed ones."""
-    answers = audit.all_answers({feed: read_table(spark, source, RESPONSES)})
-    return audit.gate_responses(answers, target, label)
+    """Publish landed bed polls, with their stored notices, as JSON events."""
+    answers = read_table(spark, polls, RESPONSES)
+    stored = notices.snapshot_table(spark, snapshots).read()
+    return beds.publish_bed_feed(answers, stored, topic_at(topic), poll_log, label)
+
+
+@command
+def stream_beds(
+    spark: SparkSession, polls: str, snapshots: str, topic: str, poll_log: str, schedule: Schedule
+) -> StreamingQuery:
+    """Publish bed polls as they land."""
+    landing = stream_table(spark, polls, RESPONSES)
+    return start_collection(landing, snapshots, topic_at(topic), poll_log, schedule)
+
+
+@command
+def stream_feed_health(
+    spark: SparkSession, polls: str, target: str, schedule: Schedule
+) -> StreamingQuery:
+    """Count failed, empty and productive bed polls as they land."""
+    return start_feed_health(stream_table(spark, polls, RESPONSES), target, schedule)
 
 
 @command
 def upsert_directory(
-    spark: SparkSession, source: str, target: str, set_aside: str, label: str = "", strict: bool = (
-        False
-    )
+    spark: SparkSession,
+    source: str,
+    target: str,
+    set_aside: str,
+    label: str = "",
+    strict: bool = False,
 ) -> Report:
     """Apply landed directory answers to the directory at the target.
 
     With --strict, a failed fetch fails the job.
     """
-    responses, stored = (
-        read_table(spark, source, RESPONSES),
-        upsert.directory_table(spark, target).read(),
-    )
+    responses = read_table(spark, source, RESPONSES)
+    stored = upsert.directory_table(spark, target).read()
     return upsert.upsert_directory(responses, stored, target, set_aside, label, strict)
 
 
@@ -152,17 +193,9 @@ def validate_events(spark: SparkSession, source: str, target: str, label: str =
 
 
 @command
-def ingest(
-    spark: SparkSession,
-    topic: str,
-    target: str,
-    checkpoint: str,
-    interval: str = DEFAULT_INTERVAL,
-    once: bool = False,
-) -> None:
+def ingest(spark: SparkSession, topic: str, target: str, schedule: Schedule) -> StreamingQuery:
     """Stream the topic into the observation table."""
-    schedule = _schedule(checkpoint, interval, once)
-    start_ingest(topic_at(topic).stream(spark), target, schedule).awaitTermination()
+    return start_ingest(topic_at(topic).stream(spark), target, schedule)
 
 
 @command
@@ -170,31 +203,21 @@ def ingest_to_database(
     spark: SparkSession,
     topic: str,
     url: str,
-    checkpoint: str,
+    schedule: Schedule,
     table: str = "er_realtime",
     jdbc_options: str = "",
-    interval: str = DEFAULT_INTERVAL,
-    once: bool = False,
-) -> None:
+) -> StreamingQuery:
     """Stream the topic into a table of a relational database."""
-    records, database = topic_at(topic).stream(spark), _database(url, jdbc_options)
-    schedule = _schedule(checkpoint, interval, once)
-    database_load.start_database_load(records, database, table, schedule).awaitTermination()
+    records = topic_at(topic).stream(spark)
+    return start_database_load(records, _database(url, jdbc_options), table, schedule)
 
 
 @command
 def stream_view(
-    spark: SparkSession,
-    view: Literal[*LIVE_VIEWS],
-    topic: str,
-    target: str,
-    checkpoint: str,
-    interval: str = DEFAULT_INTERVAL,
-    once: bool = False,
-) -> None:
+    spark: SparkSession, view: LiveView, topic: str, target: str, schedule: Schedule
+) -> StreamingQuery:
     """Keep a live view of the topic current."""
-    schedule = _schedule(checkpoint, interval, once)
-    LIVE_VIEWS[view](topic_at(topic).stream(spark), target, schedule).awaitTermination()
+    return LIVE_VIEWS[view](topic_at(topic).stream(spark), target, schedule)
 
 
 @command
@@ -203,34 +226,17 @@ def stream_mart(
     topic: str,
     directory: str,
     target: str,
-    checkpoint: str,
+    schedule: Schedule,
     close_after_minutes: int = 0,
-    interval: str = DEFAULT_INTERVAL,
-    once: bool = False,
-) -> None:
+) -> StreamingQuery:
     """Keep the hourly mart current from the topic.
 
     With --close-after-minutes, each hour is instead appended once, that long after its end.
     """
-    job = (topic_at(topic).stream(spark), directory, target, _schedule(checkpoint, interval, once))
+    job = (topic_at(topic).stream(spark), directory, target, schedule)
     if close_after_minutes:
-        hourly.start_closed_hours(*job, timedelta(minutes=close_after_minutes)).awaitTermination()
-    else:
-        hourly.start_hourly_status(*job).awaitTermination()
-
-
-@command
-def stream_feed_health(
-    spark: SparkSession,
-    polls: str,
-    target: str,
-    checkpoint: str,
-    interval: str = DEFAULT_INTERVAL,
-    once: bool = False,
-) -> None:
-    """Count failed, empty and productive bed polls as they land."""
-    landing, schedule = stream_table(spark, polls, RESPONSES), _schedule(checkpoint, interval, once)
-    feed_health.start_feed_health(landing, target, schedule).awaitTermination()
+        return hourly.start_closed_hours(*job, timedelta(minutes=close_after_minutes))
+    return hourly.start_hourly_status(*job)
 
 
 @command
@@ -241,16 +247,13 @@ def load_hours(
     observations: str,
     directory: str,
     target: str,
-    mode: Literal[*MART_LOADS] = "replace",
+    mode: MartLoad = "replace",
     run_id: int = 0,
     label: str = "",
 ) -> Report:
     """Aggregate one interval, given in UTC or with an offset, into the hourly mart."""
-    tables = (
-        read_table(spark, observations, ER_REALTIME),
-        read_table(spark, directory, ER_HOSPITALS),
-    )
     run = runs.single_run(spark, start, end, run_id)
+    tables = _facts_and_directory(spark, observations, directory)
     return MART_LOADS[mode](run, *tables, rollup.mart_table(spark, target), label)
 
 
@@ -261,26 +264,19 @@ def load_runs(
     observations: str,
     directory: str,
     target: str,
-    mode: Literal[*MART_LOADS] = "replace",
+    mode: MartLoad = "replace",
     label: str = "",
 ) -> Report:
     """Aggregate the intervals of a whole table of runs into the hourly mart, in one pass."""
-    tables = (
-        read_table(spark, observations, ER_REALTIME),
-        read_table(spark, directory, ER_HOSPITALS),
-    )
     requested = read_table(spark, source, HOURLY_RUNS)
+    tables = _facts_and_directory(spark, observations, directory)
     return MART_LOADS[mode](requested, *tables, rollup.mart_table(spark, target), label)
 
 
 @command
 def backfill_mart(spark: SparkSession, observations: str, directory: str, target: str) -> Report:
     """Rebuild the hourly mart from the whole history."""
-    tables = (
-        read_table(spark, observations, ER_REALTIME),
-        read_table(spark, directory, ER_HOSPITALS),
-    )
-    return rollup.backfill_mart(*tables, target)
+    return rollup.backfill_mart(*_facts_and_directory(spark, observations, directory), target)
 
 
 @command
@@ -296,19 +292,21 @@ def repair_mart(spark: SparkSession, source: str, target: str) -> Report:
 
 
 @command
-def compact(spark: SparkSession, source: str, target: str, set_aside: str) -> Report:
-    """Rewrite the observation table without copies and rows that name no hospital."""
+def compact(spark: SparkSession, target: str, set_aside: str, source: str = "") -> Report:
+    """Rewrite the observation table without copies and rows that name no hospital.
+
+    With --source, the rows come from another table instead of the target itself.
+    """
     table = observation_table(spark, target)
-    rows = table.read() if source == target else read_table(spark, source, OBSERVATIONS)
+    rows = read_table(spark, source, OBSERVATIONS) if source else table.read()
     return compaction.compact_observations(rows, table, set_aside)
 
 
 @command
 def export_events(spark: SparkSession, observations: str, topic: str, label: str = "") -> Report:
     """Republish stored observations as JSON events."""
-    return export.export_events(
-        read_table(spark, observations, ER_REALTIME), topic_at(topic), label
-    )
+    rows = read_table(spark, observations, ER_REALTIME)
+    return export.export_events(rows, topic_at(topic), label)
 
 
 @command
@@ -316,11 +314,7 @@ def refresh_dashboard(
     spark: SparkSession, observations: str, directory: str, target: str
 ) -> Report:
     """Publish the dashboard's data sets as one release."""
-    tables = (
-        read_table(spark, observations, ER_REALTIME),
-        read_table(spark, directory, ER_HOSPITALS),
-    )
-    return refresh.refresh_dashboard(*tables, target)
+    return refresh.refresh_dashboard(*_facts_and_directory(spark, observations, directory), target)
 
 
 @command
@@ -328,51 +322,45 @@ def sketch_hospitals(
     spark: SparkSession, observations: str, target: str, label: str = ""
 ) -> Report:
     """Add sketches of the reporting hospitals per region and date."""
-    return estimates.store_hospital_sketches(
-        read_table(spark, observations, ER_REALTIME), target, label
-    )
+    rows = read_table(spark, observations, ER_REALTIME)
+    return estimates.store_hospital_sketches(rows, target, label)
 
 
 @command
-def train(spark: SparkSession, model: Literal[*MODELS], observations: str, target: str) -> Report:
+def train(spark: SparkSession, model: Model, observations: str, target: str) -> Report:
     """Train and save an hour-ahead model, and report its error on the last day."""
     rows = read_table(spark, observations, ER_REALTIME)
-    return hour_ahead.train_and_test(MODELS[model], rows, target)[1]
+    _, report = hour_ahead.train_and_test(MODELS[model], rows, target)
+    return report
 
 
 @command
 def predict(
-    spark: SparkSession, model: Literal[*MODELS], saved: str, observations: str, target: str
+    spark: SparkSession, model: Model, saved: str, observations: str, target: str
 ) -> Report:
     """Predict the coming hour with a saved model, into a new folder."""
     rows = read_table(spark, observations, ER_REALTIME)
-    return write_parquet(
-        hour_ahead.predict_next_hour(MODELS[model].load(spark, saved), rows), target
-    )
+    predictions = hour_ahead.predict_next_hour(MODELS[model].load(spark, saved), rows)
+    return write_parquet(predictions, target)
 
 
 @command
 def cluster(spark: SparkSession, observations: str, target: str, clusters: int = 4) -> Report:
     """Group hospitals by the shape of their day."""
-    return profiles.cluster_hospitals(
-        read_table(spark, observations, ER_REALTIME), target, clusters
-    )
+    rows = read_table(spark, observations, ER_REALTIME)
+    return profiles.cluster_hospitals(rows, target, clusters)
 
 
 @command
-def query(
-    spark: SparkSession, name: Literal[*QUERIES], data_dir: str, target: str = ""
-) -> Report | None:
-    """Run a query on a folder of tables; write its result to a new folder, or show its first rows."""
+def query(spark: SparkSession, name: QueryName, data_dir: str, target: str = "") -> Report | None:
+    """Run a query on a folder of tables; write the result to a new folder, or show a few rows."""
     result = QUERIES[name](spark, data_dir)
     return write_parquet(result, target) if target else result.show()
 
 
 @command
 def import_table(
-    spark: SparkSession, name: Literal[*STORED_TABLES], source: str, target: str, jdbc_options: str = (
-        ""
-    )
+    spark: SparkSession, name: StoredTable, source: str, target: str, jdbc_options: str = ""
 ) -> Report:
     """Take a table over from plain Parquet files, or from the database at a jdbc: URL."""
     if source.startswith("jdbc:"):
@@ -380,21 +368,17 @@ def import_table(
         rows = _database(source, jdbc_options).read(spark, name, split_by)
     else:
         rows = read_table(spark, source, TABLES[name])
-    return STORED_TABLES[name](spark, target).replace(
-        dated(rows) if name == "er_realtime" else rows
-    )
+    table = STORED_TABLES[name](spark, target)
+    return table.replace(dated(rows) if name == "er_realtime" else rows)
 
 
 @command
 def export_table(
-    spark: SparkSession, name: Literal[*STORED_TABLES], source: str, url: str, jdbc_options: str = (
-        ""
-    )
+    spark: SparkSession, name: StoredTable, source: str, url: str, jdbc_options: str = ""
 ) -> None:
     """Append a table's rows to the table of that name in a relational database."""
-    _database(url, jdbc_options).append(
-        read_table(spark, source, TABLES[name]).drop("created_date"), name
-    )
+    rows = read_table(spark, source, TABLES[name]).drop("created_date")
+    _database(url, jdbc_options).append(rows, name)
 
 
 @command

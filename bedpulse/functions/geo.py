@@ -1,4 +1,4 @@
-"""Great-circle distances in whole metres.
+"""Positions, and great-circle distances in whole metres.
 
 A *point* is a struct of `lat` and `lon`, a *box* one of `south`, `north`, `west` and `east`, all in
 degrees.
@@ -9,10 +9,18 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000
 
+# The box around Korea. Coordinates outside it are zero, swapped or otherwise wrong.
+LATITUDES = (33, 39)
+LONGITUDES = (124, 132)
+
 # Keeps a lower bound below the true distance despite floating-point error.
 _SLACK_M = 1e-6
 
 
+def in_korea(lat: str, lon: str) -> Column:
+    return F.col(lat).between(*LATITUDES) & F.col(lon).between(*LONGITUDES)
+
+
 def _haversine(lat_gap: Column, lon_gap: Column, lat_a: Column, lat_b: Column) -> Column:
     north_south = F.pow(F.sin(F.radians(lat_gap) / 2), 2)
     east_west = F.pow(F.sin(F.radians(lon_gap) / 2), 2)

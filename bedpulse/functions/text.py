@@ -1,4 +1,4 @@
-"""Cleaning of feed text. Text is compared exactly and never normalised."""
+"""Cleaning of feed text. Stored text is compared exactly unless a job says otherwise."""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -11,6 +11,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# An initial consonant, a vowel and perhaps a final consonant, each as a code point of its own.
+_SPELT_SYLLABLE = "[ᄀ-ᄒ][ᅡ-ᅵ][ᆨ-ᇂ]?"
+
 
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
@@ -43,6 +46,21 @@ def loose_id(text: Column | str) -> Column:
     return ascii_lower(strip(text))
 
 
+def composed_hangul(text: Column) -> Column:
+    """`text` with Hangul that is spelt letter by letter joined into syllables, as Unicode does."""
+
+    def joined(piece: Column) -> Column:
+        initial, vowel, final = (F.ascii(F.substring(piece, place, 1)) for place in (1, 2, 3))
+        open_syllable = 0xAC00 + ((initial - 0x1100) * 21 + vowel - 0x1161) * 28
+        code_point = open_syllable + F.greatest(final - 0x11A7, F.lit(0))
+        syllable = F.decode(F.unhex(F.hex(code_point)), "UTF-16BE")
+        return F.when(F.length(piece) > 1, syllable).otherwise(piece)
+
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s){_SPELT_SYLLABLE}|."), 0)
+    composed = F.array_join(F.transform(pieces, joined), "")
+    return F.when(text.rlike(_SPELT_SYLLABLE), composed).otherwise(text)
+
+
 def bytes_from_first(text: Column, marker: str) -> Column:
     """How many bytes `text` has from its first `marker` to its end; 0 if it has no marker."""
     return F.octet_length(text) - F.octet_length(F.substring_index(text, marker, 1))

@@ -1,13 +1,18 @@
 """What it takes to read XML strictly with Spark's `from_xml`.
 
 That parser ignores the case of tags, whatever follows the root element, and every tag that its
-schema doesn't name. Each function here makes up for one of these.
+schema doesn't name. Each function here makes up for one of these, and only the last needs Python.
 """
 
+from collections import Counter
 from collections.abc import Sequence
+from xml.etree import ElementTree
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from bedpulse.functions.text import bytes_from_first
 
@@ -19,7 +24,7 @@ _DOCTYPE = r"<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>"
 
 # What may stand around the root element.
 _FILLER = rf"(?>\s+|{_COMMENT}|{_INSTRUCTION})*+"
-_PROLOG = rf"(?s)\A﻿?{_FILLER}(?>{_DOCTYPE}{_FILLER})?"
+_PROLOG = rf"(?s)\A\uFEFF?{_FILLER}(?>{_DOCTYPE}{_FILLER})?"
 
 # The root's start tag up to its closing bracket, with the name as group 1.
 _ROOT_START = r"""<([^\s/>]++)(?>[^"'/>]+|"[^"]*"|'[^']*')*+"""
@@ -27,7 +32,6 @@ _UNTIL_ROOT_NAME = rf"(?>[^<]+|<(?![!?]|/?\1[\s>])|{_CDATA}|{_COMMENT}|{_INSTRUC
 # The root ends at the first closing tag of its name or, if the name is nested, at the last.
 _ROOT = rf"{_ROOT_START}(?:/>|>{_UNTIL_ROOT_NAME}(?:<\1.*)?</\1\s*>)"
 
-_NAME = r"[\p{L}_][\p{L}\p{N}_.-]*+"
 _NAME_ENDS = r"(?=[\s/>])"
 
 
@@ -50,12 +54,33 @@ def hide_miscased_tags(document: Column, tags: Sequence[str]) -> Column:
     return F.when(document.rlike(f"<(?!/){miscased}"), renamed).otherwise(document)
 
 
-def label_other_tags(document: Column, tags: Sequence[str]) -> Column:
-    """Turn each `<name>` that is not among `tags` into `<name:child tag="name">`.
+def count_child_tags(document: Column, path: str) -> Column:
+    """Take stock of the elements at `path`, whatever children they have; null if it isn't XML.
 
-    Read with `ignoreNamespace`, all those elements are a `child` that tells its own name.
+    The struct holds the number of `elements` and, in `tags`, for each `tag` of a child how many of
+    them have it (`present`) and in how many the first such child is `blank`.
     """
-    # A name that runs into the end of a comment is left alone, or the comment would never end.
-    other = f"(?!(?:{'|'.join(tags)}){_NAME_ENDS})({_NAME})(?<!--){_NAME_ENDS}"
-    opened = F.regexp_replace(document, f"<{other}", '<$1:child tag="$1"')
-    return F.regexp_replace(opened, f"</{other}", "</$1:child")
+    stock = StructType.fromDDL(
+        "elements int, tags array<struct<tag: string, present: int, blank: int>>"
+    )
+    arrow_type = to_arrow_type(stock)
+
+    # Defined in here, the functions are sent whole, and executors need not have this package.
+    def take_stock(text: str) -> dict | None:
+        try:
+            elements = ElementTree.fromstring(text).findall(path)
+        except ElementTree.ParseError:
+            return None
+        present, blank = Counter(), Counter()
+        for element in elements:
+            first_texts = {child.tag: child.text or "" for child in reversed(element)}
+            present.update(first_texts.keys())
+            blank.update([tag for tag, first in first_texts.items() if not first.strip()])
+        tags = [{"tag": tag, "present": n, "blank": blank[tag]} for tag, n in present.items()]
+        return {"elements": len(elements), "tags": tags}
+
+    @F.arrow_udf(stock)
+    def take_stock_of_batch(texts: pa.Array) -> pa.Array:
+        return pa.array([take_stock(text.as_py() or "") for text in texts], arrow_type)
+
+    return take_stock_of_batch(document)

@@ -33,12 +33,11 @@ _FROZEN_READINGS = 6
 def hourly_values(observations: DataFrame) -> DataFrame:
     """Per hospital and clock hour the last count as `hvec`, and whether the hour was `frozen`."""
     unchanged = (F.min("hvec") == F.max("hvec")) & (F.count("*") >= _FROZEN_READINGS)
+    last = F.max_by("hvec", F.struct("created_at", "id"))
     return (
         observations.where(non_empty("hpid") & F.isnotnull("hvec"))
         .groupBy("hpid", hour_start("created_at").alias("stat_hour"))
-        .agg(
-            F.max_by("hvec", F.struct("created_at", "id")).alias("hvec"), unchanged.alias("frozen")
-        )
+        .agg(last.alias("hvec"), unchanged.alias("frozen"))
     )
 
 
@@ -48,9 +47,8 @@ def cases(values: DataFrame) -> DataFrame:
     `actual_hvec` is that hour's value, and null if it has none or is yet to come.
     """
     # One row per hour: even the busiest hospital adds under 9,000 rows a year to its window.
-    following = F.lead(F.struct("stat_hour", "hvec")).over(
-        Window.partitionBy("hpid").orderBy("stat_hour")
-    )
+    in_order = Window.partitionBy("hpid").orderBy("stat_hour")
+    following = F.lead(F.struct("stat_hour", "hvec")).over(in_order)
     target_hour = F.col("stat_hour") + interval(HOUR)
     return values.select(
         "hpid",
@@ -63,9 +61,7 @@ def cases(values: DataFrame) -> DataFrame:
 
 def _waves(hour_of_day: Column) -> dict[str, Column]:
     angle = hour_of_day * (2 * math.pi / 24)
-    return {
-        f"{wave.__name__}_{n}": wave(angle * n) for n in _HARMONICS for wave in (F.cos, F.sin)
-    }
+    return {f"{wave.__name__}_{n}": wave(angle * n) for n in _HARMONICS for wave in (F.cos, F.sin)}
 
 
 def learn_rhythms(training_cases: DataFrame) -> DataFrame:
@@ -76,9 +72,8 @@ def learn_rhythms(training_cases: DataFrame) -> DataFrame:
     waves = _waves(F.hour("target_hour") - 1)
     return (
         training_cases.withColumn("deciles", deciles)
-        .selectExpr(
-            "*", "deciles[1] AS typical", "greatest((deciles[2] - deciles[0]) / 2, 1) AS spread"
-        )
+        .withColumn("typical", F.expr("deciles[1]"))
+        .withColumn("spread", F.expr("greatest((deciles[2] - deciles[0]) / 2, 1)"))
         .groupBy("hpid", "typical", "spread")
         .agg(
             (F.sum(level) / hours).alias("offset"),
@@ -99,9 +94,8 @@ def with_features(cases: DataFrame, rhythms: DataFrame) -> DataFrame:
     """
 
     def usual_beds(hour_of_day: Column) -> Column:
-        level = sum(
-            (F.col(name) * wave for name, wave in _waves(hour_of_day).items()), F.col("offset")
-        )
+        swings = [F.col(name) * wave for name, wave in _waves(hour_of_day).items()]
+        level = sum(swings, F.col("offset"))
         return F.coalesce(F.col("typical") + level * F.col("spread"), "previous_hvec")
 
     def wild(count: str) -> str:

@@ -51,12 +51,15 @@ class HourAheadModel(ABC):
     def errors(self) -> dict[str, Column]:
         """Per prediction, the error of the model and of the baselines that it has to beat."""
 
+    @classmethod
+    def features(cls) -> list[str]:
+        return [name for name in cls.UNTRAINED if name != "intercept"]
+
     @classmethod
     def train(cls, training_cases: DataFrame, target: str) -> Self:
         """Learn from cases that are stored, save the model at `target` and return it."""
         spark = training_cases.sparkSession
-        features = [name for name in cls.UNTRAINED if name != "intercept"]
-        vector = array_to_vector(F.array(*features)).alias("features")
+        vector = array_to_vector(F.array(*cls.features())).alias("features")
         rhythms = materialize(learn_rhythms(training_cases), "rhythms").rows
         labelled = with_features(training_cases, rhythms).select(vector, cls.label().alias("label"))
         with cached(labelled.where(F.isnotnull("label"))) as examples:
@@ -64,13 +67,11 @@ class HourAheadModel(ABC):
             weights = cls.UNTRAINED
             if varies:
                 fitted = cls.estimator().fit(examples)
-                weights = dict(
-                    zip(features, fitted.coefficients.tolist()), intercept=fitted.intercept
-                )
+                weights = dict(zip(cls.features(), fitted.coefficients.tolist()))
+                weights["intercept"] = fitted.intercept
         parameters = {**weights, "label_mean": mean or 0.0}
-        one_row = spark.range(1, numPartitions=1).select(
-            [F.lit(value).alias(name) for name, value in parameters.items()]
-        )
+        columns = [F.lit(value).alias(name) for name, value in parameters.items()]
+        one_row = spark.range(1, numPartitions=1).select(columns)
         publish_release(spark, target, {"rhythms": rhythms, "parameters": one_row})
         return cls(rhythms, parameters)
 
@@ -83,9 +84,7 @@ class HourAheadModel(ABC):
 
     def predict(self, outsets: DataFrame) -> DataFrame:
         """One prediction per case, also for hospitals that the model has not seen."""
-        terms = (
-            F.col(name) * self.parameters[name] for name in self.UNTRAINED if name != "intercept"
-        )
+        terms = [F.col(name) * self.parameters[name] for name in self.features()]
         score = sum(terms, F.lit(self.parameters["intercept"]))
         featured = with_features(outsets, self.rhythms)
         return featured.select("hpid", "target_hour", "previous_hvec", *self.outputs(score))
@@ -133,10 +132,8 @@ class SaturationWarning(HourAheadModel):
         return LogisticRegression(regParam=1e-4, tol=1e-3)
 
     def outputs(self, score: Column) -> list[Column | str]:
-        return [
-            is_full("actual_hvec").alias("saturated"),
-            (1 / (1 + F.exp(-score))).alias("probability"),
-        ]
+        probability = 1 / (1 + F.exp(-score))
+        return [is_full("actual_hvec").alias("saturated"), probability.alias("probability")]
 
     def errors(self) -> dict[str, Column]:
         guesses = {
@@ -144,10 +141,8 @@ class SaturationWarning(HourAheadModel):
             "squared_error_of_constant_share": F.lit(self.parameters["label_mean"]),
             "squared_error_of_no_change": is_full("previous_hvec").cast("double"),
         }
-        return {
-            name: (guess - F.col("saturated").cast("double")) ** 2
-            for name, guess in guesses.items()
-        }
+        truth = F.col("saturated").cast("double")
+        return {name: (guess - truth) ** 2 for name, guess in guesses.items()}
 
 
 def _latest_hour(observations: DataFrame) -> datetime:
@@ -158,7 +153,7 @@ def _latest_hour(observations: DataFrame) -> datetime:
 def train_and_test(
     kind: type[HourAheadModel], observations: DataFrame, target: str
 ) -> tuple[DataFrame, Report]:
-    """Save a model trained on all but the last day; return its predictions for that day and errors."""
+    """Save a model trained on all but the last day; return that day's predictions and errors."""
     test_start = clock_literal(_latest_hour(observations) + HOUR - TEST_PERIOD)
     all_cases = materialize(cases(hourly_values(observations)), "cases").rows
     held_out = F.col("target_hour") >= test_start
@@ -170,7 +165,7 @@ def train_and_test(
 
 
 def predict_next_hour(model: HourAheadModel, observations: DataFrame) -> DataFrame:
-    """Predictions for the hour after the newest observation's, for the hospitals that report in it."""
+    """Predictions for the next hour, for the hospitals that report in the newest one."""
     recent = observations.where(F.col("created_at") >= clock_literal(_latest_hour(observations)))
     return model.predict(cases(hourly_values(recent)))
 

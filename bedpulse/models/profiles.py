@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bedpulse.functions.text import non_empty
@@ -46,37 +46,36 @@ def daily_profiles(observations: DataFrame) -> DataFrame:
     )
 
 
-def _assign_clusters(profiles: Counted, k: int) -> DataFrame:
+def _with_centres(profiles: Counted, k: int) -> DataFrame:
+    """Add the number of each profile's nearest k-means `centre`; some centres may go unused."""
     if min(k, profiles.size) < 2:
-        return profiles.rows.withColumn("cluster_no", F.lit(0))
+        return profiles.rows.withColumn("centre", F.lit(0))
     vectors = profiles.rows.withColumn("features", array_to_vector("profile"))
-    starts = (
-        KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_no") for seed in _SEEDS
-    )
-    best = min(
-        (start.fit(vectors) for start in starts), key=lambda model: model.summary.trainingCost
-    )
+    # The block solver fails when there are fewer different profiles than clusters.
+    k_means = KMeans(k=k, maxIter=100, tol=1e-3, solver="row", predictionCol="centre")
+    models = [k_means.setSeed(seed).fit(vectors) for seed in _SEEDS]
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(vectors).drop("features")
 
 
 def cluster_hospitals(observations: DataFrame, target: str, k: int = 4) -> Report:
     """Publish at most `k` `clusters`, with mean profile and size, and the `hospitals` in each."""
-    members = _assign_clusters(materialize(daily_profiles(observations), "profiles"), k)
-    mean_profile = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(_HOURS))})")
-    clusters = materialize(
-        members.groupBy("cluster_no").agg(
-            F.count("*").alias("size"), mean_profile.alias("mean_profile")
-        ),
-        "clusters",
+    members = _with_centres(materialize(daily_profiles(observations), "profiles"), k)
+    means = F.array([F.expr(f"avg(profile[{hour}])") for hour in range(_HOURS)])
+    described = (
+        members.groupBy("centre")
+        .agg(F.count("*").alias("size"), means.alias("mean_profile"))
+        .withColumn("cluster_no", F.row_number().over(Window.orderBy(F.desc("size"), "centre")) - 1)
     )
+    clusters = materialize(described, "clusters")
     squares = "zip_with(profile, mean_profile, (x, mean) -> pow(x - mean, 2))"
-    hospitals = lookup_join(members, clusters, ["cluster_no"]).selectExpr(
+    hospitals = lookup_join(members, clusters, ["centre"]).selectExpr(
         "hpid",
         "tightest_hour",
         "cluster_no",
         f"sqrt(reduce({squares}, 0D, (sum, x) -> sum + x)) AS distance",
     )
-    datasets = {"clusters": clusters.rows, "hospitals": hospitals}
+    datasets = {"clusters": clusters.rows.drop("centre"), "hospitals": hospitals}
     return publish_release(observations.sparkSession, target, datasets)
 
 

@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> Counted:
         onward = labels.renamed("component", "onward")
         joined = lookup_join(move.rows, onward, ["component"], "left", rescan=True)
         inherited = F.coalesce("onward", "component").alias("component")
-        labels = Counted(joined.select("node", inherited), move.size)
+        labels = move.reshaped(joined.select("node", inherited))
     return labels
 
 
@@ -68,13 +68,11 @@ def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
     reached = starts.select("node", F.lit(0).cast("bigint").alias("step"))
     jumps, stride = materialize(links.select("node", "successor"), "jumps"), 1
     while jumps.size:
-        further = reached.join(jumps.rows, "node").selectExpr(
-            "successor AS node", f"step + {stride} AS step"
-        )
+        jumped = reached.join(jumps.rows, "node")
+        further = jumped.selectExpr("successor AS node", f"step + {stride} AS step")
         reached = materialize(reached.unionByName(further), "chains").rows
-        doubled = lookup_join(
-            jumps.rows, jumps.renamed("successor", "beyond"), ["successor"], rescan=True
-        )
+        onward = jumps.renamed("successor", "beyond")
+        doubled = lookup_join(jumps.rows, onward, ["successor"], rescan=True)
         jumps = materialize(doubled.selectExpr("node", "beyond AS successor"), "jumps")
         stride *= 2
     return reached

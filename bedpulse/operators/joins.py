@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from bedpulse.scratch import Counted, materialize
 
-BROADCAST_ROWS_SETTING = "spark.bedpulse.join.broadcastRows"
+BROADCAST_BYTES_SETTING = "spark.bedpulse.join.broadcastBytes"
 ROWS_PER_SALT_SETTING = "spark.bedpulse.join.rowsPerSalt"
 
+_BROADCAST_BYTES = 32 * 1024**2
+_ROWS_PER_SALT = 250_000
+
 # Only the busiest keys are salted, which bounds what is broadcast. Any other key holds less than
 # one part in this many of the rows, and is joined as it is.
 _SALTED_KEYS = 20_000
@@ -22,13 +25,14 @@ def lookup_join(
     how: str = "inner",
     rescan: bool = False,
 ) -> DataFrame:
-    """Inner or left join to a lookup with narrow rows, and few of them per key.
+    """Inner or left join to a lookup that has few rows per key.
 
-    The lookup is broadcast if its counted size allows, and otherwise joined with `salted_join`.
+    The lookup is broadcast if its measured bytes allow, and otherwise joined with `salted_join`.
     That needs stored `rows`, so they are written out first unless `rescan` says that they come
     straight from storage.
     """
-    if lookup.size <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, "200000")):
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+    if lookup.bytes <= limit:
         return rows.join(F.broadcast(lookup.rows), list(on), how)
     if not rescan:
         rows = materialize(rows, "join-input").rows
@@ -41,7 +45,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     A first pass finds the busy keys. Only their lookup rows are repeated, once for each task.
     """
     on = list(on)
-    rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, "250000"))
+    rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(_ROWS_PER_SALT)))
     busy_keys = (
         rows.groupBy(*on)
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Keys are hashed into this many slots, so the broadcast below stays within a few megabytes.
+_SLOTS = 1 << 19
+
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that sorts last by `order`, which must tell a key's rows apart.
@@ -15,3 +18,21 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     others = [name for name in rows.columns if name not in keys]
     latest = F.max_by(F.struct(*others), F.struct(*order)).alias("latest")
     return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*").select(rows.columns)
+
+
+def possibly_latest(rows: DataFrame, key: str, time: str, slots: int = _SLOTS) -> DataFrame:
+    """Thin out stored `rows` for `latest_rows`; each key keeps all rows of its greatest `time`.
+
+    Spark sorts the input of an aggregation over texts, which is dear for a long history of wide
+    rows. A pass over just `key` and `time` tells how far back the keys of each slot reach, and
+    older rows are dropped where they are read. The more keys share a slot, the more rows stay.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(slots)).alias("_slot")
+    reach = (
+        rows.groupBy(key)
+        .agg(F.max(time).alias("_reach"))
+        .groupBy(slot)
+        .agg(F.min("_reach").alias("_reach"))
+    )
+    slotted = rows.select("*", slot).join(F.broadcast(reach), "_slot")
+    return slotted.where(F.col(time) >= F.col("_reach")).select(rows.columns)

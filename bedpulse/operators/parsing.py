@@ -9,9 +9,13 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores; leave larger ones unshuffled."""
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores; leave larger ones unshuffled.
+
+    A stream has no splits in advance, and is judged by a `scan` of the same files if given one.
+    """
+    scan = rows if scan is None else scan
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
         return rows
     return rows.repartition(cores)

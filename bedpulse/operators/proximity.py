@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from bedpulse.functions.geo import EARTH_RADIUS_M, box_around, least_metres_between, metres_between
 from bedpulse.operators.graph import connected_components
 from bedpulse.operators.joins import lookup_join
-from bedpulse.scratch import Counted, materialize
+from bedpulse.scratch import Counted, materialize, total_bytes
 
 # A cell of level n is 2**n units wide. Level 0 is a single place and level 32 the whole globe.
 _UNITS_PER_DEGREE = 10**7
@@ -49,32 +49,31 @@ class _Layer:
     def under(self, level: int) -> Counted:
         """The cells, each with its `parent` at a coarser level."""
         parent = _cell("anchor.point", level).alias("parent")
-        return Counted(self.cells.rows.select(parent, "cell", "anchor", "box"), self.cells.size)
+        return self.cells.reshaped(self.cells.rows.select(parent, "cell", "anchor", "box"))
 
 
 def _pyramid(points: DataFrame, levels: Sequence[int]) -> list[_Layer]:
+    anchor = F.min(F.struct("id", "point"))
     box = F.struct(
         F.min("point.lat").alias("south"),
         F.max("point.lat").alias("north"),
         F.min("point.lon").alias("west"),
         F.max("point.lon").alias("east"),
     )
-    cells = materialize(
+    summaries = (
         points.withColumn("level", F.explode(F.lit(list(levels))))
         .groupBy("level", _cell("point", "level").alias("cell"))
-        .agg(
-            F.min(F.struct("id", "point")).alias("anchor"),
-            box.alias("box"),
-            F.count("*").alias("n"),
-        ),
-        "pyramid",
-    ).rows
-    per_level = cells.groupBy("level").agg(F.count("*"), F.max("n")).collect()
-    shape = {level: (size, fullest) for level, size, fullest in per_level}
+        .agg(anchor.alias("anchor"), box.alias("box"), F.count("*").alias("n"))
+    )
+    cells = materialize(summaries, "pyramid")
+    per_level = cells.rows.groupBy("level").agg(F.count("*"), total_bytes(cells.rows), F.max("n"))
+    # One row for each of at most 33 levels.
+    shapes = {level: shape for level, *shape in per_level.take(len(levels))}
     layers = []
     for level in levels:
-        size, fullest = shape.get(level, (0, 0))
-        layers.append(_Layer(level, Counted(cells.where(f"level = {level}"), size), fullest))
+        size, size_in_bytes, fullest = shapes.get(level, (0, 0, 0))
+        of_level = Counted(cells.rows.where(f"level = {level}"), size, size_in_bytes)
+        layers.append(_Layer(level, of_level, fullest))
     return layers
 
 
@@ -84,14 +83,11 @@ def nearest(seekers: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     `target` holds the target's row; `place` counts from 1 by `metres`, then by the target's id.
     `seekers` is read more than once, so it should be stored.
     """
-    by_id = Window.partitionBy("point").orderBy("id")
     # Among targets at the very same place, only those with the k least ids can ever be chosen.
-    eligible = materialize(
-        targets.withColumn("place", F.row_number().over(by_id)).where(f"place <= {k}").drop(
-            "place"
-        ),
-        "targets",
-    )
+    # Spark applies such a limit in each task before the shuffle, so a crowded place does no harm.
+    by_id = Window.partitionBy("point").orderBy("id")
+    placed = targets.withColumn("place", F.row_number().over(by_id))
+    eligible = materialize(placed.where(f"place <= {k}").drop("place"), "targets")
     layers = _pyramid(eligible.rows, range(_GLOBE, -1, -_LEVEL_STEP))
     finest = max((layer.level for layer in layers if layer.fullest <= _FEW), default=0)
     coarsest = max(finest, min(layer.level for layer in layers if layer.cells.size <= _FEW))
@@ -103,24 +99,22 @@ def nearest(seekers: DataFrame, targets: DataFrame, k: int) -> DataFrame:
             frontier = _promising_cells(lookup_join(frontier, layer.under(level), ["parent"]), k)
             level = layer.level
 
-    members = eligible.rows.select(
-        _cell("point", level).alias("parent"), F.struct("*").alias("target")
-    )
+    parent = _cell("point", level).alias("parent")
+    members = eligible.reshaped(eligible.rows.select(parent, F.struct("*").alias("target")))
     by_distance = Window.partitionBy("point").orderBy("metres", "target.id")
     found = (
-        lookup_join(frontier, Counted(members, eligible.size), ["parent"])
+        lookup_join(frontier, members, ["parent"])
         .withColumn("metres", metres_between(F.col("point"), F.col("target.point")))
         .withColumn("place", F.row_number().over(by_distance))
         .where(f"place <= {k}")
     )
-    found = materialize(found.drop("parent"), "nearest")
-    return lookup_join(seekers, found, ["point"], rescan=True).select(
-        "id", "place", "metres", "target"
-    )
+    per_place = materialize(found.drop("parent"), "nearest")
+    answered = lookup_join(seekers, per_place, ["point"], rescan=True)
+    return answered.select("id", "place", "metres", "target")
 
 
 def _promising_cells(candidates: DataFrame, k: int) -> DataFrame:
-    """Drop the cells whose best conceivable point still ranks behind `k` of the seeker's anchors."""
+    """Drop the cells whose best conceivable point ranks behind `k` of the seeker's anchors."""
 
     def rank(metres: Column) -> Column:
         return F.struct(metres.alias("metres"), "anchor.id")
@@ -145,7 +139,7 @@ def _promising_cells(candidates: DataFrame, k: int) -> DataFrame:
 
 
 def chained_groups(points: DataFrame, metres: int, max_latitude: float) -> DataFrame:
-    """Add a `group` number that points share if steps of at most `metres` lead from one to the other.
+    """Add a `group` number that points share if steps of at most `metres` connect them.
 
     No point may lie further from the equator than `max_latitude`. `points` is read more than
     once, so it should be stored.
@@ -175,13 +169,11 @@ def _linked_tiles(layers: Sequence[_Layer], offsets: Sequence[int], metres: int)
     """The pairs (`a`, `b`) of nearby tiles that hold two points at most `metres` apart."""
     tiles = layers[0].cells.rows
     nearby = F.expr(f"explode(array({', '.join(f'cell + {offset}' for offset in offsets)}))")
+    partners = tiles.selectExpr("cell AS b", "cell AS cell_b", "anchor AS anchor_b", "box AS box_b")
     pairs = (
         tiles.withColumn("b", nearby)
         .selectExpr("cell AS a", "b", "cell AS cell_a", "anchor AS anchor_a", "box AS box_a")
-        .join(
-            tiles.selectExpr("cell AS b", "cell AS cell_b", "anchor AS anchor_b", "box AS box_b"),
-            "b",
-        )
+        .join(partners, "b")
     )
     possible = least_metres_between(F.col("box_a"), F.col("box_b")) <= metres
     certain = metres_between(F.col("anchor_a.point"), F.col("anchor_b.point")) <= metres
@@ -189,9 +181,8 @@ def _linked_tiles(layers: Sequence[_Layer], offsets: Sequence[int], metres: int)
 
     links = []
     for layer, finer in pairwise([*layers, None]):
-        judged = materialize(
-            pairs.where(possible).select("a", "b", undecided).distinct(), "pairs"
-        ).rows
+        verdicts = pairs.where(possible).select("a", "b", undecided).distinct()
+        judged = materialize(verdicts, "pairs").rows
         links.append(judged.where("undecided IS NULL").select("a", "b"))
         pairs = judged.join(links[-1], ["a", "b"], "left_anti").selectExpr(
             "a", "b", "undecided.cell_a AS parent_a", "undecided.cell_b AS parent_b"

@@ -1,6 +1,6 @@
 """Runs of consecutive rows with equal values, found segment by segment and joined over the cuts."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -15,52 +15,71 @@ def collapse_runs(
     ordering: Ordering,
     same: Sequence[str],
     measures: Mapping[str, Aggregate],
-    keep: Column,
+    wanted: Column | None = None,
     max_gap: timedelta | None = None,
+    min_length: timedelta = timedelta(0),
 ) -> DataFrame:
-    """One row per maximal run of consecutive rows that agree in `same`, filtered by `keep`.
+    """One row per maximal run of consecutive rows that agree in `same`.
 
-    A pause longer than `max_gap` also ends a run. Times must be unique within a key. A run has
-    the keys, `same`, `first_at`, `last_at`, `next_at` (the time of the key's next row) and each
-    column of `measures` under its aggregate, which must be `F.sum`, `F.min` or `F.max`.
+    A pause longer than `max_gap` also ends a run. Only runs whose `same` values are `wanted` and
+    that last at least `min_length` are returned. Times must be unique within a key.
+
+    A run has the keys, `same`, `first_at`, `last_at`, `next_at` (the time of the key's next row)
+    and each column of `measures` under its aggregate, which must be `F.sum`, `F.min` or `F.max`.
     """
+    wanted = F.lit(True) if wanted is None else wanted
+    returned = wanted & (F.col("last_at") - F.col("first_at") >= interval(min_length))
 
-    def merge(pieces: DataFrame, group: str, adjacent: Callable[[WindowSpec], Column]) -> DataFrame:
-        """Within each key and `group`, join every piece that continues the one before to it."""
-        order = Window.partitionBy(*ordering.keys, group).orderBy("first_at")
-        values, ended_at = F.struct(*same), F.lag("last_at").over(order)
-        continues = adjacent(order) & values.eqNullSafe(F.lag(values).over(order))
-        if max_gap is not None:
-            continues &= F.col("first_at") - ended_at <= interval(max_gap)
-        marks = {
-            "_opens": F.when(continues, 0).otherwise(1),
-            "_is_first": ended_at.isNull(),
-            "next_at": F.coalesce("next_at", F.lead("first_at").over(order)),
-        }
+    def continues(order: WindowSpec, last_at: str, first_at: str) -> Column:
+        """Whether a row, or a piece of a run, carries on the one before it."""
+        pause = F.col(first_at) - F.lag(last_at).over(order)
+        in_time = pause.isNotNull() if max_gap is None else pause <= interval(max_gap)
+        return F.coalesce(in_time & _agrees(same, order, 1), F.lit(False))
+
+    def joined(pieces: DataFrame, group: str, order: WindowSpec) -> DataFrame:
+        """Within each key and `group`, merge every piece that `_continues` into the one before."""
         so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return (
-            pieces.withColumns(marks)
-            .withColumn("_run", F.sum("_opens").over(so_far))
+            pieces.withColumn("_run", F.count_if(~F.col("_continues")).over(so_far))
             .groupBy(*ordering.keys, group, "_run", *same)
             .agg(
                 F.min("first_at").alias("first_at"),
                 F.max("last_at").alias("last_at"),
                 F.max_by("next_at", "last_at").alias("next_at"),
-                F.bool_or(F.col("_is_first") | F.isnull("next_at")).alias(AT_CUT),
+                F.bool_or(AT_CUT).alias(AT_CUT),
                 *[aggregate(name).alias(name) for name, aggregate in measures.items()],
             )
         )
 
-    time = F.col(ordering.position)
-    single_rows = ordering.segmented(rows).withColumns(
-        {"first_at": time, "last_at": time, "next_at": F.lit(None).cast("timestamp_ntz")}
+    time, inside = ordering.position, ordering.within_segment()
+    marked = ordering.segmented(rows).withColumns(
+        {
+            "first_at": F.col(time),
+            "last_at": F.col(time),
+            "next_at": F.lead(time).over(inside),
+            "_continues": continues(inside, time, time),
+            "_may_go_on": _agrees(same, inside, -1) if min_length else F.lit(True),
+            AT_CUT: F.lag(time).over(inside).isNull() | F.lead(time).over(inside).isNull(),
+        }
     )
+    # Rows that cannot be in a returned run go at once, unless they tell what happens at a cut.
+    relevant = marked.where(F.col(AT_CUT) | (wanted & F.expr("_continues OR _may_go_on")))
+    pieces = joined(relevant, SEGMENT, inside).where(F.col(AT_CUT) | returned)
+
     # Pieces inside a segment are whole runs already, and each stays in a group of its own.
-    pieces = (
-        merge(single_rows, SEGMENT, lambda _: F.lit(True))
-        .where(F.col(AT_CUT) | keep)
-        .withColumn("_alone", F.when(~F.col(AT_CUT), F.col("first_at")))
-    )
+    across = Window.partitionBy(*ordering.keys, "_alone").orderBy("first_at")
     # The first and the last piece of one segment follow each other here, but are two runs.
-    runs = merge(pieces, "_alone", lambda order: F.lag(SEGMENT).over(order) != F.col(SEGMENT))
-    return runs.where(keep).drop("_alone", "_run", AT_CUT)
+    over_a_cut = F.lag(SEGMENT).over(across) != F.col(SEGMENT)
+    mended = pieces.withColumn("_alone", F.when(~F.col(AT_CUT), F.col("first_at"))).withColumns(
+        {
+            "next_at": F.coalesce("next_at", F.lead("first_at").over(across)),
+            "_continues": continues(across, "last_at", "first_at") & over_a_cut,
+        }
+    )
+    return joined(mended, "_alone", across).where(returned).drop("_alone", "_run", AT_CUT)
+
+
+def _agrees(columns: Sequence[str], order: WindowSpec, back: int) -> Column:
+    """Whether the row `back` rows earlier exists and has the same values."""
+    values = F.struct(*columns)
+    return values.eqNullSafe(F.lag(values, back).over(order))

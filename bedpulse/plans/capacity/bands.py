@@ -14,11 +14,9 @@ _NOT_SATURATED = (AVAILABLE, NEAR_SATURATION, NO_BAND)
 
 def count_transitions(observations: DataFrame) -> DataFrame:
     """Per phone region, how often a reading in one band is followed in time by one in another."""
-    pairs = with_next_within(
-        readings(observations, "region"), HOSPITAL_TIMELINE, ["hvec"], STALE_AFTER
-    )
     counts = (
-        pairs.where(F.isnotnull("next"))
+        with_next_within(readings(observations, "region"), HOSPITAL_TIMELINE, ["hvec"], STALE_AFTER)
+        .where(F.isnotnull("next"))
         .groupBy("region", band().alias("from_band"), band("next.hvec").alias("to_band"))
         .agg(F.count("*").alias("transitions"))
     )
@@ -32,30 +30,24 @@ def saturation_outlook(transitions: DataFrame, polls: int = 12) -> DataFrame:
     A band's chance within n steps is the sum, over the bands it may move to, of that move's
     probability times their chance within n - 1 steps, which for 'saturated' is 1.
     """
-    chains = transitions.groupBy("region").agg(
-        F.collect_set("from_band").alias("from_bands"),
-        *[
-            F.expr(
-                f"sum(if(from_band = '{a}' AND to_band = '{b}', probability, 0))"
-            ).alias(f"{a}_to_{b}")
-            for a in _NOT_SATURATED
-            for b in (*_NOT_SATURATED, SATURATED)
-        ],
-    )
+    moves = [
+        F.expr(f"sum(if(from_band = '{a}' AND to_band = '{b}', probability, 0)) AS {a}_to_{b}")
+        for a in _NOT_SATURATED
+        for b in (*_NOT_SATURATED, SATURATED)
+    ]
+    chains = transitions.groupBy("region").agg(F.collect_set("from_band").alias("seen"), *moves)
 
     def chance_from(a: str) -> str:
         later = " + ".join(f"{a}_to_{b} * chance['{b}']" for b in _NOT_SATURATED)
         return f"least({a}_to_{SATURATED} + {later}, 1)"
 
     no_chance = ", ".join(f"'{a}', 0D" for a in _NOT_SATURATED)
-    one_more_step = ", ".join(f"'{a}', {chance_from(a)}" for a in _NOT_SATURATED)
-    chances = (
-        f"reduce(sequence(1, polls_ahead), map({no_chance}), (chance, _) -> map({one_more_step}))"
-    )
+    step = ", ".join(f"'{a}', {chance_from(a)}" for a in _NOT_SATURATED)
+    chances = f"reduce(sequence(1, polls_ahead), map({no_chance}), (chance, _) -> map({step}))"
     return (
         chains.withColumn("polls_ahead", F.expr(f"explode(sequence(1, {polls}))"))
         .selectExpr("*", f"explode({chances}) AS (from_band, probability)")
-        .where("array_contains(from_bands, from_band)")
+        .where("array_contains(seen, from_band)")
         .select("region", "from_band", "polls_ahead", "probability")
     )
 

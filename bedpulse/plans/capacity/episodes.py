@@ -12,11 +12,14 @@ from bedpulse.sources.tables import load
 
 
 def find_episodes(observations: DataFrame) -> DataFrame:
-    """Unbroken runs of readings without a free bed. One that ends in silence has no `recovered_at`."""
-    series = readings(observations).withColumns({"full": is_full(), "readings": F.lit(1)})
-    measures = {"readings": F.sum, "hvec": F.min}
+    """Unbroken runs of readings without a free bed. One that ends in silence never recovers."""
     episodes = collapse_runs(
-        series, HOSPITAL_TIMELINE, ["full"], measures, F.col("full"), STALE_AFTER
+        readings(observations).withColumns({"full": is_full(), "readings": F.lit(1)}),
+        HOSPITAL_TIMELINE,
+        same=["full"],
+        measures={"readings": F.sum, "hvec": F.min},
+        wanted=F.col("full"),
+        max_gap=STALE_AFTER,
     )
     recovered = F.col("next_at") - F.col("last_at") <= interval(STALE_AFTER)
     return episodes.select(
@@ -31,16 +34,16 @@ def find_episodes(observations: DataFrame) -> DataFrame:
 
 def find_notice_spells(observations: DataFrame) -> DataFrame:
     """Runs of rows with exactly the same notice. A pause in reporting doesn't end one."""
-    series = last_per_load(observations, ["notice_msg", "hvec"]).withColumns(
-        {"observations": F.lit(1), "saturated": F.when(is_full(), 1).otherwise(0)}
-    )
-    measures = {"observations": F.sum, "saturated": F.sum}
+    counters = {"observations": F.lit(1), "saturated": F.when(is_full(), 1).otherwise(0)}
     spells = collapse_runs(
-        series, HOSPITAL_TIMELINE, ["notice_msg"], measures, non_empty("notice_msg")
-    )
-    return spells.selectExpr(
-        "hpid", "first_at AS first_seen", "last_at AS last_seen", "notice_msg", *measures
+        last_per_load(observations, ["notice_msg", "hvec"]).withColumns(counters),
+        HOSPITAL_TIMELINE,
+        same=["notice_msg"],
+        measures=dict.fromkeys(counters, F.sum),
+        wanted=non_empty("notice_msg"),
     )
+    period = ("first_at AS first_seen", "last_at AS last_seen")
+    return spells.selectExpr("hpid", *period, "notice_msg", *counters)
 
 
 def saturation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

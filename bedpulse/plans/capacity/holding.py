@@ -1,4 +1,4 @@
-"""Figures weighted by time instead of by rows, so that frequent reporters count no more than others.
+"""Figures weighted by time, not by rows, so that frequent reporters count no more than others.
 
 A reading *holds* until the hospital's next one, but only until it is stale.
 """
@@ -19,56 +19,54 @@ _MICROS_PER_SECOND = 1_000_000
 
 def held_readings(observations: DataFrame, *more_columns: str) -> DataFrame:
     """Readings that each hold from `created_at` up to but excluding `held_until`."""
-    series = with_next_within(
-        readings(observations, *more_columns), HOSPITAL_TIMELINE, [], STALE_AFTER
-    )
     stale_at = F.col("created_at") + interval(STALE_AFTER)
-    return series.withColumn("held_until", F.coalesce("next.created_at", stale_at)).drop("next")
+    return (
+        with_next_within(readings(observations, *more_columns), HOSPITAL_TIMELINE, [], STALE_AFTER)
+        .withColumn("held_until", F.coalesce("next.created_at", stale_at))
+        .drop("next")
+    )
+
+
+def _held_per_date(held: DataFrame) -> DataFrame:
+    """`held_readings` split at midnight, with the `micros` that each holds on a `stat_date`."""
+    before = "(to_date(day.start) AS stat_date, least(held_until, day.end) - created_at AS held)"
+    after = "(to_date(day.end) AS stat_date, held_until - day.end AS held)"
+    pieces = f"if(held_until > day.end, array({before}, {after}), array({before}))"
+    return (
+        held.withColumn("day", time_window("created_at", timedelta(days=1)))
+        .selectExpr("hpid", "hvec", f"inline({pieces})")
+        .withColumn("micros", (F.col("held") * _MICROS_PER_SECOND).cast("bigint"))
+    )
 
 
 def score_days(observations: DataFrame) -> DataFrame:
     """Per hospital and date: the time covered, the time full and the time-weighted free beds."""
-    held = held_readings(observations).withColumn(
-        "day", time_window("created_at", timedelta(days=1))
-    )
-    before_midnight = "(day.start AS day, least(held_until, day.end) - created_at AS held)"
-    after_midnight = "(day.end AS day, held_until - day.end AS held)"
-    pieces = (
-        f"if(held_until > day.end, array({before_midnight}, {after_midnight}), array({before_midnight}))"
-    )
-    micros = F.col("micros")
+    covered = F.sum("micros")
+    full = F.sum(F.when(is_full(), F.col("micros")).otherwise(0))
     # Summed in two parts, each of which stays exact and within 64 bits for any count.
     bed_micros = F.expr("sum(hvec * (micros div 1000)) * 1000D + sum(hvec * (micros % 1000))")
     return (
-        held.selectExpr("hpid", "hvec", f"inline({pieces})")
-        .withColumn("micros", (F.col("held") * _MICROS_PER_SECOND).cast("bigint"))
-        .groupBy("hpid", "day")
+        _held_per_date(held_readings(observations))
+        .groupBy("hpid", "stat_date")
         .agg(
-            (F.sum(micros) / _MICROS_PER_SECOND).alias("covered_seconds"),
-            (F.sum(F.when(is_full(), micros).otherwise(0)) / _MICROS_PER_SECOND).alias(
-                "saturated_seconds"
-            ),
-            (bed_micros / F.sum(micros)).alias("avg_beds"),
+            (covered / _MICROS_PER_SECOND).alias("covered_seconds"),
+            (full / _MICROS_PER_SECOND).alias("saturated_seconds"),
+            (bed_micros / covered).alias("avg_beds"),
             F.min("hvec").alias("min_hvec"),
             F.max("hvec").alias("max_hvec"),
         )
-        .withColumn("day", F.to_date("day"))
-        .withColumnRenamed("day", "stat_date")
     )
 
 
 def free_beds_timeline(observations: DataFrame) -> DataFrame:
     """At every five-minute mark, the readings that hold then, summed up by phone region."""
     just_before = F.col("created_at") - interval(timedelta(microseconds=1))
-    later_ticks = [
-        F.col("first_tick") + interval(n * POLL_INTERVAL) for n in range(
-            STALE_AFTER // POLL_INTERVAL
-        )
-    ]
+    most_ticks = STALE_AFTER // POLL_INTERVAL
+    ticks = [F.col("first_tick") + interval(n * POLL_INTERVAL) for n in range(most_ticks)]
     return (
         held_readings(observations, "region")
         .withColumn("first_tick", time_window(just_before, POLL_INTERVAL).end)
-        .withColumn("tick_at", F.explode(F.array(*later_ticks)))
+        .withColumn("tick_at", F.explode(F.array(*ticks)))
         .where("tick_at < held_until")
         .groupBy("tick_at", "region")
         .agg(

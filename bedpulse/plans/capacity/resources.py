@@ -1,15 +1,19 @@
 """Whether a free bed comes with the equipment or the speciality that a patient needs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedpulse.functions.beds import free_beds
-from bedpulse.functions.clock import hour_start
+from bedpulse.functions.clock import hour_start, seconds
 from bedpulse.functions.numbers import percentage
 from bedpulse.functions.text import non_empty
+from bedpulse.operators.ordered import compare_with_next, compare_with_previous
 from bedpulse.plans.directory.districts import operates_er
+from bedpulse.plans.observations.table import HOSPITAL_TIMELINE, last_per_load
 from bedpulse.schemas import CAPABILITY_FLAGS, EQUIPMENT_FLAGS
-from bedpulse.sources.tables import load
+from bedpulse.sources.tables import load, load_all
 
 
 def daily_equipment(observations: DataFrame) -> DataFrame:
@@ -26,10 +30,9 @@ def daily_equipment(observations: DataFrame) -> DataFrame:
         )
         .count()
     )
+    kept = [*group, "has_bed", "count"]
     return (
-        combinations.unpivot(
-            [*group, "has_bed", "count"], list(EQUIPMENT_FLAGS), "equipment", "flag"
-        )
+        combinations.unpivot(kept, list(EQUIPMENT_FLAGS), "equipment", "flag")
         .groupBy(*group, "equipment")
         .agg(
             F.expr("sum(if(flag = 'Y', count, 0))").alias("yes_count"),
@@ -41,8 +44,38 @@ def daily_equipment(observations: DataFrame) -> DataFrame:
     )
 
 
+def find_outages(observations: DataFrame) -> DataFrame:
+    """Per hospital and equipment, each period from a report of 'N' to the next other report.
+
+    `ended_at` is null while the outage lasts. Only loads at which something changes are taken apart
+    by equipment.
+    """
+    kinds = list(EQUIPMENT_FLAGS)
+    is_down = {kind: F.col(flag).eqNullSafe("N") for kind, flag in EQUIPMENT_FLAGS.items()}
+    states = last_per_load(observations.withColumns(is_down), kinds)
+
+    def switch(kind: str) -> Column:
+        switched = F.col(kind) != F.col("previous")[kind].eqNullSafe(True)
+        return F.when(switched, F.struct(F.lit(kind).alias("equipment"), F.col(kind).alias("down")))
+
+    switches = [switch(kind) for kind in kinds]
+    changes = (
+        compare_with_previous(states, HOSPITAL_TIMELINE, kinds, F.coalesce(*switches).isNotNull())
+        .select("hpid", "created_at", F.inline(F.array(*switches)))
+        .where(F.isnotnull("equipment"))
+    )
+    per_device = replace(HOSPITAL_TIMELINE, keys=("hpid", "equipment"))
+    return compare_with_next(changes, per_device, ["created_at"], F.col("down")).select(
+        "hpid",
+        "equipment",
+        F.col("created_at").alias("started_at"),
+        F.col("next.created_at").alias("ended_at"),
+        seconds(F.expr("next.created_at - created_at")).alias("down_seconds"),
+    )
+
+
 def hourly_capabilities(observations: DataFrame, directory: DataFrame) -> DataFrame:
-    """Per hour, directory region and speciality, the hospitals whose last count showed a free bed."""
+    """Per hour, directory region and speciality, the hospitals whose last count showed a bed."""
     flags = [F.col(flag).alias(name) for name, flag in CAPABILITY_FLAGS.items()]
     capable = (
         directory.where(operates_er())
@@ -71,12 +104,15 @@ def hourly_capabilities(observations: DataFrame, directory: DataFrame) -> DataFr
 
 
 def equipment_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily availability of CT, MRI, angiography and ventilators, and how often a bed was free too."""
+    """Daily availability of CT, MRI, angiography and ventilators, also along with a free bed."""
     return daily_equipment(load(spark, data_dir, "er_realtime"))
 
 
+def equipment_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each hospital's CT, MRI, angiography or ventilators were out of use, and how long."""
+    return find_outages(load(spark, data_dir, "er_realtime"))
+
+
 def capability_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour and region, how many stroke, cardiac, trauma and paediatric hospitals had a bed."""
-    return hourly_capabilities(
-        load(spark, data_dir, "er_realtime"), load(spark, data_dir, "er_hospitals")
-    )
+    return hourly_capabilities(*load_all(spark, data_dir, "er_realtime", "er_hospitals"))

@@ -1,4 +1,4 @@
-"""Small stand-ins for the observation table: sketches and a weighted sample."""
+"""Small stand-ins for the observation table: sketches, histograms and a weighted sample."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,15 +18,13 @@ HOSPITAL_SKETCHES = """
 # 2**14 HyperLogLog registers: 16 KiB per sketch and a standard error of 0.8 percent.
 _REGISTER_BITS = 14
 
-# Quantiles are off by at most one part in this many of a group's rows.
-_QUANTILE_ACCURACY = 1000
-
 # With up to twenty regions, the sample fits the dashboard's row limit.
 DRAWS_PER_REGION = 250
 
 
 def store_hospital_sketches(observations: DataFrame, target: str, label: str = "") -> Report:
-    """Add, per region and date of `observations`, sketches of its hospitals and its ever-full ones."""
+    """Add, per region and date, sketches of the reporting hospitals and of the ever-full ones."""
+    ever_full = F.when(F.col("was_full"), F.col("hpid"))
     sketches = (
         observations.where(non_empty("hpid"))
         .groupBy("region", F.to_date("created_at").alias("stat_date"), "hpid")
@@ -35,16 +33,14 @@ def store_hospital_sketches(observations: DataFrame, target: str, label: str = "
         .agg(
             F.sum("observations").alias("observations"),
             F.hll_sketch_agg("hpid", _REGISTER_BITS).alias("hospitals"),
-            F.hll_sketch_agg(F.expr("if(was_full, hpid, NULL)"), _REGISTER_BITS).alias(
-                "saturated_hospitals"
-            ),
+            F.hll_sketch_agg(ever_full, _REGISTER_BITS).alias("saturated_hospitals"),
         )
     )
     return Table(observations.sparkSession, target, HOSPITAL_SKETCHES).append(sketches, label)
 
 
 def estimate_hospitals(sketches: DataFrame) -> DataFrame:
-    """Estimates per region and date from stored sketches, and per region with a null date for all."""
+    """Estimates from stored sketches per region and date, and under a null date for all dates."""
 
     def estimate(name: str) -> Column:
         merged = F.hll_union_agg(name)
@@ -52,22 +48,31 @@ def estimate_hospitals(sketches: DataFrame) -> DataFrame:
         return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(name)
 
     return sketches.groupingSets([["region", "stat_date"], ["region"]], "region", "stat_date").agg(
-        F.sum("observations").alias("observations"), estimate("hospitals"), estimate(
-            "saturated_hospitals"
-        )
+        F.sum("observations").alias("observations"),
+        estimate("hospitals"),
+        estimate("saturated_hospitals"),
     )
 
 
 def estimate_bed_quantiles(observations: DataFrame) -> DataFrame:
-    """The 10th, 50th and 90th percentile of free beds per phone region and hour of the day."""
-    quantiles = F.percentile_approx("hvec", [0.1, 0.5, 0.9], _QUANTILE_ACCURACY)
+    """The 10th, 50th and 90th percentile of free beds per phone region and hour of the day.
+
+    Bed counts take few different values, so a group's histogram is as small as a quantile sketch,
+    is quicker to build, and has no error.
+    """
+    group = Window.partitionBy("region", "hour_of_day")
+    share_reached = F.sum("count").over(group.orderBy("hvec")) / F.sum("count").over(group)
+    percentiles = [
+        F.expr(f"min(hvec) FILTER (WHERE reached >= {percent} / 100)").alias(f"p{percent}")
+        for percent in (10, 50, 90)
+    ]
     return (
         observations.where(F.isnotnull("hvec"))
-        .groupBy("region", F.hour("created_at").alias("hour_of_day"))
-        .agg(F.count("*").alias("observations"), quantiles.alias("q"))
-        .selectExpr(
-            "region", "hour_of_day", "observations", "q[0] AS p10", "q[1] AS p50", "q[2] AS p90"
-        )
+        .groupBy("region", F.hour("created_at").alias("hour_of_day"), "hvec")
+        .count()
+        .withColumn("reached", share_reached)
+        .groupBy("region", "hour_of_day")
+        .agg(F.sum("count").alias("observations"), *percentiles)
     )
 
 
@@ -77,10 +82,9 @@ def sample_regions(observations: DataFrame, draws: int = DRAWS_PER_REGION) -> Da
     Every row gets a lot from the hash of its id, and the lowest lots win. Only rows whose lot is
     low enough to stand a chance are shuffled: a few times `draws` per region, whatever its size.
     """
+    shown = ("id", "hpid", "hvec", "created_at")
     # A struct, so that the null region finds its size in the join too.
-    rows = observations.select(
-        F.struct("region").alias("stratum"), "id", "hpid", "hvec", "created_at"
-    )
+    rows = observations.select(F.struct("region").alias("stratum"), *shown)
     sizes = materialize(rows.groupBy("stratum").agg(F.count("*").alias("size")), "strata")
     lot = F.xxhash64("id") / 2.0**64 + 0.5
     # With this many expected, the chance of fewer than `draws` is far below one in 10**40.
@@ -91,17 +95,12 @@ def sample_regions(observations: DataFrame, draws: int = DRAWS_PER_REGION) -> Da
         .where(lot * F.col("size") <= expected)
         .withColumn("draw_no", F.row_number().over(by_lot))
         .where(f"draw_no <= {draws}")
-        .selectExpr(
-            "stratum.region",
-            "draw_no",
-            *rows.columns[1:],
-            f"size / least(size, {draws}) AS weight",
-        )
+        .selectExpr("stratum.region", "draw_no", *shown, f"size / least(size, {draws}) AS weight")
     )
 
 
 def approx_hospital_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the reporting and the ever-full hospitals per region and day from stored sketches."""
+    """Estimate reporting and ever-full hospitals per region and day from stored sketches."""
     target = scratch_folder(spark, "sketches")
     store_hospital_sketches(load(spark, data_dir, "er_realtime"), target)
     return estimate_hospitals(Table(spark, target, HOSPITAL_SKETCHES).read())

@@ -7,9 +7,10 @@ from bedpulse.functions.beds import band, is_full
 from bedpulse.functions.clock import clock_literal
 from bedpulse.functions.numbers import decimals_as_doubles
 from bedpulse.functions.text import non_empty
+from bedpulse.operators.latest import possibly_latest
 from bedpulse.operators.ranking import top_rows
 from bedpulse.plans.observations.table import latest_observations
-from bedpulse.sources.tables import load
+from bedpulse.sources.tables import load, load_all
 
 # The most rows that the dashboard shows in one chart or table.
 ROW_LIMIT = 5000
@@ -21,7 +22,8 @@ _ID_BLOCK_BITS = 12
 def status_map(observations: DataFrame, directory: DataFrame) -> DataFrame:
     """Each hospital's newest row and its band, with its position if the directory has one."""
     details = ("hvctayn", "hvventiayn", "notice_msg", "duty_tel", "region")
-    latest = latest_observations(observations, ["hpname", "hvec", *details]).select(
+    recent = possibly_latest(observations, "hpid", "created_at")
+    latest = latest_observations(recent, ["hpname", "hvec", *details]).select(
         "hpid", "hpname", "hvec", band().alias("band"), *details, "created_at"
     )
     positions = decimals_as_doubles(directory.select("hpid", "duty_addr", "wgs84_lat", "wgs84_lon"))
@@ -29,16 +31,18 @@ def status_map(observations: DataFrame, directory: DataFrame) -> DataFrame:
 
 
 def lowest_counts(observations: DataFrame, n: int = 10) -> DataFrame:
-    """The `n` hospitals with the lowest count ever, each as it was when it first reported that."""
-    low_points = (
-        observations.where(non_empty("hpid") & F.isnotnull("hvec"))
-        .groupBy("hpid")
-        .agg(F.min(F.struct("hvec", "created_at", "id", "hpname", "region")).alias("low"))
-        .selectExpr(
-            "hpid", "low.hpname", "low.region", "low.hvec AS min_hvec", "low.created_at AS worst_at"
-        )
+    """The `n` hospitals with the lowest count ever, each as it was when it first reported that.
+
+    They are found from two narrow columns; only their `n` rows are broadcast to fetch the rest.
+    """
+    counted = observations.where(non_empty("hpid") & F.isnotnull("hvec"))
+    worst = top_rows(counted.groupBy("hpid").agg(F.min("hvec").alias("hvec")), n, "hvec", "hpid")
+    return (
+        counted.join(F.broadcast(worst), ["hpid", "hvec"])
+        .groupBy("place", "hpid", F.col("hvec").alias("min_hvec"))
+        .agg(F.min(F.expr("(created_at AS worst_at, id, hpname, region)")).alias("low"))
+        .select("place", "hpid", "low.hpname", "low.region", "min_hvec", "low.worst_at")
     )
-    return top_rows(low_points, n, "min_hvec", "hpid")
 
 
 def newest_full(observations: DataFrame, n: int = ROW_LIMIT) -> DataFrame:
@@ -68,7 +72,7 @@ def newest_full(observations: DataFrame, n: int = ROW_LIMIT) -> DataFrame:
 
 def latest_status_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live map: each hospital's newest bed count, band, equipment, notice and position."""
-    return status_map(load(spark, data_dir, "er_realtime"), load(spark, data_dir, "er_hospitals"))
+    return status_map(*load_all(spark, data_dir, "er_realtime", "er_hospitals"))
 
 
 def worst_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:

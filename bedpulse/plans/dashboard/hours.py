@@ -27,7 +27,7 @@ def _fewest_beds_hour() -> Column:
 
 
 def profile_hours(observations: DataFrame) -> DataFrame:
-    """Saturation and mean free beds per hour of the day; the earliest worst hour of each is marked."""
+    """Saturation and mean free beds per hour of the day, with the first worst hour of each."""
     hour, whole_day = F.col("hour_of_day"), Window.partitionBy()
     return _by_hour_of_day(observations).withColumns(
         {
@@ -38,7 +38,7 @@ def profile_hours(observations: DataFrame) -> DataFrame:
 
 
 def find_peak_hours(observations: DataFrame) -> DataFrame:
-    """Per phone region the worst hour of the day by saturation and by free beds; ties go earlier."""
+    """Per phone region the first worst hour of the day, by saturation and by free beds."""
     return (
         _by_hour_of_day(observations, "region")
         .groupBy("region")
@@ -74,7 +74,7 @@ def week_heatmap(observations: DataFrame) -> DataFrame:
 
 
 def rolling_trend(observations: DataFrame) -> DataFrame:
-    """Hourly saturation per phone region beside its last 24 hours. Frames count clock hours, not rows."""
+    """Hourly saturation per phone region beside its last 24 hours, by the clock, not by rows."""
     by_clock = Window.partitionBy("region").orderBy(hour_number(F.col("stat_hour")))
 
     def saturation_between(first: int, last: int) -> Column:
@@ -103,7 +103,7 @@ def hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each phone region, the hours with the highest saturation and with the fewest free beds."""
+    """For each phone region, the hours with the highest saturation and the fewest free beds."""
     return find_peak_hours(load(spark, data_dir, "er_realtime"))
 
 

@@ -14,7 +14,7 @@ from bedpulse.scratch import scratch_folder
 from bedpulse.sinks.commits import CommitFolder
 from bedpulse.sinks.parquet import Report
 from bedpulse.sinks.releases import current_release, write_datasets
-from bedpulse.sources.tables import load
+from bedpulse.sources.tables import load_all
 
 log = logging.getLogger(__name__)
 
@@ -55,17 +55,14 @@ def refresh_dashboard(observations: DataFrame, directory: DataFrame, target: str
             spark.read.schema(panels[name].schema).parquet(f"{folder}/{name}")
             for name in ("latest_status_map", "district_er_counts")
         )
-        report |= write_datasets(
-            spark, folder, {"headline": headline(observations, latest, districts)}
-        )
+        figures = headline(observations, latest, districts)
+        report |= write_datasets(spark, folder, {"headline": figures})
     log.info("Refreshed the dashboard at %s: %s", folder, report)
     return report
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the dashboard's data sets from one state of the tables; return its headline figures."""
+    """Rebuild the dashboard's data sets from one state of the tables; return its headline."""
     target = scratch_folder(spark, "dashboard")
-    refresh_dashboard(
-        load(spark, data_dir, "er_realtime"), load(spark, data_dir, "er_hospitals"), target
-    )
+    refresh_dashboard(*load_all(spark, data_dir, "er_realtime", "er_hospitals"), target)
     return spark.read.parquet(f"{current_release(spark, target)}/headline")

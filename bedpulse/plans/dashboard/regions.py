@@ -8,16 +8,17 @@ from bedpulse.functions.numbers import percentage, rounded_ratio
 from bedpulse.functions.regions import address_district
 from bedpulse.functions.text import non_empty
 from bedpulse.plans.directory.districts import operates_er
-from bedpulse.sources.tables import load
+from bedpulse.sources.tables import load, load_all
 
 
 def count_bands(observations: DataFrame) -> DataFrame:
     """Observations per phone region and band, and their share of the region."""
-    counts = observations.groupBy("region", band().alias("band")).agg(
-        F.count("*").alias("observations")
-    )
     in_region = F.sum("observations").over(Window.partitionBy("region"))
-    return counts.withColumn("share_pct", percentage("observations", in_region))
+    return (
+        observations.groupBy("region", band().alias("band"))
+        .agg(F.count("*").alias("observations"))
+        .withColumn("share_pct", percentage("observations", in_region))
+    )
 
 
 def rank_regions(observations: DataFrame) -> DataFrame:
@@ -31,9 +32,8 @@ def rank_regions(observations: DataFrame) -> DataFrame:
         .select("region", "observations", "saturated", "hospitals", share.alias("saturation_pct"))
     )
     # There is one row per area code, so ranking them in one partition is harmless.
-    return regions.withColumn(
-        "saturation_rank", F.rank().over(Window.orderBy(F.desc("saturation_pct")))
-    )
+    fullest_first = Window.orderBy(F.desc("saturation_pct"))
+    return regions.withColumn("saturation_rank", F.rank().over(fullest_first))
 
 
 def drill_down(observations: DataFrame, directory: DataFrame) -> DataFrame:
@@ -48,15 +48,14 @@ def drill_down(observations: DataFrame, directory: DataFrame) -> DataFrame:
         .otherwise("hospital")
     )
     levels = ("region", "district", "hpid")
+    counts = ("observations", "saturated", "hospitals")
     return (
         observations.groupBy("hpid")
         .agg(*tally())
         .join(operators, "hpid")
         .rollup(*levels)
         .agg(grain.alias("grain"), *merged_tally(), F.count("*").alias("hospitals"))
-        .select(
-            "grain", *levels, "observations", "saturated", "hospitals", saturation_pct(), avg_beds()
-        )
+        .select("grain", *levels, *counts, saturation_pct(), avg_beds())
     )
 
 
@@ -72,4 +71,4 @@ def region_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saturation_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saturation with subtotals, from the whole directory down to the single hospital."""
-    return drill_down(load(spark, data_dir, "er_realtime"), load(spark, data_dir, "er_hospitals"))
+    return drill_down(*load_all(spark, data_dir, "er_realtime", "er_hospitals"))

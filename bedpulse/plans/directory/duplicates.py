@@ -35,9 +35,8 @@ def group_duplicates(directory: DataFrame) -> DataFrame:
     )
     linkable = entries.where(F.isnotnull("a"))
     components = connected_components(linkable.select("a", "b")).renamed("a", "component")
-    members = materialize(
-        lookup_join(linkable.drop("b"), components, ["a"], rescan=True).drop("a"), "members"
-    ).rows
+    labelled = lookup_join(linkable.drop("b"), components, ["a"], rescan=True)
+    members = materialize(labelled.drop("a"), "members").rows
     groups = members.groupBy("component").agg(
         F.min("hpid").alias("group_hpid"),
         F.count("*").alias("group_size"),

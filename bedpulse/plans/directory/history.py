@@ -19,7 +19,7 @@ from bedpulse.schemas import DIRECTORY_LIMITS, ER_HOSPITALS
 from bedpulse.scratch import materialize, scratch_folder
 from bedpulse.sinks.parquet import Report
 from bedpulse.sinks.tables import Table
-from bedpulse.sources.tables import load
+from bedpulse.sources.tables import load_all
 
 HISTORY = f"""
     {ER_HOSPITALS},
@@ -71,9 +71,7 @@ def write_history(responses: DataFrame, stored: DataFrame, target: str, label: s
 def directory_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each directory entry, with their periods and the columns that changed."""
     target = scratch_folder(spark, "history")
-    write_history(
-        load(spark, data_dir, "directory_responses"), load(spark, data_dir, "er_hospitals"), target
-    )
+    write_history(*load_all(spark, data_dir, "directory_responses", "er_hospitals"), target)
     version = ("hpid", "version_no", "valid_from", "valid_to", "changed_columns")
     history = Table(spark, target, HISTORY).read()
     return history.select(*version, "hpname", "duty_addr", "duty_tel", "duty_eryn")

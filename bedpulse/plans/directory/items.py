@@ -50,9 +50,8 @@ def parse_directory_responses(responses: DataFrame, strict: bool = False) -> Dat
     if not strict:
         return parsed
     complaint = F.format_string("Directory response %d failed: %s", "response_id", "outcome")
-    return parsed.withColumn(
-        "outcome", F.when(is_good(), F.col("outcome")).otherwise(F.raise_error(complaint))
-    )
+    good_or_fail = F.when(is_good(), F.col("outcome")).otherwise(F.raise_error(complaint))
+    return parsed.withColumn("outcome", good_or_fail)
 
 
 def _item_texts(parsed: DataFrame) -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bedpulse.functions.numbers import percentage
-from bedpulse.functions.text import strip
+from bedpulse.functions.xml import count_child_tags
 from bedpulse.plans.directory.items import DIRECTORY_TAGS
 from bedpulse.plans.feeds.beds import BED_TAGS
 from bedpulse.plans.feeds.notices import MESSAGE_TAGS
 from bedpulse.scratch import scratch_folder
 from bedpulse.sinks.parquet import Report
 from bedpulse.sinks.tables import Table
-from bedpulse.sources.responses import is_good, parse_responses, parse_responses_with_any_tags
+from bedpulse.sources.responses import ITEM_PATH, is_good, judge_responses, parse_responses
 from bedpulse.sources.tables import load
 
 EXPECTED_TAGS = {
@@ -46,7 +46,7 @@ def verdict_table(spark: SparkSession, location: str) -> Table:
 def gate_responses(answers: DataFrame, target: str, label: str = "") -> Report:
     """Store the outcome of every distinct answer, and quarantine the failed ones."""
     verdicts = (
-        parse_responses(answers)
+        judge_responses(answers)
         .withColumns({"quarantined": ~is_good(), "body": F.when(~is_good(), F.col("body"))})
         .dropDuplicates(_ANSWER)
     )
@@ -65,24 +65,22 @@ def audit_completeness(answers: DataFrame) -> DataFrame:
 
 def profile_tags(answers: DataFrame) -> DataFrame:
     """Per feed and item tag, how often it occurs, how often it is blank, and when it was seen."""
-    good = parse_responses_with_any_tags(answers).where(is_good())
-    children = (
-        good.select(*_ANSWER, "fetched_at", "items")
+    good = judge_responses(answers).where(is_good())
+    tags = (
+        good.select(*_ANSWER, "fetched_at", count_child_tags(good.body, ITEM_PATH).alias("stock"))
         .dropDuplicates(_ANSWER)
-        .selectExpr("feed", "fetched_at", "explode(items.child) AS children")
-        .selectExpr("feed", "fetched_at", "children", "children._tag AS tags")
-        .selectExpr("feed", "fetched_at", "tags", "posexplode_outer(children) AS (child_no, child)")
-        # Of a repeated tag only the first counts. An item without children stays, with a null tag.
-        .where("child_no IS NULL OR array_position(tags, child._tag) = child_no + 1")
+        # An answer whose items have no children stays, with a null tag, so that its items count.
+        .selectExpr("*", "posexplode_outer(stock.tags) AS (tag_no, counts)")
+        .groupBy("feed", "counts.tag")
+        .agg(
+            F.sum("counts.present").alias("items_with_tag"),
+            F.sum("counts.blank").alias("blank_items"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+            F.expr("sum(if(tag_no > 0, 0, stock.elements))").alias("items_counted_here"),
+        )
     )
-    tags = children.groupBy("feed", F.col("child._tag").alias("tag")).agg(
-        F.count("*").alias("items_with_tag"),
-        F.count_if(strip(F.concat_ws("", "child._VALUE")) == "").alias("blank_items"),
-        F.min("fetched_at").alias("first_seen"),
-        F.max("fetched_at").alias("last_seen"),
-        F.expr("count_if(coalesce(child_no, 0) = 0)").alias("items_opened"),
-    )
-    feed_items = F.sum("items_opened").over(Window.partitionBy("feed"))
+    feed_items = F.sum("items_counted_here").over(Window.partitionBy("feed"))
     expected = [f"{feed}/{tag}" for feed, names in EXPECTED_TAGS.items() for tag in names]
     return tags.select(
         "feed",

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bedpulse.functions.clock import format_iso_time
+from bedpulse.functions.clock import clock_literal, format_iso_time
 from bedpulse.functions.numbers import lenient_int
 from bedpulse.functions.text import or_empty, yes_no_flag
-from bedpulse.plans.feeds.notices import notice_snapshots, snapshots_in_force
+from bedpulse.plans.feeds.notices import distinct_polls, notice_snapshots, snapshots_in_force
 from bedpulse.schemas import BED_COUNTS, EQUIPMENT_FLAGS
-from bedpulse.scratch import cached, scratch_folder
+from bedpulse.scratch import cached, materialize, scratch_folder
 from bedpulse.sinks.parquet import Report
 from bedpulse.sinks.tables import Table
 from bedpulse.sources.events import EVENT_FIELDS, encode_event, parse_events
 from bedpulse.sources.responses import item_text, numbered_items, parse_responses
-from bedpulse.sources.tables import load
+from bedpulse.sources.tables import load, load_all
 from bedpulse.sources.topic import FolderTopic, Topic
 
 # The item tag of each text column. Counts and flags are named after their tags.
@@ -22,7 +22,7 @@ BED_TAGS = (*TEXT_TAGS.values(), *BED_COUNTS, *EQUIPMENT_FLAGS.values())
 
 EVENT_TYPE = "er_realtime"
 
-POLL_LOG = "response_id bigint, events bigint"
+POLL_LOG = "response_id bigint, collector_id bigint, fetched_at timestamp_ntz, events bigint"
 
 
 def stage_bed_items(responses: DataFrame) -> DataFrame:
@@ -51,48 +51,60 @@ def stage_bed_items(responses: DataFrame) -> DataFrame:
     return items.withColumn("disposition", disposition)
 
 
-def bed_events(bed_responses: DataFrame, message_responses: DataFrame) -> DataFrame:
-    """One event per good poll and hospital.
+def bed_events(items: DataFrame, polls: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The event of each staged item, given the `distinct_polls` and the stored notice snapshots.
 
     Its notice comes from the snapshot that the collector held at the time of the poll. A hospital
     that this snapshot lacks gets '', never an older notice.
     """
-    items = stage_bed_items(bed_responses).where(F.col("disposition") == "kept")
-    in_force = snapshots_in_force(bed_responses, message_responses)
-    notices = notice_snapshots(message_responses).where(F.col("notice_msg") != "")
+    in_force = snapshots_in_force(polls, snapshots).select("response_id", "refreshed_at")
+    added = {
+        "notice_msg": or_empty("notice_msg"),
+        "data_type": F.lit(EVENT_TYPE),
+        "created_at": format_iso_time(F.col("fetched_at")),
+    }
     return (
-        items.join(in_force.select("response_id", "refreshed_at"), "response_id")
-        .join(notices, ["collector_id", "refreshed_at", "hpid"], "left")
-        .withColumns(
-            {
-                "notice_msg": or_empty("notice_msg"),
-                "data_type": F.lit(EVENT_TYPE),
-                "created_at": format_iso_time(F.col("fetched_at")),
-            }
-        )
+        items.join(in_force, "response_id")
+        .join(snapshots.where("notice_msg != ''"), ["collector_id", "refreshed_at", "hpid"], "left")
+        .withColumns(added)
         .select("response_id", *EVENT_FIELDS)
     )
 
 
+def _unpublished(items: DataFrame, polls: DataFrame, poll_log: Table) -> DataFrame:
+    """The items whose poll the log doesn't hold. It is read back only to the oldest of `polls`."""
+    oldest = polls.agg(F.min("fetched_at")).first()[0] if poll_log.commits.current() else None
+    if oldest is None:
+        return items
+    published = poll_log.read().where(F.col("fetched_at") >= clock_literal(oldest))
+    return items.join(published, "response_id", "left_anti")
+
+
 def publish_bed_feed(
-    bed_responses: DataFrame,
-    message_responses: DataFrame,
-    topic: Topic,
-    poll_log: str,
-    label: str = "",
+    bed_responses: DataFrame, snapshots: DataFrame, topic: Topic, poll_log: str, label: str = ""
 ) -> Report:
-    """Publish the polls' events as JSON, and add each poll's number of events to `poll_log`."""
-    events = bed_events(bed_responses, message_responses)
-    encoded = events.select(
-        F.col("response_id").alias("source_id"), encode_event().alias("payload")
-    )
-    with cached(encoded) as records:
-        published = topic.publish(records, label)
-        per_poll = records.groupBy("source_id").count().toDF("response_id", "events")
-        logged = Table(events.sparkSession, poll_log, POLL_LOG).append(per_poll, label)
+    """Publish the polls' events as JSON, and add each poll's number of events to `poll_log`.
+
+    Polls that this log already holds are passed over, so an answer that lands again, or a second
+    run over the same folder, publishes nothing twice.
+    """
+    log_table = Table(bed_responses.sparkSession, poll_log, POLL_LOG)
+    polls = distinct_polls(bed_responses)
+    kept = stage_bed_items(bed_responses).where("disposition = 'kept'")
+    with cached(_unpublished(kept, polls, log_table)) as items:
+        events = bed_events(items, polls, snapshots).withColumn("payload", encode_event())
+        published = topic.publish(events.selectExpr("response_id AS source_id", "payload"), label)
+        per_poll = items.groupBy(*polls.columns).agg(F.count("*").alias("events"))
+        logged = log_table.append(per_poll, label)
     return {"polls": logged.get("rows", 0), "events": published.get("rows", 0)}
 
 
+def published_events(spark: SparkSession, topic: FolderTopic) -> DataFrame:
+    """The events in a folder, read back from their JSON, each with its poll's `response_id`."""
+    events = parse_events(topic.published(spark))
+    return events.selectExpr("source_id AS response_id", *EVENT_FIELDS)
+
+
 def bed_feed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bed item as a typed row, and whether it is published, lacks an id or is replaced."""
     return stage_bed_items(load(spark, data_dir, "bed_responses"))
@@ -102,11 +114,7 @@ def bed_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the collection job and return the events that it published, read back from their JSON."""
     folder = scratch_folder(spark, "bed-feed")
     topic = FolderTopic(f"{folder}/topic")
-    publish_bed_feed(
-        load(spark, data_dir, "bed_responses"),
-        load(spark, data_dir, "message_responses"),
-        topic,
-        f"{folder}/polls",
-    )
-    events = parse_events(topic.published(spark))
-    return events.selectExpr("source_id AS response_id", *EVENT_FIELDS)
+    polls, messages = load_all(spark, data_dir, "bed_responses", "message_responses")
+    snapshots = materialize(notice_snapshots(messages), "notices").rows
+    publish_bed_feed(polls, snapshots, topic, f"{folder}/polls")
+    return published_events(spark, topic)

@@ -16,9 +16,9 @@ from bedpulse.operators.latest import latest_rows
 from bedpulse.operators.ordered import Ordering, running
 from bedpulse.scratch import cached, materialize, scratch_folder
 from bedpulse.sinks.parquet import Report
-from bedpulse.sinks.releases import current_release, publish_release
-from bedpulse.sources.responses import hospitals_listed, is_good, landed_once, parse_responses
-from bedpulse.sources.tables import load
+from bedpulse.sinks.tables import KeyedTable
+from bedpulse.sources.responses import hospitals_listed, is_good, judge_responses, parse_responses
+from bedpulse.sources.tables import load, load_all
 
 NOTICE_TAG = "symBlkMsg"
 MESSAGE_TAGS = ("hpid", NOTICE_TAG)
@@ -27,6 +27,7 @@ CACHE_LIFETIME = HOUR
 DAILY_CALL_QUOTA = 1000
 
 SNAPSHOT = ("collector_id", "refreshed_at")
+_SNAPSHOT_SCHEMA = "collector_id bigint, refreshed_at timestamp_ntz"
 
 _COLLECTOR_TIMELINE = Ordering(("collector_id",), "at", timedelta(minutes=1))
 
@@ -46,11 +47,25 @@ def notice_snapshots(message_responses: DataFrame) -> DataFrame:
     return latest_rows(answers, [*SNAPSHOT, "hpid"], order).drop(*order)
 
 
+def snapshot_table(spark: SparkSession, location: str) -> KeyedTable:
+    """The notices that `load_notices` has stored at `location`."""
+    schema = f"{_SNAPSHOT_SCHEMA}, hpid string, notice_msg string, answered boolean"
+    return KeyedTable(spark, f"{location}/snapshots", schema, [*SNAPSHOT, "hpid"])
+
+
+def refresh_table(spark: SparkSession, location: str) -> KeyedTable:
+    """How many hospitals each snapshot at `location` holds, and for how many the call failed."""
+    schema = f"{_SNAPSHOT_SCHEMA}, snapshot_hospitals bigint, failed_hospitals bigint"
+    return KeyedTable(spark, f"{location}/refreshes", schema, SNAPSHOT)
+
+
 def load_notices(message_responses: DataFrame, target: str, label: str = "") -> Report:
-    """Publish the `snapshots`, together with `refreshes`: how many hospitals each one holds."""
+    """Add the snapshots of finished refreshes to those at `target`, all of them or none."""
+    spark = message_responses.sparkSession
     with cached(notice_snapshots(message_responses)) as snapshots:
-        datasets = {"snapshots": snapshots, "refreshes": snapshot_sizes(snapshots)}
-        return publish_release(snapshots.sparkSession, target, datasets, label)
+        stored = snapshot_table(spark, target).upsert(snapshots, label)
+        counted = refresh_table(spark, target).upsert(snapshot_sizes(snapshots), label)
+    return {"notices": stored.get("rows", 0), "refreshes": counted.get("rows", 0)}
 
 
 def snapshot_sizes(snapshots: DataFrame) -> DataFrame:
@@ -60,15 +75,20 @@ def snapshot_sizes(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def snapshots_in_force(bed_responses: DataFrame, message_responses: DataFrame) -> DataFrame:
-    """For each poll, `refreshed_at` of its collector's newest snapshot at that time, or null.
+def distinct_polls(bed_responses: DataFrame) -> DataFrame:
+    """Who polled when, once per answer and without reading any body."""
+    return bed_responses.select("response_id", "collector_id", "fetched_at").distinct()
+
 
-    No body is read, and the as-of match is a running maximum over polls and refreshes together,
-    so polls are never paired with all the snapshots before them.
+def snapshots_in_force(polls: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Give `distinct_polls` the `refreshed_at` of their collector's newest snapshot then, or null.
+
+    The as-of match is a running maximum over polls and refreshes together, so polls are never
+    paired with all the snapshots before them.
     """
-    polls = bed_responses.selectExpr("response_id", "collector_id", "fetched_at AS at").distinct()
-    refreshes = message_responses.selectExpr(*SNAPSHOT, "refreshed_at AS at").distinct()
-    timeline = polls.unionByName(refreshes, allowMissingColumns=True)
+    refreshes = snapshots.selectExpr(*SNAPSHOT, "refreshed_at AS at").distinct()
+    moments = polls.withColumnRenamed("fetched_at", "at")
+    timeline = moments.unionByName(refreshes, allowMissingColumns=True)
     return (
         running(timeline, _COLLECTOR_TIMELINE, "refreshed_at", F.max)
         .where(F.isnotnull("response_id"))
@@ -78,11 +98,10 @@ def snapshots_in_force(bed_responses: DataFrame, message_responses: DataFrame) -
 
 def measure_cache_age(bed_responses: DataFrame, message_responses: DataFrame) -> DataFrame:
     """For each good poll, the age and completeness of the snapshot that it drew on."""
-    good_polls = landed_once(parse_responses(bed_responses).where(is_good()).select("response_id"))
+    good_polls = judge_responses(bed_responses).where(is_good()).select("response_id").distinct()
     sizes = materialize(snapshot_sizes(notice_snapshots(message_responses)), "snapshots")
-    in_force = lookup_join(
-        snapshots_in_force(bed_responses, message_responses), sizes, SNAPSHOT, "left"
-    )
+    polls = snapshots_in_force(distinct_polls(bed_responses), sizes.rows)
+    in_force = lookup_join(polls, sizes, SNAPSHOT, "left")
     age = F.col("fetched_at") - F.col("refreshed_at")
     return good_polls.join(in_force, "response_id").select(
         "response_id",
@@ -108,13 +127,11 @@ def schedule_refreshes(bed_responses: DataFrame) -> DataFrame:
         .where("api_calls > 0")
     )
     # Of simultaneous polls, only the first can refresh.
-    polls = materialize(
-        productive.groupBy("collector_id", "fetched_at").agg(
-            F.min("response_id").alias("response_id"),
-            F.min_by("api_calls", "response_id").cast("bigint").alias("api_calls"),
-        ),
-        "polls",
-    ).rows
+    first_polls = productive.groupBy("collector_id", "fetched_at").agg(
+        F.min("response_id").alias("response_id"),
+        F.min_by("api_calls", "response_id").cast("bigint").alias("api_calls"),
+    )
+    polls = materialize(first_polls, "polls").rows
     node = F.struct("collector_id", "fetched_at").alias("node")
     starts = polls.groupBy("collector_id").agg(F.min("fetched_at").alias("fetched_at")).select(node)
     refreshes = follow_chains(starts, _next_refreshes(polls)).select("node.*", "step")
@@ -154,14 +171,12 @@ def notice_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the notice refresh and return the stored snapshots that polls reuse."""
     target = scratch_folder(spark, "notices")
     load_notices(load(spark, data_dir, "message_responses"), target)
-    return spark.read.parquet(f"{current_release(spark, target)}/snapshots")
+    return snapshot_table(spark, target).read()
 
 
 def notice_cache_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which snapshot was in force at each poll, how old it was and how much of it had failed."""
-    return measure_cache_age(
-        load(spark, data_dir, "bed_responses"), load(spark, data_dir, "message_responses")
-    )
+    return measure_cache_age(*load_all(spark, data_dir, "bed_responses", "message_responses"))
 
 
 def notice_refresh_schedule(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from bedpulse.functions.numbers import decimals_as_doubles
 from bedpulse.plans.directory.upsert import directory_table, upsert_directory
 from bedpulse.plans.feeds.beds import publish_bed_feed
-from bedpulse.plans.mart.rollup import backfill_mart, mart_table
+from bedpulse.plans.feeds.notices import notice_snapshots, snapshot_table
+from bedpulse.plans.mart.rollup import FIGURES, MART_KEY, backfill_mart, mart_table
 from bedpulse.plans.observations.table import append_observations, observation_table
 from bedpulse.scratch import scratch_folder
 from bedpulse.sinks.parquet import Report
 from bedpulse.sources.events import decode_events
-from bedpulse.sources.tables import load
+from bedpulse.sources.tables import load_all
 from bedpulse.sources.topic import FolderTopic
 
 _LABEL = "replay"
@@ -24,21 +25,23 @@ def replay_feeds(
     directory: DataFrame,
     target: str,
 ) -> dict[str, Report]:
-    """Rebuild `directory`, `topic`, `observations` and `mart` below `target` from landed answers.
+    """Build `directory`, `notices`, `topic`, `observations` and `mart` below `target`.
 
     Every stage reads what the earlier ones stored and commits once. Run again with the same
     target, the job skips the finished stages. Observations keep the time of their poll.
     """
     spark = directory.sparkSession
     topic = FolderTopic(f"{target}/topic")
+    notices = snapshot_table(spark, f"{target}/notices")
     observations = observation_table(spark, f"{target}/observations")
     reports = {}
 
     reports["directory"] = upsert_directory(
         directory_responses, directory, f"{target}/directory", f"{target}/set-aside", _LABEL
     )
+    reports["notices"] = notices.upsert(notice_snapshots(message_responses), _LABEL)
     reports["topic"] = publish_bed_feed(
-        bed_responses, message_responses, topic, f"{target}/polls", _LABEL
+        bed_responses, notices.read(), topic, f"{target}/polls", _LABEL
     )
     events = decode_events(topic.published(spark)).withColumn("created_at", F.col("event_time"))
     reports["observations"] = append_observations(observations, events, _LABEL)
@@ -50,12 +53,7 @@ def replay_feeds(
 def feeds_to_hourly_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from raw API answers to the hourly mart, and return that mart."""
     target = scratch_folder(spark, "replay")
-    replay_feeds(
-        load(spark, data_dir, "bed_responses"),
-        load(spark, data_dir, "message_responses"),
-        load(spark, data_dir, "directory_responses"),
-        load(spark, data_dir, "er_hospitals"),
-        target,
-    )
+    inputs = ("bed_responses", "message_responses", "directory_responses", "er_hospitals")
+    replay_feeds(*load_all(spark, data_dir, *inputs), target)
     mart = mart_table(spark, f"{target}/mart").read()
-    return decimals_as_doubles(mart.drop("id", "created_at", "run_id"))
+    return decimals_as_doubles(mart.select(*MART_KEY, *FIGURES))

@@ -4,16 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedpulse.functions.beds import free_beds, is_full
+from bedpulse.functions.geo import LATITUDES, in_korea
 from bedpulse.operators.joins import lookup_join
 from bedpulse.operators.proximity import chained_groups, nearest
 from bedpulse.plans.directory.districts import operates_er
 from bedpulse.plans.observations.table import latest_observations
 from bedpulse.scratch import materialize
-from bedpulse.sources.tables import load
-
-# The box around Korea. Coordinates outside it are zero, swapped or otherwise wrong.
-LATITUDES = (33, 39)
-LONGITUDES = (124, 132)
+from bedpulse.sources.tables import load_all
 
 CELLS_PER_DEGREE = 10
 NEIGHBOUR_METRES = 5000
@@ -21,10 +18,10 @@ NEIGHBOUR_METRES = 5000
 
 def located_operators(observations: DataFrame, directory: DataFrame) -> DataFrame:
     """The emergency-room operators with a plausible position, and their latest `hvec` if any."""
-    plausible = F.col("wgs84_lat").between(*LATITUDES) & F.col("wgs84_lon").between(*LONGITUDES)
-    operators = directory.where(operates_er() & plausible).select("hpid", "wgs84_lat", "wgs84_lon")
-    return operators.join(
-        latest_observations(observations, ["hvec"]).drop("created_at"), "hpid", "left"
+    return (
+        directory.where(operates_er() & in_korea("wgs84_lat", "wgs84_lon"))
+        .join(latest_observations(observations, ["hvec"]), "hpid", "left")
+        .select("hpid", "wgs84_lat", "wgs84_lon", "hvec")
     )
 
 
@@ -68,9 +65,8 @@ def find_alternatives(operators: DataFrame, n: int = 3) -> DataFrame:
 def find_hotspots(operators: DataFrame, metres: int = NEIGHBOUR_METRES) -> DataFrame:
     """Group the full ones of the `located_operators` that chains of neighbours connect."""
     points = _stored_points(operators.where(is_full()))
-    members = materialize(
-        chained_groups(points, metres, max(LATITUDES)).drop("point"), "members"
-    ).rows
+    grouped = chained_groups(points, metres, max(LATITUDES))
+    members = materialize(grouped.drop("point"), "members").rows
     hotspots = members.groupBy("group").agg(
         F.min("id").alias("hotspot_hpid"),
         F.count("*").alias("hotspot_size"),
@@ -81,13 +77,11 @@ def find_hotspots(operators: DataFrame, metres: int = NEIGHBOUR_METRES) -> DataF
 
 
 def _load_operators(spark: SparkSession, data_dir: str) -> DataFrame:
-    return located_operators(
-        load(spark, data_dir, "er_realtime"), load(spark, data_dir, "er_hospitals")
-    )
+    return located_operators(*load_all(spark, data_dir, "er_realtime", "er_hospitals"))
 
 
 def map_grid_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live status per map cell, so that a national map stays under the dashboard's row limit."""
+    """The live status per map cell, so that a national map fits the dashboard's row limit."""
     return grid_status(_load_operators(spark, data_dir))
 
 

@@ -11,7 +11,7 @@ from bedpulse.schemas import ER_HOURLY_STATUS, HOURLY_FIGURES
 from bedpulse.scratch import scratch_folder
 from bedpulse.sinks.parquet import Report
 from bedpulse.sinks.tables import Table
-from bedpulse.sources.tables import load
+from bedpulse.sources.tables import load, load_all
 
 MART_KEY = ("stat_hour", "region")
 FIGURES = ("avg_beds", "zero_count", "total_hospitals", "saturation_pct")
@@ -87,9 +87,7 @@ def build_nationwide_mart(observations: DataFrame, target: str, label: str = "")
 def hourly_status_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the hourly regional mart for the whole stored history in one run."""
     target = scratch_folder(spark, "mart")
-    backfill_mart(
-        load(spark, data_dir, "er_realtime"), load(spark, data_dir, "er_hospitals"), target
-    )
+    backfill_mart(*load_all(spark, data_dir, "er_realtime", "er_hospitals"), target)
     return decimals_as_doubles(mart_table(spark, target).read().select(*MART_KEY, *FIGURES))
 
 

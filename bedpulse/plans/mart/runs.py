@@ -25,7 +25,7 @@ from bedpulse.plans.observations.table import loaded_between
 from bedpulse.scratch import cached, scratch_folder
 from bedpulse.sinks.parquet import Report
 from bedpulse.sinks.tables import Table
-from bedpulse.sources.tables import load
+from bedpulse.sources.tables import load, load_all
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ def single_run(spark: SparkSession, start: datetime, end: datetime, run_id: int)
 
 
 def aligned_ranges(runs: DataFrame) -> DataFrame:
-    """Each run's interval in Korean time with both ends floored to the hour; the end is excluded."""
+    """Each run's interval in Korean time, both ends floored to the hour; the end is excluded."""
     start, end = (
         numbered_hour(hour_number(utc_to_korea(F.col(name))))
         for name in ("data_interval_start", "data_interval_end")
@@ -66,7 +66,10 @@ def covered_hours(runs: DataFrame) -> DataFrame:
 
 
 def _status_in_reach(runs: DataFrame, observations: DataFrame, directory: DataFrame) -> DataFrame:
-    """Log each run's range, and aggregate only the observations between their outermost bounds."""
+    """Log each run's range, and aggregate only the observations between their outermost bounds.
+
+    There are about 24 runs a day, whatever the amount of data.
+    """
     start, end = datetime.max, datetime.min
     for run in aligned_ranges(runs).toLocalIterator():
         log.info("Run %d covers %s to %s", run.run_id, run.range_start, run.range_end)
@@ -109,12 +112,10 @@ def insert_missing(
     )
     stored = mart.read().selectExpr("stat_hour AS stored_hour", "region AS stored_region")
     already_stored = F.expr("stat_hour = stored_hour AND region <=> stored_region")
-    with cached(
-        _status_in_reach(runs, observations, directory).join(first_runs, "stat_hour")
-    ) as fresh:
-        inserted = mart.append(
-            fresh.join(stored, already_stored, "left_anti"), label
-        ).get("rows", 0)
+    fresh = _status_in_reach(runs, observations, directory).join(first_runs, "stat_hour")
+    with cached(fresh):
+        missing = fresh.join(stored, already_stored, "left_anti")
+        inserted = mart.append(missing, label).get("rows", 0)
         report = {"inserted": inserted, "skipped": fresh.count() - inserted}
     log.info("Loaded the missing hours: %s", report)
     return report
@@ -137,15 +138,14 @@ def audit_run_coverage(runs: DataFrame, observations: DataFrame) -> DataFrame:
             F.max_by("run_id", F.struct("created_at", "run_id")).alias("last_run_id"),
         )
     )
-    status = (
-        F.when(F.isnull("runs"), "missed").when(F.col("runs") == 1, "once").otherwise("repeated")
-    )
+    run_count = F.zeroifnull("runs")
+    status = F.when(run_count == 0, "missed").when(run_count == 1, "once").otherwise("repeated")
     return (
         calendar.join(observed, "stat_hour", "left")
         .join(covered, "stat_hour", "left")
         .select(
             "stat_hour",
-            F.zeroifnull("runs").alias("run_count"),
+            run_count.alias("run_count"),
             "last_run_id",
             F.zeroifnull("count").alias("observations"),
             status.alias("status"),
@@ -154,7 +154,7 @@ def audit_run_coverage(runs: DataFrame, observations: DataFrame) -> DataFrame:
 
 
 def _run_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [load(spark, data_dir, name) for name in ("hourly_runs", "er_realtime", "er_hospitals")]
+    return load_all(spark, data_dir, "hourly_runs", "er_realtime", "er_hospitals")
 
 
 def _copy_of_stored_mart(spark: SparkSession, data_dir: str) -> Table:
@@ -178,7 +178,7 @@ def hourly_status_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_status_insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the runs insert if they load only the hours and regions that the mart lacks."""
+    """The rows that the runs insert if they load only the hours and regions the mart lacks."""
     mart = _copy_of_stored_mart(spark, data_dir)
     insert_missing(*_run_inputs(spark, data_dir), mart)
     inserted = mart.read_commits(mart.commits.current()[-1:])
@@ -187,6 +187,4 @@ def hourly_status_insert_missing(spark: SparkSession, data_dir: str) -> DataFram
 
 def hourly_run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours that the scheduler skips or runs twice, and how many observations they hold."""
-    return audit_run_coverage(
-        load(spark, data_dir, "hourly_runs"), load(spark, data_dir, "er_realtime")
-    )
+    return audit_run_coverage(*load_all(spark, data_dir, "hourly_runs", "er_realtime"))

@@ -10,13 +10,13 @@ from bedpulse.schemas import ER_HOURLY_STATUS
 from bedpulse.scratch import scratch_folder
 from bedpulse.sinks.parquet import Report
 from bedpulse.sinks.tables import Table
-from bedpulse.sources.tables import load
+from bedpulse.sources.tables import load, load_all
 
 REPAIRED_MART = f"{ER_HOURLY_STATUS}, copies bigint, conflicting boolean"
 
 
 def without_reruns(mart: DataFrame) -> DataFrame:
-    """The last written row of each hour and region, its `copies` and whether they are `conflicting`."""
+    """The last written row per hour and region, its `copies` and if they are `conflicting`."""
     figures = F.struct(*FIGURES)
     return (
         mart.groupBy(*MART_KEY)
@@ -79,9 +79,7 @@ def daily_status(mart: DataFrame) -> DataFrame:
             F.sum("total_hospitals").alias("total_hospitals"),
             percentage(F.sum("zero_count"), F.sum("total_hospitals")).alias("saturation_pct"),
             F.try_divide(weighted_beds, weight).alias("avg_beds"),
-            F.min_by(
-                "stat_hour", F.struct(-F.col("saturation_pct"), "stat_hour")
-            ).alias("peak_hour"),
+            F.expr("min_by(stat_hour, struct(-saturation_pct, stat_hour))").alias("peak_hour"),
         )
     )
 
@@ -96,11 +94,7 @@ def hourly_status_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_status_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the rows of the stored mart that are missing, outdated or without observations."""
-    return reconcile(
-        load(spark, data_dir, "er_hourly_status"),
-        load(spark, data_dir, "er_realtime"),
-        load(spark, data_dir, "er_hospitals"),
-    )
+    return reconcile(*load_all(spark, data_dir, "er_hourly_status", "er_realtime", "er_hospitals"))
 
 
 def daily_status_from_mart(spark: SparkSession, data_dir: str) -> DataFrame:

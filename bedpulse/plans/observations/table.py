@@ -24,6 +24,11 @@ OBSERVATIONS = f"""
 
 # After `last_per_load`, two hours hold no more of a hospital's rows than there were loads.
 HOSPITAL_TIMELINE = Ordering(("hpid",), "created_at", timedelta(hours=2))
+
+# The distinct load times of the whole table.
+LOAD_TIMELINE = Ordering((), "created_at", timedelta(hours=1))
+
+
 def observation_table(spark: SparkSession, location: str) -> Table:
     return Table(spark, location, OBSERVATIONS, partition_by=["created_date"])
 
@@ -48,7 +53,7 @@ def _highest_id(table: Table) -> int:
 
 
 def loaded_between(observations: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The rows created from `start` up to but excluding `end`; other dates' folders stay unread."""
+    """The rows created from `start` up to but excluding `end`; other dates stay unread."""
     time, start, end = F.col("created_at"), clock_literal(start), clock_literal(end)
     rows = observations.where((time >= start) & (time < end))
     if "created_date" in observations.columns:

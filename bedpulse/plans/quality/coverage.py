@@ -3,22 +3,19 @@
 Observations are reduced to a row or a few per hospital before they are joined to the directory.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bedpulse.functions.clock import STALE_AFTER, interval
 from bedpulse.functions.numbers import percentage
-from bedpulse.functions.text import ascii_lower, non_empty, strip
+from bedpulse.functions.text import loose_id, non_empty
 from bedpulse.plans.directory.districts import operates_er
-from bedpulse.sources.tables import load
-
-
-def _loose_id() -> Column:
-    return ascii_lower(strip("hpid")).alias("loose_id")
+from bedpulse.sources.tables import load_all
 
 
 def find_unlisted(observations: DataFrame, directory: DataFrame) -> DataFrame:
-    """Reporting ids that the directory lacks, and the listed id that each may be a misspelling of."""
+    """Reporting ids that the directory lacks, and the listed id that each may have meant."""
+    loose = loose_id("hpid").alias("loose_id")
     reporters = (
         observations.where(non_empty("hpid"))
         .groupBy("hpid")
@@ -28,10 +25,10 @@ def find_unlisted(observations: DataFrame, directory: DataFrame) -> DataFrame:
             F.min("created_at").alias("first_seen"),
         )
     )
-    spellings = directory.groupBy(_loose_id()).agg(F.min("hpid").alias("likely_hpid"))
+    spellings = directory.groupBy(loose).agg(F.min("hpid").alias("likely_hpid"))
     return (
         reporters.join(directory, "hpid", "left_anti")
-        .select("*", _loose_id())
+        .select("*", loose)
         .join(spellings, "loose_id", "left")
         .selectExpr(
             "hpid",
@@ -68,14 +65,11 @@ def find_silent(observations: DataFrame, directory: DataFrame) -> DataFrame:
 
 def cross_region_codings(observations: DataFrame, directory: DataFrame) -> DataFrame:
     """Observations and hospitals per phone region and directory region."""
+    entries = directory.selectExpr("hpid", "region AS directory_region", "true AS entry")
     cells = (
         observations.groupBy(F.col("region").alias("phone_region"), "hpid")
         .count()
-        .join(
-            directory.selectExpr("hpid", "region AS directory_region", "true AS entry"),
-            "hpid",
-            "left",
-        )
+        .join(entries, "hpid", "left")
         .groupBy("phone_region", F.isnotnull("entry").alias("listed"), "directory_region")
         .agg(F.sum("count").alias("observations"), F.count_if(non_empty("hpid")).alias("hospitals"))
     )
@@ -85,18 +79,14 @@ def cross_region_codings(observations: DataFrame, directory: DataFrame) -> DataF
 
 def directory_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reporting hospitals that the directory lacks, whose observations the mart silently loses."""
-    return find_unlisted(
-        load(spark, data_dir, "er_realtime"), load(spark, data_dir, "er_hospitals")
-    )
+    return find_unlisted(*load_all(spark, data_dir, "er_realtime", "er_hospitals"))
 
 
 def silent_er_operators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emergency-room operators for which the dashboard has no current bed count."""
-    return find_silent(load(spark, data_dir, "er_realtime"), load(spark, data_dir, "er_hospitals"))
+    return find_silent(*load_all(spark, data_dir, "er_realtime", "er_hospitals"))
 
 
 def region_coding_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross phone region with directory region, to judge the phone guess and the mart's coverage."""
-    return cross_region_codings(
-        load(spark, data_dir, "er_realtime"), load(spark, data_dir, "er_hospitals")
-    )
+    """Cross phone and directory region, to judge the phone guess and the mart's coverage."""
+    return cross_region_codings(*load_all(spark, data_dir, "er_realtime", "er_hospitals"))

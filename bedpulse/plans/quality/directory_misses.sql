@@ -1,6 +1,5 @@
 WITH spellings AS (
-    SELECT hpid, translate(regexp_replace(hpid, '\A[\s\v\x85\pZ]+|[\s\v\x85\pZ]+\z', '', 'g'),
-                           'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS loose
+    SELECT hpid, $loose_hpid AS loose
     FROM (SELECT hpid FROM er_realtime UNION SELECT hpid FROM er_hospitals)
 ), listed AS (
     SELECT loose, min(hpid) AS likely_hpid FROM spellings JOIN er_hospitals USING (hpid) GROUP BY 1

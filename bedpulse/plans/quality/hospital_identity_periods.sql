@@ -1,0 +1,12 @@
+WITH numbered AS (
+    SELECT *, lead(created_at) OVER in_order AS next_at,
+           row_number() OVER in_order
+           - row_number() OVER (PARTITION BY hpid, hpname, duty_tel, region ORDER BY created_at)
+               AS period_no
+    FROM ($last_per_load)
+    WINDOW in_order AS (PARTITION BY hpid ORDER BY created_at)
+)
+SELECT hpid, min(created_at) AS first_seen, max(created_at) AS last_seen,
+       last(next_at ORDER BY created_at) AS changed_at, hpname, duty_tel, region, count(*) AS loads
+FROM numbered
+GROUP BY hpid, hpname, duty_tel, region, period_no

@@ -1,5 +1,8 @@
 """A daily profile of the observation table's columns."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,31 +18,30 @@ _COLUMN_GROUPS = (
 )
 
 
+def _count_values(observations: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Partial counts per date, `column_name` and `value`, from a scan of only these columns."""
+    cells = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col(name).cast("string").alias("value"),
+            (F.col(name) if name in BED_COUNTS else F.length(name)).alias("measure"),
+        )
+        for name in columns
+    ]
+    return (
+        observations.groupBy(F.to_date("created_at").alias("created_date"), *columns)
+        .agg(F.count("*").alias("n"))
+        .select("created_date", "n", F.inline(F.array(*cells)))
+    )
+
+
 def profile_columns(observations: DataFrame) -> DataFrame:
     """Per date and reported column: nulls, empties, exact distinct values and the range.
 
     The range is that of the values for counts, and of the lengths for texts.
     """
-
-    def cell(name: str) -> str:
-        measure = name if name in BED_COUNTS else f"length({name})"
-        fields = f"'{name}' AS column_name, CAST({name} AS string) AS value, {measure} AS measure"
-        return f"if(grouping({name}) = 0, ({fields}), NULL)"
-
-    columns = [name for group in _COLUMN_GROUPS for name in group]
-    combinations = (
-        observations.withColumn("created_date", F.to_date("created_at"))
-        .groupingSets(
-            [["created_date", *group] for group in _COLUMN_GROUPS], "created_date", *columns
-        )
-        .agg(
-            F.count("*").alias("n"),
-            F.expr(f"array({', '.join(map(cell, columns))})").alias("cells"),
-        )
-    )
     return (
-        combinations.select("created_date", "n", F.inline("cells"))
-        .where(F.isnotnull("column_name"))
+        reduce(DataFrame.union, [_count_values(observations, group) for group in _COLUMN_GROUPS])
         .groupBy("created_date", "column_name", "value", "measure")
         .agg(F.sum("n").alias("n"))
         .groupBy("created_date", "column_name")

@@ -2,15 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bedpulse.functions.clock import HOUR, STALE_AFTER, interval, seconds, time_window
+from bedpulse.functions.clock import STALE_AFTER, interval, seconds, time_window
 from bedpulse.functions.text import non_empty
 from bedpulse.operators.joins import lookup_join
-from bedpulse.operators.ordered import Ordering, compare_with_next, running
+from bedpulse.operators.ordered import Ordering, compare_with_next, numbered
 from bedpulse.operators.runs import collapse_runs
-from bedpulse.plans.observations.table import HOSPITAL_TIMELINE, readings
+from bedpulse.plans.observations.table import HOSPITAL_TIMELINE, LOAD_TIMELINE, readings
 from bedpulse.schemas import BED_COUNTS
 from bedpulse.scratch import materialize
 from bedpulse.sources.tables import load
@@ -20,49 +20,54 @@ FROZEN_AFTER = timedelta(hours=3)
 # How many median absolute deviations from its hospital's median make a count an outlier.
 OUTLIER_SCORE = 10
 
+# A week has at most 672 quarter hours, however often a hospital reports.
+_STRETCHES = Ordering(("hpid",), "first_at", timedelta(days=7))
 
-def find_gaps(observations: DataFrame) -> DataFrame:
-    """Each hospital's pauses of more than three polls, and how many loads went by without it."""
+
+def _pauses(observations: DataFrame) -> DataFrame:
+    """Each hospital's pauses of more than three polls, from `gap_start` to `gap_end`."""
     # No gap fits inside a stretch as long as the threshold, so only the stretches' ends matter.
     stretches = (
         observations.where(non_empty("hpid"))
         .groupBy("hpid", time_window("created_at", STALE_AFTER).start)
-        .agg(F.min("created_at").alias("first_at"), F.max("created_at").alias("gap_start"))
-        .select("hpid", "first_at", "gap_start")
-    )
-    pause = F.col("next.first_at") - F.col("gap_start")
-    ordering = Ordering(("hpid",), "first_at", timedelta(days=7))
-    gaps = compare_with_next(stretches, ordering, ["first_at"], pause > interval(STALE_AFTER)).select(
-        "hpid", "gap_start", F.col("next.first_at").alias("gap_end"), seconds(pause).alias(
-            "gap_seconds"
-        )
+        .agg(F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
+        .select("hpid", "first_at", "last_at")
     )
+    too_long = F.col("next.first_at") - F.col("last_at") > interval(STALE_AFTER)
+    pauses = compare_with_next(stretches, _STRETCHES, ["first_at"], too_long)
+    return pauses.selectExpr("hpid", "last_at AS gap_start", "next.first_at AS gap_end")
 
-    load_times = observations.select("created_at").distinct().withColumn("load_no", F.lit(1))
-    loads = materialize(
-        running(load_times, Ordering((), "created_at", HOUR), "load_no", F.sum), "loads"
-    )
-    gaps = lookup_join(gaps, loads.renamed("gap_start", "load_before"), ["gap_start"])
-    gaps = lookup_join(gaps, loads.renamed("gap_end", "load_after"), ["gap_end"])
-    return gaps.selectExpr(
-        "hpid",
-        "gap_start",
-        "gap_end",
-        "gap_seconds",
-        "load_after - load_before - 1 AS loads_missed",
+
+def find_gaps(observations: DataFrame) -> DataFrame:
+    """Each hospital's pauses of more than three polls, and how many loads went by without it."""
+    load_times = observations.select("created_at").distinct()
+    loads = materialize(numbered(load_times, LOAD_TIMELINE, "load_no"), "loads")
+    return (
+        _pauses(observations)
+        .transform(lookup_join, loads.renamed("gap_start", "load_before"), ["gap_start"])
+        .transform(lookup_join, loads.renamed("gap_end", "load_after"), ["gap_end"])
+        .select(
+            "hpid",
+            "gap_start",
+            "gap_end",
+            seconds(F.expr("gap_end - gap_start")).alias("gap_seconds"),
+            F.expr("load_after - load_before - 1").alias("loads_missed"),
+        )
     )
 
 
 def find_frozen(observations: DataFrame) -> DataFrame:
     """Unbroken runs of readings, at least three hours long, in which no count changes."""
-    series = readings(observations, "hvoc", "hvgc").withColumn("readings", F.lit(1))
-    long_enough = F.col("last_at") - F.col("first_at") >= interval(FROZEN_AFTER)
     runs = collapse_runs(
-        series, HOSPITAL_TIMELINE, BED_COUNTS, {"readings": F.sum}, long_enough, STALE_AFTER
-    )
-    return runs.selectExpr(
-        "hpid", "first_at AS started_at", "last_at AS ended_at", "readings", *BED_COUNTS
+        readings(observations, "hvoc", "hvgc").withColumn("readings", F.lit(1)),
+        HOSPITAL_TIMELINE,
+        same=BED_COUNTS,
+        measures={"readings": F.sum},
+        max_gap=STALE_AFTER,
+        min_length=FROZEN_AFTER,
     )
+    period = ("first_at AS started_at", "last_at AS ended_at")
+    return runs.selectExpr("hpid", *period, "readings", *BED_COUNTS)
 
 
 def find_outliers(observations: DataFrame) -> DataFrame:
@@ -71,15 +76,16 @@ def find_outliers(observations: DataFrame) -> DataFrame:
     Both medians come from each hospital's histogram, which has one row per distinct count however
     often the hospital reports.
     """
+
+    def median(value: str) -> Column:
+        return F.expr(f"percentile({value}, 0.5, count)").over(Window.partitionBy("hpid"))
+
     counted = observations.where(non_empty("hpid") & F.isnotnull("hvec"))
-    hospital = Window.partitionBy("hpid")
     outlying = (
         counted.groupBy("hpid", "hvec")
         .count()
-        .withColumn("median_hvec", F.expr("percentile(hvec, 0.5, count)").over(hospital))
-        .withColumn(
-            "deviation", F.expr("percentile(abs(hvec - median_hvec), 0.5, count)").over(hospital)
-        )
+        .withColumn("median_hvec", median("hvec"))
+        .withColumn("deviation", median("abs(hvec - median_hvec)"))
         .selectExpr("hpid", "hvec", "median_hvec", "greatest(deviation, 1) AS spread")
         .withColumn("score", F.expr("(hvec - median_hvec) / spread"))
         .where(F.abs("score") > OUTLIER_SCORE)

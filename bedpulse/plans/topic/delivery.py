@@ -15,7 +15,7 @@ _PARTITION_LOG = Ordering(("topic_partition",), "topic_offset", 4096)
 
 
 def measure_lag(records: DataFrame) -> DataFrame:
-    """Per hour of arrival and phone region, the seconds from poll to broker, with exact quantiles."""
+    """The seconds from poll to broker per arrival hour and phone region, with exact quantiles."""
     group = ["arrival_hour", "region"]
     arrivals = (
         decode_events(spread(records))
@@ -48,7 +48,8 @@ def find_offset_gaps(records: DataFrame) -> DataFrame:
     """The ranges of offsets that are absent between two records of a topic partition."""
     positions = records.select("topic_partition", "topic_offset", "logged_at")
     jumps = F.expr("next.topic_offset - 1 > topic_offset")
-    return compare_with_next(positions, _PARTITION_LOG, ["topic_offset", "logged_at"], jumps).selectExpr(
+    before_gaps = compare_with_next(positions, _PARTITION_LOG, ["topic_offset", "logged_at"], jumps)
+    return before_gaps.selectExpr(
         "topic_partition",
         "topic_offset + 1 AS first_missing",
         "next.topic_offset - 1 AS last_missing",

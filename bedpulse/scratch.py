@@ -6,7 +6,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from bedpulse.folders import Folder
 from bedpulse.session import runs_on_one_machine
@@ -30,24 +32,50 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @dataclass(frozen=True)
 class Counted:
-    """Rows whose exact number is known, so that a join can tell whether to broadcast them."""
+    """Rows with a measured bound on their number and bytes, by which a join can be planned."""
 
     rows: DataFrame
     size: int
+    bytes: int
+
+    def reshaped(self, rows: DataFrame) -> "Counted":
+        """The same bounds for `rows`, which must be neither more nor much wider."""
+        return Counted(rows, self.size, self.bytes)
 
     def renamed(self, *columns: str) -> "Counted":
-        return Counted(self.rows.toDF(*columns), self.size)
+        return self.reshaped(self.rows.toDF(*columns))
+
+
+def _bytes_in_memory(value: str, kind: DataType) -> str:
+    """SQL for the room that a value takes: one word, plus the content of what varies in size."""
+    match kind:
+        case StructType():
+            content = " + ".join(_bytes_in_memory(f"{value}.{f.name}", f.dataType) for f in kind)
+        case ArrayType():
+            element = _bytes_in_memory("element", kind.elementType)
+            content = f"reduce({value}, 0L, (total, element) -> total + {element})"
+        case StringType() | BinaryType():
+            content = f"octet_length({value})"
+        case _:
+            return "8L"
+    return f"8L + coalesce({content}, 0)"
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """Aggregate: the room that `rows` take in memory."""
+    row_bytes = " + ".join(_bytes_in_memory(field.name, field.dataType) for field in rows.schema)
+    return F.expr(f"coalesce(sum({row_bytes}), 0)")
 
 
 def materialize(rows: DataFrame, purpose: str) -> Counted:
-    """Compute `rows` once into a scratch table.
+    """Compute `rows` once into a scratch table, and measure them on the way.
 
     This cuts their lineage, and later joins are planned from their real size, not an estimate.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
-    size = write_parquet(rows, path)["rows"]
-    return Counted(spark.read.schema(rows.schema).parquet(path), size)
+    written = write_parquet(rows, path, figures={"bytes": total_bytes(rows)})
+    return Counted(spark.read.schema(rows.schema).parquet(path), written["rows"], written["bytes"])
 
 
 @contextmanager

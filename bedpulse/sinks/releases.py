@@ -15,14 +15,12 @@ log = logging.getLogger(__name__)
 
 def write_datasets(spark: SparkSession, folder: str, datasets: Mapping[str, DataFrame]) -> Report:
     """Write independent data sets side by side, all at once, and report the rows of each."""
+    writes = {}
     with ThreadPoolExecutor(len(datasets)) as pool:
-        writes = {
-            name: pool.submit(
-                inheritable_thread_target(spark)(write_parquet), rows, f"{folder}/{name}"
-            )
-            for name, rows in datasets.items()
-        }
-        return {name: write.result()["rows"] for name, write in writes.items()}
+        for name, rows in datasets.items():
+            write = inheritable_thread_target(spark)(write_parquet)
+            writes[name] = pool.submit(write, rows, f"{folder}/{name}")
+    return {name: write.result()["rows"] for name, write in writes.items()}
 
 
 def publish_release(

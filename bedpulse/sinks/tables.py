@@ -76,14 +76,14 @@ class KeyedTable:
         fold_after: int = 60,
     ):
         self._versions = Table(spark, location, f"{schema}, {WITHDRAWN} boolean")
-        self._key = key
+        self.key = key
         self._fold_after = fold_after
 
     def read(self) -> DataFrame:
         commits = self._versions.commits.current()
         rows = self._versions.read_commits(commits)
         if len(commits) > 1:
-            rows = latest_rows(rows, self._key, [COMMIT_COLUMN])
+            rows = latest_rows(rows, self.key, [COMMIT_COLUMN])
         return rows.where(~F.col(WITHDRAWN)).drop(WITHDRAWN, COMMIT_COLUMN)
 
     def upsert(self, changes: DataFrame, label: str = "") -> Report:
@@ -93,8 +93,6 @@ class KeyedTable:
         if len(self._versions.commits.current()) < self._fold_after:
             return self._versions.append(changes, label)
         stored = self.read().withColumns({WITHDRAWN: F.lit(False), "changed": F.lit(False)})
-        versions = stored.unionByName(
-            changes.withColumn("changed", F.lit(True)).select(stored.columns)
-        )
-        folded = latest_rows(versions, self._key, ["changed"]).where(~F.col(WITHDRAWN))
+        versions = stored.union(changes.withColumn("changed", F.lit(True)).select(stored.columns))
+        folded = latest_rows(versions, self.key, ["changed"]).where(~F.col(WITHDRAWN))
         return self._versions.replace(folded, label)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bedpulse.functions.clock import instant_to_utc
 from bedpulse.functions.numbers import lenient_int
 from bedpulse.functions.text import or_empty
-from bedpulse.functions.xml import ends_with_root, hide_miscased_tags, label_other_tags
+from bedpulse.functions.xml import ends_with_root, hide_miscased_tags
 from bedpulse.operators.parsing import evaluated_once, spread
 
 GOOD = "good"
@@ -17,7 +17,14 @@ GOOD = "good"
 SUCCESS_CODES = ("00", "0000")
 
 ROOT_TAG = "response"
-ENVELOPE_TAGS = (ROOT_TAG, "header", "resultCode", "body", "items", "item", "totalCount")
+ITEM_PATH = "body/items/item"
+
+# Every text is declared as an array, since of a repeated tag the first one counts.
+_HEADER = "header struct<resultCode: array<string>>"
+_BODY = "body struct<items: struct<item: array<struct<{item}>>>, totalCount: array<string>>"
+
+_HEADER_TAGS = ("header", "resultCode")
+_BODY_TAGS = ("body", "items", "item", "totalCount")
 
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "broken"}
 
@@ -37,52 +44,45 @@ def read_answer_files(spark: SparkSession, location: str, collector_id: int) ->
     )
 
 
-def parse_responses(responses: DataFrame, tags: Sequence[str] = ("hpid",)) -> DataFrame:
-    """Add `outcome`, `result_code`, `total_count` and `items` to landed answers, batch or stream.
-
-    Each item holds, for each of `tags`, the texts of all its children with that tag; see
-    `item_text`. An answer that is not good has no items. No body makes this fail.
-    """
-    body = hide_miscased_tags(F.col("body"), [*tags, *ENVELOPE_TAGS])
-    return _read_documents(responses, body, ", ".join(f"{tag}: array<string>" for tag in tags))
-
+def judge_responses(responses: DataFrame) -> DataFrame:
+    """Add the `outcome` and `result_code` to landed answers. No body makes this fail."""
+    return _with_documents(responses, _HEADER, _HEADER_TAGS).drop("document")
 
-def parse_responses_with_any_tags(responses: DataFrame) -> DataFrame:
-    """Like `parse_responses`, but each item lists every `child` with its `_tag` and `_VALUE`."""
-    body = label_other_tags(F.col("body"), ENVELOPE_TAGS)
-    item = "child: array<struct<_tag: string, _VALUE: array<string>>>"
-    return _read_documents(responses, body, item, ignoreNamespace="true")
 
+def parse_responses(responses: DataFrame, tags: Sequence[str] = ("hpid",)) -> DataFrame:
+    """`judge_responses`, and also add `total_count` and `items`, in a batch or a stream.
 
-def _read_documents(responses: DataFrame, body: Column, item: str, **options: str) -> DataFrame:
-    # Every text is declared as an array, since of a repeated tag the first one counts.
-    schema = f"""
-        header struct<resultCode: array<string>>,
-        body struct<items: struct<item: array<struct<{item}>>>, totalCount: array<string>>,
-        broken string
+    Each item holds, for each of `tags`, the texts of all its children with that tag; see
+    `item_text`. An answer that is not good has no items.
     """
-    document = F.from_xml(body, schema, {**_XML_OPTIONS, **options})
+    body = _BODY.format(item=", ".join(f"{tag}: array<string>" for tag in tags))
+    judged = _with_documents(responses, f"{_HEADER}, {body}", [*tags, *_BODY_TAGS, *_HEADER_TAGS])
+    content = {
+        "total_count": lenient_int(F.get("document.body.totalCount", 0)),
+        "items": F.coalesce(F.when(is_good(), F.col("document.body.items.item")), F.array()),
+    }
+    return judged.withColumns(content).drop("document")
+
+
+def _with_documents(responses: DataFrame, schema: str, tags: Sequence[str]) -> DataFrame:
+    """Read each body as a `document` of the schema, which names exactly `tags`, and judge it."""
+    body = F.col("body")
+    document = F.from_xml(hide_miscased_tags(body, tags), f"{schema}, broken string", _XML_OPTIONS)
     code = F.get("document.header.resultCode", 0)
     outcome = (
         F.when(F.isnull("http_status"), "no_response")
         .when(F.col("http_status") >= 400, "http_error")
-        .when(F.isnull("body") | F.isnotnull("document.broken"), "malformed")
-        .when(~ends_with_root(F.col("body"), ROOT_TAG), "malformed")
+        .when(body.isNull() | F.isnotnull("document.broken"), "malformed")
+        .when(~ends_with_root(body, ROOT_TAG), "malformed")
         .when(code.isNull() | (code == ""), "no_code")
         .when(code.isin(*SUCCESS_CODES), GOOD)
         .otherwise("api_error")
     )
-    judged = (
+    return (
         spread(responses)
         .withColumn("document", evaluated_once(document))
         .withColumn("outcome", evaluated_once(outcome))
-    )
-    return judged.select(
-        *responses.columns,
-        "outcome",
-        F.when(F.col("outcome").isin(GOOD, "api_error"), code).alias("result_code"),
-        lenient_int(F.get("document.body.totalCount", 0)).alias("total_count"),
-        F.coalesce(F.when(is_good(), F.col("document.body.items.item")), F.array()).alias("items"),
+        .withColumn("result_code", F.when(F.col("outcome").isin(GOOD, "api_error"), code))
     )
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bedpulse.operators.parsing import spread
 from bedpulse.schemas import TABLES
 from bedpulse.sinks.tables import Table
 
@@ -26,6 +27,10 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_location(data_dir, name), TABLES[name])
 
 
+def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [load(spark, data_dir, name) for name in names]
+
+
 def stream_table(
     spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -41,4 +46,6 @@ def stream_table(
 
 
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_table(spark, table_location(data_dir, name), TABLES[name])
+    """Like `load`, as a stream."""
+    stream = stream_table(spark, table_location(data_dir, name), TABLES[name])
+    return spread(stream, load(spark, data_dir, name))

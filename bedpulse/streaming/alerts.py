@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bedpulse.functions.beds import is_full
 from bedpulse.functions.clock import clock_literal
 from bedpulse.operators.joins import lookup_join
+from bedpulse.operators.latest import latest_rows
 from bedpulse.operators.ordered import Ordering, compare_with_previous
-from bedpulse.scratch import Counted, cached
+from bedpulse.scratch import Counted, cached, total_bytes
 from bedpulse.sinks.tables import WITHDRAWN, KeyedTable
 from bedpulse.sources.events import usable_events
 from bedpulse.sources.tables import load_stream
@@ -38,10 +40,8 @@ def alert_table(spark: SparkSession, location: str) -> KeyedTable:
 
 def _alert(count: str, previous: str) -> Column:
     """'raised', 'cleared' or null. A hospital starts out as not full."""
-    was_full = F.coalesce(F.col(previous) <= 0, F.lit(False))
-    return F.when((F.col(count) <= 0) & ~was_full, "raised").when(
-        (F.col(count) > 0) & was_full, "cleared"
-    )
+    full, was_full = is_full(count), F.coalesce(is_full(previous), F.lit(False))
+    return F.when(full & ~was_full, "raised").when(~full & was_full, "cleared")
 
 
 def revise_readings(arrived: DataFrame, overtaken: DataFrame, newest: DataFrame) -> DataFrame:
@@ -65,49 +65,52 @@ def revise_readings(arrived: DataFrame, overtaken: DataFrame, newest: DataFrame)
     openers = candidates.groupBy("hpid").agg(
         before_all.alias("event_time"), F.min_by("hvec", "event_time").alias("hvec")
     )
-    revised = F.expr("NOT (hvec <=> stored.hvec AND previous.hvec <=> stored.previous_hvec)")
+    unchanged = F.expr("hvec <=> stored.hvec AND previous.hvec <=> stored.previous_hvec")
+    is_revised = ~unchanged & (F.col("event_time") > before_all)
     sequence = merged.unionByName(openers, allowMissingColumns=True)
-    return compare_with_previous(
-        sequence, _EVENT_TIMELINE, ["hvec"], revised & (F.col("event_time") > before_all)
-    ).selectExpr(*_KEY, "hvec", "previous.hvec AS previous_hvec", "stored")
+    revised = compare_with_previous(sequence, _EVENT_TIMELINE, ["hvec"], is_revised)
+    return revised.selectExpr(*_KEY, "hvec", "previous.hvec AS previous_hvec", "stored")
+
+
+def _alert_changes(revisions: DataFrame) -> DataFrame:
+    was_alert = _alert("stored.hvec", "stored.previous_hvec").isNotNull()
+    return (
+        revisions.withColumn("alert", _alert("hvec", "previous_hvec"))
+        .where(F.isnotnull("alert") | was_alert)
+        .withColumn(WITHDRAWN, F.isnull("alert"))
+    )
+
+
+def _last_readings(readings: DataFrame) -> DataFrame:
+    """Per hospital, the lowest count at its greatest poll time."""
+    ranked = readings.withColumn("lowness", -F.col("hvec").cast("bigint"))
+    return latest_rows(ranked, ["hpid"], ["event_time", "lowness"])
 
 
 class AlertWriter:
     """Applies batches of events to the three tables below a location."""
 
     def __init__(self, spark: SparkSession, location: str):
+        history = f"{_READING}, previous_hvec int"
         self.alerts = alert_table(spark, location)
-        self.readings = KeyedTable(
-            spark, f"{location}/readings", f"{_READING}, previous_hvec int", _KEY
-        )
+        self.readings = KeyedTable(spark, f"{location}/readings", history, _KEY)
         self.newest = KeyedTable(spark, f"{location}/newest", _READING, ["hpid"])
 
     def __call__(self, events: DataFrame, label: str) -> None:
-        """Each table is committed only after those computed from it, so a retry finds its inputs."""
+        """A table is committed only after those computed from it, so a retry finds its inputs."""
         with cached(events.groupBy(*_KEY).agg(F.min("hvec").alias("hvec"))) as arrived:
             since = arrived.groupBy("hpid").agg(F.min("event_time").alias("since"))
-            hospitals, earliest = since.agg(F.count("*"), F.min("since")).first()
-            if not hospitals:
+            earliest, *size = since.agg(F.min("since"), F.count("*"), total_bytes(since)).first()
+            if earliest is None:
                 return
             recent = self.readings.read().where(F.col("event_time") >= clock_literal(earliest))
-            overtaken = lookup_join(recent, Counted(since, hospitals), ["hpid"], rescan=True)
+            overtaken = lookup_join(recent, Counted(since, *size), ["hpid"], rescan=True)
             newest = self.newest.read().join(since, "hpid", "left_semi")
             revisions = revise_readings(arrived, overtaken.where("event_time >= since"), newest)
             with cached(revisions):
-                self.alerts.upsert(self._alert_changes(revisions), label)
+                self.alerts.upsert(_alert_changes(revisions), label)
                 self.readings.upsert(revisions, label)
-            last = F.max_by(F.struct("event_time", "hvec"), F.expr("struct(event_time, ~hvec)"))
-            latest = newest.union(arrived).groupBy("hpid").agg(last.alias("last"))
-            self.newest.upsert(latest.select("hpid", "last.*"), label)
-
-    @staticmethod
-    def _alert_changes(revisions: DataFrame) -> DataFrame:
-        was_alert = _alert("stored.hvec", "stored.previous_hvec").isNotNull()
-        return (
-            revisions.withColumn("alert", _alert("hvec", "previous_hvec"))
-            .where(F.isnotnull("alert") | was_alert)
-            .withColumn(WITHDRAWN, F.isnull("alert"))
-        )
+            self.newest.upsert(_last_readings(newest.union(arrived)), label)
 
 
 def start_saturation_alerts(records: DataFrame, target: str, schedule: Schedule) -> StreamingQuery:

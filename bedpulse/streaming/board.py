@@ -33,11 +33,10 @@ def start_live_board(records: DataFrame, target: str, schedule: Schedule) -> Str
     """Keep each hospital's newest event by poll time; an older one that arrives later loses."""
     order = ["event_time", "logged_at", "topic_partition", "topic_offset"]
     shown = ["hpid", "hpname", "hvec", "hvctayn", "hvventiayn", "notice_msg", "region"]
-    current = latest_rows(usable_events(records).select(*shown, *order), ["hpid"], order)
+    events = usable_events(records).select(*shown, *order)
+    current = latest_rows(events, ["hpid"], order).withColumn("band", band())
     board = board_table(records.sparkSession, target)
-    return start_stateful_stream(
-        current.withColumn("band", band()), board.upsert, schedule, "update"
-    )
+    return start_stateful_stream(current, board.upsert, schedule)
 
 
 def start_region_load(records: DataFrame, target: str, schedule: Schedule) -> StreamingQuery:
@@ -54,20 +53,20 @@ def start_region_load(records: DataFrame, target: str, schedule: Schedule) -> St
         .select("*", saturation_pct(), avg_beds())
     )
     table = region_load_table(records.sparkSession, target)
-    return start_stateful_stream(windows, table.upsert, schedule, "update")
+    return start_stateful_stream(windows, table.upsert, schedule)
 
 
 def stream_live_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per hospital from the stream, although its events arrive out of order."""
     target, schedule = scratch_run(spark, "board")
-    start_live_board(load_stream(spark, data_dir, "bed_topic"), target, schedule).awaitTermination()
+    records = load_stream(spark, data_dir, "bed_topic")
+    start_live_board(records, target, schedule).awaitTermination()
     return board_table(spark, target).read()
 
 
 def stream_sliding_region_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A moving one-hour view of each phone region's load, advancing with every five-minute poll."""
     target, schedule = scratch_run(spark, "region-load")
-    start_region_load(
-        load_stream(spark, data_dir, "bed_topic"), target, schedule
-    ).awaitTermination()
+    records = load_stream(spark, data_dir, "bed_topic")
+    start_region_load(records, target, schedule).awaitTermination()
     return region_load_table(spark, target).read()

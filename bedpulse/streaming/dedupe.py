@@ -11,7 +11,7 @@ from bedpulse.streaming.runner import Schedule, scratch_run, start_stateful_stre
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives. Needs the update output mode.
+    """Each distinct row once, in the batch in which it first arrives. For the update mode.
 
     Unlike `dropDuplicates`, an aggregation merges copies before the shuffle, so a row that is
     resent endlessly doesn't flood one task. `current_timestamp` is the time of the batch, which
@@ -37,13 +37,12 @@ def start_event_dedupe(records: DataFrame, target: str, schedule: Schedule) -> S
     table = distinct_event_table(records.sparkSession, target)
     events = usable_events(records).withColumn("payload_sha256", F.sha2("payload", 256))
     new_events = first_arrivals(events.select(table.schema.names))
-    return start_stateful_stream(new_events, table.append, schedule, "update")
+    return start_stateful_stream(new_events, table.append, schedule)
 
 
 def stream_event_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's events without the copies from the publisher's retries, which inflate counts."""
     target, schedule = scratch_run(spark, "dedupe")
-    start_event_dedupe(
-        load_stream(spark, data_dir, "bed_topic"), target, schedule
-    ).awaitTermination()
+    records = load_stream(spark, data_dir, "bed_topic")
+    start_event_dedupe(records, target, schedule).awaitTermination()
     return distinct_event_table(spark, target).read()

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bedpulse.functions.clock import clock_literal, hour_start
-from bedpulse.scratch import cached
+from bedpulse.functions.clock import hour_start
 from bedpulse.sinks.tables import KeyedTable
 from bedpulse.sources.responses import hospitals_listed, is_good, parse_responses
 from bedpulse.sources.tables import load_stream
 from bedpulse.streaming.dedupe import first_arrivals
 from bedpulse.streaming.runner import Schedule, scratch_run, start_stream
+from bedpulse.streaming.totals import add_to_totals
 
-_KEY = ["collector_id", "poll_hour"]
 _COUNTS = ("polls", "failed_polls", "empty_polls", "event_count")
 
 
@@ -21,12 +20,17 @@ def feed_health_table(spark: SparkSession, location: str) -> KeyedTable:
         collector_id bigint, poll_hour timestamp_ntz, polls bigint, failed_polls bigint,
         empty_polls bigint, event_count bigint, last_success timestamp_ntz
     """
-    return KeyedTable(spark, location, schema, _KEY)
+    return KeyedTable(spark, location, schema, ["collector_id", "poll_hour"])
 
 
-def _add_up(figures: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in _COUNTS]
-    return figures.groupBy(*_KEY).agg(*sums, F.max("last_success").alias("last_success"))
+def _count_polls(polls: DataFrame) -> DataFrame:
+    return polls.groupBy("collector_id", hour_start("fetched_at").alias("poll_hour")).agg(
+        F.count("*").alias("polls"),
+        F.expr("count_if(NOT good)").alias("failed_polls"),
+        F.expr("count_if(good AND events = 0)").alias("empty_polls"),
+        F.sum("events").alias("event_count"),
+        F.expr("max(fetched_at) FILTER (WHERE events > 0)").alias("last_success"),
+    )
 
 
 def start_feed_health(responses: DataFrame, target: str, schedule: Schedule) -> StreamingQuery:
@@ -37,25 +41,13 @@ def start_feed_health(responses: DataFrame, target: str, schedule: Schedule) ->
         "collector_id",
         "fetched_at",
         is_good().alias("good"),
-        hospitals_listed().alias("event_count"),
+        hospitals_listed().alias("events"),
     )
+    merge = [F.sum(name).alias(name) for name in _COUNTS]
+    merge.append(F.max("last_success").alias("last_success"))
 
     def write(batch: DataFrame, label: str) -> None:
-        figures = batch.withColumn("poll_hour", hour_start("fetched_at")).selectExpr(
-            *_KEY,
-            "1 AS polls",
-            "if(good, 0, 1) AS failed_polls",
-            "if(good AND event_count = 0, 1, 0) AS empty_polls",
-            "event_count",
-            "if(event_count > 0, fetched_at, NULL) AS last_success",
-        )
-        with cached(_add_up(figures)) as arrived:
-            (earliest,) = arrived.agg(F.min("poll_hour")).first()
-            if earliest is not None:
-                recent = health.read().where(F.col("poll_hour") >= clock_literal(earliest))
-                health.upsert(
-                    _add_up(recent.join(arrived, _KEY, "left_semi").union(arrived)), label
-                )
+        add_to_totals(health, _count_polls(batch), "poll_hour", merge, label)
 
     return start_stream(first_arrivals(polls), write, schedule, "update")
 
@@ -63,7 +55,6 @@ def start_feed_health(responses: DataFrame, target: str, schedule: Schedule) ->
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per collector and hour, the landed bed polls that failed, were empty or were productive."""
     target, schedule = scratch_run(spark, "feed-health")
-    start_feed_health(
-        load_stream(spark, data_dir, "bed_responses"), target, schedule
-    ).awaitTermination()
+    responses = load_stream(spark, data_dir, "bed_responses")
+    start_feed_health(responses, target, schedule).awaitTermination()
     return feed_health_table(spark, target).read()

@@ -32,19 +32,19 @@ from bedpulse.plans.mart.rollup import (
 )
 from bedpulse.schemas import ER_HOSPITALS, HOURLY_FIGURES
 from bedpulse.scratch import cached
-from bedpulse.sinks.parquet import Report
-from bedpulse.sinks.tables import Table
+from bedpulse.sinks.tables import KeyedTable
 from bedpulse.sources.events import usable_events
 from bedpulse.sources.tables import load_stream, read_table, table_location
-from bedpulse.streaming.runner import Schedule, scratch_run, start_stateful_stream, start_stream
+from bedpulse.streaming.runner import Schedule, scratch_run, start_stream
+from bedpulse.streaming.totals import add_to_totals
 
 ALLOWED_LATENESS = timedelta(hours=1)
 
 
-def live_mart(spark: SparkSession, location: str) -> Table:
+def live_mart(spark: SparkSession, location: str) -> KeyedTable:
     """One row per hour and region: the mart's figures and the tally that later events add to."""
     tally_columns = ", ".join(f"{name} bigint" for name in TALLY)
-    return Table(spark, location, f"{HOURLY_FIGURES}, {tally_columns}")
+    return KeyedTable(spark, location, f"{HOURLY_FIGURES}, {tally_columns}", MART_KEY)
 
 
 def start_hourly_status(
@@ -57,19 +57,16 @@ def start_hourly_status(
     """
     mart = live_mart(records.sparkSession, target)
 
+    def with_figures(tallies: DataFrame) -> DataFrame:
+        return tallies.select("*", *mart_figures())
+
     def write(batch: DataFrame, label: str) -> None:
         listed = read_table(batch.sparkSession, directory, ER_HOSPITALS)
         arrived = region_hours(hospital_hours(batch, "event_time"), listed)
-        tallies = (
-            arrived.union(mart.read().select(arrived.columns))
-            .groupBy(*MART_KEY)
-            .agg(*merged_tally())
-        )
-        mart.replace(tallies.select("*", *mart_figures()), label)
-
-    return start_stream(
-        usable_events(records).select("hpid", "event_time", "hvec"), write, schedule
-    )
+        add_to_totals(mart, arrived, "stat_hour", merged_tally(), label, with_figures)
+
+    events = usable_events(records).select("hpid", "event_time", "hvec")
+    return start_stream(events, write, schedule)
 
 
 def start_closed_hours(
@@ -97,24 +94,22 @@ def start_closed_hours(
         .withColumn("stat_hour", utc_to_korea(instant_to_utc(F.col("window.start"))))
     )
 
-    def write(batch: DataFrame, label: str) -> Report:
-        listed = read_table(batch.sparkSession, directory, ER_HOSPITALS)
+    def write(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            if not batch.count():
-                return {"rows": 0}
-            rows = region_hours(batch, listed).select(*MART_KEY, *mart_figures())
-            return mart.append(rows.withColumn("created_at", korean_now()), label)
+            # Counting computes the whole batch, which moves the state on even if no hour closes.
+            if batch.count():
+                listed = read_table(batch.sparkSession, directory, ER_HOSPITALS)
+                rows = region_hours(batch, listed).select(*MART_KEY, *mart_figures())
+                mart.append(rows.withColumn("created_at", korean_now()), label)
 
-    return start_stateful_stream(closed, write, schedule, "append")
+    return start_stream(closed, write, schedule)
 
 
 def stream_hourly_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly regional mart as the stream leaves it, by poll time and with all late events."""
     target, schedule = scratch_run(spark, "live-mart")
-    records, directory = (
-        load_stream(spark, data_dir, "bed_topic"),
-        table_location(data_dir, "er_hospitals"),
-    )
+    records = load_stream(spark, data_dir, "bed_topic")
+    directory = table_location(data_dir, "er_hospitals")
     start_hourly_status(records, directory, target, schedule).awaitTermination()
     return decimals_as_doubles(live_mart(spark, target).read().select(*MART_KEY, *FIGURES))
 
@@ -122,9 +117,7 @@ def stream_hourly_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours that the stream has closed and appended to the mart; the newest are still open."""
     target, schedule = scratch_run(spark, "closed-hours")
-    records, directory = (
-        load_stream(spark, data_dir, "bed_topic"),
-        table_location(data_dir, "er_hospitals"),
-    )
+    records = load_stream(spark, data_dir, "bed_topic")
+    directory = table_location(data_dir, "er_hospitals")
     start_closed_hours(records, directory, target, schedule).awaitTermination()
     return decimals_as_doubles(mart_table(spark, target).read().select(*MART_KEY, *FIGURES))

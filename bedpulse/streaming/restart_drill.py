@@ -4,7 +4,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedpulse.functions.clock import hour_start
+from bedpulse.functions.clock import clock_literal, hour_start
 from bedpulse.plans.observations.table import observation_table
 from bedpulse.schemas import BED_TOPIC
 from bedpulse.scratch import scratch_folder
@@ -12,13 +12,22 @@ from bedpulse.sources.tables import load, stream_table
 from bedpulse.streaming.ingest import observation_writer, start_ingest, to_observations
 from bedpulse.streaming.runner import Schedule, start_stream
 
-_WAVES = 3
-
 
 class PlannedCrash(Exception):
     """Ends the stream after a batch is stored but before the checkpoint notes it."""
 
 
+def _three_waves(records: DataFrame) -> list[DataFrame]:
+    """All records, cut at the thirds of the period in which the broker took them."""
+    logged_at = F.col("logged_at")
+    first, last = records.agg(F.min(logged_at), F.max(logged_at)).first()
+    if first is None:
+        return [records] * 3
+    early = logged_at <= clock_literal(first + (last - first) / 3)
+    late = logged_at > clock_literal(last - (last - first) / 3)
+    return [records.where(wave) for wave in (early, ~early & ~late, late)]
+
+
 def run_restart_drill(records: DataFrame, folder: str) -> DataFrame:
     """Load `records` in three waves below a new `folder`, and return the stored table.
 
@@ -28,18 +37,18 @@ def run_restart_drill(records: DataFrame, folder: str) -> DataFrame:
     """
     spark = records.sparkSession
     target = f"{folder}/observations"
+    first, second, third = _three_waves(records)
 
-    def land(wave: int, topic: str) -> DataFrame:
-        part = records.where(F.pmod(F.xxhash64("topic_offset"), F.lit(_WAVES)) == wave)
-        part.write.mode("append").parquet(f"{folder}/{topic}")
+    def land(wave: DataFrame, topic: str) -> DataFrame:
+        wave.write.mode("append").parquet(f"{folder}/{topic}")
         return stream_table(spark, f"{folder}/{topic}", BED_TOPIC)
 
     def store_then_crash(batch: DataFrame, label: str) -> None:
         observation_writer(spark, target)(batch, label)
-        land(1, "topic")
+        land(second, "topic")
         raise PlannedCrash
 
-    stream, schedule = land(0, "topic"), Schedule(f"{folder}/checkpoint", interval=None)
+    stream, schedule = land(first, "topic"), Schedule(f"{folder}/checkpoint", interval=None)
     try:
         start_stream(to_observations(stream), store_then_crash, schedule).awaitTermination()
     except StreamingQueryException as failure:
@@ -48,12 +57,12 @@ def run_restart_drill(records: DataFrame, folder: str) -> DataFrame:
     start_ingest(stream, target, schedule).awaitTermination()
 
     fresh = Schedule(f"{folder}/fresh-checkpoint", interval=None)
-    start_ingest(land(2, "later-topic"), target, fresh).awaitTermination()
+    start_ingest(land(third, "later-topic"), target, fresh).awaitTermination()
     return observation_table(spark, target).read()
 
 
 def tally_records(stored: DataFrame) -> DataFrame:
-    """Stored rows and distinct offsets per topic partition and hour; they differ if a row is doubled."""
+    """Stored rows and distinct offsets per topic partition and hour; doubled rows part the two."""
     return stored.groupBy("topic_partition", hour_start("logged_at").alias("logged_hour")).agg(
         F.count("*").alias("stored_rows"),
         F.count_distinct("topic_offset").alias("distinct_offsets"),

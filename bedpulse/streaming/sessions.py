@@ -43,12 +43,12 @@ def _short_sessions(events: DataFrame) -> DataFrame:
 
 def merge_sessions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The changes that new pieces make to stored sessions: grown, new and `withdrawn` ones."""
-    reach = arrived.groupBy("hpid").agg(
-        (F.min("first_event") - interval(STALE_AFTER)).alias("reach")
-    )
-    in_reach = stored.join(reach, "hpid").where("last_event >= reach").drop("reach")
-    pieces = in_reach.withColumn("stored", F.lit(True)).unionByName(
-        arrived.withColumn("stored", F.lit(False))
+    reach = F.min("first_event") - interval(STALE_AFTER)
+    pieces = (
+        stored.join(arrived.groupBy("hpid").agg(reach.alias("reach")), "hpid")
+        .where("last_event >= reach")
+        .select(*stored.columns, F.lit(True).alias("stored"))
+        .unionByName(arrived.withColumn("stored", F.lit(False)))
     )
 
     def running_max(value: Column | str, last_row: int) -> Column:
@@ -56,6 +56,7 @@ def merge_sessions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return F.max(value).over(in_order.rowsBetween(Window.unboundedPreceding, last_row))
 
     joins_on = F.col("first_event") - running_max("last_event", -1) <= interval(STALE_AFTER)
+    is_key = F.expr("stored OR first_event = start")
     sessions = (
         pieces.withColumn("opens_at", F.when(joins_on, None).otherwise(F.col("first_event")))
         .withColumn("start", running_max("opens_at", 0))
@@ -64,9 +65,7 @@ def merge_sessions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
             F.max("last_event").alias("last_event"),
             F.sum("event_count").alias("event_count"),
             F.sum("without_count").alias("without_count"),
-            F.expr(
-                "collect_set(first_event) FILTER (WHERE stored OR first_event = start)"
-            ).alias("keys"),
+            F.collect_set(F.when(is_key, F.col("first_event"))).alias("keys"),
             F.bool_and("stored").alias("unchanged"),
         )
     )
@@ -80,16 +79,15 @@ def merge_sessions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 def start_reporting_sessions(records: DataFrame, target: str, schedule: Schedule) -> StreamingQuery:
-    """Keep the sessions current; a pause of more than three polls ends one, a late event may join two."""
+    """Keep the sessions current. A pause of over three polls ends one; late events may join two."""
     sessions = session_table(records.sparkSession, target)
 
     def write(batch: DataFrame, label: str) -> None:
         with cached(_short_sessions(batch)) as arrived:
             sessions.upsert(merge_sessions(sessions.read(), arrived), label)
 
-    return start_stream(
-        usable_events(records).select("hpid", "event_time", "hvec"), write, schedule
-    )
+    events = usable_events(records).select("hpid", "event_time", "hvec")
+    return start_stream(events, write, schedule)
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
