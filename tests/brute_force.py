@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from functools import cache
+from operator import itemgetter
 from xml.etree import ElementTree
 
 from tests.support import read_rows
@@ -100,9 +101,7 @@ def _judged(row: dict) -> dict:
 def answers(data_dir: str, feed: str) -> list[dict]:
     """A feed's distinct answers, oldest first."""
     distinct = {row["response_id"]: row for row in read_rows(data_dir, f"{feed}_responses")}
-    return sorted(
-        map(_judged, distinct.values()), key=lambda a: (a["fetched_at"], a["response_id"])
-    )
+    return sorted(map(_judged, distinct.values()), key=itemgetter("fetched_at", "response_id"))
 
 
 def hospitals_in(answer: dict) -> int:
@@ -110,12 +109,10 @@ def hospitals_in(answer: dict) -> int:
 
 
 def response_gate(data_dir):
+    shown = ("response_id", "collector_id", "fetched_at", "outcome", "result_code")
     for feed in KNOWN_TAGS:
         for answer in answers(data_dir, feed):
-            shown = pick(
-                answer, "response_id", "collector_id", "fetched_at", "outcome", "result_code"
-            )
-            yield {"feed": feed, **shown}
+            yield {"feed": feed, **pick(answer, *shown)}
 
 
 def feed_completeness_audit(data_dir):
@@ -154,6 +151,7 @@ def bed_feed_items(data_dir):
         ids = [item.get("hpid", "") for item in answer["items"]]
         for number, (hpid, item) in enumerate(zip(ids, answer["items"]), 1):
             flags = {tag: item.get(tag, "").strip() for tag in FLAGS}
+            fate = "superseded" if hpid in ids[number:] else "kept"
             yield {
                 **pick(answer, "response_id", "collector_id", "fetched_at"),
                 "item_no": number,
@@ -162,15 +160,13 @@ def bed_feed_items(data_dir):
                 "duty_tel": item.get("dutyTel3", ""),
                 **{tag: read_integer(item.get(tag, ""))[0] for tag in COUNTS},
                 **{tag: flag if flag in ("Y", "N") else "" for tag, flag in flags.items()},
-                "disposition": "no_id" if not hpid else "superseded" if hpid in ids[number:] else "kept",
+                "disposition": fate if hpid else "no_id",
             }
 
 
 def notice_feed_load(data_dir):
-    last = {
-        (a["collector_id"], a["refreshed_at"], a["hpid"]): a for a in answers(data_dir, "message")
-    }
-    for answer in last.values():
+    asked = itemgetter("collector_id", "refreshed_at", "hpid")
+    for *_, answer in grouped(answers(data_dir, "message"), asked).values():
         notices = (item["symBlkMsg"] for item in answer["items"] if "symBlkMsg" in item)
         yield {
             **pick(answer, "collector_id", "refreshed_at", "hpid"),
@@ -180,12 +176,12 @@ def notice_feed_load(data_dir):
 
 
 @cache
+def _notices_by_collector(data_dir: str) -> dict[int, list[dict]]:
+    return grouped(notice_feed_load(data_dir), itemgetter("collector_id"))
+
+
 def snapshot_at(data_dir: str, collector: int, time: datetime) -> list[dict]:
-    earlier = [
-        n
-        for n in notice_feed_load(data_dir)
-        if n["collector_id"] == collector and n["refreshed_at"] <= time
-    ]
+    earlier = [n for n in _notices_by_collector(data_dir)[collector] if n["refreshed_at"] <= time]
     newest = max((notice["refreshed_at"] for notice in earlier), default=None)
     return [notice for notice in earlier if notice["refreshed_at"] == newest]
 
@@ -193,12 +189,11 @@ def snapshot_at(data_dir: str, collector: int, time: datetime) -> list[dict]:
 def bed_feed_publish(data_dir):
     for item in bed_feed_items(data_dir):
         snapshot = snapshot_at(data_dir, item["collector_id"], item["fetched_at"])
+        notices = {notice["hpid"]: notice["notice_msg"] for notice in snapshot}
         if item["disposition"] == "kept":
             yield {
                 **pick(item, "response_id", "hpid", "hpname", *COUNTS, *FLAGS, "duty_tel"),
-                "notice_msg": "".join(
-                    n["notice_msg"] for n in snapshot if n["hpid"] == item["hpid"]
-                ),
+                "notice_msg": notices.get(item["hpid"], ""),
                 "data_type": "er_realtime",
                 "created_at": item["fetched_at"].isoformat(),
             }
@@ -237,9 +232,8 @@ def notice_refresh_schedule(data_dir):
 
 
 def stream_feed_health(data_dir):
-    by_hour = grouped(
-        answers(data_dir, "bed"), lambda a: (a["collector_id"], floor_hour(a["fetched_at"]))
-    )
+    landed = answers(data_dir, "bed")
+    by_hour = grouped(landed, lambda poll: (poll["collector_id"], floor_hour(poll["fetched_at"])))
     for (collector, hour), polls in by_hour.items():
         yield {
             "collector_id": collector,
@@ -252,6 +246,37 @@ def stream_feed_health(data_dir):
         }
 
 
+def collector_outages(data_dir):
+    outages, ongoing = [], {}
+    moments = grouped(answers(data_dir, "bed"), itemgetter("collector_id", "fetched_at"))
+    for (collector, time), polls in moments.items():
+        if any(poll["good"] for poll in polls):
+            ongoing.pop(collector, {})["recovered_at"] = time
+            continue
+        if collector not in ongoing:
+            start = {"collector_id": collector, "started_at": time, "recovered_at": None}
+            ongoing[collector] = start | {"failed_polls": 0, "timeouts": 0}
+            outages.append(ongoing[collector])
+        ongoing[collector]["last_failed_at"] = time
+        ongoing[collector]["failed_polls"] += len(polls)
+        ongoing[collector]["timeouts"] += sum(poll["http_status"] is None for poll in polls)
+    return outages
+
+
+def directory_delistings(data_dir):
+    entries = {}
+    for fetch in answers(data_dir, "directory"):
+        collector, time = fetch["collector_id"], fetch["fetched_at"]
+        for item in fetch["items"]:
+            if hpid := item.get("hpid", "").strip():
+                entries[hpid] = {"hpid": hpid, "collector_id": collector, "last_listed_at": time}
+        if fetch["items"] and len(fetch["items"]) >= (fetch["total_count"] or 0):
+            for entry in entries.values():
+                if entry["collector_id"] == collector and entry["last_listed_at"] < time:
+                    entry["absent_at"] = time
+    return [entry for entry in entries.values() if "absent_at" in entry]
+
+
 def _directory_items(data_dir):
     """Per item, oldest first: where it stands, and per column its text, value and problem."""
     for answer in answers(data_dir, "directory"):
@@ -267,9 +292,8 @@ def _directory_items(data_dir):
 
 
 def _entry(cells: dict) -> dict:
-    return {name: value for name, (_, value, _) in cells.items()} | {
-        "region": cells["duty_addr"][0][:2]
-    }
+    values = {name: value for name, (_, value, _) in cells.items()}
+    return values | {"region": values["duty_addr"][:2]}
 
 
 def _accepted_entries(data_dir):
@@ -299,21 +323,17 @@ def directory_limit_check(data_dir):
 
 
 def directory_daily_upsert(data_dir):
-    return {
-        e["hpid"]: e for e in [*_stored_entries(data_dir), *_accepted_entries(data_dir)]
-    }.values()
+    entries = [*_stored_entries(data_dir), *_accepted_entries(data_dir)]
+    return {entry["hpid"]: entry for entry in entries}.values()
 
 
 def directory_history(data_dir):
     fetched = {(entry["hpid"], entry["updated_at"]): entry for entry in _accepted_entries(data_dir)}
-    for states in grouped(
-        [*_stored_entries(data_dir), *fetched.values()], lambda e: e["hpid"]
-    ).values():
+    entries = [*_stored_entries(data_dir), *fetched.values()]
+    for states in grouped(entries, itemgetter("hpid")).values():
         versions = []
         for before, state in zip([states[0], *states], states):
-            changed = sorted(
-                name for name in state if name != "updated_at" and state[name] != before[name]
-            )
+            changed = sorted(name for name in [*DIRECTORY, "region"] if state[name] != before[name])
             if versions and not changed:
                 continue
             if versions:
@@ -332,12 +352,9 @@ def directory_history(data_dir):
 
 def feeds_to_hourly_status(data_dir):
     regions = {entry["hpid"]: entry["region"] for entry in directory_daily_upsert(data_dir)}
-    listed = [
-        i for i in bed_feed_items(data_dir) if i["disposition"] == "kept" and i["hpid"] in regions
-    ]
-    by_hour = grouped(
-        listed, lambda item: (floor_hour(item["fetched_at"] + KOREA), regions[item["hpid"]])
-    )
+    kept = [item for item in bed_feed_items(data_dir) if item["disposition"] == "kept"]
+    listed = [item for item in kept if item["hpid"] in regions]
+    by_hour = grouped(listed, lambda i: (floor_hour(i["fetched_at"] + KOREA), regions[i["hpid"]]))
     for (hour, region), items in by_hour.items():
         counts = [item["hvec"] for item in items if item["hvec"] is not None]
         full = sum(count <= 0 for count in counts)
@@ -363,6 +380,8 @@ WORKED_OUT = {
         notice_cache_age,
         notice_refresh_schedule,
         stream_feed_health,
+        collector_outages,
+        directory_delistings,
         directory_feed_items,
         directory_limit_check,
         directory_daily_upsert,
@@ -370,3 +389,4 @@ WORKED_OUT = {
         feeds_to_hourly_status,
     )
 }
+WORKED_OUT["stream_bed_feed_publish"] = bed_feed_publish

@@ -1,9 +1,12 @@
+import json
 import os
 
 import pytest
 
-from bedpulse.operators.joins import BROADCAST_ROWS_SETTING, ROWS_PER_SALT_SETTING
+from bedpulse.cli import main
+from bedpulse.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_SALT_SETTING
 from bedpulse.session import build_session
+from bedpulse.sources.tables import table_location
 from tests.odd_rows import odd_tables
 from tests.support import write_tables
 
@@ -49,7 +52,7 @@ def empty_dir(tmp_path_factory):
 def nothing_is_small(spark):
     """Plan as on a large cluster: no lookup is broadcast, and every repeated key counts as busy."""
     settings = {
-        BROADCAST_ROWS_SETTING: "0",
+        BROADCAST_BYTES_SETTING: "0",
         ROWS_PER_SALT_SETTING: "3",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -59,3 +62,19 @@ def nothing_is_small(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def run(spark, capsys, odd_dir):
+    """Run a command and return its report. A value `@name` is the location of that odd table."""
+
+    def run_command(command: str, *switches: str, **options: object) -> dict | None:
+        arguments = [command, *switches]
+        for name, value in options.items():
+            value = str(value)
+            located = table_location(odd_dir, value[1:]) if value.startswith("@") else value
+            arguments += [f"--{name.replace('_', '-')}", located]
+        main(arguments)
+        return json.loads(capsys.readouterr().out or "null")
+
+    return run_command

@@ -5,6 +5,7 @@ Everything here is made up for the tests: names, phone numbers, and the corrupte
 
 import json
 import random
+import unicodedata
 from datetime import datetime, timedelta
 from decimal import Decimal
 from xml.sax.saxutils import escape
@@ -13,6 +14,7 @@ from xml.sax.saxutils import escape
 START = datetime(2026, 3, 7, 20)
 
 INT_MAX = 2**31 - 1
+ODD_COUNTS = [None, None, 400, INT_MAX, -INT_MAX - 1]
 LISTED = [f"A{n:02}" for n in range(90)]
 BUSY = LISTED[0]
 ODD_IDS = [None, "", " ", "a01", " A02", "A03\u3000", "Ä1", "unlisted", "\U0001f691", "\uff5e"]
@@ -82,9 +84,7 @@ def _counts(rng: random.Random, n: int, stickiness: float) -> list[int | None]:
     for _ in range(n):
         if rng.random() > stickiness:
             count = rng.choice([-3, -1, 0, 0, 1, 2, 5, 9, 10, 11, 12])
-        counts.append(
-            count if rng.random() < 0.98 else rng.choice([None, None, 400, INT_MAX, -INT_MAX - 1])
-        )
+        counts.append(count if rng.random() < 0.98 else rng.choice(ODD_COUNTS))
     return counts
 
 
@@ -131,9 +131,17 @@ def _hospitals(rng: random.Random) -> list[dict]:
             Decimal(units + rng.randint(-spread, spread)) / 10**7
             for units in (375 * 10**6, 127 * 10**7)
         ]
-        odd = [(None, None), (0, 0), (127, 37), (33, 124), (39, 132)]
+        odd = [(None, None), (0, 0), (127, 37), (33, 124), (39, 132), (48, 2), (37, None)]
         return near if rng.random() < 0.85 else rng.choice(odd)
 
+    def name() -> str | None:
+        number = rng.randrange(6)
+        return rng.choice([f"Clinic {number}", f"CLINIC\u3000{number}", "Ä", "ä", " ", None])
+
+    def phone() -> str | None:
+        number = rng.randrange(45)
+        return rng.choice([f"02-{number}", f"(02) {number}", "없음", "٣", None])
+
     addresses = [
         "서울특별시 중구 1",
         "서울특별시  중구",
@@ -142,29 +150,21 @@ def _hospitals(rng: random.Random) -> list[dict]:
         "경기도 수원시",
         "경기 수원시",
         "서울",
+        "(01234) 충청북도\u3000청주시",
+        unicodedata.normalize("NFD", "경상남도 창원시 1"),
+        "어딘가 중구",
         "",
         None,
     ]
     return [
         {
             "hpid": hpid,
-            "hpname": rng.choice(
-                [
-                    f"Clinic {rng.randrange(6)}",
-                    f"CLINIC\u3000{rng.randrange(6)}",
-                    "Ä",
-                    "ä",
-                    " ",
-                    None,
-                ]
-            ),
+            "hpname": name(),
             "duty_addr": (address := rng.choice(addresses)),
-            "duty_tel": rng.choice(
-                [f"02-{rng.randrange(45)}", f"(02) {rng.randrange(45)}", "없음", "٣", None]
-            ),
+            "duty_tel": phone(),
             "duty_eryn": rng.choice(["1"] * 12 + ["2", " 1", None]),
             **dict(zip(("wgs84_lat", "wgs84_lon"), position())),
-            **{f"mk_{name}": rng.choice(FLAGS) for name in ("stroke", "cardiac", "trauma")},
+            **{f"mk_{kind}": rng.choice(FLAGS) for kind in ("stroke", "cardiac", "trauma")},
             "region": rng.choice([address and address[:2]] * 5 + [None]),
             "updated_at": rng.choice([minutes(-9000), minutes(9000)]),
         }
@@ -215,22 +215,12 @@ def _payload(
         "notice_msg": rng.choice(NOTICES[:5]),
         "created_at": time.isoformat(),
     }
+    counts = ["7", "", 3.0, True, 2**31, [1], {"a": 1}]
+    times = [f"2026-03-07T21:00:{end}" for end in ("00Z", "00.1234567", "00.5", "60", "00\n")]
+    times += ["2026-02-30T01:00:00", "2026-03-07 21:00:00", "2026-03-07T24:00:00"]
     faults = [
-        *[
-            {name: value}
-            for name in ("hvec", "hvgc")
-            for value in ("7", "", 3.0, True, 2**31, [1], {"a": 1})
-        ],
-        *[
-            {"created_at": text}
-            for text in ("2026-02-30T01:00:00", "2026-03-07 21:00:00", "2026-03-07T24:00:00")
-        ],
-        *[
-            {"created_at": f"2026-03-07T21:00:{end}"}
-            for end in ("00Z", "00.1234567", "00.5", "60", "00\n")
-        ],
-        {"created_at": None},
-        {"created_at": "1969-12-31T14:59:59.5"},
+        *[{name: value} for name in ("hvec", "hvgc") for value in counts],
+        *[{"created_at": text} for text in (*times, None, "1969-12-31T14:59:59.5")],
         {"hpid": 42},
         {"HVEC": 3, "_unfit": "x", "previous": {"hpid": "none"}},
         {"hpname": "가" * 100},
@@ -251,11 +241,10 @@ def _payload(
 
 
 def _topic(rng: random.Random) -> list[dict]:
+    series = [(hpid, 60) for hpid in [BUSY] * 5 + LISTED[1:9]] + [(hpid, 8) for hpid in ODD_IDS]
     sent = [
         (time, _payload(rng, hpid, time, count))
-        for hpid, n in [(BUSY, 60)] * 5 + [(hpid, 60) for hpid in LISTED[1:9]] + [
-            (each, 8) for each in ODD_IDS
-        ]
+        for hpid, n in series
         for time, count in zip(_times(rng, n), _counts(rng, n, 0.4))
     ]
     sent += rng.sample(sent, 60)
@@ -279,7 +268,7 @@ def _topic(rng: random.Random) -> list[dict]:
 
 
 def _item(rng: random.Random, choices: dict[str, list]) -> str:
-    """An item whose tags may be missing, empty, repeated, miscased or written in roundabout ways."""
+    """An item whose tags may be missing, empty, repeated, miscased or oddly written."""
     if rng.random() < 0.04:
         return ""
     children = []
@@ -302,24 +291,9 @@ def _item(rng: random.Random, choices: dict[str, list]) -> str:
 def _answer(rng: random.Random, items: list[str]) -> dict:
     good = xml_answer(*items, total=rng.choice([len(items), 9, " +12\n", -INT_MAX, "x", "", None]))
     bodies = [
-        *(
-            None,
-            "",
-            " ",
-            "busy",
-            good[:-1],
-            good[:-11],
-            good[:90],
-            f" {good}",
-            f"{good}x",
-            f"{good}<a/>",
-        ),
-        *(
-            f"{good}\n<!-- end -->\n",
-            f"\ufeff{good}",
-            good + good[38:],
-            good.replace("OK", "A & B"),
-        ),
+        *(None, "", " ", "busy", good[:-1], good[:-11], good[:90], good.replace("OK", "A & B")),
+        *(f" {good}", f"\ufeff{good}", f"{good}x", f"{good}<a/>", good + good[38:]),
+        f"{good}\n<!-- end -->\n",
         *(
             "<html><body><p>down</p></body></html>",
             "<!DOCTYPE html><html a='>'/>",
@@ -339,21 +313,8 @@ def _landed(rng: random.Random, answers: list[dict]) -> list[dict]:
 
 
 _NUMBER_TEXTS = [
-    "3",
-    "-2",
-    "0",
-    " 12 ",
-    "+5",
-    "007",
-    "\u30004\n",
-    "3.5",
-    "1,200",
-    "1_0",
-    "٣",
-    "",
-    "-",
-    str(INT_MAX),
-    str(2**31),
+    *("3", "-2", "0", " 12 ", "+5", "007", "\u30004\n", str(INT_MAX)),
+    *("3.5", "1,200", "1_0", "٣", "", "-", str(2**31)),
 ]
 
 
@@ -397,17 +358,8 @@ def _message_responses(rng: random.Random) -> list[dict]:
 
 
 def _directory_responses(rng: random.Random) -> list[dict]:
-    degrees = [
-        "37.5",
-        " 37.12345675 ",
-        "-0.00000005",
-        "3.75e1",
-        ".5",
-        "5.",
-        "1e3",
-        "999.99999995",
-        "999.99999994",
-    ]
+    degrees = ["37.5", " 37.12345675 ", "-0.00000005", "3.75e1", ".5", "5."]
+    degrees += ["1e3", "999.99999995", "999.99999994"]
     degrees += ["nan", "Infinity", "37,5", "1d", "0x1p3", "", "0e99", "1e-999999999", "1e999999999"]
     choices = {
         "hpid": [*LISTED[:5], " A01\xa0", "new", "", "x" * 20, "x" * 21],
@@ -423,11 +375,12 @@ def _directory_responses(rng: random.Random) -> list[dict]:
 
     def items() -> list[str]:
         steady = xml_item(hpid="steady", dutyName=rng.choice(["old", "old", "new"]))
-        return [steady, *[_item(rng, choices) for _ in range(rng.randrange(7))]]
+        passing = xml_item(hpid=f"P{rng.randrange(40)}")
+        return [steady, passing, *[_item(rng, choices) for _ in range(rng.randrange(7))]]
 
     fetches = [
         {
-            "collector_id": n,
+            "collector_id": n % 3,
             "fetched_at": minutes(rng.randrange(4) * 1440 + rng.randrange(6) / 2000),
         }
         | _answer(rng, items())

@@ -1,15 +1,20 @@
-"""Writing small tables and comparing results."""
+"""Writing small tables, comparing results and making jobs crash."""
 
 import math
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from bedpulse.folders import Folder
 from bedpulse.schemas import TABLES
 from bedpulse.statements import statement
 
@@ -78,3 +83,20 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: Iterable[dict
         assert got.keys() == wanted.keys()
         assert all(_agree(got[name], wanted[name]) for name in got), f"{got} != {wanted}"
     assert len(actual) == len(expected)
+
+
+@contextmanager
+def crash_after_commits(allowed: int) -> Iterator[None]:
+    """Make the job in the block crash after this many commits; with 0, just before its first."""
+    touch, made = Folder.touch, count(1)
+
+    def touch_then_crash(folder: Folder, name: str) -> None:
+        if allowed:
+            touch(folder, name)
+        if next(made) >= allowed:
+            raise OSError("crashed")
+
+    crash = pytest.raises((OSError, StreamingQueryException), match="crashed")
+    with pytest.MonkeyPatch.context() as patch, crash:
+        patch.setattr(Folder, "touch", touch_then_crash)
+        yield

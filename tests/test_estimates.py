@@ -38,9 +38,8 @@ def test_large_counts_ignore_repeats_and_the_order_of_rows(spark, tmp_path):
     def estimate(rows, name):
         estimates.store_hospital_sketches(rows, str(tmp_path / name))
         sketches = read_table(spark, str(tmp_path / name), estimates.HOSPITAL_SKETCHES)
-        return {
-            row.stat_date: row.hospitals for row in estimates.estimate_hospitals(sketches).collect()
-        }
+        per_date = estimates.estimate_hospitals(sketches).collect()
+        return {row.stat_date: row.hospitals for row in per_date}
 
     rows = spark.range(0, 300_000, numPartitions=1).selectExpr(
         "concat('H', id) AS hpid",
@@ -50,9 +49,8 @@ def test_large_counts_ignore_repeats_and_the_order_of_rows(spark, tmp_path):
     )
     once = estimate(rows, "once")
     assert_close(once[None], 300_000)
-    assert estimate(
-        rows.union(rows).repartition(5).sortWithinPartitions(F.desc("hpid")), "twice"
-    ) == once
+    jumbled = rows.union(rows).repartition(5).sortWithinPartitions(F.desc("hpid"))
+    assert estimate(jumbled, "twice") == once
 
 
 def test_bed_quantiles(spark, data_dir):
@@ -71,9 +69,8 @@ def test_bed_quantiles(spark, data_dir):
 def test_stratified_sample(spark, data_dir):
     sample = as_dicts(estimates.region_stratified_sample(spark, data_dir))
     regions = grouped(read_rows(data_dir, "er_realtime"), lambda row: row["region"])
-    assert Counter(row["region"] for row in sample) == {
-        r: min(250, len(rows)) for r, rows in regions.items()
-    }
+    draws = {region: min(250, len(rows)) for region, rows in regions.items()}
+    assert Counter(row["region"] for row in sample) == draws
     for region, drawn in grouped(sample, lambda row: row["region"]).items():
         columns = ("id", "hpid", "hvec", "created_at")
         population = {row["id"]: pick(row, *columns) for row in regions[region]}

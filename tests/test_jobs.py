@@ -1,48 +1,34 @@
-"""What the batch jobs write and report besides their main result, driven through the command line."""
+"""What the jobs write and report besides their main result, run through the command line."""
 
 import json
 import logging
 from collections import Counter
 from datetime import timedelta
+from operator import itemgetter
 
 import pytest
 
-from bedpulse.cli import main
 from bedpulse.functions.numbers import decimals_as_doubles
 from bedpulse.plans.directory.items import directory_feed_items
 from bedpulse.plans.directory.upsert import directory_table
 from bedpulse.plans.feeds.audit import verdict_table
-from bedpulse.plans.feeds.beds import POLL_LOG
+from bedpulse.plans.feeds.beds import POLL_LOG, stage_bed_items
+from bedpulse.plans.feeds.notices import refresh_table, snapshot_table
 from bedpulse.plans.mart.rollup import FIGURES, MART_KEY, mart_table
 from bedpulse.plans.observations.export import realtime_event_export
 from bedpulse.plans.observations.table import loaded_between, observation_table
 from bedpulse.plans.topic.quarantine import accepted_events, quarantined_records
-from bedpulse.schemas import TABLES
+from bedpulse.schemas import RESPONSES, TABLES
 from bedpulse.sinks.releases import current_release
 from bedpulse.sources.database import trial_database
 from bedpulse.sources.events import EVENT_FIELDS
 from bedpulse.sources.tables import read_table, table_location
 from bedpulse.sources.topic import FolderTopic
 from tests import brute_force
-from tests.odd_rows import minutes
-from tests.support import as_dicts, assert_same_rows, read_rows, stated_result
-from tests.test_streams import crash_after_commits
+from tests.odd_rows import minutes, xml_answer, xml_item
+from tests.support import as_dicts, assert_same_rows, crash_after_commits, read_rows, stated_result
 
-
-@pytest.fixture
-def run(spark, capsys, odd_dir):
-    """Run a command and return its report. A value `@name` is the location of that odd table."""
-
-    def run_command(command: str, *switches: str, **options: object) -> dict | None:
-        arguments = [command, *switches]
-        for name, value in options.items():
-            value = str(value)
-            located = table_location(odd_dir, value[1:]) if value.startswith("@") else value
-            arguments += [f"--{name.replace('_', '-')}", located]
-        main(arguments)
-        return json.loads(capsys.readouterr().out or "null")
-
-    return run_command
+FACTS_AND_DIRECTORY = {"observations": "@er_realtime", "directory": "@er_hospitals"}
 
 
 def stored_mart(spark, location):
@@ -54,46 +40,54 @@ def released(spark, location, name):
 
 
 def test_published_events_are_plain_json_and_counted_per_poll(spark, run, tmp_path, odd_dir):
-    options = {"polls": "@bed_responses", "messages": "@message_responses", "label": "first"}
-    options |= {"topic": tmp_path / "topic", "poll_log": tmp_path / "polls"}
+    places = {name: str(tmp_path / name) for name in ("snapshots", "topic", "poll_log")}
     expected = list(brute_force.bed_feed_publish(odd_dir))
     per_poll = Counter(event["response_id"] for event in expected)
 
-    assert run("publish-beds", **options) == {"polls": len(per_poll), "events": len(expected)}
-    assert run("publish-beds", **options) == {"polls": 0, "events": 0}
+    run("load-notices", messages="@message_responses", target=places["snapshots"])
+    first, second = (run("publish-beds", polls="@bed_responses", **places) for _ in range(2))
+    assert first == {"polls": len(per_poll), "events": len(expected)}
+    assert second == {"polls": 0, "events": 0}
 
-    records = FolderTopic(str(tmp_path / "topic")).published(spark).collect()
-    assert_same_rows(
-        [{"response_id": r.source_id, **json.loads(r.payload)} for r in records], expected
-    )
+    records = FolderTopic(places["topic"]).published(spark).collect()
+    events = [{"response_id": record.source_id, **json.loads(record.payload)} for record in records]
+    assert_same_rows(events, expected)
     assert any("한 병원".encode() in record.payload for record in records)
-    assert dict(read_table(spark, str(tmp_path / "polls"), POLL_LOG).collect()) == per_poll
+    logged = read_table(spark, places["poll_log"], POLL_LOG)
+    assert dict(logged.select("response_id", "events").collect()) == per_poll
 
 
-def test_notice_load_reports_hospitals_per_refresh(spark, run, tmp_path, odd_dir):
-    run("load-notices", messages="@message_responses", target=tmp_path)
-    expected = Counter(
-        (n["collector_id"], n["refreshed_at"]) for n in brute_force.notice_feed_load(odd_dir)
-    )
-    refreshes = released(spark, tmp_path, "refreshes").collect()
+def test_xml_files_land_as_answers(spark, run, tmp_path):
+    files, target = tmp_path / "files", str(tmp_path / "answers")
+    files.mkdir()
+    (files / "good.xml").write_bytes(xml_answer(xml_item(hpid="A", dutyName="한 병원")).encode())
+    (files / "cut.xml").write_text("<response><hea")
+    assert run("land-answers", source=files, collector_id=7, target=target) == {"rows": 2}
+    (item,) = stage_bed_items(read_table(spark, target, RESPONSES)).collect()
+    assert (item.collector_id, item.hpid, item.hpname) == (7, "A", "한 병원")
+
+
+def test_notice_load_is_repeatable_and_reports_each_refresh(spark, run, tmp_path, odd_dir):
+    notices = list(brute_force.notice_feed_load(odd_dir))
+    expected = Counter((notice["collector_id"], notice["refreshed_at"]) for notice in notices)
+    for _ in range(2):
+        report = run("load-notices", messages="@message_responses", target=tmp_path)
+        assert report == {"notices": len(notices), "refreshes": len(expected)}
+    assert_same_rows(snapshot_table(spark, str(tmp_path)).read(), notices)
+    refreshes = refresh_table(spark, str(tmp_path)).read().collect()
     assert {(r.collector_id, r.refreshed_at): r.snapshot_hospitals for r in refreshes} == expected
 
 
 def test_failed_answers_are_quarantined_with_their_bodies(spark, run, tmp_path, odd_dir):
     report = run("gate-responses", feed="bed", source="@bed_responses", target=tmp_path)
-    columns = ("response_id", "outcome", "body")
-    failed = [
-        brute_force.pick(a, *columns) for a in brute_force.answers(odd_dir, "bed") if not a["good"]
-    ]
+    failed = [answer for answer in brute_force.answers(odd_dir, "bed") if not answer["good"]]
     assert report["quarantined"] == len(failed)
-    assert_same_rows(
-        verdict_table(spark, str(tmp_path)).read().where("quarantined").select(*columns), failed
-    )
+    columns = ("response_id", "outcome", "body")
+    quarantine = verdict_table(spark, str(tmp_path)).read().where("quarantined").select(*columns)
+    assert_same_rows(quarantine, [brute_force.pick(answer, *columns) for answer in failed])
 
 
-def test_directory_upsert_in_place_is_repeatable_and_sets_faults_aside(
-    spark, run, tmp_path, odd_dir
-):
+def test_directory_upsert_is_repeatable_and_sets_faults_aside(spark, run, tmp_path, odd_dir):
     target = tmp_path / "directory"
     run("import-table", name="er_hospitals", source="@er_hospitals", target=target)
     options = {"source": "@directory_responses", "target": target, "set_aside": tmp_path / "aside"}
@@ -130,38 +124,31 @@ def test_strict_staging_fails_on_a_bad_answer(spark, odd_dir):
 def test_replay_resumes_after_a_crash_at_every_stage(spark, run, tmp_path, odd_dir):
     options = {"polls": "@bed_responses", "messages": "@message_responses", "target": tmp_path}
     options |= {"directory_fetches": "@directory_responses", "directory": "@er_hospitals"}
-    for _stage in ("set-aside", "directory", "topic", "polls", "observations", "mart"):
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="crashed"):
-            crash_after_commits(patch, 1)
+    for _stage in ("set-aside", "directory", "notices", "topic", "polls", "observations", "mart"):
+        with crash_after_commits(1):
             run("replay-feeds", **options)
     assert run("replay-feeds", **options)["mart"] == {}
-    assert_same_rows(
-        stored_mart(spark, tmp_path / "mart"), brute_force.feeds_to_hourly_status(odd_dir)
-    )
+
+    expected = brute_force.feeds_to_hourly_status(odd_dir)
+    assert_same_rows(stored_mart(spark, tmp_path / "mart"), expected)
     stored = observation_table(spark, str(tmp_path / "observations")).read().collect()
     assert len({row.id for row in stored}) == len(stored)
-    published = brute_force.bed_feed_publish(odd_dir)
-    assert Counter(row.notice_msg for row in stored) == Counter(
-        event["notice_msg"] for event in published
-    )
+    notices = [event["notice_msg"] for event in brute_force.bed_feed_publish(odd_dir)]
+    assert sorted(row.notice_msg for row in stored) == sorted(notices)
 
 
 def test_accepted_and_rejected_records_together_are_the_input(spark, run, tmp_path, odd_dir):
     report = run("validate-events", source="@bed_topic", target=tmp_path)
-    records = {
-        (r["topic_partition"], r["topic_offset"]): r["payload"]
-        for r in read_rows(odd_dir, "bed_topic")
-    }
+    position = itemgetter("topic_partition", "topic_offset")
+    payloads = {position(record): record["payload"] for record in read_rows(odd_dir, "bed_topic")}
     reasons = Counter(row["reason"] for row in stated_result("bed_event_quarantine", odd_dir))
-    assert report == {"rows": len(records), **reasons}
+    assert report == {"rows": len(payloads), **reasons}
 
     rejected = quarantined_records(spark, str(tmp_path)).collect()
     accepted = accepted_events(spark, str(tmp_path)).collect()
-    assert all(row.payload == records[row.topic_partition, row.topic_offset] for row in rejected)
+    assert all(row.payload == payloads[position(row)] for row in rejected)
     assert all(row.hpid and row.event_time for row in accepted)
-    assert sorted(
-        (row.topic_partition, row.topic_offset) for row in rejected + accepted
-    ) == sorted(records)
+    assert sorted(map(position, rejected + accepted)) == sorted(payloads)
 
 
 @pytest.mark.parametrize("mode, copies", [("replace", 1), ("insert-missing", 1), ("append", 2)])
@@ -169,14 +156,7 @@ def test_running_an_interval_twice(spark, run, tmp_path, odd_dir, caplog, mode,
     caplog.set_level(logging.INFO, "bedpulse")
     interval = {"start": "2026-03-07T16:59:59", "end": "2026-03-08T03:30+09:00"}
     for _ in range(2):
-        run(
-            "load-hours",
-            **interval,
-            observations="@er_realtime",
-            directory="@er_hospitals",
-            target=tmp_path,
-            mode=mode,
-        )
+        run("load-hours", **interval, **FACTS_AND_DIRECTORY, target=tmp_path, mode=mode)
     assert "covers 2026-03-08 01:00:00 to 2026-03-08 03:00:00" in caplog.text
     whole = stated_result("hourly_status_backfill", odd_dir)
     expected = [row for row in whole if minutes(300) <= row["stat_hour"] < minutes(420)]
@@ -185,23 +165,15 @@ def test_running_an_interval_twice(spark, run, tmp_path, odd_dir, caplog, mode,
 
 def test_a_second_pass_inserts_nothing(run, tmp_path, odd_dir):
     run("import-table", name="er_hourly_status", source="@er_hourly_status", target=tmp_path)
-    options = {
-        "source": "@hourly_runs",
-        "observations": "@er_realtime",
-        "directory": "@er_hospitals",
-    }
-    first, second = (
-        run("load-runs", **options, target=tmp_path, mode="insert-missing") for _ in range(2)
-    )
+    options = {"source": "@hourly_runs", "target": tmp_path, "mode": "insert-missing"}
+    first, second = (run("load-runs", **options, **FACTS_AND_DIRECTORY) for _ in range(2))
     assert first["inserted"] == len(stated_result("hourly_status_insert_missing", odd_dir))
     assert second == {"inserted": 0, "skipped": first["inserted"] + first["skipped"]}
 
 
 def test_a_second_backfill_leaves_the_same_mart(spark, run, tmp_path, odd_dir):
     for _ in range(2):
-        run(
-            "backfill-mart", observations="@er_realtime", directory="@er_hospitals", target=tmp_path
-        )
+        run("backfill-mart", **FACTS_AND_DIRECTORY, target=tmp_path)
     assert_same_rows(stored_mart(spark, tmp_path), stated_result("hourly_status_backfill", odd_dir))
     assert [len(paths) for paths in run("list-commits", location=tmp_path).values()] == [1, 1]
 
@@ -209,15 +181,11 @@ def test_a_second_backfill_leaves_the_same_mart(spark, run, tmp_path, odd_dir):
 def test_repairing_a_repaired_mart_removes_nothing(run, tmp_path, odd_dir):
     first = run("repair-mart", source="@er_hourly_status", target=tmp_path)
     assert first["rows"] + first["removed"] == len(read_rows(odd_dir, "er_hourly_status"))
-    assert run("repair-mart", source=tmp_path, target=tmp_path) == {
-        "rows": first["rows"],
-        "removed": 0,
-    }
+    second = run("repair-mart", source=tmp_path, target=tmp_path)
+    assert second == {"rows": first["rows"], "removed": 0}
 
 
-def test_compaction_accounts_for_every_row_and_lets_one_date_be_read_alone(
-    spark, run, tmp_path, odd_dir
-):
+def test_compaction_accounts_for_every_row_and_keeps_dates_apart(spark, run, tmp_path, odd_dir):
     places = {"target": tmp_path / "kept", "set_aside": tmp_path / "aside"}
     rows = read_rows(odd_dir, "er_realtime")
     kept_ids = {row["id"] for row in stated_result("realtime_compaction", odd_dir)}
@@ -228,7 +196,7 @@ def test_compaction_accounts_for_every_row_and_lets_one_date_be_read_alone(
         "copies_dropped": len(rows) - unnamed - len(kept_ids),
         "kept": len(kept_ids),
     }
-    again = run("compact", source=places["target"], **places)
+    again = run("compact", **places)
     assert again["read"] == again["kept"] == len(kept_ids)
 
     kept = observation_table(spark, str(places["target"])).read()
@@ -246,9 +214,8 @@ def test_exported_events_lose_nothing(spark, request, tables):
     for exported in as_dicts(realtime_event_export(spark, data_dir)):
         row = stored.pop(exported["id"])
         event = {**row, "created_at": (row["created_at"] - timedelta(hours=9)).isoformat()}
-        assert list(json.loads(exported["payload"]).items()) == [
-            (name, event[name]) for name in EVENT_FIELDS
-        ]
+        fields = json.loads(exported["payload"], object_pairs_hook=list)
+        assert fields == [(name, event[name]) for name in EVENT_FIELDS]
         assert "\n" not in exported["payload"] and (row["hpname"] or "") in exported["payload"]
         decoded = [exported[name] for name in ("hpid", "hvec", "notice_msg", "event_time")]
         assert decoded == [row[name] for name in ("hpid", "hvec", "notice_msg", "created_at")]
@@ -256,9 +223,7 @@ def test_exported_events_lose_nothing(spark, request, tables):
 
 
 def test_a_dashboard_refresh_publishes_all_panels(spark, run, tmp_path, odd_dir):
-    report = run(
-        "refresh-dashboard", observations="@er_realtime", directory="@er_hospitals", target=tmp_path
-    )
+    report = run("refresh-dashboard", **FACTS_AND_DIRECTORY, target=tmp_path)
     assert report.pop("headline") == 1 and len(report) == 5
     for name in report:
         assert_same_rows(released(spark, tmp_path, name), stated_result(name, odd_dir))
@@ -277,7 +242,5 @@ def test_a_table_survives_a_trip_through_a_database(spark, run, tmp_path, odd_di
     url = trial_database(spark).url
     run("export-table", name=name, source=f"@{name}", url=url)
     run("import-table", name=name, source=url, target=tmp_path)
-    assert_same_rows(
-        read_table(spark, str(tmp_path), TABLES[name]).drop("created_date"),
-        read_rows(odd_dir, name),
-    )
+    returned = read_table(spark, str(tmp_path), TABLES[name]).drop("created_date")
+    assert_same_rows(returned, read_rows(odd_dir, name))

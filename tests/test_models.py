@@ -3,6 +3,7 @@
 import math
 import statistics
 from datetime import timedelta
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -27,9 +28,7 @@ HOUR = timedelta(hours=1)
 
 def split_cases(data_dir: str) -> tuple[dict, dict]:
     """The training and the test cases, each as {(hpid, target hour): (previous, actual)}."""
-    rows = sorted(
-        read_rows(data_dir, "er_realtime"), key=lambda row: (row["created_at"], row["id"])
-    )
+    rows = sorted(read_rows(data_dir, "er_realtime"), key=itemgetter("created_at", "id"))
     values = {
         (r["hpid"], floor_hour(r["created_at"])): r["hvec"]
         for r in rows
@@ -46,9 +45,8 @@ def split_cases(data_dir: str) -> tuple[dict, dict]:
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 def test_bed_forecast(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
-    predictions, report = train_and_test(
-        BedForecast, load(spark, data_dir, "er_realtime"), str(tmp_path)
-    )
+    observations = load(spark, data_dir, "er_realtime")
+    predictions, report = train_and_test(BedForecast, observations, str(tmp_path))
     rows, (_, test) = predictions.collect(), split_cases(data_dir)
     assert {(r.hpid, r.target_hour): (r.previous_hvec, r.actual_hvec) for r in rows} == test
     assert all(math.isfinite(row.forecast) for row in rows)
@@ -63,9 +61,8 @@ def test_bed_forecast(spark, request, tmp_path, tables):
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 def test_saturation_warning(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
-    predictions, report = train_and_test(
-        SaturationWarning, load(spark, data_dir, "er_realtime"), str(tmp_path)
-    )
+    observations = load(spark, data_dir, "er_realtime")
+    predictions, report = train_and_test(SaturationWarning, observations, str(tmp_path))
     rows, (training, test) = predictions.collect(), split_cases(data_dir)
     truth = {case: (previous, actual <= 0) for case, (previous, actual) in test.items()}
     assert {(r.hpid, r.target_hour): (r.previous_hvec, r.saturated) for r in rows} == truth
@@ -90,17 +87,14 @@ def test_a_saved_model_needs_only_the_past_to_repeat_its_predictions(
     first_test_hour = clock_literal(min(hour for _, hour in split_cases(sample_dir)[1]))
     past = F.col("created_at") < first_test_hour
     train_and_test(kind, observations, str(tmp_path / "real"))
-    from_the_past = predict_next_hour(
-        kind.load(spark, str(tmp_path / "real")), observations.where(past)
-    )
+    saved = kind.load(spark, str(tmp_path / "real"))
+    from_the_past = predict_next_hour(saved, observations.where(past)).drop(truth)
 
     other_future = observations.withColumn("hvec", F.when(past, F.col("hvec")).otherwise(-7))
     predictions, _ = train_and_test(kind, other_future, str(tmp_path / "other"))
     expected = predictions.where(F.col("target_hour") == first_test_hour).drop(truth)
     assert expected.count() > 10
-    assert_same_rows(
-        from_the_past.join(expected, "hpid", "left_semi").drop(truth), as_dicts(expected)
-    )
+    assert_same_rows(from_the_past.join(expected, "hpid", "left_semi"), as_dicts(expected))
 
 
 @pytest.mark.parametrize("kind", [BedForecast, SaturationWarning])
@@ -112,15 +106,13 @@ def test_a_hospital_without_history_gets_a_prediction(spark, tmp_path, kind):
 
 
 def brute_force_profiles(data_dir: str) -> dict[str, np.ndarray]:
-    counted = [
-        row for row in read_rows(data_dir, "er_realtime") if row["hpid"] and row["hvec"] is not None
-    ]
+    stored = read_rows(data_dir, "er_realtime")
+    counted = [row for row in stored if row["hpid"] and row["hvec"] is not None]
     profiles = {}
     for hpid, rows in grouped(counted, lambda row: row["hpid"]).items():
         hours = grouped(rows, lambda row: row["created_at"].hour)
-        medians = np.array(
-            [statistics.median(row["hvec"] for row in hours[hour]) for hour in sorted(hours)]
-        )
+        counts = [[row["hvec"] for row in hours[hour]] for hour in sorted(hours)]
+        medians = np.array([statistics.median(of_hour) for of_hour in counts])
         if len(medians) == 24 and medians.min() < medians.max():
             profiles[hpid] = (medians - medians.mean()) / np.linalg.norm(medians - medians.mean())
     return profiles
@@ -143,12 +135,9 @@ def twins_dir(tmp_path):
 def test_profile_clusters(spark, request, tmp_path, tables):
     data_dir, target = request.getfixturevalue(tables), str(tmp_path / "clusters")
     cluster_hospitals(load(spark, data_dir, "er_realtime"), target)
-    hospitals, clusters = (
-        spark.read.parquet(f"{current_release(spark, target)}/{name}").collect() for name in (
-            "hospitals",
-            "clusters",
-        )
-    )
+    release = current_release(spark, target)
+    hospitals = spark.read.parquet(f"{release}/hospitals").collect()
+    clusters = spark.read.parquet(f"{release}/clusters").collect()
     profiles = brute_force_profiles(data_dir)
     assert sorted(row.hpid for row in hospitals) == sorted(profiles)
     assert 0 < len(clusters) <= 4 and {c.cluster_no for c in clusters} == set(range(len(clusters)))
@@ -167,6 +156,5 @@ def test_profile_clusters(spark, request, tmp_path, tables):
         assert row.distance <= min(distances.values()) + 0.05
     if tables == "sample_dir":
         everyone = np.array(list(profiles.values()))
-        assert sum(row.distance**2 for row in hospitals) < 0.6 * (
-            (everyone - everyone.mean(axis=0)) ** 2
-        ).sum()
+        unclustered = ((everyone - everyone.mean(axis=0)) ** 2).sum()
+        assert sum(row.distance**2 for row in hospitals) < 0.6 * unclustered

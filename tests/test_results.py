@@ -13,6 +13,7 @@ EXACT = [name for name in QUERIES if name in statement_names() or name in WORKED
 SIZE_DEPENDENT = [
     "notice_cache_age",
     "notice_refresh_schedule",
+    "directory_delistings",
     "directory_duplicate_groups",
     "delivery_lag",
     "reporting_gaps",

@@ -5,22 +5,29 @@ from datetime import UTC, datetime, timedelta
 from itertools import count
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from bedpulse.folders import Folder
 from bedpulse.functions.numbers import decimals_as_doubles
+from bedpulse.plans.feeds.beds import published_events
+from bedpulse.plans.feeds.notices import load_notices
 from bedpulse.plans.mart.rollup import mart_table
 from bedpulse.plans.observations.table import observation_table
 from bedpulse.schemas import BED_TOPIC, TABLES
 from bedpulse.sources.database import trial_database
-from bedpulse.sources.tables import read_table, stream_table, table_location
+from bedpulse.sources.tables import load, read_table, stream_table, table_location
 from bedpulse.sources.topic import FolderTopic, KafkaTopic, topic_at
 from bedpulse.streaming import alerts, board, database_load, dedupe, feed_health, hourly, sessions
+from bedpulse.streaming.collection import start_collection
 from bedpulse.streaming.ingest import start_ingest, to_observations
 from bedpulse.streaming.runner import Schedule
 from tests.odd_rows import minutes, record
-from tests.support import as_dicts, assert_same_rows, read_rows, stated_result, write_rows
+from tests.support import (
+    assert_same_rows,
+    crash_after_commits,
+    read_rows,
+    stated_result,
+    write_rows,
+)
 from tests.test_results import expected_rows
 
 KOREA_MINUTES = 9 * 60
@@ -55,9 +62,8 @@ class Rig:
         """Land the batches, start the job from its checkpoint and let it catch up."""
         self.land(*batches)
         stream = stream_table(self.spark, str(self.landing), TABLES[self.table], files_per_batch=1)
-        self.start(
-            stream, target=self.target, schedule=self.schedule, **self.arguments
-        ).awaitTermination()
+        query = self.start(stream, target=self.target, schedule=self.schedule, **self.arguments)
+        query.awaitTermination()
 
 
 def rig_for(spark, folder, name, data_dir):
@@ -72,19 +78,6 @@ def assert_final_result(rig, name, data_dir):
     assert_same_rows(decimals_as_doubles(written.select(*expected[0])), expected)
 
 
-def crash_after_commits(monkeypatch, allowed: int):
-    """Crash right after this many commits; with 0, between the next write and its commit."""
-    touch, made = Folder.touch, count(1)
-
-    def touch_then_crash(folder, name):
-        if allowed:
-            touch(folder, name)
-        if next(made) >= allowed:
-            raise OSError("crashed")
-
-    monkeypatch.setattr(Folder, "touch", touch_then_crash)
-
-
 @pytest.mark.parametrize("name", JOBS)
 def test_batch_cuts_and_crashes_change_nothing(spark, tmp_path, odd_dir, name):
     rig = rig_for(spark, tmp_path, name, odd_dir)
@@ -93,18 +86,31 @@ def test_batch_cuts_and_crashes_change_nothing(spark, tmp_path, odd_dir, name):
     rig.land(rows[1::4])
     tables_written = 3 if name == "stream_saturation_alerts" else 1
     for allowed in [0] + [1] * tables_written:
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(
-            StreamingQueryException, match="crashed"
-        ):
-            crash_after_commits(patch, allowed)
+        with crash_after_commits(allowed):
             rig.run()
     rig.run(rows[2::4], [], rows[3::4])
     assert_final_result(rig, name, odd_dir)
 
 
-def test_alerts_in_time_order_when_nothing_can_be_broadcast(
-    spark, nothing_is_small, tmp_path, odd_dir
-):
+def test_polls_are_published_once_across_batches_and_crashes(spark, tmp_path, odd_dir):
+    notices, topic = str(tmp_path / "notices"), FolderTopic(str(tmp_path / "topic"))
+    load_notices(load(spark, odd_dir, "message_responses"), notices)
+
+    def start(responses, target, schedule):
+        return start_collection(responses, notices, topic, target, schedule)
+
+    rig = Rig(spark, tmp_path, start, "bed_responses")
+    polls = read_rows(odd_dir, "bed_responses")
+    rig.run(polls[::2])
+    rig.land(polls)
+    for allowed in (0, 1, 1):
+        with crash_after_commits(allowed):
+            rig.run()
+    rig.run([])
+    assert_same_rows(published_events(spark, topic), expected_rows("bed_feed_publish", odd_dir))
+
+
+def test_alerts_in_time_order_without_broadcasts(spark, nothing_is_small, tmp_path, odd_dir):
     rig = rig_for(spark, tmp_path, "stream_saturation_alerts", odd_dir)
     rows = sorted(read_rows(odd_dir, "bed_topic"), key=lambda row: row["logged_at"])
     rig.run(rows[:300], rows[300:600], rows[600:])
@@ -141,14 +147,8 @@ def test_an_hour_is_closed_once_and_then_ignores_late_events(spark, tmp_path):
     rig = Rig(spark, tmp_path, hourly.start_closed_hours, directory=directory)
 
     def closed():
-        return sorted(
-            map(
-                tuple,
-                mart_table(spark, rig.target).read().select(
-                    "stat_hour", "total_hospitals"
-                ).collect(),
-            )
-        )
+        rows = mart_table(spark, rig.target).read().collect()
+        return sorted((row.stat_hour, row.total_hospitals) for row in rows)
 
     rig.run([record(1, "A", 10, 1), record(2, "A", 100, 1), record(3, "A", 999_999, 1, logged=100)])
     assert closed() == []
@@ -200,15 +200,13 @@ def test_a_running_stream_picks_up_what_lands(spark, tmp_path):
 
 
 def test_a_database_batch_that_was_cut_short_is_completed_not_doubled(spark, tmp_path):
-    source = write_rows(
-        tmp_path / "topic.parquet", "bed_topic", [record(n, "A", n, 1) for n in range(6)]
-    )
+    records = [record(n, "A", n, 1) for n in range(6)]
+    source = write_rows(tmp_path / "topic.parquet", "bed_topic", records)
     batch, database = to_observations(read_table(spark, source, BED_TOPIC)), trial_database(spark)
     for delivered in (batch.where(F.col("topic_offset") < 2), batch, batch):
         database_load.database_writer(database, "loaded")(delivered, "stream-0")
-    assert sorted(
-        row["topic_offset"] for row in as_dicts(database.read(spark, "loaded"))
-    ) == list(range(6))
+    stored = database.read(spark, "loaded").collect()
+    assert sorted(row.topic_offset for row in stored) == list(range(6))
 
 
 def test_topic_locations():

@@ -15,9 +15,7 @@ def ids(rows) -> list[int]:
 
 def failing(spark):
     """Rows of which most are written before one fails."""
-    return spark.range(0, 100, numPartitions=4).where(
-        F.assert_true(F.col("id") < 99, "broken").isNull()
-    )
+    return spark.range(0, 100, numPartitions=4).where("assert_true(id < 99, 'broken') IS NULL")
 
 
 def test_appends_add_up_and_a_replacement_supersedes_them(spark, tmp_path):
@@ -35,6 +33,16 @@ def test_appends_add_up_and_a_replacement_supersedes_them(spark, tmp_path):
     assert [commit.number for commit in table.commits.superseded()] == [1, 2]
 
 
+def test_rows_appended_during_a_rewrite_stay(spark, tmp_path):
+    stream = Table(spark, str(tmp_path), "id bigint")
+    stream.append(spark.range(3))
+    compaction = Table(spark, str(tmp_path), "id bigint")
+    stream.append(spark.range(7, 8))
+    compaction.replace(compaction.read().where("id > 0"))
+    stream.append(spark.range(9, 10))
+    assert ids(read_table(spark, str(tmp_path), "id bigint")) == [1, 2, 7, 9]
+
+
 def test_rows_are_stored_under_the_declared_schema(spark, tmp_path):
     table = Table(spark, str(tmp_path), "id decimal(5,2), note string")
     table.append(spark.range(1).withColumn("extra", F.lit(1)))
@@ -62,9 +70,8 @@ def test_a_failed_write_leaves_the_table_as_it_was_and_can_be_retried(spark, tmp
 
 
 def test_files_of_a_job_that_stopped_before_its_commit_are_invisible(spark, tmp_path):
-    with pytest.raises(KeyboardInterrupt), CommitFolder(spark, str(tmp_path)).committing(
-        True
-    ) as path:
+    commits = CommitFolder(spark, str(tmp_path))
+    with pytest.raises(KeyboardInterrupt), commits.committing(full=True) as path:
         spark.range(2).write.parquet(path)
         raise KeyboardInterrupt
     assert ids(read_table(spark, str(tmp_path), "id bigint")) == []
@@ -97,9 +104,8 @@ def test_a_release_appears_as_a_whole_or_not_at_all(spark, tmp_path):
     location = str(tmp_path)
     with pytest.raises(FileNotFoundError):
         current_release(spark, location)
-    assert publish_release(
-        spark, location, {"a": spark.range(1), "b": spark.range(2)}
-    ) == {"a": 1, "b": 2}
+    report = publish_release(spark, location, {"a": spark.range(1), "b": spark.range(2)})
+    assert report == {"a": 1, "b": 2}
     with pytest.raises(Exception, match="broken"):
         publish_release(spark, location, {"a": spark.range(5), "b": failing(spark)})
     assert ids(spark.read.parquet(f"{current_release(spark, location)}/a")) == [0]
