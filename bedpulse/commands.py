@@ -293,12 +293,14 @@ def repair_mart(spark: SparkSession, source: str, target: str) -> Report:
 
 @command
 def compact(spark: SparkSession, target: str, set_aside: str, source: str = "") -> Report:
-    """Rewrite the observation table without copies and rows that name no hospital.
+    """Rewrite the newly loaded observations without copies and rows that name no hospital.
 
-    With --source, the rows come from another table instead of the target itself.
+    With --source, which may be the target itself, all its rows replace all those of the target.
     """
     table = observation_table(spark, target)
-    rows = read_table(spark, source, OBSERVATIONS) if source else table.read()
+    if not source:
+        return compaction.compact_new_observations(table, set_aside)
+    rows = table.read() if source == target else read_table(spark, source, OBSERVATIONS)
     return compaction.compact_observations(rows, table, set_aside)
 
 

@@ -1,5 +1,6 @@
 """Joining many rows to a lookup whose size is not known in advance."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,10 +8,8 @@ from pyspark.sql import functions as F
 
 from bedpulse.scratch import Counted, materialize
 
-BROADCAST_BYTES_SETTING = "spark.bedpulse.join.broadcastBytes"
 ROWS_PER_SALT_SETTING = "spark.bedpulse.join.rowsPerSalt"
 
-_BROADCAST_BYTES = 32 * 1024**2
 _ROWS_PER_SALT = 250_000
 
 # Only the busiest keys are salted, which bounds what is broadcast. Any other key holds less than
@@ -18,6 +17,13 @@ _ROWS_PER_SALT = 250_000
 _SALTED_KEYS = 20_000
 
 
+def fits_broadcast(lookup: Counted) -> bool:
+    """Whether the measured bytes are within the session's `autoBroadcastJoinThreshold`."""
+    limit = lookup.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = re.match(r"(-?\d+)(\w?)", limit.strip().lower()).groups()
+    return lookup.bytes <= int(amount) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: Counted,
@@ -31,8 +37,7 @@ def lookup_join(
     That needs stored `rows`, so they are written out first unless `rescan` says that they come
     straight from storage.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
-    if lookup.bytes <= limit:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup.rows), list(on), how)
     if not rescan:
         rows = materialize(rows, "join-input").rows

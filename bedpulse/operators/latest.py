@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Keys are hashed into this many slots, so the broadcast below stays within a few megabytes.
-_SLOTS = 1 << 19
+_SLOTS = 1 << 18
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

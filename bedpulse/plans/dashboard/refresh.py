@@ -49,7 +49,7 @@ def refresh_dashboard(observations: DataFrame, directory: DataFrame, target: str
         "worst_hospitals": lowest_counts(observations),
         "district_er_counts": rank_districts(directory),
     }
-    with CommitFolder(spark, target).committing(full=True) as folder:
+    with CommitFolder(spark, target).rewriting() as folder:
         report = write_datasets(spark, folder, panels)
         latest, districts = (
             spark.read.schema(panels[name].schema).parquet(f"{folder}/{name}")

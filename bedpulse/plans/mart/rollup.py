@@ -7,8 +7,9 @@ from bedpulse.functions.beds import merged_tally, tally
 from bedpulse.functions.clock import hour_start, korean_now
 from bedpulse.functions.numbers import decimals_as_doubles, rounded_ratio
 from bedpulse.functions.text import non_empty
+from bedpulse.operators.joins import fits_broadcast
 from bedpulse.schemas import ER_HOURLY_STATUS, HOURLY_FIGURES
-from bedpulse.scratch import scratch_folder
+from bedpulse.scratch import measure, scratch_folder
 from bedpulse.sinks.parquet import Report
 from bedpulse.sinks.tables import Table
 from bedpulse.sources.tables import load, load_all
@@ -34,24 +35,30 @@ def mart_figures() -> list[Column]:
     ]
 
 
-def hospital_hours(observations: DataFrame, time: str = "created_at") -> DataFrame:
-    """A tally per `hpid` and `stat_hour`."""
-    return observations.groupBy("hpid", hour_start(time).alias("stat_hour")).agg(*tally())
+def add_up_by_region(hospital_hours: DataFrame, directory: DataFrame) -> DataFrame:
+    """Tallies per `hpid` and `stat_hour`, added up by directory region."""
+    listed = hospital_hours.join(directory.select("hpid", "region"), "hpid")
+    return listed.groupBy(*MART_KEY).agg(*merged_tally())
 
 
-def region_hours(tallies: DataFrame, directory: DataFrame) -> DataFrame:
-    """Add `hospital_hours` up by directory region; hospitals that the directory lacks vanish.
+def region_hours(observations: DataFrame, directory: DataFrame, time: str) -> DataFrame:
+    """A tally per hour of `time` and directory region; hospitals that the directory lacks vanish.
 
-    Joining tallies instead of observations gives the busiest hospital no more rows than any other,
-    so the join is even at any size of directory.
+    A small directory is broadcast, and then only the mart's own rows are shuffled. A large one is
+    joined to hourly tallies, of which the busiest hospital has no more than any other.
     """
-    listed = tallies.join(directory.select("hpid", "region"), "hpid")
-    return listed.groupBy(*MART_KEY).agg(*merged_tally())
-
-
-def hourly_status(observations: DataFrame, directory: DataFrame) -> DataFrame:
-    """The mart's rows for all of `observations`."""
-    return region_hours(hospital_hours(observations), directory).select(*MART_KEY, *mart_figures())
+    counts = observations.select("hpid", "hvec", hour_start(time).alias("stat_hour"))
+    regions = measure(directory.select("hpid", "region"))
+    if fits_broadcast(regions):
+        return counts.join(F.broadcast(regions.rows), "hpid").groupBy(*MART_KEY).agg(*tally())
+    return add_up_by_region(counts.groupBy("hpid", "stat_hour").agg(*tally()), directory)
+
+
+def hourly_status(
+    observations: DataFrame, directory: DataFrame, time: str = "created_at"
+) -> DataFrame:
+    """The mart's rows for all of `observations`, by load time unless `time` names another."""
+    return region_hours(observations, directory, time).select(*MART_KEY, *mart_figures())
 
 
 def backfill_mart(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bedpulse.functions.text import non_empty, or_empty
 from bedpulse.plans.observations.table import dated, observation_table
 from bedpulse.scratch import scratch_folder
+from bedpulse.sinks.commits import COMMIT_COLUMN
 from bedpulse.sinks.parquet import Report
 from bedpulse.sinks.tables import Table
 from bedpulse.sources.tables import load
@@ -32,8 +33,10 @@ def without_copies(observations: DataFrame) -> DataFrame:
     )
 
 
-def compact_observations(observations: DataFrame, target: Table, set_aside: str) -> Report:
-    """Replace the content of `target` by the compacted `observations`, which may be read from it.
+def compact_observations(
+    observations: DataFrame, target: Table, set_aside: str, since: int = 0
+) -> Report:
+    """Replace the content of `target`, from append `since` on, by the compacted `observations`.
 
     A stream can go on appending to the table meanwhile. Rows without a hospital are appended to
     the table at `set_aside` first.
@@ -44,7 +47,7 @@ def compact_observations(observations: DataFrame, target: Table, set_aside: str)
     kept = without_copies(rows.where(non_empty("hpid")))
     # In time order, a file's row groups and pages can be skipped by the hourly job.
     in_order = kept.sortWithinPartitions("created_date", "created_at")
-    written = target.replace(in_order, named=F.zeroifnull(F.sum("merged")))
+    written = target.replace(in_order, since=since, named=F.zeroifnull(F.sum("merged")))
     report = {
         "read": written["named"] + unnamed["rows"],
         "set_aside": unnamed["rows"],
@@ -55,6 +58,18 @@ def compact_observations(observations: DataFrame, target: Table, set_aside: str)
     return report
 
 
+def compact_new_observations(table: Table, set_aside: str) -> Report:
+    """Compact only what was appended since the last time, so that a daily run costs one day.
+
+    Copies have the same load time and so lie in the same append: none is missed.
+    """
+    appends = table.commits.appended()
+    if not appends:
+        return {}
+    new_rows = table.read_commits(appends).drop(COMMIT_COLUMN)
+    return compact_observations(new_rows, table, set_aside, since=appends[0].number)
+
+
 def realtime_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the observations and return the kept rows, each with the number it stands for."""
     folder = scratch_folder(spark, "compaction")

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -67,6 +67,14 @@ def total_bytes(rows: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({row_bytes}), 0)")
 
 
+def measure(rows: DataFrame) -> Counted:
+    """Take the size of rows that are stored or cached, and so are cheap to read again."""
+    observation = Observation()
+    size = (F.count("*").alias("size"), total_bytes(rows).alias("bytes"))
+    rows.observe(observation, *size).write.format("noop").mode("append").save()
+    return Counted(rows, **observation.get)
+
+
 def materialize(rows: DataFrame, purpose: str) -> Counted:
     """Compute `rows` once into a scratch table, and measure them on the way.
 

@@ -1,10 +1,12 @@
 """All-or-nothing writes on plain folders.
 
-Every write goes to a new subfolder and counts only once a marker file is in it:
+Every write goes to a new subfolder and counts only once a marker file is in it. With the leading
+zeros left out, and `...` for the write's label and attempt:
 
-    commit=0000000001.0000000000.run-16.5f2c9a1e/_COMMITTED     the first append
-    commit=0000000001.0000000001.nightly.91d07be2/_COMMITTED    a rewrite of everything up to it
-    commit=0000000002.0000000000.run-17.0b7d44c3/_COMMITTED     the second append
+    commit=1.0.1.../_COMMITTED    the first append
+    commit=2.0.2.../_COMMITTED    the second append
+    commit=2.1.0.../_COMMITTED    a rewrite of everything up to it
+    commit=3.0.3.../_COMMITTED    the third append
 
 A rewrite sorts directly behind the last commit that its job saw, so whatever is appended while it
 runs stays current. A location can therefore have one appending and one rewriting job at a time.
@@ -14,7 +16,7 @@ Nothing is overwritten or removed, so running readers are never disturbed.
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -29,12 +31,13 @@ _LABEL = re.compile(r"[A-Za-z0-9_-]*")
 
 @dataclass(frozen=True)
 class Commit:
-    """Append `number` or, if `rewrite` is not 0, a rewrite of everything up to that append."""
+    """Append `number` or, if `rewrite` is not 0, a rewrite of the appends from `since` up to it."""
 
-    number: int
-    rewrite: int
-    label: str
-    path: str
+    number: int = 0
+    rewrite: int = 0
+    since: int = 0
+    label: str = ""
+    path: str = ""
 
 
 class CommitFolder:
@@ -47,42 +50,54 @@ class CommitFolder:
         self._commits = [self._parse(marker.split("/")[0]) for marker in markers]
 
     def _parse(self, name: str) -> Commit:
-        number, rewrite, label, _attempt = name.removeprefix(f"{COMMIT_COLUMN}=").split(".")
-        return Commit(int(number), int(rewrite), label, self._folder.path(name))
-
-    def _next_name(self, full: bool, label: str) -> str:
-        last = self._commits[-1] if self._commits else Commit(0, 0, "", "")
-        number, rewrite = (last.number, last.rewrite + 1) if full else (last.number + 1, 0)
-        return f"{COMMIT_COLUMN}={number:010d}.{rewrite:010d}.{label}.{uuid.uuid4().hex[:8]}"
+        *numbers, label, _attempt = name.removeprefix(f"{COMMIT_COLUMN}=").split(".")
+        return Commit(*map(int, numbers), label, self._folder.path(name))
 
     def in_use(self) -> bool:
         """Whether a commit was ever begun here, finished or not."""
         return bool(self._commits or self._folder.glob(f"{COMMIT_COLUMN}=*"))
 
+    def last(self) -> Commit:
+        return self._commits[-1] if self._commits else Commit()
+
     def current(self) -> list[Commit]:
-        """The newest rewrite and everything appended since, oldest first."""
-        rewrites = [index for index, commit in enumerate(self._commits) if commit.rewrite]
-        return self._commits[max(rewrites, default=0) :]
+        """The commits that no later rewrite covers, oldest first."""
+        uncovered = []
+        for commit in reversed(self._commits):
+            if not uncovered or commit.number < uncovered[-1].since:
+                uncovered.append(commit)
+        return uncovered[::-1]
+
+    def appended(self) -> list[Commit]:
+        """The appends since the last rewrite, oldest first."""
+        return [commit for commit in self.current() if not commit.rewrite]
 
     def superseded(self) -> list[Commit]:
         """Commits that no new reader looks at, and that a retention policy may therefore expire."""
-        return self._commits[: len(self._commits) - len(self.current())]
+        current = set(self.current())
+        return [commit for commit in self._commits if commit not in current]
 
     def holds(self, label: str) -> bool:
         """Whether a write with this label was already committed. The empty label never was."""
         return bool(label) and any(commit.label == label for commit in self._commits)
 
-    @contextmanager
-    def committing(self, full: bool, label: str = "") -> Iterator[str]:
-        """Yield a new folder to write to, and commit it if the block ends without an error.
+    def appending(self, label: str = "") -> AbstractContextManager[str]:
+        """Yield a new folder to write to, and commit it if the block ends without an error."""
+        number = self.last().number + 1
+        return self._committing((number, 0, number), label)
+
+    def rewriting(self, label: str = "", since: int = 0) -> AbstractContextManager[str]:
+        """Like `appending`, but in the place of everything, or of the appends from `since` on."""
+        return self._committing((self.last().number, self.last().rewrite + 1, since), label)
 
-        A `full` commit is a rewrite, any other an append.
-        """
+    @contextmanager
+    def _committing(self, numbers: tuple[int, int, int], label: str) -> Iterator[str]:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label takes only letters, digits, '-' and '_': {label!r}")
         if not self.in_use() and self._folder.glob("[^_.]*"):
             raise FileExistsError(f"A commit would hide the plain files in {self.location}")
-        name = self._next_name(full, label)
+        place = ".".join(f"{number:09d}" for number in numbers)
+        name = f"{COMMIT_COLUMN}={place}.{label}.{uuid.uuid4().hex[:8]}"
         yield self._folder.path(name)
         self._folder.touch(f"{name}/{_MARKER}")
         self._commits.append(self._parse(name))

@@ -30,7 +30,7 @@ def publish_release(
     releases = CommitFolder(spark, location)
     if releases.holds(label):
         return {}
-    with releases.committing(full=True, label=label) as folder:
+    with releases.rewriting(label) as folder:
         report = write_datasets(spark, folder, datasets)
     log.info("Published %s: %s", folder, report)
     return report

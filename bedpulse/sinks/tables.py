@@ -5,7 +5,8 @@ same label does nothing and returns an empty report, which makes retries safe.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,17 +45,22 @@ class Table:
 
     def append(self, rows: DataFrame, label: str = "", **figures: Column) -> Report:
         """Add `rows`. The report holds their number and the aggregates in `figures`."""
-        return self._write(rows, False, label, figures)
+        return self._write(rows, self.commits.appending, label, figures)
 
-    def replace(self, rows: DataFrame, label: str = "", **figures: Column) -> Report:
-        """Put `rows` in the place of what `read` gives; they may be computed from that."""
-        return self._write(rows, True, label, figures)
+    def replace(
+        self, rows: DataFrame, label: str = "", since: int = 0, **figures: Column
+    ) -> Report:
+        """Put `rows` in the place of everything, or of the appends from number `since` on.
 
-    def _write(self, rows: DataFrame, full: bool, label: str, figures: dict[str, Column]) -> Report:
+        They may be computed from what they replace.
+        """
+        return self._write(rows, partial(self.commits.rewriting, since=since), label, figures)
+
+    def _write(self, rows: DataFrame, committing: Callable, label: str, figures: dict) -> Report:
         if self.commits.holds(label):
             log.info("%s already holds %s", self.commits.location, label)
             return {}
-        with self.commits.committing(full, label) as path:
+        with committing(label) as path:
             report = write_parquet(rows, path, self.schema, self._partition_by, figures)
         log.info("Committed %s: %s", path, report)
         return report
@@ -64,7 +70,7 @@ class KeyedTable:
     """A table with one row per key, for results that a stream keeps changing.
 
     An upsert writes only the changed rows, so it costs what the batch costs, not what the table
-    does. Once `fold_after` commits have piled up, the next upsert folds them into one.
+    does. Once more than `fold_after` commits have piled up, they are folded together.
     """
 
     def __init__(
@@ -75,24 +81,31 @@ class KeyedTable:
         key: Sequence[str],
         fold_after: int = 60,
     ):
-        self._versions = Table(spark, location, f"{schema}, {WITHDRAWN} boolean")
         self.key = key
+        self._versions = Table(spark, location, f"{schema}, {WITHDRAWN} boolean")
         self._fold_after = fold_after
 
     def read(self) -> DataFrame:
-        commits = self._versions.commits.current()
-        rows = self._versions.read_commits(commits)
-        if len(commits) > 1:
-            rows = latest_rows(rows, self.key, [COMMIT_COLUMN])
+        rows = self._last_versions(self._versions.commits.current())
         return rows.where(~F.col(WITHDRAWN)).drop(WITHDRAWN, COMMIT_COLUMN)
 
     def upsert(self, changes: DataFrame, label: str = "") -> Report:
         """Store `changes`, one row per key. A true `withdrawn` column removes the row's key."""
         if WITHDRAWN not in changes.columns:
             changes = changes.withColumn(WITHDRAWN, F.lit(False))
-        if len(self._versions.commits.current()) < self._fold_after:
-            return self._versions.append(changes, label)
-        stored = self.read().withColumns({WITHDRAWN: F.lit(False), "changed": F.lit(False)})
-        versions = stored.union(changes.withColumn("changed", F.lit(True)).select(stored.columns))
-        folded = latest_rows(versions, self.key, ["changed"]).where(~F.col(WITHDRAWN))
-        return self._versions.replace(folded, label)
+        report = self._versions.append(changes, label)
+        if len(self._versions.commits.current()) > self._fold_after:
+            self._fold()
+        return report
+
+    def _last_versions(self, commits: Sequence[Commit]) -> DataFrame:
+        rows = self._versions.read_commits(commits)
+        return latest_rows(rows, self.key, [COMMIT_COLUMN]) if len(commits) > 1 else rows
+
+    def _fold(self) -> None:
+        """Fold the new upserts into one; rewrite it all only when such folds have piled up."""
+        current, new = self._versions.commits.current(), self._versions.commits.appended()
+        if 2 * len(new) > len(current):
+            self._versions.replace(self._last_versions(new), since=new[0].number)
+        else:
+            self._versions.replace(self._last_versions(current).where(~F.col(WITHDRAWN)))

@@ -80,9 +80,8 @@ class FolderTopic:
         Every task of every publication fills a topic partition of its own, from offset 0.
         """
         table = self._table(records.sparkSession)
-        publications = max((commit.number for commit in table.commits.current()), default=0)
         logged = {
-            "topic_partition": F.spark_partition_id() + (publications << 32),
+            "topic_partition": F.spark_partition_id() + (table.commits.last().number << 32),
             "topic_offset": position_in_task(),
             "logged_at": instant_to_utc(F.current_timestamp()),
         }

@@ -1,8 +1,4 @@
-"""The hourly regional mart, kept by the stream and by poll time instead of by a schedule.
-
-In both jobs events are tallied per hospital and hour before they meet the directory, so a busy
-hospital cannot unbalance the join.
-"""
+"""The hourly regional mart, kept by the stream and by poll time instead of by a schedule."""
 
 from datetime import timedelta
 
@@ -25,7 +21,7 @@ from bedpulse.functions.numbers import decimals_as_doubles
 from bedpulse.plans.mart.rollup import (
     FIGURES,
     MART_KEY,
-    hospital_hours,
+    add_up_by_region,
     mart_figures,
     mart_table,
     region_hours,
@@ -62,7 +58,7 @@ def start_hourly_status(
 
     def write(batch: DataFrame, label: str) -> None:
         listed = read_table(batch.sparkSession, directory, ER_HOSPITALS)
-        arrived = region_hours(hospital_hours(batch, "event_time"), listed)
+        arrived = region_hours(batch, listed, "event_time")
         add_to_totals(mart, arrived, "stat_hour", merged_tally(), label, with_figures)
 
     events = usable_events(records).select("hpid", "event_time", "hvec")
@@ -99,7 +95,7 @@ def start_closed_hours(
             # Counting computes the whole batch, which moves the state on even if no hour closes.
             if batch.count():
                 listed = read_table(batch.sparkSession, directory, ER_HOSPITALS)
-                rows = region_hours(batch, listed).select(*MART_KEY, *mart_figures())
+                rows = add_up_by_region(batch, listed).select(*MART_KEY, *mart_figures())
                 mart.append(rows.withColumn("created_at", korean_now()), label)
 
     return start_stream(closed, write, schedule)

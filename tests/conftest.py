@@ -4,7 +4,7 @@ import os
 import pytest
 
 from bedpulse.cli import main
-from bedpulse.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_SALT_SETTING
+from bedpulse.operators.joins import ROWS_PER_SALT_SETTING
 from bedpulse.session import build_session
 from bedpulse.sources.tables import table_location
 from tests.odd_rows import odd_tables
@@ -52,7 +52,6 @@ def empty_dir(tmp_path_factory):
 def nothing_is_small(spark):
     """Plan as on a large cluster: no lookup is broadcast, and every repeated key counts as busy."""
     settings = {
-        BROADCAST_BYTES_SETTING: "0",
         ROWS_PER_SALT_SETTING: "3",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

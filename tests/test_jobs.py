@@ -196,7 +196,7 @@ def test_compaction_accounts_for_every_row_and_keeps_dates_apart(spark, run, tmp
         "copies_dropped": len(rows) - unnamed - len(kept_ids),
         "kept": len(kept_ids),
     }
-    again = run("compact", **places)
+    again = run("compact", source=places["target"], **places)
     assert again["read"] == again["kept"] == len(kept_ids)
 
     kept = observation_table(spark, str(places["target"])).read()
@@ -207,6 +207,17 @@ def test_compaction_accounts_for_every_row_and_keeps_dates_apart(spark, run, tmp
     assert loaded_between(kept, minutes(0), minutes(60)).count() > 0
 
 
+def test_a_daily_compaction_leaves_earlier_days_alone(spark, run, tmp_path, odd_dir):
+    target, reports = tmp_path / "observations", []
+    for day in ("first", "second"):
+        run("ingest", "--once", topic="@bed_topic", target=target, checkpoint=tmp_path / day)
+        reports.append(run("compact", target=target, set_aside=tmp_path / "aside"))
+    assert reports[0] == reports[1] and reports[0]["copies_dropped"] > 0
+    assert reports[1]["read"] == len(read_rows(odd_dir, "bed_topic"))
+    assert observation_table(spark, str(target)).read().count() == 2 * reports[0]["kept"]
+    assert run("compact", target=target, set_aside=tmp_path / "aside") == {}
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 def test_exported_events_lose_nothing(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

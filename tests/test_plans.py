@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bedpulse import scratch
-from bedpulse.operators.joins import lookup_join
+from bedpulse.operators.joins import fits_broadcast
 from bedpulse.plans.dashboard.hospitals import newest_full
 from bedpulse.plans.feeds.beds import stage_bed_items
 from bedpulse.plans.mart.rollup import hourly_status
@@ -25,20 +25,6 @@ def plan_of(capsys):
     return physical_plan
 
 
-@pytest.fixture
-def setting(spark):
-    """Change settings of the session until the test ends."""
-    before = {}
-
-    def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
 def test_the_hourly_job_reads_three_columns_of_its_interval(spark, odd_dir, plan_of):
     observations, directory = load_all(spark, odd_dir, "er_realtime", "er_hospitals")
     plan = plan_of(hourly_status(loaded_between(observations, minutes(0), minutes(60)), directory))
@@ -64,14 +50,21 @@ def test_json_is_decoded_once_in_the_jvm_without_a_shuffle(spark, odd_dir, plan_
     assert "Python" not in plan and "Exchange" not in plan
 
 
-@pytest.mark.parametrize("text_length, broadcast", [(10, True), (1_000_000, False)])
-def test_a_lookup_is_broadcast_by_its_bytes(spark, setting, plan_of, text_length, broadcast):
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    nested = F.array(F.struct(F.repeat(F.col("id").cast("string"), text_length).alias("text")))
-    lookup = scratch.materialize(spark.range(40).withColumn("texts", nested), "test")
-    assert lookup.size == 40 and lookup.bytes > 40 * text_length
-    joined = lookup_join(spark.range(5), lookup, ["id"], rescan=True)
-    assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
+@pytest.mark.parametrize(
+    "limit, fits", [("50k", True), ("1MB", True), ("40000", False), ("39kb", False), ("-1", False)]
+)
+def test_a_lookup_is_judged_by_its_bytes_in_memory(spark, monkeypatch, limit, fits):
+    texts = F.array(F.struct(F.lit("x" * 1000).alias("text")))
+    lookup = scratch.measure(spark.range(40).withColumn("texts", texts))
+    monkeypatch.setattr(spark.conf, "get", {"spark.sql.autoBroadcastJoinThreshold": limit}.get)
+    assert lookup.size == 40 and fits_broadcast(lookup) == fits
+
+
+def test_the_mart_broadcasts_a_small_directory_only(spark, request, odd_dir, plan_of):
+    tables = load_all(spark, odd_dir, "er_realtime", "er_hospitals")
+    assert plan_of(hourly_status(*tables)).count("hashpartitioning") == 1
+    request.getfixturevalue("nothing_is_small")
+    assert "Broadcast" not in plan_of(hourly_status(*tables))
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark, monkeypatch, tmp_path):

@@ -9,8 +9,10 @@ from tests.support import assert_same_rows, stated_result
 
 EXACT = [name for name in QUERIES if name in statement_names() or name in WORKED_OUT]
 
-# These choose between a broadcast and a salted join by the size of their data.
+# These choose between a broadcast and a shuffle join by the size of their data.
 SIZE_DEPENDENT = [
+    "hourly_status_backfill",
+    "stream_hourly_status",
     "notice_cache_age",
     "notice_refresh_schedule",
     "directory_delistings",

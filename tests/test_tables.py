@@ -71,7 +71,7 @@ def test_a_failed_write_leaves_the_table_as_it_was_and_can_be_retried(spark, tmp
 
 def test_files_of_a_job_that_stopped_before_its_commit_are_invisible(spark, tmp_path):
     commits = CommitFolder(spark, str(tmp_path))
-    with pytest.raises(KeyboardInterrupt), commits.committing(full=True) as path:
+    with pytest.raises(KeyboardInterrupt), commits.rewriting() as path:
         spark.range(2).write.parquet(path)
         raise KeyboardInterrupt
     assert ids(read_table(spark, str(tmp_path), "id bigint")) == []
@@ -93,6 +93,8 @@ def test_upserts_give_the_same_table_whenever_they_are_folded(spark, tmp_path, f
         ("(1, NULL, false), (2, 'b', true)", {1: None, None: "c"}),
         ("(NULL, 'd', false), (7, 'e', true)", {1: None, None: "d"}),
         ("(2, 'f', false)", {1: None, 2: "f", None: "d"}),
+        ("(1, 'g', true)", {2: "f", None: "d"}),
+        ("(3, 'h', false)", {2: "f", 3: "h", None: "d"}),
     ]
     for changes, expected in steps:
         table.upsert(spark.sql(f"VALUES {changes} AS t(id, note, withdrawn)"))
