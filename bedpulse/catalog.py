@@ -105,7 +105,7 @@ QUERIES: dict[str, Query] = {
         coverage.region_coding_crosscheck,
         coverage.silent_er_operators,
         identity.hospital_id_spellings,
-        identity.hospital_identity_periods,
+        identity.hospital_identity_changes,
         profile.realtime_column_profile,
         reporting.bed_count_outliers,
         reporting.frozen_bed_counts,

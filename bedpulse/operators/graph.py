@@ -9,27 +9,25 @@ from bedpulse.operators.joins import lookup_join
 from bedpulse.scratch import Counted, materialize
 
 
-def connected_components(edges: DataFrame) -> Counted:
+def connected_components(edges: Counted) -> Counted:
     """Give every `node` of the undirected edges (`a`, `b`) the `component` it belongs to.
 
     A component is named after an arbitrary one of its nodes. Each pass moves every node to the
     one among itself and its neighbours with the least hash, which shrinks the graph by a constant
     factor whatever its shape (Bögeholz, Brand and Todor: In-database connected component
-    analysis, 2020). `edges` is read twice, so it should be stored.
+    analysis, 2020).
     """
     moves = []
     for seed in count():
-        moves.append(materialize(_moves(edges, seed), "moves"))
-        remaining = materialize(_moved_edges(edges, moves[-1]), "edges")
-        if not remaining.size:
+        moves.append(materialize(_moves(edges.rows, seed), "moves"))
+        edges = materialize(_moved_edges(edges, moves[-1]), "edges")
+        if not edges.size:
             break
-        edges = remaining.rows
 
     # Going backwards through the passes, each node inherits where its destination ended up.
     labels = moves.pop()
     for move in reversed(moves):
-        onward = labels.renamed("component", "onward")
-        joined = lookup_join(move.rows, onward, ["component"], "left", rescan=True)
+        joined = lookup_join(move, labels.renamed("component", "onward"), ["component"], "left")
         inherited = F.coalesce("onward", "component").alias("component")
         labels = move.reshaped(joined.select("node", inherited))
     return labels
@@ -48,9 +46,9 @@ def _moves(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _moved_edges(edges: DataFrame, moves: Counted) -> DataFrame:
+def _moved_edges(edges: Counted, moves: Counted) -> DataFrame:
     """The distinct edges whose ends are still apart after the moves."""
-    moved = lookup_join(edges, moves.renamed("a", "moved_a"), ["a"], rescan=True)
+    moved = lookup_join(edges, moves.renamed("a", "moved_a"), ["a"])
     return (
         lookup_join(moved, moves.renamed("b", "moved_b"), ["b"])
         .where("moved_a != moved_b")
@@ -71,8 +69,7 @@ def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
         jumped = reached.join(jumps.rows, "node")
         further = jumped.selectExpr("successor AS node", f"step + {stride} AS step")
         reached = materialize(reached.unionByName(further), "chains").rows
-        onward = jumps.renamed("successor", "beyond")
-        doubled = lookup_join(jumps.rows, onward, ["successor"], rescan=True)
+        doubled = lookup_join(jumps, jumps.renamed("successor", "beyond"), ["successor"])
         jumps = materialize(doubled.selectExpr("node", "beyond AS successor"), "jumps")
         stride *= 2
     return reached

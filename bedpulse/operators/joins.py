@@ -10,7 +10,7 @@ from bedpulse.scratch import Counted, materialize
 
 ROWS_PER_SALT_SETTING = "spark.bedpulse.join.rowsPerSalt"
 
-_ROWS_PER_SALT = 250_000
+_ROWS_PER_SALT = 50_000
 
 # Only the busiest keys are salted, which bounds what is broadcast. Any other key holds less than
 # one part in this many of the rows, and is joined as it is.
@@ -25,7 +25,7 @@ def fits_broadcast(lookup: Counted) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame,
+    rows: DataFrame | Counted,
     lookup: Counted,
     on: Sequence[str],
     how: str = "inner",
@@ -34,14 +34,22 @@ def lookup_join(
     """Inner or left join to a lookup that has few rows per key.
 
     The lookup is broadcast if its measured bytes allow, and otherwise joined with `salted_join`.
-    That needs stored `rows`, so they are written out first unless `rescan` says that they come
-    straight from storage.
+    That needs stored `rows`, so they are written out first unless they are `Counted` or `rescan`
+    says that they come straight from storage.
     """
+    counted = isinstance(rows, Counted)
+    left = rows.rows if counted else rows
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup.rows), list(on), how)
-    if not rescan:
-        rows = materialize(rows, "join-input").rows
-    return salted_join(rows, lookup.rows, on, how)
+        return left.join(F.broadcast(lookup.rows), list(on), how)
+    if not counted and not rescan:
+        return lookup_join(materialize(left, "join-input"), lookup, on, how)
+    if counted and rows.size <= _rows_per_salt(left):
+        return left.join(lookup.rows, list(on), how)
+    return salted_join(left, lookup.rows, on, how)
+
+
+def _rows_per_salt(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(_ROWS_PER_SALT)))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -50,10 +58,9 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     A first pass finds the busy keys. Only their lookup rows are repeated, once for each task.
     """
     on = list(on)
-    rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(_ROWS_PER_SALT)))
     busy_keys = (
         rows.groupBy(*on)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
+        .agg(F.ceil(F.count("*") / _rows_per_salt(rows)).alias("salts"))
         .where("salts > 1")
         .orderBy(F.desc("salts"), *on)
         .limit(_SALTED_KEYS)

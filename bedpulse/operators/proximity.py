@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from bedpulse.functions.geo import EARTH_RADIUS_M, box_around, least_metres_between, metres_between
 from bedpulse.operators.graph import connected_components
 from bedpulse.operators.joins import lookup_join
-from bedpulse.scratch import Counted, materialize, total_bytes
+from bedpulse.scratch import Counted, materialize, measure, total_bytes
 
 # A cell of level n is 2**n units wide. Level 0 is a single place and level 32 the whole globe.
 _UNITS_PER_DEGREE = 10**7
@@ -138,11 +138,10 @@ def _promising_cells(candidates: DataFrame, k: int) -> DataFrame:
     )
 
 
-def chained_groups(points: DataFrame, metres: int, max_latitude: float) -> DataFrame:
+def chained_groups(points: Counted, metres: int, max_latitude: float) -> DataFrame:
     """Add a `group` number that points share if steps of at most `metres` connect them.
 
-    No point may lie further from the equator than `max_latitude`. `points` is read more than
-    once, so it should be stored.
+    No point may lie further from the equator than `max_latitude`.
     """
     unit = math.radians(1 / _UNITS_PER_DEGREE) * EARTH_RADIUS_M
     # A tile is a cell so small that all its points are neighbours; only tiles have to be linked.
@@ -157,12 +156,11 @@ def chained_groups(points: DataFrame, metres: int, max_latitude: float) -> DataF
         if (row, column) > (0, 0)
     ]
 
-    layers = _pyramid(points, [*range(tile_level, 0, -_LEVEL_STEP), 0])
-    components = connected_components(_linked_tiles(layers, offsets, metres))
-    in_tiles = points.withColumn("node", _cell("point", tile_level))
-    return lookup_join(in_tiles, components, ["node"], "left", rescan=True).select(
-        *points.columns, F.coalesce("component", "node").alias("group")
-    )
+    layers = _pyramid(points.rows, [*range(tile_level, 0, -_LEVEL_STEP), 0])
+    components = connected_components(measure(_linked_tiles(layers, offsets, metres)))
+    in_tiles = points.reshaped(points.rows.withColumn("node", _cell("point", tile_level)))
+    labelled = lookup_join(in_tiles, components, ["node"], "left")
+    return labelled.select(*points.rows.columns, F.coalesce("component", "node").alias("group"))
 
 
 def _linked_tiles(layers: Sequence[_Layer], offsets: Sequence[int], metres: int) -> DataFrame:

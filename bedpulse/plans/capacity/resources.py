@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedpulse.functions.beds import free_beds
@@ -44,28 +44,31 @@ def daily_equipment(observations: DataFrame) -> DataFrame:
     )
 
 
+def _equipment_switches(observations: DataFrame) -> DataFrame:
+    """The loads at which a hospital's `equipment` goes `down` or comes back.
+
+    The four flags travel as the bits of one number, and are taken apart only where it changes.
+    """
+    flags = enumerate(EQUIPMENT_FLAGS.values())
+    bits = F.expr(" | ".join(f"if({flag} = 'N', {1 << bit}, 0)" for bit, flag in flags))
+    states = last_per_load(observations.withColumn("bits", bits), ["bits"])
+    flipped = F.expr("bits ^ coalesce(previous.bits, 0)")
+    return (
+        compare_with_previous(states, HOSPITAL_TIMELINE, ["bits"], flipped != 0)
+        .select("*", F.posexplode(F.lit(list(EQUIPMENT_FLAGS))).alias("bit", "equipment"))
+        .where(F.getbit(flipped, "bit") == 1)
+        .selectExpr("hpid", "equipment", "created_at", "getbit(bits, bit) = 1 AS down")
+    )
+
+
 def find_outages(observations: DataFrame) -> DataFrame:
     """Per hospital and equipment, each period from a report of 'N' to the next other report.
 
-    `ended_at` is null while the outage lasts. Only loads at which something changes are taken apart
-    by equipment.
+    `ended_at` is null while the outage lasts.
     """
-    kinds = list(EQUIPMENT_FLAGS)
-    is_down = {kind: F.col(flag).eqNullSafe("N") for kind, flag in EQUIPMENT_FLAGS.items()}
-    states = last_per_load(observations.withColumns(is_down), kinds)
-
-    def switch(kind: str) -> Column:
-        switched = F.col(kind) != F.col("previous")[kind].eqNullSafe(True)
-        return F.when(switched, F.struct(F.lit(kind).alias("equipment"), F.col(kind).alias("down")))
-
-    switches = [switch(kind) for kind in kinds]
-    changes = (
-        compare_with_previous(states, HOSPITAL_TIMELINE, kinds, F.coalesce(*switches).isNotNull())
-        .select("hpid", "created_at", F.inline(F.array(*switches)))
-        .where(F.isnotnull("equipment"))
-    )
     per_device = replace(HOSPITAL_TIMELINE, keys=("hpid", "equipment"))
-    return compare_with_next(changes, per_device, ["created_at"], F.col("down")).select(
+    switches = _equipment_switches(observations)
+    return compare_with_next(switches, per_device, ["created_at"], F.col("down")).select(
         "hpid",
         "equipment",
         F.col("created_at").alias("started_at"),

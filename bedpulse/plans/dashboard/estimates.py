@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from bedpulse.functions.beds import is_full
 from bedpulse.functions.text import non_empty
-from bedpulse.operators.joins import lookup_join
-from bedpulse.scratch import materialize, scratch_folder
+from bedpulse.scratch import scratch_folder
 from bedpulse.sinks.parquet import Report
 from bedpulse.sinks.tables import Table
 from bedpulse.sources.tables import load
@@ -85,13 +84,14 @@ def sample_regions(observations: DataFrame, draws: int = DRAWS_PER_REGION) -> Da
     shown = ("id", "hpid", "hvec", "created_at")
     # A struct, so that the null region finds its size in the join too.
     rows = observations.select(F.struct("region").alias("stratum"), *shown)
-    sizes = materialize(rows.groupBy("stratum").agg(F.count("*").alias("size")), "strata")
+    # There is one row per area code, so this is always small enough to broadcast.
+    sizes = F.broadcast(rows.groupBy("stratum").agg(F.count("*").alias("size")))
     lot = F.xxhash64("id") / 2.0**64 + 0.5
     # With this many expected, the chance of fewer than `draws` is far below one in 10**40.
     expected = 3 * draws + 200
     by_lot = Window.partitionBy("stratum").orderBy(lot, "id")
     return (
-        lookup_join(rows, sizes, ["stratum"], rescan=True)
+        rows.join(sizes, "stratum")
         .where(lot * F.col("size") <= expected)
         .withColumn("draw_no", F.row_number().over(by_lot))
         .where(f"draw_no <= {draws}")

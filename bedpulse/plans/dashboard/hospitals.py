@@ -1,10 +1,10 @@
 """Dashboard panels about single hospitals: the live map, the worst cases and the detail table."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bedpulse.functions.beds import band, is_full
-from bedpulse.functions.clock import clock_literal
+from bedpulse.functions.clock import clock_literal, hour_start
 from bedpulse.functions.numbers import decimals_as_doubles
 from bedpulse.functions.text import non_empty
 from bedpulse.operators.latest import possibly_latest
@@ -45,29 +45,35 @@ def lowest_counts(observations: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def newest_full(observations: DataFrame, n: int = ROW_LIMIT) -> DataFrame:
-    """The `n` newest observations that found no free bed.
-
-    A plain top-n would read every text and send `n` rows of each input split to one task. Counts
-    over three narrow columns first tell how far back the rows reach; older files are then skipped.
-    """
-    full = observations.where(is_full())
+def _newest_blocks(rows: DataFrame, n: int, *block: Column | str) -> DataFrame:
+    """The rows of as many of the newest blocks as it takes to hold `n`, by a filter on the scan."""
     newest_first = (F.desc("created_at"), F.desc("id"))
-    blocks = full.groupBy("created_at", F.shiftright("id", _ID_BLOCK_BITS)).agg(
-        F.min("id").alias("id"), F.count("*").alias("size")
-    )
-    oldest = (
+    extent = F.expr("(min(created_at) AS created_at, min(id) AS id, count(*) AS size)")
+    blocks = rows.groupBy(*block).agg(extent.alias("extent")).select("extent.*")
+    (oldest,) = (
         top_rows(blocks, n, *newest_first)
         .withColumn("newer", F.sum("size").over(Window.orderBy(*newest_first)) - F.col("size"))
         .where(F.col("newer") < n)
         .agg(F.min(F.struct("created_at", "id")))
-        .first()[0]
+        .first()
     )
-    if oldest:
-        time, since = F.col("created_at"), clock_literal(oldest.created_at)
-        full = full.where((time > since) | ((time == since) & (F.col("id") >= oldest.id)))
+    if oldest is None:
+        return rows
+    time, since = F.col("created_at"), clock_literal(oldest.created_at)
+    return rows.where((time > since) | ((time == since) & (F.col("id") >= oldest.id)))
+
+
+def newest_full(observations: DataFrame, n: int = ROW_LIMIT) -> DataFrame:
+    """The `n` newest observations that found no free bed.
+
+    A plain top-n would read every text and send `n` rows of each input split to one task. Counts
+    over three narrow columns first tell how far back the rows reach, by the hour and then by the
+    block of ids, and everything older is skipped.
+    """
+    full = _newest_blocks(observations.where(is_full()), n, hour_start("created_at"))
+    full = _newest_blocks(full, n, "created_at", F.shiftright("id", _ID_BLOCK_BITS))
     shown = full.select("id", "hpid", "hpname", "region", "hvec", "notice_msg", "created_at")
-    return top_rows(shown, n, *newest_first)
+    return top_rows(shown, n, F.desc("created_at"), F.desc("id"))
 
 
 def latest_status_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,38 +11,37 @@ from bedpulse.scratch import materialize
 from bedpulse.sources.tables import load
 
 
-def group_duplicates(directory: DataFrame) -> DataFrame:
-    """Group entries that are chained by a shared phone number or a shared name and address.
-
-    The graph's nodes are those two keys and its edges the entries, so it has one edge per entry
-    even when very many entries share a key.
-    """
-    digits, name, address = (
-        F.nullif(text, F.lit(""))
-        for text in (
-            ascii_digits("duty_tel"),
-            ascii_lower(without_white_space("hpname")),
-            ascii_lower(without_white_space("duty_addr")),
-        )
-    )
+def _with_link_keys(directory: DataFrame) -> DataFrame:
+    """Each entry with its keys `a` and `b`: equal if it has only one, and null if it has none."""
+    digits = F.nullif(ascii_digits("duty_tel"), F.lit(""))
+    name = F.nullif(ascii_lower(without_white_space("hpname")), F.lit(""))
+    address = F.nullif(ascii_lower(without_white_space("duty_addr")), F.lit(""))
     # The space keeps name and address apart, and makes the pair differ from any phone key.
     site = F.concat(name, F.lit(" "), address)
-    entries = directory.select(
+    return directory.select(
         "hpid",
         operates_er().alias("operates_er"),
         F.coalesce(digits, site).alias("a"),
         F.coalesce(site, digits).alias("b"),
     )
-    linkable = entries.where(F.isnotnull("a"))
-    components = connected_components(linkable.select("a", "b")).renamed("a", "component")
-    labelled = lookup_join(linkable.drop("b"), components, ["a"], rescan=True)
-    members = materialize(labelled.drop("a"), "members").rows
-    groups = members.groupBy("component").agg(
+
+
+def group_duplicates(directory: DataFrame) -> DataFrame:
+    """Group entries that are chained by a shared phone number or a shared name and address.
+
+    The graph's nodes are those two keys and its edges the entries, so it has one edge per entry
+    even when very many entries share a key.
+    """
+    entries = _with_link_keys(directory)
+    edges = materialize(entries.where(F.isnotnull("a")), "entries")
+    labelled = lookup_join(edges, connected_components(edges).renamed("a", "component"), ["a"])
+    members = materialize(labelled.drop("a", "b"), "members")
+    groups = members.rows.groupBy("component").agg(
         F.min("hpid").alias("group_hpid"),
         F.count("*").alias("group_size"),
         F.count_if("operates_er").alias("group_operators"),
     )
-    grouped = lookup_join(members, materialize(groups, "groups"), ["component"], rescan=True)
+    grouped = lookup_join(members, materialize(groups, "groups"), ["component"])
     alone = entries.where(F.isnull("a")).selectExpr(
         "hpid",
         "hpid AS group_hpid",

@@ -9,7 +9,7 @@ from bedpulse.operators.joins import lookup_join
 from bedpulse.operators.proximity import chained_groups, nearest
 from bedpulse.plans.directory.districts import operates_er
 from bedpulse.plans.observations.table import latest_observations
-from bedpulse.scratch import materialize
+from bedpulse.scratch import Counted, materialize
 from bedpulse.sources.tables import load_all
 
 CELLS_PER_DEGREE = 10
@@ -25,9 +25,9 @@ def located_operators(observations: DataFrame, directory: DataFrame) -> DataFram
     )
 
 
-def _stored_points(operators: DataFrame) -> DataFrame:
+def _stored_points(operators: DataFrame) -> Counted:
     point = "(CAST(wgs84_lat AS double) AS lat, CAST(wgs84_lon AS double) AS lon) AS point"
-    return materialize(operators.selectExpr("hpid AS id", point, "hvec"), "points").rows
+    return materialize(operators.selectExpr("hpid AS id", point, "hvec"), "points")
 
 
 def grid_status(operators: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def grid_status(operators: DataFrame) -> DataFrame:
 
 def find_alternatives(operators: DataFrame, n: int = 3) -> DataFrame:
     """For each full one of the `located_operators`, the `n` nearest that have a free bed."""
-    points = _stored_points(operators.where(F.isnotnull("hvec")))
+    points = _stored_points(operators.where(F.isnotnull("hvec"))).rows
     return nearest(points.where(is_full()), points.where(~is_full()), n).selectExpr(
         "id AS hpid",
         "place",
@@ -66,13 +66,13 @@ def find_hotspots(operators: DataFrame, metres: int = NEIGHBOUR_METRES) -> DataF
     """Group the full ones of the `located_operators` that chains of neighbours connect."""
     points = _stored_points(operators.where(is_full()))
     grouped = chained_groups(points, metres, max(LATITUDES))
-    members = materialize(grouped.drop("point"), "members").rows
-    hotspots = members.groupBy("group").agg(
+    members = materialize(grouped.drop("point"), "members")
+    hotspots = members.rows.groupBy("group").agg(
         F.min("id").alias("hotspot_hpid"),
         F.count("*").alias("hotspot_size"),
         (-F.sum("hvec")).alias("hotspot_overflow"),
     )
-    described = lookup_join(members, materialize(hotspots, "hotspots"), ["group"], rescan=True)
+    described = lookup_join(members, materialize(hotspots, "hotspots"), ["group"])
     return described.drop("group").withColumnRenamed("id", "hpid")
 
 

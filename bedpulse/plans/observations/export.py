@@ -24,11 +24,6 @@ def realtime_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the observations as JSON events and decode them again, which loses nothing."""
     topic = FolderTopic(scratch_folder(spark, "export"))
     export_events(load(spark, data_dir, "er_realtime"), topic)
-    return decode_events(topic.published(spark)).selectExpr(
-        "source_id AS id",
-        "CAST(payload AS string) AS payload",
-        "hpid",
-        "hvec",
-        "notice_msg",
-        "event_time",
-    )
+    fields = ("hpid", "hvec", "notice_msg")
+    events = decode_events(topic.published(spark), fields)
+    return events.selectExpr("source_id AS id", "string(payload) AS payload", *fields, "event_time")

@@ -1,6 +1,5 @@
 WITH batches AS (
-    SELECT created_at, count(*) AS row_count, count(DISTINCT nullif(hpid, '')) AS hospitals,
-           count(*) - count(nullif(hpid, '')) AS unnamed_rows,
+    SELECT created_at, count(*) AS row_count, count(*) - count(nullif(hpid, '')) AS unnamed_rows,
            min(id) AS first_id, max(id) AS last_id
     FROM er_realtime
     GROUP BY created_at

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedpulse.functions.clock import STALE_AFTER, interval, seconds
-from bedpulse.functions.text import non_empty
+from bedpulse.functions.text import or_empty
 from bedpulse.operators.ordered import compare_with_next
 from bedpulse.plans.observations.table import LOAD_TIMELINE
 from bedpulse.sources.tables import load
@@ -16,18 +16,11 @@ def audit_loads(observations: DataFrame) -> DataFrame:
     The load `stalled` if the next batch came more than three polls later. A batch was `retried` if
     some of its rows were stored behind rows of the next one.
     """
-    named, rows = non_empty("hpid"), F.col("row_count")
-    batches = (
-        observations.groupBy("created_at", "hpid")
-        .agg(F.count("*").alias("row_count"), F.min("id").alias("low"), F.max("id").alias("high"))
-        .groupBy("created_at")
-        .agg(
-            F.sum(rows).alias("row_count"),
-            F.count_if(named).alias("hospitals"),
-            F.sum(F.when(named, 0).otherwise(rows)).alias("unnamed_rows"),
-            F.min("low").alias("first_id"),
-            F.max("high").alias("last_id"),
-        )
+    batches = observations.groupBy("created_at").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(or_empty("hpid") == "").alias("unnamed_rows"),
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
     )
     pause = F.col("next.created_at") - F.col("created_at")
     findings = {

@@ -4,44 +4,48 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bedpulse.functions.text import loose_id, non_empty
-from bedpulse.operators.runs import collapse_runs
-from bedpulse.plans.observations.table import HOSPITAL_TIMELINE, last_per_load
+from bedpulse.operators.joins import lookup_join
+from bedpulse.scratch import materialize
 from bedpulse.sources.tables import load
 
-_IDENTITY = ("hpname", "duty_tel", "region")
 
-
-def find_spellings(observations: DataFrame) -> DataFrame:
-    """Ids that differ from another only in padding or case, with the most used as `usual_hpid`."""
-    same_hospital = Window.partitionBy(loose_id("hpid"))
-    usual = F.min_by("hpid", F.struct(-F.col("observations"), "hpid"))
+def _usage(observations: DataFrame, *details: str) -> DataFrame:
+    """How often and when each id was reported with each combination of `details`."""
     return (
         observations.where(non_empty("hpid"))
-        .groupBy("hpid")
+        .groupBy("hpid", *details)
         .agg(
             F.count("*").alias("observations"),
             F.min("created_at").alias("first_seen"),
             F.max("created_at").alias("last_seen"),
         )
-        .select(
-            "*",
-            usual.over(same_hospital).alias("usual_hpid"),
-            F.count("*").over(same_hospital).alias("spellings"),
-        )
-        .where("spellings > 1")
     )
 
 
-def find_identity_periods(observations: DataFrame) -> DataFrame:
-    """The periods for which a hospital kept its name, phone number and phone region."""
-    periods = collapse_runs(
-        last_per_load(observations, _IDENTITY).withColumn("loads", F.lit(1)),
-        HOSPITAL_TIMELINE,
-        same=_IDENTITY,
-        measures={"loads": F.sum},
+def find_spellings(observations: DataFrame) -> DataFrame:
+    """Ids that differ from another only in padding or case, with the most used as `usual_hpid`."""
+    same_hospital = Window.partitionBy(loose_id("hpid"))
+    most_used = F.min_by("hpid", F.struct(-F.col("observations"), "hpid"))
+    compared = {
+        "usual_hpid": most_used.over(same_hospital),
+        "spellings": F.count("*").over(same_hospital),
+    }
+    return _usage(observations).withColumns(compared).where("spellings > 1")
+
+
+def find_identity_changes(observations: DataFrame) -> DataFrame:
+    """Each name, phone and phone region of the hospitals that have reported under several.
+
+    One `is_current` if the hospital's newest load has it.
+    """
+    identities = materialize(_usage(observations, "hpname", "duty_tel", "region"), "identities")
+    changers = (
+        identities.rows.groupBy("hpid")
+        .agg(F.count("*").alias("identities"), F.max("last_seen").alias("newest"))
+        .where("identities > 1")
     )
-    times = ("first_at AS first_seen", "last_at AS last_seen", "next_at AS changed_at")
-    return periods.selectExpr("hpid", *times, *_IDENTITY, "loads")
+    changed = lookup_join(identities, materialize(changers, "changers"), ["hpid"])
+    return changed.withColumn("is_current", F.expr("last_seen = newest")).drop("newest")
 
 
 def hospital_id_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +53,6 @@ def hospital_id_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_spellings(load(spark, data_dir, "er_realtime"))
 
 
-def hospital_identity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When hospitals were renamed or changed their phone, which can move them to another region."""
-    return find_identity_periods(load(spark, data_dir, "er_realtime"))
+def hospital_identity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospitals that were renamed or changed their phone, which can move them to another region."""
+    return find_identity_changes(load(spark, data_dir, "er_realtime"))

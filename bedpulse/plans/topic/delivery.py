@@ -18,7 +18,7 @@ def measure_lag(records: DataFrame) -> DataFrame:
     """The seconds from poll to broker per arrival hour and phone region, with exact quantiles."""
     group = ["arrival_hour", "region"]
     arrivals = (
-        decode_events(spread(records))
+        decode_events(spread(records), ["duty_tel"])
         .select("region", "event_time", utc_to_korea(F.col("logged_at")).alias("arrival"))
         .withColumn("hour", time_window("arrival", HOUR))
         .select(

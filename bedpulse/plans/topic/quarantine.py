@@ -10,11 +10,11 @@ from bedpulse.schemas import BED_TOPIC, OBSERVATION_LIMITS
 from bedpulse.scratch import scratch_folder
 from bedpulse.sinks.parquet import Report
 from bedpulse.sinks.tables import Table
-from bedpulse.sources.events import REPORTED_SCHEMA, decode_events
+from bedpulse.sources.events import REPORTED_FIELDS, decode_events, event_schema
 from bedpulse.sources.tables import load
 
 _VALIDATED = f"""
-    {BED_TOPIC}, {REPORTED_SCHEMA}, event_time timestamp_ntz, region string,
+    {BED_TOPIC}, {event_schema(REPORTED_FIELDS)}, event_time timestamp_ntz, region string,
     reason string, quarantined boolean
 """
 

@@ -1,5 +1,7 @@
 """The JSON bed event that travels over the topic."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +21,7 @@ REPORTED_FIELDS = (
     "notice_msg",
     "data_type",
 )
-REPORTED_SCHEMA = ", ".join(
-    f"{name} {'int' if name in BED_COUNTS else 'string'}" for name in REPORTED_FIELDS
-)
 EVENT_FIELDS = (*REPORTED_FIELDS, "created_at")
-EVENT_SCHEMA = f"{REPORTED_SCHEMA}, created_at string"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -32,6 +30,10 @@ _STRICT_JSON = {
 }
 
 
+def event_schema(fields: Sequence[str]) -> str:
+    return ", ".join(f"{name} {'int' if name in BED_COUNTS else 'string'}" for name in fields)
+
+
 def encode_event() -> Column:
     """The event columns as one line of UTF-8 JSON, with explicit nulls and Hangul unescaped."""
     return F.to_json(F.struct(*EVENT_FIELDS), {"ignoreNullFields": "false"}).cast("binary")
@@ -51,14 +53,14 @@ def _is_one_object(text: Column, fits_schema: Column) -> Column:
     return F.coalesce(F.is_valid_utf8(text) & (plainly_sound | object_then_null), F.lit(False))
 
 
-def parse_events(records: DataFrame) -> DataFrame:
-    """Add the event's fields, as they were sent, to records with a `payload`.
+def parse_events(records: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+    """Add the event's `fields`, as they were sent, to records with a `payload`.
 
     `readable` is false, and every field null, unless the payload is one UTF-8 JSON object. A count
     that is not a 32-bit JSON integer is null on its own and makes `counts_fit` false.
     """
     text = F.col("payload").cast("string")
-    parsed = F.from_json(text, f"{EVENT_SCHEMA}, _unfit string", _STRICT_JSON)
+    parsed = F.from_json(text, f"{event_schema(fields)}, _unfit string", _STRICT_JSON)
     fits_schema = F.isnotnull("parsed") & F.isnull("parsed._unfit")
     return (
         records.withColumn("parsed", evaluated_once(parsed))
@@ -67,20 +69,20 @@ def parse_events(records: DataFrame) -> DataFrame:
             *records.columns,
             "readable",
             "parsed._unfit IS NULL AS counts_fit",
-            *[f"if(readable, parsed.{name}, NULL) AS {name}" for name in EVENT_FIELDS],
+            *[f"if(readable, parsed.{name}, NULL) AS {name}" for name in fields],
         )
     )
 
 
-def decode_events(records: DataFrame) -> DataFrame:
-    """`parse_events`, with the poll's Korean time as `event_time` and the phone `region`."""
-    derived = {
-        "event_time": utc_to_korea(parse_iso_time(F.col("created_at"))),
-        "region": phone_region("duty_tel"),
-    }
-    return parse_events(records).withColumns(derived).drop("created_at")
+def decode_events(records: DataFrame, fields: Sequence[str] = REPORTED_FIELDS) -> DataFrame:
+    """`parse_events`, plus the poll's Korean `event_time` and, with a phone, its `region`."""
+    derived = {"event_time": utc_to_korea(parse_iso_time(F.col("created_at")))}
+    if "duty_tel" in fields:
+        derived["region"] = phone_region("duty_tel")
+    return parse_events(records, [*fields, "created_at"]).withColumns(derived).drop("created_at")
 
 
-def usable_events(records: DataFrame) -> DataFrame:
-    """The decoded events that say which hospital they are about and when they were polled."""
-    return decode_events(records).where(non_empty("hpid") & F.isnotnull("event_time"))
+def usable_events(records: DataFrame, *more_fields: str) -> DataFrame:
+    """The events that have an `hpid` and an `event_time`, with `hvec` and `more_fields` decoded."""
+    events = decode_events(records, ["hpid", "hvec", *more_fields])
+    return events.where(non_empty("hpid") & F.isnotnull("event_time"))

@@ -32,9 +32,10 @@ def region_load_table(spark: SparkSession, location: str) -> KeyedTable:
 def start_live_board(records: DataFrame, target: str, schedule: Schedule) -> StreamingQuery:
     """Keep each hospital's newest event by poll time; an older one that arrives later loses."""
     order = ["event_time", "logged_at", "topic_partition", "topic_offset"]
-    shown = ["hpid", "hpname", "hvec", "hvctayn", "hvventiayn", "notice_msg", "region"]
-    events = usable_events(records).select(*shown, *order)
-    current = latest_rows(events, ["hpid"], order).withColumn("band", band())
+    details = ["hpname", "hvctayn", "hvventiayn", "notice_msg"]
+    events = usable_events(records, *details, "duty_tel")
+    shown = events.select("hpid", "hvec", *details, "region", *order)
+    current = latest_rows(shown, ["hpid"], order).withColumn("band", band())
     board = board_table(records.sparkSession, target)
     return start_stateful_stream(current, board.upsert, schedule)
 
@@ -46,7 +47,7 @@ def start_region_load(records: DataFrame, target: str, schedule: Schedule) -> St
     region and day, whatever the number of events.
     """
     windows = (
-        usable_events(records)
+        usable_events(records, "duty_tel")
         .groupBy(time_window("event_time", HOUR, POLL_INTERVAL), "region")
         .agg(*tally(), F.min("hvec").alias("min_hvec"))
         .selectExpr("*", "window.start AS window_start", "window.end AS window_end")

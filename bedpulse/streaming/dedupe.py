@@ -35,7 +35,7 @@ def distinct_event_table(spark: SparkSession, location: str) -> Table:
 def start_event_dedupe(records: DataFrame, target: str, schedule: Schedule) -> StreamingQuery:
     """Append each event once, where events are the same if their payloads are, byte for byte."""
     table = distinct_event_table(records.sparkSession, target)
-    events = usable_events(records).withColumn("payload_sha256", F.sha2("payload", 256))
+    events = usable_events(records, "duty_tel").withColumn("payload_sha256", F.sha2("payload", 256))
     new_events = first_arrivals(events.select(table.schema.names))
     return start_stateful_stream(new_events, table.append, schedule)
 

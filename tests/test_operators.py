@@ -16,7 +16,7 @@ from bedpulse.operators.ordered import Ordering, compare_with_previous, running,
 from bedpulse.operators.proximity import chained_groups, nearest
 from bedpulse.operators.quantiles import exact_quantiles
 from bedpulse.operators.runs import collapse_runs
-from bedpulse.scratch import materialize
+from bedpulse.scratch import materialize, measure
 from tests.brute_force import grouped
 from tests.odd_rows import minutes
 
@@ -152,7 +152,7 @@ def test_components_of_a_long_chain_a_star_and_stray_edges(spark):
     rng = random.Random(7)
     edges = [*pairwise(range(300)), *[(1000, 1000 + n) for n in range(200)], (5000, 5000)]
     edges += [(rng.randrange(2000, 2200), rng.randrange(2000, 2200)) for _ in range(100)]
-    components = connected_components(stored(spark, edges, "a int, b int"))
+    components = connected_components(measure(stored(spark, edges, "a int, b int")))
     assert labelled_groups(components.rows) == merged_groups(set(sum(edges, ())), edges)
 
 
@@ -197,5 +197,5 @@ def test_nearest_targets_among_crowded_and_lonely_points(points, places):
 @pytest.mark.parametrize("reach", [12, 3000])
 def test_groups_of_chained_neighbours(points, places, reach):
     links = [(a, b) for a, b in combinations(places, 2) if metres(places[a], places[b]) <= reach]
-    found = chained_groups(points, reach, max_latitude=39).select("id", "group")
+    found = chained_groups(measure(points), reach, max_latitude=39).select("id", "group")
     assert labelled_groups(found) == merged_groups(places, links)
