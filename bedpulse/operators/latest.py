@@ -20,16 +20,19 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*").select(rows.columns)
 
 
-def possibly_latest(rows: DataFrame, key: str, time: str, slots: int = _SLOTS) -> DataFrame:
-    """Thin out stored `rows` for `latest_rows`; each key keeps all rows of its greatest `time`.
+def possibly_latest(
+    rows: DataFrame, summary: DataFrame, key: str, time: str, slots: int = _SLOTS
+) -> DataFrame:
+    """Thin out `rows` for `latest_rows`; each key keeps all rows of its greatest `time`.
 
     Spark sorts the input of an aggregation over texts, which is dear for a long history of wide
-    rows. A pass over just `key` and `time` tells how far back the keys of each slot reach, and
-    older rows are dropped where they are read. The more keys share a slot, the more rows stay.
+    rows. A narrow `summary` that holds each key's greatest time tells how far back the keys of a
+    slot reach, and older rows are dropped as they are read. The more keys share a slot, the more
+    rows stay.
     """
     slot = F.pmod(F.xxhash64(key), F.lit(slots)).alias("_slot")
     reach = (
-        rows.groupBy(key)
+        summary.groupBy(key)
         .agg(F.max(time).alias("_reach"))
         .groupBy(slot)
         .agg(F.min("_reach").alias("_reach"))

@@ -9,6 +9,7 @@ from bedpulse.functions.numbers import decimals_as_doubles
 from bedpulse.functions.text import non_empty
 from bedpulse.operators.latest import possibly_latest
 from bedpulse.operators.ranking import top_rows
+from bedpulse.plans.dashboard.summary import summarize
 from bedpulse.plans.observations.table import latest_observations
 from bedpulse.sources.tables import load, load_all
 
@@ -19,10 +20,10 @@ ROW_LIMIT = 5000
 _ID_BLOCK_BITS = 12
 
 
-def status_map(observations: DataFrame, directory: DataFrame) -> DataFrame:
+def status_map(observations: DataFrame, summary: DataFrame, directory: DataFrame) -> DataFrame:
     """Each hospital's newest row and its band, with its position if the directory has one."""
     details = ("hvctayn", "hvventiayn", "notice_msg", "duty_tel", "region")
-    recent = possibly_latest(observations, "hpid", "created_at")
+    recent = possibly_latest(observations, summary, "hpid", "created_at")
     latest = latest_observations(recent, ["hpname", "hvec", *details]).select(
         "hpid", "hpname", "hvec", band().alias("band"), *details, "created_at"
     )
@@ -30,19 +31,23 @@ def status_map(observations: DataFrame, directory: DataFrame) -> DataFrame:
     return latest.join(positions, "hpid", "left")
 
 
-def lowest_counts(observations: DataFrame, n: int = 10) -> DataFrame:
+def lowest_counts(observations: DataFrame, summary: DataFrame, n: int = 10) -> DataFrame:
     """The `n` hospitals with the lowest count ever, each as it was when it first reported that.
 
-    They are found from two narrow columns; only their `n` rows are broadcast to fetch the rest.
+    The summary names them, so that files without so low a count can be skipped.
     """
-    counted = observations.where(non_empty("hpid") & F.isnotnull("hvec"))
-    worst = top_rows(counted.groupBy("hpid").agg(F.min("hvec").alias("hvec")), n, "hvec", "hpid")
-    return (
-        counted.join(F.broadcast(worst), ["hpid", "hvec"])
-        .groupBy("place", "hpid", F.col("hvec").alias("min_hvec"))
-        .agg(F.min(F.expr("(created_at AS worst_at, id, hpname, region)")).alias("low"))
-        .select("place", "hpid", "low.hpname", "low.region", "min_hvec", "low.worst_at")
+    counted = summary.where(non_empty("hpid") & F.isnotnull("hvec"))
+    lows = counted.groupBy("hpid").agg(F.min("hvec").alias("hvec"))
+    worst = dict(lows.orderBy("hvec", "hpid").take(n))
+    is_low = F.col("hpid").isin(list(worst)) & F.col("hvec").isin(list(worst.values()))
+    first_low = F.min(F.expr("(hvec AS min_hvec, created_at AS worst_at, id, hpname, region)"))
+    low_points = (
+        observations.where(is_low)
+        .groupBy("hpid")
+        .agg(first_low.alias("low"))
+        .select("hpid", "low.hpname", "low.region", "low.min_hvec", "low.worst_at")
     )
+    return top_rows(low_points, n, "min_hvec", "hpid")
 
 
 def _newest_blocks(rows: DataFrame, n: int, *block: Column | str) -> DataFrame:
@@ -78,12 +83,14 @@ def newest_full(observations: DataFrame, n: int = ROW_LIMIT) -> DataFrame:
 
 def latest_status_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live map: each hospital's newest bed count, band, equipment, notice and position."""
-    return status_map(*load_all(spark, data_dir, "er_realtime", "er_hospitals"))
+    observations, directory = load_all(spark, data_dir, "er_realtime", "er_hospitals")
+    return status_map(observations, summarize(observations, "hpid"), directory)
 
 
 def worst_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten hospitals that reported the lowest number of free emergency beds."""
-    return lowest_counts(load(spark, data_dir, "er_realtime"))
+    observations = load(spark, data_dir, "er_realtime")
+    return lowest_counts(observations, summarize(observations, "hpid"))
 
 
 def recent_saturated_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,19 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bedpulse.functions.beds import TALLY, avg_beds, saturation_pct, tally
+from bedpulse.functions.beds import TALLY, avg_beds, merged_tally, saturation_pct, tally
 from bedpulse.functions.clock import hour_number, hour_start
 from bedpulse.functions.numbers import percentage
+from bedpulse.plans.dashboard.summary import summarize
 from bedpulse.sources.tables import load
 
 _HOURS_PER_WEEK = 7 * 24
 
 
-def _by_hour_of_day(observations: DataFrame, *keys: str) -> DataFrame:
-    tallies = observations.groupBy(*keys, F.hour("created_at").alias("hour_of_day")).agg(*tally())
-    return tallies.select(
-        *keys, "hour_of_day", "observations", "saturated", saturation_pct(), avg_beds()
-    )
+def _figures_by(summary: DataFrame, *keys: str) -> DataFrame:
+    tallies = summary.groupBy(*keys).agg(*merged_tally())
+    return tallies.select(*keys, "observations", "saturated", saturation_pct(), avg_beds())
 
 
 def _peak_hour() -> Column:
@@ -26,10 +25,10 @@ def _fewest_beds_hour() -> Column:
     return F.expr("min_by(hour_of_day, if(avg_beds IS NULL, NULL, struct(avg_beds, hour_of_day)))")
 
 
-def profile_hours(observations: DataFrame) -> DataFrame:
+def profile_hours(summary: DataFrame) -> DataFrame:
     """Saturation and mean free beds per hour of the day, with the first worst hour of each."""
     hour, whole_day = F.col("hour_of_day"), Window.partitionBy()
-    return _by_hour_of_day(observations).withColumns(
+    return _figures_by(summary, "hour_of_day").withColumns(
         {
             "is_peak": hour.eqNullSafe(_peak_hour().over(whole_day)),
             "is_fewest_beds": hour.eqNullSafe(_fewest_beds_hour().over(whole_day)),
@@ -37,10 +36,10 @@ def profile_hours(observations: DataFrame) -> DataFrame:
     )
 
 
-def find_peak_hours(observations: DataFrame) -> DataFrame:
+def find_peak_hours(summary: DataFrame) -> DataFrame:
     """Per phone region the first worst hour of the day, by saturation and by free beds."""
     return (
-        _by_hour_of_day(observations, "region")
+        _figures_by(summary, "region", "hour_of_day")
         .groupBy("region")
         .agg(
             _peak_hour().alias("peak_hour"),
@@ -99,12 +98,12 @@ def rolling_trend(observations: DataFrame) -> DataFrame:
 
 def hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saturation and mean free beds by hour of the day, with the most dangerous hour marked."""
-    return profile_hours(load(spark, data_dir, "er_realtime"))
+    return profile_hours(summarize(load(spark, data_dir, "er_realtime"), "hour_of_day"))
 
 
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each phone region, the hours with the highest saturation and the fewest free beds."""
-    return find_peak_hours(load(spark, data_dir, "er_realtime"))
+    return find_peak_hours(summarize(load(spark, data_dir, "er_realtime"), "region", "hour_of_day"))
 
 
 def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:

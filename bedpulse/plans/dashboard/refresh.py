@@ -9,8 +9,9 @@ from bedpulse.functions.beds import AVAILABLE, NEAR_SATURATION, NO_BAND, SATURAT
 from bedpulse.plans.dashboard.hospitals import lowest_counts, status_map
 from bedpulse.plans.dashboard.hours import profile_hours
 from bedpulse.plans.dashboard.regions import rank_regions
+from bedpulse.plans.dashboard.summary import SUMMARY_KEYS, summarize
 from bedpulse.plans.directory.districts import rank_districts
-from bedpulse.scratch import scratch_folder
+from bedpulse.scratch import materialize, scratch_folder
 from bedpulse.sinks.commits import CommitFolder
 from bedpulse.sinks.parquet import Report
 from bedpulse.sinks.releases import current_release, write_datasets
@@ -19,17 +20,18 @@ from bedpulse.sources.tables import load_all
 log = logging.getLogger(__name__)
 
 
-def headline(observations: DataFrame, latest: DataFrame, districts: DataFrame) -> DataFrame:
+def headline(summary: DataFrame, latest: DataFrame, districts: DataFrame) -> DataFrame:
     """The one row of figures at the top of the dashboard, from its map and its district counts."""
     band = F.col("band")
-    return latest.agg(
+    on_the_map = latest.agg(
         F.count("*").alias("hospitals"),
         *[F.count_if(band == name).alias(name) for name in (AVAILABLE, NEAR_SATURATION, SATURATED)],
         F.count_if(band == NO_BAND).alias("unbanded"),
         free_beds(),
-    ).select(
-        observations.agg(F.max("created_at")).scalar().alias("as_of"),
-        observations.agg(F.count("*")).scalar().alias("observations"),
+    )
+    return on_the_map.select(
+        summary.agg(F.max("created_at")).scalar().alias("as_of"),
+        summary.agg(F.zeroifnull(F.sum("observations"))).scalar().alias("observations"),
         "*",
         districts.agg(F.zeroifnull(F.sum("er_operators"))).scalar().alias("er_operators"),
     )
@@ -42,11 +44,12 @@ def refresh_dashboard(observations: DataFrame, directory: DataFrame, target: str
     state of the tables even while a stream appends to them.
     """
     spark = observations.sparkSession
+    summary = materialize(summarize(observations, *SUMMARY_KEYS), "summary").rows
     panels = {
-        "latest_status_map": status_map(observations, directory),
-        "region_saturation": rank_regions(observations),
-        "hour_profile": profile_hours(observations),
-        "worst_hospitals": lowest_counts(observations),
+        "latest_status_map": status_map(observations, summary, directory),
+        "region_saturation": rank_regions(summary),
+        "hour_profile": profile_hours(summary),
+        "worst_hospitals": lowest_counts(observations, summary),
         "district_er_counts": rank_districts(directory),
     }
     with CommitFolder(spark, target).rewriting() as folder:
@@ -55,7 +58,7 @@ def refresh_dashboard(observations: DataFrame, directory: DataFrame, target: str
             spark.read.schema(panels[name].schema).parquet(f"{folder}/{name}")
             for name in ("latest_status_map", "district_er_counts")
         )
-        figures = headline(observations, latest, districts)
+        figures = headline(summary, latest, districts)
         report |= write_datasets(spark, folder, {"headline": figures})
     log.info("Refreshed the dashboard at %s: %s", folder, report)
     return report

@@ -7,6 +7,7 @@ from bedpulse.functions.beds import avg_beds, band, merged_tally, saturation_pct
 from bedpulse.functions.numbers import percentage, rounded_ratio
 from bedpulse.functions.regions import address_district
 from bedpulse.functions.text import non_empty
+from bedpulse.plans.dashboard.summary import summarize
 from bedpulse.plans.directory.districts import operates_er
 from bedpulse.sources.tables import load, load_all
 
@@ -21,12 +22,12 @@ def count_bands(observations: DataFrame) -> DataFrame:
     )
 
 
-def rank_regions(observations: DataFrame) -> DataFrame:
+def rank_regions(summary: DataFrame) -> DataFrame:
     """The phone regions, ranked by the rounded share of observations that found no free bed."""
     share = rounded_ratio(F.col("saturated") * 100, F.col("observations"), 2).cast("double")
     regions = (
-        observations.groupBy("region", "hpid")
-        .agg(*tally())
+        summary.groupBy("region", "hpid")
+        .agg(*merged_tally())
         .groupBy("region")
         .agg(*merged_tally(), F.count_if(non_empty("hpid")).alias("hospitals"))
         .select("region", "observations", "saturated", "hospitals", share.alias("saturation_pct"))
@@ -66,7 +67,7 @@ def band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the phone regions by how often their emergency rooms are full."""
-    return rank_regions(load(spark, data_dir, "er_realtime"))
+    return rank_regions(summarize(load(spark, data_dir, "er_realtime"), "region", "hpid"))
 
 
 def saturation_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The Spark session that the command line runs jobs in.
 
 The library gives the same results in any session, whatever its time zone; these settings only
-make it faster.
+save time and memory.
 """
 
 from collections.abc import Mapping
@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 TUNING = {
     # Landed XML and JSON compress about thirtyfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "64k",
+    # A full page of XML has a quarter of a megabyte; the default batch of them would fill a heap.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Stream state has a row per hospital or per event and belongs off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

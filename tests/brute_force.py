@@ -70,7 +70,7 @@ def read_degrees(text: str) -> tuple[float | None, str | None]:
     return rounded(Decimal(text), 7), None
 
 
-def _judged(row: dict) -> dict:
+def judged(row: dict) -> dict:
     try:
         root = ElementTree.fromstring((row["body"] or "").encode())
         code = root.findtext("header/resultCode")
@@ -101,7 +101,7 @@ def _judged(row: dict) -> dict:
 def answers(data_dir: str, feed: str) -> list[dict]:
     """A feed's distinct answers, oldest first."""
     distinct = {row["response_id"]: row for row in read_rows(data_dir, f"{feed}_responses")}
-    return sorted(map(_judged, distinct.values()), key=itemgetter("fetched_at", "response_id"))
+    return sorted(map(judged, distinct.values()), key=itemgetter("fetched_at", "response_id"))
 
 
 def hospitals_in(answer: dict) -> int:

@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "tests",
         {
-            "spark.master": "local[4]",
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[4,2]",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",

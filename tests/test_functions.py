@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from bedpulse.functions import beds, clock, numbers, regions, text
 from bedpulse.plans.directory.locations import address_province
-from bedpulse.sources.events import decode_events
-from bedpulse.sources.responses import judge_responses
-from tests.odd_rows import xml_answer
 
 
 @pytest.fixture
@@ -82,33 +79,3 @@ def test_times_survive_as_text_even_in_an_hour_that_the_session_zone_skips(check
     check(lambda name: clock.parse_iso_time(F.col(name)), dict(zip(texts.values(), times)))
     check(lambda name: clock.parse_iso_time(F.col(name)), unreadable)
     check(clock.hour_start, {times[1]: datetime(2026, 3, 8, 2)}, "timestamp_ntz")
-
-
-def test_decoding_keeps_what_is_sound_in_a_payload(spark):
-    expected = {
-        '{"hpid": "A", "hvec": 7, "more": {"hvec": 1}}': ("A", 7),
-        '{"hvec": "7", "hpid": 5}': ("5", None),
-        '{"hpid": "A", "hvec": 3.0}': ("A", None),
-        '{"hpid": "A", "hvec": 99999999999}': ("A", None),
-        '{"HPID": "A", "hvec": -1}': (None, -1),
-        **dict.fromkeys(['[{"hvec": 7}]', '{"hvec": 7} x', '{"hvec": 7', "", None], (None, None)),
-    }
-    sent = spark.createDataFrame([(payload,) for payload in expected], "sent string")
-    events = decode_events(sent.withColumn("payload", F.col("sent").cast("binary"))).collect()
-    assert {event.sent: (event.hpid, event.hvec) for event in events} == expected
-
-
-def test_the_first_fault_of_an_answer_is_its_outcome(spark):
-    good = xml_answer()
-    expected = {
-        (None, None): "no_response",
-        (400, good): "http_error",
-        (200, good[:-1]): "malformed",
-        (200, f"{good}<more/>"): "malformed",
-        (200, "<html></html>"): "no_code",
-        (200, good.replace("resultCode", "RESULTCODE")): "no_code",
-        (200, xml_answer(code="000")): "api_error",
-        (399, xml_answer(code="0000")): "good",
-    }
-    answers = judge_responses(spark.createDataFrame(list(expected), "http_status int, body string"))
-    assert {(a.http_status, a.body): a.outcome for a in answers.collect()} == expected

@@ -24,9 +24,11 @@ from bedpulse.sources.database import trial_database
 from bedpulse.sources.events import EVENT_FIELDS
 from bedpulse.sources.tables import read_table, table_location
 from bedpulse.sources.topic import FolderTopic
+from bedpulse.streaming.board import board_table
 from tests import brute_force
 from tests.odd_rows import minutes, xml_answer, xml_item
 from tests.support import as_dicts, assert_same_rows, crash_after_commits, read_rows, stated_result
+from tests.test_results import expected_rows
 
 FACTS_AND_DIRECTORY = {"observations": "@er_realtime", "directory": "@er_hospitals"}
 
@@ -255,3 +257,35 @@ def test_a_table_survives_a_trip_through_a_database(spark, run, tmp_path, odd_di
     run("import-table", name=name, source=url, target=tmp_path)
     returned = read_table(spark, str(tmp_path), TABLES[name]).drop("created_date")
     assert_same_rows(returned, read_rows(odd_dir, name))
+
+
+def test_streams_hand_polls_on_from_the_landing_folder_to_the_board(spark, run, tmp_path, odd_dir):
+    places = {name: tmp_path / name for name in ("snapshots", "topic", "poll_log")}
+    run("stream-beds", "--once", polls="@bed_responses", checkpoint=tmp_path / "first", **places)
+    board = {"view": "board", "target": tmp_path / "board", "checkpoint": tmp_path / "second"}
+    run("stream-view", "--once", topic=places["topic"], **board)
+    shown = board_table(spark, str(board["target"])).read().collect()
+    published = {event["hpid"] for event in brute_force.bed_feed_publish(odd_dir)}
+    assert sorted(row.hpid for row in shown) == sorted(published)
+
+
+def test_a_trained_model_predicts_in_a_later_job(run, tmp_path, sample_dir):
+    options = {"model": "beds", "observations": table_location(sample_dir, "er_realtime")}
+    report = run("train", **options, target=tmp_path / "model")
+    assert report["absolute_error"] < report["absolute_error_of_no_change"]
+    assert run("predict", **options, saved=tmp_path / "model", target=tmp_path / "next")["rows"] > 0
+
+
+@pytest.mark.parametrize(
+    "command, inputs, query",
+    [
+        ("nationwide-mart", {"observations": "@er_realtime"}, "hourly_status_nationwide"),
+        (
+            "directory-history",
+            {"source": "@directory_responses", "directory": "@er_hospitals"},
+            "directory_history",
+        ),
+    ],
+)
+def test_a_job_writes_as_many_rows_as_its_query(run, tmp_path, odd_dir, command, inputs, query):
+    assert run(command, **inputs, target=tmp_path) == {"rows": len(expected_rows(query, odd_dir))}

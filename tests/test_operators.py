@@ -119,7 +119,7 @@ def test_runs(timeline, series, ordering, values, max_gap, min_minutes):
 
 @pytest.mark.parametrize("slots", [1, 2, 1000])
 def test_thinning_keeps_the_latest_rows_however_many_keys_share_a_slot(timeline, series, slots):
-    thinned = possibly_latest(timeline, "key", "at", slots)
+    thinned = possibly_latest(timeline, timeline, "key", "at", slots)
     assert tuples(latest_rows(thinned, ["key"], ["at"])) == Counter(rows[-1] for rows in series)
     if slots == 1000:
         assert thinned.count() == len(series)

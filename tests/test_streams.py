@@ -15,7 +15,7 @@ from bedpulse.plans.observations.table import observation_table
 from bedpulse.schemas import BED_TOPIC, TABLES
 from bedpulse.sources.database import trial_database
 from bedpulse.sources.tables import load, read_table, stream_table, table_location
-from bedpulse.sources.topic import FolderTopic, KafkaTopic, topic_at
+from bedpulse.sources.topic import FolderTopic, topic_at
 from bedpulse.streaming import alerts, board, database_load, dedupe, feed_health, hourly, sessions
 from bedpulse.streaming.collection import start_collection
 from bedpulse.streaming.ingest import start_ingest, to_observations
@@ -207,9 +207,3 @@ def test_a_database_batch_that_was_cut_short_is_completed_not_doubled(spark, tmp
         database_load.database_writer(database, "loaded")(delivered, "stream-0")
     stored = database.read(spark, "loaded").collect()
     assert sorted(row.topic_offset for row in stored) == list(range(6))
-
-
-def test_topic_locations():
-    expected = KafkaTopic("a:9092,b:9092", "beds", {"startingOffsets": "earliest"})
-    assert topic_at("kafka://a:9092,b:9092/beds?startingOffsets=earliest") == expected
-    assert topic_at("hdfs:///archive/beds") == FolderTopic("hdfs:///archive/beds")

@@ -1,8 +1,10 @@
 """Writes are all or nothing, and safe to repeat."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from bedpulse.operators.numbering import with_ids_above
 from bedpulse.sinks.commits import CommitFolder
 from bedpulse.sinks.releases import current_release, publish_release
 from bedpulse.sinks.tables import KeyedTable, Table
@@ -69,6 +71,19 @@ def test_a_failed_write_leaves_the_table_as_it_was_and_can_be_retried(spark, tmp
     assert ids(read_table(spark, str(tmp_path), "id bigint")) == [0, 1, 2]
 
 
+def test_tasks_that_are_lost_halfway_leave_no_trace(spark, tmp_path):
+    def lost_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    rows = spark.range(0, 30_000, numPartitions=2).toDF("n").mapInArrow(lost_at_first, "n bigint")
+    table = Table(spark, str(tmp_path), "id bigint, n bigint")
+    assert table.append(with_ids_above(rows, 5)) == {"rows": 30_000}
+    counts = table.read().selectExpr("count(*)", "count(DISTINCT n)", "count(DISTINCT id)")
+    assert tuple(counts.first()) == (30_000,) * 3
+
+
 def test_files_of_a_job_that_stopped_before_its_commit_are_invisible(spark, tmp_path):
     commits = CommitFolder(spark, str(tmp_path))
     with pytest.raises(KeyboardInterrupt), commits.rewriting() as path:
