@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from bedpulse.models import hour_ahead, profiles
-from bedpulse.plans.capacity import bands, episodes, holding, resources
+from bedpulse.plans.capacity import bands, episodes, holding, overloads, recovery, resources
 from bedpulse.plans.dashboard import estimates, hospitals, hours, refresh, regions
 from bedpulse.plans.directory import (
     delistings,
@@ -116,6 +116,8 @@ QUERIES: dict[str, Query] = {
         episodes.saturation_episodes,
         holding.hospital_daily_scorecard,
         holding.region_free_beds_timeline,
+        overloads.region_overloads,
+        recovery.saturation_recovery,
         resources.capability_availability,
         resources.equipment_availability,
         resources.equipment_outages,

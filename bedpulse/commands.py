@@ -1,8 +1,9 @@
 """The jobs as a scheduler starts them: with locations and plain values as arguments.
 
 A `topic` is `kafka://host:port/name` or a folder of records. A `label`, such as the scheduler's
-run id, makes a job safe to retry: whatever was committed under it is not written again. A command
-that takes a `schedule` is a stream, and runs until it is stopped or, if told so, has caught up.
+run id, makes a job safe to retry on the same input: what was committed under it is not written
+again. A command that takes a `schedule` is a stream, and runs until it is stopped or, if told so,
+has caught up.
 """
 
 import json
@@ -383,6 +384,21 @@ def export_table(
     _database(url, jdbc_options).append(rows, name)
 
 
+@command
+def sync_directory(spark: SparkSession, source: str, url: str, jdbc_options: str = "") -> Report:
+    """Upsert the directory into the table er_hospitals of a relational database."""
+    entries = read_table(spark, source, ER_HOSPITALS)
+    return {"rows": _database(url, jdbc_options).upsert(entries, "er_hospitals", ["hpid"])}
+
+
+@command
+def sync_mart(spark: SparkSession, source: str, url: str, jdbc_options: str = "") -> Report:
+    """Upsert the newest row of each hour and region into a database's er_hourly_status."""
+    newest = upkeep.without_reruns(read_table(spark, source, ER_HOURLY_STATUS))
+    rows = newest.select(*rollup.MART_KEY, *rollup.FIGURES, "created_at")
+    return {"rows": _database(url, jdbc_options).upsert(rows, "er_hourly_status", rollup.MART_KEY)}
+
+
 @command
 def list_commits(spark: SparkSession, location: str) -> Report:
     """List a table's current folders, and the superseded ones that may be expired."""

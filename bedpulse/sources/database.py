@@ -1,7 +1,8 @@
 """Tables in a relational database, reached over JDBC with the vendor's jar on the class path."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -50,6 +51,47 @@ class Database:
         writer = rows.write.format("jdbc").options(**{**defaults, **self.options, **options})
         writer.options(url=self.url, dbtable=table).mode("append").save()
 
+    def upsert(self, rows: DataFrame, table: str, key: Sequence[str]) -> int:
+        """Update or insert `rows`, which have one row per `key`, all or none; return their number.
+
+        The executors fill a staging table, and a single MERGE applies it. The first key column
+        must not be null; in the others null matches null.
+        """
+        staging = f"{table}_{uuid.uuid4().hex[:12]}"
+        self.append(rows.limit(0), table)
+        self.append(rows.limit(0), staging)
+        try:
+            self.append(rows, staging)
+            return self._execute(rows.sparkSession, _merge(staging, table, dict(rows.dtypes), key))
+        finally:
+            self._execute(rows.sparkSession, f"DROP TABLE {staging}")
+
+    def _execute(self, spark: SparkSession, statement: str) -> int:
+        properties = spark._jvm.java.util.Properties()
+        properties.update(self.options)
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        with closing(connection):
+            return connection.createStatement().executeUpdate(statement)
+
+
+def _merge(staging: str, table: str, types: Mapping[str, str], key: Sequence[str]) -> str:
+    def equal(name: str) -> str:
+        # Spark creates texts as large objects, which not every database can compare.
+        value = 'CAST({}."{}" AS VARCHAR(1000))' if types[name] == "string" else '{}."{}"'
+        return f"{value.format('t', name)} = {value.format('s', name)}"
+
+    # A plain equality comes first, or the database would have to compare all pairs of rows.
+    matches = [equal(key[0])]
+    matches += [f'({equal(name)} OR t."{name}" IS NULL AND s."{name}" IS NULL)' for name in key[1:]]
+    updates = ", ".join(f'"{name}" = s."{name}"' for name in types if name not in key)
+    columns = ", ".join(f'"{name}"' for name in types)
+    values = ", ".join(f's."{name}"' for name in types)
+    return f"""
+        MERGE INTO {table} t USING {staging} s ON {" AND ".join(matches)}
+        WHEN MATCHED THEN UPDATE SET {updates}
+        WHEN NOT MATCHED THEN INSERT ({columns}) VALUES ({values})
+    """
+
 
 def trial_database(spark: SparkSession) -> Database:
     """The database for trial runs that `spark.bedpulse.trialDatabase.url` names.

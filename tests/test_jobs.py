@@ -259,6 +259,24 @@ def test_a_table_survives_a_trip_through_a_database(spark, run, tmp_path, odd_di
     assert_same_rows(returned, read_rows(odd_dir, name))
 
 
+def test_the_directory_is_upserted_into_a_database(spark, run, tmp_path, odd_dir):
+    database, fetched = trial_database(spark), tmp_path / "fetched"
+    run("upsert-directory", source="@directory_responses", target=fetched, set_aside=tmp_path / "x")
+    for source in ("@er_hospitals", fetched, fetched):
+        run("sync-directory", source=source, url=database.url)
+    stored = decimals_as_doubles(database.read(spark, "er_hospitals"))
+    assert_same_rows(stored, brute_force.directory_daily_upsert(odd_dir))
+
+
+def test_a_mart_in_a_database_keeps_one_row_per_hour_and_region(spark, run, odd_dir):
+    database, expected = trial_database(spark), stated_result("hourly_status_dedupe", odd_dir)
+    for _ in range(2):
+        report = run("sync-mart", source="@er_hourly_status", url=database.url)
+        assert report == {"rows": len(expected)}
+    stored = decimals_as_doubles(database.read(spark, "er_hourly_status"))
+    assert_same_rows(stored, [brute_force.pick(row, *stored.columns) for row in expected])
+
+
 def test_streams_hand_polls_on_from_the_landing_folder_to_the_board(spark, run, tmp_path, odd_dir):
     places = {name: tmp_path / name for name in ("snapshots", "topic", "poll_log")}
     run("stream-beds", "--once", polls="@bed_responses", checkpoint=tmp_path / "first", **places)
