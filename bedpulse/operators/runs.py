@@ -1,6 +1,7 @@
 """Runs of consecutive rows with equal values, found segment by segment and joined over the cuts."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -29,57 +30,76 @@ def collapse_runs(
     """
     wanted = F.lit(True) if wanted is None else wanted
     returned = wanted & (F.col("last_at") - F.col("first_at") >= interval(min_length))
+    promising = wanted & ~F.col("_single") if min_length else wanted
+    runs = _Runs(ordering, same, measures, max_gap)
 
-    def continues(order: WindowSpec, last_at: str, first_at: str) -> Column:
-        """Whether a row, or a piece of a run, carries on the one before it."""
-        pause = F.col(first_at) - F.lag(last_at).over(order)
-        in_time = pause.isNotNull() if max_gap is None else pause <= interval(max_gap)
-        return F.coalesce(in_time & _agrees(same, order, 1), F.lit(False))
+    # What cannot be in a returned run is dropped early, unless it tells what happens at a cut.
+    marked = runs.mark_rows(rows).where(F.col(AT_CUT) | promising)
+    pieces = runs.merge(marked, SEGMENT).where(F.col(AT_CUT) | returned)
+    whole_runs = runs.merge(runs.mark_pieces(pieces), "_alone")
+    return whole_runs.where(returned).drop("_alone", AT_CUT)
 
-    def joined(pieces: DataFrame, group: str, order: WindowSpec) -> DataFrame:
-        """Within each key and `group`, merge every piece that `_continues` into the one before."""
-        so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+@dataclass(frozen=True)
+class _Runs:
+    """The steps of `collapse_runs`. A *piece* is part of a run, from `first_at` to `last_at`."""
+
+    ordering: Ordering
+    same: Sequence[str]
+    measures: Mapping[str, Aggregate]
+    max_gap: timedelta | None
+
+    def mark_rows(self, rows: DataFrame) -> DataFrame:
+        """Each row as a piece, with whether it `_continues` the one before it in its segment."""
+        order = self._order(SEGMENT)
+        previous_at, next_at = F.lag("first_at").over(order), F.lead("first_at").over(order)
+        marks = {
+            "last_at": F.col("first_at"),
+            "next_at": next_at,
+            "_continues": self._continues(order, previous_at),
+            "_single": ~self._agrees(order, 1) & ~self._agrees(order, -1),
+            AT_CUT: previous_at.isNull() | next_at.isNull(),
+        }
+        pieces = self.ordering.segmented(rows).withColumnRenamed(self.ordering.position, "first_at")
+        return pieces.withColumns(marks)
+
+    def mark_pieces(self, pieces: DataFrame) -> DataFrame:
+        """Bring a key's pieces at the cuts together; every other is a run and stays `_alone`."""
+        order = self._order("_alone")
+        # The first and the last piece of one segment follow each other here, but are two runs.
+        over_a_cut = F.lag(SEGMENT).over(order) != F.col(SEGMENT)
+        marks = {
+            "next_at": F.coalesce("next_at", F.lead("first_at").over(order)),
+            "_continues": self._continues(order, F.lag("last_at").over(order)) & over_a_cut,
+        }
+        alone = F.when(~F.col(AT_CUT), F.col("first_at"))
+        return pieces.withColumn("_alone", alone).withColumns(marks)
+
+    def merge(self, pieces: DataFrame, group: str) -> DataFrame:
+        """Within each key and `group`, join every piece that `_continues` to the one before."""
+        so_far = self._order(group).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return (
             pieces.withColumn("_run", F.count_if(~F.col("_continues")).over(so_far))
-            .groupBy(*ordering.keys, group, "_run", *same)
+            .groupBy(*self.ordering.keys, group, "_run", *self.same)
             .agg(
                 F.min("first_at").alias("first_at"),
                 F.max("last_at").alias("last_at"),
                 F.max_by("next_at", "last_at").alias("next_at"),
                 F.bool_or(AT_CUT).alias(AT_CUT),
-                *[aggregate(name).alias(name) for name, aggregate in measures.items()],
+                *[aggregate(name).alias(name) for name, aggregate in self.measures.items()],
             )
+            .drop("_run")
         )
 
-    time, inside = ordering.position, ordering.within_segment()
-    marked = ordering.segmented(rows).withColumns(
-        {
-            "first_at": F.col(time),
-            "last_at": F.col(time),
-            "next_at": F.lead(time).over(inside),
-            "_continues": continues(inside, time, time),
-            "_may_go_on": _agrees(same, inside, -1) if min_length else F.lit(True),
-            AT_CUT: F.lag(time).over(inside).isNull() | F.lead(time).over(inside).isNull(),
-        }
-    )
-    # Rows that cannot be in a returned run go at once, unless they tell what happens at a cut.
-    relevant = marked.where(F.col(AT_CUT) | (wanted & F.expr("_continues OR _may_go_on")))
-    pieces = joined(relevant, SEGMENT, inside).where(F.col(AT_CUT) | returned)
-
-    # Pieces inside a segment are whole runs already, and each stays in a group of its own.
-    across = Window.partitionBy(*ordering.keys, "_alone").orderBy("first_at")
-    # The first and the last piece of one segment follow each other here, but are two runs.
-    over_a_cut = F.lag(SEGMENT).over(across) != F.col(SEGMENT)
-    mended = pieces.withColumn("_alone", F.when(~F.col(AT_CUT), F.col("first_at"))).withColumns(
-        {
-            "next_at": F.coalesce("next_at", F.lead("first_at").over(across)),
-            "_continues": continues(across, "last_at", "first_at") & over_a_cut,
-        }
-    )
-    return joined(mended, "_alone", across).where(returned).drop("_alone", "_run", AT_CUT)
+    def _order(self, group: str) -> WindowSpec:
+        return Window.partitionBy(*self.ordering.keys, group).orderBy("first_at")
 
+    def _agrees(self, order: WindowSpec, back: int) -> Column:
+        """Whether the piece `back` places earlier exists and has the same values."""
+        values = F.struct(*self.same)
+        return values.eqNullSafe(F.lag(values, back).over(order))
 
-def _agrees(columns: Sequence[str], order: WindowSpec, back: int) -> Column:
-    """Whether the row `back` rows earlier exists and has the same values."""
-    values = F.struct(*columns)
-    return values.eqNullSafe(F.lag(values, back).over(order))
+    def _continues(self, order: WindowSpec, previous_at: Column) -> Column:
+        if self.max_gap is None:
+            return self._agrees(order, 1)
+        return self._agrees(order, 1) & (F.col("first_at") - previous_at <= interval(self.max_gap))

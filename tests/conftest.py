@@ -17,10 +17,15 @@ def spark(tmp_path_factory):
         "tests",
         {
             # As on a cluster, a task that fails is tried again.
-            "spark.master": "local[4,2]",
+            "spark.master": "local[6,2]",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
+            # Tests run much code a few times each, which the quick compiler serves best.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.default.parallelism": "3",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Half an hour off, with a clock change during the odd rows: no result may notice.

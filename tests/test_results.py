@@ -1,11 +1,13 @@
 """Every query with one right answer gives it: that of its SQL, or of a brute-force version."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from bedpulse.catalog import QUERIES
 from bedpulse.statements import statement_names
 from tests.brute_force import WORKED_OUT
-from tests.support import assert_same_rows, stated_result
+from tests.support import as_dicts, assert_same_rows, stated_result
 
 EXACT = [name for name in QUERIES if name in statement_names() or name in WORKED_OUT]
 
@@ -29,21 +31,35 @@ def expected_rows(name: str, data_dir: str) -> list[dict]:
     return list(WORKED_OUT[name](data_dir)) if name in WORKED_OUT else stated_result(name, data_dir)
 
 
-@pytest.mark.parametrize("name", EXACT)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The future result of each selected case. Tiny jobs mostly wait, so several run at once."""
+
+    def run(name: str, data_dir: str) -> list[dict]:
+        return as_dicts(QUERIES[name](spark, data_dir))
+
+    selected = [test.callspec for test in request.session.items if "results" in test.fixturenames]
+    cases = [(spec.params["name"], spec.params["tables"]) for spec in selected]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
-def test_result(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = expected_rows(name, data_dir)
+@pytest.mark.parametrize("name", EXACT)
+def test_result(request, results, name, tables):
+    expected = expected_rows(name, request.getfixturevalue(tables))
     assert expected
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(results.pop((name, tables)).result(), expected)
+
+
+@pytest.mark.parametrize("tables", ["empty_dir"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables(results, empty_dir, name, tables):
+    expected = expected_rows(name, empty_dir) if name in EXACT else []
+    assert_same_rows(results.pop((name, tables)).result(), expected)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_result_when_nothing_can_be_broadcast(spark, nothing_is_small, odd_dir, name):
     assert_same_rows(QUERIES[name](spark, odd_dir), expected_rows(name, odd_dir))
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    expected = expected_rows(name, empty_dir) if name in EXACT else []
-    assert_same_rows(QUERIES[name](spark, empty_dir), expected)
