@@ -62,15 +62,14 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
         rows.groupBy(*on)
         .agg(F.ceil(F.count("*") / _rows_per_salt(rows)).alias("salts"))
         .where("salts > 1")
-        .orderBy(F.desc("salts"), *on)
-        .limit(_SALTED_KEYS)
     )
-    busy = materialize(busy_keys, "busy-keys")
-    if not busy.size:
+    busiest = busy_keys.orderBy(F.desc("salts")).take(_SALTED_KEYS)
+    if not busiest:
         return rows.join(lookup, on, how)
+    busy = F.broadcast(rows.sparkSession.createDataFrame(busiest, busy_keys.schema))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(busy.rows), on, "left").withColumn("salt", salt).drop("salts")
+        return side.join(busy, on, "left").withColumn("salt", salt).drop("salts")
 
     salts = F.coalesce("salts", F.lit(1))
     # A row's input split tells even exact copies apart, and is the same when a task is retried.

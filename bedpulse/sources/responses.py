@@ -19,9 +19,11 @@ SUCCESS_CODES = ("00", "0000")
 ROOT_TAG = "response"
 ITEM_PATH = "body/items/item"
 
-# Every text is declared as an array, since of a repeated tag the first one counts.
-_HEADER = "header struct<resultCode: array<string>>"
-_BODY = "body struct<items: struct<item: array<struct<{item}>>>, totalCount: array<string>>"
+# Everything is declared as an array, or Spark would keep only the last of a repeated tag.
+_HEADER = "header array<struct<resultCode: array<string>>>"
+_BODY = """
+    body array<struct<items: array<struct<item: array<struct<{item}>>>>, totalCount: array<string>>>
+"""
 
 _HEADER_TAGS = ("header", "resultCode")
 _BODY_TAGS = ("body", "items", "item", "totalCount")
@@ -58,8 +60,8 @@ def parse_responses(responses: DataFrame, tags: Sequence[str] = ("hpid",)) -> Da
     body = _BODY.format(item=", ".join(f"{tag}: array<string>" for tag in tags))
     judged = _with_documents(responses, f"{_HEADER}, {body}", [*tags, *_BODY_TAGS, *_HEADER_TAGS])
     content = {
-        "total_count": lenient_int(F.get("document.body.totalCount", 0)),
-        "items": F.coalesce(F.when(is_good(), F.col("document.body.items.item")), F.array()),
+        "total_count": lenient_int(F.get(_elements("body/totalCount"), 0)),
+        "items": F.coalesce(F.when(is_good(), _elements(ITEM_PATH)), F.array()),
     }
     return judged.withColumns(content).drop("document")
 
@@ -68,7 +70,7 @@ def _with_documents(responses: DataFrame, schema: str, tags: Sequence[str]) -> D
     """Read each body as a `document` of the schema, which names exactly `tags`, and judge it."""
     body = F.col("body")
     document = F.from_xml(hide_miscased_tags(body, tags), f"{schema}, broken string", _XML_OPTIONS)
-    code = F.get("document.header.resultCode", 0)
+    code = F.get(_elements("header/resultCode"), 0)
     outcome = (
         F.when(F.isnull("http_status"), "no_response")
         .when(F.col("http_status") >= 400, "http_error")
@@ -86,6 +88,15 @@ def _with_documents(responses: DataFrame, schema: str, tags: Sequence[str]) -> D
     )
 
 
+def _elements(path: str) -> Column:
+    """All elements at a path of the `document`, in their order."""
+    top, *tags = path.split("/")
+    found = F.col("document")[top]
+    for tag in tags:
+        found = F.flatten(F.array_compact(found[tag]))
+    return found
+
+
 def is_good() -> Column:
     """Whether a parsed answer arrived, is well-formed and reports success."""
     return F.col("outcome") == GOOD

@@ -48,6 +48,7 @@ def test_the_first_fault_of_an_answer_is_its_outcome(spark):
         (200, "<html></html>"): "no_code",
         (200, good.replace("resultCode", "RESULTCODE")): "no_code",
         (200, xml_answer(code="000")): "api_error",
+        (200, good.replace("<body>", "<header/><body>")): "good",
         (399, xml_answer(code="0000")): "good",
     }
     answers = judge_responses(spark.createDataFrame(list(expected), "http_status int, body string"))
@@ -70,6 +71,7 @@ def test_damaged_json_is_judged_as_python_judges_it(spark):
 def test_damaged_xml_is_judged_as_python_judges_it(spark):
     _, _, document = xml_answer(xml_item(hpid="A", x=1), xml_item(hpid="Z")).partition("?>")
     bodies = [(200, body) for body in damaged(document, "<& x")]
+    bodies.append((200, document.replace("</item>", "</item></items><items/><items>")))
     answers = parse_responses(spark.createDataFrame(bodies, "http_status int, body string"))
     for answer in answers.collect():
         expected = judged(answer.asDict())
