@@ -12,7 +12,7 @@ WHITE_SPACE = (
 )
 
 # An initial consonant, a vowel and perhaps a final consonant, each as a code point of its own.
-_SPELT_SYLLABLE = "[ᄀ-ᄒ][ᅡ-ᅵ][ᆨ-ᇂ]?"
+_SPELT_SYLLABLE = "[\u1100-\u1112][\u1161-\u1175][\u11a8-\u11c2]?"
 
 
 def or_empty(text: Column | str) -> Column:

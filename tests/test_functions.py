@@ -23,7 +23,7 @@ def check(spark):
 
 
 def test_lenient_int(check):
-    readable = {" 12 ": 12, "+5": 5, "-0": 0, "007": 7, "　4\n": 4, "-2147483648": -(2**31)}
+    readable = {" 12 ": 12, "+5": 5, "-0": 0, "007": 7, "\u30004\n": 4, "-2147483648": -(2**31)}
     unreadable = [None, "", "-", "3.5", "12abc", "1_000", "1,200", "1 2", "٣", "2147483648"]
     check(numbers.lenient_int, readable | dict.fromkeys(unreadable))
 
@@ -44,12 +44,12 @@ def test_exact_halves_round_away_from_zero(check):
 
 def test_flags_and_stripping(check):
     check(text.yes_no_flag, {"\t Y\n": "Y", "\xa0N": "N", "y": "", "모름": "", "": "", None: ""})
-    check(text.strip, {"　a b\xa0\n": "a b", "​a": "​a", None: None})
+    check(text.strip, {"\u3000a b\xa0\n": "a b", "\u200ba": "\u200ba", None: None})
     check(text.loose_id, {" Ab1\t": "ab1", "Ä": "Ä"})
 
 
 def test_every_hangul_syllable_is_composed(check):
-    syllables = "".join(map(chr, range(0xAC00, 0xD7A4))) + " a\n\U0001f691ᄀ"
+    syllables = "".join(map(chr, range(0xAC00, 0xD7A4))) + " a\n\U0001f691\u1100"
     expected = {unicodedata.normalize("NFD", syllables): syllables, "서울": "서울", None: None}
     check(lambda name: text.composed_hangul(F.col(name)), expected)
 
