@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on whichever file system Spark reaches."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -26,11 +28,17 @@ class Folder:
         """Create an empty file; it is an error if the file exists."""
         self._files.create(self._hadoop_path(self.path(name)), False).close()
 
-    def make_temporary(self, name: str) -> str:
-        """Create a new subfolder that lasts until the application ends, and return its path."""
-        subfolder = self._hadoop_path(self.path(name))
-        if self._files.exists(subfolder):
-            raise FileExistsError(self.path(name))
-        self._files.mkdirs(subfolder)
-        self._files.deleteOnExit(subfolder)
-        return self.path(name)
+
+class TemporaryFolder(Folder):
+    """A folder that is made here, under a name of its own, and lasts until the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        if self._files.exists(self._root):
+            raise FileExistsError(self.location)
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._root)
+        self._files.delete(self._root, True)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedpulse.operators.joins import lookup_join
-from bedpulse.scratch import Counted, materialize
+from bedpulse.scratch import Counted, Stored, materialize
 
 
-def connected_components(edges: Counted) -> Counted:
+def connected_components(edges: Counted) -> Stored:
     """Give every `node` of the undirected edges (`a`, `b`) the `component` it belongs to.
 
     A component is named after an arbitrary one of its nodes. Each pass moves every node to the
@@ -17,20 +17,26 @@ def connected_components(edges: Counted) -> Counted:
     factor whatever its shape (Bögeholz, Brand and Todor: In-database connected component
     analysis, 2020).
     """
-    moves = []
+    moves, apart = [], None
     for seed in count():
         moves.append(materialize(_moves(edges.rows, seed), "moves"))
         edges = materialize(_moved_edges(edges, moves[-1]), "edges")
-        if not edges.size:
+        if apart:
+            apart.release()
+        apart = edges
+        if not apart.size:
             break
 
     # Going backwards through the passes, each node inherits where its destination ended up.
-    labels = moves.pop()
-    for move in reversed(moves):
+    labels = moves[-1]
+    for move in reversed(moves[:-1]):
         joined = lookup_join(move, labels.renamed("component", "onward"), ["component"], "left")
         inherited = F.coalesce("onward", "component").alias("component")
         labels = move.reshaped(joined.select("node", inherited))
-    return labels
+    components = materialize(labels.rows, "components")
+    for table in (*moves, apart):
+        table.release()
+    return components
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
@@ -63,13 +69,16 @@ def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
     `links` gives a `node` at most one `successor` and has no cycles; a start is step 0. Each pass
     doubles the length of the links, and with it the known part of every chain.
     """
-    reached = starts.select("node", F.lit(0).cast("bigint").alias("step"))
+    reached = materialize(starts.select("node", F.lit(0).cast("bigint").alias("step")), "chains")
     jumps, stride = materialize(links.select("node", "successor"), "jumps"), 1
     while jumps.size:
-        jumped = reached.join(jumps.rows, "node")
+        spent = (reached, jumps)
+        jumped = reached.rows.join(jumps.rows, "node")
         further = jumped.selectExpr("successor AS node", f"step + {stride} AS step")
-        reached = materialize(reached.unionByName(further), "chains").rows
+        reached = materialize(reached.rows.unionByName(further), "chains")
         doubled = lookup_join(jumps, jumps.renamed("successor", "beyond"), ["successor"])
         jumps = materialize(doubled.selectExpr("node", "beyond AS successor"), "jumps")
         stride *= 2
-    return reached
+        for table in spent:
+            table.release()
+    return reached.rows

@@ -1,18 +1,24 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
 import tempfile
-import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from bedpulse.folders import Folder
+from bedpulse.folders import TemporaryFolder
 from bedpulse.session import runs_on_one_machine
-from bedpulse.sinks.parquet import write_parquet
+from bedpulse.sinks.parquet import Report, write_parquet
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not runs_on_one_machine(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    return TemporaryFolder(spark, shared or tempfile.gettempdir(), f"bedpulse-{purpose}")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -20,14 +26,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     Only a session on a single machine may leave that setting out; it gets a temporary folder.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not runs_on_one_machine(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="bedpulse-"))
-        shared = context.getCheckpointDir()
-    return Folder(spark, shared).make_temporary(f"bedpulse-{purpose}-{uuid.uuid4().hex}")
+    return _new_folder(spark, purpose).location
 
 
 @dataclass(frozen=True)
@@ -46,11 +45,25 @@ class Counted:
         return self.reshaped(self.rows.toDF(*columns))
 
 
+@dataclass(frozen=True)
+class Stored(Counted):
+    """A scratch table, with the `figures` that were aggregated while it was written."""
+
+    figures: Report
+    folder: TemporaryFolder
+
+    def release(self) -> None:
+        """Free the table's disk space. Nothing may read its rows afterwards."""
+        self.folder.remove()
+
+
 def _bytes_in_memory(value: str, kind: DataType) -> str:
     """SQL for the room that a value takes: one word, plus the content of what varies in size."""
     match kind:
         case StructType():
             content = " + ".join(_bytes_in_memory(f"{value}.{f.name}", f.dataType) for f in kind)
+        case ArrayType(elementType=NumericType()):
+            content = f"8L * array_size({value})"
         case ArrayType():
             element = _bytes_in_memory("element", kind.elementType)
             content = f"reduce({value}, 0L, (total, element) -> total + {element})"
@@ -75,15 +88,19 @@ def measure(rows: DataFrame) -> Counted:
     return Counted(rows, **observation.get)
 
 
-def materialize(rows: DataFrame, purpose: str) -> Counted:
+def materialize(
+    rows: DataFrame, purpose: str, figures: Mapping[str, Column] | None = None
+) -> Stored:
     """Compute `rows` once into a scratch table, and measure them on the way.
 
     This cuts their lineage, and later joins are planned from their real size, not an estimate.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    written = write_parquet(rows, path, figures={"bytes": total_bytes(rows)})
-    return Counted(spark.read.schema(rows.schema).parquet(path), written["rows"], written["bytes"])
+    folder = _new_folder(spark, purpose)
+    path = folder.path("rows")
+    written = write_parquet(rows, path, figures={"bytes": total_bytes(rows), **(figures or {})})
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return Stored(stored, written["rows"], written["bytes"], written, folder)
 
 
 @contextmanager
