@@ -42,12 +42,14 @@ _BLOCKS_PER_LESSON = 40
 # A teacher that is always present, for corpora in which no page declares its content.
 _PLAIN_PAGE = """
 <html><body><header><a href=/>Home</a></header><nav><ul><li><a href=/a>News</a>
-<li><a href=/b>About us</a><li><a href=/c>Contact</a></ul></nav><article><h1>The title of it</h1>
+<li><a href=/b>About us</a><li><a href=/c>Contact</a></ul></nav>
+<div class=ad>Order today, and pay nothing until spring.</div><article><h1>The title of it</h1>
 <p>An article is mostly made of paragraphs, which have several sentences and only a few links. They
 follow each other closely, and they share a place in the tree of the page.<h2>A heading</h2>
 <p>Some are short.<p>Others go on for a while, because the writer has more to say about the matter
 than would fit into a menu, a notice or the last line of a page.</article>
-<aside><a href=/d>More stories like this</a></aside><footer>&copy; The site</footer></body></html>
+<aside><a href=/d>More stories like this</a></aside>
+<footer>&copy; The site &middot; Made by a few people in their spare time.</footer></body></html>
 """
 
 
@@ -67,16 +69,7 @@ def fit_block_labeller(
         F.octet_length("html") <= max_page_bytes
     )
     sample = bounded_sample(small, "html", max_pages).toArrow()["html"]
-    random = np.random.default_rng(0)
-    teachers = (leaf_blocks(html) for html in dict.fromkeys([_PLAIN_PAGE, *sample.to_pylist()]))
-    lessons = [
-        _lesson(blocks, random)
-        for blocks in teachers
-        if any(block.element.landmark == Landmark.CONTENT for block in blocks)
-    ]
-    labeller = BiLstm.untrained(_FEATURES, _UNITS, random)
-    labeller.fit(_batches(lessons, random), np.linspace(0.02, 0.002, steps))
-    return labeller
+    return _learn(sample.to_pylist(), steps)
 
 
 def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
@@ -133,6 +126,19 @@ def _features(blocks: list[Block]) -> np.ndarray:
     return features
 
 
+def _learn(htmls: list[str], steps: int) -> BiLstm:
+    random = np.random.default_rng(0)
+    teachers = (leaf_blocks(html) for html in dict.fromkeys([_PLAIN_PAGE, *htmls]))
+    lessons = [
+        _lesson(blocks, random)
+        for blocks in teachers
+        if any(block.element.landmark == Landmark.CONTENT for block in blocks)
+    ]
+    labeller = BiLstm.untrained(_FEATURES, _UNITS, random)
+    labeller.fit(_batches(lessons, random), np.linspace(0.02, 0.002, steps))
+    return labeller
+
+
 def _lesson(blocks: list[Block], random: np.random.Generator) -> _Lesson:
     """Of a long page, a lesson keeps mostly the blocks whose path few others have."""
     paths = [block.element.path for block in blocks]
@@ -169,21 +175,37 @@ def _with_guests(lesson: _Lesson, random: np.random.Generator) -> _Lesson:
     return grown
 
 
+def _rearranged(lesson: _Lesson, random: np.random.Generator, shuffles: bool) -> _Lesson:
+    """Leave some places of the page out and lengthen others; if it `shuffles`, reorder them too."""
+    places = lesson.places.max() + 1
+    copies = random.choice([0, 1, 3], places, p=[0.25, 0.6, 0.15])[lesson.places]
+    rows = np.repeat(np.arange(len(copies)), copies if copies.any() else 1)
+    rows = np.sort(random.permutation(rows)[:_BLOCKS_PER_LESSON])
+    if shuffles:
+        rows = rows[np.argsort(random.permutation(places)[lesson.places[rows]], kind="stable")]
+    return _Lesson(*(values[rows] for values in lesson))
+
+
 def _disguised(lesson: _Lesson, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """The features of a page as another site might have marked it up, and its true labels."""
     hides_content, hides_furniture = random.random(2) < (0.4, 0.5)
-    if not (hides_content and hides_furniture):
-        for _ in range(random.integers(4)):
-            lesson = _with_guests(lesson, random)
+    # Blocks may stand anywhere as long as one kind of landmark tells them apart.
+    is_marked = not (hides_content and hides_furniture)
+    for _ in range(random.integers(4) * is_marked):
+        lesson = _with_guests(lesson, random)
+    if random.random() < 0.5:
+        lesson = _rearranged(lesson, random, shuffles=is_marked)
     labels = lesson.landmarks == Landmark.CONTENT
     hidden = np.where(labels, hides_content, hides_furniture)
 
     features = lesson.features.copy()
-    features[np.ix_(hidden, _LANDMARK)] = 0
+    features[:, _LANDMARK] = _LANDMARKS[np.where(hidden, Landmark.NONE, lesson.landmarks)]
     paths = features[:, _PATH] > 0
     paths[hidden] = _path_vectors([path_bits("html", "body", "div")])
     strange_names = random.random((lesson.places.max() + 1, PATH_BITS)) < random.random() / 16
     features[:, _PATH] = _unit_length(paths | strange_names[lesson.places])
     if random.random() < 0.3:
         features[np.ix_(hidden, _TAG)] = _TAG == _TAG[-1]
+    if random.random() < 0.3:
+        features[:, _WORDS] = features[:, random.permutation(_WORDS)]
     return features, labels
