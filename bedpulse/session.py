@@ -38,9 +38,19 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     for name, value in TUNING.items():
         if not configured.contains(name):
             spark.conf.set(name, value)
+    shuffle_after_unions(spark)
     return spark
 
 
+def shuffle_after_unions(spark: SparkSession) -> None:
+    """Turn off the one optimisation that is known to falsify results here.
+
+    Spark 4.1 plans no shuffle after a union of equally partitioned inputs, but may then run the
+    union without keeping that partitioning. An aggregation above it returns some keys twice.
+    """
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether all tasks see the same local disk."""
     return spark.sparkContext.master.startswith("local")
