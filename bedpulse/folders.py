@@ -10,6 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
+        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.location)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -18,11 +19,21 @@ class Folder:
         return f"{self.location}/{name}"
 
     def glob(self, pattern: str) -> list[str]:
-        """The paths that match `pattern`, relative to this folder and sorted."""
-        depth = pattern.count("/") + 1
-        matches = self._files.globStatus(self._hadoop_path(self.path(pattern))) or []
-        paths = (match.getPath().toString() for match in matches)
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        """The sorted names in this folder that match `pattern`. They leave the JVM in one piece."""
+        matches = self._files.globStatus(self._hadoop_path(self.path(pattern)))
+        if not matches:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        braced = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        separator = f",{paths[0].getParent().toString().rstrip('/')}/"
+        return sorted(f",{braced[1:-1]}".split(separator)[1:])
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self.path(name)))
+
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._files.rename(*(self._hadoop_path(self.path(own)) for own in (name, new_name))):
+            raise OSError(f"Could not rename {self.path(name)} to {new_name}")
 
     def touch(self, name: str) -> None:
         """Create an empty file; it is an error if the file exists."""

@@ -11,10 +11,15 @@ zeros left out, and `...` for the write's label and attempt:
 A rewrite sorts directly behind the last commit that its job saw, so whatever is appended while it
 runs stays current. A location can therefore have one appending and one rewriting job at a time.
 Nothing is overwritten or removed, so running readers are never disturbed.
+
+Spark's file streams know nothing of markers. Where they read a location, commits are *staged*: made
+under a name that Spark's listings skip, and renamed once they are complete.
 """
 
+import math
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
@@ -37,36 +42,60 @@ class Commit:
     rewrite: int = 0
     since: int = 0
     label: str = ""
+    attempt: str = ""
     path: str = ""
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
 
 class CommitFolder:
-    """The commits that a location held when it was opened, plus those made through this object."""
+    """The commits begun at a location before it was opened, plus those made through this object.
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._folder = Folder(spark, location)
-        self.location = self._folder.location
-        markers = self._folder.glob(f"{COMMIT_COLUMN}=*/{_MARKER}")
-        self._commits = [self._parse(marker.split("/")[0]) for marker in markers]
+    Opening lists the location once. Markers are looked up only for the commits that are asked
+    about, from the newest backwards, so a long history costs a writer nothing more.
+    """
 
-    def _parse(self, name: str) -> Commit:
-        *numbers, label, _attempt = name.removeprefix(f"{COMMIT_COLUMN}=").split(".")
-        return Commit(*map(int, numbers), label, self._folder.path(name))
+    def __init__(self, spark: SparkSession, location: str, staged: bool = False):
+        self._folder, self._staged = Folder(spark, location), staged
+        self.location = self._folder.location
+        self._begun: list[Commit] = []
+        self._by_label: dict[str, list[Commit]] = defaultdict(list)
+        self._finished: dict[Commit, bool] = {}
+        for name in self._folder.glob(f"{COMMIT_COLUMN}=*"):
+            self._note(name)
+
+    def _note(self, name: str) -> None:
+        *numbers, label, attempt = name.removeprefix(f"{COMMIT_COLUMN}=").split(".")
+        commit = Commit(*map(int, numbers), label, attempt, self._folder.path(name))
+        self._begun.append(commit)
+        self._by_label[label].append(commit)
+
+    def _is_finished(self, commit: Commit) -> bool:
+        if commit not in self._finished:
+            self._finished[commit] = self._folder.has(f"{commit.name}/{_MARKER}")
+        return self._finished[commit]
 
     def in_use(self) -> bool:
         """Whether a commit was ever begun here, finished or not."""
-        return bool(self._commits or self._folder.glob(f"{COMMIT_COLUMN}=*"))
+        return bool(self._begun or self._folder.glob(f"{COMMIT_COLUMN}=*"))
+
+    def newest_first(self) -> Iterator[Commit]:
+        """The commits that no later rewrite covers."""
+        covered_from = math.inf
+        for commit in reversed(self._begun):
+            if commit.number < covered_from and self._is_finished(commit):
+                yield commit
+                if not (covered_from := commit.since):
+                    return
 
     def last(self) -> Commit:
-        return self._commits[-1] if self._commits else Commit()
+        return next(self.newest_first(), Commit())
 
     def current(self) -> list[Commit]:
         """The commits that no later rewrite covers, oldest first."""
-        uncovered = []
-        for commit in reversed(self._commits):
-            if not uncovered or commit.number < uncovered[-1].since:
-                uncovered.append(commit)
-        return uncovered[::-1]
+        return list(self.newest_first())[::-1]
 
     def appended(self) -> list[Commit]:
         """The appends since the last rewrite, oldest first."""
@@ -75,11 +104,15 @@ class CommitFolder:
     def superseded(self) -> list[Commit]:
         """Commits that no new reader looks at, and that a retention policy may therefore expire."""
         current = set(self.current())
-        return [commit for commit in self._commits if commit not in current]
+        return [own for own in self._begun if own not in current and self._is_finished(own)]
+
+    def labelled(self, label: str) -> Commit | None:
+        """The write that was committed with this label, if any. The empty label never was."""
+        attempts = self._by_label.get(label, []) if label else []
+        return next(filter(self._is_finished, attempts), None)
 
     def holds(self, label: str) -> bool:
-        """Whether a write with this label was already committed. The empty label never was."""
-        return bool(label) and any(commit.label == label for commit in self._commits)
+        return self.labelled(label) is not None
 
     def appending(self, label: str = "") -> AbstractContextManager[str]:
         """Yield a new folder to write to, and commit it if the block ends without an error."""
@@ -97,7 +130,15 @@ class CommitFolder:
         if not self.in_use() and self._folder.glob("[^_.]*"):
             raise FileExistsError(f"A commit would hide the plain files in {self.location}")
         place = ".".join(f"{number:09d}" for number in numbers)
-        name = f"{COMMIT_COLUMN}={place}.{label}.{uuid.uuid4().hex[:8]}"
-        yield self._folder.path(name)
-        self._folder.touch(f"{name}/{_MARKER}")
-        self._commits.append(self._parse(name))
+        attempt = uuid.uuid4().hex[:8]
+        name = f"{COMMIT_COLUMN}={place}.{label}.{attempt}"
+        written_as = f"_staged-{attempt}" if self._staged else name
+        yield self._folder.path(written_as)
+        self.finish(written_as, name)
+        self._note(name)
+
+    def finish(self, written_as: str, name: str) -> None:
+        """The one step at which a written folder becomes the commit `name`."""
+        self._folder.touch(f"{written_as}/{_MARKER}")
+        if written_as != name:
+            self._folder.rename(written_as, name)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bedpulse.operators.latest import latest_rows
+from bedpulse.session import shuffle_after_unions
 from bedpulse.sinks.commits import COMMIT_COLUMN, Commit, CommitFolder
 from bedpulse.sinks.parquet import Report, conform, write_parquet
 
@@ -20,17 +21,29 @@ log = logging.getLogger(__name__)
 
 WITHDRAWN = "withdrawn"
 
+_CLEARS = "clears_slice"
+
 
 class Table:
-    """A table whose content is all rows of its current commits, as of when it was opened."""
+    """A table whose content is all rows of its current commits, as of when it was opened.
+
+    A table that streams read must be `staged`, on a file system that renames folders atomically.
+    """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        staged: bool = False,
     ):
+        # Every job and query opens a table first, so this also covers sessions made elsewhere.
+        shuffle_after_unions(spark)
         self._spark = spark
         self._partition_by = partition_by
         self.schema = StructType.fromDDL(schema)
-        self.commits = CommitFolder(spark, location)
+        self.commits = CommitFolder(spark, location, staged)
 
     def read(self) -> DataFrame:
         return self.read_commits(self.commits.current()).drop(COMMIT_COLUMN)
@@ -66,6 +79,41 @@ class Table:
         return report
 
 
+class SlicedTable(Table):
+    """A table in which a *slice*, all rows with one value of `slice_by`, can be replaced by itself.
+
+    Such a write appends the new rows and a mark that hides the slice's older rows. Once more than
+    `fold_after` appends have piled up, they are folded into one commit.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str, schema: str, slice_by: str, fold_after: int = 200
+    ):
+        super().__init__(spark, location, f"{schema}, {_CLEARS} boolean")
+        self._slice_by, self._fold_after = slice_by, fold_after
+
+    def read(self) -> DataFrame:
+        rows = self._unhidden(self.commits.current())
+        return rows.where(F.isnull(_CLEARS)).drop(_CLEARS, COMMIT_COLUMN)
+
+    def replace_slices(self, slices: DataFrame, rows: DataFrame, label: str = "") -> Report:
+        """Put `rows` in the place of the distinct `slices`, also of those that get no new rows."""
+        marks = slices.select(self._slice_by, F.lit(True).alias(_CLEARS))
+        marked = rows.unionByName(marks, allowMissingColumns=True)
+        report = self.append(marked, label, replaced=F.count(_CLEARS))
+        if len(appends := self.commits.appended()) > self._fold_after:
+            self.replace(self._unhidden(appends), since=appends[0].number)
+        return report and {**report, "rows": report["rows"] - report["replaced"]}
+
+    def _unhidden(self, commits: Sequence[Commit]) -> DataFrame:
+        rows = self.read_commits(commits)
+        if len(commits) < 2:
+            return rows
+        marks = self.read_commits(commits[1:]).where(_CLEARS).select(self._slice_by, COMMIT_COLUMN)
+        hides = F.expr(f"{self._slice_by} = cleared AND {COMMIT_COLUMN} < cleared_by")
+        return rows.join(marks.toDF("cleared", "cleared_by"), hides, "left_anti")
+
+
 class KeyedTable:
     """A table with one row per key, for results that a stream keeps changing.
 
@@ -84,27 +132,42 @@ class KeyedTable:
         self.key = key
         self._versions = Table(spark, location, f"{schema}, {WITHDRAWN} boolean")
         self._fold_after = fold_after
+        self.commits = self._versions.commits
 
-    def read(self) -> DataFrame:
-        rows = self._last_versions(self._versions.commits.current())
-        return rows.where(~F.col(WITHDRAWN)).drop(WITHDRAWN, COMMIT_COLUMN)
+    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows.
+
+        `only` thins out the stored versions before they are merged, which spares the others the
+        shuffle. With any version of a key, it must keep all later ones.
+        """
+        return self._standing(self._last_versions(self.commits.current(), only))
+
+    def upserted(self, label: str) -> DataFrame:
+        """The rows that the committed upsert with this label has added or changed."""
+        return self._standing(self._versions.read_commits([self.commits.labelled(label)]))
 
     def upsert(self, changes: DataFrame, label: str = "") -> Report:
         """Store `changes`, one row per key. A true `withdrawn` column removes the row's key."""
         if WITHDRAWN not in changes.columns:
             changes = changes.withColumn(WITHDRAWN, F.lit(False))
         report = self._versions.append(changes, label)
-        if len(self._versions.commits.current()) > self._fold_after:
+        if len(self.commits.current()) > self._fold_after:
             self._fold()
         return report
 
-    def _last_versions(self, commits: Sequence[Commit]) -> DataFrame:
+    @staticmethod
+    def _standing(versions: DataFrame) -> DataFrame:
+        return versions.where(~F.col(WITHDRAWN)).drop(WITHDRAWN, COMMIT_COLUMN)
+
+    def _last_versions(self, commits: Sequence[Commit], only: Callable | None = None) -> DataFrame:
         rows = self._versions.read_commits(commits)
+        if only:
+            rows = only(rows).select(rows.columns)
         return latest_rows(rows, self.key, [COMMIT_COLUMN]) if len(commits) > 1 else rows
 
     def _fold(self) -> None:
         """Fold the new upserts into one; rewrite it all only when such folds have piled up."""
-        current, new = self._versions.commits.current(), self._versions.commits.appended()
+        current, new = self.commits.current(), self.commits.appended()
         if 2 * len(new) > len(current):
             self._versions.replace(self._last_versions(new), since=new[0].number)
         else:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bedpulse.operators.parsing import spread
-from bedpulse.schemas import TABLES
-from bedpulse.sinks.tables import Table
+from bedpulse.schemas import ER_HOURLY_STATUS, TABLES
+from bedpulse.sinks.tables import SlicedTable, Table
 
 # Back-pressure: a backlog is worked off in batches of about this many bytes of files.
 BYTES_PER_BATCH = 64 * 1024**3
@@ -16,7 +16,10 @@ def table_location(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """Read plain Parquet files, or the table that jobs have committed at `location`."""
-    committed = Table(spark, location, schema)
+    if schema == ER_HOURLY_STATUS:
+        committed = SlicedTable(spark, location, schema, "stat_hour")
+    else:
+        committed = Table(spark, location, schema)
     if committed.commits.in_use():
         return committed.read()
     return spark.read.schema(schema).parquet(location)

@@ -63,15 +63,24 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Records in Parquet files. Published ones keep the `source_id` of the row they came from."""
+    """Records in Parquet files. Published ones keep the `source_id` of the row they came from.
+
+    If that is a poll, they also keep its `collector_id` and `fetched_at`.
+    """
 
     location: str
+    kept_open: Table | None = field(default=None, compare=False, repr=False)
+
+    def table(self, spark: SparkSession) -> Table:
+        schema = f"{BED_TOPIC}, source_id bigint, collector_id bigint, fetched_at timestamp_ntz"
+        return self.kept_open or Table(spark, self.location, schema, staged=True)
 
-    def _table(self, spark: SparkSession) -> Table:
-        return Table(spark, self.location, f"{BED_TOPIC}, source_id bigint")
+    def opened(self, spark: SparkSession) -> "FolderTopic":
+        """The topic for its one publisher, which need not list it again for every publication."""
+        return FolderTopic(self.location, self.table(spark))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The records of every file that lands. As on a broker, a failed publisher may resend."""
+        """The records of every file that lands; those of a publication land when it commits."""
         return stream_table(spark, self.location, BED_TOPIC)
 
     def publish(self, records: DataFrame, label: str = "") -> Report:
@@ -79,7 +88,7 @@ class FolderTopic:
 
         Every task of every publication fills a topic partition of its own, from offset 0.
         """
-        table = self._table(records.sparkSession)
+        table = self.table(records.sparkSession)
         logged = {
             "topic_partition": F.spark_partition_id() + (table.commits.last().number << 32),
             "topic_offset": position_in_task(),
@@ -89,7 +98,7 @@ class FolderTopic:
 
     def published(self, spark: SparkSession) -> DataFrame:
         """The records of the finished publications."""
-        return self._table(spark).read()
+        return self.table(spark).read()
 
 
 Topic = KafkaTopic | FolderTopic

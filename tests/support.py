@@ -14,8 +14,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from bedpulse.folders import Folder
 from bedpulse.schemas import TABLES
+from bedpulse.sinks.commits import CommitFolder
 from bedpulse.statements import statement
 
 _ARROW_TYPES = {
@@ -88,15 +88,15 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: Iterable[dict
 @contextmanager
 def crash_after_commits(allowed: int) -> Iterator[None]:
     """Make the job in the block crash after this many commits; with 0, just before its first."""
-    touch, made = Folder.touch, count(1)
+    finish, made = CommitFolder.finish, count(1)
 
-    def touch_then_crash(folder: Folder, name: str) -> None:
+    def finish_then_crash(commits: CommitFolder, *names: str) -> None:
         if allowed:
-            touch(folder, name)
+            finish(commits, *names)
         if next(made) >= allowed:
             raise OSError("crashed")
 
     crash = pytest.raises((OSError, StreamingQueryException), match="crashed")
     with pytest.MonkeyPatch.context() as patch, crash:
-        patch.setattr(Folder, "touch", touch_then_crash)
+        patch.setattr(CommitFolder, "finish", finish_then_crash)
         yield

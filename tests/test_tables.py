@@ -4,10 +4,11 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from bedpulse.folders import Folder
 from bedpulse.operators.numbering import with_ids_above
 from bedpulse.sinks.commits import CommitFolder
 from bedpulse.sinks.releases import current_release, publish_release
-from bedpulse.sinks.tables import KeyedTable, Table
+from bedpulse.sinks.tables import KeyedTable, SlicedTable, Table
 from bedpulse.sources.tables import read_table
 
 
@@ -117,6 +118,31 @@ def test_upserts_give_the_same_table_whenever_they_are_folded(spark, tmp_path, f
         assert dict(rows) == expected and len(rows) == len(expected)
 
 
+@pytest.mark.parametrize("fold_after", [1, 200])
+def test_a_slice_is_replaced_or_emptied_by_itself(spark, tmp_path, fold_after):
+    table = SlicedTable(spark, str(tmp_path), "id int, hour int", "hour", fold_after)
+    table.replace(spark.sql("VALUES (1, 1), (2, 1), (3, 2), (4, 3) AS t(id, hour)"))
+    steps = [("(1), (2)", "(5, 1)", [4, 5]), ("(2)", "(6, 2)", [4, 5, 6]), ("(1), (3)", "(7, 3)", [6, 7])]
+    for hours, row, expected in steps:
+        changes = (spark.sql(f"VALUES {hours} AS t(hour)"), spark.sql(f"VALUES {row} AS t(id, hour)"))
+        assert table.replace_slices(*changes) == {"rows": 1, "replaced": hours.count("(")}
+        assert ids(table.read()) == expected
+
+
+def test_a_writer_looks_at_no_old_commit(spark, tmp_path, monkeypatch):
+    for number in range(1, 20_001):
+        folder = tmp_path / f"commit={number:09d}.{0:09d}.{number:09d}.batch-{number}.a"
+        folder.mkdir()
+        (folder / "_COMMITTED").touch()
+    has, looked_up = Folder.has, []
+    monkeypatch.setattr(Folder, "has", lambda folder, name: looked_up.append(name) or has(folder, name))
+
+    table = Table(spark, str(tmp_path), "id bigint")
+    assert table.append(spark.range(1), "batch-7") == {}
+    assert table.append(spark.range(1), "batch-20001") == {"rows": 1}
+    assert table.commits.last().number == 20_001 and len(looked_up) == 3
+
+
 def test_a_release_appears_as_a_whole_or_not_at_all(spark, tmp_path):
     location = str(tmp_path)
     with pytest.raises(FileNotFoundError):
