@@ -11,7 +11,7 @@ from bedpulse.operators.joins import fits_broadcast
 from bedpulse.schemas import ER_HOURLY_STATUS, HOURLY_FIGURES
 from bedpulse.scratch import measure, scratch_folder
 from bedpulse.sinks.parquet import Report
-from bedpulse.sinks.tables import Table
+from bedpulse.sinks.tables import SlicedTable, Table
 from bedpulse.sources.tables import load, load_all
 
 MART_KEY = ("stat_hour", "region")
@@ -20,9 +20,9 @@ FIGURES = ("avg_beds", "zero_count", "total_hospitals", "saturation_pct")
 NATIONWIDE_MART = f"{HOURLY_FIGURES}, distinct_hospitals bigint, saturated_hospitals bigint"
 
 
-def mart_table(spark: SparkSession, location: str) -> Table:
+def mart_table(spark: SparkSession, location: str) -> SlicedTable:
     """The mart. Only rows taken over from a database have an `id`; `run_id` names their run."""
-    return Table(spark, location, f"{ER_HOURLY_STATUS}, run_id bigint")
+    return SlicedTable(spark, location, f"{ER_HOURLY_STATUS}, run_id bigint", "stat_hour")
 
 
 def mart_figures() -> list[Column]:

@@ -7,7 +7,7 @@ its rows or none.
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedpulse.functions.clock import (
@@ -24,11 +24,13 @@ from bedpulse.plans.mart.rollup import FIGURES, MART_KEY, hourly_status, mart_ta
 from bedpulse.plans.observations.table import loaded_between
 from bedpulse.scratch import cached, scratch_folder
 from bedpulse.sinks.parquet import Report
-from bedpulse.sinks.tables import Table
+from bedpulse.sinks.tables import SlicedTable, Table
 from bedpulse.sources.tables import load, load_all
 
 log = logging.getLogger(__name__)
 
+_HOURS_PER_STRETCH = 24 * 366
+
 
 def single_run(spark: SparkSession, start: datetime, end: datetime, run_id: int) -> DataFrame:
     """A table of runs with just one: for the interval from `start` to `end` in UTC, begun now."""
@@ -54,50 +56,71 @@ def aligned_ranges(runs: DataFrame) -> DataFrame:
     )
 
 
-def covered_hours(runs: DataFrame) -> DataFrame:
-    """One row per run and `stat_hour` in its range, which turns range joins into equality joins."""
-    hours = F.sequence(hour_number(F.col("range_start")), hour_number(F.col("range_end")) - 1)
+def run_log(spark: SparkSession, mart_location: str) -> Table:
+    """The `aligned_ranges` of all runs that were begun on the mart at that location."""
+    schema = """
+        run_id bigint, range_start timestamp_ntz, range_end timestamp_ntz, created_at timestamp_ntz
+    """
+    return Table(spark, f"{mart_location}/_runs", schema)
+
+
+def _every_hour(spans: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Each row once per `stat_hour` from hour number `first` to `last`.
+
+    Spans are dealt out in stretches of a year, so that a stray date makes no task a huge array.
+    """
+    starts = F.sequence(first, last, F.lit(_HOURS_PER_STRETCH))
+    hours = F.sequence("stretch", F.least(F.col("stretch") + _HOURS_PER_STRETCH - 1, last))
     return (
-        aligned_ranges(runs)
-        .where("range_start < range_end")
-        .select("run_id", "created_at", F.explode(hours).alias("hour"))
-        .select("run_id", "created_at", numbered_hour(F.col("hour")).alias("stat_hour"))
+        spans.withColumn("stretch", F.explode(starts))
+        .repartition("stretch")
+        .withColumn("hour", F.explode(hours))
+        .select(*spans.columns, numbered_hour(F.col("hour")).alias("stat_hour"))
     )
 
 
-def _status_in_reach(runs: DataFrame, observations: DataFrame, directory: DataFrame) -> DataFrame:
-    """Log each run's range, and aggregate only the observations between their outermost bounds.
+def covered_hours(runs: DataFrame) -> DataFrame:
+    """One row per run and `stat_hour` in its range, which turns range joins into equality joins."""
+    start, end = (hour_number(F.col(name)) for name in ("range_start", "range_end"))
+    ranges = aligned_ranges(runs).where("range_start < range_end")
+    return _every_hour(ranges, start, end - 1).select("run_id", "created_at", "stat_hour")
 
-    There are about 24 runs a day, whatever the amount of data.
-    """
-    start, end = datetime.max, datetime.min
-    for run in aligned_ranges(runs).toLocalIterator():
-        log.info("Run %d covers %s to %s", run.run_id, run.range_start, run.range_end)
-        if run.range_start < run.range_end:
-            start, end = min(start, run.range_start), max(end, run.range_end)
-    return hourly_status(loaded_between(observations, start, end), directory)
+
+def _status_in_reach(
+    runs: DataFrame, observations: DataFrame, directory: DataFrame, mart: Table, label: str
+) -> DataFrame:
+    """Record each run's range, and aggregate the observations between their outermost bounds."""
+    ranges = aligned_ranges(runs)
+    run_log(runs.sparkSession, mart.commits.location).append(ranges, label)
+    bounds = ranges.where("range_start < range_end").agg(F.min("range_start"), F.max("range_end"))
+    start, end = bounds.first()
+    log.info("The load covers %s to %s", start, end)
+    in_reach = loaded_between(observations, start or datetime.max, end or datetime.min)
+    return hourly_status(in_reach, directory)
 
 
 def append_runs(
     runs: DataFrame, observations: DataFrame, directory: DataFrame, mart: Table, label: str = ""
 ) -> Report:
     """Append every run's rows. Runs that cover the same hour each append their own."""
-    rows = _status_in_reach(runs, observations, directory).join(covered_hours(runs), "stat_hour")
-    return mart.append(rows, label)
+    status = _status_in_reach(runs, observations, directory, mart, label)
+    return mart.append(status.join(covered_hours(runs), "stat_hour"), label)
 
 
 def replace_runs(
-    runs: DataFrame, observations: DataFrame, directory: DataFrame, mart: Table, label: str = ""
+    runs: DataFrame,
+    observations: DataFrame,
+    directory: DataFrame,
+    mart: SlicedTable,
+    label: str = "",
 ) -> Report:
     """Replace the hours that the runs cover, even where nothing takes their place.
 
-    The mart has one row per hour and region however many observations there are, so it is cheap
-    to commit as a whole.
+    Only the rows of those hours are written, and the rest of the mart is not even read.
     """
     hours = latest_rows(covered_hours(runs), ["stat_hour"], ["created_at", "run_id"])
-    fresh = _status_in_reach(runs, observations, directory).join(hours, "stat_hour")
-    kept = mart.read().join(hours.select("stat_hour"), "stat_hour", "left_anti")
-    return mart.replace(kept.unionByName(fresh, allowMissingColumns=True), label)
+    status = _status_in_reach(runs, observations, directory, mart, label)
+    return mart.replace_slices(hours, status.join(hours, "stat_hour"), label)
 
 
 def insert_missing(
@@ -112,8 +135,8 @@ def insert_missing(
     )
     stored = mart.read().selectExpr("stat_hour AS stored_hour", "region AS stored_region")
     already_stored = F.expr("stat_hour = stored_hour AND region <=> stored_region")
-    fresh = _status_in_reach(runs, observations, directory).join(first_runs, "stat_hour")
-    with cached(fresh):
+    status = _status_in_reach(runs, observations, directory, mart, label)
+    with cached(status.join(first_runs, "stat_hour")) as fresh:
         missing = fresh.join(stored, already_stored, "left_anti")
         inserted = mart.append(missing, label).get("rows", 0)
         report = {"inserted": inserted, "skipped": fresh.count() - inserted}
@@ -124,12 +147,8 @@ def insert_missing(
 def audit_run_coverage(runs: DataFrame, observations: DataFrame) -> DataFrame:
     """For every hour from the first observation to the last, the runs that cover it."""
     observed = observations.groupBy(hour_start("created_at").alias("stat_hour")).count()
-    span = F.sequence(hour_number(F.min("stat_hour")), hour_number(F.max("stat_hour")))
-    calendar = (
-        observed.agg(span.alias("hours"))
-        .select(F.explode("hours").alias("hour"))
-        .select(numbered_hour(F.col("hour")).alias("stat_hour"))
-    )
+    span = observed.agg(F.min("stat_hour").alias("first"), F.max("stat_hour").alias("last"))
+    calendar = _every_hour(span, hour_number(F.col("first")), hour_number(F.col("last")))
     covered = (
         covered_hours(runs)
         .groupBy("stat_hour")
