@@ -1,7 +1,8 @@
 """What it takes to read XML strictly with Spark's `from_xml`.
 
-That parser ignores the case of tags, whatever follows the root element, and every tag that its
-schema doesn't name. Each function here makes up for one of these, and only the last needs Python.
+That parser ignores a damaged declaration, whatever follows the root element, the case of tags, and
+every tag that its schema doesn't name. Each function here makes up for one of these, and only the
+last needs Python.
 """
 
 from collections import Counter
@@ -34,6 +35,25 @@ _ROOT = rf"{_ROOT_START}(?:/>|>{_UNTIL_ROOT_NAME}(?:<\1.*)?</\1\s*>)"
 
 _NAME_ENDS = r"(?=[\s/>])"
 
+# A section that never closes takes the rest, or the search would start anew at every later one.
+_CDATA_OR_REST = r"<!\[CDATA\[.*?(?:\]\]>|\z)"
+
+
+def _setting(name: str, value: str) -> str:
+    return rf"""(?:\s+{name}\s*=\s*(?:"(?:{value})"|'(?:{value})'))"""
+
+
+_DECLARATION = r"<\?xml{}{}?{}?\s*\?>".format(
+    _setting("version", r"1\.[0-9]+"),
+    _setting("encoding", r"[A-Za-z][A-Za-z0-9._-]*"),
+    _setting("standalone", "yes|no"),
+)
+
+
+def has_broken_declaration(document: Column) -> Column:
+    """Whether a document begins with an XML declaration that is not well-formed."""
+    return document.rlike(rf"\A\uFEFF?(?!{_DECLARATION})<\?xml[\s?]")
+
 
 def ends_with_root(document: Column, usual_root: str) -> Column:
     """Whether a document that the parser accepts has nothing but filler behind its root element.
@@ -50,37 +70,38 @@ def hide_miscased_tags(document: Column, tags: Sequence[str]) -> Column:
     """Double the names that match one of `tags` in all but case, which makes them unknown tags."""
     names = "|".join(tags)
     miscased = f"(?!(?:{names}){_NAME_ENDS})((?i:{names})){_NAME_ENDS}"
-    renamed = F.regexp_replace(document, f"(?s)({_CDATA})|(</?+){miscased}", "$1$2$3$3")
+    renamed = F.regexp_replace(document, f"(?s)({_CDATA_OR_REST})|(</?+){miscased}", "$1$2$3$3")
     return F.when(document.rlike(f"<(?!/){miscased}"), renamed).otherwise(document)
 
 
-def count_child_tags(document: Column, path: str) -> Column:
+def count_child_tags(document: Column, path: str, text_path: str) -> Column:
     """Take stock of the elements at `path`, whatever children they have; null if it isn't XML.
 
     The struct holds the number of `elements` and, in `tags`, for each `tag` of a child how many of
-    them have it (`present`) and in how many the first such child is `blank`.
+    them have it (`present`) and in how many the first such child is `blank`. It also holds the
+    first `text` at `text_path`, so that no second parser has to read the document.
     """
     stock = StructType.fromDDL(
-        "elements int, tags array<struct<tag: string, present: int, blank: int>>"
+        "text string, elements int, tags array<struct<tag: string, present: int, blank: int>>"
     )
     arrow_type = to_arrow_type(stock)
 
     # Defined in here, the functions are sent whole, and executors need not have this package.
     def take_stock(text: str) -> dict | None:
         try:
-            elements = ElementTree.fromstring(text).findall(path)
+            root = ElementTree.fromstring(text)
         except ElementTree.ParseError:
             return None
-        present, blank = Counter(), Counter()
+        elements, present, blank = root.findall(path), Counter(), Counter()
         for element in elements:
             first_texts = {child.tag: child.text or "" for child in reversed(element)}
             present.update(first_texts.keys())
             blank.update([tag for tag, first in first_texts.items() if not first.strip()])
         tags = [{"tag": tag, "present": n, "blank": blank[tag]} for tag, n in present.items()]
-        return {"elements": len(elements), "tags": tags}
+        return {"text": root.findtext(text_path), "elements": len(elements), "tags": tags}
 
     @F.arrow_udf(stock)
     def take_stock_of_batch(texts: pa.Array) -> pa.Array:
         return pa.array([take_stock(text.as_py() or "") for text in texts], arrow_type)
 
-    return take_stock_of_batch(document)
+    return take_stock_of_batch(F.make_valid_utf8(document))

@@ -49,7 +49,8 @@ def parse_directory_responses(responses: DataFrame, strict: bool = False) -> Dat
     parsed = parse_responses(responses, list(DIRECTORY_TAGS.values()))
     if not strict:
         return parsed
-    complaint = F.format_string("Directory response %d failed: %s", "response_id", "outcome")
+    why = F.concat_ws(" ", "outcome", "result_code", "result_msg")
+    complaint = F.format_string("Directory response %d failed: %s", "response_id", why)
     good_or_fail = F.when(is_good(), F.col("outcome")).otherwise(F.raise_error(complaint))
     return parsed.withColumn("outcome", good_or_fail)
 

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bedpulse.functions.limits import fits_limits, overlong_columns
@@ -56,24 +56,27 @@ def upsert_directory(
     """Commit `stored` with the fetched institutions applied to it as the directory at `target`.
 
     `stored` may be read from `target` itself. Answers that aren't good and items with overlong
-    texts change nothing; they are published at `set_aside` as `failed_fetches` and
-    `rejected_items`. If `strict`, a failed fetch stops the job before anything is committed.
+    texts change nothing; they are published at `set_aside` as `failed_fetches`, with their
+    message and body, and as `rejected_items`. If `strict`, a failed fetch stops the job before
+    anything is committed.
     """
     spark = stored.sparkSession
     table = directory_table(spark, target)
     if table.commits.holds(label):
         return {}
 
-    with cached(landed_once(parse_directory_responses(responses, strict).drop("body"))) as answers:
-        (fetched,) = answers.agg(F.zeroifnull(F.sum(F.size("items")))).first()
+    parsed = parse_directory_responses(responses, strict)
+    fetched = Observation()
+    with cached(landed_once(parsed.withColumn("body", F.when(~is_good(), parsed.body)))) as answers:
         items = stage_directory_items(answers)
         left = publish_release(spark, set_aside, _leftovers(answers, items), label)
-        merged = merge_directory(stored, items.where(fits_limits(DIRECTORY_LIMITS)))
+        counted = items.observe(fetched, F.count("*").alias("fetched"))
+        merged = merge_directory(stored, counted.where(fits_limits(DIRECTORY_LIMITS)))
         written = table.replace(merged, label, loaded=F.count("response_id"))
 
     if left.get("failed_fetches"):
         log.warning("%d directory fetches failed; see %s", left["failed_fetches"], set_aside)
-    return {"fetched": fetched, "loaded": written["loaded"], "entries": written["rows"], **left}
+    return {**fetched.get, "loaded": written["loaded"], "entries": written["rows"], **left}
 
 
 def directory_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,26 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bedpulse.functions.clock import utc_to_korea
 from bedpulse.functions.numbers import percentage
+from bedpulse.functions.text import or_empty
 from bedpulse.functions.xml import count_child_tags
+from bedpulse.operators.parsing import evaluated_once, spread
 from bedpulse.plans.directory.items import DIRECTORY_TAGS
 from bedpulse.plans.feeds.beds import BED_TAGS
 from bedpulse.plans.feeds.notices import MESSAGE_TAGS
 from bedpulse.scratch import scratch_folder
 from bedpulse.sinks.parquet import Report
 from bedpulse.sinks.tables import Table
-from bedpulse.sources.responses import ITEM_PATH, is_good, judge_responses, parse_responses
+from bedpulse.sources.responses import (
+    CODE_PATH,
+    ITEM_PATH,
+    SUCCESS_CODES,
+    is_good,
+    is_refusal,
+    judge_responses,
+    parse_responses,
+)
 from bedpulse.sources.tables import load
 
 EXPECTED_TAGS = {
@@ -24,8 +35,8 @@ EXPECTED_TAGS = {
 }
 
 VERDICTS = """
-    feed string, response_id bigint, collector_id bigint, fetched_at timestamp_ntz,
-    outcome string, result_code string, http_status int, body string, quarantined boolean
+    feed string, response_id bigint, collector_id bigint, fetched_at timestamp_ntz, outcome string,
+    result_code string, result_msg string, http_status int, body string, quarantined boolean
 """
 
 _ANSWER = ["feed", "response_id"]
@@ -54,6 +65,21 @@ def gate_responses(answers: DataFrame, target: str, label: str = "") -> Report:
     return table.append(verdicts, label, quarantined=F.count_if("quarantined"))
 
 
+def count_refusals(verdicts: DataFrame) -> DataFrame:
+    """Per feed and Korean date, how often the API refused a call with each code and message."""
+    call_date = F.to_date(utc_to_korea(F.col("fetched_at"))).alias("call_date")
+    return (
+        verdicts.where(F.col("quarantined") & is_refusal())
+        .groupBy("feed", call_date, or_empty("result_code").alias("result_code"), "result_msg")
+        .agg(
+            F.count("*").alias("refusals"),
+            F.count_distinct("collector_id").alias("collectors"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+        )
+    )
+
+
 def audit_completeness(answers: DataFrame) -> DataFrame:
     """Compare each good answer's number of items with the total that it claims."""
     counts = parse_responses(answers).where(is_good())
@@ -65,9 +91,12 @@ def audit_completeness(answers: DataFrame) -> DataFrame:
 
 def profile_tags(answers: DataFrame) -> DataFrame:
     """Per feed and item tag, how often it occurs, how often it is blank, and when it was seen."""
-    good = judge_responses(answers).where(is_good())
+    stock = evaluated_once(count_child_tags(F.col("body"), ITEM_PATH, CODE_PATH))
     tags = (
-        good.select(*_ANSWER, "fetched_at", count_child_tags(good.body, ITEM_PATH).alias("stock"))
+        spread(answers)
+        .where("http_status < 400")
+        .select(*_ANSWER, "fetched_at", stock.alias("stock"))
+        .where(F.col("stock.text").isin(*SUCCESS_CODES))
         .dropDuplicates(_ANSWER)
         # An answer whose items have no children stays, with a null tag, so that its items count.
         .selectExpr("*", "posexplode_outer(stock.tags) AS (tag_no, counts)")
@@ -98,11 +127,20 @@ def _load_answers(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
     return all_answers({feed: load(spark, data_dir, f"{feed}_responses") for feed in feeds})
 
 
-def response_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the envelope of every landed answer and name why it failed."""
+def _gated(spark: SparkSession, data_dir: str) -> DataFrame:
     target = scratch_folder(spark, "gate")
     gate_responses(_load_answers(spark, data_dir, *EXPECTED_TAGS), target)
-    return verdict_table(spark, target).read().drop("http_status", "body", "quarantined")
+    return verdict_table(spark, target).read()
+
+
+def response_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the envelope of every landed answer and name why it failed."""
+    return _gated(spark, data_dir).drop("result_msg", "http_status", "body", "quarantined")
+
+
+def api_error_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine every refused call with the API's own message, and count why calls failed."""
+    return count_refusals(_gated(spark, data_dir))
 
 
 def feed_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:

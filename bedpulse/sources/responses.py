@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bedpulse.functions.clock import instant_to_utc
 from bedpulse.functions.numbers import lenient_int
 from bedpulse.functions.text import or_empty
-from bedpulse.functions.xml import ends_with_root, hide_miscased_tags
+from bedpulse.functions.xml import ends_with_root, has_broken_declaration, hide_miscased_tags
 from bedpulse.operators.parsing import evaluated_once, spread
 
 GOOD = "good"
@@ -16,16 +16,20 @@ GOOD = "good"
 # The result codes with which the API reports success.
 SUCCESS_CODES = ("00", "0000")
 
+# Stands for the message of a refusal that has none; it means "unknown".
+NO_MESSAGE = "알 수 없음"
+
 ROOT_TAG = "response"
+CODE_PATH = "header/resultCode"
 ITEM_PATH = "body/items/item"
 
 # Everything is declared as an array, or Spark would keep only the last of a repeated tag.
-_HEADER = "header array<struct<resultCode: array<string>>>"
+_HEADER = "header array<struct<resultCode: array<string>, resultMsg: array<string>>>"
 _BODY = """
     body array<struct<items: array<struct<item: array<struct<{item}>>>>, totalCount: array<string>>>
 """
 
-_HEADER_TAGS = ("header", "resultCode")
+_HEADER_TAGS = ("header", "resultCode", "resultMsg")
 _BODY_TAGS = ("body", "items", "item", "totalCount")
 
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "broken"}
@@ -47,7 +51,10 @@ def read_answer_files(spark: SparkSession, location: str, collector_id: int) ->
 
 
 def judge_responses(responses: DataFrame) -> DataFrame:
-    """Add the `outcome` and `result_code` to landed answers. No body makes this fail."""
+    """Add the `outcome` and `result_code` to landed answers. No body makes this fail.
+
+    A *refusal*, a well-formed answer without a code of success, also gets the API's `result_msg`.
+    """
     return _with_documents(responses, _HEADER, _HEADER_TAGS).drop("document")
 
 
@@ -70,12 +77,13 @@ def _with_documents(responses: DataFrame, schema: str, tags: Sequence[str]) -> D
     """Read each body as a `document` of the schema, which names exactly `tags`, and judge it."""
     body = F.col("body")
     document = F.from_xml(hide_miscased_tags(body, tags), f"{schema}, broken string", _XML_OPTIONS)
-    code = F.get(_elements("header/resultCode"), 0)
+    code, messages = F.get(_elements(CODE_PATH), 0), _elements("header/resultMsg")
+    message = F.when(F.array_size(messages) > 0, or_empty(messages[0])).otherwise(NO_MESSAGE)
     outcome = (
         F.when(F.isnull("http_status"), "no_response")
         .when(F.col("http_status") >= 400, "http_error")
         .when(body.isNull() | F.isnotnull("document.broken"), "malformed")
-        .when(~ends_with_root(body, ROOT_TAG), "malformed")
+        .when(has_broken_declaration(body) | ~ends_with_root(body, ROOT_TAG), "malformed")
         .when(code.isNull() | (code == ""), "no_code")
         .when(code.isin(*SUCCESS_CODES), GOOD)
         .otherwise("api_error")
@@ -85,6 +93,7 @@ def _with_documents(responses: DataFrame, schema: str, tags: Sequence[str]) -> D
         .withColumn("document", evaluated_once(document))
         .withColumn("outcome", evaluated_once(outcome))
         .withColumn("result_code", F.when(F.col("outcome").isin(GOOD, "api_error"), code))
+        .withColumn("result_msg", F.when(is_refusal(), message))
     )
 
 
@@ -102,6 +111,10 @@ def is_good() -> Column:
     return F.col("outcome") == GOOD
 
 
+def is_refusal() -> Column:
+    return F.col("outcome").isin("no_code", "api_error")
+
+
 def landed_once(responses: DataFrame) -> DataFrame:
     """Drop the copies of answers that landed twice. Cheapest after narrowing the columns."""
     return responses.dropDuplicates(["response_id"])

@@ -1,6 +1,8 @@
 """Reading events, answers and topics. The damaged JSON and XML is made up for the tests."""
 
 import json
+import re
+import time
 from datetime import datetime
 from unittest.mock import patch
 
@@ -69,16 +71,40 @@ def test_damaged_json_is_judged_as_python_judges_it(spark):
 
 
 def test_damaged_xml_is_judged_as_python_judges_it(spark):
-    _, _, document = xml_answer(xml_item(hpid="A", x=1), xml_item(hpid="Z")).partition("?>")
+    document = xml_answer(xml_item(hpid="A", x=1), xml_item(hpid="Z"))
     bodies = [(200, body) for body in damaged(document, "<& x")]
     bodies.append((200, document.replace("</item>", "</item></items><items/><items>")))
     answers = parse_responses(spark.createDataFrame(bodies, "http_status int, body string"))
     for answer in answers.collect():
         expected = judged(answer.asDict())
+        # Python takes any word for a version, which XML does not.
+        if re.match(r'<\?xml version="(?!1\.0")', answer.body):
+            expected = {"outcome": "malformed", "items": []}
         assert answer.outcome == expected["outcome"]
         assert [i.hpid[0] for i in answer.items] == [item["hpid"] for item in expected["items"]]
 
 
+def test_sections_that_never_close_do_not_stall_the_gate(spark):
+    body = "<response>" + "<![CDATA[ x" * 100_000 + "<HPID>"
+    answers = spark.createDataFrame([(200, body)], "http_status int, body string")
+    started = time.monotonic()
+    assert parse_responses(answers).first().outcome == "malformed"
+    assert time.monotonic() - started < 30
+
+
+def test_a_refusal_keeps_the_message_of_the_api(spark):
+    expected = {
+        "<resultMsg> LIMITED &amp; <![CDATA[<more>]]> </resultMsg>": " LIMITED & <more> ",
+        "<resultMsg/><resultMsg>second</resultMsg>": "",
+        "<resultMsg> </resultMsg>": " ",
+        "<RESULTMSG>miscased</RESULTMSG>": "알 수 없음",
+        "<resultCode>00</resultCode><resultMsg>OK</resultMsg>": None,
+    }
+    rows = [(own, 200, f"<response><header>{own}</header></response>") for own in expected]
+    answers = judge_responses(spark.createDataFrame(rows, "sent string, http_status int, body string"))
+    assert {answer.sent: answer.result_msg for answer in answers.collect()} == expected
+
+
 def test_topic_locations():
     expected = KafkaTopic("a:9092,b:9092", "beds", {"startingOffsets": "earliest"})
     assert topic_at("kafka://a:9092,b:9092/beds?startingOffsets=earliest") == expected
