@@ -1,16 +1,25 @@
 """The collection job: landed bed polls become typed events that carry each hospital's notice."""
 
+from datetime import datetime
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bedpulse.functions.clock import clock_literal, format_iso_time
 from bedpulse.functions.numbers import lenient_int
 from bedpulse.functions.text import or_empty, yes_no_flag
-from bedpulse.plans.feeds.notices import distinct_polls, notice_snapshots, snapshots_in_force
+from bedpulse.plans.feeds.notices import (
+    NOTICE_KEY,
+    notice_snapshots,
+    poll_timeline,
+    snapshots_in_force,
+)
 from bedpulse.schemas import BED_COUNTS, EQUIPMENT_FLAGS
 from bedpulse.scratch import cached, materialize, scratch_folder
+from bedpulse.sinks.commits import Commit
 from bedpulse.sinks.parquet import Report
-from bedpulse.sinks.tables import Table
+from bedpulse.sinks.tables import KeyedTable
 from bedpulse.sources.events import EVENT_FIELDS, encode_event, parse_events
 from bedpulse.sources.responses import item_text, numbered_items, parse_responses
 from bedpulse.sources.tables import load, load_all
@@ -24,6 +33,9 @@ EVENT_TYPE = "er_realtime"
 
 POLL_LOG = "response_id bigint, collector_id bigint, fetched_at timestamp_ntz, events bigint"
 
+# How a record names the poll that it comes from.
+_POLL = ("source_id", "collector_id", "fetched_at")
+
 
 def stage_bed_items(responses: DataFrame) -> DataFrame:
     """Every item of the good polls as a typed row, with a `disposition` that tells its fate.
@@ -51,52 +63,91 @@ def stage_bed_items(responses: DataFrame) -> DataFrame:
     return items.withColumn("disposition", disposition)
 
 
-def bed_events(items: DataFrame, polls: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The event of each staged item, given the `distinct_polls` and the stored notice snapshots.
+def bed_events(items: DataFrame, timeline: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The event of each staged item, given the `poll_timeline` and the stored notice snapshots.
 
     Its notice comes from the snapshot that the collector held at the time of the poll. A hospital
     that this snapshot lacks gets '', never an older notice.
     """
-    in_force = snapshots_in_force(polls, snapshots).select("response_id", "refreshed_at")
+    in_force = snapshots_in_force(timeline).select("response_id", "refreshed_at")
+    notices = snapshots.where("notice_msg != ''").select(*NOTICE_KEY, "notice_msg")
     added = {
+        "source_id": F.col("response_id"),
         "notice_msg": or_empty("notice_msg"),
         "data_type": F.lit(EVENT_TYPE),
         "created_at": format_iso_time(F.col("fetched_at")),
     }
     return (
         items.join(in_force, "response_id")
-        .join(snapshots.where("notice_msg != ''"), ["collector_id", "refreshed_at", "hpid"], "left")
+        .join(notices, list(NOTICE_KEY), "left")
         .withColumns(added)
-        .select("response_id", *EVENT_FIELDS)
+        .select(*_POLL, *EVENT_FIELDS)
     )
 
 
-def _unpublished(items: DataFrame, polls: DataFrame, poll_log: Table) -> DataFrame:
-    """The items whose poll the log doesn't hold. It is read back only to the oldest of `polls`."""
-    oldest = polls.agg(F.min("fetched_at")).first()[0] if poll_log.commits.current() else None
-    if oldest is None:
-        return items
-    published = poll_log.read().where(F.col("fetched_at") >= clock_literal(oldest))
-    return items.join(published, "response_id", "left_anti")
+class BedPublisher:
+    """Publishes polls as JSON events, and notes each poll's number of events in a poll log.
+
+    Polls that the log holds are passed over, so an answer that lands again, or a second run over
+    the same folder, publishes nothing twice. The log of a folder topic is derived from the topic
+    itself, which makes this hold after any crash. A broker cannot be asked what it has received:
+    after a crash between sending and logging, it gets those events again.
+    """
+
+    def __init__(self, spark: SparkSession, topic: Topic, poll_log: str):
+        self._spark = spark
+        self._topic = topic.opened(spark) if isinstance(topic, FolderTopic) else topic
+        self._log = KeyedTable(spark, poll_log, POLL_LOG, ["fetched_at", "response_id"])
+
+    def publish(self, responses: DataFrame, snapshots: DataFrame, label: str = "") -> Report:
+        in_folder = isinstance(self._topic, FolderTopic)
+        if in_folder:
+            self._complete_log()
+        items = stage_bed_items(responses).where("disposition = 'kept'")
+        with cached(poll_timeline(responses, snapshots)) as timeline:
+            events = bed_events(self._unpublished(items, responses), timeline, snapshots)
+            records = events.select(*_POLL, encode_event().alias("payload"))
+            if in_folder:
+                published, logged = self._topic.publish(records, label), self._complete_log()
+            else:
+                with cached(records):
+                    published = self._topic.publish(records, label)
+                    logged = self._log.upsert(_events_per_poll(records), label)
+        return {"polls": logged.get("rows", 0), "events": published.get("rows", 0)}
+
+    def _unpublished(self, items: DataFrame, responses: DataFrame) -> DataFrame:
+        """The items whose poll the log doesn't hold. It is read back only to the oldest poll."""
+        if not self._log.commits.in_use():
+            return items
+        oldest = clock_literal(responses.agg(F.min("fetched_at")).first()[0] or datetime.max)
+        published = self._log.read(lambda polls: polls.where(polls.fetched_at >= oldest))
+        return items.join(published, "response_id", "left_anti")
+
+    def _complete_log(self) -> Report:
+        """Log the polls of the folder topic's publications since the last one that was logged."""
+
+        def label(publication: Commit) -> str:
+            return f"publication-{publication.number}-{publication.attempt}"
+
+        topic = self._topic.table(self._spark)
+        publications = topic.commits.newest_first()
+        new = list(takewhile(lambda own: not self._log.commits.holds(label(own)), publications))
+        if not new:
+            return {}
+        return self._log.upsert(_events_per_poll(topic.read_commits(new)), label(new[0]))
+
+
+def _events_per_poll(records: DataFrame) -> DataFrame:
+    counts = records.where(F.isnotnull("fetched_at")).groupBy(*_POLL).count()
+    return counts.withColumnsRenamed({"source_id": "response_id", "count": "events"})
 
 
 def publish_bed_feed(
     bed_responses: DataFrame, snapshots: DataFrame, topic: Topic, poll_log: str, label: str = ""
 ) -> Report:
-    """Publish the polls' events as JSON, and add each poll's number of events to `poll_log`.
-
-    Polls that this log already holds are passed over, so an answer that lands again, or a second
-    run over the same folder, publishes nothing twice.
-    """
-    log_table = Table(bed_responses.sparkSession, poll_log, POLL_LOG)
-    polls = distinct_polls(bed_responses)
-    kept = stage_bed_items(bed_responses).where("disposition = 'kept'")
-    with cached(_unpublished(kept, polls, log_table)) as items:
-        events = bed_events(items, polls, snapshots).withColumn("payload", encode_event())
-        published = topic.publish(events.selectExpr("response_id AS source_id", "payload"), label)
-        per_poll = items.groupBy(*polls.columns).agg(F.count("*").alias("events"))
-        logged = log_table.append(per_poll, label)
-    return {"polls": logged.get("rows", 0), "events": published.get("rows", 0)}
+    """Publish the polls that `poll_log` doesn't hold yet; see `BedPublisher`."""
+    publisher = BedPublisher(bed_responses.sparkSession, topic, poll_log)
+    return publisher.publish(bed_responses, snapshots, label)
 
 
 def published_events(spark: SparkSession, topic: FolderTopic) -> DataFrame:

@@ -4,12 +4,12 @@ Notices cost one API call per hospital, so a collector fetches them about hourly
 and reuses that for the polls in between.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bedpulse.functions.clock import HOUR, interval, seconds, utc_to_korea
+from bedpulse.functions.clock import HOUR, clock_literal, interval, seconds, utc_to_korea
 from bedpulse.operators.graph import follow_chains
 from bedpulse.operators.joins import lookup_join
 from bedpulse.operators.latest import latest_rows
@@ -28,6 +28,8 @@ DAILY_CALL_QUOTA = 1000
 
 SNAPSHOT = ("collector_id", "refreshed_at")
 _SNAPSHOT_SCHEMA = "collector_id bigint, refreshed_at timestamp_ntz"
+NOTICE_KEY = (*SNAPSHOT, "hpid")
+_ANSWER_ORDER = ("fetched_at", "response_id")
 
 _COLLECTOR_TIMELINE = Ordering(("collector_id",), "at", timedelta(minutes=1))
 
@@ -40,17 +42,18 @@ def notice_snapshots(message_responses: DataFrame) -> DataFrame:
         "hpid",
         F.expr(f"coalesce({first_notice}, '')").alias("notice_msg"),
         is_good().alias("answered"),
-        "fetched_at",
-        "response_id",
+        *_ANSWER_ORDER,
     )
-    order = ["fetched_at", "response_id"]
-    return latest_rows(answers, [*SNAPSHOT, "hpid"], order).drop(*order)
+    return latest_rows(answers, NOTICE_KEY, _ANSWER_ORDER)
 
 
 def snapshot_table(spark: SparkSession, location: str) -> KeyedTable:
-    """The notices that `load_notices` has stored at `location`."""
-    schema = f"{_SNAPSHOT_SCHEMA}, hpid string, notice_msg string, answered boolean"
-    return KeyedTable(spark, f"{location}/snapshots", schema, [*SNAPSHOT, "hpid"])
+    """The notices that `load_notices` has stored at `location`, each with the answer it is from."""
+    schema = f"""
+        {_SNAPSHOT_SCHEMA}, hpid string, notice_msg string, answered boolean,
+        fetched_at timestamp_ntz, response_id bigint
+    """
+    return KeyedTable(spark, f"{location}/snapshots", schema, NOTICE_KEY)
 
 
 def refresh_table(spark: SparkSession, location: str) -> KeyedTable:
@@ -60,10 +63,22 @@ def refresh_table(spark: SparkSession, location: str) -> KeyedTable:
 
 
 def load_notices(message_responses: DataFrame, target: str, label: str = "") -> Report:
-    """Add the snapshots of finished refreshes to those at `target`, all of them or none."""
+    """Merge landed answers into the snapshots at `target`.
+
+    Answers may come in any order, in several loads or more than once. Every snapshot that they
+    touch is written and counted again as a whole.
+    """
     spark = message_responses.sparkSession
-    with cached(notice_snapshots(message_responses)) as snapshots:
-        stored = snapshot_table(spark, target).upsert(snapshots, label)
+    table, notices = snapshot_table(spark, target), notice_snapshots(message_responses)
+    if table.commits.in_use():
+        touched = message_responses.select(*SNAPSHOT).distinct()
+        oldest = clock_literal(touched.agg(F.min("refreshed_at")).first()[0] or datetime.max)
+        earlier = table.read(
+            lambda rows: rows.where(rows.refreshed_at >= oldest).join(touched, [*SNAPSHOT], "semi")
+        )
+        notices = latest_rows(notices.unionByName(earlier), NOTICE_KEY, _ANSWER_ORDER)
+    with cached(notices) as snapshots:
+        stored = table.upsert(snapshots, label)
         counted = refresh_table(spark, target).upsert(snapshot_sizes(snapshots), label)
     return {"notices": stored.get("rows", 0), "refreshes": counted.get("rows", 0)}
 
@@ -75,20 +90,19 @@ def snapshot_sizes(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def distinct_polls(bed_responses: DataFrame) -> DataFrame:
-    """Who polled when, once per answer and without reading any body."""
-    return bed_responses.select("response_id", "collector_id", "fetched_at").distinct()
+def poll_timeline(bed_responses: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The times `at` which each collector polled or refreshed its notices."""
+    refreshes = snapshots.selectExpr(*SNAPSHOT, "refreshed_at AS at")
+    polls = bed_responses.selectExpr("response_id", "collector_id", "fetched_at AS at")
+    return polls.unionByName(refreshes, allowMissingColumns=True).distinct()
 
 
-def snapshots_in_force(polls: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Give `distinct_polls` the `refreshed_at` of their collector's newest snapshot then, or null.
+def snapshots_in_force(timeline: DataFrame) -> DataFrame:
+    """Each poll of a timeline with the `refreshed_at` of its collector's newest snapshot, or null.
 
     The as-of match is a running maximum over polls and refreshes together, so polls are never
-    paired with all the snapshots before them.
+    paired with all the snapshots before them. It reads the timeline twice.
     """
-    refreshes = snapshots.selectExpr(*SNAPSHOT, "refreshed_at AS at").distinct()
-    moments = polls.withColumnRenamed("fetched_at", "at")
-    timeline = moments.unionByName(refreshes, allowMissingColumns=True)
     return (
         running(timeline, _COLLECTOR_TIMELINE, "refreshed_at", F.max)
         .where(F.isnotnull("response_id"))
@@ -100,7 +114,7 @@ def measure_cache_age(bed_responses: DataFrame, message_responses: DataFrame) ->
     """For each good poll, the age and completeness of the snapshot that it drew on."""
     good_polls = judge_responses(bed_responses).where(is_good()).select("response_id").distinct()
     sizes = materialize(snapshot_sizes(notice_snapshots(message_responses)), "snapshots")
-    polls = snapshots_in_force(distinct_polls(bed_responses), sizes.rows)
+    polls = snapshots_in_force(poll_timeline(bed_responses, sizes.rows))
     in_force = lookup_join(polls, sizes, SNAPSHOT, "left")
     age = F.col("fetched_at") - F.col("refreshed_at")
     return good_polls.join(in_force, "response_id").select(
@@ -171,7 +185,7 @@ def notice_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the notice refresh and return the stored snapshots that polls reuse."""
     target = scratch_folder(spark, "notices")
     load_notices(load(spark, data_dir, "message_responses"), target)
-    return snapshot_table(spark, target).read()
+    return snapshot_table(spark, target).read().drop(*_ANSWER_ORDER)
 
 
 def notice_cache_age(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,17 @@
 """The collection job as a stream: polls are published as they land."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bedpulse.functions.clock import clock_literal
-from bedpulse.plans.feeds.beds import publish_bed_feed, published_events
+from bedpulse.functions.clock import clock_literal, interval
+from bedpulse.plans.feeds.beds import BedPublisher, published_events
 from bedpulse.plans.feeds.notices import (
-    distinct_polls,
+    CACHE_LIFETIME,
     load_notices,
+    poll_timeline,
     refresh_table,
     snapshot_table,
     snapshots_in_force,
@@ -18,16 +21,24 @@ from bedpulse.sources.tables import load, load_stream
 from bedpulse.sources.topic import FolderTopic, Topic
 from bedpulse.streaming.runner import Schedule, scratch_run, start_stream
 
+# Nearly every poll finds its snapshot this far back; only the others make a batch look further.
+_USUAL_REACH = 3 * CACHE_LIFETIME
+
 
 def _snapshots_in_reach(responses: DataFrame, notices: str) -> DataFrame:
-    """The stored snapshots back to the oldest that a poll draws on; older ones stay unread."""
+    """The stored snapshots that the polls draw on; older ones stay unread."""
     spark = responses.sparkSession
-    in_force = snapshots_in_force(distinct_polls(responses), refresh_table(spark, notices).read())
-    (oldest,) = in_force.agg(F.min("refreshed_at")).first()
+    refreshes = refresh_table(spark, notices).read()
+    first_poll = clock_literal(responses.agg(F.min("fetched_at")).first()[0] or datetime.max)
+    recent = refreshes.where(F.col("refreshed_at") >= first_poll - interval(_USUAL_REACH))
+    for searched in (recent, refreshes):
+        in_force = snapshots_in_force(poll_timeline(responses, searched))
+        figures = ("min(refreshed_at)", "count_if(refreshed_at IS NULL)")
+        oldest, polls_without = in_force.selectExpr(*figures).first()
+        if not polls_without:
+            break
     snapshots = snapshot_table(spark, notices).read()
-    if oldest is None:
-        return snapshots.limit(0)
-    return snapshots.where(F.col("refreshed_at") >= clock_literal(oldest))
+    return snapshots.where(F.col("refreshed_at") >= clock_literal(oldest or datetime.max))
 
 
 def start_collection(
@@ -38,10 +49,11 @@ def start_collection(
     `notices` is where `load_notices` stores the snapshots. It is read anew for each batch, so that
     the hourly refresh takes effect.
     """
+    publisher = BedPublisher(responses.sparkSession, topic, poll_log)
 
     def publish(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            publish_bed_feed(batch, _snapshots_in_reach(batch, notices), topic, poll_log, label)
+            publisher.publish(batch, _snapshots_in_reach(batch, notices), label)
 
     return start_stream(responses, publish, schedule)
 
