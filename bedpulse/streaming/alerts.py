@@ -7,7 +7,8 @@ It lives in tables, not in one state row per hospital:
 - `newest`: each hospital's last reading;
 - `alerts`: the readings at which the hospital changed between full and not full.
 
-A batch re-examines each of its hospitals only from that hospital's earliest new reading on.
+A hospital whose events come in order is served from `newest` alone. Only for the others does a
+batch open the history, each from its earliest new reading on.
 """
 
 from datetime import datetime, timedelta
@@ -18,10 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bedpulse.functions.beds import is_full
 from bedpulse.functions.clock import clock_literal
-from bedpulse.operators.joins import lookup_join
 from bedpulse.operators.latest import latest_rows
 from bedpulse.operators.ordered import Ordering, compare_with_previous
-from bedpulse.scratch import Counted, cached, total_bytes
+from bedpulse.scratch import cached
 from bedpulse.sinks.tables import WITHDRAWN, KeyedTable
 from bedpulse.sources.events import usable_events
 from bedpulse.sources.tables import load_stream
@@ -99,19 +99,33 @@ class AlertWriter:
     def __call__(self, events: DataFrame, label: str) -> None:
         """A table is committed only after those computed from it, so a retry finds its inputs."""
         with cached(events.groupBy(*_KEY).agg(F.min("hvec").alias("hvec"))) as arrived:
-            since = arrived.groupBy("hpid").agg(F.min("event_time").alias("since"))
-            earliest, *size = since.agg(F.min("since"), F.count("*"), total_bytes(since)).first()
-            if earliest is None:
+            if arrived.isEmpty():
                 return
-            recent = self.readings.read().where(F.col("event_time") >= clock_literal(earliest))
-            overtaken = lookup_join(recent, Counted(since, *size), ["hpid"], rescan=True)
-            newest = self.newest.read().join(since, "hpid", "left_semi")
-            revisions = revise_readings(arrived, overtaken.where("event_time >= since"), newest)
+            hospitals = arrived.select("hpid").distinct()
+            newest = self.newest.read(lambda stored: stored.join(hospitals, "hpid", "left_semi"))
+            revisions = revise_readings(arrived, self._overtaken(arrived, newest), newest)
             with cached(revisions):
                 self.alerts.upsert(_alert_changes(revisions), label)
                 self.readings.upsert(revisions, label)
             self.newest.upsert(_last_readings(newest.union(arrived)), label)
 
+    def _overtaken(self, arrived: DataFrame, newest: DataFrame) -> DataFrame:
+        """The stored readings that are no older than their hospital's earliest arrived one."""
+        late = (
+            arrived.groupBy("hpid")
+            .agg(F.min("event_time").alias("since"))
+            .join(newest, "hpid")
+            .where("since <= event_time")
+            .select("hpid", "since")
+        )
+        (earliest,) = late.agg(F.min("since")).first()
+        if earliest is None:
+            return arrived.withColumn("previous_hvec", F.col("hvec")).limit(0)
+        in_reach = F.col("event_time") >= clock_literal(earliest)
+        return self.readings.read(
+            lambda stored: stored.where(in_reach).join(late, "hpid").where("event_time >= since")
+        )
+
 
 def start_saturation_alerts(records: DataFrame, target: str, schedule: Schedule) -> StreamingQuery:
     """Write alerts as batches arrive, and correct them when late events call for it."""

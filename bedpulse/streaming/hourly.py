@@ -1,46 +1,34 @@
 """The hourly regional mart, kept by the stream and by poll time instead of by a schedule."""
 
-from datetime import timedelta
+import logging
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bedpulse.functions.beds import TALLY, merged_tally, tally
-from bedpulse.functions.clock import (
-    HOUR,
-    instant_to_utc,
-    interval,
-    korea_to_utc,
-    korean_now,
-    time_window,
-    utc_to_instant,
-    utc_to_korea,
-)
+from bedpulse.functions.clock import clock_literal, korean_now, utc_to_korea
 from bedpulse.functions.numbers import decimals_as_doubles
-from bedpulse.plans.mart.rollup import (
-    FIGURES,
-    MART_KEY,
-    add_up_by_region,
-    mart_figures,
-    mart_table,
-    region_hours,
-)
+from bedpulse.plans.mart.rollup import FIGURES, MART_KEY, mart_figures, mart_table, region_hours
 from bedpulse.schemas import ER_HOSPITALS, HOURLY_FIGURES
 from bedpulse.scratch import cached
-from bedpulse.sinks.tables import KeyedTable
+from bedpulse.sinks.tables import KeyedTable, Table
 from bedpulse.sources.events import usable_events
 from bedpulse.sources.tables import load_stream, read_table, table_location
 from bedpulse.streaming.runner import Schedule, scratch_run, start_stream
 from bedpulse.streaming.totals import add_to_totals
 
+log = logging.getLogger(__name__)
+
 ALLOWED_LATENESS = timedelta(hours=1)
 
+_TALLY_COLUMNS = ", ".join(f"{name} bigint" for name in TALLY)
+
 
 def live_mart(spark: SparkSession, location: str) -> KeyedTable:
     """One row per hour and region: the mart's figures and the tally that later events add to."""
-    tally_columns = ", ".join(f"{name} bigint" for name in TALLY)
-    return KeyedTable(spark, location, f"{HOURLY_FIGURES}, {tally_columns}", MART_KEY)
+    return KeyedTable(spark, location, f"{HOURLY_FIGURES}, {_TALLY_COLUMNS}", MART_KEY)
 
 
 def start_hourly_status(
@@ -65,6 +53,54 @@ def start_hourly_status(
     return start_stream(events, write, schedule)
 
 
+class HourCloser:
+    """Tallies batches of events in the open hours, and moves each hour to the mart as it closes.
+
+    Its state is one small table: the tallies of the open hours, and a row with its `progress`.
+    """
+
+    def __init__(self, spark: SparkSession, state: str):
+        schema = f"""
+            stat_hour timestamp_ntz, region string, {_TALLY_COLUMNS},
+            open_from timestamp_ntz, late_events bigint
+        """
+        self._state = Table(spark, f"{state}/open-hours", schema)
+
+    def progress(self) -> tuple[datetime, int]:
+        """The first hour that is still open, and how many events have come too late so far."""
+        stored = self._state.read().where(F.isnotnull("open_from")).first()
+        return (stored.open_from, stored.late_events) if stored else (datetime.min, 0)
+
+    def apply(
+        self, events: DataFrame, listed: DataFrame, mart: Table, lateness: timedelta, label: str
+    ) -> None:
+        """The mart is committed first, so a retry still finds the state that it was made from."""
+        if self._state.commits.holds(label):
+            return
+        was_open_from, late_events = self.progress()
+        is_late = F.col("event_time") < clock_literal(was_open_from)
+        clock = F.max(F.least("event_time", utc_to_korea(F.col("logged_at"))))
+        reached, late = events.agg(clock, F.count_if(is_late)).first()
+        if reached is None:
+            return
+        due = max(reached, was_open_from + lateness) - lateness
+        open_from = clock_literal(due.replace(minute=0, second=0, microsecond=0))
+
+        stored = self._state.read().where(F.isnull("open_from")).select(*MART_KEY, *TALLY)
+        arrived = region_hours(events.where(~is_late), listed, "event_time")
+        with cached(stored.unionByName(arrived).groupBy(*MART_KEY).agg(*merged_tally())) as hours:
+            closing = hours.where(hours.stat_hour < open_from).select(*MART_KEY, *mart_figures())
+            if not closing.isEmpty():
+                mart.append(closing.withColumn("created_at", korean_now()), label)
+            progress = events.sparkSession.range(1, numPartitions=1).select(
+                open_from.alias("open_from"), F.lit(late_events + late).alias("late_events")
+            )
+            still_open = hours.where(hours.stat_hour >= open_from)
+            self._state.replace(still_open.unionByName(progress, allowMissingColumns=True), label)
+        if late:
+            log.warning("Dropped %d events of closed hours, %d in all", late, late_events + late)
+
+
 def start_closed_hours(
     records: DataFrame,
     directory: str,
@@ -74,31 +110,20 @@ def start_closed_hours(
 ) -> StreamingQuery:
     """Append each hour to the mart once, when polls have moved on by `lateness` past its end.
 
-    Events for an hour that is closed are dropped, so state is kept for the open hours only. So
-    are events dated more than `lateness` after their arrival: one clock that runs far ahead would
-    otherwise close every hour up to its own.
+    Events for a closed hour are dropped and counted, so state is kept for the open hours only. An
+    event moves time on no further than its own arrival: one from a clock that runs ahead counts in
+    the hour that it names, but closes no other.
     """
-    mart = mart_table(records.sparkSession, target)
-    polled_at = korea_to_utc(F.col("event_time"))
-    closed = (
-        usable_events(records)
-        .where(polled_at <= F.col("logged_at") + interval(lateness))
-        .select("hpid", "hvec", utc_to_instant(polled_at).alias("polled"))
-        .withWatermark("polled", f"{lateness.total_seconds():.0f} seconds")
-        .groupBy("hpid", time_window("polled", HOUR))
-        .agg(*tally())
-        .withColumn("stat_hour", utc_to_korea(instant_to_utc(F.col("window.start"))))
-    )
+    spark = records.sparkSession
+    mart, closer = mart_table(spark, target), HourCloser(spark, schedule.checkpoint)
 
     def write(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            # Counting computes the whole batch, which moves the state on even if no hour closes.
-            if batch.count():
-                listed = read_table(batch.sparkSession, directory, ER_HOSPITALS)
-                rows = add_up_by_region(batch, listed).select(*MART_KEY, *mart_figures())
-                mart.append(rows.withColumn("created_at", korean_now()), label)
+            listed = read_table(batch.sparkSession, directory, ER_HOSPITALS)
+            closer.apply(batch, listed, mart, lateness, label)
 
-    return start_stream(closed, write, schedule)
+    events = usable_events(records).select("hpid", "event_time", "hvec", "logged_at")
+    return start_stream(events, write, schedule)
 
 
 def stream_hourly_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,27 +1,30 @@
 """Each hospital's unbroken periods of reporting, kept current from the stream.
 
 Spark's session windows either drop late events or rewrite all sessions with every batch. Here the
-written sessions are the state, and a batch touches only those that it can reach.
+written sessions are the state. A second, small table holds each hospital's newest session, which is
+all that events in order can reach. The history is opened only for hospitals with earlier events.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bedpulse.functions.clock import STALE_AFTER, interval, time_window
+from bedpulse.functions.clock import STALE_AFTER, clock_literal, interval, time_window
+from bedpulse.operators.latest import latest_rows
 from bedpulse.scratch import cached
 from bedpulse.sinks.tables import WITHDRAWN, KeyedTable
 from bedpulse.sources.events import usable_events
 from bedpulse.sources.tables import load_stream
 from bedpulse.streaming.runner import Schedule, scratch_run, start_stream
 
+_SESSION = """
+    hpid string, first_event timestamp_ntz, last_event timestamp_ntz,
+    event_count bigint, without_count bigint
+"""
+
 
 def session_table(spark: SparkSession, location: str) -> KeyedTable:
-    schema = """
-        hpid string, first_event timestamp_ntz, last_event timestamp_ntz,
-        event_count bigint, without_count bigint
-    """
-    return KeyedTable(spark, location, schema, ["hpid", "first_event"])
+    return KeyedTable(spark, f"{location}/sessions", _SESSION, ["hpid", "first_event"])
 
 
 def _short_sessions(events: DataFrame) -> DataFrame:
@@ -78,16 +81,42 @@ def merge_sessions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
-def start_reporting_sessions(records: DataFrame, target: str, schedule: Schedule) -> StreamingQuery:
-    """Keep the sessions current. A pause of over three polls ends one; late events may join two."""
-    sessions = session_table(records.sparkSession, target)
+class SessionWriter:
+    """Applies batches of events to the two tables below a location."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.sessions = session_table(spark, location)
+        self.newest = KeyedTable(spark, f"{location}/newest", _SESSION, ["hpid"])
+
+    def __call__(self, events: DataFrame, label: str) -> None:
+        """`newest` follows from the committed sessions, so a retry counts no event twice."""
+        with cached(_short_sessions(events)) as arrived:
+            newest = self.newest.read(lambda stored: stored.join(arrived, "hpid", "left_semi"))
+            self.sessions.upsert(merge_sessions(self._in_reach(arrived, newest), arrived), label)
+            known = newest.unionByName(self.sessions.upserted(label))
+            self.newest.upsert(latest_rows(known, ["hpid"], ["last_event", "event_count"]), label)
+
+    def _in_reach(self, arrived: DataFrame, newest: DataFrame) -> DataFrame:
+        """The newest sessions, and the earlier ones of hospitals with events before theirs."""
+        late = (
+            arrived.groupBy("hpid")
+            .agg(F.min("first_event").alias("since"))
+            .join(newest, "hpid")
+            .where("since < first_event")
+        )
+        (earliest,) = late.agg(F.min("since")).first()
+        if earliest is None:
+            return newest
+        # A session's end only ever moves on, so this keeps all later versions of any that it keeps.
+        in_reach = F.col("last_event") >= clock_literal(earliest) - interval(STALE_AFTER)
+        history = self.sessions.read(lambda stored: stored.where(in_reach).join(late, "hpid", "semi"))
+        return newest.join(late, "hpid", "left_anti").unionByName(history)
 
-    def write(batch: DataFrame, label: str) -> None:
-        with cached(_short_sessions(batch)) as arrived:
-            sessions.upsert(merge_sessions(sessions.read(), arrived), label)
 
+def start_reporting_sessions(records: DataFrame, target: str, schedule: Schedule) -> StreamingQuery:
+    """Keep the sessions current. A pause of over three polls ends one; late events may join two."""
     events = usable_events(records).select("hpid", "event_time", "hvec")
-    return start_stream(events, write, schedule)
+    return start_stream(events, SessionWriter(records.sparkSession, target), schedule)
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,14 +20,15 @@ def add_to_totals(
 ) -> None:
     """Combine a batch's figures, one row per key, with the stored ones by the `merge` aggregates.
 
-    `hour` is one of the key columns. Stored rows are read only back to the batch's earliest hour,
+    `hour` is one of the key columns. Only the stored rows of the batch's own hours are merged,
     and only the keys that the batch touches are written, with the columns that `finish` adds.
     """
     with cached(arrived):
         (earliest,) = arrived.agg(F.min(hour)).first()
         if earliest is None:
             return
-        recent = totals.read().where(F.col(hour) >= clock_literal(earliest))
+        in_reach, hours = F.col(hour) >= clock_literal(earliest), arrived.select(hour).distinct()
+        recent = totals.read(lambda stored: stored.where(in_reach).join(hours, hour, "left_semi"))
         changed = (
             arrived.withColumn("touched", F.lit(True))
             .unionByName(recent, allowMissingColumns=True)
