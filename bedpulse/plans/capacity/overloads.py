@@ -14,21 +14,20 @@ from bedpulse.sources.tables import load
 
 OVERLOAD_PCT = 50
 
-# With fewer hospitals reporting, the share says little about the region.
-MIN_HOSPITALS = 3
-
 _REGION_TIMELINE = Ordering(("region",), "tick_at", timedelta(days=7))
 
 
 def find_overloads(timeline: DataFrame, threshold_pct: float = OVERLOAD_PCT) -> DataFrame:
-    """Runs of ticks in a `free_beds_timeline` with at least that share of the hospitals full."""
+    """Runs of ticks in a `free_beds_timeline` with at least that share of the hospitals full.
+
+    `fewest_hospitals` tells how few were reporting, and so how much the share says.
+    """
     full_pct = percentage("saturated_hospitals", "hospitals")
-    overloaded = (full_pct >= threshold_pct) & (F.col("hospitals") >= MIN_HOSPITALS)
     overloads = collapse_runs(
-        timeline.withColumns({"peak_pct": full_pct, "overloaded": overloaded}),
+        timeline.withColumns({"peak_pct": full_pct, "overloaded": full_pct >= threshold_pct}),
         _REGION_TIMELINE,
         same=["overloaded"],
-        measures={"peak_pct": F.max, "free_beds": F.min},
+        measures={"peak_pct": F.max, "free_beds": F.min, "hospitals": F.min},
         wanted=F.col("overloaded"),
         max_gap=POLL_INTERVAL,
     )
@@ -38,6 +37,7 @@ def find_overloads(timeline: DataFrame, threshold_pct: float = OVERLOAD_PCT) ->
         (F.col("last_at") + interval(POLL_INTERVAL)).alias("ended_at"),
         "peak_pct",
         F.col("free_beds").alias("fewest_beds"),
+        F.col("hospitals").alias("fewest_hospitals"),
     )
 
 

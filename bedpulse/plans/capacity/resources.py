@@ -11,10 +11,12 @@ from bedpulse.functions.numbers import percentage
 from bedpulse.functions.text import non_empty
 from bedpulse.operators.ordered import compare_with_next, compare_with_previous
 from bedpulse.plans.directory.districts import operates_er
-from bedpulse.plans.observations.table import HOSPITAL_TIMELINE, last_per_load
+from bedpulse.plans.observations.table import HOSPITAL_TIMELINE
 from bedpulse.schemas import CAPABILITY_FLAGS, EQUIPMENT_FLAGS
 from bedpulse.sources.tables import load, load_all
 
+_PER_DEVICE = replace(HOSPITAL_TIMELINE, keys=("hpid", "equipment"))
+
 
 def daily_equipment(observations: DataFrame) -> DataFrame:
     """Per date, phone region and kind of equipment, how often it was reported usable."""
@@ -45,35 +47,39 @@ def daily_equipment(observations: DataFrame) -> DataFrame:
 
 
 def _equipment_switches(observations: DataFrame) -> DataFrame:
-    """The loads at which a hospital's `equipment` goes `down` or comes back.
+    """The loads at which a hospital's `equipment` is first known, goes `down` or comes back.
 
-    The four flags travel as the bits of one number, and are taken apart only where it changes.
+    The four flags travel together, and are taken apart only where one of them changes.
     """
-    flags = enumerate(EQUIPMENT_FLAGS.values())
-    bits = F.expr(" | ".join(f"if({flag} = 'N', {1 << bit}, 0)" for bit, flag in flags))
-    states = last_per_load(observations.withColumn("bits", bits), ["bits"])
-    flipped = F.expr("bits ^ coalesce(previous.bits, 0)")
-    return (
-        compare_with_previous(states, HOSPITAL_TIMELINE, ["bits"], flipped != 0)
-        .select("*", F.posexplode(F.lit(list(EQUIPMENT_FLAGS))).alias("bit", "equipment"))
-        .where(F.getbit(flipped, "bit") == 1)
-        .selectExpr("hpid", "equipment", "created_at", "getbit(bits, bit) = 1 AS down")
+    kinds = list(EQUIPMENT_FLAGS)
+    last_known = [
+        F.expr(f"max_by({flag} = 'N', id) FILTER (WHERE {flag} IN ('Y', 'N')) AS {kind}")
+        for kind, flag in EQUIPMENT_FLAGS.items()
+    ]
+    loads = observations.where(non_empty("hpid")).groupBy("hpid", "created_at").agg(*last_known)
+    differs = ~F.struct(*kinds).eqNullSafe(F.col("previous"))
+    known = (
+        compare_with_previous(loads, HOSPITAL_TIMELINE, kinds, differs)
+        .unpivot(["hpid", "created_at"], kinds, "equipment", "down")
+        .where(F.isnotnull("down"))
     )
+    return compare_with_previous(known, _PER_DEVICE, ["down"], F.expr("NOT down <=> previous.down"))
 
 
 def find_outages(observations: DataFrame) -> DataFrame:
-    """Per hospital and equipment, each period from a report of 'N' to the next other report.
+    """Per hospital and equipment, each period from a report of 'N' to the next report of 'Y'.
 
-    `ended_at` is null while the outage lasts.
+    Any other flag says nothing. `ended_at` is null while the outage lasts. Unless the device
+    `was_usable` before, the hospital may simply have none.
     """
-    per_device = replace(HOSPITAL_TIMELINE, keys=("hpid", "equipment"))
     switches = _equipment_switches(observations)
-    return compare_with_next(switches, per_device, ["created_at"], F.col("down")).select(
+    return compare_with_next(switches, _PER_DEVICE, ["created_at"], F.col("down")).select(
         "hpid",
         "equipment",
         F.col("created_at").alias("started_at"),
         F.col("next.created_at").alias("ended_at"),
         seconds(F.expr("next.created_at - created_at")).alias("down_seconds"),
+        F.isnotnull("previous").alias("was_usable"),
     )
 
 

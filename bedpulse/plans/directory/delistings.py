@@ -6,17 +6,20 @@ from pyspark.sql import functions as F
 from bedpulse.functions.text import non_empty, strip
 from bedpulse.operators.joins import lookup_join
 from bedpulse.operators.latest import latest_rows
+from bedpulse.plans.directory.districts import operates_er
 from bedpulse.scratch import materialize
 from bedpulse.sources.responses import is_good, item_text, landed_once, parse_responses
-from bedpulse.sources.tables import load
+from bedpulse.sources.tables import load_all
 
 _FETCH = ("response_id", "collector_id", "fetched_at")
 
 
-def find_delisted(responses: DataFrame) -> DataFrame:
-    """Ids that are missing from a later fetch of the collector that listed them last.
+def find_delisted(responses: DataFrame, directory: DataFrame) -> DataFrame:
+    """The institutions that the feed no longer lists, and whether each is a stored `er_operator`.
 
-    Only a fetch that has items, and as many as it claims to have, proves that an id is gone.
+    An id has 'dropped_out' if it is missing from a later fetch of the collector that listed it
+    last. Only a fetch that has items, and as many as it claims to have, proves that. A stored entry
+    that no good answer holds at all is 'never_listed'.
     """
     claimed = F.greatest("total_count", F.lit(1))
     good = parse_responses(responses).where(is_good())
@@ -28,16 +31,26 @@ def find_delisted(responses: DataFrame) -> DataFrame:
         .select(strip(item_text("hpid")).alias("hpid"), *_FETCH)
         .where(non_empty("hpid"))
     )
-    last_listings = latest_rows(listings, ["hpid"], ["fetched_at", "response_id"])
+    last_listings = materialize(
+        latest_rows(listings, ["hpid"], ["fetched_at", "response_id"]), "listings"
+    )
     newest = F.max("fetched_at").alias("absent_at")
     proofs = materialize(fetches.where("complete").groupBy("collector_id").agg(newest), "proofs")
     return (
-        lookup_join(last_listings, proofs, ["collector_id"])
-        .where("fetched_at < absent_at")
-        .selectExpr("hpid", "collector_id", "fetched_at AS last_listed_at", "absent_at")
+        lookup_join(last_listings, proofs, ["collector_id"], "left")
+        .join(directory.select("hpid", operates_er().alias("er_operator")), "hpid", "full")
+        .where("fetched_at IS NULL OR fetched_at < absent_at")
+        .selectExpr(
+            "hpid",
+            "if(fetched_at IS NULL, 'never_listed', 'dropped_out') AS status",
+            "er_operator IS TRUE AS er_operator",
+            "collector_id",
+            "fetched_at AS last_listed_at",
+            "absent_at",
+        )
     )
 
 
 def directory_delistings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Institutions that have dropped out of the directory feed and may have closed."""
-    return find_delisted(load(spark, data_dir, "directory_responses"))
+    """Institutions that the directory feed has dropped or never lists, and that may have closed."""
+    return find_delisted(*load_all(spark, data_dir, "directory_responses", "er_hospitals"))

@@ -7,29 +7,39 @@ from bedpulse.functions.clock import STALE_AFTER, interval, seconds
 from bedpulse.functions.text import or_empty
 from bedpulse.operators.ordered import compare_with_next
 from bedpulse.plans.observations.table import LOAD_TIMELINE
+from bedpulse.sources.events import REPORTED_FIELDS
 from bedpulse.sources.tables import load
 
+_OBSERVED = (*REPORTED_FIELDS, "region", "created_at")
+
 
 def audit_loads(observations: DataFrame) -> DataFrame:
     """One row per load time, with what the batch held and what happened after it.
 
-    The load `stalled` if the next batch came more than three polls later. A batch was `retried` if
-    some of its rows were stored behind rows of the next one.
+    The load `stalled` if the next batch came more than three polls later. `repeated_rows` equal an
+    earlier row of the batch in all but their id. Resent events make some of those; the batch was
+    `retried` if it holds every row at least twice, or repeats stored behind rows of the next batch.
     """
-    batches = observations.groupBy("created_at").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(or_empty("hpid") == "").alias("unnamed_rows"),
-        F.min("id").alias("first_id"),
-        F.max("id").alias("last_id"),
+    distinct_rows = observations.groupBy(*_OBSERVED).agg(
+        F.count("*").alias("copies"), F.min("id").alias("first_id"), F.max("id").alias("last_id")
+    )
+    batches = distinct_rows.groupBy("created_at").agg(
+        F.sum("copies").alias("row_count"),
+        F.sum(F.when(or_empty("hpid") == "", F.col("copies")).otherwise(0)).alias("unnamed_rows"),
+        F.sum(F.col("copies") - 1).alias("repeated_rows"),
+        F.min("first_id").alias("first_id"),
+        F.max("last_id").alias("last_id"),
+        F.min("copies").alias("fewest_copies"),
+        F.expr("max(last_id) FILTER (WHERE copies > 1)").alias("last_repeat"),
     )
     pause = F.col("next.created_at") - F.col("created_at")
     findings = {
         "pause_seconds": seconds(pause),
         "stalled": F.isnotnull("next") & (pause > interval(STALE_AFTER)),
-        "retried": F.isnotnull("next") & (F.col("last_id") > F.col("next.first_id")),
+        "retried": F.expr("fewest_copies > 1 OR (last_repeat > next.first_id) IS TRUE"),
     }
     in_order = compare_with_next(batches, LOAD_TIMELINE, ["created_at", "first_id"], F.lit(True))
-    return in_order.withColumns(findings).drop("next")
+    return in_order.withColumns(findings).drop("next", "fewest_copies", "last_repeat")
 
 
 def load_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from bedpulse.operators.joins import lookup_join
 from bedpulse.scratch import materialize
 from bedpulse.sources.tables import load
 
+_FIELDS = ["hpname", "duty_tel", "region"]
+
 
 def _usage(observations: DataFrame, *details: str) -> DataFrame:
     """How often and when each id was reported with each combination of `details`."""
@@ -34,17 +36,28 @@ def find_spellings(observations: DataFrame) -> DataFrame:
 
 
 def find_identity_changes(observations: DataFrame) -> DataFrame:
-    """Each name, phone and phone region of the hospitals that have reported under several.
+    """Each `value` of a hospital's name, phone or phone region, if that `field` has had several.
 
-    One `is_current` if the hospital's newest load has it.
+    A null says nothing and is no value. A value `is_current` if none was reported later.
     """
-    identities = materialize(_usage(observations, "hpname", "duty_tel", "region"), "identities")
-    changers = (
-        identities.rows.groupBy("hpid")
-        .agg(F.count("*").alias("identities"), F.max("last_seen").alias("newest"))
-        .where("identities > 1")
+    values = (
+        _usage(observations, *_FIELDS)
+        .unpivot(["hpid", "observations", "first_seen", "last_seen"], _FIELDS, "field", "value")
+        .where(F.isnotnull("value"))
+        .groupBy("hpid", "field", "value")
+        .agg(
+            F.sum("observations").alias("observations"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )
+    stored = materialize(values, "identities")
+    changes = (
+        stored.rows.groupBy("hpid", "field")
+        .agg(F.count("*").alias("variants"), F.max("last_seen").alias("newest"))
+        .where("variants > 1")
     )
-    changed = lookup_join(identities, materialize(changers, "changers"), ["hpid"])
+    changed = lookup_join(stored, materialize(changes, "changes"), ["hpid", "field"])
     return changed.withColumn("is_current", F.expr("last_seen = newest")).drop("newest")
 
 
