@@ -15,14 +15,15 @@ def exact_quantiles(
     """Per key and named percent, the least `value` that this share of the values doesn't exceed.
 
     A histogram over `bucket`, which must not fall as `value` rises, shows in which bucket each
-    wanted rank lies. Only the distinct values of those buckets are sorted. Null values are
-    ignored, keys must not be null, and `rows` is read more than once, so it should be stored.
+    wanted rank lies. Only the distinct values of those buckets are sorted. Equal values are
+    counted first, so none weighs on a join. Null values are ignored, and keys must not be null.
     """
-    bucketed = rows.where(F.isnotnull(value)).select(*keys, value, bucket.alias("bucket"))
+    counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).count()
+    bucketed = materialize(counts.withColumn("bucket", bucket), "quantile-values")
     group = Window.partitionBy(*keys)
     histogram = (
-        bucketed.groupBy(*keys, "bucket")
-        .count()
+        bucketed.rows.groupBy(*keys, "bucket")
+        .agg(F.sum("count").alias("count"))
         .withColumns(
             {
                 "below": F.sum("count").over(group.orderBy("bucket")) - F.col("count"),
@@ -36,9 +37,7 @@ def exact_quantiles(
 
     in_order = Window.partitionBy(*keys, "bucket").orderBy(value)
     return (
-        lookup_join(bucketed, wanted, [*keys, "bucket"], rescan=True)
-        .groupBy(*keys, "bucket", "below", "total", value)
-        .count()
+        lookup_join(bucketed, wanted, [*keys, "bucket"])
         .withColumn("reached", F.col("below") + F.sum("count").over(in_order))
         .groupBy(*keys)
         .agg(

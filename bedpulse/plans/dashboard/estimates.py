@@ -84,8 +84,7 @@ def sample_regions(observations: DataFrame, draws: int = DRAWS_PER_REGION) -> Da
     shown = ("id", "hpid", "hvec", "created_at")
     # A struct, so that the null region finds its size in the join too.
     rows = observations.select(F.struct("region").alias("stratum"), *shown)
-    # There is one row per area code, so this is always small enough to broadcast.
-    sizes = F.broadcast(rows.groupBy("stratum").agg(F.count("*").alias("size")))
+    sizes = rows.groupBy("stratum").agg(F.count("*").alias("size"))
     lot = F.xxhash64("id") / 2.0**64 + 0.5
     # With this many expected, the chance of fewer than `draws` is far below one in 10**40.
     expected = 3 * draws + 200

@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from bedpulse import scratch
+from bedpulse.operators.graph import connected_components
 from bedpulse.operators.joins import fits_broadcast
+from bedpulse.plans.dashboard.estimates import sample_regions
 from bedpulse.plans.dashboard.hospitals import newest_full
+from bedpulse.plans.feeds.audit import feed_tag_profile
 from bedpulse.plans.feeds.beds import stage_bed_items
 from bedpulse.plans.mart.rollup import hourly_status
 from bedpulse.plans.observations.table import loaded_between
@@ -44,6 +47,15 @@ def test_xml_is_parsed_once_in_the_jvm_and_shuffled_by_answer_only(spark, odd_di
     assert plan.count("hashpartitioning") == 1
 
 
+def test_the_tag_profile_parses_each_body_once(spark, odd_dir, plan_of):
+    plan = plan_of(feed_tag_profile(spark, odd_dir))
+    assert "from_xml" not in plan and len(re.findall(r"\) ArrowEvalPython", plan)) in (1, 3)
+
+
+def test_the_sample_forces_no_broadcast(spark, nothing_is_small, odd_dir, plan_of):
+    assert "Broadcast" not in plan_of(sample_regions(load(spark, odd_dir, "er_realtime")))
+
+
 def test_json_is_decoded_once_in_the_jvm_without_a_shuffle(spark, odd_dir, plan_of):
     plan = plan_of(usable_events(load(spark, odd_dir, "bed_topic")))
     assert plan.count("from_json(StructField(hpid") == 1
@@ -72,6 +84,22 @@ def test_scratch_tables_lie_in_the_shared_folder(spark, monkeypatch, tmp_path):
     assert scratch.scratch_folder(spark, "test").startswith(str(tmp_path))
 
 
+def test_a_local_scratch_folder_leaves_the_context_alone(spark, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", {}.get)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", pytest.fail)
+    assert scratch.materialize(spark.range(2), "test").rows.count() == 2
+
+
+def test_a_graph_search_frees_its_passes(spark, monkeypatch, tmp_path):
+    settings = {"spark.checkpoint.dir": str(tmp_path), "spark.sql.autoBroadcastJoinThreshold": "1m"}
+    monkeypatch.setattr(spark.conf, "get", settings.get)
+    chain = spark.range(20).selectExpr("id AS a", "id + 1 AS b")
+    components = connected_components(scratch.measure(chain))
+    assert components.rows.select("component").distinct().count() == 1
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_a_cluster_gets_no_local_scratch_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", {}.get)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
