@@ -57,7 +57,10 @@ class HourAheadModel(ABC):
 
     @classmethod
     def train(cls, training_cases: DataFrame, target: str) -> Self:
-        """Learn from cases that are stored, save the model at `target` and return it."""
+        """Learn from cases that are stored, save the model at `target` and return it.
+
+        If their labels are all the same, the model keeps its `UNTRAINED` weights and says so.
+        """
         spark = training_cases.sparkSession
         vector = array_to_vector(F.array(*cls.features())).alias("features")
         rhythms = materialize(learn_rhythms(training_cases), "rhythms").rows
@@ -69,7 +72,9 @@ class HourAheadModel(ABC):
                 fitted = cls.estimator().fit(examples)
                 weights = dict(zip(cls.features(), fitted.coefficients.tolist()))
                 weights["intercept"] = fitted.intercept
-        parameters = {**weights, "label_mean": mean or 0.0}
+            else:
+                log.warning("%s had nothing to learn from and stays untrained", cls.__name__)
+        parameters = {**weights, "label_mean": mean or 0.0, "trained": bool(varies)}
         columns = [F.lit(value).alias(name) for name, value in parameters.items()]
         one_row = spark.range(1, numPartitions=1).select(columns)
         publish_release(spark, target, {"rhythms": rhythms, "parameters": one_row})
@@ -91,7 +96,8 @@ class HourAheadModel(ABC):
 
     def evaluate(self, predictions: DataFrame) -> Report:
         means = [F.avg(error).alias(name) for name, error in self.errors().items()]
-        return predictions.agg(F.count("*").alias("cases"), *means).first().asDict()
+        figures = predictions.agg(F.count("*").alias("cases"), *means).first().asDict()
+        return {"trained": self.parameters["trained"], **figures}
 
 
 class BedForecast(HourAheadModel):

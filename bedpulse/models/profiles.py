@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bedpulse.functions.text import non_empty
@@ -17,6 +17,9 @@ _HOURS = 24
 # K-means can settle in a poor optimum, so the best of several starts is kept.
 _SEEDS = (1, 2)
 
+# No other cluster's mean may be nearer to a profile than its own by more than this.
+TOLERANCE = 0.05
+
 
 def daily_profiles(observations: DataFrame) -> DataFrame:
     """Each hospital's 24 hourly medians, centred and scaled to length 1, and its `tightest_hour`.
@@ -55,25 +58,41 @@ def _with_centres(profiles: Counted, k: int) -> DataFrame:
     k_means = KMeans(k=k, maxIter=100, tol=1e-3, solver="row", predictionCol="centre")
     models = [k_means.setSeed(seed).fit(vectors) for seed in _SEEDS]
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(vectors).drop("features")
+    return settled(best.transform(vectors).drop("features"))
+
+
+def _mean_profile() -> Column:
+    return F.array([F.expr(f"avg(profile[{hour}])") for hour in range(_HOURS)])
+
+
+def _distance_to(mean: Column | str) -> Column:
+    squares = F.zip_with("profile", mean, lambda x, y: (x - y) ** 2)
+    return F.sqrt(F.reduce(squares, F.lit(0.0), lambda total, square: total + square))
+
+
+def settled(members: DataFrame) -> DataFrame:
+    """Check every `centre` against the `TOLERANCE`, and go on with k-means until all pass."""
+    while True:
+        centres, means = zip(*members.groupBy("centre").agg(_mean_profile()).collect())
+        numbers, distances = F.lit([*centres]), F.array([_distance_to(F.lit(own)) for own in means])
+        nearest = F.array_min(F.arrays_zip(distances.alias("distance"), numbers.alias("centre")))
+        own_distance = F.map_from_arrays(numbers, distances)[F.col("centre")]
+        if members.where(own_distance - nearest["distance"] > TOLERANCE).isEmpty():
+            return members
+        members = members.withColumn("centre", nearest["centre"])
 
 
 def cluster_hospitals(observations: DataFrame, target: str, k: int = 4) -> Report:
     """Publish at most `k` `clusters`, with mean profile and size, and the `hospitals` in each."""
     members = _with_centres(materialize(daily_profiles(observations), "profiles"), k)
-    means = F.array([F.expr(f"avg(profile[{hour}])") for hour in range(_HOURS)])
     described = (
         members.groupBy("centre")
-        .agg(F.count("*").alias("size"), means.alias("mean_profile"))
+        .agg(F.count("*").alias("size"), _mean_profile().alias("mean_profile"))
         .withColumn("cluster_no", F.row_number().over(Window.orderBy(F.desc("size"), "centre")) - 1)
     )
     clusters = materialize(described, "clusters")
-    squares = "zip_with(profile, mean_profile, (x, mean) -> pow(x - mean, 2))"
-    hospitals = lookup_join(members, clusters, ["centre"]).selectExpr(
-        "hpid",
-        "tightest_hour",
-        "cluster_no",
-        f"sqrt(reduce({squares}, 0D, (sum, x) -> sum + x)) AS distance",
+    hospitals = lookup_join(members, clusters, ["centre"]).select(
+        "hpid", "tightest_hour", "cluster_no", _distance_to("mean_profile").alias("distance")
     )
     datasets = {"clusters": clusters.rows.drop("centre"), "hospitals": hospitals}
     return publish_release(observations.sparkSession, target, datasets)
