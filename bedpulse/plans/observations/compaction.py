@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedpulse.functions.text import non_empty, or_empty
-from bedpulse.plans.observations.table import dated, observation_table
+from bedpulse.plans.observations.table import append_missing, dated, observation_table
 from bedpulse.scratch import scratch_folder
 from bedpulse.sinks.commits import COMMIT_COLUMN
 from bedpulse.sinks.parquet import Report
@@ -39,18 +39,18 @@ def compact_observations(
     """Replace the content of `target`, from append `since` on, by the compacted `observations`.
 
     A stream can go on appending to the table meanwhile. Rows without a hospital are appended to
-    the table at `set_aside` first.
+    the table at `set_aside` first, unless a run that stopped has already put them there.
     """
     rows = dated(observations)
     aside = observation_table(observations.sparkSession, set_aside)
-    unnamed = aside.append(rows.where(or_empty("hpid") == ""))
+    unnamed = append_missing(aside, rows.where(or_empty("hpid") == ""))
     kept = without_copies(rows.where(non_empty("hpid")))
     # In time order, a file's row groups and pages can be skipped by the hourly job.
     in_order = kept.sortWithinPartitions("created_date", "created_at")
     written = target.replace(in_order, since=since, named=F.zeroifnull(F.sum("merged")))
     report = {
-        "read": written["named"] + unnamed["rows"],
-        "set_aside": unnamed["rows"],
+        "read": written["named"] + unnamed,
+        "set_aside": unnamed,
         "copies_dropped": written["named"] - written["rows"],
         "kept": written["rows"],
     }

@@ -43,9 +43,21 @@ def append_observations(table: Table, events: DataFrame, label: str = "") -> Rep
     return table.append(with_ids_above(dated(events), _highest_id(table)), label)
 
 
+def append_missing(table: Table, rows: DataFrame) -> int:
+    """Append those of the `dated` rows that the table lacks, and return the number of all.
+
+    This moves rows between tables safely: whatever a stopped job has left there is not doubled.
+    """
+    count, first, last = rows.agg(F.count("*"), F.min("created_date"), F.max("created_date")).first()
+    if count:
+        same_dates = table.read().where(F.col("created_date").between(first, last))
+        table.append(rows.join(same_dates, ["id", "created_at"], "left_anti"))
+    return count
+
+
 def _highest_id(table: Table) -> int:
     """Ids rise with every commit, so only the newest one that has rows needs to be read."""
-    for commit in reversed(table.commits.current()):
+    for commit in table.commits.newest_first():
         (highest,) = table.read_commits([commit]).agg(F.max("id")).first()
         if highest is not None:
             return highest
