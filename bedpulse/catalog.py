@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bedpulse.models import hour_ahead, profiles
 from bedpulse.plans.capacity import bands, episodes, holding, overloads, recovery, resources
-from bedpulse.plans.dashboard import estimates, hospitals, hours, refresh, regions
+from bedpulse.plans.dashboard import estimates, hospitals, hours, refresh, regions, store
 from bedpulse.plans.directory import (
     delistings,
     districts,
@@ -19,7 +19,7 @@ from bedpulse.plans.directory import (
 from bedpulse.plans.feeds import audit, beds, notices, outages, replay
 from bedpulse.plans.geo import live_map
 from bedpulse.plans.mart import provinces, rollup, runs, upkeep
-from bedpulse.plans.observations import compaction, export, loads
+from bedpulse.plans.observations import compaction, export, loads, region_backfill, retention
 from bedpulse.plans.quality import coverage, identity, profile, reporting
 from bedpulse.plans.topic import delivery, quarantine
 from bedpulse.streaming import (
@@ -40,6 +40,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 QUERIES: dict[str, Query] = {
     query.__name__: query
     for query in (
+        audit.api_error_messages,
         audit.feed_completeness_audit,
         audit.feed_tag_profile,
         audit.response_gate,
@@ -77,6 +78,8 @@ QUERIES: dict[str, Query] = {
         compaction.realtime_compaction,
         export.realtime_event_export,
         loads.load_batch_audit,
+        region_backfill.realtime_region_backfill,
+        retention.realtime_retention,
         provinces.hourly_status_by_province,
         rollup.hourly_status_backfill,
         rollup.hourly_status_nationwide,
@@ -101,6 +104,7 @@ QUERIES: dict[str, Query] = {
         regions.band_counts,
         regions.region_saturation,
         regions.saturation_drilldown,
+        store.relational_store_sync,
         coverage.directory_misses,
         coverage.region_coding_crosscheck,
         coverage.silent_er_operators,

@@ -17,11 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bedpulse.catalog import QUERIES
 from bedpulse.models import hour_ahead, profiles
-from bedpulse.plans.dashboard import estimates, refresh
+from bedpulse.plans.dashboard import estimates, refresh, store
 from bedpulse.plans.directory import history, upsert
 from bedpulse.plans.feeds import audit, beds, notices, replay
 from bedpulse.plans.mart import rollup, runs, upkeep
-from bedpulse.plans.observations import compaction, export
+from bedpulse.plans.observations import compaction, export, region_backfill, retention
 from bedpulse.plans.observations.table import OBSERVATIONS, dated, observation_table
 from bedpulse.plans.topic import quarantine
 from bedpulse.schemas import (
@@ -34,6 +34,7 @@ from bedpulse.schemas import (
     RESPONSES,
     TABLES,
 )
+from bedpulse.sinks.catalog import CatalogDatabase
 from bedpulse.sinks.commits import CommitFolder
 from bedpulse.sinks.parquet import Report, write_parquet
 from bedpulse.sinks.tables import Table
@@ -98,7 +99,7 @@ def land_answers(
 ) -> Report:
     """Add a folder of XML files, each one bed or directory answer, to a table of answers."""
     answers = read_answer_files(spark, source, collector_id)
-    return Table(spark, target, RESPONSES).append(answers, label)
+    return Table(spark, target, RESPONSES, staged=True).append(answers, label)
 
 
 @command
@@ -204,13 +205,14 @@ def ingest_to_database(
     spark: SparkSession,
     topic: str,
     url: str,
+    set_aside: str,
     schedule: Schedule,
     table: str = "er_realtime",
     jdbc_options: str = "",
 ) -> StreamingQuery:
-    """Stream the topic into a table of a relational database."""
+    """Stream the topic into a table of a relational database; overlong rows are set aside."""
     records = topic_at(topic).stream(spark)
-    return start_database_load(records, _database(url, jdbc_options), table, schedule)
+    return start_database_load(records, _database(url, jdbc_options), table, set_aside, schedule)
 
 
 @command
@@ -305,6 +307,27 @@ def compact(spark: SparkSession, target: str, set_aside: str, source: str = "")
     return compaction.compact_observations(rows, table, set_aside)
 
 
+@command
+def backfill_regions(spark: SparkSession, target: str, directory: str) -> Report:
+    """Give a phone region to the stored observations that have none."""
+    table = observation_table(spark, target)
+    listed = read_table(spark, directory, ER_HOSPITALS)
+    return region_backfill.backfill_regions(table.read(), listed, table)
+
+
+@command
+def archive_observations(
+    spark: SparkSession,
+    target: str,
+    archive: str,
+    summary: str,
+    days_to_keep: int = retention.DAYS_TO_KEEP,
+) -> Report:
+    """Move the old days of the observation table to an archive, and summarise them by hour."""
+    table = observation_table(spark, target)
+    return retention.archive_old_days(table.read(), table, archive, summary, days_to_keep)
+
+
 @command
 def export_events(spark: SparkSession, observations: str, topic: str, label: str = "") -> Report:
     """Republish stored observations as JSON events."""
@@ -385,18 +408,40 @@ def export_table(
 
 
 @command
-def sync_directory(spark: SparkSession, source: str, url: str, jdbc_options: str = "") -> Report:
+def sync_directory(
+    spark: SparkSession, source: str, url: str, set_aside: str, jdbc_options: str = ""
+) -> Report:
     """Upsert the directory into the table er_hospitals of a relational database."""
     entries = read_table(spark, source, ER_HOSPITALS)
-    return {"rows": _database(url, jdbc_options).upsert(entries, "er_hospitals", ["hpid"])}
+    return store.sync_table(entries, "er_hospitals", _database(url, jdbc_options), set_aside)
 
 
 @command
-def sync_mart(spark: SparkSession, source: str, url: str, jdbc_options: str = "") -> Report:
+def sync_mart(
+    spark: SparkSession, source: str, url: str, set_aside: str, jdbc_options: str = ""
+) -> Report:
     """Upsert the newest row of each hour and region into a database's er_hourly_status."""
-    newest = upkeep.without_reruns(read_table(spark, source, ER_HOURLY_STATUS))
-    rows = newest.select(*rollup.MART_KEY, *rollup.FIGURES, "created_at")
-    return {"rows": _database(url, jdbc_options).upsert(rows, "er_hourly_status", rollup.MART_KEY)}
+    newest = upkeep.without_reruns(read_table(spark, source, ER_HOURLY_STATUS)).drop("id")
+    database = _database(url, jdbc_options)
+    return store.sync_table(newest, "er_hourly_status", database, set_aside, rollup.MART_KEY)
+
+
+@command
+def sync_store(
+    spark: SparkSession,
+    data_dir: str,
+    database: str,
+    set_aside: str,
+    location: str = "",
+    jdbc_options: str = "",
+) -> Report:
+    """Copy a folder's directory and mart whole, each by its first column, into a database.
+
+    That is a jdbc: URL, or the name of a database in Spark's catalog with its files at --location.
+    """
+    if database.startswith("jdbc:"):
+        return store.sync_tables(spark, data_dir, _database(database, jdbc_options), set_aside)
+    return store.sync_tables(spark, data_dir, CatalogDatabase(database, location), set_aside)
 
 
 @command

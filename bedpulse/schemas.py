@@ -85,3 +85,15 @@ DIRECTORY_LIMITS = {
     "duty_eryn": 10,
     **dict.fromkeys(CAPABILITY_FLAGS.values(), 10),
 }
+
+# The relational copies of the directory and the mart: their columns, and the limits of their texts.
+RELATIONAL_TABLES = {
+    "er_hospitals": (ER_HOSPITALS, {**DIRECTORY_LIMITS, "region": 50}),
+    "er_hourly_status": (
+        """
+        id bigint, stat_hour timestamp_ntz, region string, avg_beds decimal(5,2), zero_count int,
+        total_hospitals int, saturation_pct decimal(5,2), created_at timestamp_ntz
+        """,
+        {"region": 20},
+    ),
+}

@@ -5,8 +5,11 @@ from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
+from bedpulse.functions.limits import fits_limits
 from bedpulse.session import runs_in_one_process
 
 TRIAL_URL_SETTING = "spark.bedpulse.trialDatabase.url"
@@ -45,24 +48,47 @@ class Database:
                 )
         return reader.load()
 
-    def append(self, rows: DataFrame, table: str, **options: str) -> None:
-        """Insert `rows`, one transaction per connection; a missing table is created."""
+    def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
         defaults = {"batchsize": "10000", "numPartitions": str(self.connections)}
-        writer = rows.write.format("jdbc").options(**{**defaults, **self.options, **options})
-        writer.options(url=self.url, dbtable=table).mode("append").save()
+        options = {**defaults, **self.options, "url": self.url, "dbtable": table}
+        return rows.write.format("jdbc").options(**options)
 
-    def upsert(self, rows: DataFrame, table: str, key: Sequence[str]) -> int:
+    def append(self, rows: DataFrame, table: str) -> None:
+        """Insert `rows`, one transaction per connection; a missing table is created."""
+        self._writer(rows, table).mode("append").save()
+
+    def create_if_missing(
+        self, like: DataFrame, table: str, key: Sequence[str], limits: Mapping[str, int]
+    ) -> None:
+        """Create a table for such rows, with these text `limits` and a unique index on `key`."""
+        lengths = ", ".join(f"{name} VARCHAR({limit})" for name, limit in limits.items())
+        writer = self._writer(like.limit(0), table).option("createTableColumnTypes", lengths)
+        try:
+            writer.mode("errorifexists").save()
+        except AnalysisException as refusal:
+            if "already exists" in str(refusal):
+                return
+            raise
+        index = f"{table.rpartition('.')[2]}_key"
+        self._execute(like.sparkSession, f"CREATE UNIQUE INDEX {index} ON {table} ({_quoted(key)})")
+
+    def upsert(
+        self, rows: DataFrame, table: str, key: Sequence[str], limits: Mapping[str, int]
+    ) -> int:
         """Update or insert `rows`, which have one row per `key`, all or none; return their number.
 
         The executors fill a staging table, and a single MERGE applies it. The first key column
-        must not be null; in the others null matches null.
+        must not be null; in the others null matches null. Every text in the key needs one of the
+        `limits`, and a text beyond its limit fails the upsert.
         """
         staging = f"{table}_{uuid.uuid4().hex[:12]}"
-        self.append(rows.limit(0), table)
+        fits = F.assert_true(fits_limits(limits), f"A text is too long for {table}").isNull()
+        self.create_if_missing(rows, table, key, limits)
         self.append(rows.limit(0), staging)
         try:
-            self.append(rows, staging)
-            return self._execute(rows.sparkSession, _merge(staging, table, dict(rows.dtypes), key))
+            self.append(rows.where(fits), staging)
+            merge = _merge(staging, table, rows.columns, key, limits)
+            return self._execute(rows.sparkSession, merge)
         finally:
             self._execute(rows.sparkSession, f"DROP TABLE {staging}")
 
@@ -74,22 +100,30 @@ class Database:
             return connection.createStatement().executeUpdate(statement)
 
 
-def _merge(staging: str, table: str, types: Mapping[str, str], key: Sequence[str]) -> str:
+def _quoted(columns: Sequence[str]) -> str:
+    return ", ".join(f'"{name}"' for name in columns)
+
+
+def _merge(
+    staging: str, table: str, columns: Sequence[str], key: Sequence[str], limits: Mapping[str, int]
+) -> str:
+    def staged(name: str) -> str:
+        # Spark stages texts as large objects, which not every database can compare. They are known
+        # to fit their declared length, and the target's side stays plain so that its index serves.
+        return f'CAST(s."{name}" AS VARCHAR({limits[name]}))' if name in limits else f's."{name}"'
+
     def equal(name: str) -> str:
-        # Spark creates texts as large objects, which not every database can compare.
-        value = 'CAST({}."{}" AS VARCHAR(1000))' if types[name] == "string" else '{}."{}"'
-        return f"{value.format('t', name)} = {value.format('s', name)}"
+        return f't."{name}" = {staged(name)}'
 
     # A plain equality comes first, or the database would have to compare all pairs of rows.
     matches = [equal(key[0])]
     matches += [f'({equal(name)} OR t."{name}" IS NULL AND s."{name}" IS NULL)' for name in key[1:]]
-    updates = ", ".join(f'"{name}" = s."{name}"' for name in types if name not in key)
-    columns = ", ".join(f'"{name}"' for name in types)
-    values = ", ".join(f's."{name}"' for name in types)
+    updates = ", ".join(f'"{name}" = {staged(name)}' for name in columns if name not in key)
+    values = ", ".join(map(staged, columns))
     return f"""
         MERGE INTO {table} t USING {staging} s ON {" AND ".join(matches)}
         WHEN MATCHED THEN UPDATE SET {updates}
-        WHEN NOT MATCHED THEN INSERT ({columns}) VALUES ({values})
+        WHEN NOT MATCHED THEN INSERT ({_quoted(columns)}) VALUES ({values})
     """
 
 
