@@ -8,6 +8,7 @@ from functools import cache
 from operator import itemgetter
 from xml.etree import ElementTree
 
+from bedpulse.schemas import TABLES
 from tests.support import read_rows
 
 KOREA = timedelta(hours=9)
@@ -72,7 +73,7 @@ def read_degrees(text: str) -> tuple[float | None, str | None]:
 
 def judged(row: dict) -> dict:
     try:
-        root = ElementTree.fromstring((row["body"] or "").encode())
+        root = ElementTree.fromstring(row["body"] or "")
         code = root.findtext("header/resultCode")
     except ElementTree.ParseError:
         root = code = None
@@ -85,13 +86,14 @@ def judged(row: dict) -> dict:
         "good": True,
     }
     outcome = next(name for name, applies in checks.items() if applies)
-    good = outcome == "good"
+    good, refused = outcome == "good", outcome in ("no_code", "api_error")
     elements = root.findall("body/items/item") if good else []
     return {
         **row,
         "outcome": outcome,
         "good": good,
         "result_code": code if outcome in ("good", "api_error") else None,
+        "result_msg": root.findtext("header/resultMsg", "알 수 없음") if refused else None,
         "total_count": read_integer(root.findtext("body/totalCount", ""))[0] if good else None,
         "items": [{child.tag: child.text or "" for child in reversed(item)} for item in elements],
     }
@@ -115,6 +117,24 @@ def response_gate(data_dir):
             yield {"feed": feed, **pick(answer, *shown)}
 
 
+def api_error_messages(data_dir):
+    def reason(answer: dict) -> tuple:
+        day = (answer["fetched_at"] + KOREA).date()
+        return day, answer["result_code"] or "", answer["result_msg"]
+
+    for feed in KNOWN_TAGS:
+        refusals = [own for own in answers(data_dir, feed) if own["result_msg"] is not None]
+        for key, calls in grouped(refusals, reason).items():
+            yield {
+                "feed": feed,
+                **dict(zip(("call_date", "result_code", "result_msg"), key)),
+                "refusals": len(calls),
+                "collectors": len({call["collector_id"] for call in calls}),
+                "first_seen": calls[0]["fetched_at"],
+                "last_seen": calls[-1]["fetched_at"],
+            }
+
+
 def feed_completeness_audit(data_dir):
     for feed in ("bed", "directory"):
         for answer in answers(data_dir, feed):
@@ -274,7 +294,11 @@ def directory_delistings(data_dir):
             for entry in entries.values():
                 if entry["collector_id"] == collector and entry["last_listed_at"] < time:
                     entry["absent_at"] = time
-    return [entry for entry in entries.values() if "absent_at" in entry]
+    stored = {row["hpid"]: row["duty_eryn"] == "1" for row in read_rows(data_dir, "er_hospitals")}
+    unseen = dict.fromkeys(["collector_id", "last_listed_at", "absent_at"])
+    found = [{**entry, "status": "dropped_out"} for entry in entries.values() if "absent_at" in entry]
+    found += [{"hpid": hpid, "status": "never_listed", **unseen} for hpid in stored.keys() - entries]
+    return [{**entry, "er_operator": stored.get(entry["hpid"], False)} for entry in found]
 
 
 def _directory_items(data_dir):
@@ -368,10 +392,35 @@ def feeds_to_hourly_status(data_dir):
         }
 
 
+def relational_store_sync(data_dir):
+    directory_limits = {name: limit for name, (_, limit) in DIRECTORY.items() if limit}
+    tables = {"er_hospitals": directory_limits | {"region": 50}, "er_hourly_status": {"region": 20}}
+    decimals = dict.fromkeys(["wgs84_lat", "wgs84_lon"], (10, 7))
+    decimals |= dict.fromkeys(["avg_beds", "saturation_pct"], (5, 2))
+    for table, limits in tables.items():
+        rows = read_rows(data_dir, table)
+        stored = [row for row in rows if all(len(row[n] or "") <= limits[n] for n in limits)]
+        for name in re.findall(r"(\w+) [a-z]", TABLES[table]):
+            values = [row[name] for row in stored if row[name] is not None]
+            size, scale = decimals.get(name, (limits.get(name), None))
+            yield {
+                "table_name": table,
+                "column_name": name,
+                "declared_size": size,
+                "declared_scale": scale,
+                "stored_rows": len(stored),
+                "rejected_rows": len(rows) - len(stored),
+                "null_count": len(stored) - len(values),
+                "max_length": max(map(len, values), default=None) if name in limits else None,
+            }
+
+
 WORKED_OUT = {
     expected.__name__: expected
     for expected in (
         response_gate,
+        api_error_messages,
+        relational_store_sync,
         feed_completeness_audit,
         feed_tag_profile,
         bed_feed_items,

@@ -9,25 +9,37 @@ from operator import itemgetter
 import pytest
 
 from bedpulse.functions.numbers import decimals_as_doubles
+from bedpulse.plans.dashboard.store import describe_columns, sync_table
 from bedpulse.plans.directory.items import directory_feed_items
 from bedpulse.plans.directory.upsert import directory_table
 from bedpulse.plans.feeds.audit import verdict_table
 from bedpulse.plans.feeds.beds import POLL_LOG, stage_bed_items
-from bedpulse.plans.feeds.notices import refresh_table, snapshot_table
+from bedpulse.plans.feeds.notices import load_notices, refresh_table, snapshot_table
 from bedpulse.plans.mart.rollup import FIGURES, MART_KEY, mart_table
+from bedpulse.plans.mart.runs import run_log
 from bedpulse.plans.observations.export import realtime_event_export
+from bedpulse.plans.observations.retention import summary_table
 from bedpulse.plans.observations.table import loaded_between, observation_table
 from bedpulse.plans.topic.quarantine import accepted_events, quarantined_records
 from bedpulse.schemas import RESPONSES, TABLES
+from bedpulse.sinks.catalog import CatalogDatabase
 from bedpulse.sinks.releases import current_release
 from bedpulse.sources.database import trial_database
 from bedpulse.sources.events import EVENT_FIELDS
-from bedpulse.sources.tables import read_table, table_location
+from bedpulse.sources.tables import load, read_table, table_location
 from bedpulse.sources.topic import FolderTopic
 from bedpulse.streaming.board import board_table
 from tests import brute_force
 from tests.odd_rows import minutes, xml_answer, xml_item
-from tests.support import as_dicts, assert_same_rows, crash_after_commits, read_rows, stated_result
+from tests.support import (
+    as_dicts,
+    assert_same_rows,
+    crash_after_commits,
+    read_rows,
+    stated_result,
+    write_rows,
+    write_tables,
+)
 from tests.test_results import expected_rows
 
 FACTS_AND_DIRECTORY = {"observations": "@er_realtime", "directory": "@er_hospitals"}
@@ -75,16 +87,35 @@ def test_notice_load_is_repeatable_and_reports_each_refresh(spark, run, tmp_path
     for _ in range(2):
         report = run("load-notices", messages="@message_responses", target=tmp_path)
         assert report == {"notices": len(notices), "refreshes": len(expected)}
-    assert_same_rows(snapshot_table(spark, str(tmp_path)).read(), notices)
+    assert_same_rows(snapshot_table(spark, str(tmp_path)).read().select(*notices[0]), notices)
     refreshes = refresh_table(spark, str(tmp_path)).read().collect()
     assert {(r.collector_id, r.refreshed_at): r.snapshot_hospitals for r in refreshes} == expected
 
 
+def test_notices_are_the_same_however_their_answers_are_split_or_repeated(spark, tmp_path, odd_dir):
+    answers, once, split = load(spark, odd_dir, "message_responses"), tmp_path / "a", tmp_path / "b"
+    load_notices(answers, str(once))
+    for third in (2, 0, 1, 2):
+        load_notices(answers.where(f"pmod(response_id, 3) = {third}"), str(split))
+    for table in (snapshot_table, refresh_table):
+        assert_same_rows(table(spark, str(split)).read(), as_dicts(table(spark, str(once)).read()))
+
+
+def test_a_new_run_after_a_crash_between_topic_and_log_publishes_nothing(spark, run, tmp_path):
+    places = {name: str(tmp_path / name) for name in ("snapshots", "topic", "poll_log")}
+    with crash_after_commits(1):
+        run("publish-beds", polls="@bed_responses", label="first", **places)
+    events = FolderTopic(places["topic"]).published(spark).count()
+    assert run("publish-beds", polls="@bed_responses", label="second", **places)["events"] == 0
+    logged = read_table(spark, places["poll_log"], POLL_LOG).groupBy().sum("events").first()[0]
+    assert FolderTopic(places["topic"]).published(spark).count() == logged == events > 0
+
+
 def test_failed_answers_are_quarantined_with_their_bodies(spark, run, tmp_path, odd_dir):
     report = run("gate-responses", feed="bed", source="@bed_responses", target=tmp_path)
     failed = [answer for answer in brute_force.answers(odd_dir, "bed") if not answer["good"]]
     assert report["quarantined"] == len(failed)
-    columns = ("response_id", "outcome", "body")
+    columns = ("response_id", "outcome", "result_msg", "body")
     quarantine = verdict_table(spark, str(tmp_path)).read().where("quarantined").select(*columns)
     assert_same_rows(quarantine, [brute_force.pick(answer, *columns) for answer in failed])
 
@@ -113,6 +144,9 @@ def test_directory_upsert_is_repeatable_and_sets_faults_aside(spark, run, tmp_pa
         "failed_fetches": sum(not fetch["good"] for fetch in fetches),
         "rejected_items": len(too_long),
     }
+    columns = ("response_id", "result_msg", "body")
+    failed = [brute_force.pick(fetch, *columns) for fetch in fetches if not fetch["good"]]
+    assert_same_rows(released(spark, tmp_path / "aside", "failed_fetches").select(*columns), failed)
     rejected = released(spark, tmp_path / "aside", "rejected_items").collect()
     assert {(item.response_id, item.item_no) for item in rejected} == too_long
     assert all(item.reason.startswith("too_long: ") for item in rejected)
@@ -165,6 +199,27 @@ def test_running_an_interval_twice(spark, run, tmp_path, odd_dir, caplog, mode,
     assert_same_rows(stored_mart(spark, tmp_path), expected * copies)
 
 
+def test_replacing_an_hour_writes_only_that_hour(spark, run, tmp_path, odd_dir):
+    run("backfill-mart", **FACTS_AND_DIRECTORY, target=tmp_path)
+    whole = stated_result("hourly_status_backfill", odd_dir)
+    others = [row for row in whole if row["stat_hour"] != minutes(300)]
+    options = {"start": "2026-03-07T16:00", "end": "2026-03-07T17:00", "target": tmp_path}
+    report = run("load-hours", **options, **FACTS_AND_DIRECTORY)
+    assert report == {"rows": len(whole) - len(others), "replaced": 1} and report["rows"]
+    (logged,) = run_log(spark, str(tmp_path)).read().collect()
+    assert (logged.range_start, logged.range_end) == (minutes(300), minutes(360))
+
+    nobody = write_rows(tmp_path.parent / "nobody.parquet", "er_hospitals", [])
+    options |= {"observations": "@er_realtime", "directory": nobody, "label": "emptying"}
+    for allowed in (1, 0):
+        with crash_after_commits(allowed):
+            run("load-hours", **options)
+    assert_same_rows(stored_mart(spark, tmp_path), whole)
+    run("load-hours", **options)
+    seen_by_queries = read_table(spark, str(tmp_path), TABLES["er_hourly_status"])
+    assert_same_rows(decimals_as_doubles(seen_by_queries.select(*others[0])), others)
+
+
 def test_a_second_pass_inserts_nothing(run, tmp_path, odd_dir):
     run("import-table", name="er_hourly_status", source="@er_hourly_status", target=tmp_path)
     options = {"source": "@hourly_runs", "target": tmp_path, "mode": "insert-missing"}
@@ -192,12 +247,16 @@ def test_compaction_accounts_for_every_row_and_keeps_dates_apart(spark, run, tmp
     rows = read_rows(odd_dir, "er_realtime")
     kept_ids = {row["id"] for row in stated_result("realtime_compaction", odd_dir)}
     unnamed = sum(not row["hpid"] for row in rows)
+    for allowed in (0, 1, 1):
+        with crash_after_commits(allowed):
+            run("compact", source="@er_realtime", **places)
     assert run("compact", source="@er_realtime", **places) == {
         "read": len(rows),
         "set_aside": unnamed,
         "copies_dropped": len(rows) - unnamed - len(kept_ids),
         "kept": len(kept_ids),
     }
+    assert observation_table(spark, str(places["set_aside"])).read().count() == unnamed
     again = run("compact", source=places["target"], **places)
     assert again["read"] == again["kept"] == len(kept_ids)
 
@@ -220,6 +279,41 @@ def test_a_daily_compaction_leaves_earlier_days_alone(spark, run, tmp_path, odd_
     assert run("compact", target=target, set_aside=tmp_path / "aside") == {}
 
 
+def test_archiving_day_by_day_and_with_crashes_loses_and_doubles_nothing(spark, run, tmp_path):
+    rows = [
+        {"id": n, "hpid": ["A", "", None][n % 3], "hvec": n % 4 or None, "created_at": minutes(n * 25)}
+        for n in range(330)
+    ]
+    places = {name: str(tmp_path / name) for name in ("target", "archive", "summary")}
+    data_dir = write_tables(tmp_path / "tables", er_realtime=rows)
+    source = table_location(data_dir, "er_realtime")
+    run("import-table", name="er_realtime", source=source, target=places["target"])
+    run("archive-observations", **places, days_to_keep=6)
+    for days, allowed in ((5, 1), (4, 2)):
+        with crash_after_commits(allowed):
+            run("archive-observations", **places, days_to_keep=days)
+
+    first_kept = rows[-1]["created_at"].date() - timedelta(days=2)
+    old = sum(row["created_at"].date() < first_kept for row in rows)
+    assert run("archive-observations", **places)["kept"] == 330 - old
+    assert run("archive-observations", **places)["archived"] == 0
+    for place, expected in (("archive", rows[:old]), ("target", rows[old:])):
+        assert_same_rows(observation_table(spark, places[place]).read().select(*rows[0]), expected)
+    summary = summary_table(spark, places["summary"]).read()
+    assert_same_rows(summary, stated_result("realtime_retention", data_dir))
+
+
+def test_a_region_backfill_changes_only_regions_and_only_once(spark, run, tmp_path, odd_dir):
+    run("import-table", name="er_realtime", source="@er_realtime", target=tmp_path)
+    filled = {row["id"]: row for row in stated_result("realtime_region_backfill", odd_dir)}
+    sources = Counter(row["region_source"] for row in filled.values())
+    first, second = (run("backfill-regions", target=tmp_path, directory="@er_hospitals") for _ in "12")
+    assert Counter(first) == sources + Counter(rows=len(filled)) and second["stored"] == len(filled)
+    rows = read_rows(odd_dir, "er_realtime")
+    expected = [row | {"region": filled[row["id"]]["region"]} for row in rows]
+    assert_same_rows(observation_table(spark, str(tmp_path)).read().select(*rows[0]), expected)
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 def test_exported_events_lose_nothing(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -263,20 +357,46 @@ def test_the_directory_is_upserted_into_a_database(spark, run, tmp_path, odd_dir
     database, fetched = trial_database(spark), tmp_path / "fetched"
     run("upsert-directory", source="@directory_responses", target=fetched, set_aside=tmp_path / "x")
     for source in ("@er_hospitals", fetched, fetched):
-        run("sync-directory", source=source, url=database.url)
+        run("sync-directory", source=source, url=database.url, set_aside=tmp_path / "unfit")
     stored = decimals_as_doubles(database.read(spark, "er_hospitals"))
     assert_same_rows(stored, brute_force.directory_daily_upsert(odd_dir))
 
 
-def test_a_mart_in_a_database_keeps_one_row_per_hour_and_region(spark, run, odd_dir):
+def test_a_mart_in_a_database_keeps_one_row_per_hour_and_region(spark, run, tmp_path, odd_dir):
     database, expected = trial_database(spark), stated_result("hourly_status_dedupe", odd_dir)
     for _ in range(2):
-        report = run("sync-mart", source="@er_hourly_status", url=database.url)
-        assert report == {"rows": len(expected)}
+        report = run("sync-mart", source="@er_hourly_status", url=database.url, set_aside=tmp_path)
+        assert report == {"rows": len(expected), "rejected": 0}
     stored = decimals_as_doubles(database.read(spark, "er_hourly_status"))
     assert_same_rows(stored, [brute_force.pick(row, *stored.columns) for row in expected])
 
 
+@pytest.mark.parametrize("over_jdbc", [True, False])
+def test_relational_copies_declare_and_enforce_their_limits(spark, tmp_path, over_jdbc):
+    store = trial_database(spark) if over_jdbc else CatalogDatabase("beds", str(tmp_path / "beds"))
+
+    def entries(*rows: tuple):
+        return spark.createDataFrame(list(rows), "hpid string, hpname string, hpbdn bigint")
+
+    first = entries(("A", "한" * 100, 1), ("a", None, 2), ("B", "x" * 101, 3), ("C", "", 2**31))
+    assert sync_table(first, "er_hospitals", store, str(tmp_path)) == {"rows": 2, "rejected": 2}
+    rejected = released(spark, tmp_path / "er_hospitals", "rejected").select("hpid", "reason")
+    assert dict(rejected.collect()) == {"B": "too_long: hpname", "C": "out_of_range: hpbdn"}
+
+    sync_table(entries(("A", "", 4), ("D", "d", 5)), "er_hospitals", store, str(tmp_path))
+    with pytest.raises(Exception, match="truncation|EXCEED_LIMIT_LENGTH"):
+        store.upsert(entries(("A", "new", 6), ("E", "x" * 101, 7)), "er_hospitals", ["hpid"], {"hpid": 20})
+    stored = store.read(spark, "er_hospitals")
+    assert sorted(stored.collect()) == [("A", "", 4), ("D", "d", 5), ("a", None, 2)]
+    assert describe_columns(stored).collect()[1] == ("hpname", 100, None, 3, 1, 1)
+
+
+def test_copying_the_store_again_changes_nothing(spark, run, tmp_path, odd_dir):
+    options = {"database": "copies", "location": tmp_path / "db", "set_aside": tmp_path / "aside"}
+    assert run("sync-store", data_dir=odd_dir, **options) == run("sync-store", data_dir=odd_dir, **options)
+    assert_same_rows(spark.table("copies.er_hourly_status"), read_rows(odd_dir, "er_hourly_status"))
+
+
 def test_streams_hand_polls_on_from_the_landing_folder_to_the_board(spark, run, tmp_path, odd_dir):
     places = {name: tmp_path / name for name in ("snapshots", "topic", "poll_log")}
     run("stream-beds", "--once", polls="@bed_responses", checkpoint=tmp_path / "first", **places)

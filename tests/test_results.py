@@ -20,6 +20,7 @@ SIZE_DEPENDENT = [
     "directory_delistings",
     "directory_duplicate_groups",
     "delivery_lag",
+    "realtime_region_backfill",
     "reporting_gaps",
     "bed_count_outliers",
     "nearest_available_er",

@@ -84,7 +84,7 @@ def test_batch_cuts_and_crashes_change_nothing(spark, tmp_path, odd_dir, name):
     rows = read_rows(odd_dir, rig.table)
     rig.run(rows[0::4])
     rig.land(rows[1::4])
-    tables_written = 3 if name == "stream_saturation_alerts" else 1
+    tables_written = {"stream_saturation_alerts": 3, "stream_reporting_sessions": 2}.get(name, 1)
     for allowed in [0] + [1] * tables_written:
         with crash_after_commits(allowed):
             rig.run()
@@ -110,6 +110,54 @@ def test_polls_are_published_once_across_batches_and_crashes(spark, tmp_path, od
     assert_same_rows(published_events(spark, topic), expected_rows("bed_feed_publish", odd_dir))
 
 
+def payloads(spark, count: int):
+    return spark.range(count).selectExpr("id AS source_id", "X'7B7D' AS payload")
+
+
+def test_a_publication_that_crashed_and_was_retried_is_streamed_once(spark, tmp_path):
+    rig, topic = Rig(spark, tmp_path, start_ingest), FolderTopic(str(tmp_path / "topic"))
+    with crash_after_commits(0):
+        topic.publish(payloads(spark, 10), "poll-1")
+    for stored in (0, 10):
+        start_ingest(topic.stream(spark), rig.target, rig.schedule).awaitTermination()
+        assert observation_table(spark, rig.target).read().count() == stored
+        topic.publish(payloads(spark, 10), "poll-1")
+
+
+def test_a_publication_that_ends_while_the_stream_runs_is_not_lost(spark, tmp_path):
+    rig, topic = Rig(spark, tmp_path, start_ingest), FolderTopic(str(tmp_path / "topic"))
+    topic.publish(payloads(spark, 1))
+    schedule = Schedule(rig.schedule.checkpoint, "200 milliseconds")
+    query = start_ingest(topic.stream(spark), rig.target, schedule)
+    try:
+        with topic.table(spark).commits.appending() as folder:
+            payloads(spark, 5).write.parquet(folder)
+            query.processAllAvailable()
+            assert observation_table(spark, rig.target).read().count() == 1
+        for _trigger_that_may_have_listed_too_early in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert observation_table(spark, rig.target).read().count() == 6
+
+
+@pytest.mark.parametrize(
+    "name, history",
+    [("stream_saturation_alerts", "readings"), ("stream_reporting_sessions", "sessions")],
+)
+def test_events_in_order_leave_the_history_unread(spark, tmp_path, name, history):
+    start, table = JOBS[name]
+    rig = Rig(spark, tmp_path, start)
+    rig.run([record(1, "A", 0, 3), record(2, "A", 60, 0), record(3, "B", 900, 1)])
+    files = {path: path.read_bytes() for path in tmp_path.glob(f"target/{history}/*/*.parquet")}
+    for path in files:
+        path.write_text("unreadable")
+    rig.run([record(4, "A", 65, 2), record(5, "C", -900, 1)])
+    for path, content in files.items():
+        path.write_bytes(content)
+    assert files and table(spark, rig.target).read().where("hpid = 'A'").count() == 2
+
+
 def test_alerts_in_time_order_without_broadcasts(spark, nothing_is_small, tmp_path, odd_dir):
     rig = rig_for(spark, tmp_path, "stream_saturation_alerts", odd_dir)
     rows = sorted(read_rows(odd_dir, "bed_topic"), key=lambda row: row["logged_at"])
@@ -158,8 +206,28 @@ def test_an_hour_is_closed_once_and_then_ignores_late_events(spark, tmp_path):
     assert closed() == [(minutes(KOREA_MINUTES), 2), (minutes(KOREA_MINUTES + 60), 1)]
 
 
+def test_a_fast_clock_counts_in_its_own_hour_and_late_events_are_counted(spark, tmp_path):
+    entry = {"hpid": "A", "region": "서울", "updated_at": minutes(0)}
+    directory = write_rows(tmp_path / "directory.parquet", "er_hospitals", [entry])
+    settings = {"directory": directory, "lateness": timedelta(minutes=1)}
+    rig = Rig(spark, tmp_path, hourly.start_closed_hours, **settings)
+    rig.run([record(1, "A", 10, 1), record(2, "A", 150, 1, logged=20)])
+    rig.run([record(3, "A", 30, 1), record(4, "A", 61, 1)])
+    rig.land([record(5, "A", 40, 1, logged=170), record(6, "A", 170, 1), record(7, "A", 181, 1)])
+    for allowed in (0, 1, 1):
+        with crash_after_commits(allowed):
+            rig.run()
+    rig.run()
+
+    closed = mart_table(spark, rig.target).read().select("stat_hour", "total_hospitals").collect()
+    assert sorted(closed) == [(minutes(KOREA_MINUTES + 60 * n), own) for n, own in enumerate([2, 1, 2])]
+    progress = hourly.HourCloser(spark, rig.schedule.checkpoint).progress()
+    assert progress == (minutes(KOREA_MINUTES + 180), 1)
+
+
 def test_closed_hours_are_the_earlier_part_of_the_live_mart(spark, sample_dir):
-    newest = max(event["event_time"] for event in stated_result("usable_events", sample_dir))
+    events = stated_result("usable_events", sample_dir)
+    newest = max(min(own["event_time"], own["logged_at"] + timedelta(hours=9)) for own in events)
     live = stated_result("stream_hourly_status", sample_dir)
     expected = [row for row in live if row["stat_hour"] <= newest - timedelta(hours=2)]
     assert 0 < len(expected) < len(live)
@@ -200,10 +268,14 @@ def test_a_running_stream_picks_up_what_lands(spark, tmp_path):
 
 
 def test_a_database_batch_that_was_cut_short_is_completed_not_doubled(spark, tmp_path):
-    records = [record(n, "A", n, 1) for n in range(6)]
+    records = [record(n, "A" * 20 + "overlong" * (n == 6), n, 1) for n in range(7)]
     source = write_rows(tmp_path / "topic.parquet", "bed_topic", records)
     batch, database = to_observations(read_table(spark, source, BED_TOPIC)), trial_database(spark)
+    aside = database_load.unfit_rows(spark, str(tmp_path / "aside"))
     for delivered in (batch.where(F.col("topic_offset") < 2), batch, batch):
-        database_load.database_writer(database, "loaded")(delivered, "stream-0")
-    stored = database.read(spark, "loaded").collect()
-    assert sorted(row.topic_offset for row in stored) == list(range(6))
+        database_load.database_writer(database, "loaded", aside)(delivered, "stream-0")
+    stored = database.read(spark, "loaded")
+    assert sorted(row.topic_offset for row in stored.collect()) == list(range(6))
+    assert aside.read().select("topic_offset", "too_long").collect() == [(6, "hpid")]
+    with pytest.raises(Exception, match="duplicate key"):
+        database.append(batch.limit(1).withColumn("load_batch", F.lit("stream-0")), "loaded")
