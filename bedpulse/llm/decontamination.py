@@ -10,7 +10,6 @@ then decides. Windows that weigh too little to reach that similarity need no fin
 The benchmark is broadcast in shards of bounded size, so documents are never shuffled.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -31,7 +30,9 @@ from bedpulse.scratch import Stored
 
 # Weights are whole numbers, so that sums are exact; this many make one unit of log frequency.
 _WEIGHT_STEPS = 16
-_WINDOWS_AT_ONCE = 1 << 14
+# These bound the memory of an index, and of one step of a search in it.
+_ITEMS_PER_SHARD = 40_000
+_WINDOWS_AT_ONCE = 1 << 11
 
 _MATCH = np.dtype(
     [(name, np.int64) for name in ("text", "item", "first_word", "distance")]
@@ -210,8 +211,9 @@ def find_benchmark_items(
     texts = documents.select(*document_key(), whole_text().alias("text"))
     unnest = F.inline_outer if with_clean else F.inline
     with Workspace() as work:
-        weighted = _weighted_shingles(work, benchmark, rule)
-        shards = max(1, math.ceil(weighted.size / shingles_per_shard))
+        items = work.store(_shingled_items(benchmark, rule), "items")
+        weighted = work.store(_weighted_shingles(items), "item-shingles")
+        shards = 1 + max(weighted.size // shingles_per_shard, items.size // _ITEMS_PER_SHARD)
         shard_of = F.pmod(F.xxhash64("item_id", "item_key"), F.lit(shards))
         found = [
             _matches_in(weighted.rows.where(shard_of == shard), rule) for shard in range(shards)
@@ -253,28 +255,28 @@ def drop_contaminated(
     return join_keys(documents, contaminated, "anti")
 
 
-def _weighted_shingles(work: Workspace, benchmark: DataFrame, rule: MatchRule) -> Stored:
-    """A row for each item and distinct shingle, with its `copies` there and its `weight`."""
+def _shingled_items(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     shingled = per_text(
         whole_text(),
         partial(_item_shingles, rule.shingle_words),
         "struct<n_words: bigint, shingles: array<struct<shingle: bigint, copies: bigint>>>",
     )
-    items = work.store(
-        benchmark.select(
-            F.monotonically_increasing_id().alias("item"),
-            F.col("item_id").cast("bigint"),
-            F.xxhash64("text").alias("item_key"),
-            shingled.alias("words"),
-        ),
-        "items",
+    return benchmark.select(
+        F.monotonically_increasing_id().alias("item"),
+        F.col("item_id").cast("bigint"),
+        F.xxhash64("text").alias("item_key"),
+        shingled.alias("words"),
     )
+
+
+def _weighted_shingles(items: Stored) -> DataFrame:
+    """A row for each item and distinct shingle, with its `copies` there and its `weight`."""
     rows = items.rows.select(
         "item", "item_id", "item_key", "words.n_words", F.inline("words.shingles")
     )
     weight = F.round(_WEIGHT_STEPS * F.log1p(items.size / F.count("*"))).cast("bigint")
     weights = rows.groupBy("shingle").agg(weight.alias("weight"))
-    return work.store(rows.join(weights, "shingle"), "item-shingles")
+    return rows.join(weights, "shingle")
 
 
 def _matches_in(shard_rows: DataFrame, rule: MatchRule) -> Column:

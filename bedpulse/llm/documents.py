@@ -55,24 +55,20 @@ def precedence(*then: str) -> Column:
 
 
 def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
-    """At most `most` rows to train on, chosen by the hash of `key` and so the same in every run."""
+    """At most `most` distinct rows, chosen by the hash of `key` and so the same in every run."""
     lot = F.pmod(F.xxhash64(key), F.lit(_SAMPLE_STEPS))
     share = min(1, 2 * most / max(rows.count(), 1))
-    return rows.where(lot < int(share * _SAMPLE_STEPS)).orderBy(lot, *rows.columns).limit(most)
+    drawn = rows.where(lot < int(share * _SAMPLE_STEPS)).distinct()
+    return drawn.orderBy(lot, *rows.columns).limit(most)
 
 
-def join_by_key(documents: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
-    """Join documents to a stored table that has the columns of `document_key`."""
+def join_keys(documents: DataFrame, keys: Counted, how: str) -> DataFrame:
+    """Join documents to stored rows that hold a `document_key` and at most a few more numbers."""
+    keyed = F.broadcast(keys.rows) if keys.size <= BROADCAST_KEYS else keys.rows
     same_id = documents["doc_id"].eqNullSafe(keyed["doc_id"])
     return documents.join(keyed, same_id & (F.xxhash64(documents["text"]) == keyed.text_key), how)
 
 
-def join_keys(documents: DataFrame, keys: Counted, how: str) -> DataFrame:
-    """Like `join_by_key` for counted rows of a few numbers, which are broadcast if few enough."""
-    few = keys.size <= BROADCAST_KEYS
-    return join_by_key(documents, F.broadcast(keys.rows) if few else keys.rows, how)
-
-
 def keep_once(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     """One row of each document that is `kept`, by `decisions` with a row for every input row."""
     changes = store(

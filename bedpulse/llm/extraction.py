@@ -64,12 +64,11 @@ class _Lesson(NamedTuple):
 def fit_block_labeller(
     pages: DataFrame, max_pages: int = 400, max_page_bytes: int = 200_000, steps: int = 300
 ) -> BiLstm:
-    """Train on a sample of at most `max_pages` of the pages that have at most `max_page_bytes`."""
-    small = pages.select(whole_text("html").alias("html")).where(
-        F.octet_length("html") <= max_page_bytes
-    )
+    """Train on a sample of at most `max_pages` pages, each of at most `max_page_bytes`."""
+    html = whole_text("html")
+    small = pages.select(F.when(F.octet_length(html) <= max_page_bytes, html).alias("html"))
     sample = bounded_sample(small, "html", max_pages).toArrow()["html"]
-    return _learn(sample.to_pylist(), steps)
+    return _learn(sample.drop_null().to_pylist(), steps)
 
 
 def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
@@ -128,7 +127,7 @@ def _features(blocks: list[Block]) -> np.ndarray:
 
 def _learn(htmls: list[str], steps: int) -> BiLstm:
     random = np.random.default_rng(0)
-    teachers = (leaf_blocks(html) for html in dict.fromkeys([_PLAIN_PAGE, *htmls]))
+    teachers = map(leaf_blocks, [_PLAIN_PAGE, *htmls])
     lessons = [
         _lesson(blocks, random)
         for blocks in teachers
@@ -170,7 +169,8 @@ def _with_guests(lesson: _Lesson, random: np.random.Generator) -> _Lesson:
     at = random.integers(len(lesson.places) + 1) if as_furniture else random.choice(content) + 1
     rows = np.insert(np.arange(len(lesson.places)), at, guests)
     grown = _Lesson(*(values[rows] for values in lesson))
-    grown.landmarks[at : at + len(guests)] = Landmark.FURNITURE if as_furniture else Landmark.CONTENT
+    landmark = Landmark.FURNITURE if as_furniture else Landmark.CONTENT
+    grown.landmarks[at : at + len(guests)] = landmark
     grown.places[at : at + len(guests)] = lesson.places.max() + 1
     return grown
 
@@ -178,7 +178,8 @@ def _with_guests(lesson: _Lesson, random: np.random.Generator) -> _Lesson:
 def _rearranged(lesson: _Lesson, random: np.random.Generator, shuffles: bool) -> _Lesson:
     """Leave some places of the page out and lengthen others; if it `shuffles`, reorder them too."""
     places = lesson.places.max() + 1
-    copies = random.choice([0, 1, 3], places, p=[0.25, 0.6, 0.15])[lesson.places]
+    stays = random.random(places) > 0.8 * random.random()
+    copies = (stays * random.choice([1, 1, 1, 3], places))[lesson.places]
     rows = np.repeat(np.arange(len(copies)), copies if copies.any() else 1)
     rows = np.sort(random.permutation(rows)[:_BLOCKS_PER_LESSON])
     if shuffles:

@@ -23,6 +23,7 @@ from bedpulse.llm.counting import most_frequent
 from bedpulse.llm.documents import whole_text
 from bedpulse.llm.tasks import MEGABYTE, Columns, Workspace, per_slice, per_text
 from bedpulse.llm.text import eight_bytes, text_bytes
+from bedpulse.operators.joins import lookup_join
 
 UNDETERMINED = "und"
 
@@ -41,7 +42,7 @@ class ContextTree:
         self.contexts = pd.Index(contexts)
         self.totals, self.kinds = np.bincount(context, counts), np.bincount(context)
 
-        # What a context's bytes count for in the next shorter context, where an escape excludes them.
+        # What a context's bytes count for in the next shorter one, where an escape excludes them.
         in_shorter = np.zeros(len(grams))
         for length in range(1, order + 1):
             own = grams >> 8 * (length + 1) == 1
@@ -98,8 +99,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count contexts of up to `order` bytes in every `text` that has a `lang`.
 
-    The trees hold at most `max_grams` counts together. Beyond that, the rarest contexts are left
-    out, and their bytes are coded by the shorter contexts that stay. Repeated rows count again.
+    The trees hold at most `max_grams` counts together. Beyond that, the contexts that are rarest
+    within their language are left out, and their bytes are coded by the shorter contexts that stay.
+    Repeated rows count again.
     """
     if not 0 <= order <= _LONGEST_ORDER:
         raise ValueError(f"The order must be from 0 to {_LONGEST_ORDER}")
@@ -124,7 +126,11 @@ def fit_language_model(
         .withColumn("context_count", F.sum("count").over(context))
     )
     with Workspace() as work:
-        kept = most_frequent(work.store(counts, "grams"), "context_count", max_grams).toArrow()
+        grams = work.store(counts, "grams")
+        totals = grams.rows.groupBy("lang").agg(F.max("context_count").alias("total"))
+        weighed = lookup_join(grams, work.store(totals, "languages"), ["lang"])
+        shares = weighed.selectExpr("lang", "gram", "count", "context_count / total AS share")
+        kept = most_frequent(grams.reshaped(shares), "share", max_grams).toArrow()
     trees = {}
     for lang in sorted(pc.unique(kept["lang"]).to_pylist()):
         own = kept.filter(pc.field("lang") == lang)
@@ -142,7 +148,7 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     found = F.lit(None).cast(fields)
     if model.trees:
         shared = documents.sparkSession.sparkContext.broadcast(model)
-        best = per_text(whole_text(), lambda texts: shared.value.predict(texts), fields, 4 * MEGABYTE)
+        best = per_text(whole_text(), lambda own: shared.value.predict(own), fields, 4 * MEGABYTE)
         found = F.when(F.col("text").rlike(r"\p{L}"), best)
     return documents.withColumns(
         {

@@ -45,7 +45,7 @@ class Vocabulary:
 
     @classmethod
     def of(cls, scores: dict[bytes, float], end_probability: float = 0.001) -> "Vocabulary":
-        """Normalise the scores. Bytes that are no piece get the lowest, so that any text has one."""
+        """Normalise the scores. Bytes that are no piece get the lowest, so any text can be cut."""
         lowest = min(scores.values())
         complete = {bytes([byte]): lowest for byte in range(256)} | scores
         values = np.array(list(complete.values()))

@@ -19,7 +19,8 @@ NAMES = (
 
 _GNU_NOTICE = (
     "you can redistribute it and/or modify it under the terms of the {%s} as published by the Free"
-    " Software Foundation, either {version %s} of the License, or (at your option) any later version"
+    " Software Foundation, either {version %s} of the License, or (at your option) any later"
+    " version"
 )
 _GNU_LICENSES = {
     "gpl-2.0": ("GNU General Public License", "2"),

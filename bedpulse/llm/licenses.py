@@ -54,7 +54,7 @@ class _Templates:
         self.labels = pa.array([own.label for own in templates])
         self.is_name = np.array([own.is_name for own in templates])
         self.texts = [self.words.get_indexer(own.values) for own in parts]
-        self.key_phrases = [list(map(range, own.offsets[1:-1:2], own.offsets[2::2])) for own in parts]
+        self.key_phrases = [[*map(range, own.offsets[1:-1:2], own.offsets[2::2])] for own in parts]
 
     def numbers(self, texts: pa.Array) -> Ragged:
         hashes = _word_hashes(texts)

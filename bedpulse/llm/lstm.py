@@ -59,7 +59,7 @@ class BiLstm:
         order, steps, gates, cells, states, logits = self._forward(sequences)
         rows = len(labels)
         errors = ((_sigmoid(logits) - labels) / rows).astype(gates.dtype)[order, None]
-        d_states, d_cells, d_gates = np.zeros_like(states), np.zeros_like(cells), np.empty_like(gates)
+        d_states, d_cells, d_gates = map(np.zeros_like, (states, cells, gates))
         d_states[:, :rows] = errors * self.weights["output"].mT
         earlier_states = np.empty_like(states[:, :rows])
         for now, before in reversed(steps):

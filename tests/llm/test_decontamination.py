@@ -39,7 +39,8 @@ def similarities(texts: list[list[str]], items: list[list[str]]) -> dict[tuple[i
         for doc_id, text in enumerate(texts):
             if shingle_counts(text) & wanted:
                 windows = (shingle_counts(text[n : n + len(item)]) for n in range(len(text)))
-                best[doc_id, item_id] = max(weight(own & wanted) for own in windows) / weight(wanted)
+                shared = max(weight(own & wanted) for own in windows)
+                best[doc_id, item_id] = shared / weight(wanted)
     return best
 
 
@@ -53,13 +54,15 @@ def planted():
         passage = draw.choice(items)[: draw.choice([None, None, -3, 12])]
         for _ in range(draw.randrange(3)):
             passage[draw.randrange(len(passage))] = "edited"
-        texts.append(words(draw.randrange(20), -n - 1) + passage + words(draw.randrange(20), n + 0.5))
+        before, after = (words(draw.randrange(20), seed) for seed in (-n - 1, n + 0.5))
+        texts.append(before + passage + after)
     return texts, items, {pair: s for pair, s in similarities(texts, items).items() if s >= 0.8}
 
 
 def matched(spark, texts, items, **settings) -> dict:
-    tables = numbered(spark, [*map(" ".join, texts)]), benchmark(spark, enumerate(map(" ".join, items)))
-    found = find_benchmark_items(*tables, **settings).collect()
+    corpus = numbered(spark, [*map(" ".join, texts)])
+    questions = benchmark(spark, enumerate(map(" ".join, items)))
+    found = find_benchmark_items(corpus, questions, **settings).collect()
     return {(row.doc_id, row.item_id): row.similarity for row in found}
 
 
@@ -109,7 +112,8 @@ def test_exactly_the_planted_documents_of_the_sample_are_flagged(spark, sample_d
 
 def test_odd_rows_on_both_sides(spark, odd):
     tail = " ".join(LONG_TEXT.split()[-20:])
-    items = benchmark(spark, [(None, tail), (1, TWICE), (1, TWICE), (2, TWICE), (3, None), (4, "?")])
+    rows = [(None, tail), (1, TWICE), (1, TWICE), (2, TWICE), (3, None), (4, "?")]
+    items = benchmark(spark, rows)
     flags = flag_contaminated(odd, items).collect()
     assert len(flags) == len(set(ODD_ROWS))
     found = [(row.doc_id, row.n_items, row.first_word) for row in flags if row.contaminated]

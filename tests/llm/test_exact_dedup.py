@@ -45,8 +45,9 @@ def test_only_runs_of_ascii_white_space_are_levelled(spark):
 def test_spilled_subtrees_and_a_hot_text_change_nothing(spark, nothing_is_small):
     texts = ["hot text" if n % 3 == 0 else prose(12, n % 200) for n in range(600)]
     owners = by_id(find_exact_copies(numbered(spark, texts), trie_bytes=30_000))
-    found = [(owners[n].keep_id, owners[n].group_size, owners[n].kept) for n in range(600)]
-    assert found == [(texts.index(t), texts.count(t), texts.index(t) == n) for n, t in enumerate(texts)]
+    for n, text in enumerate(texts):
+        expected = (texts.index(text), texts.count(text), texts.index(text) == n)
+        assert (owners[n].keep_id, owners[n].group_size, owners[n].kept) == expected
 
 
 def test_odd_rows(odd):

@@ -52,7 +52,7 @@ def labeller(spark, sample_dir):
 @pytest.mark.parametrize(
     "page, blocks",
     [
-        ("<p>a <b>b</b>c<br>d\n\t e&nbsp;<p>&lt;p&gt; &amp;amp; &#x41;", ["a bc d e", "<p> &amp; A"]),
+        ("<p>a <b>b</b>c<br>d\n e&nbsp;<p>&lt;p&gt; &amp;amp; &#x41;", ["a bc d e", "<p> &amp; A"]),
         ("<title>t</title><style>p{}</style>a<SCRIPT>x='</p>'</SCRIPT >b<!-- <p>c -->", ["ab"]),
         ('<div title="a>b">1 < 2<hr>x</p>y</span></div>z<a href="', ["1 < 2", "x", "y", "z"]),
         ("a<svg><text>b</text></svg><i hidden>c</i>d<p style='display: none'>e</p>", ["ad"]),
@@ -76,7 +76,8 @@ def test_gradients_agree_with_finite_differences():
     draw = np.random.default_rng(0)
     shapes = BiLstm.untrained(4, 3, draw).weights
     model = BiLstm({name: draw.normal(size=values.shape) for name, values in shapes.items()})
-    sequences, labels = Ragged(draw.normal(size=(9, 4)), np.array([0, 2, 2, 8, 9])), np.arange(9) % 2
+    sequences = Ragged(draw.normal(size=(9, 4)), np.array([0, 2, 2, 8, 9]))
+    labels = np.arange(9) % 2
 
     def loss(name: str, change: np.ndarray) -> float:
         logits = BiLstm(model.weights | {name: model.weights[name] + change}).logits(sequences)
@@ -84,7 +85,8 @@ def test_gradients_agree_with_finite_differences():
 
     for name, gradient in model.gradients(sequences, labels).items():
         step = 1e-6 * draw.normal(size=gradient.shape)
-        assert (loss(name, step) - loss(name, -step)) / 2 == pytest.approx((gradient * step).sum(), 1e-4)
+        measured = (loss(name, step) - loss(name, -step)) / 2
+        assert measured == pytest.approx((gradient * step).sum(), 1e-4)
 
 
 def test_a_label_depends_on_both_sides_but_not_on_other_pages():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bedpulse.llm.language import fit_language_model, identify_language
 from bedpulse.llm.queries import document_languages
 from bedpulse.llm.text import text_bytes
-from tests.llm.corpus import ODD_ROWS, prose, unordered
+from tests.llm.corpus import ODD_ROWS, prose
 
 EXAMPLES = [
     ("en", "the cat sat on the mat, and the rat ran"),
@@ -37,7 +37,8 @@ def code_length(training: list[str], text: str, order: int) -> float:
         for start in range(order + 1):
             counts = {b: n for b, n in followers[context[start:]].items() if b not in excluded}
             if counts:
-                bits -= math.log2(counts.get(byte, len(counts)) / (sum(counts.values()) + len(counts)))
+                escape = len(counts)
+                bits -= math.log2(counts.get(byte, escape) / (sum(counts.values()) + escape))
             if byte in counts:
                 break
             excluded |= counts.keys()
@@ -47,7 +48,8 @@ def code_length(training: list[str], text: str, order: int) -> float:
 
 
 def fit(spark, examples, **settings):
-    return fit_language_model(spark.createDataFrame(examples, "lang string, text string"), **settings)
+    documents = spark.createDataFrame(examples, "lang string, text string")
+    return fit_language_model(documents, **settings)
 
 
 @pytest.mark.parametrize("order", [0, 3, 6])
@@ -87,5 +89,6 @@ def test_odd_rows_and_ties(spark, odd):
 
 def test_without_examples_everything_is_undetermined(odd, empty):
     model = fit_language_model(empty)
-    assert set(unordered(identify_language(odd, model).select("lang_pred", "score"))) == {("und", 0)}
+    named = identify_language(odd, model).collect()
+    assert {(row.lang_pred, row.score) for row in named} == {("und", 0)}
     assert identify_language(empty, model).collect() == []

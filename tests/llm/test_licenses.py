@@ -46,7 +46,7 @@ def test_every_place_of_a_name_is_found(spark, tmp_path):
 def test_every_template_is_found_inside_other_text(spark):
     notices = [template.text.replace("{", "").replace("}", "") for template in TEMPLATES]
     found = labels_of(spark, [f"{prose(30, text)}\n# {text}\n{prose(30, 1)}" for text in notices])
-    assert [template.label in labels for template, labels in zip(TEMPLATES, found)] == [True] * len(found)
+    assert [own for own, labels in zip(TEMPLATES, found) if own.label not in labels] == []
 
 
 def test_small_edits_pass_but_key_phrases_and_positions_are_mandatory(spark):

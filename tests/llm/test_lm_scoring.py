@@ -68,7 +68,8 @@ def test_the_lattice_sums_over_all_segmentations():
 def test_a_score_is_the_marginal_probability_of_the_whole_text(spark, broadcast_words):
     draw = random.Random(1)
     vocabulary, weights = ["a", "AB", "abab", "ba", "É", "b" * 60], [20, 9, 5, 3, 1, 1]
-    texts = ["\t ".join(draw.choices(vocabulary, weights, k=n % 4)) + " " * (n % 2) for n in range(40)]
+    drawn = [draw.choices(vocabulary, weights, k=n % 4) for n in range(40)]
+    texts = ["\t ".join(own) + " " * (len(own) % 2) for own in drawn]
     scored = score_texts(numbered(spark, texts), F.col("doc_id") < 25, SMALL, 0, broadcast_words)
     found = by_id(scored)
     assert_baseline(list(found.values()), list(enumerate(texts)))
@@ -84,7 +85,8 @@ def test_adapting_to_the_corpus_helps_on_held_out_texts(spark, sample_dir):
     assert_baseline(list(found.values()), rows)
     unseen = [b" " + word for n, text in rows if found[n].held_out for word in ascii_words(text)]
     given = Vocabulary.from_sentencepiece(vocabulary_path(PIECES_FILE))
-    unadapted = Lattice(given, text_bytes(pa.array(unseen))).log_probabilities().sum() / math.log(10)
+    lattice = Lattice(given, text_bytes(pa.array(unseen)))
+    unadapted = lattice.log_probabilities().sum() / math.log(10)
     assert sum(row.score for row in found.values() if row.held_out) > 0.8 * unadapted
 
 

@@ -52,7 +52,7 @@ def encoder():
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_tokenizing_by_word_gives_the_ids_of_the_whole_text(name):
     draw = random.Random(1)
-    spaces = [" ", " ", " ", "\n", "\t", "\x1f", "\x85", "\xa0", " ", " ", "　"]
+    spaces = [*"   \n\t", *map(chr, [0x1F, 0x85, 0xA0, 0x1680, 0x2003, 0x3000])]
     pieces = [*spaces, "a", "the", "'s", "'", "42", "!", "é", "€", "병", "\0", "<|endoftext|>"]
     texts = [None, *("".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(3000))]
     encoder, expected = Encoder(vocabulary_path(name)), token_ids(texts, name)
@@ -98,7 +98,10 @@ def test_odd_rows_come_back_out_of_the_sequences_of_several_shards(odd, encoder)
     rows = packed.collect()
     sequences = {row.sequence_id: row.token_ids for row in assemble_sequences(packed).collect()}
     assert filled_sequences(rows, 500) == len(sequences) and rows[0].shard == "shard"
-    taken_out = [(*r[:4], bytes(sequences[r.sequence_id][4 * r.offset :][: 4 * r.length])) for r in rows]
+    taken_out = [
+        (*row[:4], bytes(sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]))
+        for row in rows
+    ]
     assert unordered(taken_out) == unordered(expected_pieces(ODD_ROWS, 500))
 
 

@@ -19,7 +19,8 @@ def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, tmp_pa
     item, clean = prose(24, "item"), [prose(120, n) for n in range(40)]
     # Made-up junk, then an exact copy, a near copy and a text that holds the benchmark item.
     texts = clean + ["!! ".join(words(60, -n)).upper() for n in range(20)]
-    texts += [clean[0].replace(" ", "\n "), f"{clean[1]} The end.", f"{prose(80, 'x')} {item} More."]
+    texts += [clean[0].replace(" ", "\n "), f"{clean[1]} The end."]
+    texts += [f"{prose(80, 'host')} {item} More."]
     labels = [(n, int(n < 40)) for n in range(55)]
     data_dir = write_tables(spark, tmp_path, numbered(spark, texts), labels, [(1, item)])
 
@@ -33,7 +34,9 @@ def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, tmp_pa
     assert sorted(by_id(corpus_pipeline.run(spark, data_dir))) == list(range(40))
 
 
-@pytest.mark.parametrize("table, ids", [("odd", [None, 1, 3, 4, 5, 6, 6, 8, -9, 2**62]), ("empty", [])])
+@pytest.mark.parametrize(
+    "table, ids", [("odd", [None, 1, 3, 4, 5, 6, 6, 8, -9, 2**62]), ("empty", [])]
+)
 def test_odd_rows_and_empty_tables_pass_all_stages(spark, request, tmp_path, table, ids):
     data_dir = write_tables(spark, tmp_path, request.getfixturevalue(table))
     packed = corpus_pipeline.run(spark, data_dir).where("piece = 0").select("doc_id")

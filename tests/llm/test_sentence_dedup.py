@@ -33,7 +33,8 @@ def surviving_sentences(texts: list[str], rule: SpanRule) -> list[list[tuple]]:
         for n in range(len(own)):
             onwards = ((n, end) for end in range(n + 1, len(own) + 1))
             backwards = ((start, n + 1) for start in range(n, -1, -1))
-            spans |= {next((s for s in runs if is_span(own[slice(*s)])), None) for runs in (onwards, backwards)}
+            for runs in (onwards, backwards):
+                spans.add(next((run for run in runs if is_span(own[slice(*run)])), None))
         for start, end in sorted(spans - {None}):
             if tuple(own[start:end]) in seen:
                 removed |= set(range(start, end))
@@ -67,13 +68,16 @@ def test_removal_is_that_of_reading_the_corpus_in_order(spark, rule):
 
 
 def test_the_sample_corpus(spark, sample_dir):
-    texts = [row["text"] for row in sorted(read_rows(sample_dir, "documents"), key=lambda r: r["doc_id"])]
+    rows = sorted(read_rows(sample_dir, "documents"), key=lambda row: row["doc_id"])
+    texts = [row["text"] for row in rows]
     assert_as_read_in_order(by_id(texts_without_repeats(spark, sample_dir)), texts, SpanRule())
 
 
 def test_a_shared_passage_stays_only_in_the_first_document(spark):
     passage, one_sentence = prose(56, "shared"), prose(51, "single").replace(".", "") + "."
-    texts = [f"Start {n}. {passage}\nMiddle {n}. {one_sentence} End {n}.\nYes. No. Yes." for n in "abc"]
+    texts = [
+        f"Start {n}. {passage}\nMiddle {n}. {one_sentence} End {n}.\nYes. No. Yes." for n in "abc"
+    ]
     found = by_id(remove_repeated_spans(numbered(spark, texts)))
     expected = [texts[0], *[f"Start {n}.\nMiddle {n}. End {n}.\nYes. No. Yes." for n in "bc"]]
     assert [found[n].text for n in range(3)] == expected
