@@ -45,11 +45,6 @@ def instant_to_utc(instant: Column) -> Column:
     return clock_literal(_UNIX_EPOCH) + interval(timedelta(microseconds=1)) * F.unix_micros(instant)
 
 
-def utc_to_instant(time: Column) -> Column:
-    """The `timestamp` at which the UTC wall clock shows `time`."""
-    return F.timestamp_seconds((time - clock_literal(_UNIX_EPOCH)).cast("decimal(18,6)"))
-
-
 def korean_now() -> Column:
     """The Korean clock time: one value for a whole query or, in a stream, for a whole batch."""
     return utc_to_korea(instant_to_utc(F.current_timestamp()))

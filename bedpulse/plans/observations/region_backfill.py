@@ -41,7 +41,9 @@ def with_regions(observations: DataFrame, directory: DataFrame) -> DataFrame:
     narrow = observations.where(non_empty("hpid")).select(
         *_LOAD, "id", phone.alias("phone"), lacks.alias("lacks")
     )
-    per_load = narrow.groupBy(_LOAD).agg(F.min("phone").alias("phone"), F.max("lacks").alias("lacks"))
+    per_load = narrow.groupBy(_LOAD).agg(
+        F.min("phone").alias("phone"), F.bool_or("lacks").alias("lacks")
+    )
     loads = materialize(per_load, "load-phones").rows
     searched = (
         lookup_join(observations.where(lacks), _after_load(loads, directory), _LOAD, rescan=True)

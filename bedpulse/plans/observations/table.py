@@ -48,7 +48,9 @@ def append_missing(table: Table, rows: DataFrame) -> int:
 
     This moves rows between tables safely: whatever a stopped job has left there is not doubled.
     """
-    count, first, last = rows.agg(F.count("*"), F.min("created_date"), F.max("created_date")).first()
+    count, first, last = rows.selectExpr(
+        "count(*)", "min(created_date)", "max(created_date)"
+    ).first()
     if count:
         same_dates = table.read().where(F.col("created_date").between(first, last))
         table.append(rows.join(same_dates, ["id", "created_at"], "left_anti"))

@@ -34,9 +34,8 @@ class CatalogDatabase:
         types = dict(rows.dtypes) | {name: f"varchar({limit})" for name, limit in limits.items()}
         columns = ", ".join(f"{name} {kind}" for name, kind in types.items())
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION '{self.location}'")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {target} ({columns}) USING parquet LOCATION '{folder}/none'"
-        )
+        empty = f"USING parquet LOCATION '{folder}/empty'"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {target} ({columns}) {empty}")
         stored = self.read(spark, table)
         kept = stored.join(rows, [stored[name].eqNullSafe(rows[name]) for name in key], "left_anti")
         spark.sql(f"CREATE TABLE {staging} LIKE {target} LOCATION '{folder}/{version}'")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bedpulse.functions.beds import TALLY, merged_tally, tally
+from bedpulse.functions.beds import TALLY, merged_tally
 from bedpulse.functions.clock import clock_literal, korean_now, utc_to_korea
 from bedpulse.functions.numbers import decimals_as_doubles
 from bedpulse.plans.mart.rollup import FIGURES, MART_KEY, mart_figures, mart_table, region_hours

@@ -109,7 +109,7 @@ class SessionWriter:
             return newest
         # A session's end only ever moves on, so this keeps all later versions of any that it keeps.
         in_reach = F.col("last_event") >= clock_literal(earliest) - interval(STALE_AFTER)
-        history = self.sessions.read(lambda stored: stored.where(in_reach).join(late, "hpid", "semi"))
+        history = self.sessions.read(lambda rows: rows.where(in_reach).join(late, "hpid", "semi"))
         return newest.join(late, "hpid", "left_anti").unionByName(history)
 
 

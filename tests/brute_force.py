@@ -296,8 +296,8 @@ def directory_delistings(data_dir):
                     entry["absent_at"] = time
     stored = {row["hpid"]: row["duty_eryn"] == "1" for row in read_rows(data_dir, "er_hospitals")}
     unseen = dict.fromkeys(["collector_id", "last_listed_at", "absent_at"])
-    found = [{**entry, "status": "dropped_out"} for entry in entries.values() if "absent_at" in entry]
-    found += [{"hpid": hpid, "status": "never_listed", **unseen} for hpid in stored.keys() - entries]
+    found = [{**own, "status": "dropped_out"} for own in entries.values() if "absent_at" in own]
+    found += [{"hpid": own, "status": "never_listed", **unseen} for own in stored.keys() - entries]
     return [{**entry, "er_operator": stored.get(entry["hpid"], False)} for entry in found]
 
 

@@ -41,7 +41,7 @@ def spark(tmp_path_factory):
 def sample_dir():
     """Tables of realistic shape."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds the tables of sf0.01", pytrace=False)
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

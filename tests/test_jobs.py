@@ -281,7 +281,8 @@ def test_a_daily_compaction_leaves_earlier_days_alone(spark, run, tmp_path, odd_
 
 def test_archiving_day_by_day_and_with_crashes_loses_and_doubles_nothing(spark, run, tmp_path):
     rows = [
-        {"id": n, "hpid": ["A", "", None][n % 3], "hvec": n % 4 or None, "created_at": minutes(n * 25)}
+        {"id": n, "hpid": ["A", "", None][n % 3], "hvec": n % 4 or None}
+        | {"created_at": minutes(n * 25)}
         for n in range(330)
     ]
     places = {name: str(tmp_path / name) for name in ("target", "archive", "summary")}
@@ -307,7 +308,8 @@ def test_a_region_backfill_changes_only_regions_and_only_once(spark, run, tmp_pa
     run("import-table", name="er_realtime", source="@er_realtime", target=tmp_path)
     filled = {row["id"]: row for row in stated_result("realtime_region_backfill", odd_dir)}
     sources = Counter(row["region_source"] for row in filled.values())
-    first, second = (run("backfill-regions", target=tmp_path, directory="@er_hospitals") for _ in "12")
+    options = {"target": tmp_path, "directory": "@er_hospitals"}
+    first, second = (run("backfill-regions", **options) for _ in range(2))
     assert Counter(first) == sources + Counter(rows=len(filled)) and second["stored"] == len(filled)
     rows = read_rows(odd_dir, "er_realtime")
     expected = [row | {"region": filled[row["id"]]["region"]} for row in rows]
@@ -385,7 +387,8 @@ def test_relational_copies_declare_and_enforce_their_limits(spark, tmp_path, ove
 
     sync_table(entries(("A", "", 4), ("D", "d", 5)), "er_hospitals", store, str(tmp_path))
     with pytest.raises(Exception, match="truncation|EXCEED_LIMIT_LENGTH"):
-        store.upsert(entries(("A", "new", 6), ("E", "x" * 101, 7)), "er_hospitals", ["hpid"], {"hpid": 20})
+        unchecked = entries(("A", "new", 6), ("E", "x" * 101, 7))
+        store.upsert(unchecked, "er_hospitals", ["hpid"], {"hpid": 20})
     stored = store.read(spark, "er_hospitals")
     assert sorted(stored.collect()) == [("A", "", 4), ("D", "d", 5), ("a", None, 2)]
     assert describe_columns(stored).collect()[1] == ("hpname", 100, None, 3, 1, 1)
@@ -393,7 +396,8 @@ def test_relational_copies_declare_and_enforce_their_limits(spark, tmp_path, ove
 
 def test_copying_the_store_again_changes_nothing(spark, run, tmp_path, odd_dir):
     options = {"database": "copies", "location": tmp_path / "db", "set_aside": tmp_path / "aside"}
-    assert run("sync-store", data_dir=odd_dir, **options) == run("sync-store", data_dir=odd_dir, **options)
+    first, second = (run("sync-store", data_dir=odd_dir, **options) for _ in range(2))
+    assert first == second
     assert_same_rows(spark.table("copies.er_hourly_status"), read_rows(odd_dir, "er_hourly_status"))
 
 

@@ -16,7 +16,7 @@ from bedpulse.models.hour_ahead import (
     predict_next_hour,
     train_and_test,
 )
-from bedpulse.models.profiles import cluster_hospitals
+from bedpulse.models.profiles import cluster_hospitals, settled
 from bedpulse.sinks.releases import current_release
 from bedpulse.sources.tables import load
 from tests.brute_force import floor_hour, grouped
@@ -53,6 +53,7 @@ def test_bed_forecast(spark, request, tmp_path, tables):
 
     error = statistics.mean(abs(row.forecast - row.actual_hvec) for row in rows)
     baseline = statistics.mean(abs(previous - actual) for previous, actual in test.values())
+    assert report.pop("trained")
     assert list(report.values()) == pytest.approx([len(test), error, baseline])
     if tables == "sample_dir":
         assert error < 0.95 * baseline
@@ -72,6 +73,7 @@ def test_saturation_warning(spark, request, tmp_path, tables):
     error = statistics.mean((row.probability - row.saturated) ** 2 for row in rows)
     constant = statistics.mean((share - row.saturated) ** 2 for row in rows)
     no_change = statistics.mean((row.previous_hvec <= 0) != row.saturated for row in rows)
+    assert report.pop("trained")
     assert list(report.values()) == pytest.approx([len(test), error, constant, no_change])
     if tables == "sample_dir":
         assert error < 0.65 * constant and error < 0.9 * no_change
@@ -158,3 +160,16 @@ def test_profile_clusters(spark, request, tmp_path, tables):
         everyone = np.array(list(profiles.values()))
         unclustered = ((everyone - everyone.mean(axis=0)) ** 2).sum()
         assert sum(row.distance**2 for row in hospitals) < 0.6 * unclustered
+
+
+def test_a_model_with_nothing_to_learn_from_says_so(spark, empty_dir, tmp_path):
+    _, report = train_and_test(BedForecast, load(spark, empty_dir, "er_realtime"), str(tmp_path))
+    assert report["trained"] is False
+    assert BedForecast.load(spark, str(tmp_path)).parameters["trained"] is False
+
+
+def test_a_profile_in_the_wrong_cluster_is_moved_after_the_fit(spark):
+    levels = [(0.0, 0), (0.1, 0), (0.9, 0), (1.0, 3), (1.1, 3)]
+    rows = [(level, [level] * 24, centre) for level, centre in levels]
+    members = spark.createDataFrame(rows, "level double, profile array<double>, centre int")
+    assert [row.centre for row in settled(members).orderBy("level").collect()] == [0, 0, 3, 3, 3]

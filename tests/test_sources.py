@@ -101,7 +101,8 @@ def test_a_refusal_keeps_the_message_of_the_api(spark):
         "<resultCode>00</resultCode><resultMsg>OK</resultMsg>": None,
     }
     rows = [(own, 200, f"<response><header>{own}</header></response>") for own in expected]
-    answers = judge_responses(spark.createDataFrame(rows, "sent string, http_status int, body string"))
+    landed = spark.createDataFrame(rows, "sent string, http_status int, body string")
+    answers = judge_responses(landed)
     assert {answer.sent: answer.result_msg for answer in answers.collect()} == expected
 
 

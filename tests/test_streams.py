@@ -220,7 +220,8 @@ def test_a_fast_clock_counts_in_its_own_hour_and_late_events_are_counted(spark,
     rig.run()
 
     closed = mart_table(spark, rig.target).read().select("stat_hour", "total_hospitals").collect()
-    assert sorted(closed) == [(minutes(KOREA_MINUTES + 60 * n), own) for n, own in enumerate([2, 1, 2])]
+    hours = [minutes(KOREA_MINUTES + 60 * n) for n in range(3)]
+    assert sorted(closed) == list(zip(hours, [2, 1, 2]))
     progress = hourly.HourCloser(spark, rig.schedule.checkpoint).progress()
     assert progress == (minutes(KOREA_MINUTES + 180), 1)
 

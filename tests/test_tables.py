@@ -122,9 +122,13 @@ def test_upserts_give_the_same_table_whenever_they_are_folded(spark, tmp_path, f
 def test_a_slice_is_replaced_or_emptied_by_itself(spark, tmp_path, fold_after):
     table = SlicedTable(spark, str(tmp_path), "id int, hour int", "hour", fold_after)
     table.replace(spark.sql("VALUES (1, 1), (2, 1), (3, 2), (4, 3) AS t(id, hour)"))
-    steps = [("(1), (2)", "(5, 1)", [4, 5]), ("(2)", "(6, 2)", [4, 5, 6]), ("(1), (3)", "(7, 3)", [6, 7])]
+    steps = [
+        ("(1), (2)", "(5, 1)", [4, 5]),
+        ("(2)", "(6, 2)", [4, 5, 6]),
+        ("(1), (3)", "(7, 3)", [6, 7]),
+    ]
     for hours, row, expected in steps:
-        changes = (spark.sql(f"VALUES {hours} AS t(hour)"), spark.sql(f"VALUES {row} AS t(id, hour)"))
+        changes = map(spark.sql, [f"VALUES {hours} AS t(hour)", f"VALUES {row} AS t(id, hour)"])
         assert table.replace_slices(*changes) == {"rows": 1, "replaced": hours.count("(")}
         assert ids(table.read()) == expected
 
@@ -135,7 +139,7 @@ def test_a_writer_looks_at_no_old_commit(spark, tmp_path, monkeypatch):
         folder.mkdir()
         (folder / "_COMMITTED").touch()
     has, looked_up = Folder.has, []
-    monkeypatch.setattr(Folder, "has", lambda folder, name: looked_up.append(name) or has(folder, name))
+    monkeypatch.setattr(Folder, "has", lambda own, name: looked_up.append(name) or has(own, name))
 
     table = Table(spark, str(tmp_path), "id bigint")
     assert table.append(spark.range(1), "batch-7") == {}

@@ -34,7 +34,8 @@ def test_a_phone_after_none_is_no_change_but_a_new_name_is(answer):
     rows = [seen(hpid, 0, hpname="Old") for hpid in "AB"]
     rows += [seen("A", 5, hpname="Old", duty_tel="02-1", region="서울")]
     rows += [seen("B", minute, hpname="New", duty_tel="02-2", region="서울") for minute in (5, 10)]
-    assert answer("hospital_identity_changes", "hpid field value observations is_current", rows) == [
+    columns = "hpid field value observations is_current"
+    assert answer("hospital_identity_changes", columns, rows) == [
         ("B", "hpname", "New", 2, True),
         ("B", "hpname", "Old", 1, False),
     ]
@@ -43,7 +44,8 @@ def test_a_phone_after_none_is_no_change_but_a_new_name_is(answer):
 def test_only_a_yes_ends_an_outage(answer):
     flags = {"A": ["N", "", "N", "Y"], "B": ["Y", None, "N", ""], "C": ["Y", "", "y", "Y"]}
     rows = [seen(hpid, 5 * n, hvctayn=flag) for hpid in flags for n, flag in enumerate(flags[hpid])]
-    assert answer("equipment_outages", "hpid equipment started_at down_seconds was_usable", rows) == [
+    columns = "hpid equipment started_at down_seconds was_usable"
+    assert answer("equipment_outages", columns, rows) == [
         ("A", "ct", minutes(0), 900.0, False),
         ("B", "ct", minutes(10), None, True),
     ]
@@ -52,7 +54,8 @@ def test_only_a_yes_ends_an_outage(answer):
 def test_a_batch_is_retried_if_stored_twice_in_a_row_or_again_later_but_not_for_a_resend(answer):
     stored = [(0, "ABAB"), (5, "ABB"), (10, "AB"), (40, "A"), (10, "A")]
     rows = [seen(hpid, minute) for minute, hpids in stored for hpid in hpids]
-    assert answer("load_batch_audit", "created_at row_count repeated_rows retried stalled", rows) == [
+    columns = "created_at row_count repeated_rows retried stalled"
+    assert answer("load_batch_audit", columns, rows) == [
         (minutes(0), 4, 2, True, False),
         (minutes(5), 3, 1, False, False),
         (minutes(10), 3, 1, True, True),
@@ -63,8 +66,8 @@ def test_a_batch_is_retried_if_stored_twice_in_a_row_or_again_later_but_not_for_
 def test_entries_that_drop_out_and_those_in_no_answer_are_delisted(answer):
     days = [("ABC", 3), ("AB", 2), ("A", 2)]
     fetches = [
-        {"response_id": day, "collector_id": 1, "fetched_at": minutes(1440 * day), "http_status": 200}
-        | {"body": xml_answer(*[xml_item(hpid=hpid) for hpid in listed], total=total)}
+        {"response_id": day, "collector_id": 1, "fetched_at": minutes(1440 * day)}
+        | {"http_status": 200, "body": xml_answer(*[xml_item(hpid=n) for n in listed], total=total)}
         for day, (listed, total) in enumerate(days)
     ]
     stored = [{"hpid": hpid, "duty_eryn": "1"} for hpid in "ABD"]
@@ -105,10 +108,12 @@ def test_the_most_used_spelling_is_the_usual_one(answer):
 
 
 def test_a_missing_region_comes_from_the_nearest_phone(answer):
-    rows = [seen("A", 0), seen("A", 0, duty_tel="051-1"), seen("A", 0), seen("A", 9000, duty_tel="")]
+    rows = [seen("A", 0, duty_tel=phone) for phone in (None, "051-1", None)]
+    rows += [seen("A", 9000, duty_tel="")]
     rows += [seen("A", 9001), seen("B", 0), seen("", 0), seen("", 1, duty_tel="02", region="제주")]
     directory = [{"hpid": "A", "duty_tel": "031-1"}, {"hpid": "", "duty_tel": "02"}]
-    found = answer("realtime_region_backfill", "id region region_source", rows, er_hospitals=directory)
+    columns = "id region region_source"
+    found = answer("realtime_region_backfill", columns, rows, er_hospitals=directory)
     assert [row[1:] for row in found] == [
         ("부산", "later_row"),
         ("부산", "own_phone"),
