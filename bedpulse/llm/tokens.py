@@ -3,23 +3,26 @@
 import json
 import os
 from functools import cached_property
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from bedpulse.llm.arrays import Ragged
+from bedpulse.llm.arrays import Ragged, running_total
 from bedpulse.llm.text import binary_array, byte_class, in_class, text_bytes
 
 TOKEN_ID = np.dtype("<u4")
 
 # Bytes with which no Unicode white space begins.
 _SURELY_VISIBLE = byte_class(rb"[^\x00-\x20\xC2\xE1-\xE3]")
-_CACHED_WORDS = 400_000
-_CACHED_WORD_LENGTH = 32
-_WORDS_AT_ONCE = 4096
+_LETTERS = byte_class(rb"[A-Za-z]")
+_PUNCTUATION = byte_class(rb"[!-/:-@]")
+
+_CACHED_BYTES = 12 << 20
+_WORDS_PER_CALL = 256
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
@@ -30,13 +33,15 @@ def vocabulary_path(name: str, folder: str | None = None) -> Path:
 class Encoder:
     """Gives exactly the ids of a `tokenizers` file. Special tokens in a text are ordinary text.
 
-    It holds the file's content, so only the machine that starts the job needs the file.
+    It holds the file's content, so only the machine that starts the job needs the file. No token of
+    a plain byte-level file crosses a word's edge, so with such a file the ids of the first few
+    megabytes of distinct words are remembered.
     """
 
     def __init__(self, path: Path | str):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._by_word = _splits_before_spaces(json.loads(self._definition))
-        self._known: dict[str, bytes] = {}
+        self._token_lengths = _token_lengths(json.loads(self._definition))
+        self._known_words = self._known_ids = pa.array([], pa.binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -50,42 +55,71 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         raw = text_bytes(texts)
-        cuts = _word_cuts(raw) if self._by_word else np.unique(raw.offsets)
-        words = binary_array(Ragged(raw.values, cuts)).view(pa.string()).dictionary_encode()
-        of_distinct = pa.array(self._encode_words(words.dictionary.to_pylist()), pa.large_binary())
-        ids = text_bytes(of_distinct.take(words.indices))
+        if self._token_lengths is None:
+            return self._tokenize(raw)
+        cuts = _word_cuts(raw)
+        words = binary_array(Ragged(raw.values, cuts)).dictionary_encode()
+        ids = text_bytes(self._look_up(words.dictionary).take(words.indices))
         offsets = ids.offsets[np.searchsorted(cuts, raw.offsets)] // TOKEN_ID.itemsize
         return Ragged(ids.values.view(TOKEN_ID), offsets)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        unknown = iter([place for place, ids in enumerate(encoded) if ids is None])
-        while places := list(islice(unknown, _WORDS_AT_ONCE)):
-            batch = [words[place] for place in places]
-            found = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            for place, word, encoding in zip(places, batch, found):
-                encoded[place] = np.array(encoding.ids, TOKEN_ID).tobytes()
-                if len(self._known) < _CACHED_WORDS and len(word) <= _CACHED_WORD_LENGTH:
-                    self._known[word] = encoded[place]
-        return encoded
-
-
-def _splits_before_spaces(definition: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, which begins a token at each word's space."""
-    splitter = definition["pre_tokenizer"] or {}
-    return (
+    def _tokenize(self, texts: Ragged) -> Ragged:
+        encode = self._tokenizer.encode_batch_fast
+        strings = binary_array(texts).view(pa.string()).to_pylist()
+        encodings = (encode([own], add_special_tokens=False)[0] for own in strings)
+        ids = [np.array(encoding.ids, TOKEN_ID) for encoding in encodings]
+        offsets = running_total([*map(len, ids)])
+        return Ragged(np.concatenate([np.empty(0, TOKEN_ID), *ids]), offsets)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of these distinct words, as bytes."""
+        entry = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        new_words = words.filter(entry < 0)
+        entry[entry < 0] = len(self._known_words) + np.arange(len(new_words))
+        ids = pa.concat_arrays([self._known_ids, self._tokenize_words(text_bytes(new_words))])
+        if self._known_words.nbytes + new_words.nbytes <= _CACHED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = ids
+        return ids.take(entry)
+
+    def _tokenize_words(self, words: Ragged) -> pa.Array:
+        """Words that begin with their space are tokenized in runs, and parted by length."""
+        opens_run = ~_spaces_before_words(words)[words.offsets]
+        opens_run[::_WORDS_PER_CALL] = True
+        ids = self._tokenize(Ragged(words.values, words.offsets[opens_run])).values
+        offsets = np.searchsorted(running_total(self._token_lengths[ids]), words.offsets)
+        return binary_array(Ragged(ids.view(np.uint8), offsets * TOKEN_ID.itemsize))
+
+
+def _token_lengths(definition: dict) -> np.ndarray | None:
+    """The bytes of text in each token, if this is a plain byte-level BPE tokenizer."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    is_plain = (
         definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
+        and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and not any(map(model.get, extras))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and all(token["special"] for token in definition["added_tokens"])
     )
+    if not is_plain:
+        return None
+    return np.bincount([*model["vocab"].values()], [*map(len, model["vocab"])]).astype(np.int32)
+
+
+def _spaces_before_words(texts: Ragged) -> np.ndarray:
+    """For each place and the end, whether it has a space with a visible character behind it."""
+    found = np.zeros(len(texts.values) + 1, bool)
+    found[:-2] = (texts.values[:-1] == ord(" ")) & in_class(texts.values[1:], _SURELY_VISIBLE)
+    found[texts.offsets - 1] = False
+    return found
 
 
 def _word_cuts(texts: Ragged) -> np.ndarray:
-    """The ends of the texts, and every space that a visible character of its text follows."""
-    cuts = np.zeros(len(texts.values) + 1, bool)
-    cuts[:-2] = (texts.values[:-1] == ord(" ")) & in_class(texts.values[1:], _SURELY_VISIBLE)
-    cuts[texts.offsets - 1] = False
+    """The ends of the texts, the spaces before words, and the punctuation behind letters."""
+    cuts = _spaces_before_words(texts)
+    cuts[1:-1] |= in_class(texts.values[:-1], _LETTERS) & in_class(texts.values[1:], _PUNCTUATION)
     cuts[texts.offsets] = True
     return np.flatnonzero(cuts)
