@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from bedpulse.llm.arrays import running_total
 from bedpulse.scratch import Stored, materialize
@@ -55,9 +55,11 @@ def per_text(
 ) -> Column:
     """A column that `compute` derives from `text`. All other columns stay in the JVM."""
     _ship_package(SparkSession.active().sparkContext)
+    kind = to_arrow_type(DataType.fromDDL(returns))
 
     def from_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slices(texts, most_bytes)])
+        parts = (compute(texts[part]) for part in slices(texts, most_bytes))
+        return pa.chunked_array([part.cast(kind) for part in parts], kind).combine_chunks()
 
     return F.arrow_udf(from_texts, returns)(text)
 

@@ -75,6 +75,11 @@ def test_related_licences_are_told_apart(spark):
     assert labels_of(spark, list(expected)) == list(expected.values())
 
 
+def test_a_batch_whose_first_megabyte_has_no_licence_word(spark):
+    rows = numbered(spark, [LONG_TEXT, "MIT License"]).coalesce(1)
+    assert [len(row.licenses) for row in scan_licenses(rows).collect()] == [0, 1]
+
+
 def test_odd_rows_and_empty_tables(spark, odd, empty):
     rows = scan_licenses(odd.union(documents(spark, [(10, f"{LONG_TEXT} MIT License")]))).collect()
     assert len(rows) == len(ODD_ROWS) + 1
