@@ -59,7 +59,7 @@ def score_texts(
     adaptation_steps: int = 2,
     broadcast_words: int = 500_000,
 ) -> DataFrame:
-    """Score every row under models of all rows that are not `held_out`.
+    """Score every row under models of all rows for which `held_out` is false.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end. Returns
     `doc_id`, `held_out`, `n_tokens`, `n_known` (those seen in training), `train_tokens`, the
@@ -68,7 +68,8 @@ def score_texts(
     are counted and scored again. Without training rows, the vocabulary's own scores apply.
     """
     context = documents.sparkSession.sparkContext
-    texts = documents.select("doc_id", held_out.alias("held_out"), whole_text().alias("text"))
+    unseen = F.coalesce(held_out, F.lit(True)).alias("held_out")
+    texts = documents.select("doc_id", unseen, whole_text().alias("text"))
     with Workspace() as work:
         counts = _count_tokens(work, texts)
         ends, tokens, types = (counts.figures[name] or 0 for name in ("ends", "tokens", "types"))

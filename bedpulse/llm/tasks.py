@@ -29,7 +29,10 @@ Columns = dict[str, np.ndarray | pa.Array | list]
 
 @cache
 def _ship_package(context: SparkContext) -> None:
-    """Let Spark hand this package to executors that lack it, as `--py-files` would."""
+    """Let Spark hand this package to executors that lack it, as `--py-files` would.
+
+    Spark sends the archive from its own staging folder, which no executor needs to see.
+    """
     if not _PACKAGE.is_dir():
         return
     archive = Path(tempfile.mkdtemp(dir=SparkFiles.getRootDirectory()), "bedpulse-tasks.zip")

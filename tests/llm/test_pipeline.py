@@ -1,4 +1,5 @@
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from tests.llm.corpus import by_id, numbered, prose, unordered, words
@@ -41,3 +42,18 @@ def test_odd_rows_and_empty_tables_pass_all_stages(spark, request, tmp_path, tab
     data_dir = write_tables(spark, tmp_path, request.getfixturevalue(table))
     packed = corpus_pipeline.run(spark, data_dir).where("piece = 0").select("doc_id")
     assert unordered(packed) == unordered((n,) for n in ids)
+
+
+def test_tasks_that_are_lost_halfway_change_nothing(spark, tmp_path):
+    def lost_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    def shaky(docs):
+        return docs.mapInArrow(lost_at_first, docs.schema)
+
+    docs = numbered(spark, [prose(30, n % 10) for n in range(30)]).select("doc_id", "text")
+    kept = corpus_pipeline.remove_exact_copies(spark, shaky(docs), str(tmp_path))
+    packed = corpus_pipeline.pack(spark, kept, str(tmp_path))
+    assert sorted(row.doc_id for row in packed.collect()) == list(range(10))
