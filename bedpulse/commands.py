@@ -325,7 +325,7 @@ def archive_observations(
 ) -> Report:
     """Move the old days of the observation table to an archive, and summarise them by hour."""
     table = observation_table(spark, target)
-    return retention.archive_old_days(table.read(), table, archive, summary, days_to_keep)
+    return retention.archive_old_days(table, archive, summary, days_to_keep)
 
 
 @command

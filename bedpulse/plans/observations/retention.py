@@ -41,17 +41,21 @@ def summarize_hours(observations: DataFrame) -> DataFrame:
 
 
 def archive_old_days(
-    observations: DataFrame, live: Table, archive: str, summary: str, days: int = DAYS_TO_KEEP
+    live: Table,
+    archive: str,
+    summary: str,
+    days: int = DAYS_TO_KEEP,
+    source: DataFrame | None = None,
 ) -> Report:
-    """Leave in `live` only the newest date of `observations` and those within `days` of it.
+    """Leave in `live` only the last `days` calendar days of its own rows, or of the `source`.
 
     The archive is written first, then the summary of the archived dates, and the live table last.
     Each step can be repeated, so a job that stops anywhere loses no row and its rerun doubles none.
     """
     if days < 1:
         raise ValueError("The live table must keep at least one day")
-    spark = observations.sparkSession
-    rows = observations if "created_date" in observations.columns else dated(observations)
+    rows = live.read() if source is None else dated(source)
+    spark = rows.sparkSession
     oldest, newest = rows.agg(F.min("created_date"), F.max("created_date")).first()
     last_expired = (newest or date.max) - timedelta(days=days)
     expired = F.col("created_date").between(oldest or date.max, last_expired)
@@ -62,7 +66,8 @@ def archive_old_days(
         of_these_dates = archived.read().where(expired)
         hours = of_these_dates.select(hour_start("created_at").alias("stat_hour")).distinct()
         summary_table(spark, summary).replace_slices(hours, summarize_hours(of_these_dates))
-    kept = live.replace(rows.where(~expired))["rows"]
+    unchanged = source is None and not moved
+    kept = rows.count() if unchanged else live.replace(rows.where(~expired))["rows"]
     report = {"read": moved + kept, "archived": moved, "kept": kept}
     log.info("Archived the old days of %s: %s", live.commits.location, report)
     return report
@@ -71,7 +76,7 @@ def archive_old_days(
 def realtime_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all but the last three days of observations; return the stored hourly summary."""
     folder = scratch_folder(spark, "retention")
-    observations, live = load(spark, data_dir, "er_realtime"), f"{folder}/live"
-    places = (f"{folder}/archive", f"{folder}/summary")
-    archive_old_days(observations, observation_table(spark, live), *places)
-    return summary_table(spark, f"{folder}/summary").read()
+    live, summary = observation_table(spark, f"{folder}/live"), f"{folder}/summary"
+    observations = load(spark, data_dir, "er_realtime")
+    archive_old_days(live, f"{folder}/archive", summary, source=observations)
+    return summary_table(spark, summary).read()
