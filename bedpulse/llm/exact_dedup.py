@@ -77,8 +77,9 @@ def _trie_pass(
     work: Workspace, rows: DataFrame, trie_bytes: int, seed: int, tasks: int | None = None
 ) -> Stored:
     """Settle as many texts as the tries hold. Only the spilled ones keep their text."""
-    # The members of one input split stay together, so those of a frequent text stay apart.
-    content = F.when(F.col("kind") == _MEMBER, F.spark_partition_id())
+    # Members only pass through, and are scattered so that those of a frequent text stay apart.
+    scattered = F.xxhash64(F.spark_partition_id(), "doc_id", "text_key")
+    content = F.when(F.col("kind") == _MEMBER, scattered)
     routed = rows.withColumns(
         {
             "length": F.octet_length("text"),
