@@ -97,7 +97,7 @@ class BedPublisher:
     def __init__(self, spark: SparkSession, topic: Topic, poll_log: str):
         self._spark = spark
         self._topic = topic.opened(spark) if isinstance(topic, FolderTopic) else topic
-        self._log = KeyedTable(spark, poll_log, POLL_LOG, ["fetched_at", "response_id"])
+        self._log = KeyedTable(spark, poll_log, POLL_LOG, ["response_id"], time="fetched_at")
 
     def publish(self, responses: DataFrame, snapshots: DataFrame, label: str = "") -> Report:
         in_folder = isinstance(self._topic, FolderTopic)
@@ -120,8 +120,7 @@ class BedPublisher:
         if not self._log.commits.in_use():
             return items
         oldest = clock_literal(responses.agg(F.min("fetched_at")).first()[0] or datetime.max)
-        published = self._log.read(lambda polls: polls.where(polls.fetched_at >= oldest))
-        return items.join(published, "response_id", "left_anti")
+        return items.join(self._log.read(since=oldest), "response_id", "left_anti")
 
     def _complete_log(self) -> Report:
         """Log the polls of the folder topic's publications since the last one that was logged."""

@@ -53,13 +53,13 @@ def snapshot_table(spark: SparkSession, location: str) -> KeyedTable:
         {_SNAPSHOT_SCHEMA}, hpid string, notice_msg string, answered boolean,
         fetched_at timestamp_ntz, response_id bigint
     """
-    return KeyedTable(spark, f"{location}/snapshots", schema, NOTICE_KEY)
+    return KeyedTable(spark, f"{location}/snapshots", schema, NOTICE_KEY, time="refreshed_at")
 
 
 def refresh_table(spark: SparkSession, location: str) -> KeyedTable:
     """How many hospitals each snapshot at `location` holds, and for how many the call failed."""
     schema = f"{_SNAPSHOT_SCHEMA}, snapshot_hospitals bigint, failed_hospitals bigint"
-    return KeyedTable(spark, f"{location}/refreshes", schema, SNAPSHOT)
+    return KeyedTable(spark, f"{location}/refreshes", schema, SNAPSHOT, time="refreshed_at")
 
 
 def load_notices(message_responses: DataFrame, target: str, label: str = "") -> Report:
@@ -73,9 +73,7 @@ def load_notices(message_responses: DataFrame, target: str, label: str = "") ->
     if table.commits.in_use():
         touched = message_responses.select(*SNAPSHOT).distinct()
         oldest = clock_literal(touched.agg(F.min("refreshed_at")).first()[0] or datetime.max)
-        earlier = table.read(
-            lambda rows: rows.where(rows.refreshed_at >= oldest).join(touched, [*SNAPSHOT], "semi")
-        )
+        earlier = table.read(lambda rows: rows.join(touched, [*SNAPSHOT], "semi"), since=oldest)
         notices = latest_rows(notices.unionByName(earlier), NOTICE_KEY, _ANSWER_ORDER)
     with cached(notices) as snapshots:
         stored = table.upsert(snapshots, label)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bedpulse.functions.clock import hour_number
 from bedpulse.operators.latest import latest_rows
 from bedpulse.session import shuffle_after_unions
 from bedpulse.sinks.commits import COMMIT_COLUMN, Commit, CommitFolder
@@ -22,6 +23,7 @@ log = logging.getLogger(__name__)
 WITHDRAWN = "withdrawn"
 
 _CLEARS = "clears_slice"
+_HOUR = "hour_no"
 
 
 class Table:
@@ -119,6 +121,9 @@ class KeyedTable:
 
     An upsert writes only the changed rows, so it costs what the batch costs, not what the table
     does. Once more than `fold_after` commits have piled up, they are folded together.
+
+    Spark skips no Parquet row group by a filter on a `timestamp_ntz`. A table with a `time` column
+    therefore also stores its hour as a number, by which older rows stay unread.
     """
 
     def __init__(
@@ -128,19 +133,28 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         fold_after: int = 60,
+        time: str | None = None,
     ):
-        self.key = key
-        self._versions = Table(spark, location, f"{schema}, {WITHDRAWN} boolean")
+        self.key, self.time = key, time
+        self._versions = Table(spark, location, f"{schema}, {WITHDRAWN} boolean, {_HOUR} bigint")
         self._fold_after = fold_after
         self.commits = self._versions.commits
 
-    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows.
+    def read(
+        self, only: Callable[[DataFrame], DataFrame] | None = None, since: Column | None = None
+    ) -> DataFrame:
+        """The current rows, or those whose `time` is `since` or later.
 
         `only` thins out the stored versions before they are merged, which spares the others the
-        shuffle. With any version of a key, it must keep all later ones.
+        shuffle. With any version of a key, both must keep all later ones.
         """
-        return self._standing(self._last_versions(self.commits.current(), only))
+
+        def thinned(rows: DataFrame) -> DataFrame:
+            if since is not None:
+                rows = rows.where((rows[_HOUR] >= hour_number(since)) & (rows[self.time] >= since))
+            return only(rows) if only else rows
+
+        return self._standing(self._last_versions(self.commits.current(), thinned))
 
     def upserted(self, label: str) -> DataFrame:
         """The rows that the committed upsert with this label has added or changed."""
@@ -150,6 +164,8 @@ class KeyedTable:
         """Store `changes`, one row per key. A true `withdrawn` column removes the row's key."""
         if WITHDRAWN not in changes.columns:
             changes = changes.withColumn(WITHDRAWN, F.lit(False))
+        if self.time:
+            changes = changes.withColumn(_HOUR, hour_number(F.col(self.time)))
         report = self._versions.append(changes, label)
         if len(self.commits.current()) > self._fold_after:
             self._fold()
@@ -157,7 +173,7 @@ class KeyedTable:
 
     @staticmethod
     def _standing(versions: DataFrame) -> DataFrame:
-        return versions.where(~F.col(WITHDRAWN)).drop(WITHDRAWN, COMMIT_COLUMN)
+        return versions.where(~F.col(WITHDRAWN)).drop(WITHDRAWN, _HOUR, COMMIT_COLUMN)
 
     def _last_versions(self, commits: Sequence[Commit], only: Callable | None = None) -> DataFrame:
         rows = self._versions.read_commits(commits)

@@ -93,7 +93,7 @@ class AlertWriter:
     def __init__(self, spark: SparkSession, location: str):
         history = f"{_READING}, previous_hvec int"
         self.alerts = alert_table(spark, location)
-        self.readings = KeyedTable(spark, f"{location}/readings", history, _KEY)
+        self.readings = KeyedTable(spark, f"{location}/readings", history, _KEY, time="event_time")
         self.newest = KeyedTable(spark, f"{location}/newest", _READING, ["hpid"])
 
     def __call__(self, events: DataFrame, label: str) -> None:
@@ -121,9 +121,9 @@ class AlertWriter:
         (earliest,) = late.agg(F.min("since")).first()
         if earliest is None:
             return arrived.withColumn("previous_hvec", F.col("hvec")).limit(0)
-        in_reach = F.col("event_time") >= clock_literal(earliest)
         return self.readings.read(
-            lambda stored: stored.where(in_reach).join(late, "hpid").where("event_time >= since")
+            lambda stored: stored.join(late, "hpid").where("event_time >= since"),
+            since=clock_literal(earliest),
         )
 
 

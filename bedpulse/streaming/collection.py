@@ -28,17 +28,15 @@ _USUAL_REACH = 3 * CACHE_LIFETIME
 def _snapshots_in_reach(responses: DataFrame, notices: str) -> DataFrame:
     """The stored snapshots that the polls draw on; older ones stay unread."""
     spark = responses.sparkSession
-    refreshes = refresh_table(spark, notices).read()
+    refreshes = refresh_table(spark, notices)
     first_poll = clock_literal(responses.agg(F.min("fetched_at")).first()[0] or datetime.max)
-    recent = refreshes.where(F.col("refreshed_at") >= first_poll - interval(_USUAL_REACH))
-    for searched in (recent, refreshes):
-        in_force = snapshots_in_force(poll_timeline(responses, searched))
+    for since in (first_poll - interval(_USUAL_REACH), None):
+        in_force = snapshots_in_force(poll_timeline(responses, refreshes.read(since=since)))
         figures = ("min(refreshed_at)", "count_if(refreshed_at IS NULL)")
         oldest, polls_without = in_force.selectExpr(*figures).first()
         if not polls_without:
             break
-    snapshots = snapshot_table(spark, notices).read()
-    return snapshots.where(F.col("refreshed_at") >= clock_literal(oldest or datetime.max))
+    return snapshot_table(spark, notices).read(since=clock_literal(oldest or datetime.max))
 
 
 def start_collection(

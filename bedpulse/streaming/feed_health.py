@@ -20,7 +20,7 @@ def feed_health_table(spark: SparkSession, location: str) -> KeyedTable:
         collector_id bigint, poll_hour timestamp_ntz, polls bigint, failed_polls bigint,
         empty_polls bigint, event_count bigint, last_success timestamp_ntz
     """
-    return KeyedTable(spark, location, schema, ["collector_id", "poll_hour"])
+    return KeyedTable(spark, location, schema, ["collector_id", "poll_hour"], time="poll_hour")
 
 
 def _count_polls(polls: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def start_feed_health(responses: DataFrame, target: str, schedule: Schedule) ->
     merge.append(F.max("last_success").alias("last_success"))
 
     def write(batch: DataFrame, label: str) -> None:
-        add_to_totals(health, _count_polls(batch), "poll_hour", merge, label)
+        add_to_totals(health, _count_polls(batch), merge, label)
 
     return start_stream(first_arrivals(polls), write, schedule, "update")
 

@@ -28,7 +28,8 @@ _TALLY_COLUMNS = ", ".join(f"{name} bigint" for name in TALLY)
 
 def live_mart(spark: SparkSession, location: str) -> KeyedTable:
     """One row per hour and region: the mart's figures and the tally that later events add to."""
-    return KeyedTable(spark, location, f"{HOURLY_FIGURES}, {_TALLY_COLUMNS}", MART_KEY)
+    schema = f"{HOURLY_FIGURES}, {_TALLY_COLUMNS}"
+    return KeyedTable(spark, location, schema, MART_KEY, time="stat_hour")
 
 
 def start_hourly_status(
@@ -47,7 +48,7 @@ def start_hourly_status(
     def write(batch: DataFrame, label: str) -> None:
         listed = read_table(batch.sparkSession, directory, ER_HOSPITALS)
         arrived = region_hours(batch, listed, "event_time")
-        add_to_totals(mart, arrived, "stat_hour", merged_tally(), label, with_figures)
+        add_to_totals(mart, arrived, merged_tally(), label, with_figures)
 
     events = usable_events(records).select("hpid", "event_time", "hvec")
     return start_stream(events, write, schedule)

@@ -24,7 +24,8 @@ _SESSION = """
 
 
 def session_table(spark: SparkSession, location: str) -> KeyedTable:
-    return KeyedTable(spark, f"{location}/sessions", _SESSION, ["hpid", "first_event"])
+    key = ["hpid", "first_event"]
+    return KeyedTable(spark, f"{location}/sessions", _SESSION, key, time="last_event")
 
 
 def _short_sessions(events: DataFrame) -> DataFrame:
@@ -108,8 +109,8 @@ class SessionWriter:
         if earliest is None:
             return newest
         # A session's end only ever moves on, so this keeps all later versions of any that it keeps.
-        in_reach = F.col("last_event") >= clock_literal(earliest) - interval(STALE_AFTER)
-        history = self.sessions.read(lambda rows: rows.where(in_reach).join(late, "hpid", "semi"))
+        reach = clock_literal(earliest) - interval(STALE_AFTER)
+        history = self.sessions.read(lambda rows: rows.join(late, "hpid", "semi"), since=reach)
         return newest.join(late, "hpid", "left_anti").unionByName(history)
 
 

@@ -13,22 +13,22 @@ from bedpulse.sinks.tables import KeyedTable
 def add_to_totals(
     totals: KeyedTable,
     arrived: DataFrame,
-    hour: str,
     merge: Sequence[Column],
     label: str,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     """Combine a batch's figures, one row per key, with the stored ones by the `merge` aggregates.
 
-    `hour` is one of the key columns. Only the stored rows of the batch's own hours are merged,
-    and only the keys that the batch touches are written, with the columns that `finish` adds.
+    The table's `time` is an hour and one of its key columns. Only the stored rows of the batch's
+    own hours are merged, and only the keys that it touches are written, with what `finish` adds.
     """
+    hour = totals.time
     with cached(arrived):
         (earliest,) = arrived.agg(F.min(hour)).first()
         if earliest is None:
             return
-        in_reach, hours = F.col(hour) >= clock_literal(earliest), arrived.select(hour).distinct()
-        recent = totals.read(lambda stored: stored.where(in_reach).join(hours, hour, "left_semi"))
+        hours = arrived.select(hour).distinct()
+        recent = totals.read(lambda rows: rows.join(hours, hour, "semi"), clock_literal(earliest))
         changed = (
             arrived.withColumn("touched", F.lit(True))
             .unionByName(recent, allowMissingColumns=True)
