@@ -109,7 +109,7 @@ def _features(blocks: list[Block]) -> np.ndarray:
     if not blocks:
         return features
     texts, elements, link_shares = zip(*blocks)
-    tags, paths, landmarks, _ = zip(*elements)
+    tags, paths, landmarks, *_ = zip(*elements)
     features[:, _PATH] = _unit_length(_path_vectors(paths))
     features[rows, _TAG[[_TAG_KINDS.get(tag, -1) for tag in tags]]] = 1
     features[:, _LANDMARK] = _LANDMARKS[list(landmarks)]

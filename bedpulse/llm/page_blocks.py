@@ -1,4 +1,4 @@
-"""Cutting a web page, however broken, into its leaf blocks of text in one linear scan."""
+"""Cutting a web page, however broken, into its leaf blocks of text in linear time."""
 
 import re
 import zlib
@@ -6,6 +6,7 @@ from collections import Counter
 from enum import IntEnum
 from functools import lru_cache
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 PATH_BITS = 96
@@ -27,15 +28,19 @@ _ENDS_OPEN = {
 }
 
 # Words by which the tag, class, id or role of an element says what the element is for.
-_CONTENT_WORDS = set("article content entry main post story".split())
-_COMMENT_WORDS = set("comment comments discussion replies reply".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | set(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs button"
-    " complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer form"
-    " gdpr header label masthead menu modal nav navbar navigation newsletter notice pager"
-    " pagination popup promo related share side sidebar social sponsor sponsored subscribe toolbar"
-    " topbar widget".split()
-)
+_ARTICLE_WORDS = set("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
+_COMMENT_WORDS = set("comment commentlist comments discussion disqus replies reply respond".split())
+_ADVERT_WORDS = set("ad ads adsbygoogle advert advertisement adverts sponsor sponsored".split())
+_HEADER_WORDS = set("banner header masthead topbar".split())
+_FURNITURE_WORDS = set(
+    "alert aside breadcrumb breadcrumbs button complementary consent contentinfo cookie cookies"
+    " copyright dialog disclaimer foot footer form gdpr label menu modal nav navbar navigation"
+    " newsletter notice pager pagination popup promo related share side sidebar social subscribe"
+    " toolbar widget".split()
+).union(_COMMENT_WORDS, _ADVERT_WORDS, _HEADER_WORDS)
+# Elements that sites wrap a whole page in.
+_WRAPPERS = set("article div form section table td".split())
 # Class names that describe a state or a topic, not the element.
 _MODIFIERS = ("has-", "with-", "no-", "tag-", "category-")
 
@@ -64,12 +69,18 @@ class Landmark(IntEnum):
 
 
 class Element(NamedTuple):
-    """`path` has a bit for the hash of each tag and name from the root down to this element."""
+    """`path` has a bit for the hash of each tag and name from the root down to this element.
+
+    `in_article` also holds in an article's own header. An element that is named like furniture
+    `may_frame` the whole page all the same, as `<div class="sidebar-left">` or a `<form>` often do.
+    """
 
     tag: str
     path: int
-    landmark: Landmark
-    unseen: bool
+    landmark: Landmark = Landmark.NONE
+    unseen: bool = False
+    in_article: bool = False
+    may_frame: bool = False
 
 
 class Block(NamedTuple):
@@ -84,8 +95,15 @@ def path_bits(*names: str) -> int:
 
 def leaf_blocks(html: str) -> list[Block]:
     """The visible text between block boundaries, with references decoded and single spaces."""
-    page = _Page()
-    first, *parts = _MARKUP.split(html)
+    parts = _MARKUP.split(html)
+    page = _scan(parts, frames=set())
+    frames = page.find_frames()
+    return (_scan(parts, frames) if frames else page).blocks
+
+
+def _scan(split_html: list[str | None], frames: set[int]) -> "_Page":
+    page = _Page(frames)
+    first, *parts = split_html
     page.add_text(first.removeprefix("\N{BYTE ORDER MARK}"))
     for closing, tag, attributes, text in zip(parts[1::5], parts[2::5], parts[3::5], parts[4::5]):
         if closing:
@@ -94,14 +112,20 @@ def leaf_blocks(html: str) -> list[Block]:
             page.open(tag.lower(), attributes)
         if text:
             page.add_text(text)
-    page.end_block()
-    return page.blocks
+    page.end()
+    return page
 
 
 class _Page:
-    def __init__(self) -> None:
+    """A page while it is read. Elements are numbered as they open; `frames` are no furniture."""
+
+    def __init__(self, frames: set[int]) -> None:
         self.blocks: list[Block] = []
-        self._open = [Element("", 0, Landmark.NONE, False)]
+        self._frames, self._opened = frames, 0
+        # The number and first block of each element that may frame the page, and then its end.
+        self._open_wrappers: list[tuple[int, int]] = []
+        self._wrappers: list[tuple[int, int, int]] = []
+        self._open = [Element("", path_bits("html", "body"))]
         self._open_tags: Counter[str] = Counter()
         self._texts: list[str] = []
         self._link_depth = self._linked = 0
@@ -128,14 +152,15 @@ class _Page:
         elif tag in _VOID or tag in _UNSEEN and attributes.endswith("/"):
             return
         elif tag in _UNSEEN or tag in _INLINE and _is_hidden(attributes):
-            self._push(self._open[-1]._replace(tag=tag, unseen=True))
+            self._push(self._open[-1]._replace(tag=tag, unseen=True, may_frame=False))
         elif tag == "a":
             self._link_depth = len(self._open)
         elif tag not in _INLINE:
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS_OPEN.get(tag, ()):
                 self._pop()
-            self.end_block()
-            self._push(_child(self._open[-1], tag, attributes))
+            self._open_block(tag, attributes)
+        elif attributes and _name_words(tag, attributes) & _ADVERT_WORDS:
+            self._open_block(tag, attributes)
 
     def close(self, tag: str) -> None:
         if tag == "a":
@@ -146,12 +171,39 @@ class _Page:
         elif tag == "p":
             self.end_block()
 
+    def end(self) -> None:
+        while len(self._open) > 1:
+            self._pop()
+        self.end_block()
+
+    def find_frames(self) -> set[int]:
+        """If furniture holds every headline: the wrappers around one and most of the page's prose."""
+        headlines = {block.element.landmark for block in self.blocks if block.element.tag == "h1"}
+        if headlines != {Landmark.FURNITURE}:
+            return set()
+        titles = [0, *accumulate(block.element.tag == "h1" for block in self.blocks)]
+        prose = [0, *accumulate(len(block.text) * (1 - block.link_share) for block in self.blocks)]
+        return {
+            number
+            for number, start, end in self._wrappers
+            if titles[end] > titles[start] and 2 * (prose[end] - prose[start]) > prose[-1]
+        }
+
+    def _open_block(self, tag: str, attributes: str) -> None:
+        self.end_block()
+        self._opened += 1
+        self._push(_child(self._open[-1], tag, attributes, self._opened in self._frames))
+
     def _push(self, element: Element) -> None:
         self._open.append(element)
         self._open_tags[element.tag] += 1
+        if element.may_frame:
+            self._open_wrappers.append((self._opened, len(self.blocks)))
 
     def _pop(self) -> str:
         self.end_block()
+        if self._open[-1].may_frame:
+            self._wrappers.append((*self._open_wrappers.pop(), len(self.blocks)))
         tag = self._open.pop().tag
         self._open_tags[tag] -= 1
         if len(self._open) < self._link_depth:
@@ -171,18 +223,29 @@ def _is_hidden(attributes: str) -> bool:
 
 
 @lru_cache(maxsize=1024)
-def _child(parent: Element, tag: str, attributes: str) -> Element:
-    values = {} if tag in ("html", "body") else _attribute_values(attributes)
+def _name_words(tag: str, attributes: str) -> frozenset[str]:
+    values = _attribute_values(attributes)
     names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split()
     own_names = " ".join(name for name in (tag, *names) if not name.startswith(_MODIFIERS))
-    words = {word.lower() for word in _NAME_WORD.findall(own_names)}
+    return frozenset(word.lower() for word in _NAME_WORD.findall(own_names))
+
 
-    landmark = parent.landmark
-    if tag == "main" or values.get("role") == "main":
+@lru_cache(maxsize=1024)
+def _child(parent: Element, tag: str, attributes: str, is_frame: bool) -> Element:
+    naming = "" if tag in ("html", "body") else attributes
+    words = _name_words(tag, naming) - (_FURNITURE_WORDS if is_frame else set())
+    furniture = words & (_COMMENT_WORDS if tag == "article" else _FURNITURE_WORDS)
+    opens_article = bool(words & _ARTICLE_WORDS) and parent.landmark != Landmark.FURNITURE
+    in_article = (parent.in_article or opens_article) and furniture <= {"header"}
+
+    landmark, may_frame = parent.landmark, False
+    if "main" in (tag, _attribute_values(naming).get("role")) or tag == "h1" and in_article:
         landmark = Landmark.CONTENT
-    elif words & (_COMMENT_WORDS if tag == "article" else _FURNITURE_WORDS):
+    elif furniture:
         landmark = Landmark.FURNITURE
+        is_certain = furniture & (_COMMENT_WORDS | _HEADER_WORDS) and tag != "article"
+        may_frame = tag in _WRAPPERS and not is_certain
     elif words & _CONTENT_WORDS and landmark == Landmark.NONE:
         landmark = Landmark.CONTENT
-    path = parent.path | path_bits(tag, *words)
-    return Element(tag, path, landmark, parent.unseen or _is_hidden(attributes))
+    path, unseen = parent.path | path_bits(tag, *words), parent.unseen or _is_hidden(attributes)
+    return Element(tag, path, landmark, unseen, in_article, may_frame)

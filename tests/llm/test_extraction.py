@@ -112,6 +112,37 @@ def test_layouts_that_it_has_never_seen(spark, labeller):
     assert extracted(spark, labeller, pages) == ["\n\n".join(BLOCKS)] * len(pages)
 
 
+def test_a_wrapper_with_the_name_of_furniture_hides_no_article(spark, labeller):
+    article, side = ARTICLE.replace("INSIDE", ""), f'<div class="sidebar"><p>{prose(50, 5)}</div>'
+    pages = [
+        f'<div class="layout sidebar-right"><article>{article}</article>{side}</div>',
+        f'<form><div class="menu">{MENU}</div><div id="content">{article}</div>{side}</form>',
+        f'<main><div class="content-sidebar-wrap"><div>{article}</div>{side}</div></main>',
+        f'<header><h1>Site name</h1></header><article class="post comments-open">{article}',
+        f'<form><div class="nav-closed"><nav>{MENU}</nav><div>{article}</div>{side}',
+    ]
+    assert extracted(spark, labeller, pages) == ["\n\n".join(BLOCKS)] * len(pages)
+
+
+def test_furniture_with_a_heading_and_most_of_the_text_is_no_wrapper(spark, labeller):
+    text, more = prose(30, 1), f"<h1>More</h1><article><p>{prose(200, 2)}</p></article>"
+    pages = [
+        f'<article><p>{text}</p></article><section id="comments">{more}</section>',
+        f"<article><p>{text}</p></article><aside>{more}</aside>",
+        f'<article><h1>{text}</h1></article><div class="related">{more}</div>',
+    ]
+    assert extracted(spark, labeller, pages) == [text] * len(pages)
+
+
+def test_a_headline_stays_and_inline_adverts_and_comment_lists_go(spark, labeller):
+    adverts = '<ins class="adsbygoogle">Buy this</ins><span class="ad">And that</span>'
+    headline, rest = ARTICLE.replace("INSIDE", adverts).split("</h1>")
+    page = f"""<header><h1>Site name</h1></header><main><article>
+        <header>{headline}</h1><p>By a writer, in News</p></header>{rest}</article>
+        <ol class="commentlist"><li>{COMMENTS}</ol><div id="disqus_thread">{COMMENTS}</div></main>"""
+    assert extracted(spark, labeller, [page]) == ["\n\n".join(BLOCKS)]
+
+
 def test_odd_pages(spark, labeller):
     paragraphs = [prose(70, n) for n in range(5000)]
     long_page = f"<nav>{MENU}</nav><article><p>" + "<p>".join(paragraphs)
