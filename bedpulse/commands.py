@@ -339,7 +339,13 @@ def export_events(spark: SparkSession, observations: str, topic: str, label: str
 def refresh_dashboard(
     spark: SparkSession, observations: str, directory: str, target: str
 ) -> Report:
-    """Publish the dashboard's data sets as one release."""
+    """Publish the dashboard's data sets as one release.
+
+    Of a table that jobs have committed, only what is new since the last release is read.
+    """
+    table = observation_table(spark, observations)
+    if table.commits.in_use():
+        return refresh.catch_up_dashboard(table, read_table(spark, directory, ER_HOSPITALS), target)
     return refresh.refresh_dashboard(*_facts_and_directory(spark, observations, directory), target)
 
 

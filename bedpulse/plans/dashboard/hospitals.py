@@ -7,10 +7,9 @@ from bedpulse.functions.beds import band, is_full
 from bedpulse.functions.clock import clock_literal, hour_start
 from bedpulse.functions.numbers import decimals_as_doubles
 from bedpulse.functions.text import non_empty
-from bedpulse.operators.latest import possibly_latest
+from bedpulse.operators.latest import latest_rows, possibly_latest
 from bedpulse.operators.ranking import top_rows
 from bedpulse.plans.dashboard.summary import summarize
-from bedpulse.plans.observations.table import latest_observations
 from bedpulse.sources.tables import load, load_all
 
 # The most rows that the dashboard shows in one chart or table.
@@ -19,20 +18,25 @@ ROW_LIMIT = 5000
 # Ids are unique, so those that agree in all but this many low bits are at most 4096.
 _ID_BLOCK_BITS = 12
 
+_DETAILS = ("hvctayn", "hvventiayn", "notice_msg", "duty_tel", "region")
 
-def status_map(observations: DataFrame, summary: DataFrame, directory: DataFrame) -> DataFrame:
-    """Each hospital's newest row and its band, with its position if the directory has one."""
-    details = ("hvctayn", "hvventiayn", "notice_msg", "duty_tel", "region")
-    recent = possibly_latest(observations, summary, "hpid", "created_at")
-    latest = latest_observations(recent, ["hpname", "hvec", *details]).select(
-        "hpid", "hpname", "hvec", band().alias("band"), *details, "created_at"
-    )
+
+def newest_rows(observations: DataFrame, summary: DataFrame) -> DataFrame:
+    """What the map needs of each hospital's newest observation, even if that has no count."""
+    shown = observations.select("hpid", "hpname", "hvec", *_DETAILS, "created_at", "id")
+    recent = possibly_latest(shown.where(non_empty("hpid")), summary, "hpid", "created_at")
+    return latest_rows(recent, ["hpid"], ["created_at", "id"])
+
+
+def status_map(newest: DataFrame, directory: DataFrame) -> DataFrame:
+    """The `newest_rows` with their band, and with their position if the directory has one."""
+    latest = newest.select("hpid", "hpname", "hvec", band().alias("band"), *_DETAILS, "created_at")
     positions = decimals_as_doubles(directory.select("hpid", "duty_addr", "wgs84_lat", "wgs84_lon"))
     return latest.join(positions, "hpid", "left")
 
 
-def lowest_counts(observations: DataFrame, summary: DataFrame, n: int = 10) -> DataFrame:
-    """The `n` hospitals with the lowest count ever, each as it was when it first reported that.
+def lowest_rows(observations: DataFrame, summary: DataFrame, n: int = 10) -> DataFrame:
+    """For the `n` hospitals with the lowest count ever, the observation that first reported it.
 
     The summary names them, so that files without so low a count can be skipped.
     """
@@ -40,12 +44,14 @@ def lowest_counts(observations: DataFrame, summary: DataFrame, n: int = 10) -> D
     lows = counted.groupBy("hpid").agg(F.min("hvec").alias("hvec"))
     worst = dict(lows.orderBy("hvec", "hpid").take(n))
     is_low = F.col("hpid").isin(list(worst)) & F.col("hvec").isin(list(worst.values()))
-    first_low = F.min(F.expr("(hvec AS min_hvec, created_at AS worst_at, id, hpname, region)"))
-    low_points = (
-        observations.where(is_low)
-        .groupBy("hpid")
-        .agg(first_low.alias("low"))
-        .select("hpid", "low.hpname", "low.region", "low.min_hvec", "low.worst_at")
+    first_low = F.min(F.struct("hvec", "created_at", "id", "hpname", "region")).alias("low")
+    return observations.where(is_low).groupBy("hpid").agg(first_low).select("hpid", "low.*")
+
+
+def lowest_counts(lowest: DataFrame, n: int = 10) -> DataFrame:
+    """The `lowest_rows` as a ranking."""
+    low_points = lowest.selectExpr(
+        "hpid", "hpname", "region", "hvec AS min_hvec", "created_at AS worst_at"
     )
     return top_rows(low_points, n, "min_hvec", "hpid")
 
@@ -84,13 +90,13 @@ def newest_full(observations: DataFrame, n: int = ROW_LIMIT) -> DataFrame:
 def latest_status_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live map: each hospital's newest bed count, band, equipment, notice and position."""
     observations, directory = load_all(spark, data_dir, "er_realtime", "er_hospitals")
-    return status_map(observations, summarize(observations, "hpid"), directory)
+    return status_map(newest_rows(observations, summarize(observations, "hpid")), directory)
 
 
 def worst_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten hospitals that reported the lowest number of free emergency beds."""
     observations = load(spark, data_dir, "er_realtime")
-    return lowest_counts(observations, summarize(observations, "hpid"))
+    return lowest_counts(lowest_rows(observations, summarize(observations, "hpid")))
 
 
 def recent_saturated_rows(spark: SparkSession, data_dir: str) -> DataFrame:

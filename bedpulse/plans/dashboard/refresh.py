@@ -1,32 +1,39 @@
-"""The job that rebuilds the dashboard's data sets."""
+"""The job that rebuilds the dashboard's data sets.
 
+Beside its panels, a release keeps what they were made from: the summary, each hospital's newest row
+and the rows with the lowest counts. These stand in for the history in the next refresh, which then
+reads only the observations that were appended since.
+"""
+
+import hashlib
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedpulse.functions.beds import AVAILABLE, NEAR_SATURATION, NO_BAND, SATURATED, free_beds
-from bedpulse.plans.dashboard.hospitals import lowest_counts, status_map
+from bedpulse.functions.beds import AVAILABLE, NEAR_SATURATION, NO_BAND, SATURATED, band, free_beds
+from bedpulse.plans.dashboard.hospitals import lowest_counts, lowest_rows, newest_rows, status_map
 from bedpulse.plans.dashboard.hours import profile_hours
 from bedpulse.plans.dashboard.regions import rank_regions
-from bedpulse.plans.dashboard.summary import SUMMARY_KEYS, summarize
+from bedpulse.plans.dashboard.summary import SUMMARY_KEYS, merge_summaries, summarize
 from bedpulse.plans.directory.districts import rank_districts
-from bedpulse.scratch import materialize, scratch_folder
-from bedpulse.sinks.commits import CommitFolder
+from bedpulse.scratch import scratch_folder
+from bedpulse.sinks.commits import Commit, CommitFolder
 from bedpulse.sinks.parquet import Report
 from bedpulse.sinks.releases import current_release, write_datasets
+from bedpulse.sinks.tables import Table
 from bedpulse.sources.tables import load_all
 
 log = logging.getLogger(__name__)
 
 
-def headline(summary: DataFrame, latest: DataFrame, districts: DataFrame) -> DataFrame:
+def headline(summary: DataFrame, newest: DataFrame, districts: DataFrame) -> DataFrame:
     """The one row of figures at the top of the dashboard, from its map and its district counts."""
-    band = F.col("band")
-    on_the_map = latest.agg(
+    on_the_map = newest.agg(
         F.count("*").alias("hospitals"),
-        *[F.count_if(band == name).alias(name) for name in (AVAILABLE, NEAR_SATURATION, SATURATED)],
-        F.count_if(band == NO_BAND).alias("unbanded"),
+        *[F.count_if(band() == own).alias(own) for own in (AVAILABLE, NEAR_SATURATION, SATURATED)],
+        F.count_if(band() == NO_BAND).alias("unbanded"),
         free_beds(),
     )
     return on_the_map.select(
@@ -38,29 +45,77 @@ def headline(summary: DataFrame, latest: DataFrame, districts: DataFrame) -> Dat
 
 
 def refresh_dashboard(observations: DataFrame, directory: DataFrame, target: str) -> Report:
-    """Publish all data sets and their `headline` as one release.
+    """Publish all data sets and their `headline` as one release, from all `observations`.
 
     A DataFrame keeps the list of files that it was opened with, so all data sets show the same
     state of the tables even while a stream appends to them.
     """
-    spark = observations.sparkSession
-    summary = materialize(summarize(observations, *SUMMARY_KEYS), "summary").rows
-    panels = {
-        "latest_status_map": status_map(observations, summary, directory),
+    with CommitFolder(directory.sparkSession, target).rewriting() as folder:
+        return _write_release(folder, observations, directory)
+
+
+def catch_up_dashboard(observations: Table, directory: DataFrame, target: str) -> Report:
+    """Like `refresh_dashboard`, but read only the commits that the current release doesn't cover.
+
+    If one that it covers has been rewritten since, as by a compaction, all of them are read again.
+    """
+    releases = CommitFolder(directory.sparkSession, target)
+    commits, previous = observations.commits.current(), releases.last()
+    covered = commits[: int(previous.label.partition("-")[0] or 0)]
+    if previous.label == _coverage(covered):
+        unread, earlier = commits[len(covered) :], previous.path
+    else:
+        unread, earlier = commits, None
+    log.info("Reading %d of %d commits of observations", len(unread), len(commits))
+    with releases.rewriting(_coverage(commits)) as folder:
+        return _write_release(folder, observations.read_commits(unread), directory, earlier)
+
+
+def _coverage(commits: Sequence[Commit]) -> str:
+    """The label of a release that covers just these commits: their number and a digest."""
+    names = " ".join(commit.name for commit in commits)
+    return f"{len(commits)}-{hashlib.sha256(names.encode()).hexdigest()[:32]}"
+
+
+def _write_release(
+    folder: str, observations: DataFrame, directory: DataFrame, earlier: str | None = None
+) -> Report:
+    """Write the release for `observations` together with those behind the `earlier` release."""
+    spark = directory.sparkSession
+
+    def stored(datasets: dict[str, DataFrame]) -> list[DataFrame]:
+        write_datasets(spark, f"{folder}/basis", datasets)
+        return [
+            spark.read.schema(rows.schema).parquet(f"{folder}/basis/{name}")
+            for name, rows in datasets.items()
+        ]
+
+    def with_earlier(name: str) -> DataFrame:
+        if not earlier:
+            return observations
+        kept = spark.read.parquet(f"{earlier}/basis/{name}")
+        return kept.unionByName(observations.select(kept.columns))
+
+    summary = summarize(observations, *SUMMARY_KEYS)
+    if earlier:
+        summary = merge_summaries(spark.read.parquet(f"{earlier}/basis/summary"), summary)
+    summary, districts = stored({"summary": summary, "districts": rank_districts(directory)})
+    newest, lowest = stored(
+        {
+            "newest": newest_rows(with_earlier("newest"), summary),
+            "lowest": lowest_rows(with_earlier("lowest"), summary),
+        }
+    )
+    datasets = {
+        "latest_status_map": status_map(newest, directory),
         "region_saturation": rank_regions(summary),
         "hour_profile": profile_hours(summary),
-        "worst_hospitals": lowest_counts(observations, summary),
-        "district_er_counts": rank_districts(directory),
+        "worst_hospitals": lowest_counts(lowest),
+        "district_er_counts": districts,
+        "headline": headline(summary, newest, districts),
     }
-    with CommitFolder(spark, target).rewriting() as folder:
-        report = write_datasets(spark, folder, panels)
-        latest, districts = (
-            spark.read.schema(panels[name].schema).parquet(f"{folder}/{name}")
-            for name in ("latest_status_map", "district_er_counts")
-        )
-        figures = headline(summary, latest, districts)
-        report |= write_datasets(spark, folder, {"headline": figures})
-    log.info("Refreshed the dashboard at %s: %s", folder, report)
+    report = write_datasets(spark, folder, datasets)
+    log.info("Wrote the dashboard to %s: %s", folder, report)
     return report
 
 

@@ -1,9 +1,9 @@
 """The summary that the main panels start from, so that one pass over the history serves all."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bedpulse.functions.beds import tally
+from bedpulse.functions.beds import merged_tally, tally
 
 SUMMARY_KEYS = ("hpid", "region", "hour_of_day")
 
@@ -13,6 +13,14 @@ def summarize(observations: DataFrame, *keys: str) -> DataFrame:
 
     A panel takes any summary that has at least the keys it needs.
     """
-    extremes = (F.min("hvec").alias("hvec"), F.max("created_at").alias("created_at"))
     timed = observations.withColumn("hour_of_day", F.hour("created_at"))
-    return timed.groupBy(*keys).agg(*tally(), *extremes)
+    return timed.groupBy(*keys).agg(*tally(), *_extremes())
+
+
+def merge_summaries(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The summary of the observations behind two summaries by all `SUMMARY_KEYS`."""
+    return one.unionByName(other).groupBy(*SUMMARY_KEYS).agg(*merged_tally(), *_extremes())
+
+
+def _extremes() -> list[Column]:
+    return [F.min("hvec").alias("hvec"), F.max("created_at").alias("created_at")]
