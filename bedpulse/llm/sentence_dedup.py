@@ -22,6 +22,8 @@ from bedpulse.llm.text import Words, binary_array, byte_class, in_class, text_by
 
 _FULL_STOPS = byte_class(rb"[.!?]")
 _CLOSERS = byte_class(rb"""["')\]]""")
+# A run-on sentence pauses after a word that is the longest among so many on either side.
+_PAUSE_REACH = 3
 
 _SPANS = "doc_id bigint, text_key bigint, span int, hash bigint, more_hash int"
 _RESULT = """
@@ -36,11 +38,15 @@ class SpanRule:
 
     A span is `sentences` consecutive sentences. It takes in more until it has `min_words` words,
     since very short sentences repeat by chance, and it needs no more once it has `ample_words`.
+
+    A sentence of more than `run_on_words`, as in a transcript without punctuation, counts as
+    several. It is cut where its own words suggest, so a passage is cut alike wherever it stands.
     """
 
     sentences: int = 3
     min_words: int = 20
     ample_words: int = 30
+    run_on_words: int = 50
 
 
 @dataclass(frozen=True)
@@ -53,7 +59,7 @@ class _Sentences:
     ends_line: np.ndarray
 
     @classmethod
-    def of(cls, texts: Ragged) -> "_Sentences":
+    def of(cls, texts: Ragged, rule: SpanRule) -> "_Sentences":
         words = Words.of(texts)
         last = words.ends - 1
         last -= in_class(words.data[last], _CLOSERS) & (last > words.starts)
@@ -62,6 +68,7 @@ class _Sentences:
         opens_line[words.offsets] = True
         opens = opens_line.copy()
         opens[1:] |= in_class(words.data[last], _FULL_STOPS)
+        opens[_pauses(words, np.flatnonzero(opens), rule.run_on_words) + 1] = True
         first_words = np.flatnonzero(opens)
         offsets = np.searchsorted(first_words, words.offsets)
         return cls(words, first_words, offsets, opens_line[first_words[1:]])
@@ -120,8 +127,19 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     return per_slice(judged, partial(_without_repeats, rule), _RESULT)
 
 
+def _pauses(words: Words, first_words: np.ndarray, run_on_words: int) -> np.ndarray:
+    """The words after which run-on sentences are cut. Of equally long ones, it is the first."""
+    sizes, lengths = np.diff(first_words), words.ends - words.starts
+    runs_on = sizes > max(run_on_words, 2 * _PAUSE_REACH)
+    places = ranges(first_words[:-1][runs_on] + _PAUSE_REACH, sizes[runs_on] - 2 * _PAUSE_REACH)
+    for step in range(1, _PAUSE_REACH + 1):
+        own = lengths[places]
+        places = places[(own > lengths[places - step]) & (own >= lengths[places + step])]
+    return places
+
+
 def _hashed_spans(rule: SpanRule, batch: pa.RecordBatch) -> Columns:
-    sentences = _Sentences.of(text_bytes(batch["text"]))
+    sentences = _Sentences.of(text_bytes(batch["text"]), rule)
     spans, afters = sentences.spans(rule)
     words = Ragged(sentences.words.hashes().values, sentences.first_words)
     lengths = afters - spans.values
@@ -142,7 +160,7 @@ def _hashed_spans(rule: SpanRule, batch: pa.RecordBatch) -> Columns:
 
 def _without_repeats(rule: SpanRule, batch: pa.RecordBatch) -> Columns:
     texts = text_bytes(batch["text"])
-    sentences = _Sentences.of(texts)
+    sentences = _Sentences.of(texts, rule)
     first, after = _repeated_runs(sentences, rule, batch["firsts"])
     starts, ends = _byte_ranges(sentences, first, after, texts)
 

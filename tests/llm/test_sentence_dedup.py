@@ -5,7 +5,7 @@ import pytest
 
 from bedpulse.llm.queries import texts_without_repeats
 from bedpulse.llm.sentence_dedup import SpanRule, remove_repeated_spans
-from tests.llm.corpus import ODD_ROWS, TWICE, ascii_words, by_id, numbered, prose, unordered
+from tests.llm.corpus import ODD_ROWS, TWICE, ascii_words, by_id, numbered, prose, unordered, words
 from tests.support import read_rows
 
 
@@ -20,6 +20,18 @@ def sentences_of(text: str) -> list[tuple[bytes, ...]]:
     return [sentence for sentence in sentences if sentence]
 
 
+def with_run_ons_cut(text: str, rule: SpanRule) -> list[tuple[bytes, ...]]:
+    parts = []
+    for sentence in sentences_of(text):
+        lengths, start = [len(word) for word in sentence], 0
+        for n in range(3, len(sentence) - 3 if len(sentence) > rule.run_on_words else 0):
+            if max(lengths[n - 3 : n]) < lengths[n] >= max(lengths[n + 1 : n + 4]):
+                parts.append(sentence[start : n + 1])
+                start = n + 1
+        parts.append(sentence[start:])
+    return parts
+
+
 def surviving_sentences(texts: list[str], rule: SpanRule) -> list[list[tuple]]:
     """Read the texts in order and remember every span."""
 
@@ -28,7 +40,7 @@ def surviving_sentences(texts: list[str], rule: SpanRule) -> list[list[tuple]]:
         return count >= rule.ample_words or len(run) >= rule.sentences and count >= rule.min_words
 
     seen, survivors = set(), []
-    for own in map(sentences_of, texts):
+    for own in (with_run_ons_cut(text, rule) for text in texts):
         spans, removed = set(), set()
         for n in range(len(own)):
             onwards = ((n, end) for end in range(n + 1, len(own) + 1))
@@ -47,7 +59,10 @@ def assert_as_read_in_order(found: dict, texts: list[str], rule: SpanRule) -> No
     assert len(found) == len(texts) and any(row.removed for row in found.values())
     for n, survivors in enumerate(surviving_sentences(texts, rule)):
         row, rest = found[n], texts[n].encode()
-        assert sentences_of(row.text) == survivors
+        assert ascii_words(row.text) == [word for sentence in survivors for word in sentence]
+        # The parts of a run-on sentence have no marks by which to find them again.
+        if with_run_ons_cut(texts[n], rule) == sentences_of(texts[n]):
+            assert sentences_of(row.text) == survivors
         assert row.n_sentences - row.removed_sentences == len(survivors)
         for start, end in reversed(row.removed):
             rest = rest[:start] + rest[end:]
@@ -83,6 +98,17 @@ def test_a_shared_passage_stays_only_in_the_first_document(spark):
     assert [found[n].text for n in range(3)] == expected
 
 
+def test_passages_are_found_in_texts_without_punctuation(spark):
+    hosts = [words(60, f"host {n}") for n in range(200)]
+    texts = [" ".join(own[:30] + words(51, n % 100) + own[30:]) for n, own in enumerate(hosts)]
+    found = by_id(remove_repeated_spans(numbered(spark, texts)))
+    assert [found[n].text for n in range(100)] == texts[:100]
+    assert sum(bool(found[n].removed) for n in range(100, 200)) >= 90
+    for n, host in enumerate(hosts):
+        left = found[n].text.split(" ")
+        assert left[:30] + left[-30:] == host
+
+
 def test_odd_rows_and_empty_tables(odd, empty):
     expected = [(n, "" if text == TWICE and n != 5 else text or "") for n, text in ODD_ROWS]
     assert unordered(remove_repeated_spans(odd).select("doc_id", "text")) == unordered(expected)
