@@ -177,7 +177,7 @@ class _Page:
         self.end_block()
 
     def find_frames(self) -> set[int]:
-        """If furniture holds every headline: the wrappers around one and most of the page's prose."""
+        """If furniture holds every headline: the wrappers around one and most of the prose."""
         headlines = {block.element.landmark for block in self.blocks if block.element.tag == "h1"}
         if headlines != {Landmark.FURNITURE}:
             return set()

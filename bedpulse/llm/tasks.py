@@ -113,7 +113,7 @@ def per_group(
 
 
 @contextmanager
-def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a job's shuffle files when it ends, not at some later garbage collection."""
     was_off = spark.conf.get(_SHUFFLE_CLEANUP) == "false"
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
@@ -126,7 +126,7 @@ def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
 
 def store(rows: DataFrame, purpose: str, **figures: Column) -> Stored:
     """Write `rows` to the shared scratch folder, where they outlive any executor."""
-    with _shuffles_freed(rows.sparkSession):
+    with shuffles_freed(rows.sparkSession):
         return materialize(rows, purpose, figures)
 
 

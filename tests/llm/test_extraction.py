@@ -139,7 +139,8 @@ def test_a_headline_stays_and_inline_adverts_and_comment_lists_go(spark, labelle
     headline, rest = ARTICLE.replace("INSIDE", adverts).split("</h1>")
     page = f"""<header><h1>Site name</h1></header><main><article>
         <header>{headline}</h1><p>By a writer, in News</p></header>{rest}</article>
-        <ol class="commentlist"><li>{COMMENTS}</ol><div id="disqus_thread">{COMMENTS}</div></main>"""
+        <ol class="commentlist"><li>{COMMENTS}</ol>
+        <div id="disqus_thread">{COMMENTS}</div></main>"""
     assert extracted(spark, labeller, [page]) == ["\n\n".join(BLOCKS)]
 
 
