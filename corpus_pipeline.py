@@ -8,6 +8,7 @@ all their columns. `bedpulse.llm.documents` states how null, empty and repeated
 """
 
 import argparse
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,11 @@ from bedpulse.llm.jaccard import drop_near_copies
 from bedpulse.llm.packing import cut_into_pieces, pack_pieces
 from bedpulse.llm.quality import drop_low_quality, fit_quality_model
 from bedpulse.llm.queries import CLASSIFIER_FOLDS, TOKENIZER_FILE
-from bedpulse.llm.tasks import store
+from bedpulse.llm.tasks import shuffles_freed, store
 from bedpulse.llm.tokens import Encoder, vocabulary_path
 from bedpulse.session import build_session
+from bedpulse.sinks.commits import CommitFolder
+from bedpulse.sinks.parquet import Report, write_parquet
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,12 +75,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_into(spark: SparkSession, sf_dir: str, target: str) -> Report:
+    """Like `run`, but commit each stage under its name in `target`, so that a rerun resumes.
+
+    It goes on after the last stage that is committed there; other input needs another `target`.
+    Reports the rows of each stage that it ran, and the folder of the `result`.
+    """
+    outputs = [CommitFolder(spark, f"{target}/{name}") for name, _ in STAGES]
+    done = max((number for number, own in enumerate(outputs, 1) if own.current()), default=0)
+    folder, report = outputs[done - 1].last().path if done else None, {}
+    for (name, stage), output in zip(STAGES[done:], outputs[done:]):
+        docs = spark.read.parquet(folder) if folder else load(spark, sf_dir, "documents")
+        rows = stage(spark, docs, sf_dir)
+        with output.rewriting() as folder, shuffles_freed(spark):
+            report[name] = write_parquet(rows, folder)["rows"]
+    return report | {"result": folder}
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Clean a corpus and pack it into sequences.")
     parser.add_argument("data_dir", help="folder with documents, labels and benchmark as Parquet")
-    parser.add_argument("target", help="new folder for the packed pieces")
+    parser.add_argument("target", help="folder for the stages; name it again to resume a run")
     options = parser.parse_args()
-    run(build_session("corpus-pipeline"), options.data_dir).write.parquet(options.target)
+    print(json.dumps(run_into(build_session("corpus-pipeline"), options.data_dir, options.target)))
 
 
 if __name__ == "__main__":
