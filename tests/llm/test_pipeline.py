@@ -3,6 +3,7 @@ from pyspark import TaskContext
 
 import corpus_pipeline
 from tests.llm.corpus import by_id, numbered, prose, unordered, words
+from tests.support import crash_after_commits
 
 
 def write_tables(spark, folder, documents, labels=(), benchmark=()) -> str:
@@ -44,6 +45,21 @@ def test_odd_rows_and_empty_tables_pass_all_stages(spark, request, tmp_path, tab
     assert unordered(packed) == unordered((n,) for n in ids)
 
 
+def test_a_stopped_run_goes_on_after_its_last_committed_stage(spark, tmp_path):
+    texts = [prose(30, n % 10) for n in range(30)]
+    data_dir = write_tables(spark, tmp_path, numbered(spark, texts), benchmark=[(1, texts[9])])
+    target = str(tmp_path / "stages")
+    for commits in (0, 2):
+        with crash_after_commits(commits):
+            corpus_pipeline.run_into(spark, data_dir, target)
+
+    report = corpus_pipeline.run_into(spark, data_dir, target)
+    result = report.pop("result")
+    assert list(report.items()) == list(zip([*dict(corpus_pipeline.STAGES)][2:], [10, 9, 9]))
+    assert sorted(by_id(spark.read.parquet(result))) == list(range(9))
+    assert corpus_pipeline.run_into(spark, data_dir, target) == {"result": result}
+
+
 def test_tasks_that_are_lost_halfway_change_nothing(spark, tmp_path):
     def lost_at_first(batches):
         yield from batches
