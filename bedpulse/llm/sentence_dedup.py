@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from bedpulse.llm.arrays import Ragged, list_array, ranges, running_total, struct_array
 from bedpulse.llm.documents import document_key, precedence, whole_text
 from bedpulse.llm.tasks import Columns, per_slice, store
-from bedpulse.llm.text import Words, binary_array, byte_class, in_class, text_bytes
+from bedpulse.llm.text import Words, binary_array, byte_class, in_class, run_hashes, text_bytes
 
 _FULL_STOPS = byte_class(rb"[.!?]")
 _CLOSERS = byte_class(rb"""["')\]]""")
-# A run-on sentence pauses after a word that is the longest among so many on either side.
-_PAUSE_REACH = 3
+# A run-on sentence pauses after the longest of any so many consecutive words.
+_PAUSE_WINDOW = 12
 
 _SPANS = "doc_id bigint, text_key bigint, span int, hash bigint, more_hash int"
 _RESULT = """
@@ -39,24 +39,25 @@ class SpanRule:
     A span is `sentences` consecutive sentences. It takes in more until it has `min_words` words,
     since very short sentences repeat by chance, and it needs no more once it has `ample_words`.
 
-    A sentence of more than `run_on_words`, as in a transcript without punctuation, counts as
-    several. It is cut where its own words suggest, so a passage is cut alike wherever it stands.
+    No repeat of more than `passage_words` goes unnoticed, wherever it begins and ends. A sentence
+    that long, as in a transcript without punctuation, is cut into several by its own words. Such a
+    passage thus holds a sentence break, with more than half of `passage_words` on one side, and
+    those words are a span too, even if they end inside a sentence.
     """
 
     sentences: int = 3
     min_words: int = 20
     ample_words: int = 30
-    run_on_words: int = 50
+    passage_words: int = 50
 
 
 @dataclass(frozen=True)
 class _Sentences:
-    """Sentence `s` has the words from `first_words[s]` on; text `i` begins at `offsets[i]`."""
+    """Sentence `s` has the words from `breaks[s]` on. `opens_line` has a flag for each word."""
 
     words: Words
-    first_words: np.ndarray
-    offsets: np.ndarray
-    ends_line: np.ndarray
+    breaks: np.ndarray
+    opens_line: np.ndarray
 
     @classmethod
     def of(cls, texts: Ragged, rule: SpanRule) -> "_Sentences":
@@ -68,37 +69,39 @@ class _Sentences:
         opens_line[words.offsets] = True
         opens = opens_line.copy()
         opens[1:] |= in_class(words.data[last], _FULL_STOPS)
-        opens[_pauses(words, np.flatnonzero(opens), rule.run_on_words) + 1] = True
-        first_words = np.flatnonzero(opens)
-        offsets = np.searchsorted(first_words, words.offsets)
-        return cls(words, first_words, offsets, opens_line[first_words[1:]])
+        opens[_pauses(words, np.flatnonzero(opens), rule.passage_words) + 1] = True
+        return cls(words, np.flatnonzero(opens), opens_line)
 
-    def text_of(self, sentences: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.offsets, sentences, "right") - 1
+    def text_of(self, words: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.words.offsets, words, "right") - 1
+
+    def next_break(self, words: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.breaks, words)
+
+    def last_break(self, words: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.breaks, words, "right") - 1
 
     def spans(self, rule: SpanRule) -> tuple[Ragged, np.ndarray]:
-        """The first sentence of each span, by text, and the sentence after its last.
+        """The first word of each span, by text, and the word after its last.
 
-        These are the shortest span that starts at each sentence and the shortest that ends there.
+        These are the shortest spans that start at each sentence and the shortest that end there.
         Together they cover every repeated run that is a span or longer, up to both of its ends.
         """
-        marks, each = self.first_words, np.arange(len(self.first_words) - 1)
-        text = self.text_of(each)
-
-        def end_after(words: int) -> np.ndarray:
-            return np.searchsorted(marks, marks[:-1] + words)
-
-        def start_before(words: int) -> np.ndarray:
-            return np.searchsorted(marks, marks[1:] - words, "right") - 1
-
-        ends = np.maximum(each + rule.sentences, end_after(rule.min_words))
-        ends = np.minimum(ends, end_after(rule.ample_words))
-        starts = np.minimum(each + 1 - rule.sentences, start_before(rule.min_words))
-        starts = np.maximum(starts, start_before(rule.ample_words))
-        forward = (each << 32 | ends)[ends <= self.offsets[text + 1]]
-        backward = (starts << 32 | each + 1)[starts >= self.offsets[text]]
-        firsts, afters = np.divmod(np.union1d(forward, backward), 1 << 32)
-        return Ragged(firsts, np.searchsorted(firsts, self.offsets)), afters
+        starts, ends, each = self.breaks[:-1], self.breaks[1:], np.arange(len(self.breaks) - 1)
+        ahead = np.maximum(each + rule.sentences, self.next_break(starts + rule.min_words))
+        ahead = np.minimum(ahead, self.next_break(starts + rule.ample_words))
+        behind = np.minimum(each + 1 - rule.sentences, self.last_break(ends - rule.min_words))
+        behind = np.maximum(behind, self.last_break(ends - rule.ample_words))
+
+        # A span that finds no break to end at gets a place outside of all texts.
+        places, half = np.append(self.breaks, -1), rule.passage_words // 2 + 1
+        firsts = np.array([starts, starts, places[behind], ends - half])
+        afters = np.array([places[ahead], starts + half, ends, ends])
+        text, limits = self.text_of(starts), self.words.offsets
+        fits = (limits[text] <= firsts) & (firsts < afters) & (afters <= limits[text + 1])
+        ordered = np.sort(firsts[fits] << 32 | afters[fits])
+        firsts, afters = np.divmod(ordered[np.diff(ordered, prepend=-1) > 0], 1 << 32)
+        return Ragged(firsts, np.searchsorted(firsts, limits)), afters
 
 
 def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -106,9 +109,10 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
 
     A sentence ends with its line or with a word that ends in `.`, `!` or `?`. Spans are equal if
     their words are, as told by a 96-bit hash, and the first is that of the smallest `doc_id`, at
-    its earliest place. Also returns `n_sentences`, `removed_sentences`, `removed_bytes` and the
-    `removed` byte ranges of the original. A null text comes back empty, one that is shorter than
-    a span comes back unchanged, and the repeats of a row all get that row's result.
+    its earliest place. A repeated span takes the whole sentences that it covers, or its own words
+    if it lies within one sentence. Also returns `n_sentences`, `removed_sentences`, `removed_bytes`
+    and the `removed` byte ranges of the original. A null text comes back empty, one that is shorter
+    than a span comes back unchanged, and the repeats of a row all get that row's result.
     """
     texts = documents.select(*document_key(), whole_text().alias("text"))
     first_places = (
@@ -127,34 +131,26 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     return per_slice(judged, partial(_without_repeats, rule), _RESULT)
 
 
-def _pauses(words: Words, first_words: np.ndarray, run_on_words: int) -> np.ndarray:
+def _pauses(words: Words, breaks: np.ndarray, longest_sentence: int) -> np.ndarray:
     """The words after which run-on sentences are cut. Of equally long ones, it is the first."""
-    sizes, lengths = np.diff(first_words), words.ends - words.starts
-    runs_on = sizes > max(run_on_words, 2 * _PAUSE_REACH)
-    places = ranges(first_words[:-1][runs_on] + _PAUSE_REACH, sizes[runs_on] - 2 * _PAUSE_REACH)
-    for step in range(1, _PAUSE_REACH + 1):
-        own = lengths[places]
-        places = places[(own > lengths[places - step]) & (own >= lengths[places + step])]
-    return places
+    sizes, lengths = np.diff(breaks), words.ends - words.starts
+    runs_on, window = sizes > longest_sentence, min(_PAUSE_WINDOW, longest_sentence)
+    longest = starts = ranges(breaks[:-1][runs_on], sizes[runs_on] - window + 1)
+    for step in range(1, window):
+        longest = np.where(lengths[starts + step] > lengths[longest], starts + step, longest)
+    return longest
 
 
 def _hashed_spans(rule: SpanRule, batch: pa.RecordBatch) -> Columns:
     sentences = _Sentences.of(text_bytes(batch["text"]), rule)
     spans, afters = sentences.spans(rule)
-    words = Ragged(sentences.words.hashes().values, sentences.first_words)
-    lengths = afters - spans.values
-    members = Ragged(ranges(spans.values, lengths), running_total(lengths))
-
-    def hashes(seed: int) -> np.ndarray:
-        return members.holding(words.row_hashes(seed)[members.values]).row_hashes(seed)
-
-    text = spans.owners()
+    words, text = sentences.words.hashes().values, spans.owners()
     return {
         "doc_id": batch["doc_id"].take(text),
         "text_key": batch["text_key"].take(text),
         "span": ranges(0, spans.sizes),
-        "hash": hashes(1).view(np.int64),
-        "more_hash": hashes(2).astype(np.int32),
+        "hash": run_hashes(words, spans.values, afters, seed=1).view(np.int64),
+        "more_hash": run_hashes(words, spans.values, afters, seed=2).astype(np.int32),
     }
 
 
@@ -166,14 +162,15 @@ def _without_repeats(rule: SpanRule, batch: pa.RecordBatch) -> Columns:
 
     edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(texts.values)]])
     stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
-    runs = Ragged(after - first, np.searchsorted(first, sentences.offsets))
+    whole = np.maximum(sentences.last_break(after) - sentences.next_break(first), 0)
+    runs = Ragged(whole, np.searchsorted(first, sentences.words.offsets))
     removed_bytes = runs.holding(ends - starts).sums()
     rest = Ragged(texts.values[stays], running_total(texts.sizes - removed_bytes))
     origin = texts.offsets[runs.owners()]
     return {
         "doc_id": batch["doc_id"],
         "text": binary_array(rest).view(pa.string()),
-        "n_sentences": np.diff(sentences.offsets),
+        "n_sentences": np.diff(sentences.next_break(sentences.words.offsets)),
         "removed_sentences": runs.sums(),
         "removed_bytes": removed_bytes,
         "removed": list_array(runs.sizes, struct_array(start=starts - origin, end=ends - origin)),
@@ -183,7 +180,7 @@ def _without_repeats(rule: SpanRule, batch: pa.RecordBatch) -> Columns:
 def _repeated_runs(
     sentences: _Sentences, rule: SpanRule, firsts: pa.ListArray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of sentences begins and ends that spans outside the `firsts` cover."""
+    """Where each run of words begins and ends that the spans outside the `firsts` take."""
     spans, afters = sentences.spans(rule)
     blocks = firsts.flatten()
     text = np.repeat(np.arange(len(firsts)), firsts.value_lengths().fill_null(0).to_numpy())
@@ -192,11 +189,14 @@ def _repeated_runs(
     repeated = np.ones(len(afters), bool)
     repeated[(spans.offsets[text] + 64 * blocks.field("block").to_numpy())[block] + bit] = False
 
-    covered = np.zeros(len(sentences.first_words) - 1, bool)
-    covered[ranges(spans.values[repeated], (afters - spans.values)[repeated])] = True
-    joined = np.zeros(len(covered) + 1, bool)
+    spanned = np.array([spans.values[repeated], afters[repeated]])
+    whole = sentences.breaks[[sentences.next_break(spanned[0]), sentences.last_break(spanned[1])]]
+    first, after = np.where(whole[0] < whole[1], whole, spanned)
+    places = len(sentences.opens_line)
+    depth = np.cumsum(np.bincount(first, minlength=places) - np.bincount(after, minlength=places))
+    covered, joined = depth[:-1] > 0, np.zeros(places, bool)
     joined[1:-1] = covered[:-1] & covered[1:]
-    joined[sentences.offsets] = False
+    joined[sentences.words.offsets] = False
     return np.flatnonzero(covered > joined[:-1]), np.flatnonzero(covered > joined[1:]) + 1
 
 
@@ -204,14 +204,13 @@ def _byte_ranges(
     sentences: _Sentences, first: np.ndarray, after: np.ndarray, texts: Ragged
 ) -> tuple[np.ndarray, np.ndarray]:
     """A run goes with the white space after it, or with that before it if only it ends a line."""
-    starts = np.append(sentences.words.starts[sentences.first_words[:-1]], len(texts.values))
-    ends = sentences.words.ends[sentences.first_words[1:] - 1]
-    text = sentences.text_of(first)
-    ends_text = after == sentences.offsets[text + 1]
-    ends_line = sentences.ends_line[after - 1] & ~sentences.ends_line[first - 1]
-    backwards = (first > sentences.offsets[text]) & (ends_text | ends_line)
+    words, text = sentences.words, sentences.text_of(first)
+    starts = np.append(words.starts, len(texts.values))
+    ends_text = after == words.offsets[text + 1]
+    ends_line = sentences.opens_line[after] & ~sentences.opens_line[first]
+    backwards = (first > words.offsets[text]) & (ends_text | ends_line)
     onwards = np.minimum(starts[after], texts.offsets[text + 1])
     return (
-        np.where(backwards, ends[first - 1], starts[first]),
-        np.where(backwards, ends[after - 1], onwards),
+        np.where(backwards, words.ends[first - 1], starts[first]),
+        np.where(backwards, words.ends[after - 1], onwards),
     )

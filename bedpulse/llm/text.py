@@ -95,3 +95,18 @@ def shingles(words: Ragged, width: int) -> Ragged:
     counts = np.maximum(sizes - width + 1, np.minimum(sizes, 1))
     firsts = words.offsets[:-1] + np.arange(len(words)) * (width - 1)
     return Ragged(mix(runs[ranges(firsts, counts)]), running_total(counts))
+
+
+def run_hashes(words: np.ndarray, firsts: np.ndarray, afters: np.ndarray, seed: int) -> np.ndarray:
+    """A hash of each run of word hashes, from prefix sums, so that overlaps cost nothing.
+
+    It is a polynomial modulo 2**64, which suits runs of up to a few hundred words.
+    """
+    base = pow(int(GOLDEN), seed, 1 << 64)
+
+    def powers(exponent: int) -> np.ndarray:
+        return np.cumprod(np.full(len(words), pow(base, exponent, 1 << 64), np.uint64))
+
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(mix(words + np.uint64(seed)) * powers(1), out=sums[1:])
+    return mix((sums[afters] - sums[firsts]) * powers(-1)[firsts])

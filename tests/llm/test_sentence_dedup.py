@@ -1,5 +1,7 @@
 import random
 import re
+from collections.abc import Iterator
+from itertools import pairwise
 
 import pytest
 
@@ -20,56 +22,65 @@ def sentences_of(text: str) -> list[tuple[bytes, ...]]:
     return [sentence for sentence in sentences if sentence]
 
 
-def with_run_ons_cut(text: str, rule: SpanRule) -> list[tuple[bytes, ...]]:
-    parts = []
+def sentence_breaks(text: str, rule: SpanRule) -> list[int]:
+    """The number of words before each sentence or part of a run-on sentence, and that of all."""
+    breaks, window = {0}, min(12, rule.passage_words)
     for sentence in sentences_of(text):
-        lengths, start = [len(word) for word in sentence], 0
-        for n in range(3, len(sentence) - 3 if len(sentence) > rule.run_on_words else 0):
-            if max(lengths[n - 3 : n]) < lengths[n] >= max(lengths[n + 1 : n + 4]):
-                parts.append(sentence[start : n + 1])
-                start = n + 1
-        parts.append(sentence[start:])
-    return parts
-
-
-def surviving_sentences(texts: list[str], rule: SpanRule) -> list[list[tuple]]:
-    """Read the texts in order and remember every span."""
-
-    def is_span(run: list[tuple]) -> bool:
-        count = sum(map(len, run))
-        return count >= rule.ample_words or len(run) >= rule.sentences and count >= rule.min_words
-
-    seen, survivors = set(), []
-    for own in (with_run_ons_cut(text, rule) for text in texts):
-        spans, removed = set(), set()
-        for n in range(len(own)):
-            onwards = ((n, end) for end in range(n + 1, len(own) + 1))
-            backwards = ((start, n + 1) for start in range(n, -1, -1))
-            for runs in (onwards, backwards):
-                spans.add(next((run for run in runs if is_span(own[slice(*run)])), None))
-        for start, end in sorted(spans - {None}):
+        before = max(breaks)
+        breaks.add(before + len(sentence))
+        for n in range(len(sentence) - window + 1 if len(sentence) > rule.passage_words else 0):
+            breaks.add(before + 1 + max(range(n, n + window), key=lambda at: len(sentence[at])))
+    return sorted(breaks)
+
+
+def spans_of(breaks: list[int], rule: SpanRule) -> list[tuple[int, int]]:
+    def is_span(start: int, end: int) -> bool:
+        count, enough = breaks[end] - breaks[start], end - start >= rule.sentences
+        return count >= rule.ample_words or enough and count >= rule.min_words
+
+    spans, half = set(), rule.passage_words // 2 + 1
+    for n, place in enumerate(breaks):
+        onwards = ((n, end) for end in range(n + 1, len(breaks)))
+        backwards = ((start, n) for start in range(n - 1, -1, -1))
+        for runs in (onwards, backwards):
+            if shortest := next((run for run in runs if is_span(*run)), None):
+                spans.add((breaks[shortest[0]], breaks[shortest[1]]))
+        spans |= {(place, place + half), (place - half, place)}
+    return sorted((start, end) for start, end in spans if start >= 0 and end <= breaks[-1])
+
+
+def survivors(texts: list[str], rule: SpanRule) -> Iterator[tuple[list[bytes], int]]:
+    """Read the texts in order and remember every span: the words left, and the sentences gone."""
+    seen = set()
+    for text in texts:
+        own, breaks, removed = text.encode().split(), sentence_breaks(text, rule), set()
+        for start, end in spans_of(breaks, rule):
             if tuple(own[start:end]) in seen:
-                removed |= set(range(start, end))
+                inside = [place for place in breaks if start <= place <= end]
+                removed.update(range(inside[0], inside[-1]) or range(start, end))
             seen.add(tuple(own[start:end]))
-        survivors.append([sentence for n, sentence in enumerate(own) if n not in removed])
-    return survivors
+        gone = sum(removed.issuperset(range(*sentence)) for sentence in pairwise(breaks))
+        yield [word for n, word in enumerate(own) if n not in removed], gone
 
 
 def assert_as_read_in_order(found: dict, texts: list[str], rule: SpanRule) -> None:
     assert len(found) == len(texts) and any(row.removed for row in found.values())
-    for n, survivors in enumerate(surviving_sentences(texts, rule)):
-        row, rest = found[n], texts[n].encode()
-        assert ascii_words(row.text) == [word for sentence in survivors for word in sentence]
-        # The parts of a run-on sentence have no marks by which to find them again.
-        if with_run_ons_cut(texts[n], rule) == sentences_of(texts[n]):
-            assert sentences_of(row.text) == survivors
-        assert row.n_sentences - row.removed_sentences == len(survivors)
+    for n, (left, gone) in enumerate(survivors(texts, rule)):
+        row, rest, sentences = found[n], texts[n].encode(), sentences_of(texts[n])
+        assert row.text.encode().split() == left and row.removed_sentences == gone
+        assert row.n_sentences == len(sentence_breaks(texts[n], rule)) - 1
+        # Only a sentence of more than half a passage can lose a part.
+        if all(2 * len(sentence) <= rule.passage_words for sentence in sentences):
+            assert len(sentences_of(row.text)) == len(sentences) - gone
+            assert set(sentences_of(row.text)) <= set(sentences)
         for start, end in reversed(row.removed):
             rest = rest[:start] + rest[end:]
         assert rest == row.text.encode() and len(rest) + row.removed_bytes == len(texts[n].encode())
 
 
-@pytest.mark.parametrize("rule", [SpanRule(3, 1, 99), SpanRule(3, 5, 7)], ids=str)
+@pytest.mark.parametrize(
+    "rule", [SpanRule(3, 1, 99), SpanRule(3, 5, 7), SpanRule(4, 9, 12, 6)], ids=str
+)
 def test_removal_is_that_of_reading_the_corpus_in_order(spark, rule):
     draw = random.Random(1)
     pool = ["One.", "Twö words!", '"Three more words?"', "a b c d e f g.", "no stop", "(So.)"]
@@ -98,17 +109,30 @@ def test_a_shared_passage_stays_only_in_the_first_document(spark):
     assert [found[n].text for n in range(3)] == expected
 
 
-def test_passages_are_found_in_texts_without_punctuation(spark):
-    hosts = [words(60, f"host {n}") for n in range(200)]
-    texts = [" ".join(own[:30] + words(51, n % 100) + own[30:]) for n, own in enumerate(hosts)]
+@pytest.mark.parametrize("full_stops", [0, 0.02, 0.05, 0.2])
+def test_every_passage_of_51_words_is_found_wherever_it_stands(spark, full_stops):
+    draw = random.Random(2)
+
+    def punctuated(own: list[str]) -> list[str]:
+        return [word + "." * (draw.random() < full_stops) for word in own]
+
+    passages = [punctuated(words(51, n)) for n in range(100)]
+    hosts = [punctuated([f"{word}{n}" for word in words(60, f"host {n}")]) for n in range(200)]
+    texts = [" ".join(own[:30] + passages[n % 100] + own[30:]) for n, own in enumerate(hosts)]
     found = by_id(remove_repeated_spans(numbered(spark, texts)))
     assert [found[n].text for n in range(100)] == texts[:100]
-    assert sum(bool(found[n].removed) for n in range(100, 200)) >= 90
+    assert all(found[n].removed for n in range(100, 200))
     for n, host in enumerate(hosts):
         left = found[n].text.split(" ")
         assert left[:30] + left[-30:] == host
 
 
+def test_a_long_run_of_one_word_is_a_repeat(spark):
+    found = by_id(remove_repeated_spans(numbered(spark, ["Begin " + "and " * 200 + "stop."])))
+    left = found[0].text.split()
+    assert (left[0], left[-1]) == ("Begin", "stop.") and 1 <= left.count("and") <= 50
+
+
 def test_odd_rows_and_empty_tables(odd, empty):
     expected = [(n, "" if text == TWICE and n != 5 else text or "") for n, text in ODD_ROWS]
     assert unordered(remove_repeated_spans(odd).select("doc_id", "text")) == unordered(expected)
