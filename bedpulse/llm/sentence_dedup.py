@@ -22,8 +22,6 @@ from bedpulse.llm.text import Words, binary_array, byte_class, in_class, run_has
 
 _FULL_STOPS = byte_class(rb"[.!?]")
 _CLOSERS = byte_class(rb"""["')\]]""")
-# A run-on sentence pauses after the longest of any so many consecutive words.
-_PAUSE_WINDOW = 12
 
 _SPANS = "doc_id bigint, text_key bigint, span int, hash bigint, more_hash int"
 _RESULT = """
@@ -39,10 +37,9 @@ class SpanRule:
     A span is `sentences` consecutive sentences. It takes in more until it has `min_words` words,
     since very short sentences repeat by chance, and it needs no more once it has `ample_words`.
 
-    No repeat of more than `passage_words` goes unnoticed, wherever it begins and ends. A sentence
-    that long, as in a transcript without punctuation, is cut into several by its own words. Such a
-    passage thus holds a sentence break, with more than half of `passage_words` on one side, and
-    those words are a span too, even if they end inside a sentence.
+    No repeat of more than `passage_words` goes unnoticed, wherever it begins and ends. If sentences
+    are so long that such a passage holds no span, as in a transcript without punctuation, then
+    `ample_words` of it stand in for one. Its own words choose them, and so alike in every text.
     """
 
     sentences: int = 3
@@ -60,7 +57,7 @@ class _Sentences:
     opens_line: np.ndarray
 
     @classmethod
-    def of(cls, texts: Ragged, rule: SpanRule) -> "_Sentences":
+    def of(cls, texts: Ragged) -> "_Sentences":
         words = Words.of(texts)
         last = words.ends - 1
         last -= in_class(words.data[last], _CLOSERS) & (last > words.starts)
@@ -69,7 +66,6 @@ class _Sentences:
         opens_line[words.offsets] = True
         opens = opens_line.copy()
         opens[1:] |= in_class(words.data[last], _FULL_STOPS)
-        opens[_pauses(words, np.flatnonzero(opens), rule.passage_words) + 1] = True
         return cls(words, np.flatnonzero(opens), opens_line)
 
     def text_of(self, words: np.ndarray) -> np.ndarray:
@@ -82,9 +78,16 @@ class _Sentences:
         return np.searchsorted(self.breaks, words, "right") - 1
 
     def spans(self, rule: SpanRule) -> tuple[Ragged, np.ndarray]:
-        """The first word of each span, by text, and the word after its last.
+        """The first word of each span, by text, and the word after its last."""
+        whole = self._sentence_spans(rule)
+        firsts, afters = np.concatenate([whole, _stand_ins(self.words, *whole, rule)], axis=1)
+        ordered = np.sort(firsts << 32 | afters)
+        firsts, afters = np.divmod(ordered[np.diff(ordered, prepend=-1) > 0], 1 << 32)
+        return Ragged(firsts, np.searchsorted(firsts, self.words.offsets)), afters
+
+    def _sentence_spans(self, rule: SpanRule) -> np.ndarray:
+        """The bounds of the shortest span that starts at each sentence, and that ends there.
 
-        These are the shortest spans that start at each sentence and the shortest that end there.
         Together they cover every repeated run that is a span or longer, up to both of its ends.
         """
         starts, ends, each = self.breaks[:-1], self.breaks[1:], np.arange(len(self.breaks) - 1)
@@ -93,15 +96,10 @@ class _Sentences:
         behind = np.minimum(each + 1 - rule.sentences, self.last_break(ends - rule.min_words))
         behind = np.maximum(behind, self.last_break(ends - rule.ample_words))
 
-        # A span that finds no break to end at gets a place outside of all texts.
-        places, half = np.append(self.breaks, -1), rule.passage_words // 2 + 1
-        firsts = np.array([starts, starts, places[behind], ends - half])
-        afters = np.array([places[ahead], starts + half, ends, ends])
-        text, limits = self.text_of(starts), self.words.offsets
-        fits = (limits[text] <= firsts) & (firsts < afters) & (afters <= limits[text + 1])
-        ordered = np.sort(firsts[fits] << 32 | afters[fits])
-        firsts, afters = np.divmod(ordered[np.diff(ordered, prepend=-1) > 0], 1 << 32)
-        return Ragged(firsts, np.searchsorted(firsts, limits)), afters
+        text, limits = self.text_of(starts), self.next_break(self.words.offsets)
+        forward = np.array([each, ahead])[:, ahead <= limits[text + 1]]
+        backward = np.array([behind, each + 1])[:, behind >= limits[text]]
+        return self.breaks[np.concatenate([forward, backward], axis=1)]
 
 
 def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -109,10 +107,10 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
 
     A sentence ends with its line or with a word that ends in `.`, `!` or `?`. Spans are equal if
     their words are, as told by a 96-bit hash, and the first is that of the smallest `doc_id`, at
-    its earliest place. A repeated span takes the whole sentences that it covers, or its own words
-    if it lies within one sentence. Also returns `n_sentences`, `removed_sentences`, `removed_bytes`
-    and the `removed` byte ranges of the original. A null text comes back empty, one that is shorter
-    than a span comes back unchanged, and the repeats of a row all get that row's result.
+    its earliest place. A repeated stand-in (see `SpanRule`) takes only its whole sentences if they
+    are most of it, and otherwise all its words. Also returns `n_sentences`, `removed_sentences`,
+    `removed_bytes` and the `removed` byte ranges of the original. A null text comes back empty, one
+    shorter than a span comes back unchanged, and the repeats of a row all get that row's result.
     """
     texts = documents.select(*document_key(), whole_text().alias("text"))
     first_places = (
@@ -131,18 +129,28 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     return per_slice(judged, partial(_without_repeats, rule), _RESULT)
 
 
-def _pauses(words: Words, breaks: np.ndarray, longest_sentence: int) -> np.ndarray:
-    """The words after which run-on sentences are cut. Of equally long ones, it is the first."""
-    sizes, lengths = np.diff(breaks), words.ends - words.starts
-    runs_on, window = sizes > longest_sentence, min(_PAUSE_WINDOW, longest_sentence)
-    longest = starts = ranges(breaks[:-1][runs_on], sizes[runs_on] - window + 1)
-    for step in range(1, window):
+def _stand_ins(words: Words, firsts: np.ndarray, afters: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """The bounds of a stand-in for each passage that has none of these spans strictly inside it.
+
+    It begins at the longest word that leaves it room, the first of equals. Overlapping passages
+    mostly agree on that (Schleimer, Wilkerson and Aiken: Winnowing, 2003), so stand-ins are few.
+    """
+    lengths, passage = words.ends - words.starts, rule.passage_words + 1
+    span_ends = np.full(len(lengths) + 1, len(lengths))
+    np.minimum.at(span_ends, firsts, afters)
+    next_span_end = np.minimum.accumulate(span_ends[:0:-1])[::-1]
+    text_end = np.repeat(words.offsets[1:], np.diff(words.offsets))
+    room = np.minimum(next_span_end, text_end) - np.arange(len(lengths))
+
+    size = min(rule.ample_words, passage)
+    longest = starts = np.flatnonzero(room >= passage)
+    for step in range(1, passage - size + 1):
         longest = np.where(lengths[starts + step] > lengths[longest], starts + step, longest)
-    return longest
+    return np.array([longest, longest + size])
 
 
 def _hashed_spans(rule: SpanRule, batch: pa.RecordBatch) -> Columns:
-    sentences = _Sentences.of(text_bytes(batch["text"]), rule)
+    sentences = _Sentences.of(text_bytes(batch["text"]))
     spans, afters = sentences.spans(rule)
     words, text = sentences.words.hashes().values, spans.owners()
     return {
@@ -156,7 +164,7 @@ def _hashed_spans(rule: SpanRule, batch: pa.RecordBatch) -> Columns:
 
 def _without_repeats(rule: SpanRule, batch: pa.RecordBatch) -> Columns:
     texts = text_bytes(batch["text"])
-    sentences = _Sentences.of(texts, rule)
+    sentences = _Sentences.of(texts)
     first, after = _repeated_runs(sentences, rule, batch["firsts"])
     starts, ends = _byte_ranges(sentences, first, after, texts)
 
@@ -191,7 +199,7 @@ def _repeated_runs(
 
     spanned = np.array([spans.values[repeated], afters[repeated]])
     whole = sentences.breaks[[sentences.next_break(spanned[0]), sentences.last_break(spanned[1])]]
-    first, after = np.where(whole[0] < whole[1], whole, spanned)
+    first, after = np.where(2 * np.diff(whole, axis=0) > np.diff(spanned, axis=0), whole, spanned)
     places = len(sentences.opens_line)
     depth = np.cumsum(np.bincount(first, minlength=places) - np.bincount(after, minlength=places))
     covered, joined = depth[:-1] > 0, np.zeros(places, bool)

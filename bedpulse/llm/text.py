@@ -100,7 +100,7 @@ def shingles(words: Ragged, width: int) -> Ragged:
 def run_hashes(words: np.ndarray, firsts: np.ndarray, afters: np.ndarray, seed: int) -> np.ndarray:
     """A hash of each run of word hashes, from prefix sums, so that overlaps cost nothing.
 
-    It is a polynomial modulo 2**64, which suits runs of up to a few hundred words.
+    It is a polynomial modulo 2**64, which holds against chance but not against crafted texts.
     """
     base = pow(int(GOLDEN), seed, 1 << 64)
 

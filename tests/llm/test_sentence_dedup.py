@@ -1,7 +1,8 @@
 import random
 import re
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
+from statistics import mean
 
 import pytest
 
@@ -22,57 +23,54 @@ def sentences_of(text: str) -> list[tuple[bytes, ...]]:
     return [sentence for sentence in sentences if sentence]
 
 
-def sentence_breaks(text: str, rule: SpanRule) -> list[int]:
-    """The number of words before each sentence or part of a run-on sentence, and that of all."""
-    breaks, window = {0}, min(12, rule.passage_words)
-    for sentence in sentences_of(text):
-        before = max(breaks)
-        breaks.add(before + len(sentence))
-        for n in range(len(sentence) - window + 1 if len(sentence) > rule.passage_words else 0):
-            breaks.add(before + 1 + max(range(n, n + window), key=lambda at: len(sentence[at])))
-    return sorted(breaks)
-
-
-def spans_of(breaks: list[int], rule: SpanRule) -> list[tuple[int, int]]:
+def spans_of(own: list[bytes], breaks: list[int], rule: SpanRule) -> list[tuple[int, int]]:
     def is_span(start: int, end: int) -> bool:
         count, enough = breaks[end] - breaks[start], end - start >= rule.sentences
         return count >= rule.ample_words or enough and count >= rule.min_words
 
-    spans, half = set(), rule.passage_words // 2 + 1
-    for n, place in enumerate(breaks):
+    spans, stand_ins, passage = set(), set(), rule.passage_words + 1
+    for n in range(len(breaks)):
         onwards = ((n, end) for end in range(n + 1, len(breaks)))
         backwards = ((start, n) for start in range(n - 1, -1, -1))
         for runs in (onwards, backwards):
             if shortest := next((run for run in runs if is_span(*run)), None):
                 spans.add((breaks[shortest[0]], breaks[shortest[1]]))
-        spans |= {(place, place + half), (place - half, place)}
-    return sorted((start, end) for start, end in spans if start >= 0 and end <= breaks[-1])
+    holding_a_span = {n for start, end in spans for n in range(end + 1 - passage, start)}
+    size = min(rule.ample_words, passage)
+    for n in set(range(len(own) - passage + 1)) - holding_a_span:
+        start = max(range(n, n + passage - size + 1), key=lambda at: len(own[at]))
+        stand_ins.add((start, start + size))
+    return sorted(spans | stand_ins)
+
 
+def survivors(texts: list[str], rule: SpanRule) -> Iterator[tuple[list[bytes], list[float]]]:
+    """Read the texts in order and remember every span.
 
-def survivors(texts: list[str], rule: SpanRule) -> Iterator[tuple[list[bytes], int]]:
-    """Read the texts in order and remember every span: the words left, and the sentences gone."""
+    Yields each text's remaining words, and the share that each of its sentences lost.
+    """
     seen = set()
     for text in texts:
-        own, breaks, removed = text.encode().split(), sentence_breaks(text, rule), set()
-        for start, end in spans_of(breaks, rule):
+        own, removed = text.encode().split(), set()
+        breaks = [0, *accumulate(map(len, sentences_of(text)))]
+        for start, end in spans_of(own, breaks, rule):
             if tuple(own[start:end]) in seen:
-                inside = [place for place in breaks if start <= place <= end]
-                removed.update(range(inside[0], inside[-1]) or range(start, end))
+                inside = [place for place in breaks if start <= place <= end] or [start]
+                whole = range(inside[0], inside[-1])
+                removed.update(whole if 2 * len(whole) > end - start else range(start, end))
             seen.add(tuple(own[start:end]))
-        gone = sum(removed.issuperset(range(*sentence)) for sentence in pairwise(breaks))
-        yield [word for n, word in enumerate(own) if n not in removed], gone
+        lost = [mean(n in removed for n in range(*sentence)) for sentence in pairwise(breaks)]
+        yield [word for n, word in enumerate(own) if n not in removed], lost
 
 
 def assert_as_read_in_order(found: dict, texts: list[str], rule: SpanRule) -> None:
     assert len(found) == len(texts) and any(row.removed for row in found.values())
-    for n, (left, gone) in enumerate(survivors(texts, rule)):
+    for n, (left, lost) in enumerate(survivors(texts, rule)):
         row, rest, sentences = found[n], texts[n].encode(), sentences_of(texts[n])
-        assert row.text.encode().split() == left and row.removed_sentences == gone
-        assert row.n_sentences == len(sentence_breaks(texts[n], rule)) - 1
-        # Only a sentence of more than half a passage can lose a part.
-        if all(2 * len(sentence) <= rule.passage_words for sentence in sentences):
-            assert len(sentences_of(row.text)) == len(sentences) - gone
-            assert set(sentences_of(row.text)) <= set(sentences)
+        assert row.text.encode().split() == left
+        # What is left of a cut sentence has no marks by which to find it again.
+        if set(lost) <= {0, 1}:
+            assert sentences_of(row.text) == [own for own, gone in zip(sentences, lost) if not gone]
+        assert (row.n_sentences, row.removed_sentences) == (len(sentences), lost.count(1))
         for start, end in reversed(row.removed):
             rest = rest[:start] + rest[end:]
         assert rest == row.text.encode() and len(rest) + row.removed_bytes == len(texts[n].encode())
