@@ -198,6 +198,10 @@ def _disguised(lesson: _Lesson, random: np.random.Generator) -> tuple[np.ndarray
         lesson = _rearranged(lesson, random, shuffles=is_marked)
     labels = lesson.landmarks == Landmark.CONTENT
     hidden = np.where(labels, hides_content, hides_furniture)
+    if not hides_content:
+        # Most sites name only some of their furniture.
+        unnamed = random.random(lesson.places.max() + 1) < 0.6 * random.random()
+        hidden |= unnamed[lesson.places] & ~labels
 
     features = lesson.features.copy()
     features[:, _LANDMARK] = _LANDMARKS[np.where(hidden, Landmark.NONE, lesson.landmarks)]

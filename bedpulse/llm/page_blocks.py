@@ -18,6 +18,7 @@ _INLINE = set(
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("audio canvas datalist object select svg template video".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _ENDS_OPEN = {
     "li": {"li"},
     "dt": {"dt", "dd"},
@@ -27,7 +28,8 @@ _ENDS_OPEN = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words by which the tag, class, id or role of an element says what the element is for.
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+# Words by which the tag or those attributes of an element say what the element is for.
 _ARTICLE_WORDS = set("article entry post story".split())
 _CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 _COMMENT_WORDS = set("comment commentlist comments discussion disqus replies reply respond".split())
@@ -36,9 +38,11 @@ _HEADER_WORDS = set("banner header masthead topbar".split())
 _FURNITURE_WORDS = set(
     "alert aside breadcrumb breadcrumbs button complementary consent contentinfo cookie cookies"
     " copyright dialog disclaimer foot footer form gdpr label menu modal nav navbar navigation"
-    " newsletter notice pager pagination popup promo related share side sidebar social subscribe"
-    " toolbar widget".split()
+    " newsletter notice pager pagination popup promo recommended related search share side sidebar"
+    " skip social subscribe toolbar trending widget".split()
 ).union(_COMMENT_WORDS, _ADVERT_WORDS, _HEADER_WORDS)
+# Words that keep their meaning at the end of a compound, as in `mainmenu`.
+_COMPOUND_END = re.compile(r"(?:comments|footer|menu|nav|sidebar)\b")
 # Elements that sites wrap a whole page in.
 _WRAPPERS = set("article div form section table td".split())
 # Class names that describe a state or a topic, not the element.
@@ -73,6 +77,7 @@ class Element(NamedTuple):
 
     `in_article` also holds in an article's own header. An element that is named like furniture
     `may_frame` the whole page all the same, as `<div class="sidebar-left">` or a `<form>` often do.
+    One that `claims_content` is itself named like content.
     """
 
     tag: str
@@ -81,6 +86,7 @@ class Element(NamedTuple):
     unseen: bool = False
     in_article: bool = False
     may_frame: bool = False
+    claims_content: bool = False
 
 
 class Block(NamedTuple):
@@ -88,6 +94,14 @@ class Block(NamedTuple):
     element: Element
     link_share: float
 
+    @property
+    def prose(self) -> float:
+        """The number of characters outside of links."""
+        return len(self.text) * (1 - self.link_share)
+
+    def as_furniture(self) -> "Block":
+        return self._replace(element=self.element._replace(landmark=Landmark.FURNITURE))
+
 
 def path_bits(*names: str) -> int:
     return sum({1 << zlib.crc32(name.encode()) % PATH_BITS for name in names})
@@ -98,7 +112,7 @@ def leaf_blocks(html: str) -> list[Block]:
     parts = _MARKUP.split(html)
     page = _scan(parts, frames=set())
     frames = page.find_frames()
-    return (_scan(parts, frames) if frames else page).blocks
+    return (_scan(parts, frames) if frames else page).with_teasers_as_furniture()
 
 
 def _scan(split_html: list[str | None], frames: set[int]) -> "_Page":
@@ -125,6 +139,9 @@ class _Page:
         # The number and first block of each element that may frame the page, and then its end.
         self._open_wrappers: list[tuple[int, int]] = []
         self._wrappers: list[tuple[int, int, int]] = []
+        # The first block of each element that claims to be content, and then its end.
+        self._open_claims: list[int] = []
+        self._claims: list[tuple[int, int]] = []
         self._open = [Element("", path_bits("html", "body"))]
         self._open_tags: Counter[str] = Counter()
         self._texts: list[str] = []
@@ -152,7 +169,7 @@ class _Page:
         elif tag in _VOID or tag in _UNSEEN and attributes.endswith("/"):
             return
         elif tag in _UNSEEN or tag in _INLINE and _is_hidden(attributes):
-            self._push(self._open[-1]._replace(tag=tag, unseen=True, may_frame=False))
+            self._push(Element(tag, self._open[-1].path, unseen=True))
         elif tag == "a":
             self._link_depth = len(self._open)
         elif tag not in _INLINE:
@@ -182,13 +199,29 @@ class _Page:
         if headlines != {Landmark.FURNITURE}:
             return set()
         titles = [0, *accumulate(block.element.tag == "h1" for block in self.blocks)]
-        prose = [0, *accumulate(len(block.text) * (1 - block.link_share) for block in self.blocks)]
+        prose = [0, *accumulate(block.prose for block in self.blocks)]
         return {
             number
             for number, start, end in self._wrappers
             if titles[end] > titles[start] and 2 * (prose[end] - prose[start]) > prose[-1]
         }
 
+    def with_teasers_as_furniture(self) -> list[Block]:
+        """A teaser claims to be content, but is mostly links and has little of the page's prose."""
+        if len(self._claims) < 2:
+            return self.blocks
+        chars = [0, *accumulate(len(block.text) for block in self.blocks)]
+        content = (own.prose * (own.element.landmark == Landmark.CONTENT) for own in self.blocks)
+        prose, changes = [0, *accumulate(content)], [0] * len(chars)
+        for start, end in self._claims:
+            if 2 * (prose[end] - prose[start]) < min(chars[end] - chars[start], prose[-1]):
+                changes[start] += 1
+                changes[end] -= 1
+        return [
+            block.as_furniture() if teasers else block
+            for block, teasers in zip(self.blocks, accumulate(changes))
+        ]
+
     def _open_block(self, tag: str, attributes: str) -> None:
         self.end_block()
         self._opened += 1
@@ -199,11 +232,15 @@ class _Page:
         self._open_tags[element.tag] += 1
         if element.may_frame:
             self._open_wrappers.append((self._opened, len(self.blocks)))
+        if element.claims_content:
+            self._open_claims.append(len(self.blocks))
 
     def _pop(self) -> str:
         self.end_block()
         if self._open[-1].may_frame:
             self._wrappers.append((*self._open_wrappers.pop(), len(self.blocks)))
+        if self._open[-1].claims_content:
+            self._claims.append((self._open_claims.pop(), len(self.blocks)))
         tag = self._open.pop().tag
         self._open_tags[tag] -= 1
         if len(self._open) < self._link_depth:
@@ -225,9 +262,13 @@ def _is_hidden(attributes: str) -> bool:
 @lru_cache(maxsize=1024)
 def _name_words(tag: str, attributes: str) -> frozenset[str]:
     values = _attribute_values(attributes)
-    names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split()
+    if tag in _HEADINGS:
+        # A heading's id is made from its text, such as `related-work`.
+        values.pop("id", None)
+    names = " ".join(values.get(attribute, "") for attribute in _NAMING_ATTRIBUTES).split()
     own_names = " ".join(name for name in (tag, *names) if not name.startswith(_MODIFIERS))
-    return frozenset(word.lower() for word in _NAME_WORD.findall(own_names))
+    words = " ".join(_NAME_WORD.findall(own_names)).lower()
+    return frozenset(words.split() + _COMPOUND_END.findall(words))
 
 
 @lru_cache(maxsize=1024)
@@ -236,10 +277,11 @@ def _child(parent: Element, tag: str, attributes: str, is_frame: bool) -> Elemen
     words = _name_words(tag, naming) - (_FURNITURE_WORDS if is_frame else set())
     furniture = words & (_COMMENT_WORDS if tag == "article" else _FURNITURE_WORDS)
     opens_article = bool(words & _ARTICLE_WORDS) and parent.landmark != Landmark.FURNITURE
-    in_article = (parent.in_article or opens_article) and furniture <= {"header"}
+    opens_section = tag == "section" and parent.landmark == Landmark.CONTENT
+    in_article = (parent.in_article or opens_article or opens_section) and furniture <= {"header"}
 
     landmark, may_frame = parent.landmark, False
-    if "main" in (tag, _attribute_values(naming).get("role")) or tag == "h1" and in_article:
+    if "main" in (tag, _attribute_values(naming).get("role")) or tag in _HEADINGS and in_article:
         landmark = Landmark.CONTENT
     elif furniture:
         landmark = Landmark.FURNITURE
@@ -248,4 +290,5 @@ def _child(parent: Element, tag: str, attributes: str, is_frame: bool) -> Elemen
     elif words & _CONTENT_WORDS and landmark == Landmark.NONE:
         landmark = Landmark.CONTENT
     path, unseen = parent.path | path_bits(tag, *words), parent.unseen or _is_hidden(attributes)
-    return Element(tag, path, landmark, unseen, in_article, may_frame)
+    claims_content = bool(words & _CONTENT_WORDS) and tag not in _HEADINGS and not furniture
+    return Element(tag, path, landmark, unseen, in_article, may_frame, claims_content)

@@ -3,6 +3,7 @@
 import html
 import re
 import time
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -144,6 +145,36 @@ def test_a_headline_stays_and_inline_adverts_and_comment_lists_go(spark, labelle
     assert extracted(spark, labeller, [page]) == ["\n\n".join(BLOCKS)]
 
 
+def test_headings_stay_whatever_their_anchors_and_headers(spark, labeller):
+    blocks = ["Related work", prose(40, 1), "Side effects", prose(30, 2)]
+    body = """<h2 id="related-work">{}</h2><p>{}</p>
+        <section><header><h2>{}</h2></header><p>{}</p></section>""".format(*blocks)
+    wrappers = ["<article>", "<main>", '<div itemprop="articleBody">']
+    pages = [f"<header><h2>Site name</h2></header>{wrapper}{body}" for wrapper in wrappers]
+    assert extracted(spark, labeller, pages) == ["\n\n".join(blocks)] * len(pages)
+
+
+def test_named_and_unnamed_furniture_in_any_order(spark, labeller):
+    furniture = [
+        f"<nav>{MENU}</nav>",
+        f'<div id="mainmenu">{MENU}</div>',
+        f"<div>{MENU}</div>",
+        f'<div class="x1"><p>{prose(30, 7)}</p></div>',
+        '<div class="skip-to-content"><a href="#top">Skip to content</a></div>',
+        '<div role="search">Search this site</div>',
+        '<article><h3><a href="/next">Another story</a></h3></article>' * 2,
+    ]
+    article = f"<article>{ARTICLE.replace('INSIDE', '')}</article>"
+    pages = [a + b + article + c for a, b, c in permutations(furniture, 3)]
+    assert set(extracted(spark, labeller, pages)) == {"\n\n".join(BLOCKS)}
+
+
+def test_an_article_that_is_mostly_links_is_no_teaser(spark, labeller):
+    page = f"<main><article><h1>Reading list</h1>{MENU}</article></main>"
+    blocks = ["Reading list", *(f"Item {n}" for n in range(6))]
+    assert extracted(spark, labeller, [page]) == ["\n\n".join(blocks)]
+
+
 def test_odd_pages(spark, labeller):
     paragraphs = [prose(70, n) for n in range(5000)]
     long_page = f"<nav>{MENU}</nav><article><p>" + "<p>".join(paragraphs)
