@@ -7,6 +7,7 @@ so a passage that stands in a third of the corpus is merged in the tasks that re
 makes a large group.
 """
 
+import re
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,6 +23,10 @@ from bedpulse.llm.text import Words, binary_array, byte_class, in_class, run_has
 
 _FULL_STOPS = byte_class(rb"[.!?]")
 _CLOSERS = byte_class(rb"""["')\]]""")
+# Chinese and Japanese have no spaces. These are the first of the three bytes of their characters,
+# and their full stops.
+_UNSPACED = byte_class(rb"[\xE3-\xE9]")
+_WIDE_STOP = re.compile("。|！|？".encode())
 
 _SPANS = "doc_id bigint, text_key bigint, span int, hash bigint, more_hash int"
 _RESULT = """
@@ -58,7 +63,9 @@ class _Sentences:
 
     @classmethod
     def of(cls, texts: Ragged) -> "_Sentences":
-        words = Words.of(texts)
+        unspaced = np.flatnonzero(in_class(texts.values, _UNSPACED))
+        stops = np.fromiter((stop.end() for stop in _WIDE_STOP.finditer(texts.values)), np.int64)
+        words = Words.of(texts, cuts=np.concatenate([unspaced, unspaced + 3, stops]))
         last = words.ends - 1
         last -= in_class(words.data[last], _CLOSERS) & (last > words.starts)
         opens_line = np.zeros(len(last) + 1, bool)
@@ -66,6 +73,7 @@ class _Sentences:
         opens_line[words.offsets] = True
         opens = opens_line.copy()
         opens[1:] |= in_class(words.data[last], _FULL_STOPS)
+        opens[np.searchsorted(words.starts, stops)] = True
         return cls(words, np.flatnonzero(opens), opens_line)
 
     def text_of(self, words: np.ndarray) -> np.ndarray:
@@ -105,12 +113,15 @@ class _Sentences:
 def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Every row's `text` without the sentences that repeat an earlier span of any document.
 
-    A sentence ends with its line or with a word that ends in `.`, `!` or `?`. Spans are equal if
-    their words are, as told by a 96-bit hash, and the first is that of the smallest `doc_id`, at
-    its earliest place. A repeated stand-in (see `SpanRule`) takes only its whole sentences if they
-    are most of it, and otherwise all its words. Also returns `n_sentences`, `removed_sentences`,
-    `removed_bytes` and the `removed` byte ranges of the original. A null text comes back empty, one
-    shorter than a span comes back unchanged, and the repeats of a row all get that row's result.
+    A sentence ends with its line, with a word that ends in `.`, `!` or `?`, or with a wide form of
+    these. Each Chinese or Japanese character is a word. Spans are equal if their words are, as told
+    by a 96-bit hash, and the first is that of the smallest `doc_id`, at its earliest place. A
+    repeated stand-in (see `SpanRule`) takes only its whole sentences if they are most of it, and
+    otherwise all its words.
+
+    Also returns `n_sentences`, `removed_sentences`, `removed_bytes` and the `removed` byte ranges
+    of the original. A null text comes back empty, one that is shorter than a span comes back
+    unchanged, and the repeats of a row all get that row's result.
     """
     texts = documents.select(*document_key(), whole_text().alias("text"))
     first_places = (

@@ -59,12 +59,16 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: Ragged, word_bytes: bytes = NOT_WHITE_SPACE) -> "Words":
-        """The longest runs of `word_bytes` in each text."""
+    def of(
+        cls, texts: Ragged, word_bytes: bytes = NOT_WHITE_SPACE, cuts: np.ndarray | None = None
+    ) -> "Words":
+        """The longest runs of `word_bytes` in each text that cross none of the places `cuts`."""
         inside = in_class(texts.values, word_bytes)
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[:-1] & inside[1:]
         joined[texts.offsets] = False
+        if cuts is not None:
+            joined[cuts] = False
         starts = np.flatnonzero(inside > joined[:-1])
         ends = np.flatnonzero(inside > joined[1:]) + 1
         return cls(texts.values, starts, ends, np.searchsorted(starts, texts.offsets))

@@ -131,6 +131,18 @@ def test_a_long_run_of_one_word_is_a_repeat(spark):
     assert (left[0], left[-1]) == ("Begin", "stop.") and 1 <= left.count("and") <= 50
 
 
+def test_scripts_without_spaces(spark):
+    draw = random.Random(3)
+
+    def made_up(stop: str) -> str:
+        return "".join(chr(draw.randint(0x4E00, 0x9FA5)) for _ in range(12)) + stop
+
+    passage, hosts = "".join(map(made_up, "。！？")), [(made_up("。"), made_up("")) for _ in "ab"]
+    found = by_id(remove_repeated_spans(numbered(spark, [passage.join(own) for own in hosts])))
+    assert [found[0].text, found[1].text] == [passage.join(hosts[0]), "".join(hosts[1])]
+    assert (found[1].n_sentences, found[1].removed_sentences) == (5, 3)
+
+
 def test_odd_rows_and_empty_tables(odd, empty):
     expected = [(n, "" if text == TWICE and n != 5 else text or "") for n, text in ODD_ROWS]
     assert unordered(remove_repeated_spans(odd).select("doc_id", "text")) == unordered(expected)
