@@ -53,7 +53,10 @@ def append_missing(table: Table, rows: DataFrame) -> int:
     ).first()
     if count:
         same_dates = table.read().where(F.col("created_date").between(first, last))
-        table.append(rows.join(same_dates, ["id", "created_at"], "left_anti"))
+        # The join shuffles whole rows, so it is left out where it could drop none.
+        if not same_dates.isEmpty():
+            rows = rows.join(same_dates, ["id", "created_at"], "left_anti")
+        table.append(rows)
     return count
 
 

@@ -20,6 +20,9 @@ TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 32
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for an unattended job.
@@ -51,6 +54,16 @@ def shuffle_after_unions(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.unionOutputPartitioning", "false")
 
 
+def write_partitions_unsorted(spark: SparkSession) -> None:
+    """Let a task keep a file open for each partition that it writes, unless the session says how.
+
+    Spark would otherwise sort all of the task's rows by partition first, and spill them at several
+    times their size in Parquet. It still sorts the rest once a task meets too many partitions.
+    """
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether all tasks see the same local disk."""
     return spark.sparkContext.master.startswith("local")

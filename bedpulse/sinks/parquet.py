@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bedpulse.session import write_partitions_unsorted
+
 Report = dict[str, object]
 
 
@@ -34,5 +36,7 @@ def write_parquet(
     observed = rows.observe(observation, F.count("*").alias("rows"), *aggregates)
     if schema is not None:
         observed = conform(observed, schema)
+    if partition_by:
+        write_partitions_unsorted(rows.sparkSession)
     observed.write.partitionBy(*partition_by).parquet(path)
     return observation.get
