@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bedpulse.functions.clock import interval
@@ -29,6 +29,9 @@ _LOAD = ["hpid", "created_at"]
 _BY_LOAD = Ordering(("hpid",), "at", timedelta(days=1))
 _WITHIN_LOAD = Ordering(tuple(_LOAD), "id", 100_000)
 
+# A hospital's days are hashed into this many slots, which bounds what is broadcast.
+_SLOTS = 1 << 18
+
 
 def with_regions(observations: DataFrame, directory: DataFrame) -> DataFrame:
     """Fill every null `region` from the best phone number, and name its `region_source`.
@@ -38,9 +41,9 @@ def with_regions(observations: DataFrame, directory: DataFrame) -> DataFrame:
     """
     lacks = F.expr("region IS NULL AND duty_tel IS NULL") & non_empty("hpid").eqNullSafe(True)
     phone = F.when(F.isnotnull("duty_tel"), F.struct("created_at", "id", "duty_tel"))
-    narrow = observations.where(non_empty("hpid")).select(
-        *_LOAD, "id", phone.alias("phone"), lacks.alias("lacks")
-    )
+    named = observations.where(non_empty("hpid"))
+    needed = near_gaps(named.select(*_LOAD, "id", phone.alias("phone"), lacks.alias("lacks")))
+    narrow = materialize(needed, "gap-rows").rows
     per_load = narrow.groupBy(_LOAD).agg(
         F.min("phone").alias("phone"), F.bool_or("lacks").alias("lacks")
     )
@@ -60,6 +63,41 @@ def with_regions(observations: DataFrame, directory: DataFrame) -> DataFrame:
     return rows.withColumns(filled).select(*observations.columns, "region_source")
 
 
+def near_gaps(rows: DataFrame, slots: int = _SLOTS) -> DataFrame:
+    """Thin out `rows`; each that `lacks` a `phone` stays, and so does its hospital's next with one.
+
+    That one is later on the same day, or has the first phone of a day after an unanswered gap. A
+    summary per hospital and day gives those spans of time, and the rows outside them are dropped as
+    they are read. The more spans share a slot, the more rows stay.
+    """
+    day = F.to_date("created_at")
+    gap, known = (F.when(test, F.col("created_at")) for test in (rows.lacks, F.isnotnull("phone")))
+    days = (
+        rows.where("lacks OR phone IS NOT NULL")
+        .groupBy("hpid", day.alias("day"))
+        .agg(
+            F.min(gap).alias("first_gap"),
+            F.max(gap).alias("last_gap"),
+            F.min(known).alias("first_phone"),
+            F.max("created_at").alias("last_row"),
+        )
+    )
+    unanswered = F.lag(days.last_gap == days.last_row)
+    awaited = F.when(unanswered.over(Window.partitionBy("hpid").orderBy("day")), days.first_phone)
+    spans = (
+        days.withColumn("awaited", awaited)
+        .where("first_gap IS NOT NULL OR awaited IS NOT NULL")
+        .groupBy(F.pmod(F.xxhash64("hpid", "day"), F.lit(slots)).alias("slot"))
+        .agg(
+            F.min(F.least("first_gap", "awaited")).alias("since"),
+            F.max(F.nvl2("first_gap", "last_row", "awaited")).alias("until"),
+        )
+    )
+    slotted = rows.withColumn("slot", F.pmod(F.xxhash64("hpid", day), F.lit(slots)))
+    spanned = slotted.join(F.broadcast(materialize(spans, "phone-gaps").rows), "slot")
+    return spanned.where("created_at BETWEEN since AND until").select(rows.columns)
+
+
 def _after_load(loads: DataFrame, directory: DataFrame) -> Counted:
     """For each of a hospital's loads that lacks a phone, the next load's and the directory's."""
     just_after = F.col("created_at") + interval(timedelta(microseconds=1))
