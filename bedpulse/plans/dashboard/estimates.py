@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bedpulse.functions.beds import is_full
 from bedpulse.functions.text import non_empty
-from bedpulse.scratch import scratch_folder
+from bedpulse.scratch import materialize, scratch_folder
 from bedpulse.sinks.parquet import Report
 from bedpulse.sinks.tables import Table
 from bedpulse.sources.tables import load
@@ -20,6 +20,10 @@ _REGISTER_BITS = 14
 # With up to twenty regions, the sample fits the dashboard's row limit.
 DRAWS_PER_REGION = 250
 
+# So many of the largest regions are thinned out as they are read. Any other holds less than one
+# part in this many of the rows, and is joined as it is.
+_THINNED_REGIONS = 200
+
 
 def store_hospital_sketches(observations: DataFrame, target: str, label: str = "") -> Report:
     """Add, per region and date, sketches of the reporting hospitals and of the ever-full ones."""
@@ -84,13 +88,17 @@ def sample_regions(observations: DataFrame, draws: int = DRAWS_PER_REGION) -> Da
     shown = ("id", "hpid", "hvec", "created_at")
     # A struct, so that the null region finds its size in the join too.
     rows = observations.select(F.struct("region").alias("stratum"), *shown)
-    sizes = rows.groupBy("stratum").agg(F.count("*").alias("size"))
+    sizes = materialize(rows.groupBy("stratum").agg(F.count("*").alias("size")), "strata").rows
+    largest = sizes.orderBy(F.desc("size")).take(_THINNED_REGIONS)
+    known = [F.when(rows.stratum.region.eqNullSafe(own.region), size) for own, size in largest]
+    least_size = F.coalesce(*known, F.lit(1))
     lot = F.xxhash64("id") / 2.0**64 + 0.5
     # With this many expected, the chance of fewer than `draws` is far below one in 10**40.
     expected = 3 * draws + 200
     by_lot = Window.partitionBy("stratum").orderBy(lot, "id")
     return (
-        rows.join(sizes, "stratum")
+        rows.where(lot * least_size <= expected)
+        .join(sizes, "stratum")
         .where(lot * F.col("size") <= expected)
         .withColumn("draw_no", F.row_number().over(by_lot))
         .where(f"draw_no <= {draws}")

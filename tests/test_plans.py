@@ -56,6 +56,16 @@ def test_the_sample_forces_no_broadcast(spark, nothing_is_small, odd_dir, plan_o
     assert "Broadcast" not in plan_of(sample_regions(load(spark, odd_dir, "er_realtime")))
 
 
+@pytest.mark.parametrize("largest", ["'서울'", "NULL"])
+def test_the_sample_shuffles_few_rows_of_a_large_region(spark, nothing_is_small, plan_of, largest):
+    region = f"if(id % 100 = 0, '세종', {largest}) AS region"
+    rows = spark.range(50_000).selectExpr("id", "id hpid", "id hvec", "id created_at", region)
+    sample = sample_regions(rows)
+    assert len(sample.collect()) == 500
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_of(sample))
+    assert max(map(float, shuffled)) < 2000
+
+
 def test_json_is_decoded_once_in_the_jvm_without_a_shuffle(spark, odd_dir, plan_of):
     plan = plan_of(usable_events(load(spark, odd_dir, "bed_topic")))
     assert plan.count("from_json(StructField(hpid") == 1
