@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from bedpulse.functions.clock import STALE_AFTER, interval, seconds
 from bedpulse.functions.text import or_empty
+from bedpulse.operators.copies import merge_copies
 from bedpulse.operators.ordered import compare_with_next
 from bedpulse.plans.observations.table import LOAD_TIMELINE
 from bedpulse.sources.events import REPORTED_FIELDS
 from bedpulse.sources.tables import load
 
-_OBSERVED = (*REPORTED_FIELDS, "region", "created_at")
+_OBSERVED = ("created_at", *REPORTED_FIELDS, "region")
 
 
 def audit_loads(observations: DataFrame) -> DataFrame:
@@ -20,8 +21,11 @@ def audit_loads(observations: DataFrame) -> DataFrame:
     earlier row of the batch in all but their id. Resent events make some of those; the batch was
     `retried` if it holds every row at least twice, or repeats stored behind rows of the next batch.
     """
-    distinct_rows = observations.groupBy(*_OBSERVED).agg(
-        F.count("*").alias("copies"), F.min("id").alias("first_id"), F.max("id").alias("last_id")
+    distinct_rows = merge_copies(
+        observations.select("id", *_OBSERVED),
+        _OBSERVED,
+        {"copies": F.count("*"), "first_id": F.min("id"), "last_id": F.max("id")},
+        owner="hpid",
     )
     batches = distinct_rows.groupBy("created_at").agg(
         F.sum("copies").alias("row_count"),
