@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedpulse.functions.text import non_empty, or_empty
+from bedpulse.operators.copies import merge_copies
 from bedpulse.plans.observations.table import append_missing, dated, observation_table
 from bedpulse.scratch import scratch_folder
 from bedpulse.sinks.commits import COMMIT_COLUMN
@@ -23,14 +24,15 @@ def without_copies(observations: DataFrame) -> DataFrame:
     """Of the rows that hold the same observation, the one with the lowest id.
 
     `merged` is the number of those rows, and `copies` includes what earlier compactions dropped.
+    Each task returns its rows in time order, so the hourly job can skip row groups and pages.
     """
     origin = [name for name in _ORIGIN if name in observations.columns]
     copies = "coalesce(copies, 1)" if "copies" in observations.columns else "1"
-    return observations.groupBy(observations.drop(*origin, "copies").columns).agg(
-        *[F.min_by(name, "id").alias(name) for name in origin],
-        F.count("*").alias("merged"),
-        F.sum(F.expr(copies)).alias("copies"),
-    )
+    observed = ["created_at", *observations.drop(*origin, "copies", "created_at").columns]
+    figures = {name: F.min_by(name, "id") for name in origin}
+    figures |= {"merged": F.count("*"), "copies": F.sum(F.expr(copies))}
+    # A hospital's rows repeat its texts, and take far less room when they stay together.
+    return merge_copies(observations, observed, figures, owner="hpid")
 
 
 def compact_observations(
@@ -45,9 +47,7 @@ def compact_observations(
     aside = observation_table(observations.sparkSession, set_aside)
     unnamed = append_missing(aside, rows.where(or_empty("hpid") == ""))
     kept = without_copies(rows.where(non_empty("hpid")))
-    # In time order, a file's row groups and pages can be skipped by the hourly job.
-    in_order = kept.sortWithinPartitions("created_date", "created_at")
-    written = target.replace(in_order, since=since, named=F.zeroifnull(F.sum("merged")))
+    written = target.replace(kept, since=since, named=F.zeroifnull(F.sum("merged")))
     report = {
         "read": written["named"] + unnamed,
         "set_aside": unnamed,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bedpulse.operators.copies import BYTES_PER_TASK_SETTING, merge_copies
+from bedpulse.plans.observations.compaction import without_copies
 from bedpulse.plans.observations.loads import audit_loads
 from bedpulse.schemas import ER_REALTIME
 from bedpulse.sinks.parquet import conform
@@ -46,3 +47,13 @@ def test_the_audit_takes_more_tasks_for_more_rows_and_hashes_none(spark, small_t
         assert not re.search(r"HashAggregate\(keys=\[[^\]]*hvec", plan)
         tasks.append(int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1]))
     assert tasks[1] > 3 * tasks[0]
+
+
+@pytest.mark.parametrize("hpid", ["id % 500", "'A'"])
+def test_compaction_gives_each_task_a_bounded_share_in_time_order(spark, small_tasks, hpid):
+    kept = without_copies(observations(spark, 16_000, hpid))
+    shares = {}
+    for task, time in kept.select(F.spark_partition_id(), "created_at").collect():
+        shares.setdefault(task, []).append(time)
+    assert sum(map(len, shares.values())) == 16_000
+    assert all(len(times) < 2000 and times == sorted(times) for times in shares.values())
