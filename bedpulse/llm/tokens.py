@@ -73,7 +73,10 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of each of these distinct words, as bytes."""
-        entry = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        # Arrow builds a hash table of the second array, so that is not the large one.
+        asked = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        entry = np.full(len(words), -1)
+        entry[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new_words = words.filter(entry < 0)
         entry[entry < 0] = len(self._known_words) + np.arange(len(new_words))
         ids = pa.concat_arrays([self._known_ids, self._tokenize_words(text_bytes(new_words))])
