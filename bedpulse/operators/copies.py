realtime_compaction: find large sets of copies while measuring the rows

Symptom: One busy hospital made the compaction read the observations six times.
Evidence: On 6,994,001 rows, one scan searched for large sets of copies and another aggregated the candidates, although the largest set had only 2,032 rows.
Fix: merge_copies also sums bytes by a slot of the row hash in the pass that sizes its tasks. The search is gone, and the aggregating scan runs only if a slot shows a large set. load_batch_audit uses the same operator.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1363 -> 1292 s, shuffle 4.42 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 2.60 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 6271 -> 5826 s, shuffle 22.92 -> 23.02 GB, spill 0.00 -> 0.00 GB, read 22.76 -> 15.23 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 772 -> 805 MB; with hot keys, at 1 GB of input CPU 1502 -> 1353 s, shuffle 5.41 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 2.67 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -16,9 +16,12 @@ _BYTES_PER_TASK = 128 * 1024**2
 # to a few times their usual size to avoid that.
 _UNSORTED_PARTITIONS, _STRETCH = 200, 5
 
-# A set of copies is large if it holds more than this share of the busy owners' rows.
+# A set of copies is large if it holds more than this share of all bytes, or a quarter of a task.
 _LARGE_SHARE = 0.001
 
+# Rows are hashed into this many slots. Different rows fill them evenly, so a large set stands out.
+_SLOTS = 4096
+
 
 def merge_copies(
     rows: DataFrame, same: Sequence[str], figures: Mapping[str, Column], owner: str
@@ -31,27 +34,46 @@ def merge_copies(
 
     Rows stay with those of their `owner`, one of `same`, unless it is too busy for one task. Large
     sets are aggregated, so none meets in one place. Hashes only route rows; values are compared.
+
+    `rows` is read once to be measured and once to be merged; large sets take a third read.
     """
     row_hash, owner_hash = (f"xxhash64(`{'`, `'.join(names)}`)" for names in (same, [owner]))
-    per_owner = rows.groupBy(F.expr(f"{owner_hash} AS owner")).agg(total_bytes(rows).alias("room"))
-    sizes = materialize(per_owner, "owners", {"total": F.zeroifnull(F.sum("room"))})
-    tasks = _tasks(rows.sparkSession, sizes.figures["total"])
-    # Fewer than four owners per task can each fill more than a quarter of one.
-    busiest = sizes.rows.where(F.col("room") > sizes.figures["total"] / tasks / 4).collect()
-    sizes.release()
-    if not busiest:
-        return _merge_sorted(rows, F.expr(owner_hash), tasks, same, figures)
-
-    busy = _among(owner_hash, [row.owner for row in busiest])
-    hashes = rows.where(busy).selectExpr(f"{row_hash} AS hash")
-    large = _among(row_hash, hashes.freqItems(["hash"], _LARGE_SHARE).first()[0])
+    slot = f"pmod({row_hash}, {_SLOTS})"
+    tasks, busy_owners, crowded_slots = _weigh(rows, owner_hash, slot)
+    busy = _among(owner_hash, busy_owners)
     route = F.when(busy, F.expr(row_hash)).otherwise(F.expr(owner_hash))
+    if not (busy_owners and crowded_slots):
+        return _merge_sorted(rows, route, tasks, same, figures)
+
+    large = busy & _among(slot, crowded_slots)
     small_sets = _merge_sorted(rows.where(~large), route, tasks, same, figures)
     aggregates = [figure.alias(name) for name, figure in figures.items()]
     large_sets = rows.where(large).groupBy(*same).agg(*aggregates)
     return small_sets.union(large_sets.sortWithinPartitions(same[0]))
 
 
+def _weigh(rows: DataFrame, owner_hash: str, slot: str) -> tuple[int, list[int], list[int]]:
+    """In one pass: the tasks that `rows` need, the busy owners, and the slots of the large sets."""
+    per_owner_and_per_slot = (
+        rows.selectExpr("*", f"{owner_hash} AS _owner", f"{slot} AS _slot")
+        .groupingSets([["_owner"], ["_slot"]], "_owner", "_slot")
+        .agg(total_bytes(rows).alias("room"))
+    )
+    is_owner, room = F.isnotnull("_owner"), F.col("room")
+    in_all = F.zeroifnull(F.sum(F.when(is_owner, room)))
+    sizes = materialize(per_owner_and_per_slot, "sizes", {"total": in_all})
+    total = sizes.figures["total"]
+    tasks = _tasks(rows.sparkSession, total)
+    # Fewer than four owners per task can each fill more than a quarter of one.
+    owner_limit = total / tasks / 4
+    slot_limit = total / _SLOTS + min(total * _LARGE_SHARE, owner_limit)
+    heavy = sizes.rows.where(room > F.when(is_owner, owner_limit).otherwise(slot_limit)).collect()
+    sizes.release()
+    owners = [row["_owner"] for row in heavy if row["_owner"] is not None]
+    slots = [row["_slot"] for row in heavy if row["_slot"] is not None]
+    return tasks, owners, slots
+
+
 def _tasks(spark: SparkSession, room: int) -> int:
     wanted = room / int(spark.conf.get(BYTES_PER_TASK_SETTING, str(_BYTES_PER_TASK)))
     needed = max(min(wanted, _UNSORTED_PARTITIONS), wanted / _STRETCH)

@@ -11,8 +11,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from bedpulse.schemas import TABLES
 from bedpulse.sinks.commits import CommitFolder
@@ -63,6 +64,17 @@ def as_dicts(rows: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in rows.collect()]
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that rises whenever a job reads one of them."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(row: Row) -> Row:
+        read.add(1)
+        return row
+
+    return rows.sparkSession.createDataFrame(rows.rdd.map(counted), rows.schema), read
+
+
 def _sort_key(row: dict) -> str:
     exact = [row[name] for name in sorted(row) if not isinstance(row[name], float)]
     rough = [f"{row[name] + 0.0:.5g}" for name in sorted(row) if isinstance(row[name], float)]

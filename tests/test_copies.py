@@ -12,7 +12,7 @@ from bedpulse.plans.observations.compaction import without_copies
 from bedpulse.plans.observations.loads import audit_loads
 from bedpulse.schemas import ER_REALTIME
 from bedpulse.sinks.parquet import conform
-from tests.support import as_dicts, assert_same_rows
+from tests.support import as_dicts, assert_same_rows, counting_reads
 
 
 @pytest.fixture
@@ -57,3 +57,39 @@ def test_compaction_gives_each_task_a_bounded_share_in_time_order(spark, small_t
         shares.setdefault(task, []).append(time)
     assert sum(map(len, shares.values())) == 16_000
     assert all(len(times) < 2000 and times == sorted(times) for times in shares.values())
+
+
+@pytest.mark.parametrize(
+    "owner, value, passes",
+    [
+        ("id % 500", "id div 2", 2),
+        ("if(id % 3 = 0, NULL, id % 500)", "id div 6", 2),
+        ("if(id % 3 = 0, NULL, id % 500)", "if(id % 6 = 0, NULL, id)", 3),
+    ],
+    ids=["even", "busy owner", "large set"],
+)
+def test_only_a_large_set_takes_a_third_pass(spark, small_tasks, owner, value, passes):
+    rows = spark.range(12_000).selectExpr("id", f"{owner} AS owner", f"{value} AS value")
+    counted, read = counting_reads(rows)
+    merged = merge_copies(counted, ["value", "owner"], {"count": F.count("*")}, "owner")
+    assert_same_rows(merged, as_dicts(rows.groupBy("value", "owner").count()))
+    assert read.value == passes * 12_000
+
+
+def test_a_large_set_is_merged_before_it_is_shuffled(spark, small_tasks, capsys):
+    rows = spark.range(12_000).selectExpr("'A' AS owner", "if(id % 2 = 0, 0, id) AS value")
+    merged = merge_copies(rows, ["value", "owner"], {"count": F.count("*")}, "owner")
+    assert len(merged.collect()) == 6001
+    merged.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    aggregated, to_be_sorted = sorted(map(float, shuffled))
+    assert aggregated < 50 and to_be_sorted <= 6000
+
+
+@pytest.mark.parametrize("repeats", [0, 1, 500])
+def test_nulls_empty_texts_and_repeated_ids_are_merged_exactly(spark, repeats):
+    odd = [(1, "A", None), (1, "A", None), (2, "A", ""), (3, None, "A"), (4, None, None)]
+    rows = spark.createDataFrame(odd * repeats, "id bigint, hpid string, notice_msg string")
+    kept = without_copies(conform(rows, StructType.fromDDL(ER_REALTIME)))
+    expected = [(1, 2 * repeats), (2, repeats), (3, repeats), (4, repeats)] if repeats else []
+    assert sorted(kept.select("id", "copies").collect()) == expected
