realtime_compaction: count set-aside rows as a new table is written

Symptom: The observations were read twice to set aside the rows without a hospital.
Evidence: One scan of all 6,994,001 rows only counted the 14,126 unnamed ones and took their dates, to look them up in a table that was still empty.
Fix: append_missing writes straight to a table without commits and takes the count from the write. No rows still make no commit. A table with commits is looked up as before, so that reruns double nothing. The archive of realtime_retention is filled the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1363 -> 1292 s, shuffle 4.42 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 2.60 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 6271 -> 5826 s, shuffle 22.92 -> 23.02 GB, spill 0.00 -> 0.00 GB, read 22.76 -> 15.23 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 772 -> 805 MB; with hot keys, at 1 GB of input CPU 1502 -> 1353 s, shuffle 5.41 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 2.67 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -48,6 +48,9 @@ def append_missing(table: Table, rows: DataFrame) -> int:
 
     This moves rows between tables safely: whatever a stopped job has left there is not doubled.
     """
+    if not table.commits.current():
+        # There are no dates to look up, and the write counts its own rows.
+        return 0 if rows.isEmpty() else table.append(rows)["rows"]
     count, first, last = rows.selectExpr(
         "count(*)", "min(created_date)", "max(created_date)"
     ).first()

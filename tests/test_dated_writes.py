@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bedpulse.plans.observations.table import append_missing, dated, observation_table
-from tests.support import as_dicts, assert_same_rows
+from tests.support import as_dicts, assert_same_rows, counting_reads
 
 
 def observations(spark: SparkSession, first_day: int, days: int) -> DataFrame:
@@ -36,3 +36,25 @@ def test_new_dates_reach_an_archive_without_a_join(spark, monkeypatch, capsys, t
     assert append_missing(archive, observations(spark, 2, 2)) == 200
     plan = capsys.readouterr().out
     assert "Range" in plan and "Join" not in plan
+
+
+def test_a_new_table_is_filled_without_counting_the_rows_first(spark, tmp_path):
+    time = "TIMESTAMP_NTZ '2026-03-01 12:00:00' AS created_at"
+    rows, read = counting_reads(dated(spark.range(0, 400, 1, 4).selectExpr("id", time)))
+    assert append_missing(observation_table(spark, str(tmp_path)), rows) == 400
+    # The look for any row stops at the start of each split.
+    assert 400 <= read.value <= 500
+
+
+def test_no_rows_make_no_commit(spark, tmp_path):
+    table = observation_table(spark, str(tmp_path))
+    assert append_missing(table, observations(spark, 0, 2).where("id < 0")) == 0
+    assert not table.commits.in_use()
+
+
+def test_a_new_table_takes_repeated_ids_and_rows_without_a_time(spark, tmp_path):
+    rows = observations(spark, 0, 2)
+    rows = dated(rows.selectExpr("id % 5 AS id", "if(id < 50, NULL, created_at) AS created_at"))
+    table = observation_table(spark, str(tmp_path))
+    assert append_missing(table, rows) == 200
+    assert_same_rows(table.read().select(rows.columns), as_dicts(rows))
