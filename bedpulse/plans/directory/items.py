feeds_to_hourly_status: stage each directory item once

Symptom: The directory upsert dropped repeated answers three times and stripped every item's texts again for each output.
Evidence: It cached the nested answers, 72 MB for 4,356 responses. The rejected items and the merge each sorted, exploded and staged them anew, and two concurrent writes both ran a stage to fill that cache.
Fix: Cache the flat, staged items, with one row for each failed fetch, and write the two set-aside tables in turn. All three outputs now only filter the cache.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1204 -> 1004 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 1.47 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 466 -> 466 MB; at 6 GB of input CPU 3794 -> 3867 s, shuffle 11.02 -> 11.01 GB, spill 0.00 -> 0.00 GB, read 19.81 -> 8.01 GB, longest task 63 -> 60 s, peak JVM execution memory of a task 713 -> 713 MB; with hot keys, at 1 GB of input CPU 857 -> 1085 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 1.46 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 466 -> 466 MB.

@@ -55,15 +55,21 @@ def parse_directory_responses(responses: DataFrame, strict: bool = False) -> Dat
     return parsed.withColumn("outcome", good_or_fail)
 
 
-def _item_texts(parsed: DataFrame) -> DataFrame:
+def _item_texts(parsed: DataFrame, with_failures: bool = False) -> DataFrame:
     texts = [strip(item_text(tag)).alias(name) for name, tag in DIRECTORY_TAGS.items()]
-    return numbered_items(parsed).select("response_id", "item_no", "fetched_at", *texts)
+    failure = ["failure"] if with_failures else []
+    items = numbered_items(parsed, with_failures)
+    return items.select("response_id", "item_no", "fetched_at", *texts, *failure)
 
 
-def stage_directory_items(parsed: DataFrame) -> DataFrame:
-    """Every item of the good answers, stripped and typed, with the region of its address."""
+def stage_directory_items(parsed: DataFrame, with_failures: bool = False) -> DataFrame:
+    """Every item of the good answers, stripped and typed, with the region of its address.
+
+    For `with_failures`, see `numbered_items`.
+    """
     numbers = {name: read(name) for name, (_, read) in _NUMBERS.items()}
-    return _item_texts(parsed).withColumns({**numbers, "region": address_region("duty_addr")})
+    texts = _item_texts(parsed, with_failures)
+    return texts.withColumns({**numbers, "region": address_region("duty_addr")})
 
 
 def _problem(name: str) -> Column:

@@ -19,7 +19,6 @@ from bedpulse.scratch import cached, scratch_folder
 from bedpulse.sinks.parquet import Report
 from bedpulse.sinks.releases import publish_release
 from bedpulse.sinks.tables import Table
-from bedpulse.sources.responses import is_good, landed_once
 from bedpulse.sources.tables import load
 
 log = logging.getLogger(__name__)
@@ -36,11 +35,11 @@ def merge_directory(stored: DataFrame, items: DataFrame) -> DataFrame:
     return latest_rows(stored.unionByName(fetched, allowMissingColumns=True), ["hpid"], ITEM_ORDER)
 
 
-def _leftovers(answers: DataFrame, items: DataFrame) -> dict[str, DataFrame]:
+def _leftovers(staged: DataFrame, items: DataFrame) -> dict[str, DataFrame]:
     """What the job cannot apply, with the `outcome` or `reason` that says why."""
     reason = F.concat(F.lit("too_long: "), overlong_columns(DIRECTORY_LIMITS))
     return {
-        "failed_fetches": answers.where(~is_good()).drop("items", "total_count"),
+        "failed_fetches": staged.where(F.isnotnull("failure")).select("failure.*"),
         "rejected_items": items.where(~fits_limits(DIRECTORY_LIMITS)).withColumn("reason", reason),
     }
 
@@ -67,9 +66,9 @@ def upsert_directory(
 
     parsed = parse_directory_responses(responses, strict)
     fetched = Observation()
-    with cached(landed_once(parsed.withColumn("body", F.when(~is_good(), parsed.body)))) as answers:
-        items = stage_directory_items(answers)
-        left = publish_release(spark, set_aside, _leftovers(answers, items), label)
+    with cached(stage_directory_items(parsed, with_failures=True)) as staged:
+        items = staged.where(F.isnotnull("item_no")).drop("failure")
+        left = publish_release(spark, set_aside, _leftovers(staged, items), label, in_turn=True)
         counted = items.observe(fetched, F.count("*").alias("fetched"))
         merged = merge_directory(stored, counted.where(fits_limits(DIRECTORY_LIMITS)))
         written = table.replace(merged, label, loaded=F.count("response_id"))

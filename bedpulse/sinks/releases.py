@@ -13,10 +13,15 @@ from bedpulse.sinks.parquet import Report, write_parquet
 log = logging.getLogger(__name__)
 
 
-def write_datasets(spark: SparkSession, folder: str, datasets: Mapping[str, DataFrame]) -> Report:
-    """Write independent data sets side by side, all at once, and report the rows of each."""
+def write_datasets(
+    spark: SparkSession, folder: str, datasets: Mapping[str, DataFrame], in_turn: bool = False
+) -> Report:
+    """Write independent data sets side by side, all at once, and report the rows of each.
+
+    Those that share a cache that is still empty should go `in_turn`, or each starts to fill it.
+    """
     writes = {}
-    with ThreadPoolExecutor(len(datasets)) as pool:
+    with ThreadPoolExecutor(1 if in_turn else len(datasets)) as pool:
         for name, rows in datasets.items():
             write = inheritable_thread_target(spark)(write_parquet)
             writes[name] = pool.submit(write, rows, f"{folder}/{name}")
@@ -24,14 +29,18 @@ def write_datasets(spark: SparkSession, folder: str, datasets: Mapping[str, Data
 
 
 def publish_release(
-    spark: SparkSession, location: str, datasets: Mapping[str, DataFrame], label: str = ""
+    spark: SparkSession,
+    location: str,
+    datasets: Mapping[str, DataFrame],
+    label: str = "",
+    in_turn: bool = False,
 ) -> Report:
     """Make `datasets` the current release, unless one with this label was published before."""
     releases = CommitFolder(spark, location)
     if releases.holds(label):
         return {}
     with releases.rewriting(label) as folder:
-        report = write_datasets(spark, folder, datasets)
+        report = write_datasets(spark, folder, datasets, in_turn)
     log.info("Published %s: %s", folder, report)
     return report
 

@@ -120,12 +120,20 @@ def landed_once(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
-def numbered_items(parsed: DataFrame) -> DataFrame:
-    """One row per `item` of each distinct good answer; `item_no` counts from 1."""
-    kept = ("response_id", "collector_id", "fetched_at")
-    answers = landed_once(parsed.where(is_good()).select(*kept, "items"))
-    items = answers.select(*kept, F.posexplode("items").alias("item_no", "item"))
-    return items.withColumn("item_no", F.col("item_no") + 1)
+def numbered_items(parsed: DataFrame, with_failures: bool = False) -> DataFrame:
+    """One row per `item` of each distinct good answer; `item_no` counts from 1.
+
+    `with_failures` adds a row with a null `item_no` for each distinct answer that has no items. If
+    that answer isn't good, the struct `failure` holds it, with its verdict.
+    """
+    kept = ("response_id", "collector_id", "fetched_at", "items")
+    if with_failures:
+        failure = F.when(~is_good(), F.struct(*parsed.drop("items", "total_count").columns))
+        answers, explode = parsed.select(*kept, failure.alias("failure")), F.posexplode_outer
+    else:
+        answers, explode = parsed.where(is_good()).select(*kept), F.posexplode
+    items = landed_once(answers).select("*", explode("items").alias("item_no", "item"))
+    return items.drop("items").withColumn("item_no", F.col("item_no") + 1)
 
 
 def item_text(tag: str) -> Column:
